@@ -15,7 +15,7 @@ RUN_DATE = date(2024, 3, 7)
 def checking_sql(name: str) -> str:
     """A DuckDB statement that computes a query's result independently, from views named like the input tables.
 
-    Each file in ``sql`` continues the ``WITH`` clause of ``shared_terms.sql``.
+    The statement is the file of that name in ``sql``, under the definitions in ``shared_terms.sql``.
     """
-    folder = files(__name__) / "sql"
-    return "".join((folder / f"{part}.sql").read_text(encoding="utf-8") for part in ("shared_terms", name))
+    shared, statement = ((files(__name__) / f"sql/{part}.sql").read_text("utf-8") for part in ("shared_terms", name))
+    return f"{shared}SELECT * FROM (\n{statement})"
