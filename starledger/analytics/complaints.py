@@ -22,16 +22,18 @@ WATCH_WORDS = ("fire", "smoke", "sparks", "burn", "shock", "melted")
 _BM25_K1, _BM25_B = 1.2, 0.75
 
 
+def word_mentions(reviews: DataFrame) -> DataFrame:
+    """Per product and word, the number of rows whose comment ``mentions`` it."""
+    pairs = reviews.select("merchandise", F.explode(F.array_distinct(words(F.col("comment")))).alias("word"))
+    return pairs.groupBy("merchandise", "word").agg(F.count("*").alias("mentions"))
+
+
 def word_weights(reviews: DataFrame) -> DataFrame:
-    """Per product and word: the rows that have ``mentions`` of it, and its tf-idf ``score`` among products.
+    """``word_mentions`` with the number of ``products`` that have the word, and its tf-idf ``score``.
 
-    ``products`` is how many have the word. Words that all of them have weigh nothing and are left out.
+    Words that all products have weigh nothing and are left out.
     """
-    mentions = materialize(
-        reviews.select("merchandise", F.explode(F.array_distinct(words(F.col("comment")))).alias("word"))
-        .groupBy("merchandise", "word")
-        .agg(F.count("*").alias("mentions"))
-    )
+    mentions = materialize(word_mentions(reviews))
     all_products = mentions.select("merchandise").distinct().count()
     spread = mentions.groupBy("word").agg(F.count("*").alias("products")).where(F.col("products") < all_products)
     score = F.col("mentions") * F.log(all_products / F.col("products"))

@@ -25,44 +25,48 @@ def unchanged_periods(history: DataFrame) -> DataFrame:
 
 
 def repair_counts(history: DataFrame, max_age_days: int = 7) -> DataFrame:
-    """The distinct history rows, with failed and defaulted counts replaced by the last good one.
+    """The history with each failed or defaulted count replaced by the last good one of its product and star.
 
-    ``stored_count`` keeps the original and ``source_date`` tells where a replacement came from. A
-    row without a good one in the ``max_age_days`` before it keeps its count.
+    Good rows pass through as they are, and the others appear once. ``stored_count`` keeps the original
+    and ``source_date`` tells where a replacement came from; a row without a good one in the
+    ``max_age_days`` before it keeps its count.
 
-    The search is split by day, so that a product polled all day spreads over many tasks: a row looks
-    back within its own day first, and otherwise takes the closing value of an earlier day.
+    Time is cut into blocks of that length, so that a product polled all day spreads over many tasks.
+    A row looks back within its own block, and failing that takes the last good row of the block before.
     """
-    day = ["merchandise", "star", "snapshot_date"]
     is_good = F.col("is_good")
-    rows = history.distinct().withColumn("is_good", (F.col("status") == OK) & F.col("rating_count").isNotNull())
+    rows = history.withColumn("is_good", (F.col("status") == OK) & F.col("rating_count").isNotNull())
+    good = rows.where(is_good)
 
-    closings = rows.groupBy(*day).agg(
-        F.max_by("rating_count", F.when(is_good, F.col("run_seq"))).alias("closing"),
-        F.bool_and(is_good).alias("all_good"),
-    )
-    closing = F.when(F.col("closing").isNotNull(), F.struct("snapshot_date", "closing"))
-    earlier_days = Window.partitionBy(*day[:2]).orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        closings.withColumn("opening", F.last(closing, ignorenulls=True).over(earlier_days))
-        .where(~F.col("all_good") & (F.datediff("snapshot_date", "opening.snapshot_date") <= max_age_days))
-        .select(*day, "opening")
+    block = Window.partitionBy("merchandise", "star", "block")
+    so_far = block.orderBy("snapshot_date", "run_seq").rowsBetween(Window.unboundedPreceding, 0)
+    last_good = F.last(F.when(is_good, F.struct("snapshot_date", "rating_count")), ignorenulls=True)
+    searched = (
+        good.unionByName(rows.where(~is_good).distinct())
+        .withColumn("block", F.floor(F.unix_date("snapshot_date") / max(max_age_days, 1)))
+        .withColumn("source", last_good.over(so_far))
+        .withColumn("ends_block", F.lead("star").over(block.orderBy("snapshot_date", "run_seq")).isNull())
     )
 
-    earlier_runs = Window.partitionBy(*day).orderBy("run_seq").rowsBetween(Window.unboundedPreceding, -1)
-    same_day = F.last(F.when(is_good, F.struct("snapshot_date", F.col("rating_count").alias("closing"))), True)
-    source = F.when(~is_good, F.coalesce("same_day", "opening"))
-    return (
-        rows.withColumn("same_day", same_day.over(earlier_runs))
-        .join(openings, day, "left")
-        .select(
-            *HISTORY_KEY,
-            F.coalesce(source["closing"], "rating_count").alias("rating_count"),
-            "status",
-            is_good,
-            F.col("rating_count").alias("stored_count"),
-            source["snapshot_date"].alias("source_date"),
-        )
+    # Only the rows to repair go on, and each block's last row, which hands its source to the next block.
+    roles = F.array(F.when(~is_good, False), F.when(F.col("ends_block"), True))
+    handed_on = F.max(F.when(F.col("is_handover"), F.col("source"))).over(block)
+    is_recent = F.datediff("snapshot_date", "source.snapshot_date") <= max_age_days
+    repaired = (
+        searched.withColumn("is_handover", F.explode(roles))
+        .dropna(subset="is_handover")
+        .withColumn("block", F.col("block") + F.col("is_handover").cast("int"))
+        .withColumn("source", F.coalesce("source", handed_on))
+        .where(~F.col("is_handover"))
+        .select(*rows.columns, F.when(is_recent, F.col("source")).alias("source"))
+    )
+    return good.unionByName(repaired, allowMissingColumns=True).select(
+        *HISTORY_KEY,
+        F.coalesce("source.rating_count", "rating_count").alias("rating_count"),
+        "status",
+        is_good,
+        F.col("rating_count").alias("stored_count"),
+        F.col("source.snapshot_date").alias("source_date"),
     )
 
 

@@ -1,21 +1,114 @@
 """Discovering the recurring themes of critical reviews."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.mllib.linalg import VectorUDT
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starledger.functions.text import words
+from starledger.analytics.complaints import word_mentions
 from starledger.operators.reviews import unique_reviews
+from starledger.sources.inputs import empty_table
 from starledger.sources.scratch import materialize
 
+_SCHEMA = "merchandise string, topic int, topic_words string, share double"
+# A product weighs as much as its mentions, up to this many, so that no single one shapes the themes.
+_MAX_PRODUCT_WEIGHT = 2000
 
-def topic_mix(reviews: DataFrame, topics: int = 10) -> DataFrame:
-    stop = StopWordsRemover.loadDefaultStopWords("english")
-    docs = materialize(unique_reviews(reviews).select("merchandise", F.array_except(words(F.col("comment")), F.lit(stop)).alias("terms")))
-    cv = CountVectorizer(inputCol="terms", outputCol="features", minDF=20, maxDF=0.1, vocabSize=5000).fit(docs)
-    model = LDA(k=topics, maxIter=20, seed=1, subsamplingRate=0.1, learningOffset=8.0).fit(cv.transform(docs))
-    for r in model.describeTopics(10).collect():
-        print([cv.vocabulary[i] for i in r.termIndices])
-    return model.transform(cv.transform(docs)).select("merchandise", F.posexplode(vector_to_array("topicDistribution"))).groupBy("merchandise", "pos").avg("col")
+
+def topic_mix(reviews: DataFrame, topics: int = 8, vocabulary_size: int = 1000) -> DataFrame:
+    """One row per product and theme that it has: the theme's leading words and its ``share`` of the product's mix.
+
+    A theme is a set of words that rise and fall together from product to product. Turns of phrase
+    are equally common everywhere, so they form none. As in a principal component analysis, Spark sums
+    all products into one word-by-word matrix, whose size depends on ``vocabulary_size`` alone; its
+    non-negative factors are the themes. Products that use no word of any theme get no rows.
+    """
+    spark = reviews.sparkSession
+    mentions = materialize(word_mentions(unique_reviews(reviews)))
+    vocabulary = _vocabulary(mentions, vocabulary_size)
+    if not vocabulary:
+        return empty_table(spark, StructType.fromDDL(_SCHEMA))
+
+    loadings = _factorize(_word_correlations(mentions, vocabulary), topics)
+    theme_words = F.broadcast(spark.createDataFrame(_theme_words(loadings, vocabulary)))
+    evidence = (
+        mentions.join(theme_words, "word")
+        .groupBy("merchandise", "topic", "topic_words")
+        .agg(F.sum(F.col("mentions") * F.col("weight")).alias("evidence"))
+    )
+    share = F.col("evidence") / F.sum("evidence").over(Window.partitionBy("merchandise"))
+    return evidence.select("merchandise", "topic", "topic_words", share.alias("share"))
+
+
+def _vocabulary(mentions: DataFrame, size: int) -> list[str]:
+    """The words that most products have, without stop words and those of fewer than three products."""
+    word = F.col("word")
+    spread = mentions.groupBy(word).count().where((F.col("count") >= 3) & (F.length(word) > 1))
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    leading = spread.orderBy(F.desc("count"), word).take(size + len(stop_words))
+    return [row.word for row in leading if row.word not in stop_words][:size]
+
+
+def _word_correlations(mentions: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How strongly each two words are overused by the same products; negative values and the diagonal are zero."""
+    size = len(vocabulary)
+    numbers = mentions.sparkSession.createDataFrame(pa.table({"word": vocabulary, "number": range(size)}))
+    total = F.sum("mentions")
+    products = (
+        mentions.join(F.broadcast(numbers), "word")
+        .groupBy("merchandise")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("number", "mentions"))).alias("counts"),
+            (F.sqrt(F.least(total, F.lit(_MAX_PRODUCT_WEIGHT))) / total).alias("scale"),
+        )
+    )
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("counts.number").alias("indices"),
+        F.transform("counts.mentions", lambda count: count * F.col("scale")).alias("values"),
+    )
+    # JSON is the one way to build a sparse vector column without a round trip through Python.
+    vectors = products.select(F.from_json(F.to_json(F.struct(sparse.alias("v"))), StructType().add("v", VectorUDT()))["v"])
+    together = RowMatrix(vectors, numCols=size).computeGramianMatrix().toArray()
+
+    usage = together.sum(axis=0)
+    covariance = together - np.outer(usage, usage) / usage.sum()
+    # The added constant keeps rare words, which coincide by chance, from looking correlated.
+    deviation = np.sqrt(np.abs(covariance.diagonal()) + 0.1 * np.abs(covariance.diagonal()).mean() + 1e-9)
+    correlations = np.maximum(covariance / np.outer(deviation, deviation), 0)
+    np.fill_diagonal(correlations, 0)
+    return correlations
+
+
+def _factorize(matrix: np.ndarray, factors: int, starts: int = 4, steps: int = 150) -> np.ndarray:
+    """A non-negative H with H H' close to the matrix, strongest column first (Ding, He and Simon, 2005)."""
+    generator = np.random.default_rng(0)
+
+    def fit() -> np.ndarray:
+        h = generator.random((len(matrix), factors)) * 2 * np.sqrt(matrix.mean() / factors)
+        for _ in range(steps):
+            h *= 0.5 + 0.5 * (matrix @ h) / (h @ (h.T @ h) + 1e-12)
+        return h
+
+    best = min((fit() for _ in range(starts)), key=lambda h: np.linalg.norm(matrix - h @ h.T))
+    return best[:, np.argsort(-(best**2).sum(axis=0))]
+
+
+def _theme_words(loadings: np.ndarray, vocabulary: list[str], label_length: int = 8) -> pa.Table:
+    """Each word with the theme that it loads on most, if it does so at least half as much as that theme's best word."""
+    topic, weight = loadings.argmax(axis=1), loadings.max(axis=1)
+    members = [i for i in np.argsort(-weight) if weight[i] > 0.5 * loadings[:, topic[i]].max()]
+    labels = {t: ", ".join([vocabulary[i] for i in members if topic[i] == t][:label_length]) for t in set(topic)}
+    return pa.table(
+        {
+            "word": pa.array([vocabulary[i] for i in members], pa.string()),
+            "topic": pa.array(topic[members], pa.int32()),
+            "topic_words": pa.array([labels[topic[i]] for i in members], pa.string()),
+            "weight": weight[members],
+        }
+    )

@@ -24,7 +24,7 @@ _RAW_TEXT_TAG = r"(?i)^<(?:script|style)[\s\v/>]"
 # Whatever else may follow a "<". Markup that is cut off runs to the end of the page.
 _IRREGULAR = re.compile(
     rb"""<(script|style)(?=[\s/>])(?:[^<]++|<(?!/\1\s*>))*+[^>]*>?
-       | (?P<tag></?[a-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>)
+       | (?P<tag></?[a-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["']))[^>=]*+)*+>)
        | <!--.*?(?:-->|\Z)
        | <[!?/][^>]*+>
        | <[a-z!?/].*

@@ -118,38 +118,40 @@ def snapshot_lines(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def rating_sheets(products: DataFrame, history: DataFrame) -> DataFrame:
-    """Seven lines per product or stored name, with date ``labels`` and ``cells`` from oldest to newest.
+    """One row per product or stored name, with its ``days``: each date's seven values, oldest first.
 
-    A date shows its last run, complete or not, so the arrays are no longer than the calendar.
+    A date shows its last run, complete or not, so the array is no longer than the calendar.
     """
     days = with_averages(last_run_per_day(run_histograms(history)))
     day = F.struct("snapshot_date", *(F.col(metric).cast("double").alias(metric) for metric in METRICS))
     entries = days.select("merchandise", day.alias("day")).unionByName(
         products.select("merchandise"), allowMissingColumns=True
     )
-    sheets = entries.groupBy("merchandise").agg(F.sort_array(F.collect_list("day")).alias("days"))
-    lines = [
-        F.struct(F.lit(line).alias("line"), F.lit(metric).alias("metric"), F.col("days")[metric].alias("cells"))
-        for line, metric in enumerate(METRICS, 1)
-    ]
+    return entries.groupBy("merchandise").agg(F.sort_array(F.collect_list("day")).alias("days"))
+
+
+def sheet_lines(sheets: DataFrame) -> DataFrame:
+    """The seven lines of each of the ``rating_sheets``, with the name's date ``labels`` and the line's ``cells``."""
     labelled = sheets.withColumn("labels", F.transform("days.snapshot_date", date_label))
-    return labelled.select("merchandise", "labels", F.inline(F.array(*lines))).select(
-        "merchandise", "line", "metric", "labels", "cells"
-    )
+    return _with_lines(labelled).select("merchandise", "line", "metric", "labels", "cells")
 
 
-def date_labels(history: DataFrame) -> list[str]:
-    """The labels of all run dates, oldest first. The calendar bounds their number."""
-    dates = history.where(F.col("star").isin(*STARS)).select("snapshot_date").distinct()
-    labelled = dates.select(F.unix_date("snapshot_date"), date_label(F.col("snapshot_date")))
-    return [label for _, label in sorted(labelled.collect())]
+def widen(sheets: DataFrame) -> DataFrame:
+    """The seven lines of each of the ``rating_sheets``, with one column for every date that any of them has."""
+    dates = sheets.select(F.explode("days.snapshot_date").alias("date")).distinct()
+    # A schema has to be known up front; the calendar bounds this list.
+    headers = sorted(dates.select("date", date_label(F.col("date"))).collect())
+    all_dates = F.lit([day for day, _ in headers]).cast("array<date>")
+    own_days = F.map_from_arrays("days.snapshot_date", "days")
+    aligned = F.map_zip_with(F.map_from_arrays(all_dates, all_dates), own_days, lambda key, date, day: day)
+    lines = _with_lines(sheets.withColumn("days", F.map_values(aligned)))
+    cells = (F.col("cells")[offset].alias(label) for offset, (_, label) in enumerate(headers))
+    return lines.select("merchandise", "line", "metric", *cells)
 
 
-def widen(sheets: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Spread the lines of ``rating_sheets`` over one column per label, without a shuffle."""
-    return sheets.selectExpr(
-        "merchandise",
-        "line",
-        "metric",
-        *(f"get(cells, int(array_position(labels, '{label}')) - 1) AS `{label}`" for label in labels),
-    )
+def _with_lines(sheets: DataFrame) -> DataFrame:
+    lines = [
+        F.struct(F.lit(line).alias("line"), F.lit(metric).alias("metric"), F.col("days")[metric].alias("cells"))
+        for line, metric in enumerate(METRICS, 1)
+    ]
+    return sheets.select("*", F.inline(F.array(*lines))).drop("days")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starledger.analytics.captures import unusable_requests
 from starledger.analytics.history import repair_counts, unchanged_periods
 from starledger.operators.reviews import below_four_stars, in_request_order, stretch_of
-from starledger.operators.sheets import date_labels, rating_sheets, widen
+from starledger.operators.sheets import rating_sheets, sheet_lines, widen
 from starledger.plans.workspace import Workspace
 from starledger.sources.delimited import read_delimited, write_delimited
+from starledger.sources.scratch import materialize
 from starledger.sources.versioned import VersionedTable
 
 # The headers of a review sheet, and the columns that they stand for.
@@ -28,12 +29,11 @@ _REVIEW_SHEET_SCHEMA = "merchandise string, DATE string, CUSTOMER string, RATING
 def export_rating_report(workspace: Workspace) -> DataFrame:
     """Write every product's rating sheet to ``rating_report``, with one column per date, oldest first.
 
-    The same lines, with their labels and cells as arrays, go to ``rating_lines`` and are returned.
+    Returns the same lines with each name's own labels and cells as arrays.
     """
-    history = workspace.history.read()
-    lines = workspace.publish("rating_lines", rating_sheets(workspace.products(), history))
-    workspace.publish("rating_report", widen(lines, date_labels(history)))
-    return lines
+    sheets = materialize(rating_sheets(workspace.products(), workspace.history.read()))
+    workspace.publish("rating_report", widen(sheets))
+    return sheet_lines(sheets)
 
 
 def export_review_report(workspace: Workspace) -> DataFrame:

@@ -194,8 +194,7 @@ def snapshot_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rating sheets as one table with a column per run date, oldest first."""
     tables = InputTables(spark, data_dir)
-    lines = sheets.rating_sheets(catalog.products(tables.catalog()), tables.history())
-    return sheets.widen(lines, sheets.date_labels(tables.history()))
+    return sheets.widen(materialize(sheets.rating_sheets(catalog.products(tables.catalog()), tables.history())))
 
 
 def normalize_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(params=["awkward", "generated"])
+def tables(request, spark, awkward_dir, data_root) -> InputTables:
+    return InputTables(spark, awkward_dir if request.param == "awkward" else data_root / "sf0.01")
+
+
 @pytest.fixture
 def make_inputs(spark, tmp_path):
     """Write rows as the input tables; a table that is not given is empty."""

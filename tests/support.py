@@ -1,20 +1,28 @@
 """Builders for small inputs and comparisons of results. All shops, products, people and reviews are made up."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from html import escape
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from starledger.plans.workspace import Workspace
 from starledger.queries import checking_sql
 from starledger.schemas import INPUT_SCHEMAS
+from starledger.sources.files import Folder
+from starledger.sources.versioned import VersionedTable
 
+ANONYMOUS = (None, "", "NoneValue", "Shop Customer")
 DAY = date(2024, 3, 7)
 SLUGS = {1: "one_star", 2: "two_star", 3: "three_star", 4: "four_star", 5: "five_star"}
 BLOCKED_PAGE = '<html><body><form id="robot-check"><p>Type the letters shown.</form></body></html>'
@@ -90,6 +98,31 @@ def review(product, position=0, customer="Bo", day=date(2023, 5, 1), rating=1, c
     return product, day, customer, rating, comment, title, page, position, "ok" if day else "bad_date"
 
 
+def words_of(text: str | None) -> list[str]:
+    return [] if text in (None, "NoneValue") else [word.lower() for word in regex.findall(r"\p{L}+", text)]
+
+
+@contextmanager
+def failing_write(table: str, after: int = 0, once_written: bool = False) -> Iterator[None]:
+    """Let a job die as it commits a write to the table, or just after; ``after`` writes pass first."""
+    touch, writes = Folder.touch, count()
+
+    def touch_or_die(folder: Folder, name: str) -> None:
+        dies = folder.path.endswith(f"/{table}") and next(writes) >= after
+        if once_written or not dies:
+            touch(folder, name)
+        if dies:
+            raise InterruptedError(table)
+
+    with patch.object(Folder, "touch", touch_or_die):
+        yield
+
+
+def published(workspace: Workspace, name: str) -> DataFrame:
+    """An output table, read as the plain Parquet files of its current version."""
+    return workspace.spark.read.parquet(*VersionedTable(workspace.spark, workspace.path(name), "unused int").folders())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows as sorted tuples."""
     return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=_sort_key)
