@@ -2,18 +2,32 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.parsing import is_blocked, parse_count
 from starledger.functions.urls import host, request_query, request_stem
-from starledger.layout import DEFAULT_LAYOUT, SiteLayout
+from starledger.layout import COUNT_FIELDS, DEFAULT_LAYOUT, SiteLayout
 from starledger.operators.extraction import extract_fields, unreadable_dates
-from starledger.operators.pages import RECENCY, capture_sizes, of_page
+from starledger.operators.pages import PAGE_KEY, RECENCY, answering, capture_sizes, of_page
 from starledger.operators.requests import Mode, requests_of, with_requests
 from starledger.operators.skew import join_per_key
 from starledger.schemas import MAX_PAGE_DEPTH
 
+_USABLE = "usable"
+
+
+def _fetch_states(captures: DataFrame) -> DataFrame:
+    """The distinct captures, with a ``state`` in place of the html: no_html, empty, blocked or usable."""
+    html = F.col("html")
+    state = F.when(html.isNull(), "no_html").when(html == "", "empty").when(is_blocked(html), "blocked")
+    return captures.select(*PAGE_KEY, *RECENCY, state.otherwise(_USABLE).alias("state")).distinct()
+
+
+def _page_state() -> Column:
+    """Aggregate: the state of the capture that a run would read."""
+    return F.coalesce(of_page(F.col("state"), F.col("state") != "no_html"), F.lit("no_html"))
+
 
 def unusable_requests(
     products: DataFrame, captures: DataFrame, snapshot_date: date, layout: SiteLayout = DEFAULT_LAYOUT
@@ -25,14 +39,68 @@ def unusable_requests(
     requests = requests_of(Mode.RATINGS) + requests_of(Mode.REVIEWS, MAX_PAGE_DEPTH)
     needed = with_requests(products.groupBy("stem").agg(F.count("*").alias("products")), requests, layout)
 
-    html = F.col("html")
-    state = F.when(html == "", "empty").when(is_blocked(html), "blocked").when(html.isNotNull(), "usable")
-    fetches = captures.where(F.col("snapshot_date") == snapshot_date).select("url", *RECENCY, state.alias("state"))
-    page_state = F.coalesce(of_page(F.col("state"), F.col("state").isNotNull()), F.lit("no_html"))
-    fetched = fetches.distinct().groupBy("url").agg(page_state.alias("reason"), F.count("*").alias("attempts"))
+    fetches = _fetch_states(captures.where(F.col("snapshot_date") == snapshot_date))
+    fetched = fetches.groupBy("url").agg(_page_state().alias("reason"), F.count("*").alias("attempts"))
 
     outcomes = needed.join(fetched, "url", "left").fillna({"reason": "never_fetched", "attempts": 0})
-    return outcomes.where(F.col("reason") != "usable").select("url", "reason", "attempts", "products")
+    return outcomes.where(F.col("reason") != _USABLE).select("url", "reason", "attempts", "products")
+
+
+def retry_outcomes(captures: DataFrame) -> DataFrame:
+    """Per storefront and date, what fetching a url more than once brought.
+
+    A url is ``rescued`` if its first fetch was unusable and its page is usable. It is ``spoiled`` if a
+    usable fetch was overridden by a later blocked or empty one, which then counts as its page.
+    """
+    usable = F.col("state") == _USABLE
+    urls = (
+        _fetch_states(captures)
+        .groupBy(*PAGE_KEY)
+        .agg(
+            (F.count("*") - 1).alias("retries"),
+            F.min_by(usable, F.struct(*RECENCY)).alias("at_first"),
+            F.bool_or(usable).alias("ever"),
+            (_page_state() == _USABLE).alias("at_last"),
+        )
+    )
+    at_first, at_last = F.col("at_first"), F.col("at_last")
+    return urls.groupBy(host(F.col("url")).alias("host"), "snapshot_date").agg(
+        F.count("*").alias("url_count"),
+        F.sum("retries").alias("retries"),
+        F.count_if(~at_first).alias("failed_at_first"),
+        F.count_if(~at_first & at_last).alias("rescued"),
+        F.count_if(F.col("ever") & ~at_last).alias("spoiled"),
+    )
+
+
+def mode_agreement(captures: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Per storefront and date, whether ratings mode and combined mode would store the same counts.
+
+    The two read different pages by different selectors, yet append to one history. Compared are the
+    stars of a product for which both pages exist and at least one prints a readable count.
+    """
+    requests = requests_of(Mode.RATINGS) + requests_of(Mode.COMBINED, 1)
+    fields = extract_fields(answering(captures, requests, layout), COUNT_FIELDS, layout)
+    is_rating_page = F.col("page").isNull()
+    text = F.when(is_rating_page, F.col("count_hook")).otherwise(F.col("count_class"))
+    pairs = (
+        fields.withColumn("number", parse_count(text))
+        .groupBy("stem", "snapshot_date", "star")
+        .agg(
+            of_page(F.col("number"), is_rating_page).alias("by_ratings"),
+            of_page(F.col("number"), ~is_rating_page).alias("by_combined"),
+            (F.min(is_rating_page) != F.max(is_rating_page)).alias("has_both"),
+        )
+        .where(F.col("has_both") & F.coalesce("by_ratings", "by_combined").isNotNull())
+    )
+    difference = F.abs(F.col("by_ratings") - F.col("by_combined"))
+    return pairs.groupBy(host(F.col("stem")).alias("host"), "snapshot_date").agg(
+        F.count_if(difference == 0).alias("agreeing"),
+        F.count_if(difference > 0).alias("differing"),
+        F.count_if(F.col("by_combined").isNull()).alias("only_ratings"),
+        F.count_if(F.col("by_ratings").isNull()).alias("only_combined"),
+        F.max(difference).alias("greatest_difference"),
+    )
 
 
 def orphan_urls(products: DataFrame, captures: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import groupby
 from math import log
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,10 +113,12 @@ def _search_terms(text: str) -> list[str]:
 
 def watch_word_mentions(reviews: DataFrame, watch_words: Sequence[str] = WATCH_WORDS) -> DataFrame:
     """Per product and watch word, the reviews whose body or title has it as a whole word."""
-    text = F.concat_ws(" ", "comment", "overall")
-    mentioned = F.array_intersect(words(text), F.lit([word.lower() for word in watch_words]))
+    wanted, text = [word.lower() for word in watch_words], F.concat_ws(" ", "comment", "overall")
+    # A substring test spares most reviews the costly split into words. A last sigma has two spellings.
+    may_mention = reduce(or_, (F.lower(text).contains(word.rstrip("σς")) for word in wanted))
     return (
-        reviews.select(*REVIEW_CONTENT, F.explode(mentioned).alias("word"))
+        reviews.where(may_mention)
+        .select(*REVIEW_CONTENT, F.explode(F.array_intersect(words(text), F.lit(wanted))).alias("word"))
         .distinct()
         .groupBy("merchandise", "word")
         .agg(

@@ -1,10 +1,10 @@
-"""The upkeep of the rating history: shrinking it, repairing it and finding its holes."""
+"""The upkeep of the rating history: shrinking it, repairing it, finding its holes and pacing its runs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.snapshots import DAY_KEY, by_date, daily_snapshots, last_date
-from starledger.schemas import HISTORY_KEY, OK, SNAPSHOT_KEY, STAR_COLUMNS, STARS
+from starledger.schemas import BAD_COUNT, DEFAULTED, HISTORY_KEY, NO_CAPTURE, OK, SNAPSHOT_KEY, STAR_COLUMNS, STARS
 
 
 def unchanged_periods(history: DataFrame) -> DataFrame:
@@ -76,9 +76,7 @@ def snapshot_gaps(history: DataFrame) -> DataFrame:
     ``attempted_days`` tells runs that failed from runs that never took place. Gaps are found between
     the stored days; no calendar is generated.
     """
-    counted_star = F.when(F.col("star").isin(*STARS) & (F.col("rating_count") >= 0), F.col("star"))
-    star_bits = F.bit_or(F.call_function("shiftleft", F.lit(1), counted_star))
-    runs = history.groupBy(*SNAPSHOT_KEY).agg(F.bit_count(star_bits).eqNullSafe(len(STARS)).alias("usable"))
+    runs = history.groupBy(*SNAPSHOT_KEY).agg((_stars_where(F.col("rating_count") >= 0) == len(STARS)).alias("usable"))
     days = runs.groupBy(*DAY_KEY).agg(F.bool_or("usable").alias("usable"))
 
     last_usable = F.max(F.when(F.col("usable"), F.col("snapshot_date"))).over(by_date())
@@ -102,3 +100,49 @@ def snapshot_gaps(history: DataFrame) -> DataFrame:
         F.col("attempted_days").cast("int"),
         F.col("next_usable").isNull().alias("is_open"),
     )
+
+
+def daily_quality(history: DataFrame) -> DataFrame:
+    """Per run date: the products tried, those that got a daily snapshot, and the distinct rows of each status."""
+    columns = {status: f"{status}_rows" for status in (OK, DEFAULTED, BAD_COUNT, NO_CAPTURE)}
+    sums = [F.sum(name).alias(name) for name in columns.values()]
+    runs = history.groupBy(*SNAPSHOT_KEY).agg(
+        (_stars_where(F.col("rating_count") >= 0) == len(STARS)).alias("usable"),
+        *(_stars_where(F.col("status") == status).alias(name) for status, name in columns.items()),
+    )
+    days = runs.groupBy(*DAY_KEY).agg(F.bool_or("usable").alias("usable"), *sums)
+    return days.groupBy("snapshot_date").agg(
+        F.count("*").alias("products"), F.count_if("usable").alias("usable_products"), *sums
+    )
+
+
+def polling_intervals(history: DataFrame, span_days: int = 28, max_interval_days: int = 14) -> DataFrame:
+    """How often each product is worth fetching: about once per change of its counts.
+
+    Of the ``steps`` between its snapshots of the last ``span_days``, some show ``changes``. One step
+    can hide several, so the rate is estimated from the share of unchanged steps, as by Cho and
+    Garcia-Molina, "Estimating Frequency of Change" (2003). A product with few steps gets no long pause.
+    """
+    recent = history.where(F.col("snapshot_date") >= F.date_sub(last_date(history), span_days))
+    counts = F.struct(*STAR_COLUMNS)
+    observed = (
+        daily_snapshots(recent)
+        .withColumn("changed", counts != F.lag(counts).over(by_date()))
+        .groupBy("merchandise")
+        .agg(
+            F.count("changed").alias("steps"),
+            F.count_if("changed").alias("changes"),
+            F.datediff(F.max("snapshot_date"), F.min("snapshot_date")).alias("days"),
+        )
+        .where(F.col("steps") > 0)
+    )
+    steps = F.col("steps")
+    rate = F.log((steps + 0.5) / (steps - F.col("changes") + 0.5)) * steps / F.col("days")
+    pause = F.least(F.floor(F.try_divide(F.lit(1), rate)), F.col("days"), F.lit(max_interval_days))
+    return observed.withColumns({"changes_per_day": rate, "interval_days": F.greatest(pause, F.lit(1)).cast("int")})
+
+
+def _stars_where(condition: Column) -> Column:
+    """Aggregate: how many different stars have a row that meets the condition. Copies of a row count once."""
+    star_bit = F.call_function("shiftleft", F.lit(1), F.col("star"))
+    return F.bit_count(F.bit_or(F.when(F.col("star").isin(*STARS) & condition, star_bit).otherwise(0)))

@@ -20,9 +20,10 @@ def profiles(reviews: DataFrame, min_products: int = 2) -> DataFrame:
 
     One aggregation counts a person's reviews per product and per day; a second folds both kinds of rows.
     """
+    per_product, per_day = ["customer", "merchandise"], ["customer", "review_date"]
     tallies = (
         unique_reviews(by_named_reviewers(reviews))
-        .groupingSets([["customer", "merchandise"], ["customer", "review_date"]], "customer", "merchandise", "review_date")
+        .groupingSets([per_product, per_day], "customer", "merchandise", "review_date")
         .agg(F.count("*").alias("reviews"), F.sum("rating").alias("stars"))
     )
 

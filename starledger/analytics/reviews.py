@@ -79,7 +79,8 @@ def _order_breaks(rows: DataFrame) -> DataFrame:
     """Per list, the dated rows that are newer than the dated row before them.
 
     A piece of a list is summed up by its first date, its last date and its breaks, and neighbouring
-    pieces combine. So rows fold into pages and pages into lists, and no window sees a whole list's rows.
+    pieces combine. So rows fold into pages, pages into volumes and those into lists, and no window
+    sees all rows of a long list.
     """
 
     def fold(pieces: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -97,4 +98,5 @@ def _order_breaks(rows: DataFrame) -> DataFrame:
         {"stretch": stretch_of("position"), "first_date": day, "last_date": day, "out_of_order": F.lit(0)}
     )
     pages = fold(singles, [*_REVIEW_LIST, "page", "stretch"], ["position"])
-    return fold(pages, _REVIEW_LIST, ["page", "stretch"])
+    volumes = fold(pages.withColumn("volume", stretch_of("page")), [*_REVIEW_LIST, "volume"], ["page", "stretch"])
+    return fold(volumes, _REVIEW_LIST, ["volume"])

@@ -111,13 +111,6 @@ def _parser() -> argparse.ArgumentParser:
     def add_command(name: str, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--data", required=True, help="the folder that holds the inputs as <table>.parquet")
-        command.add_argument("--master", help="the Spark master, if spark-submit has not set one")
-        command.add_argument("--show", type=int, default=10, metavar="ROWS", help="how many result rows to print")
-        return command
-
-    for name, (job, options) in _JOBS.items():
-        command = add_command(name, job.__doc__.splitlines()[0].replace("``", ""))
-        command.add_argument("--output", required=True, help="the folder that holds the tracker's written tables")
         command.add_argument(
             "--input",
             type=_table_path,
@@ -126,27 +119,36 @@ def _parser() -> argparse.ArgumentParser:
             metavar="NAME=PATH",
             help="read one input from elsewhere; an empty PATH stands for an empty table",
         )
+        command.add_argument("--master", help="the Spark master, if spark-submit has not set one")
+        command.add_argument("--show", type=int, default=10, metavar="ROWS", help="how many result rows to print")
+        return command
+
+    for name, (job, options) in _JOBS.items():
+        command = add_command(name, job.__doc__.splitlines()[0].replace("``", ""))
+        command.add_argument("--output", required=True, help="the folder that holds the tracker's written tables")
         for option in options:
             flag, details = _OPTIONS[option]
             command.add_argument(flag, dest=option, **details)
 
     query = add_command("query", "Run a named query with its standard parameters.")
     query.add_argument("name", choices=list(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--output", help="a tracker's output folder, to query its current history and reviews")
     query.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
     return parser
 
 
 def _carry_out(arguments: argparse.Namespace) -> DataFrame | None:
     spark = build_session(arguments.master)
+    inputs = InputTables(spark, arguments.data, **dict(arguments.input))
     if arguments.command == "query":
-        result = all_queries()[arguments.name](spark, arguments.data)
+        tables = Workspace(inputs, arguments.output).current_tables() if arguments.output else inputs
+        result = all_queries()[arguments.name](spark, tables)
         if arguments.save:
             result.write.parquet(arguments.save)
             return spark.read.parquet(arguments.save)
         return result
     job, options = _JOBS[arguments.command]
-    workspace = Workspace(InputTables(spark, arguments.data, **dict(arguments.input)), arguments.output)
-    return job(workspace, **{option: getattr(arguments, option) for option in options})
+    return job(Workspace(inputs, arguments.output), **{option: getattr(arguments, option) for option in options})
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starledger.functions.text import SPACE, collapse_space, first_token
+from starledger.functions.text import NON_SPACE, SPACE, collapse_space, first_token
 from starledger.layout import BLOCKED_MARKER
 
 _YEAR = r"(?!0000)[0-9]{4}"
-_COUNT = rf"^{SPACE}*+(,*+[0-9][0-9,]*+)(?:{SPACE}|\z)"
-_REVIEW_DATE = rf"(?:^|{SPACE})on{SPACE}++([A-Za-z]++{SPACE}++[0-9]{{1,2}},{SPACE}++{_YEAR}){SPACE}*+\z"
+_COUNT = rf"(?U)^{SPACE}*+(,*+[0-9][0-9,]*+)(?:{SPACE}|\z)"
+_REVIEW_DATE = rf"(?U)on(?<!{NON_SPACE}on){SPACE}++([A-Za-z]++{SPACE}++[0-9]{{1,2}},{SPACE}++{_YEAR}){SPACE}*+\z"
 _HEADER_DATE = rf"^({_YEAR}([/-])[0-9]{{1,2}}\2[0-9]{{1,2}})\z"
 
 

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from starledger.schemas import ABSENT_TEXT, DEFAULT_CUSTOMER
 
-# Unicode white space and U+001C to U+001F. Spark's trim and \s know only part of them.
-_SPACE_CHARACTERS = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-SPACE = f"[{_SPACE_CHARACTERS}]"
+# Under the flag (?U), Unicode white space and U+001C to U+001F. Spark's trim knows only the blank.
+SPACE = r"[\s\x1c-\x1f]"
+NON_SPACE = r"[^\s\x1c-\x1f]"
 
 
 def first_token(text: Column) -> Column:
     """The first white-space-separated token, or an empty string if there is none."""
-    return F.regexp_extract(text, f"[^{_SPACE_CHARACTERS}]+", 0)
+    return F.regexp_extract(text, f"(?U){NON_SPACE}+", 0)
 
 
 def collapse_space(text: Column) -> Column:
-    """Turn each run of white space into one blank and drop the outer ones."""
-    return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
+    """Turn each run of white space into one blank and drop the outer ones. Lone blanks are not even matched."""
+    return F.trim(F.regexp_replace(text, f"(?U){SPACE}(?:{SPACE}+|(?<! ))", " "))
 
 
 def or_placeholder(*texts: Column) -> Column:
@@ -38,10 +38,16 @@ def is_named(customer: Column) -> Column:
 def words(text: Column) -> Column:
     """The maximal runs of letters, lower-cased; none for null or the placeholder.
 
-    The runs are found before lower-casing, because that can turn a letter into a letter and a mark.
+    Lower-casing the whole text first is twice as fast, and gives the same words except for two
+    capitals: the dotted I turns into a letter and a mark, and sigma depends on its neighbours.
     """
-    runs = F.regexp_extract_all(F.when(text != ABSENT_TEXT, text).otherwise(""), F.lit(r"\p{L}+"), 0)
-    return F.array_remove(F.split(F.lower(F.array_join(runs, " ")), " "), "")
+    letters = F.lit(r"\p{L}+")
+    run_by_run = F.split(F.lower(F.array_join(F.regexp_extract_all(text, letters, 0), " ")), " ")
+    return (
+        F.when(~has_text(text), F.array())
+        .when(text.contains("İ") | text.contains("Σ"), run_by_run)
+        .otherwise(F.regexp_extract_all(F.lower(text), letters, 0))
+    )
 
 
 def wording(text: Column) -> Column:

@@ -9,7 +9,9 @@ from starledger.functions import ratings
 from starledger.operators.snapshots import by_date, daily_snapshots, printed_counts
 
 
-def forecast_totals(history: DataFrame, learn_through: date, horizon_days: int = 14, half_life_days: float = 14) -> DataFrame:
+def forecast_totals(
+    history: DataFrame, learn_through: date, horizon_days: int = 14, half_life_days: float = 14
+) -> DataFrame:
     """Each product's predicted total for the ``horizon_days`` after ``learn_through``, from nothing later.
 
     Totals are cumulative, so the forecast is the last total plus a daily rate. The rate is an average

@@ -15,6 +15,7 @@ from starledger.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(block_search)
 
 _PAIR = ["merchandise", "neighbour"]
+_COMMON_ANCHOR = 0
 
 
 def similar_products(
@@ -24,14 +25,16 @@ def similar_products(
 
     The search is approximate, and its work is linear in the number of products. Similar vectors
     nearly always share one of their strongest words, so a product is compared within the groups of
-    its ``anchor_words`` strongest ones. A group of more than ``block_size`` products is dealt into
-    blocks of that size, differently for every word, and only each product's best matches leave a
-    block. Raising both parameters turns this into the exact search.
+    its ``anchor_words`` strongest ones, and within one common group in case those are tiny. A group
+    of more than ``block_size`` products is dealt into blocks of that size, differently for every
+    word, and only each product's best matches leave a block. Up to ``block_size`` products, the
+    search is therefore exact.
     """
     weights = word_weights(reviews.select(*REVIEW_PLACE, "comment").distinct())
     vectors = materialize(_unit_vectors(weights, vector_words))
 
-    members = vectors.select("*", F.explode(F.slice("words", 1, anchor_words)).alias("anchor"))
+    anchors = F.array_append(F.slice("words", 1, anchor_words), _COMMON_ANCHOR)
+    members = vectors.select("*", F.explode(anchors).alias("anchor"))
     groups = members.groupBy("anchor").count().where(F.col("count") > 1)
     block = F.pmod(F.xxhash64("anchor", "merchandise"), F.ceil(F.col("count") / block_size))
     blocks = join_per_key(members, groups, ["anchor"]).select(
@@ -76,7 +79,8 @@ def _unit_vectors(weights: DataFrame, vector_words: int) -> DataFrame:
 def _with_whole_vectors(pairs: DataFrame, vectors: DataFrame, weights: DataFrame) -> DataFrame:
     """Compute the cosine again, word by word, for the pairs in which a vector did not fit its row."""
     own = vectors.select("merchandise", "norm", "is_cut")
-    flagged = join_per_key(pairs.join(own, "merchandise"), own.toDF("neighbour", "other_norm", "other_cut"), ["neighbour"])
+    other = own.toDF("neighbour", "other_norm", "other_cut")
+    flagged = join_per_key(pairs.join(own, "merchandise"), other, ["neighbour"])
     is_partial = F.col("is_cut") | F.col("other_cut")
 
     scores = weights.select("merchandise", "word", "score")

@@ -1,10 +1,12 @@
 """Discovering the recurring themes of critical reviews."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.mllib.linalg import VectorUDT
-from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,7 +35,7 @@ def topic_mix(reviews: DataFrame, topics: int = 8, vocabulary_size: int = 1000)
     if not vocabulary:
         return empty_table(spark, StructType.fromDDL(_SCHEMA))
 
-    loadings = _factorize(_word_correlations(mentions, vocabulary), topics)
+    loadings = _factorize(_correlations(_co_usage(mentions, vocabulary)), topics)
     theme_words = F.broadcast(spark.createDataFrame(_theme_words(loadings, vocabulary)))
     evidence = (
         mentions.join(theme_words, "word")
@@ -53,29 +55,34 @@ def _vocabulary(mentions: DataFrame, size: int) -> list[str]:
     return [row.word for row in leading if row.word not in stop_words][:size]
 
 
-def _word_correlations(mentions: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How strongly each two words are overused by the same products; negative values and the diagonal are zero."""
+def _co_usage(mentions: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """The sum over products of the outer product of their scaled word counts with themselves."""
     size = len(vocabulary)
     numbers = mentions.sparkSession.createDataFrame(pa.table({"word": vocabulary, "number": range(size)}))
-    total = F.sum("mentions")
     products = (
         mentions.join(F.broadcast(numbers), "word")
         .groupBy("merchandise")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("number", "mentions"))).alias("counts"),
-            (F.sqrt(F.least(total, F.lit(_MAX_PRODUCT_WEIGHT))) / total).alias("scale"),
-        )
+        .agg(F.collect_list(F.struct("number", "mentions")).alias("counts"))
     )
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col("counts.number").alias("indices"),
-        F.transform("counts.mentions", lambda count: count * F.col("scale")).alias("values"),
-    )
-    # JSON is the one way to build a sparse vector column without a round trip through Python.
-    vectors = products.select(F.from_json(F.to_json(F.struct(sparse.alias("v"))), StructType().add("v", VectorUDT()))["v"])
-    together = RowMatrix(vectors, numCols=size).computeGramianMatrix().toArray()
 
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = np.zeros((size, size))
+        for batch in filter(len, batches):
+            columns, counts = (part.to_numpy() for part in batch["counts"].flatten().flatten())
+            dense = np.zeros((len(batch), size))
+            dense[batch["counts"].value_parent_indices().to_numpy(), columns] = counts
+            totals = dense.sum(axis=1, keepdims=True)
+            dense *= np.sqrt(np.minimum(totals, _MAX_PRODUCT_WEIGHT)) / totals
+            partial += dense.T @ dense
+        yield pa.record_batch({"number": range(size), "sums": list(partial)})
+
+    partials = products.select("counts").mapInArrow(sum_partition, "number bigint, sums array<double>")
+    rows = partials.groupBy("number").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+    return np.stack(rows.toArrow().sort_by("number")["sums"].to_numpy())
+
+
+def _correlations(together: np.ndarray) -> np.ndarray:
+    """How strongly each two words are overused by the same products; negative values and the diagonal are zero."""
     usage = together.sum(axis=0)
     covariance = together - np.outer(usage, usage) / usage.sum()
     # The added constant keeps rare words, which coincide by chance, from looking correlated.

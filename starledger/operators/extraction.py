@@ -35,21 +35,25 @@ def extract_fields(
     empty page, and fields that are not ``wanted`` stay null. Spark pushes neither filters nor
     projections through this step, so apply both before it.
     """
-    selectors = dict(layout.selectors)
+    selectors = {
+        name: selector
+        for name, selector in layout.selectors.items()
+        if (name if name in COUNT_FIELDS else "blocks") in wanted
+    }
     carried = [field for field in pages.schema if field.name != "html"]
     added = [*(StructField(name, StringType()) for name in COUNT_FIELDS), StructField("blocks", _BLOCKS_TYPE)]
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             text_type = batch["html"].type
-            parsed = PageBatch(batch["html"].fill_null(""))
+            parsed = PageBatch(batch["html"].fill_null(""), selectors)
             result = batch.drop_columns("html")
             for name in COUNT_FIELDS:
-                texts = parsed.first_text(selectors[name], parsed.pages) if name in wanted else pa.nulls(len(batch))
+                texts = parsed.first_text(name, parsed.pages) if name in wanted else pa.nulls(len(batch))
                 result = result.append_column(name, texts.cast(text_type))
             if "blocks" in wanted:
-                spans = parsed.find(selectors["block"])
-                parts = [parsed.first_text(selectors[name], spans).cast(text_type) for name in BLOCK_FIELDS]
+                spans = parsed.find("block")
+                parts = [parsed.first_text(name, spans).cast(text_type) for name in BLOCK_FIELDS]
                 offsets = np.r_[0, np.searchsorted(spans.opens, parsed.pages.closes)]
                 blocks = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(parts, BLOCK_FIELDS))
             else:

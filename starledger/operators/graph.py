@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     minimum, so a node with very many edges is never gathered in one task.
     """
     one, other = (F.col(name) for name in edges.columns)
-    downhill = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
-    links = materialize(downhill.distinct())
+    downhill = F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")
+    links = materialize(edges.where(one != other).select(*downhill).distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
 

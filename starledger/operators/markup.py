@@ -7,6 +7,7 @@ irregular markup is looked at piece by piece. Interpreting the texts is left to
 """
 
 import re
+from collections.abc import Mapping
 from html import unescape
 from typing import NamedTuple
 
@@ -48,7 +49,15 @@ class Selector(NamedTuple):
     value: str
     among: bool = False
 
-    def accepts(self, start_tag: str) -> bool:
+    def select(self, tags: pa.Array, names: pa.Array) -> np.ndarray:
+        """Which of the tags match. Attributes are parsed only where the value, or an entity, occurs."""
+        hint = f"{re.escape(self.value.split()[0])}|&"
+        chosen = _flags(pc.equal(names, self.tag))
+        chosen[chosen] = _flags(pc.match_substring_regex(tags.filter(chosen), hint))
+        chosen[chosen] = [self._accepts(tag) for tag in tags.filter(chosen).to_pylist()]
+        return chosen
+
+    def _accepts(self, start_tag: str) -> bool:
         attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(start_tag[:-1])}
         found = unescape(attributes.get(self.attribute, ""))
         if self.among:
@@ -66,31 +75,30 @@ class Spans(NamedTuple):
 class PageBatch:
     """Non-null pages cut into tokens: tags, comments, scripts, styles and one mark per page end."""
 
-    def __init__(self, html: pa.Array):
+    def __init__(self, html: pa.Array, selectors: Mapping[str, Selector]):
         html = html.cast(pa.large_string())
         _, offsets, data = html.buffers()
         bounds = np.frombuffer(offsets, np.int64)[html.offset : html.offset + len(html) + 1]
-        self._pieces, self._codes, self._tags, is_page_end = _tokenize(data, bounds)
-        self._names, self._kinds = _classify(self._tags)
-        kinds = np.where(is_page_end, _PAGE_END, self._kinds[self._codes])
-        self._closes = _match_tags(kinds, self._names.dictionary_encode().indices.to_numpy()[self._codes])
+        self._pieces, codes, tags, is_page_end = _tokenize(data, bounds)
+        names, kinds = _classify(tags)
+        accepted = {field: selector.select(tags, names) & (kinds != _CLOSE) for field, selector in selectors.items()}
+        is_selected = np.any(list(accepted.values()), axis=0)[codes]
+        selected = np.flatnonzero(is_selected)
+        self._opens = {field: selected[flags[codes[selected]]] for field, flags in accepted.items()}
+        name_codes = names.dictionary_encode().indices.to_numpy()
+        self._closes = _match_tags(np.where(is_page_end, _PAGE_END, kinds[codes]), name_codes[codes], is_selected)
         page_ends = np.flatnonzero(is_page_end)
         self.pages = Spans(np.r_[-1, page_ends[:-1]], page_ends)
 
-    def find(self, selector: Selector) -> Spans:
-        """Every matching element of the batch, in document order."""
-        hint = f"{re.escape(selector.value.split()[0])}|&"
-        likely = pc.and_(pc.equal(self._names, selector.tag), pc.match_substring_regex(self._tags, hint))
-        accepted = _flags(likely) & (self._kinds != _CLOSE)
-        accepted[accepted] = [selector.accepts(tag) for tag in self._tags.filter(accepted).to_pylist()]
-        opens = np.flatnonzero(accepted[self._codes])
-        return Spans(opens, self._closes[opens])
+    def find(self, field: str) -> Spans:
+        """Every element of the batch that the field's selector matches, in document order."""
+        return Spans(self._opens[field], self._closes[self._opens[field]])
 
-    def first_text(self, selector: Selector, within: Spans) -> pa.Array:
+    def first_text(self, field: str, within: Spans) -> pa.Array:
         """The text of the first matching element inside each span; null where there is none."""
-        opens, closes = self.find(selector)
+        opens, closes = self.find(field)
         first = np.searchsorted(opens, within.opens, side="right")
-        present = np.r_[opens, len(self._codes)][first] < within.closes
+        present = np.r_[opens, len(self._closes)][first] < within.closes
         texts = self._texts(opens[first[present]], closes[first[present]])
         return texts.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
@@ -118,13 +126,14 @@ def _cut(data: pa.Buffer, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 def _tokenize(data: pa.Buffer, bounds: np.ndarray):
     """Return the cut buffer, each token's code into the distinct tags, those tags and the page ends."""
     content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    openers = np.flatnonzero(content == ord("<")) + bounds[0]
-    closers = np.r_[np.flatnonzero(content == ord(">")) + bounds[0], bounds[-1]]
-    page_breaks = np.searchsorted(openers, bounds[1:])
-    starts = np.insert(openers, page_breaks, bounds[1:])
+    brackets = np.flatnonzero((content == ord("<")) | (content == ord(">")))
+    openers = np.flatnonzero(content[brackets] == ord("<"))
+    brackets = np.r_[brackets + bounds[0], bounds[-1]]
+    page_breaks = np.searchsorted(brackets[openers], bounds[1:])
     is_page_end = np.insert(np.zeros(len(openers), bool), page_breaks, True)
-    ends = np.minimum(closers[np.searchsorted(closers, starts)] + 1, np.r_[starts[1:], bounds[-1]])
-    ends[is_page_end] = bounds[1:]
+    starts = np.insert(brackets[openers], page_breaks, bounds[1:])
+    # At first a token is taken to end with the next ">", unless another token starts before that.
+    ends = np.minimum(np.insert(brackets[openers + 1] + 1, page_breaks, bounds[1:]), np.r_[starts[1:], bounds[-1]])
 
     encoded = _cut(data, starts, ends).take(2 * np.arange(len(starts))).dictionary_encode()
     tags, codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
@@ -162,11 +171,12 @@ def _classify(tags: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return names, np.select(conditions, [_IGNORED, _CLOSE, _SELF_CLOSING], _OPEN).astype(np.int8)
 
 
-def _match_tags(kinds: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """For each start tag, the token that ends its element.
+def _match_tags(kinds: np.ndarray, names: np.ndarray, is_selected: np.ndarray) -> np.ndarray:
+    """For each selected start tag, the token that ends its element.
 
     An end tag closes the nearest open element of its name and all inside it, or is ignored if
-    there is none. Well-nested pairs are peeled off in bulk; a stack settles what is left.
+    there is none. Well-nested pairs are peeled off in bulk; a stack settles the pages on which
+    a selected element is left over.
     """
     closes = np.arange(len(kinds))
     live = np.flatnonzero((kinds != _IGNORED) & (kinds != _SELF_CLOSING))
@@ -178,8 +188,10 @@ def _match_tags(kinds: np.ndarray, names: np.ndarray) -> np.ndarray:
         closes[live[pairs]] = live[pairs + 1]
         live = np.delete(live, np.r_[pairs, pairs + 1])
 
+    page = np.r_[0, np.cumsum(kind == _PAGE_END)[:-1]]
+    live = live[np.isin(page, page[is_selected[live]])]
     stack, depths = [], [0] * (int(names.max()) + 1)
-    for token, token_kind, token_name in zip(live.tolist(), kind.tolist(), name.tolist()):
+    for token, token_kind, token_name in zip(live.tolist(), kinds[live].tolist(), names[live].tolist()):
         if token_kind == _OPEN:
             stack.append((token, token_name))
             depths[token_name] += 1

@@ -72,12 +72,13 @@ def history_rows(readings: DataFrame) -> DataFrame:
     first review page of each star, by another selector and without a default.
     """
     combined = F.col("run_mode") == int(Mode.COMBINED)
+
+    def star_and_text(page: Column) -> Column:
+        return F.struct(page["star"], F.when(combined, page["count_class"]).otherwise(page["count_hook"]))
+
     counting = F.filter("pages", lambda page: page["page"].eqNullSafe(F.when(combined, 1)))
-    entries = F.transform(
-        counting, lambda page: F.struct(page["star"], F.when(combined, page["count_class"]).otherwise(page["count_hook"]))
-    )
     texts = readings.where(F.col("run_mode") != int(Mode.REVIEWS)).select(
-        *SNAPSHOT_KEY, "run_mode", F.map_from_entries(entries).alias("count_texts")
+        *SNAPSHOT_KEY, "run_mode", F.map_from_entries(F.transform(counting, star_and_text)).alias("count_texts")
     )
     stars = texts.withColumn("star", F.explode(F.lit(list(STARS))))
     captured = F.array_contains(F.map_keys("count_texts"), F.col("star"))

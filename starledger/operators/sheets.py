@@ -82,7 +82,9 @@ def import_wide_table(wide: DataFrame) -> DataFrame:
 
 def _cells_to_history(cells: DataFrame) -> DataFrame:
     filled = cells.where(F.col("snapshot_date").isNotNull() & (first_token(F.col("cell")) != ""))
-    counts = filled.withColumns({"run_seq": F.col("run_seq").cast("bigint"), "rating_count": parse_count(F.col("cell"))})
+    counts = filled.withColumns(
+        {"run_seq": F.col("run_seq").cast("bigint"), "rating_count": parse_count(F.col("cell"))}
+    )
     status = F.when(F.col("rating_count").isNull(), BAD_COUNT).otherwise(OK)
     return counts.select(*HISTORY_KEY, "rating_count", status.alias("status"))
 

@@ -46,7 +46,8 @@ def export_review_report(workspace: Workspace) -> DataFrame:
     review_date = F.date_format("review_date", "yyyy-MM-dd").alias("review_date")
     columns = ["merchandise", "row_no", review_date, "customer", "rating", "comment", "overall"]
     lines = workspace.publish("review_lines", numbered.select(*columns))
-    ordered = lines.repartitionByRange("merchandise", stretch_of("row_no")).sortWithinPartitions("merchandise", "row_no")
+    in_files = lines.repartitionByRange("merchandise", stretch_of("row_no"))
+    ordered = in_files.sortWithinPartitions("merchandise", "row_no")
     sheet = ordered.select(*(F.col(column).alias(header) for header, column in REVIEW_SHEET_HEADERS.items()))
     _review_export(workspace).replace_files(lambda path: write_delimited(sheet, path))
     return lines

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from starledger.layout import DEFAULT_LAYOUT, SiteLayout
 from starledger.operators.catalog import products
 from starledger.schemas import RATING_HISTORY, REVIEWS
-from starledger.sources.inputs import InputTables
+from starledger.sources.inputs import Data, InputTables
 from starledger.sources.scratch import fresh_path
 from starledger.sources.versioned import VersionedTable
 
@@ -26,9 +26,9 @@ class Workspace:
         self.layout = layout
 
     @classmethod
-    def trial(cls, spark: SparkSession, data_dir: str) -> "Workspace":
+    def trial(cls, spark: SparkSession, data: Data) -> "Workspace":
         """A workspace on a data folder, with a new output folder under the shared checkpoint folder."""
-        return cls(InputTables(spark, data_dir), fresh_path(spark, "output"))
+        return cls(InputTables.of(spark, data), fresh_path(spark, "output"))
 
     @property
     def history(self) -> VersionedTable:
@@ -46,6 +46,10 @@ class Workspace:
             seed=lambda: self.inputs.reviews().withColumn("refreshed", F.lit(False)),
         )
 
+    def current_tables(self) -> InputTables:
+        """The inputs, with the history and the reviews as the jobs so far have left them."""
+        return self.inputs.with_tables(rating_history=self.history.read(), reviews=self.reviews.read())
+
     def products(self) -> DataFrame:
         return products(self.inputs.catalog())
 

@@ -1,6 +1,7 @@
 """Every job and report with its standard parameters, as a function of a session and a data folder.
 
-The data folder is only read. A query that writes tables puts them in a new folder under
+In place of the folder a query takes any ``InputTables``, such as ``Workspace.current_tables()``.
+They are only read. A query that writes tables puts them in a new folder under
 ``spark.checkpoint.dir``; to keep a tracker's state from run to run, call the jobs in
 ``starledger.plans`` with a ``Workspace`` of your own.
 """

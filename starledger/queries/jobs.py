@@ -8,101 +8,102 @@ from starledger.plans import archive, dispatch, exports, intake, recovery, runs
 from starledger.plans.workspace import Workspace
 from starledger.queries import RUN_DATE
 from starledger.schemas import REVIEW_PLACE
+from starledger.sources.inputs import Data
 
 
-def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_load(spark: SparkSession, data: Data) -> DataFrame:
     """Each distinct catalog row with its verdict; usable products and bad rows are written apart."""
-    return intake.load_catalog(Workspace.trial(spark, data_dir))
+    return intake.load_catalog(Workspace.trial(spark, data))
 
 
-def product_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Which names are new, known or retired; the new ones get an empty frame of five stars."""
-    return intake.reconcile_products(Workspace.trial(spark, data_dir))
+    return intake.reconcile_products(Workspace.trial(spark, data))
 
 
-def request_grid(spark: SparkSession, data_dir: str, page_depth: int = 3) -> DataFrame:
+def request_grid(spark: SparkSession, data: Data, page_depth: int = 3) -> DataFrame:
     """The urls that the fetcher must capture for every product in each mode."""
-    return intake.list_requests(Workspace.trial(spark, data_dir), page_depth)
+    return intake.list_requests(Workspace.trial(spark, data), page_depth)
 
 
-def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_ingest(spark: SparkSession, data: Data) -> DataFrame:
     """Reduce the raw fetches to a store of one page per url and date, and list which fetch was kept."""
-    return intake.ingest_captures(Workspace.trial(spark, data_dir))
+    return intake.ingest_captures(Workspace.trial(spark, data))
 
 
-def rating_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_sheet_import(spark: SparkSession, data: Data) -> DataFrame:
     """The old workbook's wide sheets as long history rows."""
-    rows = intake.import_workbook(Workspace.trial(spark, data_dir))
+    rows = intake.import_workbook(Workspace.trial(spark, data))
     return rows.select("merchandise", "run_seq", "star", "snapshot_date", "rating_count", "status")
 
 
-def sheet_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_history_merge(spark: SparkSession, data: Data) -> DataFrame:
     """One daily table of counts from workbook and history, showing where they disagree."""
-    return intake.merge_workbook(Workspace.trial(spark, data_dir))
+    return intake.merge_workbook(Workspace.trial(spark, data))
 
 
-def ratings_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def ratings_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Ratings mode: append every product's star counts to the history, and report totals and averages."""
-    return runs.run_ratings(Workspace.trial(spark, data_dir), run_date)
+    return runs.run_ratings(Workspace.trial(spark, data), run_date)
 
 
-def reviews_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
+def reviews_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
     """Reviews mode: the review table after each product with all its pages has been refreshed."""
-    table = runs.run_reviews(Workspace.trial(spark, data_dir), run_date, page_depth)
+    table = runs.run_reviews(Workspace.trial(spark, data), run_date, page_depth)
     return table.select(*REVIEW_PLACE, "review_date", "customer", "comment", "overall", "status", "refreshed")
 
 
-def combined_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, page_depth: int = 2) -> DataFrame:
+def combined_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 2) -> DataFrame:
     """Combined mode: a new snapshot and fresh reviews from one set of pages, summed up per product."""
-    return runs.run_combined(Workspace.trial(spark, data_dir), run_date, page_depth)
+    return runs.run_combined(Workspace.trial(spark, data), run_date, page_depth)
 
 
-def strict_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
+def strict_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
     """Combined mode, all or nothing: the errors that kept it from writing, or no rows if it wrote."""
-    return runs.run_strict(Workspace.trial(spark, data_dir), run_date, page_depth)
+    return runs.run_strict(Workspace.trial(spark, data), run_date, page_depth)
 
 
-def run_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_dispatch(spark: SparkSession, data: Data) -> DataFrame:
     """Validate the requested runs, carry out the valid ones in order, and report what each did."""
-    return dispatch.dispatch(Workspace.trial(spark, data_dir))
+    return dispatch.dispatch(Workspace.trial(spark, data))
 
 
-def ratings_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_run_resume(spark: SparkSession, data: Data) -> DataFrame:
     """Finish the history's last run, which stopped midway, and list all its rows."""
-    rows = recovery.resume_ratings(Workspace.trial(spark, data_dir))
+    rows = recovery.resume_ratings(Workspace.trial(spark, data))
     return rows.select("merchandise", "star", "snapshot_date", "run_seq", "rating_count", "status", "added")
 
 
-def ratings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """The rows that fill the history's holes from the captured pages of all dates."""
-    return recovery.backfill_ratings(Workspace.trial(spark, data_dir)).drop("run_seq")
+    return recovery.backfill_ratings(Workspace.trial(spark, data)).drop("run_seq")
 
 
-def review_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_archive_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """The archive of every critical review that was ever stored or captured."""
-    return archive.archive_reviews(Workspace.trial(spark, data_dir))
+    return archive.archive_reviews(Workspace.trial(spark, data))
 
 
-def rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_report(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's rating sheet: five counts, total and average for every run date."""
-    return exports.export_rating_report(Workspace.trial(spark, data_dir))
+    return exports.export_rating_report(Workspace.trial(spark, data))
 
 
-def review_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_report(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's review sheet, in the order in which its pages were requested; also written as CSV."""
-    return exports.export_review_report(Workspace.trial(spark, data_dir))
+    return exports.export_review_report(Workspace.trial(spark, data))
 
 
-def refetch_requests(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def refetch_requests(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The urls that must be fetched again, and why."""
-    return exports.list_refetches(Workspace.trial(spark, data_dir), run_date)
+    return exports.list_refetches(Workspace.trial(spark, data), run_date)
 
 
-def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_compaction(spark: SparkSession, data: Data) -> DataFrame:
     """The history as periods in which a product's counts did not change."""
-    return exports.compact_history(Workspace.trial(spark, data_dir))
+    return exports.compact_history(Workspace.trial(spark, data))
 
 
-def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_repair(spark: SparkSession, data: Data) -> DataFrame:
     """Failed and defaulted counts with the last good value that stands in for them."""
-    return exports.repair_history(Workspace.trial(spark, data_dir))
+    return exports.repair_history(Workspace.trial(spark, data))

@@ -10,39 +10,49 @@ from starledger.operators.catalog import products
 from starledger.operators.readings import Run, is_refreshed, review_rows, take_readings
 from starledger.operators.requests import Mode
 from starledger.queries import RUN_DATE
-from starledger.sources.inputs import InputTables
+from starledger.sources.inputs import Data, InputTables
 from starledger.sources.scratch import materialize
 
 
-def extract_star_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_star_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The rating count printed on every capture, told apart from defaults and failures."""
-    return pages.captured_counts(InputTables(spark, data_dir).captures())
+    return pages.captured_counts(InputTables.of(spark, data).captures())
 
 
-def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_reviews(spark: SparkSession, data: Data) -> DataFrame:
     """Every review on every captured review page."""
-    return pages.captured_reviews(InputTables(spark, data_dir).captures())
+    return pages.captured_reviews(InputTables.of(spark, data).captures())
 
 
-def extract_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_page_fields(spark: SparkSession, data: Data) -> DataFrame:
     """Every page reduced to its uninterpreted fields, from which counts and reviews can be derived again."""
-    return pages.captured_fields(InputTables(spark, data_dir).captures())
+    return pages.captured_fields(InputTables.of(spark, data).captures())
 
 
-def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def selector_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Where the selectors fail, per storefront and day: the first sign of changed markup."""
-    return captures.selector_failures(InputTables(spark, data_dir).captures())
+    return captures.selector_failures(InputTables.of(spark, data).captures())
 
 
-def orphan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_captures(spark: SparkSession, data: Data) -> DataFrame:
     """Stored pages that no current product would request, and the space that they take."""
-    tables = InputTables(spark, data_dir)
+    tables = InputTables.of(spark, data)
     return captures.orphan_urls(products(tables.catalog()), tables.captures())
 
 
-def review_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
+def retry_yield(spark: SparkSession, data: Data) -> DataFrame:
+    """How many pages the fetcher's retries rescued, and how many they spoiled, per storefront and day."""
+    return captures.retry_outcomes(InputTables.of(spark, data).captures())
+
+
+def mode_count_agreement(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether ratings mode and combined mode read the same counts, per storefront and day."""
+    return captures.mode_agreement(InputTables.of(spark, data).captures())
+
+
+def review_changes(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
     """A preview of a refresh: the critical reviews added, removed or edited since they were stored."""
-    tables = InputTables(spark, data_dir)
+    tables = InputTables.of(spark, data)
     readings = take_readings(products(tables.catalog()), tables.captures(), [Run(Mode.REVIEWS, run_date, page_depth)])
     refreshed = materialize(readings.where(is_refreshed()))
     return reviews.review_changes(tables.reviews(), refreshed, review_rows(refreshed))

@@ -9,88 +9,98 @@ from starledger.models.forecast import forecast_totals
 from starledger.models.segments import shape_segments
 from starledger.operators.catalog import products
 from starledger.operators.snapshots import run_snapshots
-from starledger.sources.inputs import InputTables
+from starledger.sources.inputs import Data, InputTables
 
 
-def rating_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """Histogram, total and both roundings of the average for every product and run."""
-    return run_snapshots(InputTables(spark, data_dir).history())
+    return run_snapshots(InputTables.of(spark, data).history())
 
 
-def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_changes(spark: SparkSession, data: Data) -> DataFrame:
     """The ratings gained or lost between daily snapshots, and the mean star of the newcomers."""
-    return trends.snapshot_deltas(InputTables(spark, data_dir).history())
+    return trends.snapshot_deltas(InputTables.of(spark, data).history())
 
 
-def rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_trends(spark: SparkSession, data: Data) -> DataFrame:
     """Each daily average with its one-week mean and four-week slope."""
-    return trends.moving_trends(InputTables(spark, data_dir).history())
+    return trends.moving_trends(InputTables.of(spark, data).history())
 
 
-def rating_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_weekly_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The history thinned to one row per product and week."""
-    return trends.weekly_summary(InputTables(spark, data_dir).history())
+    return trends.weekly_summary(InputTables.of(spark, data).history())
 
 
-def one_star_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_star_spikes(spark: SparkSession, data: Data) -> DataFrame:
     """The days on which a product gained far more one-star ratings than usual."""
-    return trends.one_star_spikes(InputTables(spark, data_dir).history())
+    return trends.one_star_spikes(InputTables.of(spark, data).history())
 
 
-def rating_decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_decline_streaks(spark: SparkSession, data: Data) -> DataFrame:
     """The periods in which a product's average fell at least three times in a row."""
-    return trends.decline_streaks(InputTables(spark, data_dir).history())
+    return trends.decline_streaks(InputTables.of(spark, data).history())
 
 
-def rating_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_change_points(spark: SparkSession, data: Data) -> DataFrame:
     """The date at which each product's incoming ratings shifted most."""
-    return trends.change_points(InputTables(spark, data_dir).history())
+    return trends.change_points(InputTables.of(spark, data).history())
 
 
-def rating_around_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_around_reviews(spark: SparkSession, data: Data) -> DataFrame:
     """Each day with critical reviews, beside the product's average shortly before and a week after."""
-    tables = InputTables(spark, data_dir)
+    tables = InputTables.of(spark, data)
     return trends.averages_around_reviews(tables.reviews(), tables.history())
 
 
-def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The stretches of days on which a tracked product has no usable snapshot."""
-    return history.snapshot_gaps(InputTables(spark, data_dir).history())
+    return history.snapshot_gaps(InputTables.of(spark, data).history())
 
 
-def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run_quality(spark: SparkSession, data: Data) -> DataFrame:
+    """How well each day's runs went: products with a usable snapshot, and counts by status."""
+    return history.daily_quality(InputTables.of(spark, data).history())
+
+
+def polling_intervals(spark: SparkSession, data: Data) -> DataFrame:
+    """The number of days that each product could go between fetches, from how often its counts change."""
+    return history.polling_intervals(InputTables.of(spark, data).history())
+
+
+def product_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """One line per product: current rating, four-week change and newest critical review."""
-    tables = InputTables(spark, data_dir)
+    tables = InputTables.of(spark, data)
     return standings.scorecard(products(tables.catalog()), tables.history(), tables.reviews())
 
 
-def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """Products ranked overall and per storefront by a rating that few votes cannot inflate."""
-    tables = InputTables(spark, data_dir)
+    tables = InputTables.of(spark, data)
     return standings.ranking(products(tables.catalog()), tables.history())
 
 
-def top_rating_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rating_movers(spark: SparkSession, data: Data) -> DataFrame:
     """The twenty products whose average rose most, and fell most, over the last four weeks."""
-    return standings.top_movers(InputTables(spark, data_dir).history())
+    return standings.top_movers(InputTables.of(spark, data).history())
 
 
-def storefront_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def storefront_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Month-end ratings per storefront and over all storefronts."""
-    tables = InputTables(spark, data_dir)
+    tables = InputTables.of(spark, data)
     return standings.storefront_months(products(tables.catalog()), tables.history())
 
 
-def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rating_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's percentiles of average and total across products: a yardstick for any one product."""
-    return standings.daily_percentiles(InputTables(spark, data_dir).history())
+    return standings.daily_percentiles(InputTables.of(spark, data).history())
 
 
-def rating_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_shape_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Four segments of products with similar star histograms."""
-    return shape_segments(InputTables(spark, data_dir).history())
+    return shape_segments(InputTables.of(spark, data).history())
 
 
-def rating_volume_forecast(spark: SparkSession, data_dir: str, learn_through: date = date(2024, 2, 18)) -> DataFrame:
+def rating_volume_forecast(spark: SparkSession, data: Data, learn_through: date = date(2024, 2, 18)) -> DataFrame:
     """Each product's predicted number of ratings for the two weeks after ``learn_through``."""
-    return forecast_totals(InputTables(spark, data_dir).history(), learn_through)
+    return forecast_totals(InputTables.of(spark, data).history(), learn_through)

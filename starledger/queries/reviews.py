@@ -11,108 +11,108 @@ from starledger.models.neighbours import similar_products
 from starledger.models.severity import predict_ratings
 from starledger.models.suspicion import suspicion_scores
 from starledger.models.topics import topic_mix
-from starledger.sources.inputs import InputTables
+from starledger.sources.inputs import Data, InputTables
 
 STANDING_SEARCHES = ("battery charge", "leaks water", "refund warranty seller")
 
 
-def page_depth_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_depth_reach(spark: SparkSession, data: Data) -> DataFrame:
     """How many reviews each page depth keeps per product, and how far back they reach."""
-    return reviews.depth_reach(InputTables(spark, data_dir).reviews())
+    return reviews.depth_reach(InputTables.of(spark, data).reviews())
 
 
-def pagination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def pagination_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Paging faults in the stored lists: repeats, short pages and broken date order."""
-    return reviews.paging_faults(InputTables(spark, data_dir).reviews())
+    return reviews.paging_faults(InputTables.of(spark, data).reviews())
 
 
-def critical_reviews_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def critical_reviews_monthly(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's critical reviews by month and star, beside the month before."""
-    return reviews.monthly_counts(InputTables(spark, data_dir).reviews())
+    return reviews.monthly_counts(InputTables.of(spark, data).reviews())
 
 
-def latest_critical_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_critical_reviews(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's five newest critical reviews."""
-    return reviews.latest_reviews(InputTables(spark, data_dir).reviews())
+    return reviews.latest_reviews(InputTables.of(spark, data).reviews())
 
 
-def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_terms(spark: SparkSession, data: Data) -> DataFrame:
     """The ten words that most set each product's complaints apart."""
-    return complaints.distinctive_terms(InputTables(spark, data_dir).reviews())
+    return complaints.distinctive_terms(InputTables.of(spark, data).reviews())
 
 
-def emerging_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def emerging_complaints(spark: SparkSession, data: Data) -> DataFrame:
     """The words that have become much more common in the last four weeks."""
-    return complaints.emerging_words(InputTables(spark, data_dir).reviews())
+    return complaints.emerging_words(InputTables.of(spark, data).reviews())
 
 
-def review_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = STANDING_SEARCHES) -> DataFrame:
+def review_search(spark: SparkSession, data: Data, searches: Sequence[str] = STANDING_SEARCHES) -> DataFrame:
     """The twenty best matches for each keyword search."""
-    return complaints.search(InputTables(spark, data_dir).reviews(), searches)
+    return complaints.search(InputTables.of(spark, data).reviews(), searches)
 
 
-def safety_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def safety_mentions(spark: SparkSession, data: Data) -> DataFrame:
     """The products whose reviews mention a word from the safety watch list."""
-    return complaints.watch_word_mentions(InputTables(spark, data_dir).reviews())
+    return complaints.watch_word_mentions(InputTables.of(spark, data).reviews())
 
 
-def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_phrases(spark: SparkSession, data: Data) -> DataFrame:
     """The most frequent three-word phrases for each star, with approximate counts."""
-    return complaints.frequent_phrases(InputTables(spark, data_dir).reviews())
+    return complaints.frequent_phrases(InputTables.of(spark, data).reviews())
 
 
-def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_profiles(spark: SparkSession, data: Data) -> DataFrame:
     """The people who left critical reviews on several products."""
-    return reviewers.profiles(InputTables(spark, data_dir).reviews())
+    return reviewers.profiles(InputTables.of(spark, data).reviews())
 
 
-def approx_reviewer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reviewer_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Estimates of how many different people complained in each month, and up to it."""
-    return reviewers.monthly_reach(InputTables(spark, data_dir).reviews())
+    return reviewers.monthly_reach(InputTables.of(spark, data).reviews())
 
 
-def review_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_campaigns(spark: SparkSession, data: Data) -> DataFrame:
     """Long texts that were posted under at least three names."""
-    return reviewers.campaigns(InputTables(spark, data_dir).reviews())
+    return reviewers.campaigns(InputTables.of(spark, data).reviews())
 
 
-def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_reviewed_products(spark: SparkSession, data: Data) -> DataFrame:
     """The pairs of products that at least two people both criticised."""
-    return reviewers.co_reviewed(InputTables(spark, data_dir).reviews())
+    return reviewers.co_reviewed(InputTables.of(spark, data).reviews())
 
 
-def reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_rings(spark: SparkSession, data: Data) -> DataFrame:
     """Groups of people who repeatedly give one star to the same products within days of each other."""
-    return reviewers.rings(InputTables(spark, data_dir).reviews())
+    return reviewers.rings(InputTables.of(spark, data).reviews())
 
 
-def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_families(spark: SparkSession, data: Data) -> DataFrame:
     """Names that are aliases or variants of one product."""
-    tables = InputTables(spark, data_dir)
+    tables = InputTables.of(spark, data)
     return reviewers.product_families(tables.catalog(), tables.reviews())
 
 
-def similar_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_complaints(spark: SparkSession, data: Data) -> DataFrame:
     """For each product, five others whose reviews complain about the same things."""
-    return similar_products(InputTables(spark, data_dir).reviews())
+    return similar_products(InputTables.of(spark, data).reviews())
 
 
-def reviewer_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_adjusted_scores(spark: SparkSession, data: Data) -> DataFrame:
     """How severe each product's reviews are after allowing for habitually harsh or mild authors."""
-    return adjusted_ratings(InputTables(spark, data_dir).reviews())
+    return adjusted_ratings(InputTables.of(spark, data).reviews())
 
 
-def review_star_model(spark: SparkSession, data_dir: str, learn_before: date = date(2024, 1, 1)) -> DataFrame:
+def review_star_model(spark: SparkSession, data: Data, learn_before: date = date(2024, 1, 1)) -> DataFrame:
     """The star rating of the newer reviews, predicted from their words by a model of the older ones."""
-    return predict_ratings(InputTables(spark, data_dir).reviews(), learn_before)
+    return predict_ratings(InputTables.of(spark, data).reviews(), learn_before)
 
 
-def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_topics(spark: SparkSession, data: Data) -> DataFrame:
     """The recurring themes of the reviews, found without labels, and each product's mix of them."""
-    return topic_mix(InputTables(spark, data_dir).reviews())
+    return topic_mix(InputTables.of(spark, data).reviews())
 
 
-def suspicious_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_review_scores(spark: SparkSession, data: Data) -> DataFrame:
     """How likely each review is to be fake, judged by its text, timing, author and the product's ratings."""
-    tables = InputTables(spark, data_dir)
+    tables = InputTables.of(spark, data)
     return suspicion_scores(tables.reviews(), tables.history())

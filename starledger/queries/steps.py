@@ -17,93 +17,93 @@ from starledger.plans.runs import next_run_seq, refresh_reviews
 from starledger.plans.workspace import Workspace
 from starledger.queries import RUN_DATE
 from starledger.schemas import CRITICAL_STARS, REVIEW_PLACE, REVIEWS, SNAPSHOT_KEY
-from starledger.sources.inputs import InputTables
+from starledger.sources.inputs import Data, InputTables
 from starledger.sources.scratch import materialize
 
 
-def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_catalog(spark: SparkSession, data: Data) -> DataFrame:
     """The catalog's names and urls, as text."""
-    return InputTables(spark, data_dir).catalog()
+    return InputTables.of(spark, data).catalog()
 
 
-def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_catalog(spark: SparkSession, data: Data) -> DataFrame:
     """How many catalog rows get each verdict. A catalog with the wrong columns or no rows is rejected."""
-    return catalog.catalog_summary(InputTables(spark, data_dir).filled_catalog())
+    return catalog.catalog_summary(InputTables.of(spark, data).filled_catalog())
 
 
-def new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_products(spark: SparkSession, data: Data) -> DataFrame:
     """The catalog rows whose name has no rating history yet."""
-    tables = InputTables(spark, data_dir)
+    tables = InputTables.of(spark, data)
     return catalog.new_products(tables.catalog(), tables.history())
 
 
-def seed_star_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_star_rows(spark: SparkSession, data: Data) -> DataFrame:
     """Five empty star rows for each name that has no rating history yet."""
-    return catalog.star_frames(new_products(spark, data_dir).select("merchandise").distinct())
+    return catalog.star_frames(new_products(spark, data).select("merchandise").distinct())
 
 
-def rewrite_url(spark: SparkSession, data_dir: str) -> DataFrame:
+def rewrite_url(spark: SparkSession, data: Data) -> DataFrame:
     """Each catalog url beside the address of the product's unfiltered review list."""
     rewritten = urls.request_url(urls.stem(F.col("url")), F.lit(DEFAULT_LAYOUT.base_query))
-    return InputTables(spark, data_dir).catalog().withColumn("review_list_url", rewritten)
+    return InputTables.of(spark, data).catalog().withColumn("review_list_url", rewritten)
 
 
-def rating_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_requests(spark: SparkSession, data: Data) -> DataFrame:
     """The five urls per product that ratings mode needs."""
-    return request_grid(catalog.products(InputTables(spark, data_dir).catalog()), Mode.RATINGS)
+    return request_grid(catalog.products(InputTables.of(spark, data).catalog()), Mode.RATINGS)
 
 
-def review_requests(spark: SparkSession, data_dir: str, page_depth: int = 5) -> DataFrame:
+def review_requests(spark: SparkSession, data: Data, page_depth: int = 5) -> DataFrame:
     """The urls of stars 1 to 3 that reviews mode needs."""
-    return request_grid(catalog.products(InputTables(spark, data_dir).catalog()), Mode.REVIEWS, page_depth)
+    return request_grid(catalog.products(InputTables.of(spark, data).catalog()), Mode.REVIEWS, page_depth)
 
 
-def combined_requests(spark: SparkSession, data_dir: str, page_depth: int = 5) -> DataFrame:
+def combined_requests(spark: SparkSession, data: Data, page_depth: int = 5) -> DataFrame:
     """The urls of all five stars that combined mode asks for."""
-    return request_grid(catalog.products(InputTables(spark, data_dir).catalog()), Mode.COMBINED, page_depth)
+    return request_grid(catalog.products(InputTables.of(spark, data).catalog()), Mode.COMBINED, page_depth)
 
 
-def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_captures(spark: SparkSession, data: Data) -> DataFrame:
     """Every distinct fetch, with the size of its html."""
-    return pages.capture_sizes(InputTables(spark, data_dir).captures())
+    return pages.capture_sizes(InputTables.of(spark, data).captures())
 
 
-def attach_pages(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
+def attach_pages(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
     """Each request of a combined run with the capture that answers it; nulls where there is none."""
-    index = pages.page_index(scan_captures(spark, data_dir).where(F.col("snapshot_date") == run_date))
+    index = pages.page_index(scan_captures(spark, data).where(F.col("snapshot_date") == run_date))
     requests = combined_requests(spark, data_dir, page_depth).drop("run_mode", "request_no")
     return join_per_key(requests, index.drop("snapshot_date", "attempts"), ["url"], "left")
 
 
-def parse_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_count(spark: SparkSession, data: Data) -> DataFrame:
     """Every text found in a count element, the number read from it, and the captures that print it."""
-    fields = pages.captured_fields(InputTables(spark, data_dir).captures(), ["count_hook"]).dropna(subset="count_hook")
+    fields = pages.captured_fields(InputTables.of(spark, data).captures(), ["count_hook"]).dropna(subset="count_hook")
     texts = fields.groupBy("count_hook").agg(F.count("*").alias("capture_count"))
     return texts.withColumn("rating_count", parsing.parse_count(F.col("count_hook")))
 
 
-def parse_review_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_review_date(spark: SparkSession, data: Data) -> DataFrame:
     """Every date line of a review, the date read from it, and the blocks that show it."""
-    texts = _review_blocks(spark, data_dir).groupBy("date_text").agg(F.count("*").alias("block_count"))
+    texts = _review_blocks(spark, data).groupBy("date_text").agg(F.count("*").alias("block_count"))
     return texts.withColumn("review_date", parsing.parse_review_date(F.col("date_text")))
 
 
-def text_or_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_or_sentinel(spark: SparkSession, data: Data) -> DataFrame:
     """The author and body of every review block, with the placeholder for an absent element."""
     texts = (or_placeholder(F.col(name)).alias(name) for name in ("customer", "comment"))
-    return _review_blocks(spark, data_dir).select("capture_id", "position", *texts)
+    return _review_blocks(spark, data).select("capture_id", "position", *texts)
 
 
-def review_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_title(spark: SparkSession, data: Data) -> DataFrame:
     """Both title elements of every review block, and the title chosen from them."""
     chosen = or_placeholder(F.col("title_a"), F.col("title_span")).alias("overall")
-    return _review_blocks(spark, data_dir).select("capture_id", "position", "title_a", "title_span", chosen)
+    return _review_blocks(spark, data).select("capture_id", "position", "title_a", "title_span", chosen)
 
 
-def extract_counts_and_reviews(spark: SparkSession, data_dir: str, page_depth: int = 5) -> DataFrame:
+def extract_counts_and_reviews(spark: SparkSession, data: Data, page_depth: int = 5) -> DataFrame:
     """What combined mode takes from each page in one parse: a count on page 1, review blocks below four stars."""
     requests = requests_read_by(Mode.COMBINED, page_depth)
-    found = pages.listings(InputTables(spark, data_dir).captures(), requests, ["count_class", "blocks"])
+    found = pages.listings(InputTables.of(spark, data).captures(), requests, ["count_class", "blocks"])
     count, status = read_count(F.lit(True), F.col("count_class"), absent_is_zero=F.lit(False))
     return found.select("stem", "snapshot_date", F.inline("pages")).select(
         "stem",
@@ -117,99 +117,99 @@ def extract_counts_and_reviews(spark: SparkSession, data_dir: str, page_depth: i
     )
 
 
-def first_page_only(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def first_page_only(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The star counts of a combined run, which come from each star's first page alone."""
-    return history_rows(_readings(InputTables(spark, data_dir), Run(Mode.COMBINED, run_date, 1))).drop("run_seq")
+    return history_rows(_readings(InputTables.of(spark, data), Run(Mode.COMBINED, run_date, 1))).drop("run_seq")
 
 
-def flatten_reviews(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
+def flatten_reviews(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
     """The reviews of each product's pages as one list, whether or not all pages are there. Repeats stay."""
-    readings = _readings(InputTables(spark, data_dir), Run(Mode.REVIEWS, run_date, page_depth))
+    readings = _readings(InputTables.of(spark, data), Run(Mode.REVIEWS, run_date, page_depth))
     return review_rows(readings).select(*REVIEWS.fieldNames())
 
 
-def critical_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def critical_reviews(spark: SparkSession, data: Data) -> DataFrame:
     """The captured reviews below four stars. Pages of the other stars are not parsed."""
-    return pages.captured_reviews(InputTables(spark, data_dir).captures(), Mode.REVIEWS)
+    return pages.captured_reviews(InputTables.of(spark, data).captures(), Mode.REVIEWS)
 
 
-def limit_page_depth(spark: SparkSession, data_dir: str, page_depth: int = 2) -> DataFrame:
+def limit_page_depth(spark: SparkSession, data: Data, page_depth: int = 2) -> DataFrame:
     """The distinct stored reviews that a run of this depth would have kept."""
     check_depth(page_depth)
-    return InputTables(spark, data_dir).reviews().where(F.col("page").between(1, page_depth)).distinct()
+    return InputTables.of(spark, data).reviews().where(F.col("page").between(1, page_depth)).distinct()
 
 
-def order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_reviews(spark: SparkSession, data: Data) -> DataFrame:
     """The row that each stored review takes on its product's sheet."""
-    return reviews.in_request_order(InputTables(spark, data_dir).reviews().select(*REVIEW_PLACE))
+    return reviews.in_request_order(InputTables.of(spark, data).reviews().select(*REVIEW_PLACE))
 
 
-def append_rating_snapshot(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def append_rating_snapshot(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The whole history after one more ratings run has been appended to it."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, data)
     run = Run(Mode.RATINGS, run_date, run_seq=next_run_seq(workspace.history.read()))
     workspace.history.append(history_rows(_readings(workspace.inputs, run)))
     return workspace.history.read()
 
 
-def replace_reviews(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, page_depth: int = 1) -> DataFrame:
+def replace_reviews(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 1) -> DataFrame:
     """The review table after a refresh from the newest page of each critical star."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, data)
     readings = _readings(workspace.inputs, Run(Mode.REVIEWS, run_date, page_depth))
     refresh_reviews(workspace, materialize(readings.where(is_refreshed())))
     return workspace.reviews.read()
 
 
-def star_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_histogram(spark: SparkSession, data: Data) -> DataFrame:
     """The five counts of every product and run."""
-    return snapshots.run_histograms(InputTables(spark, data_dir).history())
+    return snapshots.run_histograms(InputTables.of(spark, data).history())
 
 
-def total_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """The number of ratings of every product and run."""
-    return _run_snapshots(spark, data_dir).select(*SNAPSHOT_KEY, "total")
+    return _run_snapshots(spark, data).select(*SNAPSHOT_KEY, "total")
 
 
-def average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_rating(spark: SparkSession, data: Data) -> DataFrame:
     """The average of every product and run, rounded as a spreadsheet does."""
-    return _run_snapshots(spark, data_dir).select(*SNAPSHOT_KEY, "average")
+    return _run_snapshots(spark, data).select(*SNAPSHOT_KEY, "average")
 
 
-def average_rating_float(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_rating_float(spark: SparkSession, data: Data) -> DataFrame:
     """The average of every product and run, rounded as Python does."""
-    return _run_snapshots(spark, data_dir).select(*SNAPSHOT_KEY, "average_float")
+    return _run_snapshots(spark, data).select(*SNAPSHOT_KEY, "average_float")
 
 
-def rating_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     """Every product and run as the seven lines of a sheet column."""
-    return sheets.snapshot_lines(_run_snapshots(spark, data_dir), SNAPSHOT_KEY)
+    return sheets.snapshot_lines(_run_snapshots(spark, data), SNAPSHOT_KEY)
 
 
-def snapshot_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_label(spark: SparkSession, data: Data) -> DataFrame:
     """The header of every product's sheet column for each run."""
-    runs = InputTables(spark, data_dir).history().select(*SNAPSHOT_KEY).distinct()
+    runs = InputTables.of(spark, data).history().select(*SNAPSHOT_KEY).distinct()
     return runs.withColumn("label", parsing.date_label(F.col("snapshot_date")))
 
 
-def rating_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_history_wide(spark: SparkSession, data: Data) -> DataFrame:
     """All rating sheets as one table with a column per run date, oldest first."""
-    tables = InputTables(spark, data_dir)
+    tables = InputTables.of(spark, data)
     return sheets.widen(materialize(sheets.rating_sheets(catalog.products(tables.catalog()), tables.history())))
 
 
-def normalize_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_header(spark: SparkSession, data: Data) -> DataFrame:
     """Every header of the old workbook without its time of day, and the date that it names, if any."""
-    return sheets.sheet_headers(InputTables(spark, data_dir).sheets())
+    return sheets.sheet_headers(InputTables.of(spark, data).sheets())
 
 
 def _readings(tables: InputTables, run: Run) -> DataFrame:
     return take_readings(catalog.products(tables.catalog()), tables.captures(), [run])
 
 
-def _review_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    fields = pages.captured_fields(InputTables(spark, data_dir).captures(), ["blocks"])
+def _review_blocks(spark: SparkSession, data: Data) -> DataFrame:
+    fields = pages.captured_fields(InputTables.of(spark, data).captures(), ["blocks"])
     return fields.select("capture_id", F.posexplode("blocks").alias("position", "block")).select("*", "block.*")
 
 
-def _run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.run_snapshots(InputTables(spark, data_dir).history())
+def _run_snapshots(spark: SparkSession, data: Data) -> DataFrame:
+    return snapshots.run_snapshots(InputTables.of(spark, data).history())

@@ -3,41 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.plans.workspace import Workspace
+from starledger.sources.inputs import Data
 from starledger.streaming.health import BlockEpisodes, CaptureHealth
 from starledger.streaming.pages import NewReviews, ReviewRefresh, StarCounts
 from starledger.streaming.ratings import CurrentRatings, RatingDrops
 
 
-def stream_star_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's daily star counts, kept up to date as pages arrive."""
-    return StarCounts(Workspace.trial(spark, data_dir)).catch_up()
+    return StarCounts(Workspace.trial(spark, data)).catch_up()
 
 
-def stream_review_refresh(spark: SparkSession, data_dir: str, page_depth: int = 2) -> DataFrame:
+def stream_review_refresh(spark: SparkSession, data: Data, page_depth: int = 2) -> DataFrame:
     """Each product's critical reviews from the latest date of which all its pages have arrived."""
-    return ReviewRefresh(Workspace.trial(spark, data_dir), page_depth).catch_up()
+    return ReviewRefresh(Workspace.trial(spark, data), page_depth).catch_up()
 
 
-def stream_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_reviews(spark: SparkSession, data: Data) -> DataFrame:
     """A feed with each critical review once, however often its page is captured."""
-    return NewReviews(Workspace.trial(spark, data_dir)).catch_up()
+    return NewReviews(Workspace.trial(spark, data)).catch_up()
 
 
-def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """Every product's current histogram, total and average, while history rows arrive one by one."""
-    return CurrentRatings(Workspace.trial(spark, data_dir)).catch_up()
+    return CurrentRatings(Workspace.trial(spark, data)).catch_up()
 
 
-def stream_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_drops(spark: SparkSession, data: Data) -> DataFrame:
     """Alerts for averages that lie at least 0.05 below their peak of the week before."""
-    return RatingDrops(Workspace.trial(spark, data_dir)).catch_up()
+    return RatingDrops(Workspace.trial(spark, data)).catch_up()
 
 
-def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capture_health(spark: SparkSession, data: Data) -> DataFrame:
     """The share of failed and blocked fetches per storefront and hour."""
-    return CaptureHealth(Workspace.trial(spark, data_dir)).catch_up()
+    return CaptureHealth(Workspace.trial(spark, data)).catch_up()
 
 
-def stream_block_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_block_episodes(spark: SparkSession, data: Data) -> DataFrame:
     """The periods in which a storefront kept blocking the fetcher."""
-    return BlockEpisodes(Workspace.trial(spark, data_dir)).catch_up()
+    return BlockEpisodes(Workspace.trial(spark, data)).catch_up()

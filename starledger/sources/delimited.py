@@ -7,14 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_delimited(frame: DataFrame, path: str) -> None:
-    frame.write.csv(path, **_DIALECT)
+    frame.write.csv(path, header=True, **_DIALECT)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read CSV files with a header; without ``schema`` every column is text."""
+def read_delimited(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
+    """Read CSV files; without ``schema`` every column is text."""
     # Spark reads "" as null too, unless the null marker is a text that no field holds.
-    return spark.read.csv(path, schema, multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT)
+    return spark.read.csv(path, schema, header=header, multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT)

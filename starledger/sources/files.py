@@ -12,12 +12,15 @@ class Folder:
         self._location = self._make_path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
+
     def is_file(self) -> bool:
         return self._system.isFile(self._location)
 
     def names(self) -> list[str]:
         """The names of the entries; none if the folder does not exist."""
-        if not self._system.exists(self._location):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._location)]
 
@@ -27,7 +30,7 @@ class Folder:
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._location):
+        if self.exists():
             raise FileExistsError(self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

@@ -31,24 +31,42 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
         raise CatalogError(f"the catalog at {path} needs exactly two columns, but has {len(found)}")
     if sorted(found) != sorted(expected):
         raise CatalogError(f"the catalog at {path} needs the columns {expected}, but has {found}")
+    if is_delimited:
+        # Spark would silently cut a row that has more fields than the header, such as a name with a bare comma.
+        widened = read_delimited(spark, path, "first string, second string, extra string", header=False)
+        if row := widened.dropna(subset="extra").first():
+            raise CatalogError(f"the catalog at {path} needs exactly two columns, but has a row starting {tuple(row)}")
     return catalog.select(*(F.col(name).cast("string") for name in expected))
 
 
 class InputTables:
-    """Where the inputs lie: ``<folder>/<table>.parquet``, unless a keyword names another path.
+    """Where the inputs lie: ``<folder>/<table>.parquet``, unless a keyword gives another path or a DataFrame.
 
-    A path of ``None`` stands for a table that does not exist yet, such as a new tracker's history.
+    ``None`` stands for a table that does not exist yet, such as a new tracker's history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **paths: str | None):
+    def __init__(self, spark: SparkSession, folder: str, **paths: str | DataFrame | None):
         unknown = paths.keys() - INPUT_SCHEMAS.keys()
         if unknown:
             raise ValueError(f"unknown tables {sorted(unknown)}; the inputs are {list(INPUT_SCHEMAS)}")
         self.spark = spark
         self._paths = {name: f"{str(folder).rstrip('/')}/{name}.parquet" for name in INPUT_SCHEMAS} | paths
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: "Data") -> "InputTables":
+        return data if isinstance(data, cls) else cls(spark, data)
+
+    def with_tables(self, **paths: str | DataFrame | None) -> "InputTables":
+        return InputTables(self.spark, "", **(self._paths | paths))
+
     def catalog(self) -> DataFrame:
-        return read_catalog(self.spark, self._paths["product_catalog"])
+        """The catalog; a CSV file of the same name stands in for a missing Parquet one."""
+        path = self._paths["product_catalog"]
+        if not isinstance(path, str):
+            return self._read("product_catalog")
+        as_csv = path.removesuffix(".parquet") + ".csv"
+        use_csv = not Folder(self.spark, path).exists() and Folder(self.spark, as_csv).exists()
+        return read_catalog(self.spark, as_csv if use_csv else path)
 
     def filled_catalog(self) -> DataFrame:
         """The catalog, for jobs to which one without rows can only be a mistake."""
@@ -86,4 +104,9 @@ class InputTables:
         path, schema = self._paths[name], INPUT_SCHEMAS[name]
         if path is None:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        rows = path if isinstance(path, DataFrame) else self.spark.read.schema(schema).parquet(path)
+        return rows.select(*schema.fieldNames())
+
+
+# What a query runs on: a data folder, or tables put together by hand.
+Data = str | InputTables

@@ -64,7 +64,10 @@ class BlockEpisodes(StreamJob):
         self.max_gap_seconds = max_gap_seconds
         self.min_captures = min_captures
         self.blocked = self._table(
-            "blocked_captures", "capture_id bigint, host string, url string, fetched_at timestamp", lambda rows: rows
+            "blocked_captures",
+            "capture_id bigint, host string, url string, fetched_at timestamp, utc_date date",
+            merge=lambda rows: rows,
+            partition_by=["utc_date"],
         )
         self.table = self._table(
             self.name,
@@ -74,7 +77,7 @@ class BlockEpisodes(StreamJob):
 
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
         blocked = first_seen(arrivals.where(is_blocked(F.col("html"))), ["capture_id", "url", "fetched_at"])
-        return blocked.withColumn("host", host(F.col("url")))
+        return blocked.withColumns({"host": host(F.col("url")), "utc_date": _utc_date(F.col("fetched_at"))})
 
     def write(self, changes: DataFrame, label: str) -> None:
         self.blocked.upsert(changes, once=label)
@@ -86,7 +89,9 @@ class BlockEpisodes(StreamJob):
         widened = touched.union(outdated.select("host", "first_at", "last_at"))
         stretches = _time_spans(widened, F.col("since"), F.col("until"))
         within = F.col("fetched_at").between(F.col("since"), F.col("until"))
-        rebuilt = block_episodes(join_per_key(self.blocked.read(), stretches, ["host"]).where(within), self.max_gap_seconds)
+        first_date = stretches.select(_utc_date(F.min("since"))).first()[0]
+        recent = self.blocked.read().where(F.col("utc_date") >= first_date)
+        rebuilt = block_episodes(join_per_key(recent, stretches, ["host"]).where(within), self.max_gap_seconds)
 
         # An outdated episode that no rebuilt one starts with is left with null counts, which withdraws it.
         updates = rebuilt.unionByName(outdated.select(*_EPISODE_KEY), allowMissingColumns=True)
@@ -97,5 +102,9 @@ class BlockEpisodes(StreamJob):
         return self.table.read().where(F.col("capture_count") >= self.min_captures)
 
 
+def _utc_date(moment: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
+
+
 def _time_spans(rows: DataFrame, since: Column, until: Column) -> DataFrame:
     return rows.groupBy("host").agg(F.min(since).alias("since"), F.max(until).alias("until"))

@@ -55,9 +55,10 @@ class ReviewRefresh(StreamJob):
         super().__init__(workspace)
         self.requests = requests_of(Mode.REVIEWS, page_depth)
         block = ", ".join(f"{field} string" for field in BLOCK_FIELDS)
+        page = f"star int, page int, blocks array<struct<{block}>>"
         self.table = self._table(
             self.name,
-            f"merchandise string, snapshot_date date, pages array<struct<star int, page int, blocks array<struct<{block}>>>>",
+            f"merchandise string, snapshot_date date, pages array<struct<{page}>>",
             keep_greatest(["merchandise"], order=["snapshot_date"]),
         )
 
@@ -89,8 +90,8 @@ class NewReviews(StreamJob):
         self.table = VersionedTable(workspace.spark, workspace.path(self.name), schema)
 
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        layout = self.workspace.layout
-        pages = answering(arrivals.select("capture_id", "url", "html"), requests_of(Mode.REVIEWS, MAX_PAGE_DEPTH), layout)
+        layout, requests = self.workspace.layout, requests_of(Mode.REVIEWS, MAX_PAGE_DEPTH)
+        pages = answering(arrivals.select("capture_id", "url", "html"), requests, layout)
         reviews = explode_reviews(extract_fields(pages, ["blocks"], layout))
         return first_seen(reviews, ["stem", *REVIEW_CONTENT[1:]], F.min("capture_id").alias("capture_id"))
 

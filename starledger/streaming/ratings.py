@@ -3,8 +3,6 @@
 The rows of one snapshot may arrive apart; the state collects them until all five stars are there.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +23,8 @@ from starledger.streaming.job import StreamJob
 _SNAPSHOT_SCHEMA = ", ".join(
     ["merchandise string", "snapshot_date date", *(f"{name} bigint" for name in ("run_seq", *STAR_COLUMNS))]
 )
+_ALERT_SCHEMA = """merchandise string, snapshot_date date, total bigint, average double, peak_average double,
+    is_alert boolean"""
 
 
 class CurrentRatings(StreamJob):
@@ -65,27 +65,30 @@ class RatingDrops(StreamJob):
         super().__init__(workspace)
         self.lookback_days = lookback_days
         self.min_drop_thousandths = min_drop_thousandths
-        self.days = self._table("daily_snapshots", _SNAPSHOT_SCHEMA, keep_greatest(DAY_KEY, order=["run_seq"]))
-        self.table = self._table(
-            self.name,
-            "merchandise string, snapshot_date date, total bigint, average double, peak_average double, is_alert boolean",
-            keep_greatest(DAY_KEY),
+        self.days = self._table(
+            "daily_snapshots",
+            f"{_SNAPSHOT_SCHEMA}, month date",
+            keep_greatest([*DAY_KEY, "month"], order=["run_seq"]),
+            partition_by=["month"],
         )
+        self.table = self._table(self.name, _ALERT_SCHEMA, keep_greatest(DAY_KEY))
 
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
         return complete_runs(printed_counts(arrivals))
 
     def write(self, changes: DataFrame, label: str) -> None:
-        self.days.upsert(last_run_per_day(changes), once=label)
-
-        day, lookback = F.col("snapshot_date"), timedelta(self.lookback_days)
-        first, last = changes.select(F.min(day), F.max(day)).first()
-        touched = changes.select("merchandise").distinct()
-        affected = day.between(first, last + lookback)
-        context = self.days.read().where(day.between(first - lookback, last + lookback))
-        judged = with_drop_alerts(
-            context.join(touched, "merchandise", "left_semi"), self.lookback_days, self.min_drop_thousandths
+        day = F.col("snapshot_date")
+        self.days.upsert(last_run_per_day(changes).withColumn("month", F.trunc(day, "month")), once=label)
+
+        first, last = map(F.lit, changes.select(F.min(day), F.max(day)).first())
+        since, until = F.date_sub(first, self.lookback_days), F.date_add(last, self.lookback_days)
+        context = (
+            self.days.read()
+            .where(F.col("month").between(F.trunc(since, "month"), until) & day.between(since, until))
+            .join(changes.select("merchandise").distinct(), "merchandise", "left_semi")
         )
+        judged = with_drop_alerts(context, self.lookback_days, self.min_drop_thousandths)
+        affected = day.between(first, until)
         standing = self.result().where(affected).select(*DAY_KEY, F.lit(True).alias("was_alert"))
         updates = judged.where(affected).join(standing, DAY_KEY, "left").where(F.col("is_alert") | F.col("was_alert"))
         self.table.upsert(updates, once=label)

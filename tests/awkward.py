@@ -9,7 +9,7 @@ from random import Random
 
 from tests.support import BLOCKED_PAGE, block, page_html, url_of
 
-NAMES = ["", "007", "Fan", "fan", "Fan ", 'Drill, 12"', "加湿器", "\U0001f50c Plug", "Ｚ wide", "Kettle", "Lamp", "Oven"]
+NAMES = ["", "007", "Fan", "fan", "Fan ", 'Drill, 12"', "加湿器", "🔌", "Ｚ", "Kettle", "Lamp", "Oven"]
 PEOPLE = [None, "", "NoneValue", "Shop Customer", "Ann", "ann", "Bo", "Cy", "Dee", "Émile", "Flo", "Gus"]
 WORDS = "battery charge leaks Water refund warranty seller FIRE-risk fireplace smoke très 壊れた lid's 42".split()
 COUNT_TEXTS = [None, "0", "7", "15", "73", "1,234", "4,294,967,301"] * 4 + ["1.2K", "-3", "9" * 20]
@@ -106,7 +106,8 @@ def _reviews(random: Random) -> list[tuple]:
 
 
 def _sheets(random: Random) -> list[tuple]:
-    headers = ["2024/3/1", "2024-03-01 00:00:00", " 2024/02/9 rerun", "2023/2/29", "2024/3-1", "24/3/1", "note", "", None]
+    headers = ["2024/3/1", "2024-03-01 00:00:00", " 2024/02/9 rerun", "2023/2/29"]
+    headers += ["2024/3-1", "24/3/1", "note", "", None]
     cells = ["3", "40", " 1,204 ", "0007 x", "37.0", "n/a", ",", "\N{NO-BREAK SPACE}", "", None]
     rows = []
     for name, width in zip(NAMES, (0, 1, 2, 8, 8, 410, 8)):
@@ -117,6 +118,6 @@ def _sheets(random: Random) -> list[tuple]:
 
 
 def _requests() -> list[tuple]:
-    typed = [(4, "0", None), (7, "1", "05"), (5, "2", "2"), (5, "1", "2 "), (7, "00", "1"), (7, "2", None), (9, "2", "1")]
-    typed += [(7, None, "1"), (7, "1", "6"), (7, "0", "x"), (5, "1", "1\n"), (4, "1", "1")]
+    typed = [(4, "0", None), (7, "1", "05"), (5, "2", "2"), (5, "1", "2 "), (7, "00", "1"), (7, "2", None)]
+    typed += [(9, "2", "1"), (7, None, "1"), (7, "1", "6"), (7, "0", "x"), (5, "1", "1\n"), (4, "1", "1")]
     return [(1000 + no, date(2024, 3, day), mode, depth) for no, (day, mode, depth) in enumerate(typed)][::-1]

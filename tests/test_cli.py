@@ -21,13 +21,18 @@ def test_runs_build_on_each_other_and_can_be_undone(command, workspace, capsys):
     assert command("run --mode combined --date 2024-03-07 --depth 1 --show 0") == 0
     assert command("versions --table history") == 0
     assert capsys.readouterr().out == "1\tappend\trun-1\n2\tappend\trun-2\n"
+    assert command("query product_scorecard") == 0
+    assert "3.667" in capsys.readouterr().out
     assert command("restore --table history --version 1") == 0
     assert set(rows_of(workspace.history.read(), "run_seq")) == {(1,)}
 
 
 @pytest.mark.parametrize(
     ("text", "complaint"),
-    [("run --mode 1 --date 2024-03-07 --depth 6", "page depth"), ("run-strict --date 2024-03-07 --depth 2", "3 errors")],
+    [
+        ("run --mode 1 --date 2024-03-07 --depth 6", "page depth"),
+        ("run-strict --date 2024-03-07 --depth 2", "3 errors"),
+    ],
 )
 def test_refusals_give_a_message_and_an_exit_code(command, capsys, text, complaint):
     assert command(text) == 1

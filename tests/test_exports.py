@@ -13,7 +13,8 @@ from tests.support import DAY, assert_matches_sql, listed, published, rows_of, s
 def test_rating_report_has_a_column_per_date_and_imports_back(make_workspace):
     october, february = date(2023, 10, 10), date(2023, 2, 5)
     shown = snapshot("A", october, 3, [15, 1, 0, 0, 0]) + snapshot("B", february, 1, [1, 2, 3, 4, 5_000_000_000])
-    workspace = make_workspace(product_catalog=[listed("new")], rating_history=shown + snapshot("A", october, 2, [9] * 5))
+    overridden = snapshot("A", october, 2, [9] * 5)
+    workspace = make_workspace(product_catalog=[listed("new")], rating_history=shown + overridden)
     exports.export_rating_report(workspace)
 
     report = published(workspace, "rating_report")
@@ -52,8 +53,8 @@ def test_repaired_copy_holds_the_whole_history(make_workspace):
     outcomes = {0: (5, "ok"), 1: (0, "defaulted"), 7: (None, "no_capture"), 8: (0, "defaulted"), 9: (6, "ok")}
     history = [("A", DAY + timedelta(age), age, 1, *outcome) for age, outcome in outcomes.items()]
     workspace = make_workspace(rating_history=history)
-    repairs = exports.repair_history(workspace)
-    assert rows_of(repairs, "run_seq", "repaired_count", "false_zero") == [(1, 5, True), (7, 5, False), (8, None, False)]
+    repairs = rows_of(exports.repair_history(workspace), "run_seq", "repaired_count", "false_zero")
+    assert repairs == [(1, 5, True), (7, 5, False), (8, None, False)]
     copy = published(workspace, "repaired_history")
     assert rows_of(copy, "run_seq", "rating_count") == [(0, 5), (1, 5), (7, 5), (8, 0), (9, 6)]
     assert rows_of(workspace.history.read()) == history

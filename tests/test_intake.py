@@ -60,7 +60,8 @@ def test_page_store_keeps_the_winner_across_loads(spark, make_workspace, tmp_pat
 
 
 def test_workbook_import_and_merge(make_workspace):
-    sheets = [("A", 1, [None, "Stars", "2024/3/7", "2024-03-07 00:00:00", "2024/3/1"]), ("A", 2, ["x", "1", "4", "5", "3"])]
+    headers = [None, "Stars", "2024/3/7", "2024-03-07 00:00:00", "2024/3/1"]
+    sheets = [("A", 1, headers), ("A", 2, ["x", "1", "4", "5", "3"])]
     workspace = make_workspace(rating_sheets=sheets, rating_history=snapshot("A", DAY, 1, [6]))
     assert intake.import_workbook(workspace).schema == RATING_HISTORY
     expected = [("A", date(2024, 3, 1), 1, 3, "sheet", None), ("A", DAY, 1, 6, "history", 5)]

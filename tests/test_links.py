@@ -39,7 +39,8 @@ def test_components_of_a_long_chain_a_cycle_and_a_star(spark):
     chain = Random(0).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), (300, 301), (301, 302), (302, 300), (302, 300), (500, 500)]
     edges += [(450, leaf) for leaf in range(400, 410)]
-    expected = [(node, min(group), len(group)) for group in (chain, range(300, 303), [*range(400, 410), 450]) for node in group]
+    groups = chain, range(300, 303), [*range(400, 410), 450]
+    expected = [(node, min(group), len(group)) for group in groups for node in group]
     found = connected_components(spark.createDataFrame(edges, "a int, b int"))
     assert rows_of(found, "node", "component", "size") == sorted(expected)
 

@@ -17,10 +17,10 @@ COUNT = '<div data-hook="cr-filter-info-review-rating-count">'
 
 
 def read_pages(pages: list[str]) -> list[dict]:
-    batch = PageBatch(pa.array(["<div>skipped", *pages]).slice(1))
-    spans = batch.find(SELECTORS["block"])
-    counts = pa.table({name: batch.first_text(SELECTORS[name], batch.pages) for name in COUNT_FIELDS}).to_pylist()
-    blocks = pa.table({name: batch.first_text(SELECTORS[name], spans) for name in BLOCK_FIELDS}).to_pylist()
+    batch = PageBatch(pa.array(["<div>skipped", *pages]).slice(1), SELECTORS)
+    spans = batch.find("block")
+    counts = pa.table({name: batch.first_text(name, batch.pages) for name in COUNT_FIELDS}).to_pylist()
+    blocks = pa.table({name: batch.first_text(name, spans) for name in BLOCK_FIELDS}).to_pylist()
     return [
         page | {"blocks": [found for found, at in zip(blocks, spans.opens) if start < at < end]}
         for page, start, end in zip(counts, *batch.pages)
@@ -42,8 +42,8 @@ class Element:
         for child in self.children:
             if isinstance(child, Element):
                 given_value = child.attributes.get(attribute) or ""
-                classes = given_value.split()
-                matches = value in classes if among else (" ".join(classes) if attribute == "class" else given_value) == value
+                whole = " ".join(given_value.split()) if attribute == "class" else given_value
+                matches = value in given_value.split() if among else whole == value
                 found += [child] * (child.tag == tag and matches) + child.find_all(name)
         return found
 
@@ -82,11 +82,12 @@ def read_with_tree(page: str) -> dict:
 
 FRAGMENTS = [
     *(COUNT, '<div class=" a-row  a-spacing-base\na-size-base">', '<div class="a-row a-size-base a-spacing-base">'),
-    *('<div data-hook="review">', "<DIV id=x DATA-HOOK = 'review'>", "<div data-hook=review>", '<div data-hook="reviews">'),
+    *('<div data-hook="review">', "<DIV id=x DATA-HOOK = 'review'>", "<div data-hook=review>"),
+    *('<div data-hook="reviews">', "</em>", "</br>"),
     *('<span data-hook="review-date">', '<span data-hook="review-body">', '<span data-hook="review&#45;title">'),
     *('<a title="1 > 0 <!--" data-hook="review-title">', '<a data-hook="review-title" href=/x/>'),
     *('<span class="x a-profile-name">', '<span class="a-profile-name-badge">', '<span data-hook="review-body"/>'),
-    *("<div>", "<span>", "<p>", "<b hidden>", "</div>", "</DIV >", "</span>", "</span>", "</a>", "</p>", "</em>", "</br>"),
+    *("<div>", "<span>", "<p>", "<b hidden>", "</div>", "</DIV >", "</span>", "</span>", "</a>", "</p>"),
     *("<br>", "<br/>", '<img src="a.png">', "<!DOCTYPE html>", "<?xml x?>", "<div title='data-hook=\"review\"'>"),
     *(f"<!-- {COUNT}9</div> -->", "<script>if (a<b) x = '</div><!--';</script>", "<STYLE media=x>a>b{}</style >"),
     *("1,234 ", "text", " \n", "&amp;", "&nbsp;", "&#x27;", "&am", "p; ", "a < b", " <3 ", ">", "é😡", "\x1c"),

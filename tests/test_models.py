@@ -49,13 +49,13 @@ def share_of_neighbours_found(result, cosines: pd.DataFrame, slack: float) -> fl
     return np.mean([found.get(key, -1) >= similarity - slack for key, similarity in exact.items()])
 
 
-def test_neighbour_search_comes_close_to_the_exact_one(tables):
-    assert share_of_neighbours_found(similar_products(tables.reviews()), exact_cosines(tables.reviews()), 0.05) >= 0.9
+def test_neighbour_search_is_exact_within_one_block(tables):
+    assert share_of_neighbours_found(similar_products(tables.reviews()), exact_cosines(tables.reviews()), 1e-12) == 1
 
 
-def test_neighbour_search_with_all_words_as_anchors_is_exact(generated):
-    result = similar_products(generated.reviews(), anchor_words=1000)
-    assert share_of_neighbours_found(result, exact_cosines(generated.reviews()), 1e-12) == 1
+def test_neighbour_search_over_many_blocks_comes_close_to_the_exact_one(spark, data_root):
+    reviews = InputTables(spark, data_root / "sf0.1").reviews()
+    assert share_of_neighbours_found(similar_products(reviews, block_size=48), exact_cosines(reviews), 0.05) >= 0.9
 
 
 def test_similarities_stay_true_when_vectors_and_groups_are_cut(generated):
@@ -113,7 +113,8 @@ def test_forecast_halves_the_error_of_standing_still_without_seeing_the_future(g
 
 def test_forecast_bridges_pauses_and_ignores_removed_ratings(make_inputs):
     totals = {("grows", 9): 100, ("grows", 7): 104, ("grows", 6): 50, ("grows", 5): 52, ("once", 30): 7}
-    history = [row for (name, age), n in totals.items() for row in snapshot(name, DAY - timedelta(age), 1, [n, 0, 0, 0, 0])]
+    days = [snapshot(name, DAY - timedelta(age), 1, [total, 0, 0, 0, 0]) for (name, age), total in totals.items()]
+    history = [row for day in days for row in day]
     result = forecast_totals(make_inputs(rating_history=history).history(), DAY, horizon_days=1)
     assert rows_of(result, "merchandise", "forecast_total") == [("grows", pytest.approx(64)), ("once", 7)]
 
@@ -149,7 +150,7 @@ def test_fewer_shapes_give_fewer_segments(make_inputs):
 
 def test_planted_themes_are_found_and_turns_of_phrase_are_not(make_inputs):
     random = Random(0)
-    themes = [text.split() for text in ("battery charge drains cable", "leaks water seal drips", "loud motor hums rattles")]
+    themes = list(map(str.split, ["battery charge drains cable", "leaks water seal drips", "loud motor hums rattles"]))
     rows = [review("silent", comment=None), review("silent", 1, comment="NoneValue")]
     for no, position in product(range(45), range(20)):
         theme = themes[no % 3] if random.random() < 0.85 else random.choice(themes)
@@ -172,9 +173,8 @@ def test_a_planted_campaign_scores_above_all_honest_reviews(make_inputs):
     shown_twice = [review(name, 30, "Eve", date(2023, 1, 1), comment=pitch[::-1]) for name in "AB"]
     odd = [review("A", 31, None, None, comment=None), review("A", 32, "Shop Customer", None, comment="")]
     fakes = [review(name, 40 + no, f"Paid {no}", DAY, comment=pitch) for name, no in product("ABC", range(8))]
-    history = [
-        row for age in range(30) for row in snapshot("A", DAY - timedelta(age), -age, [100 - age + 40 * (age == 0), 1, 1, 1, 1])
-    ]
+    one_stars = enumerate([140, *range(99, 70, -1)])
+    history = [row for age, count in one_stars for row in snapshot("A", DAY - timedelta(age), -age, [count] + [1] * 4)]
     inputs = make_inputs(reviews=honest + shown_twice + odd + fakes + fakes[:3], rating_history=history)
 
     scores = suspicion_scores(inputs.reviews(), inputs.history()).toPandas()

@@ -62,7 +62,8 @@ def test_the_run_date_reaches_the_scan(inputs, plan_of):
 
 
 def test_top_rows_are_limited_before_the_shuffle(inputs, plan_of):
-    assert any("Partial" in step for step in steps(plan_of(reviews.latest_reviews(inputs.reviews())), "WindowGroupLimit"))
+    plan = plan_of(reviews.latest_reviews(inputs.reviews()))
+    assert any("Partial" in step for step in steps(plan, "WindowGroupLimit"))
 
 
 def test_a_hot_join_key_is_split_over_tasks(spark, settings, plan_of):

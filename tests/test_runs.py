@@ -51,7 +51,8 @@ def test_ratings_run_appends_five_rows_per_product_and_can_be_undone(make_worksp
     history = rows_of(workspace.history.read())
     assert history[:5] == old
     assert [row[-1] for row in history[10:]] == ["ok", "defaulted", "bad_count", "no_capture", "no_capture"]
-    assert rows_of(published(workspace, "catalog_quarantine"), "url", "verdict") == [("u1", "conflict"), ("u2", "conflict")]
+    quarantine = published(workspace, "catalog_quarantine")
+    assert rows_of(quarantine, "url", "verdict") == [("u1", "conflict"), ("u2", "conflict")]
 
     assert rows_of(run_ratings(workspace, DAY), "run_seq", "is_new") == [(43, False)] * 2
     assert workspace.history.read().count() == 25
@@ -92,7 +93,8 @@ def one_product(make_workspace):
 def test_a_restarted_combined_run_doubles_nothing(one_product, stopped_at):
     with failing_write(stopped_at), pytest.raises(InterruptedError):
         run_combined(one_product, DAY, 2)
-    assert rows_of(run_combined(one_product, DAY, 2)) == [("A", 10, 20, 30, 40, 50, 150, 3.667, True, 2, date(2022, 3, 3))]
+    report = run_combined(one_product, DAY, 2)
+    assert rows_of(report) == [("A", 10, 20, 30, 40, 50, 150, 3.667, True, 2, date(2022, 3, 3))]
     assert rows_of(one_product.history.read()) == snapshot("A", DAY, 1, [10, 20, 30, 40, 50])
 
 
@@ -143,7 +145,8 @@ def test_dispatch_continues_after_a_stop(one_product, tmp_path, stopped_at):
 
 
 def test_requests_in_one_pass_leave_the_same_tables_as_one_by_one(spark, awkward_dir, tmp_path):
-    requests = [(1, DAY, "2", "3"), (2, date(2024, 3, 5), "1", "2"), (3, DAY, "1", "x"), (1000, date(2024, 3, 4), "0", "")]
+    requests = [(1, DAY, "2", "3"), (2, date(2024, 3, 5), "1", "2"), (3, DAY, "1", "x")]
+    requests.append((1000, date(2024, 3, 4), "0", ""))
     queue = write_tables(tmp_path / "queue", run_requests=requests)
     inputs = InputTables(spark, awkward_dir, run_requests=f"{queue}/run_requests.parquet")
 

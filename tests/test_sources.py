@@ -14,9 +14,9 @@ from tests.support import rows_of
 
 
 def test_csv_catalog_is_read_as_untrimmed_text(spark, tmp_path):
-    path = tmp_path / "catalog.csv"
+    path = tmp_path / "product_catalog.csv"
     path.write_text('url,merchandise\nu1,007\nu2,Fan \n"u3","Drill, 12"""\n,""\nu4,\n', encoding="utf-8")
-    assert rows_of(read_catalog(spark, str(path))) == [
+    assert rows_of(InputTables(spark, tmp_path).catalog()) == [
         (None, "u4"),
         ("", None),
         ("007", "u1"),
@@ -35,6 +35,7 @@ def test_numeric_names_in_a_parquet_catalog_become_text(spark, tmp_path):
     [
         ("merchandise\nA\n", "two columns"),
         ("merchandise,url,note\nA,u,n\n", "two columns"),
+        ("merchandise,url\nA,u\nDrill, cordless,u\n", "two columns"),
         ("Merchandise,url\nA,u\n", "needs the columns"),
         ("merchandise,url\n", "no rows"),
         ("", "two columns"),
@@ -47,10 +48,12 @@ def test_unusable_catalogs_are_rejected(spark, tmp_path, content, complaint):
 
 
 def test_delimited_files_read_back_exactly(spark, tmp_path):
-    texts = ["a\r\nb", "a\rb", "a\nb", "\n", None, "", " ", '"', '""', "\\", 'a\\"', "a,b", "#x", " x ", "é😡", "\0", "null"]
+    texts = ["a\r\nb", "a\rb", "a\nb", "\n", None, "", " ", '"', '""', "\\", 'a\\"']
+    texts += ["a,b", "#x", " x ", "é😡", "\0", "null"]
     frame = spark.createDataFrame(pa.table({"first": texts, "no": range(len(texts)), "last": texts}))
     write_delimited(frame, str(tmp_path / "out"))
-    assert rows_of(read_delimited(spark, str(tmp_path / "out"), "first string, no bigint, last string")) == rows_of(frame)
+    read_back = read_delimited(spark, str(tmp_path / "out"), "first string, no bigint, last string")
+    assert rows_of(read_back) == rows_of(frame)
 
 
 def test_versions_stay_readable_and_can_be_restored(spark, tmp_path):
