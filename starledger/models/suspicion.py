@@ -87,8 +87,10 @@ def _author_sprees(signed: DataFrame) -> DataFrame:
 
 
 def _review_bursts(rows: DataFrame) -> DataFrame:
-    around = F.sum("reviews").over(_within(_USUAL_DAYS, "merchandise")) - F.col("near")
-    expected = around * (2 * _NEAR_DAYS + 1) / (2 * (_USUAL_DAYS - _NEAR_DAYS))
+    usual, near_days = _within(_USUAL_DAYS, "merchandise"), 2 * _NEAR_DAYS + 1
+    # Only the newest reviews are stored, so the usual rate is taken over the days that they cover.
+    covered = F.datediff(F.max("review_date").over(usual), F.min("review_date").over(usual))
+    expected = (F.sum("reviews").over(usual) - F.col("near")) * near_days / F.greatest(covered, F.lit(near_days))
     days = _reviews_per_day(rows, "merchandise").withColumn("review_burst", _surprise(F.col("near"), expected))
     return days.where(F.col("review_burst") > 0).select("merchandise", "review_date", "review_burst")
 

@@ -1,5 +1,10 @@
 """Connected components of a graph that is given as an edge table."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +29,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = (F.col(name) for name in edges.columns)
     downhill = F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")
-    links = materialize(edges.where(one != other).select(*downhill).distinct())
+    links = materialize(_contract(edges.where(one != other).select(*downhill).distinct()))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_contract(_small_star(_large_star(links))))
 
     sizes = links.groupBy("lower").agg((F.count("*") + 1).alias("size"))
     members = join_per_key(links, sizes, ["lower"]).unionByName(sizes.withColumn("node", F.col("lower")))
     return members.withColumnRenamed("lower", "component")
 
 
+def _contract(links: DataFrame) -> DataFrame:
+    """Turn the links within each Arrow batch into stars. That needs no shuffle, and saves whole passes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = pa.concat_arrays(batch.columns).unique().sort()
+            one, other = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
+            least = np.arange(len(nodes))
+            while (least[one] != least[other]).any():
+                np.minimum.at(least, np.maximum(least[one], least[other]), np.minimum(least[one], least[other]))
+                while (least[least] != least).any():
+                    least = least[least]
+            stars = pa.record_batch([nodes, nodes.take(least)], names=batch.column_names)
+            yield stars.filter(least != np.arange(len(nodes)))
+
+    return links.mapInArrow(contract, links.schema)
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("lower").alias("least"))
 

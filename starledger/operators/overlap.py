@@ -53,7 +53,9 @@ def _prefix_matches(prefixes: DataFrame, owners_per_shard: int) -> DataFrame:
     A crowd that remains large is cut into shards, so that its pairs are made by many tasks.
     """
     shards = F.ceil(F.col("crowd") / owners_per_shard)
-    owners = prefixes.withColumn("shard", F.pmod(F.xxhash64("owner"), shards))
+    # The partition count is fixed, since adaptive execution would merge these few bytes into one task.
+    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = prefixes.withColumn("shard", F.pmod(F.xxhash64("owner"), shards)).repartition(tasks, *_MEETING, "shard")
     partners = prefixes.select(
         *_MEETING,
         F.col("owner").alias("partner"),

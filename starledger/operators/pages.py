@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starledger.functions.urls import request_query, request_stem
 from starledger.layout import DEFAULT_LAYOUT, Request, SiteLayout
 from starledger.operators.extraction import PAGE_FIELDS, explode_reviews, extract_fields, read_count
-from starledger.operators.requests import Mode, requests_of
+from starledger.operators.requests import Mode, request_array, requests_of
 from starledger.schemas import MAX_PAGE_DEPTH
 
 PAGE_KEY = ["url", "snapshot_date"]
@@ -25,15 +25,17 @@ def of_page(value: Column, eligible: Column) -> Column:
 
 
 def answering(captures: DataFrame, requests: Sequence[Request], layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The captures with html whose url ends as one of the requests, the url split into ``stem``, ``star``, ``page``."""
-    queries = [layout.query(request) for request in requests]
-    query = request_query(F.col("url"))
-    index = F.array_position(F.lit(queries), query).cast("int")
-    return captures.where(F.col("html").isNotNull() & query.isin(queries)).select(
-        *(name for name in captures.columns if name != "url"),
-        request_stem(F.col("url")).alias("stem"),
-        F.element_at(F.lit([request.star for request in requests]), index).alias("star"),
-        F.element_at(F.lit([request.page for request in requests]), index).cast("int").alias("page"),
+    """The captures with html whose url ends as one of the requests.
+
+    The url gives way to its ``stem`` and the request's ``request_no``, ``star`` and ``page``.
+    """
+    grid, query = request_array(requests, layout), request_query(F.col("url"))
+    request = F.get(grid, F.array_position(grid["query"], query).cast("int") - 1)
+    return (
+        captures.where(F.col("html").isNotNull() & F.array_contains(grid["query"], query))
+        .withColumns({"stem": request_stem(F.col("url")), "request": request})
+        .select("*", "request.*")
+        .drop("url", "request", "query")
     )
 
 
@@ -50,9 +52,11 @@ def listings(
     leaves each task as one row, and the same plan runs on a stream.
     """
     fields = extract_fields(answering(captures, requests, layout), wanted, layout)
-    candidates = fields.withColumn("content", F.struct("star", "page", "capture_id", *PAGE_FIELDS))
-    content, star, page = F.col("content"), F.col("star"), F.col("page")
-    slots = [of_page(content, (star == request.star) & page.eqNullSafe(request.page)) for request in requests]
+    candidates = fields.withColumns(
+        {"content": F.struct("star", "page", "capture_id", *PAGE_FIELDS), "recency": F.struct(*RECENCY)}
+    )
+    content, recency, request_no = F.col("content"), F.col("recency"), F.col("request_no")
+    slots = [F.max_by(content, F.when(request_no == number, recency)) for number in range(1, len(requests) + 1)]
     return candidates.groupBy("stem", "snapshot_date").agg(F.array_compact(F.array(*slots)).alias("pages"))
 
 

@@ -16,7 +16,7 @@ from starledger.layout import DEFAULT_LAYOUT, SiteLayout
 from starledger.operators.extraction import explode_reviews, read_count, unreadable_dates
 from starledger.operators.pages import listings
 from starledger.operators.requests import Mode, check_depth, requests_read_by, with_requests
-from starledger.operators.skew import join_per_key
+from starledger.operators.skew import join_salted
 from starledger.schemas import BAD_COUNT, BAD_DATE, CRITICAL_STARS, NO_CAPTURE, SNAPSHOT_KEY, STARS
 
 _FIELDS_OF_MODE = {
@@ -60,7 +60,7 @@ def take_readings(
     wanted = set().union(*(_FIELDS_OF_MODE[run.mode] for run in runs))
     dated = captures.where(F.col("snapshot_date").isin(sorted({run.snapshot_date for run in runs})))
     due = products.select("merchandise", "stem", F.inline(F.array(*(run.as_struct() for run in runs))))
-    found = join_per_key(due, listings(dated, requests, wanted, layout), ["stem", "snapshot_date"], "left")
+    found = join_salted(due, listings(dated, requests, wanted, layout), ["stem", "snapshot_date"], "left")
     own_pages = F.filter("pages", lambda page: page["page"].isNull() == (F.col("run_mode") == int(Mode.RATINGS)))
     return found.withColumn("pages", F.coalesce(own_pages, F.array()))
 

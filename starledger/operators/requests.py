@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from enum import IntEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.urls import request_url
@@ -39,14 +39,18 @@ def requests_read_by(mode: Mode, page_depth: int | None = None) -> list[Request]
     return [r for r in requests_of(mode, page_depth) if r.page in (None, 1) or r.star in CRITICAL_STARS]
 
 
-def with_requests(stems: DataFrame, requests: Sequence[Request], layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Repeat each row that has a ``stem`` once per request, with ``request_no``, ``star``, ``page`` and ``url``."""
+def request_array(requests: Sequence[Request], layout: SiteLayout = DEFAULT_LAYOUT) -> Column:
+    """The requests as a constant array of ``request_no``, ``star``, ``page`` and the url's ``query``."""
     grid = [
         {"request_no": number, **request._asdict(), "query": layout.query(request)}
         for number, request in enumerate(requests, 1)
     ]
-    literal = F.from_json(F.lit(json.dumps(grid)), "array<struct<request_no int, star int, page int, query string>>")
-    expanded = stems.select("*", F.inline(literal))
+    return F.from_json(F.lit(json.dumps(grid)), "array<struct<request_no int, star int, page int, query string>>")
+
+
+def with_requests(stems: DataFrame, requests: Sequence[Request], layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Repeat each row that has a ``stem`` once per request, with ``request_no``, ``star``, ``page`` and ``url``."""
+    expanded = stems.select("*", F.inline(request_array(requests, layout)))
     return expanded.withColumn("url", request_url(F.col("stem"), F.col("query"))).drop("query")
 
 

@@ -19,6 +19,25 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return rows.join(per_key.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = 256
+) -> DataFrame:
+    """Join small rows to large per-key rows, spreading the rows of a crowded key over several tasks.
+
+    Adaptive execution judges skew by the bytes going into a join, so it misses a key whose rows only
+    become large by being joined. Only crowded keys are salted, and only their matches are copied.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    crowded, salts = sizes.where(F.col("_salts") > 1), F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return join_per_key(side, crowded, keys, "left").select(*side.columns, salt.alias("_salt"))
+
+    spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = with_salt(per_key, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 

@@ -10,7 +10,7 @@ from starledger.operators.pages import listings
 from starledger.operators.readings import review_rows
 from starledger.operators.requests import Mode, requests_of
 from starledger.operators.reviews import as_on_pages
-from starledger.operators.skew import join_per_key
+from starledger.operators.skew import join_salted
 from starledger.plans.workspace import Workspace
 from starledger.schemas import MAX_PAGE_DEPTH, REVIEW_IDENTITY
 from starledger.sources.versioned import VERSION, UpsertTable
@@ -35,7 +35,7 @@ def archive_reviews(workspace: Workspace, dates: Sequence[date] | None = None) -
     if dates is not None:
         captures = captures.where(F.col("snapshot_date").isin(list(dates)))
     found = listings(captures, requests_of(Mode.REVIEWS, MAX_PAGE_DEPTH), ["blocks"], workspace.layout)
-    readings = join_per_key(workspace.products(), found, ["stem"]).withColumn("page_depth", F.lit(MAX_PAGE_DEPTH))
+    readings = join_salted(workspace.products(), found, ["stem"]).withColumn("page_depth", F.lit(MAX_PAGE_DEPTH))
     sightings = review_rows(readings, keep=["snapshot_date"])
     if not archive.folders():
         sightings = sightings.unionByName(as_on_pages(workspace.reviews.read()), allowMissingColumns=True)

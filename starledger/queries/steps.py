@@ -71,7 +71,7 @@ def scan_captures(spark: SparkSession, data: Data) -> DataFrame:
 def attach_pages(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
     """Each request of a combined run with the capture that answers it; nulls where there is none."""
     index = pages.page_index(scan_captures(spark, data).where(F.col("snapshot_date") == run_date))
-    requests = combined_requests(spark, data_dir, page_depth).drop("run_mode", "request_no")
+    requests = combined_requests(spark, data, page_depth).drop("run_mode", "request_no")
     return join_per_key(requests, index.drop("snapshot_date", "attempts"), ["url"], "left")
 
 

@@ -64,8 +64,9 @@ class VersionedTable:
         return self._rows(self._parts(version)).drop(VERSION)
 
     def read_written(self, label: str) -> DataFrame:
-        """Only the rows that the writes with this label brought."""
-        return self._scan([commit for commit in self._in_effect() if commit.label == label]).drop(VERSION)
+        """Only the rows that the writes with this label brought, as far as their folders are still kept."""
+        kept = self._folder_versions()
+        return self._scan([c for c in self._in_effect() if c.label == label and c.version in kept]).drop(VERSION)
 
     def folders(self) -> list[str]:
         """The folders that hold the current content. Older ones matter only for going back."""
@@ -122,6 +123,9 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
         return reader.parquet(*(self._path_of(commit.version) for commit in parts)).select(*schema.fieldNames())
 
+    def _folder_versions(self) -> set[int]:
+        return {int(name.partition("=")[2]) for name in self._folder.names() if name.startswith(f"{VERSION}=")}
+
     def _path_of(self, version: int) -> str:
         return f"{self._folder.path}/{VERSION}={version}"
 
@@ -129,8 +133,7 @@ class VersionedTable:
         return rows.select(*self.schema.fieldNames()).write.partitionBy(self._partition_by).parquet
 
     def _commit(self, action: str, label: str, write: Callable[[str], None]) -> Commit:
-        started = [int(name.partition("=")[2]) for name in self._folder.names() if name.startswith(f"{VERSION}=")]
-        version = max([0, *started, *(commit.version for commit in self.commits())]) + 1
+        version = max([0, *self._folder_versions(), *(commit.version for commit in self.commits())]) + 1
         write(self._path_of(version))
         self._folder.touch(f"{_COMMIT_PREFIX}{version}.{action}.{label}")
         return Commit(version, action, label)

@@ -7,7 +7,7 @@ from starledger.layout import BLOCK_FIELDS
 from starledger.operators.extraction import explode_reviews, extract_fields, read_count
 from starledger.operators.pages import RECENCY, answering, listings
 from starledger.operators.requests import Mode, requests_of
-from starledger.operators.skew import join_per_key
+from starledger.operators.skew import join_per_key, join_salted
 from starledger.plans.workspace import Workspace
 from starledger.schemas import MAX_PAGE_DEPTH, REVIEW_CONTENT, REVIEW_PLACE
 from starledger.sources.versioned import VersionedTable, keep_greatest
@@ -70,7 +70,7 @@ class ReviewRefresh(StreamJob):
     def write(self, changes: DataFrame, label: str) -> None:
         newest = F.max_by(F.struct("snapshot_date", "pages"), "snapshot_date").alias("newest")
         by_stem = changes.groupBy("stem").agg(newest).select("stem", "newest.*")
-        self.table.upsert(join_per_key(self.workspace.products(), by_stem, ["stem"]), once=label)
+        self.table.upsert(join_salted(self.workspace.products(), by_stem, ["stem"]), once=label)
 
     def result(self) -> DataFrame:
         reviews = explode_reviews(self.table.read().select("merchandise", "snapshot_date", F.inline("pages")))
@@ -97,7 +97,7 @@ class NewReviews(StreamJob):
 
     def write(self, changes: DataFrame, label: str) -> None:
         if not self.table.has(label):
-            self.table.append(self.workspace.products().join(changes, "stem"), label)
+            self.table.append(join_salted(self.workspace.products(), changes, ["stem"]), label)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -28,7 +28,8 @@ CASES = {
         "on May 1, 2020, edited on March 3, 2022": MARCH_3,
         "on February 29, 2024": date(2024, 2, 29),
         **dict.fromkeys(["Gabon March 3, 2022", "on 3 March 2022", "on February 30, 2022", "on Mar 3, 2022", "", None]),
-        **dict.fromkeys(["on March 3,2022", "on March 3, 2022.", "on March 3, 0000", "on March 0, 2022", "March 3, 2022"]),
+        **dict.fromkeys(["on March 3,2022", "on March 3, 2022.", "on March 3, 0000", "on March 0, 2022"]),
+        "March 3, 2022": None,
     },
     parsing.parse_header_date: {
         **dict.fromkeys(["2022/3/3", "2022-03-03 00:00:00", " 2022/03/3 rerun"], MARCH_3),

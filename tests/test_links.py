@@ -35,7 +35,9 @@ def test_an_item_that_everybody_has_makes_no_pairs(spark):
     assert rows_of(overlapping_pairs(holdings, 2).groupBy("shared").count()) == [(2, 50_000)]
 
 
-def test_components_of_a_long_chain_a_cycle_and_a_star(spark):
+@pytest.mark.parametrize("links_per_batch", ["3", "10000"])
+def test_components_of_a_long_chain_a_cycle_and_a_star(spark, settings, links_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
     chain = Random(0).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), (300, 301), (301, 302), (302, 300), (302, 300), (500, 500)]
     edges += [(450, leaf) for leaf in range(400, 410)]
