@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(markup)
 
 PAGE_FIELDS = (*COUNT_FIELDS, "blocks")
 _BLOCKS_TYPE = ArrayType(StructType([StructField(name, StringType()) for name in BLOCK_FIELDS]))
+# Results go back in bursts of this size. Pages and results share one socket, which can stall when
+# both of its directions are full at once.
+_BURST_BYTES = 64 << 20
 
 
 def extract_fields(
@@ -43,22 +46,32 @@ def extract_fields(
     carried = [field for field in pages.schema if field.name != "html"]
     added = [*(StructField(name, StringType()) for name in COUNT_FIELDS), StructField("blocks", _BLOCKS_TYPE)]
 
+    def read_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        text_type = batch["html"].type
+        parsed = PageBatch(batch["html"].fill_null(""), selectors)
+        # The carried columns are copied, because they share one buffer with the html.
+        result = batch.drop_columns("html").take(np.arange(len(batch)))
+        for name in COUNT_FIELDS:
+            texts = parsed.first_text(name, parsed.pages) if name in wanted else pa.nulls(len(batch))
+            result = result.append_column(name, texts.cast(text_type))
+        if "blocks" in wanted:
+            spans = parsed.find("block")
+            parts = [parsed.first_text(name, spans).cast(text_type) for name in BLOCK_FIELDS]
+            offsets = np.r_[0, np.searchsorted(spans.opens, parsed.pages.closes)]
+            blocks = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(parts, BLOCK_FIELDS))
+        else:
+            blocks = pa.nulls(len(batch), pa.list_(pa.struct(dict.fromkeys(BLOCK_FIELDS, text_type))))
+        return result.append_column("blocks", blocks)
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            text_type = batch["html"].type
-            parsed = PageBatch(batch["html"].fill_null(""), selectors)
-            result = batch.drop_columns("html")
-            for name in COUNT_FIELDS:
-                texts = parsed.first_text(name, parsed.pages) if name in wanted else pa.nulls(len(batch))
-                result = result.append_column(name, texts.cast(text_type))
-            if "blocks" in wanted:
-                spans = parsed.find("block")
-                parts = [parsed.first_text(name, spans).cast(text_type) for name in BLOCK_FIELDS]
-                offsets = np.r_[0, np.searchsorted(spans.opens, parsed.pages.closes)]
-                blocks = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(parts, BLOCK_FIELDS))
-            else:
-                blocks = pa.nulls(len(batch), pa.list_(pa.struct(dict.fromkeys(BLOCK_FIELDS, text_type))))
-            yield result.append_column("blocks", blocks)
+        ready, size = [], 0
+        for result in map(read_batch, filter(len, batches)):
+            ready.append(result)
+            size += result.nbytes
+            if size >= _BURST_BYTES:
+                yield from ready
+                ready, size = [], 0
+        yield from ready
 
     return pages.mapInArrow(read_batches, StructType(carried + added))
 

@@ -26,9 +26,12 @@ def join_salted(
 
     Adaptive execution judges skew by the bytes going into a join, so it misses a key whose rows only
     become large by being joined. Only crowded keys are salted, and only their matches are copied.
+    Without any, the large rows stay where their aggregation left them.
     """
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     crowded, salts = sizes.where(F.col("_salts") > 1), F.coalesce("_salts", F.lit(1))
+    if crowded.isEmpty():
+        return rows.join(per_key, list(keys), how)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return join_per_key(side, crowded, keys, "left").select(*side.columns, salt.alias("_salt"))

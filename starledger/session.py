@@ -22,5 +22,7 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("starledger").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("starledger").config(map=RECOMMENDED_SETTINGS)
+    if master:
+        builder = builder.master(master)
+    return builder.config(map=dict(settings or {})).getOrCreate()

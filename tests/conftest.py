@@ -17,10 +17,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
-        # The tests run the same plans again and again on few rows, so compiling them dominates.
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # The tests run the same plans again and again on few rows, so their compiled code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -11,9 +11,9 @@ from starledger.operators import pages
 from starledger.operators.catalog import products
 from starledger.operators.readings import Run, take_readings
 from starledger.operators.requests import Mode
-from starledger.operators.skew import join_per_key
+from starledger.operators.skew import join_per_key, join_salted
 from starledger.sources.inputs import InputTables
-from tests.support import DAY
+from tests.support import DAY, rows_of
 
 ALL_MODES = [Run(mode, DAY, 5, mode) for mode in Mode]
 
@@ -82,3 +82,14 @@ def test_a_hot_join_key_is_split_over_tasks(spark, settings, plan_of):
     joined = join_per_key(rows, rows.groupBy("key").count(), ["key"]).groupBy("count").agg(F.max("payload"))
     assert {count for count, _ in joined.collect()} == {1, 20_000}
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_a_crowded_key_and_changes_no_row(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(900).withColumn("key", F.greatest(F.col("id") - 300, F.lit(0)))
+    per_key = spark.range(0, 600, 2).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])).alias("value"))
+    joined = join_salted(rows, per_key, ["key"], how, rows_per_salt=10)
+    assert rows_of(joined) == rows_of(rows.join(per_key, "key", how))
+    tasks = rows_of(joined.withColumn("task", F.spark_partition_id()), "key", "task")
+    assert len({task for key, task in tasks if key == 0}) > 4

@@ -1,5 +1,6 @@
 """Every query that SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -10,14 +11,24 @@ from tests.support import assert_matches_sql
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if (files("starledger.queries") / f"sql/{name}.sql").is_file()]
 SINGLE_STEPS = [name for name in QUERIES if QUERIES[name].__module__.endswith(".steps")]
+CASES = [(name, "awkward") for name in WITH_SQL]
+CASES += [(name, "generated") for name in WITH_SQL if name not in SINGLE_STEPS]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, data_root):
+    """Run the selected cases side by side, since one small query keeps only one core busy."""
+    folders = {"awkward": awkward_dir, "generated": str(data_root / "sf0.01")}
 
+    def compare(name: str, data: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[data]), name, folders[data])
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in SINGLE_STEPS])
-def test_generated_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -36,6 +36,11 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+
+
 def run_with_a_crash(spark, folder, make_job):
     """Feed a job its shuffled input in three batches, and let the second die just after its last write."""
     tables = awkward_tables(seed=2)
