@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.functions.dates import on_dates
 from starledger.functions.parsing import is_blocked, parse_count
 from starledger.functions.urls import host, request_query, request_stem
 from starledger.layout import COUNT_FIELDS, DEFAULT_LAYOUT, SiteLayout
@@ -39,7 +40,7 @@ def unusable_requests(
     requests = requests_of(Mode.RATINGS) + requests_of(Mode.REVIEWS, MAX_PAGE_DEPTH)
     needed = with_requests(products.groupBy("stem").agg(F.count("*").alias("products")), requests, layout)
 
-    fetches = _fetch_states(captures.where(F.col("snapshot_date") == snapshot_date))
+    fetches = _fetch_states(captures.where(on_dates([snapshot_date])))
     fetched = fetches.groupBy("url").agg(_page_state().alias("reason"), F.count("*").alias("attempts"))
 
     outcomes = needed.join(fetched, "url", "left").fillna({"reason": "never_fetched", "attempts": 0})

@@ -36,13 +36,12 @@ def repair_counts(history: DataFrame, max_age_days: int = 7) -> DataFrame:
     """
     is_good = F.col("is_good")
     rows = history.withColumn("is_good", (F.col("status") == OK) & F.col("rating_count").isNotNull())
-    good = rows.where(is_good)
 
     block = Window.partitionBy("merchandise", "star", "block")
     so_far = block.orderBy("snapshot_date", "run_seq").rowsBetween(Window.unboundedPreceding, 0)
     last_good = F.last(F.when(is_good, F.struct("snapshot_date", "rating_count")), ignorenulls=True)
     searched = (
-        good.unionByName(rows.where(~is_good).distinct())
+        rows.distinct()
         .withColumn("block", F.floor(F.unix_date("snapshot_date") / max(max_age_days, 1)))
         .withColumn("source", last_good.over(so_far))
         .withColumn("ends_block", F.lead("star").over(block.orderBy("snapshot_date", "run_seq")).isNull())
@@ -60,7 +59,7 @@ def repair_counts(history: DataFrame, max_age_days: int = 7) -> DataFrame:
         .where(~F.col("is_handover"))
         .select(*rows.columns, F.when(is_recent, F.col("source")).alias("source"))
     )
-    return good.unionByName(repaired, allowMissingColumns=True).select(
+    return rows.where(is_good).unionByName(repaired, allowMissingColumns=True).select(
         *HISTORY_KEY,
         F.coalesce("source.rating_count", "rating_count").alias("rating_count"),
         "status",

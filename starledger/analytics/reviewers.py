@@ -83,9 +83,7 @@ def campaigns(reviews: DataFrame, min_reviewers: int = 3, min_length: int = 60)
 
 def co_reviewed(reviews: DataFrame, min_shared: int = 2) -> DataFrame:
     """The pairs of products that at least ``min_shared`` people both criticised, with their Jaccard ``overlap``."""
-    holdings = by_named_reviewers(reviews).select(
-        F.col("merchandise").alias("owner"), F.col("customer").alias("item"), F.lit(0).alias("slot")
-    )
+    holdings = by_named_reviewers(reviews).select("merchandise", "customer").toDF("owner", "item")
     audiences = holdings.groupBy("owner").agg(F.count_distinct("item"))
     pairs = overlapping_pairs(holdings, min_shared)
     pairs = join_per_key(pairs, audiences.toDF("owner_a", "size_a"), ["owner_a"])
@@ -110,7 +108,7 @@ def rings(reviews: DataFrame, min_products: int = 3, within_days: int = 3, min_s
     holdings = one_stars.select(
         F.col("customer").alias("owner"),
         F.col("merchandise").alias("item"),
-        F.explode(F.sequence(day, day + within_days)).alias("slot"),
+        F.explode(F.sequence(day, day + within_days)).alias("day"),
     )
     links = materialize(overlapping_pairs(holdings, min_products).drop("shared"))
     degrees = links.select(F.explode(F.array("owner_a", "owner_b")).alias("node")).groupBy("node").count()

@@ -27,11 +27,6 @@ def parse_header_date(header: Column) -> Column:
     return F.translate(F.regexp_extract(first_token(header), _HEADER_DATE, 1), "/", "-").try_cast("date")
 
 
-def date_label(day: Column) -> Column:
-    """A date as reports print it: year/month/day without leading zeros."""
-    return F.date_format(day, "yyyy/M/d")
-
-
 def is_blocked(html: Column) -> Column:
     """Whether the shop served its robot check instead of the page. A failed fetch is not blocked."""
     return html.isNotNull() & html.contains(BLOCKED_MARKER)

@@ -51,7 +51,8 @@ class Selector(NamedTuple):
 
     def select(self, tags: pa.Array, names: pa.Array) -> np.ndarray:
         """Which of the tags match. Attributes are parsed only where the value, or an entity, occurs."""
-        hint = f"{re.escape(self.value.split()[0])}|&"
+        word, attribute = re.escape(self.value.split()[0]), re.escape(self.attribute)
+        hint = rf"""{word}|(?i:{attribute})\s*=\s*(?:"[^"]*|'[^']*|\S*)&"""
         chosen = _flags(pc.equal(names, self.tag))
         chosen[chosen] = _flags(pc.match_substring_regex(tags.filter(chosen), hint))
         chosen[chosen] = [self._accepts(tag) for tag in tags.filter(chosen).to_pylist()]
@@ -108,7 +109,9 @@ class PageBatch:
         tokens = np.repeat(opens - offsets[:-1], closes - opens) + np.arange(offsets[-1])
         pieces = self._pieces.take(2 * tokens + 1)
         encoded = pc.match_substring_regex(pieces, "&")
-        decoded = pa.array(map(unescape, pieces.filter(encoded).to_pylist()), pieces.type)
+        # Python refuses to read a number of thousands of digits, which names no character anyway.
+        readable = pc.replace_substring_regex(pieces.filter(encoded), "&#[0-9]{100,};?", "&#xfffd;")
+        decoded = pa.array(map(unescape, readable.to_pylist()), pieces.type)
         grouped = pa.LargeListArray.from_arrays(offsets, pc.replace_with_mask(pieces, encoded, decoded))
         return pc.utf8_trim_whitespace(pc.binary_join(grouped, pa.scalar("", pieces.type)))
 
@@ -123,8 +126,8 @@ def _cut(data: pa.Buffer, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), data])
 
 
-def _tokenize(data: pa.Buffer, bounds: np.ndarray):
-    """Return the cut buffer, each token's code into the distinct tags, those tags and the page ends."""
+def _guess_tokens(data: pa.Buffer, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte ranges from every "<" to the next ">" or token, and which of them are the empty marks at page ends."""
     content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
     brackets = np.flatnonzero((content == ord("<")) | (content == ord(">")))
     openers = np.flatnonzero(content[brackets] == ord("<"))
@@ -132,9 +135,16 @@ def _tokenize(data: pa.Buffer, bounds: np.ndarray):
     page_breaks = np.searchsorted(brackets[openers], bounds[1:])
     is_page_end = np.insert(np.zeros(len(openers), bool), page_breaks, True)
     starts = np.insert(brackets[openers], page_breaks, bounds[1:])
-    # At first a token is taken to end with the next ">", unless another token starts before that.
     ends = np.minimum(np.insert(brackets[openers + 1] + 1, page_breaks, bounds[1:]), np.r_[starts[1:], bounds[-1]])
+    return starts, ends, is_page_end
 
+
+def _tokenize(data: pa.Buffer, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
+    """Return the cut buffer, each token's code into the distinct tags, those tags and the page ends.
+
+    A guess that is not a plain tag is matched properly, and swallows the guesses that lie inside it.
+    """
+    starts, ends, is_page_end = _guess_tokens(data, bounds)
     encoded = _cut(data, starts, ends).take(2 * np.arange(len(starts))).dictionary_encode()
     tags, codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
     plain = pc.and_not(pc.match_substring_regex(tags, _PLAIN_TAG), pc.match_substring_regex(tags, _RAW_TEXT_TAG))

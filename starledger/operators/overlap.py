@@ -1,9 +1,10 @@
-"""An exact search for the pairs of owners that share several items, without pairing all owners of an item.
+"""An exact search for the pairs of owners that share several items, without pairing up whole crowds.
 
 It rests on prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
 Cleaning", 2006). Two owners that share ``k`` items still share one after each has set aside its
-``k - 1`` most crowded items. So candidates come only from the less crowded items, and the crowded
-ones are looked up for those candidates afterwards. An item that everybody has makes no pair at all.
+``k - 1`` most crowded items. So candidates come only from the remaining items, the *prefix*, and the
+crowded ones are looked up for those candidates afterwards. An item that everybody has makes no pair
+by itself, and an item that is not crowded makes only a few per row.
 """
 
 from pyspark.sql import DataFrame
@@ -12,70 +13,74 @@ from pyspark.sql import functions as F
 from starledger.operators.skew import join_per_key, top_per_group
 from starledger.sources.scratch import materialize
 
-_MEETING = ["item", "slot"]
 
-
-def overlapping_pairs(holdings: DataFrame, min_shared: int, owners_per_shard: int = 256) -> DataFrame:
+def overlapping_pairs(holdings: DataFrame, min_shared: int, crowd_size: int = 32) -> DataFrame:
     """The pairs ``owner_a`` < ``owner_b`` with at least ``min_shared`` items in common, and how many are ``shared``.
 
-    ``holdings`` has the columns ``owner``, ``item`` and ``slot``. Two owners share an item if they hold
-    it in an equal slot, such as the same day; use a constant where that does not matter.
+    ``holdings`` has the columns ``owner`` and ``item``. Any further column, such as a day, must be equal
+    too for two owners to share an item. ``crowd_size`` affects the work done but never the result.
     """
-    distinct = holdings.select("owner", *_MEETING).distinct()
-    crowds = distinct.groupBy(*_MEETING).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    met = materialize(join_per_key(distinct, crowds, _MEETING))
-
-    # Items are ordered by their largest crowd, the same way for every owner.
-    ranks = met.groupBy("item").agg(F.struct(F.max("crowd").alias("crowd"), "item").alias("rank"))
-    ranked = join_per_key(met, ranks, ["item"])
-    busiest = top_per_group(ranked.select("owner", "rank").distinct(), ["owner"], [F.desc("rank")], min_shared)
-    reserves = busiest.groupBy("owner").agg(
-        F.max(F.when(F.col("place") == min_shared, F.col("rank"))).alias("prefix_end"),
-        F.sort_array(F.collect_list(F.when(F.col("place") < min_shared, F.col("rank.item")))).alias("set_aside"),
-    )
-    prefixes = materialize(
-        join_per_key(ranked, reserves, ["owner"])
-        .where(F.col("rank") <= F.col("prefix_end"))
-        .select("owner", *_MEETING, "crowd", "prefix_end", "set_aside")
-    )
+    meeting = [name for name in holdings.columns if name != "owner"]
+    crowds = holdings.distinct().groupBy(*meeting).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    met = materialize(join_per_key(holdings.distinct(), crowds, meeting))
 
-    candidates = _prefix_matches(prefixes, owners_per_shard)
-    found = candidates.drop("set_aside").unionByName(_set_aside_matches(candidates, met))
+    prefixes = _prefixes(met, min_shared - 1, crowd_size)
+    candidates = _prefix_matches(prefixes, meeting, crowd_size)
+    viable = materialize(candidates.where(F.col("shared") + F.size("set_aside") >= min_shared))
+
+    found = viable.drop("set_aside").unionByName(_set_aside_matches(viable, met.drop("crowd"), meeting))
     totals = found.groupBy("owner", "partner").agg(F.sum("shared").alias("shared"))
     return totals.where(F.col("shared") >= min_shared).select(
         F.least("owner", "partner").alias("owner_a"), F.greatest("owner", "partner").alias("owner_b"), "shared"
     )
 
 
-def _prefix_matches(prefixes: DataFrame, owners_per_shard: int) -> DataFrame:
+def _prefixes(met: DataFrame, spare: int, crowd_size: int) -> DataFrame:
+    """The holdings without each owner's ``spare`` most crowded items, which are listed in ``set_aside``.
+
+    Items are ranked by their largest crowd, the same way for every owner. ``turn`` orders the owners
+    by where their prefix ends.
+    """
+    crowded = met.where(F.col("crowd") > crowd_size)
+    ranks = crowded.groupBy("item").agg(F.struct(F.max("crowd").alias("crowd"), "item").alias("rank"))
+    held = join_per_key(met, ranks, ["item"]).select("owner", "rank").distinct()
+    reserves = (
+        top_per_group(held, ["owner"], [F.desc("rank")], spare)
+        .groupBy("owner")
+        .agg(F.sort_array(F.collect_list("rank")).alias("reserve"))
+    )
+    prefix_end = F.get("reserve", 0)
+    marked = join_per_key(met, reserves, ["owner"], "left").select(
+        *met.columns,
+        F.coalesce("reserve.item", F.array()).alias("set_aside"),
+        F.struct(prefix_end.isNull().alias("is_whole"), prefix_end.alias("end"), "owner").alias("turn"),
+    )
+    return materialize(marked.where(~F.array_contains("set_aside", F.col("item"))))
+
+
+def _prefix_matches(prefixes: DataFrame, meeting: list[str], crowd_size: int) -> DataFrame:
     """Count the items that lie in both prefixes. The ``owner`` of a pair is the one whose prefix ends first.
 
-    A crowd that remains large is cut into shards, so that its pairs are made by many tasks.
+    A crowd that remains is cut into shards, so that its pairs are made by many tasks.
     """
-    shards = F.ceil(F.col("crowd") / owners_per_shard)
+    shards = F.ceil(F.sqrt(F.col("crowd") / crowd_size))
     # The partition count is fixed, since adaptive execution would merge these few bytes into one task.
     tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    owners = prefixes.withColumn("shard", F.pmod(F.xxhash64("owner"), shards)).repartition(tasks, *_MEETING, "shard")
+    owners = prefixes.withColumn("shard", F.pmod(F.xxhash64("owner"), shards)).repartition(tasks, *meeting, "shard")
     partners = prefixes.select(
-        *_MEETING,
-        F.col("owner").alias("partner"),
-        F.col("prefix_end").alias("partner_end"),
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-    )
-    ends_first = (F.col("prefix_end") < F.col("partner_end")) | (
-        (F.col("prefix_end") == F.col("partner_end")) & (F.col("owner") < F.col("partner"))
+        *meeting, F.col("turn").alias("partner_turn"), F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
     )
-    pairs = owners.join(partners, [*_MEETING, "shard"]).where(ends_first)
-    return pairs.groupBy("owner", "partner", "set_aside").agg(F.count_distinct("item").alias("shared"))
+    pairs = owners.join(partners.hint("merge"), [*meeting, "shard"]).where(F.col("turn") < F.col("partner_turn"))
+    shared = F.count("item") if meeting == ["item"] else F.count_distinct("item")
+    return pairs.groupBy("owner", F.col("partner_turn.owner").alias("partner"), "set_aside").agg(shared.alias("shared"))
 
 
-def _set_aside_matches(candidates: DataFrame, met: DataFrame) -> DataFrame:
+def _set_aside_matches(candidates: DataFrame, holdings: DataFrame, meeting: list[str]) -> DataFrame:
     """One row per item that a candidate's owner set aside and shares with the partner.
 
     Nothing else is uncounted: the owner's other items rank low enough to lie in both prefixes.
     """
-    slots = met.select("owner", *_MEETING)
     lookups = candidates.select("owner", "partner", F.explode("set_aside").alias("item"))
-    in_slots = join_per_key(lookups, slots, ["owner", "item"])
-    matched = join_per_key(in_slots, slots.withColumnRenamed("owner", "partner"), ["partner", *_MEETING], "left_semi")
+    own = join_per_key(lookups, holdings, ["owner", "item"])
+    matched = join_per_key(own, holdings.withColumnRenamed("owner", "partner"), ["partner", *meeting], "left_semi")
     return matched.select("owner", "partner", "item").distinct().select("owner", "partner", F.lit(1).alias("shared"))

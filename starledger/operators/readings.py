@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions.dates import date_literal, on_dates
 from starledger.functions.parsing import parse_count
 from starledger.layout import DEFAULT_LAYOUT, SiteLayout
 from starledger.operators.extraction import explode_reviews, read_count, unreadable_dates
@@ -42,7 +43,7 @@ class Run:
     def as_struct(self) -> Column:
         return F.struct(
             F.lit(int(self.mode)).alias("run_mode"),
-            F.lit(self.snapshot_date.isoformat()).cast("date").alias("snapshot_date"),
+            date_literal(self.snapshot_date).alias("snapshot_date"),
             F.lit(self.page_depth).cast("int").alias("page_depth"),
             F.lit(self.run_seq).cast("bigint").alias("run_seq"),
         )
@@ -58,7 +59,7 @@ def take_readings(
     """
     requests = list(dict.fromkeys(r for run in runs for r in requests_read_by(run.mode, run.page_depth)))
     wanted = set().union(*(_FIELDS_OF_MODE[run.mode] for run in runs))
-    dated = captures.where(F.col("snapshot_date").isin(sorted({run.snapshot_date for run in runs})))
+    dated = captures.where(on_dates(run.snapshot_date for run in runs))
     due = products.select("merchandise", "stem", F.inline(F.array(*(run.as_struct() for run in runs))))
     found = join_salted(due, listings(dated, requests, wanted, layout), ["stem", "snapshot_date"], "left")
     own_pages = F.filter("pages", lambda page: page["page"].isNull() == (F.col("run_mode") == int(Mode.RATINGS)))

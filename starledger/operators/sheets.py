@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.parsing import date_label, parse_count, parse_header_date
+from starledger.functions.dates import date_label
+from starledger.functions.parsing import parse_count, parse_header_date
 from starledger.functions.text import first_token
 from starledger.operators.snapshots import last_run_per_day, run_histograms, with_averages
 from starledger.schemas import BAD_COUNT, HISTORY_KEY, OK, STAR_COLUMNS, STARS
@@ -143,7 +144,7 @@ def widen(sheets: DataFrame) -> DataFrame:
     dates = sheets.select(F.explode("days.snapshot_date").alias("date")).distinct()
     # A schema has to be known up front; the calendar bounds this list.
     headers = sorted(dates.select("date", date_label(F.col("date"))).collect())
-    all_dates = F.lit([day for day, _ in headers]).cast("array<date>")
+    all_dates = F.lit([day.isoformat() for day, _ in headers]).cast("array<date>")
     own_days = F.map_from_arrays("days.snapshot_date", "days")
     aligned = F.map_zip_with(F.map_from_arrays(all_dates, all_dates), own_days, lambda key, date, day: day)
     lines = _with_lines(sheets.withColumn("days", F.map_values(aligned)))

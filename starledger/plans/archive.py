@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions.dates import on_dates
 from starledger.operators.pages import listings
 from starledger.operators.readings import review_rows
 from starledger.operators.requests import Mode, requests_of
@@ -33,7 +34,7 @@ def archive_reviews(workspace: Workspace, dates: Sequence[date] | None = None) -
     archive = review_archive(workspace)
     captures = workspace.inputs.captures()
     if dates is not None:
-        captures = captures.where(F.col("snapshot_date").isin(list(dates)))
+        captures = captures.where(on_dates(dates))
     found = listings(captures, requests_of(Mode.REVIEWS, MAX_PAGE_DEPTH), ["blocks"], workspace.layout)
     readings = join_salted(workspace.products(), found, ["stem"]).withColumn("page_depth", F.lit(MAX_PAGE_DEPTH))
     sightings = review_rows(readings, keep=["snapshot_date"])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starledger.functions.dates import on_dates
 from starledger.operators.catalog import products
 from starledger.operators.readings import Run, history_rows, is_refreshed, review_row_count, take_readings
 from starledger.operators.requests import Mode
@@ -77,7 +78,7 @@ def _carry_out(workspace: Workspace, catalog_products: DataFrame, runs: Sequence
         # A restarted pass writes under the same label, so the rows of its first attempt still count.
         label = f"requests-from-{runs[0].run_seq}"
         of_these_runs = F.col("run_seq").isin([run.run_seq for run in runs])
-        on_their_dates = F.col("snapshot_date").isin([run.snapshot_date for run in runs])
+        on_their_dates = on_dates(run.snapshot_date for run in runs)
         stored = workspace.history.read().where(of_these_runs & on_their_dates).select(*HISTORY_KEY).distinct()
         workspace.history.append(history_rows(readings).join(stored, HISTORY_KEY, "left_anti"), label)
         added = workspace.history.read_written(label).where(of_these_runs)

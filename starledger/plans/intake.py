@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions.dates import on_dates
 from starledger.operators.catalog import ACCEPTED, catalog_verdicts, reconcile, star_frames
 from starledger.operators.pages import PAGE_KEY, RECENCY, capture_sizes, page_index, winning_captures
 from starledger.operators.requests import Mode, request_grid
@@ -56,7 +57,7 @@ def ingest_captures(workspace: Workspace) -> DataFrame:
     """
     captures = workspace.inputs.captures()
     # The calendar bounds this list, and it keeps the lookups to the folders of the arriving dates.
-    arriving = F.col("snapshot_date").isin([day for (day,) in captures.select("snapshot_date").distinct().collect()])
+    arriving = on_dates(day for (day,) in captures.select("snapshot_date").distinct().collect())
 
     def add_unseen(name: str, rows: DataFrame) -> DataFrame:
         table = VersionedTable(workspace.spark, workspace.path(name), rows.schema, partition_by=["snapshot_date"])

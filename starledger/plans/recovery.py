@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions.dates import date_literal, on_dates
 from starledger.operators.pages import listings
 from starledger.operators.readings import Run, history_rows, take_readings
 from starledger.operators.requests import Mode, requests_of
@@ -27,7 +28,7 @@ def resume_ratings(workspace: Workspace) -> DataFrame:
         return history.read().withColumn("added", F.lit(False))
 
     stopped = Run(Mode.RATINGS, last.snapshot_date, run_seq=last.run_seq)
-    in_stopped_run = (F.col("snapshot_date") == stopped.snapshot_date) & (F.col("run_seq") == stopped.run_seq)
+    in_stopped_run = on_dates([stopped.snapshot_date]) & (F.col("run_seq") == stopped.run_seq)
     stored = history.read().where(in_stopped_run).distinct()
     readings = take_readings(workspace.products(), workspace.inputs.captures(), [stopped], workspace.layout)
     added = history.append(history_rows(readings).join(stored, HISTORY_KEY, "left_anti"), f"run-{stopped.run_seq}")
@@ -41,7 +42,7 @@ def backfill_ratings(workspace: Workspace) -> DataFrame:
     snapshot that stays incomplete is not appended again unless late pages have changed it.
     """
     history, captures = workspace.history, workspace.inputs.captures()
-    first_date = F.lit(captures.select(F.min("snapshot_date")).first()[0]).cast("date")
+    first_date = date_literal(captures.select(F.min("snapshot_date")).first()[0])
     since_first = F.col("snapshot_date") >= first_date
 
     settled = run_histograms(history.read().where(since_first)).dropna(subset=STAR_COLUMNS).select(*DAY_KEY).distinct()

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions import parsing, urls
+from starledger.functions import dates, parsing, urls
 from starledger.functions.text import or_placeholder
 from starledger.layout import DEFAULT_LAYOUT
 from starledger.operators import catalog, pages, reviews, sheets, snapshots
@@ -70,7 +70,7 @@ def scan_captures(spark: SparkSession, data: Data) -> DataFrame:
 
 def attach_pages(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
     """Each request of a combined run with the capture that answers it; nulls where there is none."""
-    index = pages.page_index(scan_captures(spark, data).where(F.col("snapshot_date") == run_date))
+    index = pages.page_index(scan_captures(spark, data).where(dates.on_dates([run_date])))
     requests = combined_requests(spark, data, page_depth).drop("run_mode", "request_no")
     return join_per_key(requests, index.drop("snapshot_date", "attempts"), ["url"], "left")
 
@@ -188,7 +188,7 @@ def rating_snapshot(spark: SparkSession, data: Data) -> DataFrame:
 def snapshot_label(spark: SparkSession, data: Data) -> DataFrame:
     """The header of every product's sheet column for each run."""
     runs = InputTables.of(spark, data).history().select(*SNAPSHOT_KEY).distinct()
-    return runs.withColumn("label", parsing.date_label(F.col("snapshot_date")))
+    return runs.withColumn("label", dates.date_label(F.col("snapshot_date")))
 
 
 def rating_history_wide(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.analytics.captures import block_episodes
+from starledger.functions.dates import date_literal, utc_date, utc_hour
 from starledger.functions.parsing import is_blocked
 from starledger.functions.urls import host
 from starledger.operators.skew import join_per_key
@@ -31,11 +32,10 @@ class CaptureHealth(StreamJob):
         self.table = self._table(self.name, schema, _sum_per_hour)
 
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        seconds = F.unix_seconds("fetched_at")
         outcomes = arrivals.select(
             "capture_id",
             host(F.col("url")).alias("host"),
-            F.timestamp_seconds(seconds - F.pmod(seconds, 3600)).alias("hour_start"),
+            utc_hour(F.col("fetched_at")).alias("hour_start"),
             F.col("html").isNull().cast("int").alias("no_html"),
             is_blocked(F.col("html")).cast("int").alias("blocked"),
         )
@@ -77,7 +77,7 @@ class BlockEpisodes(StreamJob):
 
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
         blocked = first_seen(arrivals.where(is_blocked(F.col("html"))), ["capture_id", "url", "fetched_at"])
-        return blocked.withColumns({"host": host(F.col("url")), "utc_date": _utc_date(F.col("fetched_at"))})
+        return blocked.withColumns({"host": host(F.col("url")), "utc_date": utc_date(F.col("fetched_at"))})
 
     def write(self, changes: DataFrame, label: str) -> None:
         self.blocked.upsert(changes, once=label)
@@ -89,8 +89,8 @@ class BlockEpisodes(StreamJob):
         widened = touched.union(outdated.select("host", "first_at", "last_at"))
         stretches = _time_spans(widened, F.col("since"), F.col("until"))
         within = F.col("fetched_at").between(F.col("since"), F.col("until"))
-        first_date = stretches.select(_utc_date(F.min("since"))).first()[0]
-        recent = self.blocked.read().where(F.col("utc_date") >= first_date)
+        first_date = stretches.select(utc_date(F.min("since"))).first()[0]
+        recent = self.blocked.read().where(F.col("utc_date") >= date_literal(first_date))
         rebuilt = block_episodes(join_per_key(recent, stretches, ["host"]).where(within), self.max_gap_seconds)
 
         # An outdated episode that no rebuilt one starts with is left with null counts, which withdraws it.
@@ -102,9 +102,5 @@ class BlockEpisodes(StreamJob):
         return self.table.read().where(F.col("capture_count") >= self.min_captures)
 
 
-def _utc_date(moment: Column) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
-
-
 def _time_spans(rows: DataFrame, since: Column, until: Column) -> DataFrame:
     return rows.groupBy("host").agg(F.min(since).alias("since"), F.max(until).alias("until"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.analytics.trends import with_drop_alerts
+from starledger.functions.dates import date_literal
 from starledger.operators.snapshots import (
     DAY_KEY,
     complete_runs,
@@ -80,7 +81,7 @@ class RatingDrops(StreamJob):
         day = F.col("snapshot_date")
         self.days.upsert(last_run_per_day(changes).withColumn("month", F.trunc(day, "month")), once=label)
 
-        first, last = map(F.lit, changes.select(F.min(day), F.max(day)).first())
+        first, last = map(date_literal, changes.select(F.min(day), F.max(day)).first())
         since, until = F.date_sub(first, self.lookback_days), F.date_add(last, self.lookback_days)
         context = (
             self.days.read()

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.functions import parsing, ratings, text, urls
+from starledger.functions import dates, parsing, ratings, text, urls
 from starledger.operators.snapshots import run_snapshots
 from tests.support import DAY, rows_of, snapshot
 
@@ -57,7 +57,7 @@ def test_text_functions(spark, function):
 
 
 def test_date_labels_have_no_leading_zeros(spark):
-    labels = [parsing.date_label(F.lit(day)) for day in (date(2022, 1, 5), date(2022, 10, 10))]
+    labels = [dates.date_label(F.lit(day)) for day in (date(2022, 1, 5), date(2022, 10, 10))]
     assert tuple(spark.range(1).select(*labels).first()) == ("2022/1/5", "2022/10/10")
 
 

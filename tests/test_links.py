@@ -14,8 +14,8 @@ from starledger.queries.reviews import reviewer_rings
 from tests.support import assert_matches_sql, review, rows_of, write_tables
 
 
-@pytest.mark.parametrize("min_shared", [1, 2, 3])
-def test_overlap_search_finds_exactly_the_pairs_of_brute_force(spark, min_shared):
+@pytest.mark.parametrize(("min_shared", "crowd_size"), [(1, 4), (2, 1), (2, 20), (3, 4), (3, 18), (3, 100)])
+def test_overlap_search_finds_exactly_the_pairs_of_brute_force(spark, min_shared, crowd_size):
     random = Random(min_shared)
     rows = [(random.randrange(40), int(random.expovariate(0.2)), random.randrange(2)) for _ in range(400)]
     held = defaultdict(set)
@@ -24,14 +24,14 @@ def test_overlap_search_finds_exactly_the_pairs_of_brute_force(spark, min_shared
     shared = {(a, b): len({item for item, _ in held[a] & held[b]}) for a, b in combinations(sorted(held), 2)}
 
     holdings = spark.createDataFrame(rows, "owner int, item int, slot int")
-    found = rows_of(overlapping_pairs(holdings, min_shared, owners_per_shard=4))
+    found = rows_of(overlapping_pairs(holdings, min_shared, crowd_size))
     assert found == [(*pair, count) for pair, count in shared.items() if count >= min_shared]
 
 
 def test_an_item_that_everybody_has_makes_no_pairs(spark):
     # Pairing all holders of item -1 would make five billion rows.
     items = F.explode(F.array(F.lit(-1), F.floor(F.col("id") / 2))).alias("item")
-    holdings = spark.range(100_000).select(F.col("id").alias("owner"), items, F.lit(0).alias("slot"))
+    holdings = spark.range(100_000).select(F.col("id").alias("owner"), items)
     assert rows_of(overlapping_pairs(holdings, 2).groupBy("shared").count()) == [(2, 50_000)]
 
 

@@ -121,6 +121,10 @@ def test_a_cut_off_page_ends_its_elements_and_spares_the_next_page(ending):
     assert [page["count_hook"] for page in pages] == ["7", '"9"']
 
 
+def test_an_endless_character_reference_does_not_stop_the_batch():
+    assert read_pages([f"{COUNT}&#{'9' * 5000};!"])[0]["count_hook"] == "\N{REPLACEMENT CHARACTER}!"
+
+
 def test_empty_pages():
     assert read_pages(["", ""]) == [{"count_hook": None, "count_class": None, "blocks": []}] * 2
 
