@@ -35,9 +35,9 @@ def _table_path(text: str) -> tuple[str, str | None]:
     return name, path or None
 
 
-def _run_all_or_nothing(workspace: Workspace, snapshot_date: date, page_depth: int) -> None:
-    """Run combined mode, but write nothing except the error list unless every page can be read."""
-    errors = runs.run_strict(workspace, snapshot_date, page_depth).count()
+def _run_all_or_nothing(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth: int) -> None:
+    """Carry out a run, but write nothing except the error list unless every page can be read."""
+    errors = runs.run_strict(workspace, mode, snapshot_date, page_depth).count()
     if errors:
         raise ValueError(f"the run was not written: {errors} errors are listed in {workspace.path('run_errors')}")
 
@@ -81,7 +81,7 @@ _OPTIONS = {
 # Each command, the function of a workspace that carries it out, and the options that it passes on.
 _JOBS: dict[str, tuple[Callable[..., DataFrame | None], list[str]]] = {
     "run": (runs.run, ["mode", "snapshot_date", "page_depth"]),
-    "run-strict": (_run_all_or_nothing, ["snapshot_date", "page_depth"]),
+    "run-strict": (_run_all_or_nothing, ["mode", "snapshot_date", "page_depth"]),
     "dispatch": (dispatch.dispatch, []),
     "resume": (recovery.resume_ratings, []),
     "backfill": (recovery.backfill_ratings, []),

@@ -87,8 +87,12 @@ def history_rows(readings: DataFrame) -> DataFrame:
     return stars.select(*SNAPSHOT_KEY, "star", *count)
 
 
+def _is_critical(page: Column) -> Column:
+    return page["star"].isin(*CRITICAL_STARS) & (page["page"] <= F.col("page_depth"))
+
+
 def _critical_pages() -> Column:
-    return F.filter("pages", lambda page: page["star"].isin(*CRITICAL_STARS) & (page["page"] <= F.col("page_depth")))
+    return F.filter("pages", _is_critical)
 
 
 def is_refreshed() -> Column:
@@ -108,17 +112,21 @@ def review_row_count() -> Column:
     return F.aggregate(_critical_pages(), F.lit(0), lambda rows, page: rows + F.size(page["blocks"]))
 
 
-def reading_errors(readings: DataFrame, page_depth: int, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Everything that is wrong with the readings of a combined run: one row per page and kind of error."""
+def reading_errors(readings: DataFrame, run: Run, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Everything that is wrong with the readings of a run: one row per product, page and kind of error."""
 
     def faults(page: Column) -> Column:
-        bad_count = (page["page"] == 1) & parse_count(page["count_class"]).isNull()
-        bad_dates = F.when(page["star"].isin(*CRITICAL_STARS), unreadable_dates(page["blocks"]))
+        if run.mode == Mode.COMBINED:
+            bad_count = (page["page"] == 1) & parse_count(page["count_class"]).isNull()
+        else:
+            text = page["count_hook"]
+            bad_count = page["page"].isNull() & text.isNotNull() & parse_count(text).isNull()
+        bad_dates = F.when(_is_critical(page), unreadable_dates(page["blocks"]))
         counts = F.create_map(F.lit(BAD_COUNT), bad_count.cast("int"), F.lit(BAD_DATE), bad_dates)
         return F.struct(F.array(page["star"], page["page"]), counts)
 
     checked = readings.select("merchandise", "stem", F.map_from_entries(F.transform("pages", faults)).alias("faults"))
-    needed = with_requests(checked, requests_read_by(Mode.COMBINED, page_depth), layout)
+    needed = with_requests(checked, requests_read_by(run.mode, run.page_depth), layout)
     found = F.coalesce(F.try_element_at("faults", F.array("star", "page")), F.create_map(F.lit(NO_CAPTURE), F.lit(1)))
     errors = needed.select("merchandise", "star", "page", "url", F.explode(found).alias("error", "occurrences"))
     return errors.where(F.col("occurrences") > 0).select(

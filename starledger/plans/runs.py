@@ -57,18 +57,38 @@ def run_combined(workspace: Workspace, snapshot_date: date, page_depth: int) ->
     """
     this_run = Run(Mode.COMBINED, snapshot_date, page_depth, next_run_seq(workspace.history.read()))
     catalog = workspace.inputs.filled_catalog()
+    quarantine_catalog(workspace, catalog)
     readings = materialize(_read_pages(workspace, catalog, this_run))
-    return _write_combined(workspace, catalog, readings, this_run)
+    # Replacing reviews can be repeated and appending cannot, so the append comes last: a run that
+    # stops between the two starts again under the same run_seq.
+    refresh_reviews(workspace, readings.where(is_refreshed()))
+    snapshots = _append_snapshots(workspace, readings, this_run)
 
+    stored = workspace.reviews.read().groupBy("merchandise")
+    review_counts = stored.agg(F.count("*").alias("review_count"), F.max("review_date").alias("latest_review_date"))
+    return (
+        snapshots.select("merchandise", *STAR_COLUMNS, "total", F.col("average_float").alias("average"))
+        .join(readings.select("merchandise", is_refreshed().alias("refreshed")), "merchandise")
+        .join(review_counts, "merchandise", "left")
+        .fillna({"review_count": 0})
+    )
 
-def run_strict(workspace: Workspace, snapshot_date: date, page_depth: int) -> DataFrame:
-    """Run combined mode all or nothing. The errors go to ``run_errors``; if there are any, nothing else is written."""
-    this_run = Run(Mode.COMBINED, snapshot_date, page_depth, next_run_seq(workspace.history.read()))
+
+def run_strict(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth: int | None = None) -> DataFrame:
+    """Carry out a run all or nothing, and return its errors: missing pages, and unreadable counts and dates.
+
+    The errors go to ``run_errors``. If there are any, nothing else is written.
+    """
+    this_run = Run(mode, snapshot_date, page_depth, next_run_seq(workspace.history.read()))
     catalog = workspace.inputs.filled_catalog()
     readings = materialize(_read_pages(workspace, catalog, this_run))
-    errors = workspace.publish("run_errors", reading_errors(readings, page_depth, workspace.layout))
+    errors = workspace.publish("run_errors", reading_errors(readings, this_run, workspace.layout))
     if errors.isEmpty():
-        _write_combined(workspace, catalog, readings, this_run)
+        quarantine_catalog(workspace, catalog)
+        if mode != Mode.RATINGS:
+            refresh_reviews(workspace, readings.where(is_refreshed()))
+        if mode != Mode.REVIEWS:
+            _append_snapshots(workspace, readings, this_run)
     return errors
 
 
@@ -88,20 +108,3 @@ def _read_pages(workspace: Workspace, catalog: DataFrame, this_run: Run) -> Data
 
 def _append_snapshots(workspace: Workspace, readings: DataFrame, this_run: Run) -> DataFrame:
     return run_snapshots(workspace.history.append(history_rows(readings), f"run-{this_run.run_seq}"))
-
-
-def _write_combined(workspace: Workspace, catalog: DataFrame, readings: DataFrame, this_run: Run) -> DataFrame:
-    quarantine_catalog(workspace, catalog)
-    # Replacing reviews can be repeated and appending cannot, so the append comes last: a run that
-    # stops between the two starts again under the same run_seq.
-    refresh_reviews(workspace, readings.where(is_refreshed()))
-    snapshots = _append_snapshots(workspace, readings, this_run)
-
-    stored = workspace.reviews.read().groupBy("merchandise")
-    review_counts = stored.agg(F.count("*").alias("review_count"), F.max("review_date").alias("latest_review_date"))
-    return (
-        snapshots.select("merchandise", *STAR_COLUMNS, "total", F.col("average_float").alias("average"))
-        .join(readings.select("merchandise", is_refreshed().alias("refreshed")), "merchandise")
-        .join(review_counts, "merchandise", "left")
-        .fillna({"review_count": 0})
-    )

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.operators.requests import Mode
 from starledger.plans import archive, dispatch, exports, intake, recovery, runs
 from starledger.plans.workspace import Workspace
 from starledger.queries import RUN_DATE
@@ -60,7 +61,7 @@ def combined_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE, pag
 
 def strict_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
     """Combined mode, all or nothing: the errors that kept it from writing, or no rows if it wrote."""
-    return runs.run_strict(Workspace.trial(spark, data), run_date, page_depth)
+    return runs.run_strict(Workspace.trial(spark, data), Mode.COMBINED, run_date, page_depth)
 
 
 def run_dispatch(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,8 +8,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._location = self._make_path(self.path)
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._commons = spark._jvm.org.apache.commons
+        self._location = self._hadoop.fs.Path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -22,11 +23,15 @@ class Folder:
         """The names of the entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._location)]
+        # A stream's table has thousands of entries, so they come over from the JVM as one text.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
+        one_by_one = self._commons.collections4.iterators.ArrayIterator(paths)
+        listing = self._commons.lang3.StringUtils.join(one_by_one, "\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def touch(self, name: str) -> None:
         """Create an empty file; fails if it exists."""
-        self._system.create(self._make_path(self._location, name), False).close()
+        self._system.create(self._hadoop.fs.Path(self._location, name), False).close()
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""

@@ -31,7 +31,7 @@ def test_runs_build_on_each_other_and_can_be_undone(command, workspace, capsys):
     ("text", "complaint"),
     [
         ("run --mode 1 --date 2024-03-07 --depth 6", "page depth"),
-        ("run-strict --date 2024-03-07 --depth 2", "3 errors"),
+        ("run-strict --mode 2 --date 2024-03-07 --depth 2", "3 errors"),
     ],
 )
 def test_refusals_give_a_message_and_an_exit_code(command, capsys, text, complaint):

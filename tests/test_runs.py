@@ -99,16 +99,30 @@ def test_a_restarted_combined_run_doubles_nothing(one_product, stopped_at):
 
 
 def test_strict_run_writes_all_or_nothing(one_product):
-    errors = run_strict(one_product, DAY, 3)
+    errors = run_strict(one_product, Mode.COMBINED, DAY, 3)
     assert rows_of(errors, "star", "page", "error") == [(star, 3, "no_capture") for star in (1, 2, 3)]
     assert rows_of(published(one_product, "run_errors")) == rows_of(errors)
     assert one_product.history.commits() == one_product.reviews.commits() == []
 
-    assert run_strict(one_product, DAY, 2).isEmpty()
+    assert run_strict(one_product, Mode.COMBINED, DAY, 2).isEmpty()
     assert rows_of(one_product.history.read()) == snapshot("A", DAY, 1, [10, 20, 30, 40, 50])
     assert rows_of(one_product.reviews.read(), "customer") == [("Ann",), ("Ann",)]
 
 
+def test_strict_run_minds_only_what_its_mode_reads(make_workspace, tmp_path):
+    captures = rating_captures("A", [1, None, "1.2K", 4]) + review_captures("A", block(when=None), block(when="soon"))
+    workspace = make_workspace(product_catalog=[listed("A")], captures=captures)
+
+    def errors(mode):
+        return rows_of(run_strict(workspace, mode, DAY, 1), "star", "page", "error", "occurrences")
+
+    assert errors(Mode.RATINGS) == [(3, None, "bad_count", 1), (5, None, "no_capture", 1)]
+    assert errors(Mode.REVIEWS) == [(1, 1, "bad_date", 2)]
+    write_tables(tmp_path / "input", captures=rating_captures("A", [1, None, 3, 4, 5]))
+    assert errors(Mode.RATINGS) == []
+    assert (len(workspace.history.commits()), workspace.reviews.commits()) == (1, [])
+
+
 @pytest.mark.parametrize(("mode", "page_depth"), [(1, 0), (1, 6), (2, None), (3, 1)])
 def test_bad_parameters_are_refused_before_any_write(one_product, tmp_path, mode, page_depth):
     with pytest.raises(ValueError):
