@@ -30,6 +30,6 @@ def nearest_in_block(block: pa.Table, count: int) -> pa.Table:
     kept = min(count, size)
     own = np.repeat(np.arange(size), kept)
     other = np.argpartition(products, -kept, axis=1)[:, -kept:].ravel()
-    names, similarity = block["merchandise"], products[own, other]
+    names, similarity = block["merchandise"].cast(pa.string()), products[own, other]
     matches = pa.table({"merchandise": names.take(own), "neighbour": names.take(other), "similarity": similarity})
     return matches.filter(similarity > 0)

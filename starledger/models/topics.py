@@ -61,6 +61,7 @@ def _co_usage(mentions: DataFrame, vocabulary: list[str]) -> np.ndarray:
     numbers = mentions.sparkSession.createDataFrame(pa.table({"word": vocabulary, "number": range(size)}))
     products = (
         mentions.join(F.broadcast(numbers), "word")
+        .repartition("merchandise")
         .groupBy("merchandise")
         .agg(F.collect_list(F.struct("number", "mentions")).alias("counts"))
     )

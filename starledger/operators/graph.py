@@ -29,19 +29,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = (F.col(name) for name in edges.columns)
     downhill = F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")
-    links = materialize(_contract(edges.where(one != other).select(*downhill).distinct()))
+    links = materialize(_merge_locally(edges.where(one != other).select(*downhill).distinct()))
     while not _are_stars(links):
-        links = materialize(_contract(_small_star(_large_star(links))))
+        links = materialize(_merge_locally(_small_star(_large_star(links))))
 
     sizes = links.groupBy("lower").agg((F.count("*") + 1).alias("size"))
     members = join_per_key(links, sizes, ["lower"]).unionByName(sizes.withColumn("node", F.col("lower")))
     return members.withColumnRenamed("lower", "component")
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _merge_locally(links: DataFrame) -> DataFrame:
     """Turn the links within each Arrow batch into stars. That needs no shuffle, and saves whole passes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = pa.concat_arrays(batch.columns).unique().sort()
             one, other = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
@@ -53,7 +53,7 @@ def _contract(links: DataFrame) -> DataFrame:
             stars = pa.record_batch([nodes, nodes.take(least)], names=batch.column_names)
             yield stars.filter(least != np.arange(len(nodes)))
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(merge, links.schema)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,21 +65,19 @@ def import_wide_table(wide: DataFrame) -> DataFrame:
     position, which also gives the ``run_seq``, because a rerun repeats its date's header.
     """
     names = [name if name in ("merchandise", "line") else f"_{no}" for no, name in enumerate(wide.columns, 1)]
-    header_dates = F.transform(F.lit(wide.columns), parse_header_date)
-
-    def as_text(name: str, data_type: str) -> Column:
-        cell = F.col(name)
-        if data_type in ("double", "float"):
-            return F.coalesce(F.when(cell % 1 == 0, cell.try_cast("bigint").cast("string")), cell.cast("string"))
-        return cell.cast("string")
-
-    cells = F.array(*(as_text(name, data_type) for name, (_, data_type) in zip(names, wide.dtypes)))
     stars = wide.toDF(*names).withColumn("star", F.col("line").try_cast("int")).where(F.col("star").isin(*STARS))
-    columns = stars.select("merchandise", "star", F.posexplode(cells).alias("offset", "cell"))
-    dates = wide.sparkSession.range(1).select(header_dates).scalar()
-    return _cells_to_history(
-        columns.withColumns({"snapshot_date": F.get(dates, F.col("offset")), "run_seq": F.col("offset") + 1})
+    texts = F.array(*(F.col(name).cast("string") for name in names))
+    cells = stars.select("merchandise", "star", F.posexplode(texts).alias("offset", "cell"))
+
+    # One row per column of the schema, so its size does not depend on the data.
+    described = {"offset": range(len(names)), "header": wide.columns, "type": [kind for _, kind in wide.dtypes]}
+    columns = wide.sparkSession.createDataFrame(pa.table(described)).withColumns(
+        {"snapshot_date": parse_header_date(F.col("header")), "run_seq": F.col("offset") + 1}
     )
+    number = F.when(F.col("type").isin("double", "float"), F.col("cell").try_cast("double"))
+    whole_number = F.when(number == F.rint(number), number.try_cast("bigint").cast("string"))
+    dated = cells.join(F.broadcast(columns), "offset")
+    return _cells_to_history(dated.withColumn("cell", F.coalesce(whole_number, "cell")))
 
 
 def _cells_to_history(cells: DataFrame) -> DataFrame:
@@ -130,7 +129,9 @@ def rating_sheets(products: DataFrame, history: DataFrame) -> DataFrame:
     entries = days.select("merchandise", day.alias("day")).unionByName(
         products.select("merchandise"), allowMissingColumns=True
     )
-    return entries.groupBy("merchandise").agg(F.sort_array(F.collect_list("day")).alias("days"))
+    # Lists do not shrink by being started before the shuffle, so the plain rows are shuffled instead.
+    by_name = entries.repartition("merchandise").groupBy("merchandise")
+    return by_name.agg(F.sort_array(F.collect_list("day")).alias("days"))
 
 
 def sheet_lines(sheets: DataFrame) -> DataFrame:

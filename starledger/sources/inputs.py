@@ -93,6 +93,8 @@ class InputTables:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that appear under its path."""
         path = self._paths[name]
+        if not isinstance(path, str):
+            raise ValueError(f"{name} can be streamed only from a path")
         if Folder(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
