@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from starledger.operators.skew import join_per_key
 from starledger.sources.scratch import materialize
 
+LINKS_PER_TASK = 500_000
+
 
 def link_to_least(members: DataFrame) -> DataFrame:
     """Edges that connect all ``node`` values sharing a ``key``: each to the key's least node, not to each other."""
@@ -19,8 +21,16 @@ def link_to_least(members: DataFrame) -> DataFrame:
     return join_per_key(members, shared, ["key"]).select("node", "least")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every node that has an edge with ``component``, its component's least node, and ``size``.
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Label every node that has an edge with ``component``, its component's least node, and ``size``."""
+    links = component_stars(edges, links_per_task)
+    sizes = links.groupBy("lower").agg((F.count("*") + 1).alias("size"))
+    members = join_per_key(links, sizes, ["lower"]).unionByName(sizes.withColumn("node", F.col("lower")))
+    return members.withColumnRenamed("lower", "component")
+
+
+def component_stars(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """A link from every ``node`` to the least node of its component, ``lower``, which itself has none.
 
     ``edges`` has two columns of one type. This is the large-star/small-star alternation of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014): the number of edges never grows,
@@ -29,28 +39,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = (F.col(name) for name in edges.columns)
     downhill = F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")
-    links = materialize(_merge_locally(edges.where(one != other).select(*downhill).distinct()))
-    while not _are_stars(links):
-        links = materialize(_merge_locally(_small_star(_large_star(links))))
-
-    sizes = links.groupBy("lower").agg((F.count("*") + 1).alias("size"))
-    members = join_per_key(links, sizes, ["lower"]).unionByName(sizes.withColumn("node", F.col("lower")))
-    return members.withColumnRenamed("lower", "component")
+    links = pending = materialize(edges.where(one != other).select(*downhill))
+    while True:
+        tasks = links.count() // links_per_task + 1
+        links = materialize(_merge_locally(pending.coalesce(tasks), links_per_task))
+        if _are_stars(links):
+            return links
+        pending = _small_star(_large_star(links))
 
 
-def _merge_locally(links: DataFrame) -> DataFrame:
-    """Turn the links within each Arrow batch into stars. That needs no shuffle, and saves whole passes."""
+def _merge_locally(links: DataFrame, size: int) -> DataFrame:
+    """Turn each run of about ``size`` links into stars. That needs no shuffle, and saves whole passes."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = pa.concat_arrays(batch.columns).unique().sort()
-            one, other = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
+        for first in batches:
+            run, held = [first], len(first)
+            while held < size and (following := next(batches, None)) is not None:
+                run.append(following)
+                held += len(following)
+            ends = pa.Table.from_batches(run).columns
+            nodes = pa.chunked_array(ends[0].chunks + ends[1].chunks).unique().sort()
+            one, other = (pc.index_in(column, nodes).to_numpy() for column in ends)
             least = np.arange(len(nodes))
             while (least[one] != least[other]).any():
                 np.minimum.at(least, np.maximum(least[one], least[other]), np.minimum(least[one], least[other]))
                 while (least[least] != least).any():
                     least = least[least]
-            stars = pa.record_batch([nodes, nodes.take(least)], names=batch.column_names)
+            stars = pa.record_batch([nodes, nodes.take(least)], names=first.column_names)
             yield stars.filter(least != np.arange(len(nodes)))
 
     return links.mapInArrow(merge, links.schema)
