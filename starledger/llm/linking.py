@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,67 +26,70 @@ TileSolver = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 _SCOUTS = 8
 
 
-def link_within_groups(members: DataFrame, solve: TileSolver, block_weight: int) -> DataFrame:
+def link_within_groups(members: DataFrame, payloads: DataFrame, solve: TileSolver, block_weight: int) -> DataFrame:
     """Edges (node, label) that connect the same nodes as all passing pairs within a group would.
 
-    ``members`` has the columns group, node, weight and payload. A block weighs about ``block_weight``.
+    ``members`` has the columns group, node and weight, and finds its ``payload`` by the other columns of
+    ``payloads``, unless it is alone in its group. A block weighs about ``block_weight``.
     """
-    members = materialize(members)
-    node, label = F.col("node"), F.col("label")
+    node, label, home, blocks = F.col("node"), F.col("label"), F.col("home"), F.col("blocks")
 
     def blocks_for(weight: Column) -> Column:
-        return F.ceil(weight / block_weight).cast("int")
+        return F.ceil(weight / block_weight)
 
-    def up_to(count: Column | str) -> Column:
-        return F.sequence(F.lit(0), (F.col(count) if isinstance(count, str) else count) - 1)
+    def dealt_to(count: Column) -> Column:
+        return F.pmod(F.hash(node), count)
 
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), blocks_for(F.sum("weight")).alias("blocks"))
-    visits = F.when(F.col("scout"), up_to("blocks")).otherwise(F.array(F.pmod(F.hash(node), "blocks")))
+    visits = F.when(F.col("scout"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))
     dealt = (
-        join_per_key(members, sizes, ["group"])
-        .withColumn("scout", (F.col("blocks") > 1) & (F.pmod(F.xxhash64(node), "size") < _SCOUTS))
+        join_per_key(members, sizes.where(F.col("size") > 1), ["group"])
+        .join(payloads, [name for name in payloads.columns if name != "payload"])
+        .withColumns({"scout": (blocks > 1) & (F.pmod(F.xxhash64(node), "size") < _SCOUTS), "home": dealt_to(blocks)})
         .withColumns({"tile": F.explode(visits), "label": node})
     )
-    first = materialize(_solve_tiles(dealt, solve))
-    edges = first.select("node", "label")
-
-    split = first.where(F.col("blocks") > 1)
-    if not split.isEmpty():
-        labels = split.groupBy("group", "node").agg(F.min(label).alias("label"))
-        labelled = materialize(members.join(labels, ["group", "node"]))
-        components = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-        layouts = components.groupBy("group").agg(
-            F.max(F.struct("weight", "label"))["label"].alias("core"),
-            blocks_for(F.max("weight")).alias("core_blocks"),
-            blocks_for(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
-        )
-        in_core, strays, home = label == F.col("core"), F.col("stray_blocks"), F.col("home")
-        own_block = F.when(in_core, strays + F.pmod(F.hash(node), "core_blocks")).otherwise(F.pmod(F.hash(node), strays))
-        paired = (
-            join_per_key(labelled, layouts.where(strays > 0), ["group"])
-            .withColumns({"home": own_block, "blocks": strays + F.col("core_blocks"), "scout": in_core})
-            .withColumn("away", F.explode(F.array_remove(up_to(F.when(in_core, strays).otherwise(F.col("blocks"))), home)))
-            .withColumn("tile", F.least(home, "away").cast("long") * F.col("blocks") + F.greatest(home, "away"))
-        )
-        edges = edges.union(_solve_tiles(paired, solve).select("node", "label"))
-    return edges.where(node != label)
-
-
-def _solve_tiles(dealt: DataFrame, solve: TileSolver) -> DataFrame:
-    """Give the connected members of each tile one label. Scouts come first, so that theirs is the one that spreads."""
-    member = F.struct((~F.col("scout")).alias("follows"), "label", "node", "payload")
-    keys = ["group", "blocks", "tile"]
-    tiles = dealt.repartition(*keys).groupBy(*keys).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    first = materialize(_solve_tiles(dealt, solve, goes_on=(blocks > 1) & (F.col("tile") == home)))
+    edges, split = first.select(node, label), first.where(F.col("payload").isNotNull())
+    if split.isEmpty():
+        return edges
+
+    components = split.groupBy("group", label).agg(F.sum("weight").alias("weight"))
+    layouts = components.groupBy("group").agg(
+        F.max(F.struct("weight", label))["label"].alias("core"),
+        blocks_for(F.max("weight")).alias("core_blocks"),
+        blocks_for(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
+    )
+    in_core, strays, cores = label == F.col("core"), F.col("stray_blocks"), F.col("core_blocks")
+    own_block = F.when(in_core, strays + dealt_to(cores)).otherwise(dealt_to(strays))
+    to_meet = F.array_remove(F.sequence(F.lit(0), F.when(in_core, strays).otherwise(blocks) - 1), home)
+    paired = (
+        join_per_key(split, layouts.where(strays > 0), ["group"])
+        .withColumns({"home": own_block, "blocks": strays + cores, "scout": in_core})
+        .withColumn("away", F.explode(to_meet))
+        .withColumn("tile", F.least(home, "away") * blocks + F.greatest(home, "away"))
+    )
+    return edges.union(_solve_tiles(paired, solve, goes_on=F.lit(False)).select(node, label))
+
+
+def _solve_tiles(dealt: DataFrame, solve: TileSolver, goes_on: Column) -> DataFrame:
+    """Give the connected members of each tile one label, and keep the payloads of those that go on.
+
+    Scouts come first in a tile, so that theirs is the label that spreads.
+    """
+    member = F.struct((~F.col("scout")).alias("follows"), "label", "node", goes_on.alias("goes_on"), "weight", "payload")
+    tiles = dealt.repartition("group", "tile").groupBy("group", "tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             offsets = offsets_of(batch["members"].value_lengths().to_numpy())
-            _, labels, nodes, payloads = batch["members"].flatten().flatten()
+            _, labels, nodes, going_on, weights, payloads = batch["members"].flatten().flatten()
             known = np.union1d(run_starts(labels.to_numpy()), offsets)
-            roots, tile = solve(payloads, offsets, known[owners_of(known)]), owners_of(offsets)
-            yield batch["group"].take(tile), batch["blocks"].take(tile), nodes, labels.take(roots)
+            roots = solve(payloads, offsets, known[owners_of(known)])
+            kept = pc.if_else(going_on, payloads, None)
+            yield batch["group"].take(owners_of(offsets)), nodes, labels.take(roots), weights, kept
 
-    return map_batches(tiles, run, "group long, blocks int, node long, label long")
+    payload_type = dict(dealt.dtypes)["payload"]
+    return map_batches(tiles, run, f"group long, node long, label long, weight long, payload {payload_type}")
 
 
 def connect(offsets: np.ndarray, roots: np.ndarray, linked: PairTest) -> np.ndarray:

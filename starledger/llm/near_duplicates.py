@@ -31,7 +31,7 @@ from starledger.llm.columns import doc_key, whole_row
 from starledger.llm.hash_filter import HashFilter
 from starledger.llm.linking import connect, link_within_groups
 from starledger.llm.words import Words, chain, mix
-from starledger.operators.graph import connected_components
+from starledger.operators.graph import component_stars
 from starledger.operators.skew import join_per_key, top_per_group
 from starledger.sources.scratch import materialize
 
@@ -90,10 +90,11 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     precedence = F.struct(F.col("doc_key.doc_id").isNull().alias("unnamed"), "doc_key")
     sets = materialize(worded.groupBy("set_hash").agg(F.min("serial").alias("node"), F.min(precedence).alias("first")))
     nodes = worded.withColumnRenamed("serial", "node").join(sets, "node", "left_semi")
-    clusters = materialize(_sketch_clusters(nodes, similarity).join(nodes.select("node", "doc_key", "n_shingles"), "node"))
-    components = connected_components(_confirmed_links(docs, clusters, similarity)).select("node", "component")
+    described = worded.select(F.col("serial").alias("node"), "doc_key", "n_shingles")
+    clusters = materialize(_sketch_clusters(nodes, similarity).join(described, "node"))
+    stars = component_stars(_confirmed_links(docs, clusters, similarity))
 
-    grouped = materialize(sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    grouped = sets.join(stars, "node", "left").withColumn("component", F.coalesce("lower", "node"))
     winners = grouped.groupBy("component").agg(F.min("first")["doc_key"].alias("winner"))
     verdicts = join_per_key(grouped, winners, ["component"]).select("set_hash", "winner")
     winner = F.coalesce("winner", "doc_key")
@@ -145,17 +146,15 @@ def sign(texts: pa.Array, similarity: Similarity) -> Columns:
 
 def _sketch_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``group`` of each node that shares a band with another whose sketch is close."""
-    buckets = nodes.select("node", F.explode("bands").alias("group"))
-    shared = buckets.groupBy("group").count().where(F.col("count") > 1).select("group")
-    sketches = nodes.select("node", F.lit(1).alias("weight"), F.col("sketch").alias("payload"))
-    members = join_per_key(buckets, shared, ["group"]).join(sketches, "node")
+    buckets = nodes.select("node", F.lit(1).alias("weight"), F.explode("bands").alias("group"))
+    sketches = nodes.select("node", F.col("sketch").alias("payload"))
 
     def solve(payloads: pa.Array, offsets: np.ndarray, roots: np.ndarray) -> np.ndarray:
         bitmaps, most = from_binary(payloads, np.uint64)[1].reshape(len(payloads), -1), similarity.max_odd_bits
         return connect(offsets, roots, lambda one, other: np.bitwise_count(bitmaps[one] ^ bitmaps[other]).sum(1) <= most)
 
-    links = link_within_groups(members, solve, similarity.block_members)
-    return connected_components(links).select("node", F.col("component").alias("group"))
+    stars = component_stars(link_within_groups(buckets, sketches, solve, similarity.block_members))
+    return stars.select(F.explode(F.array("node", "lower")), "lower").toDF("node", "group").distinct()
 
 
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: Similarity) -> DataFrame:
@@ -171,10 +170,9 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: Similarit
         return np.concatenate([at + _confirm(payloads[at:end], roots[at:end] - at, similarity) for at, end in tiles])
 
     candidates = map_batches(texts.withColumn("key_hash", F.xxhash64("doc_key")), narrow, texts.schema)
-    weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_MEMBER))
-    members = candidates.dropDuplicates(["doc_key"]).join(clusters, "doc_key")
-    members = members.select("group", "node", weight.alias("weight"), F.col("text").alias("payload"))
-    return link_within_groups(members, solve, similarity.block_members * _SHINGLES_PER_MEMBER)
+    members = clusters.withColumn("weight", F.greatest("n_shingles", F.lit(_SHINGLES_PER_MEMBER)))
+    payloads = candidates.dropDuplicates(["doc_key"]).withColumnRenamed("text", "payload")
+    return link_within_groups(members, payloads, solve, similarity.block_members * _SHINGLES_PER_MEMBER)
 
 
 def _confirm(texts: pa.Array, roots: np.ndarray, similarity: Similarity) -> np.ndarray:
