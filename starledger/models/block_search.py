@@ -1,11 +1,24 @@
-"""The in-task step of the neighbour search: the best matches within one block of sparse vectors."""
+"""The in-task steps of the neighbour search: signing sparse vectors, and the best matches within one block."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 _COLUMNS_PER_STEP = 4096
 
 
+def hyperplane_signatures(vectors: pa.RecordBatch, table: int, bits: int) -> pa.RecordBatch:
+    """Each row's sides of a table's random hyperplanes, as one number. A plane weighs a word +1 or -1, by its hash."""
+    words, weights = (vectors[name].flatten().to_numpy() for name in ("words", "weights"))
+    starts = np.r_[0, np.cumsum(vectors["words"].value_lengths().to_numpy())[:-1]]
+    sides, half = pd.util.hash_array(words + table), np.add.reduceat(weights, starts) / 2
+    signatures = np.zeros(len(vectors), np.int64)
+    for bit in range(bits):
+        signatures = 2 * signatures + (np.add.reduceat(weights * (sides >> bit & 1), starts) > half)
+    tables = np.full(len(vectors), table)
+    return pa.record_batch({"merchandise": vectors["merchandise"], "table": tables, "signature": signatures})
+
+
 def nearest_in_block(block: pa.Table, count: int) -> pa.Table:
     """For each row's ``merchandise``, the ``count`` others with the greatest positive dot product.
 

@@ -1,5 +1,8 @@
 """Products whose critical reviews complain about the same things."""
 
+import math
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -7,85 +10,85 @@ from pyspark.sql import functions as F
 
 from starledger.analytics.complaints import word_weights
 from starledger.models import block_search
-from starledger.models.block_search import nearest_in_block
-from starledger.operators.skew import join_per_key, top_per_group
+from starledger.models.block_search import hyperplane_signatures, nearest_in_block
+from starledger.operators.skew import join_per_key, rows_before, top_per_group
 from starledger.schemas import REVIEW_PLACE
 from starledger.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(block_search)
 
 _PAIR = ["merchandise", "neighbour"]
-_COMMON_ANCHOR = 0
+# Signatures have more bits than it takes to number the blocks, because vectors crowd on one side of a plane.
+_SPARE_BITS = 8
 
 
 def similar_products(
-    reviews: DataFrame, count: int = 5, anchor_words: int = 8, block_size: int = 1024, vector_words: int = 1000
+    reviews: DataFrame, count: int = 5, block_size: int = 1024, tables_per_halving: int = 2, min_gain: float = 0.005
 ) -> DataFrame:
     """For each product, up to ``count`` others with the most similar tf-idf word vectors, and the true cosine.
 
-    The search is approximate, and its work is linear in the number of products. Similar vectors
-    nearly always share one of their strongest words, so a product is compared within the groups of
-    its ``anchor_words`` strongest ones, and within one common group in case those are tiny. A group
-    of more than ``block_size`` products is dealt into blocks of that size, differently for every
-    word, and only each product's best matches leave a block. Up to ``block_size`` products, the
-    search is therefore exact.
+    Whole vectors are compared within blocks of ``block_size``. A table sorts the products by their sides
+    of some random hyperplanes and cuts that order into blocks, so similar ones tend to share a block. Each
+    halving that the products need to fit a block can part two neighbours, and so adds more tables. Then
+    neighbours of neighbours are compared, until a pass raises the mean similarity by less than ``min_gain``.
     """
-    weights = word_weights(reviews.select(*REVIEW_PLACE, "comment").distinct())
-    vectors = materialize(_unit_vectors(weights, vector_words))
-
-    anchors = F.array_append(F.slice("words", 1, anchor_words), _COMMON_ANCHOR)
-    members = vectors.select("*", F.explode(anchors).alias("anchor"))
-    groups = members.groupBy("anchor").count().where(F.col("count") > 1)
-    block = F.pmod(F.xxhash64("anchor", "merchandise"), F.ceil(F.col("count") / block_size))
-    blocks = join_per_key(members, groups, ["anchor"]).select(
-        "anchor", block.alias("block"), "merchandise", "words", "weights"
-    )
-
-    def search(table: pa.Table) -> pa.Table:
-        return nearest_in_block(table, count)
-
-    matches = blocks.groupBy("anchor", "block").applyInArrow(
-        search, "merchandise string, neighbour string, similarity double"
-    )
-    pairs = matches.groupBy(*_PAIR).agg(F.max("similarity").alias("similarity"))
-    if not vectors.where("is_cut").isEmpty():
-        pairs = _with_whole_vectors(materialize(pairs), vectors, weights)
-    best = top_per_group(pairs, ["merchandise"], [F.desc("similarity"), "neighbour"], count)
+    vectors = materialize(_unit_vectors(word_weights(reviews.select(*REVIEW_PLACE, "comment").distinct())))
+    products = vectors.count()
+    halvings = math.ceil(math.log2(max(products / block_size, 1)))
+    blocks = _signature_blocks(vectors, 1 + tables_per_halving * halvings, halvings + _SPARE_BITS, block_size)
+    best = _keep_best(_search(blocks, vectors, count), count)
+
+    before, reached = 0.0, _summed_similarity(best)
+    while halvings and reached - before > min_gain * count * products:
+        circles = _circle_blocks(best, count, math.ceil(products * (2 * count + 1) / block_size))
+        best = _keep_best(_search(circles, vectors, count).unionByName(best.drop("place")), count)
+        before, reached = reached, _summed_similarity(best)
     return best.select("merchandise", "place", "neighbour", F.least("similarity", F.lit(1.0)).alias("similarity"))
 
 
-def _unit_vectors(weights: DataFrame, vector_words: int) -> DataFrame:
-    """One row per product with its strongest shared ``words`` and their ``weights``, scaled by the whole vector.
-
-    A row holds at most ``vector_words`` words; ``is_cut`` marks the products that have more.
-    """
-    is_shared = F.col("products") > 1
-    norms = weights.groupBy("merchandise").agg(
-        F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("norm"),
-        (F.count_if(is_shared) > vector_words).alias("is_cut"),
-    )
-    strongest = top_per_group(weights.where(is_shared), ["merchandise"], [F.desc("score"), "word"], vector_words)
-    entry = F.struct("place", F.xxhash64("word").alias("word"), "score")
-    entries = strongest.groupBy("merchandise").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return entries.join(norms, "merchandise").select(
+def _unit_vectors(weights: DataFrame) -> DataFrame:
+    """One row per product with all ``words`` that it shares with another, and their normalised ``weights``."""
+    entry = F.when(F.col("products") > 1, F.struct(F.xxhash64("word").alias("word"), "score"))
+    by_product = weights.repartition("merchandise").groupBy("merchandise")
+    entries = by_product.agg(F.collect_list(entry).alias("entries"), F.sqrt(F.sum(F.pow("score", 2))).alias("norm"))
+    return entries.where(F.size("entries") > 0).select(
         "merchandise",
-        "norm",
-        "is_cut",
         F.col("entries.word").alias("words"),
         F.transform("entries.score", lambda score: score / F.col("norm")).alias("weights"),
     )
 
 
-def _with_whole_vectors(pairs: DataFrame, vectors: DataFrame, weights: DataFrame) -> DataFrame:
-    """Compute the cosine again, word by word, for the pairs in which a vector did not fit its row."""
-    own = vectors.select("merchandise", "norm", "is_cut")
-    other = own.toDF("neighbour", "other_norm", "other_cut")
-    flagged = join_per_key(pairs.join(own, "merchandise"), other, ["neighbour"])
-    is_partial = F.col("is_cut") | F.col("other_cut")
+def _signature_blocks(vectors: DataFrame, tables: int, bits: int, block_size: int) -> DataFrame:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (hyperplane_signatures(batch, table, bits) for batch in filter(len, batches) for table in range(tables))
+
+    signed = materialize(vectors.mapInArrow(sign, "merchandise string, table bigint, signature bigint"))
+    # Products with one signature are cut into 16 bands by name, so that a mass of equal vectors is no hot key.
+    band = F.col("signature") * 16 + F.pmod(F.xxhash64("table", "merchandise"), F.lit(16))
+    ranked = rows_before(signed.withColumn("count", F.lit(1)), ["table"], band, ["merchandise"])
+    return ranked.select("merchandise", (F.floor(F.col("rows_before") / block_size) * tables + F.col("table")).alias("block"))
+
+
+def _circle_blocks(best: DataFrame, count: int, blocks: int) -> DataFrame:
+    """Blocks that each hold some products with their best matches and the closest of those who chose them."""
+    choosers = top_per_group(best, ["neighbour"], [F.desc("similarity"), "merchandise"], count)
+    circles = best.select(*_PAIR).union(choosers.select(*_PAIR[::-1]))
+    block = F.pmod(F.xxhash64("merchandise"), F.lit(blocks)).alias("block")
+    return circles.select(block, F.explode(F.array(*_PAIR)).alias("member")).toDF("block", "merchandise").distinct()
+
+
+def _search(blocks: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    def search(table: pa.Table) -> pa.Table:
+        return nearest_in_block(table, count)
+
+    members = join_per_key(blocks, vectors, ["merchandise"])
+    return members.groupBy("block").applyInArrow(search, "merchandise string, neighbour string, similarity double")
+
+
+def _keep_best(matches: DataFrame, count: int) -> DataFrame:
+    pairs = matches.groupBy(*_PAIR).agg(F.max("similarity").alias("similarity"))
+    return materialize(top_per_group(pairs, ["merchandise"], [F.desc("similarity"), "neighbour"], count))
+
 
-    scores = weights.select("merchandise", "word", "score")
-    terms = join_per_key(scores, flagged.where(is_partial), ["merchandise"])
-    terms = join_per_key(terms, scores.toDF("neighbour", "word", "other_score"), ["neighbour", "word"])
-    product = F.col("score") * F.col("other_score") / (F.col("norm") * F.col("other_norm"))
-    recomputed = terms.groupBy(*_PAIR).agg(F.sum(product).alias("similarity"))
-    return flagged.where(~is_partial).select(*recomputed.columns).union(recomputed)
+def _summed_similarity(best: DataFrame) -> float:
+    return best.agg(F.sum("similarity")).first()[0] or 0.0
