@@ -1,122 +1,91 @@
 """Discovering the recurring themes of critical reviews."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starledger.analytics.complaints import word_mentions
 from starledger.operators.reviews import unique_reviews
-from starledger.sources.inputs import empty_table
+from starledger.operators.skew import join_per_key, rows_before, top_per_group
 from starledger.sources.scratch import materialize
 
-_SCHEMA = "merchandise string, topic int, topic_words string, share double"
-# A product weighs as much as its mentions, up to this many, so that no single one shapes the themes.
-_MAX_PRODUCT_WEIGHT = 2000
+_LABEL_WORDS = 8
+# A word's say in a product's mix is a power of its loading, so that many weak words cannot outvote a few strong ones.
+_SHARPNESS = 4
+_ROWS_PER_BLOCK = 1_000_000
 
 
-def topic_mix(reviews: DataFrame, topics: int = 8, vocabulary_size: int = 1000) -> DataFrame:
-    """One row per product and theme that it has: the theme's leading words and its ``share`` of the product's mix.
+def topic_mix(reviews: DataFrame, topics: int = 8, min_excess: float = 2.0, steps: int = 15) -> DataFrame:
+    """One row per product with a word and theme: the theme's leading words and its ``share`` of the product's mix.
 
-    A theme is a set of words that rise and fall together from product to product. Turns of phrase
-    are equally common everywhere, so they form none. As in a principal component analysis, Spark sums
-    all products into one word-by-word matrix, whose size depends on ``vocabulary_size`` alone; its
-    non-negative factors are the themes. Products that use no word of any theme get no rows.
+    A theme is a set of words that the same products overuse, by ``min_excess`` standard deviations or
+    more. Turns of phrase are equally common everywhere, so they form none. Non-negative ALS factorises
+    the overuse of all words by all products. A product's shares sum to 1, and are the overall ones if
+    none of its words points to a theme. Where no word is overused, all words make up a single theme.
     """
-    spark = reviews.sparkSession
     mentions = materialize(word_mentions(unique_reviews(reviews)))
-    vocabulary = _vocabulary(mentions, vocabulary_size)
-    if not vocabulary:
-        return empty_table(spark, StructType.fromDDL(_SCHEMA))
-
-    loadings = _factorize(_correlations(_co_usage(mentions, vocabulary)), topics)
-    theme_words = F.broadcast(spark.createDataFrame(_theme_words(loadings, vocabulary)))
-    evidence = (
-        mentions.join(theme_words, "word")
-        .groupBy("merchandise", "topic", "topic_words")
-        .agg(F.sum(F.col("mentions") * F.col("weight")).alias("evidence"))
-    )
-    share = F.col("evidence") / F.sum("evidence").over(Window.partitionBy("merchandise"))
-    return evidence.select("merchandise", "topic", "topic_words", share.alias("share"))
-
-
-def _vocabulary(mentions: DataFrame, size: int) -> list[str]:
-    """The words that most products have, without stop words and those of fewer than three products."""
-    word = F.col("word")
-    spread = mentions.groupBy(word).count().where((F.col("count") >= 3) & (F.length(word) > 1))
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    leading = spread.orderBy(F.desc("count"), word).take(size + len(stop_words))
-    return [row.word for row in leading if row.word not in stop_words][:size]
-
-
-def _co_usage(mentions: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """The sum over products of the outer product of their scaled word counts with themselves."""
-    size = len(vocabulary)
-    numbers = mentions.sparkSession.createDataFrame(pa.table({"word": vocabulary, "number": range(size)}))
-    products = (
-        mentions.join(F.broadcast(numbers), "word")
-        .repartition("merchandise")
-        .groupBy("merchandise")
-        .agg(F.collect_list(F.struct("number", "mentions")).alias("counts"))
+    overuse = materialize(_overuse(mentions, min_excess))
+    if overuse.isEmpty():
+        loadings = mentions.groupBy("word").agg(F.lit(0).alias("topic"), F.count("*").cast("double").alias("loading"))
+    else:
+        loadings = _factorize(overuse, topics, steps)
+    loadings = materialize(loadings)
+
+    strongest_first = [F.desc("loading"), "word"]
+    leading = top_per_group(loadings, ["topic"], strongest_first, _LABEL_WORDS).orderBy(*strongest_first).collect()
+    peaks = {row.topic: row.loading for row in leading if row.place == 1} or {0: 1.0}
+    labels = [", ".join(row.word for row in leading if row.topic == t and row.loading > peaks[t] / 2) for t in peaks]
+
+    votes = (F.when(F.col("topic") == t, F.pow(F.col("loading") / peak, _SHARPNESS)) for t, peak in peaks.items())
+    sums = F.array(*(F.sum(vote.otherwise(0.0) * F.col("mentions")) for vote in votes)).alias("evidence")
+    evidence = materialize(join_per_key(mentions, loadings, ["word"], "left").groupBy("merchandise").agg(sums))
+    overall = evidence.agg(*(F.coalesce(F.sum(F.col("evidence")[t]), F.lit(1.0)) for t in range(len(peaks)))).first()
+
+    prior, topic = F.lit([part / sum(overall) for part in overall]), F.col("topic")
+    whole = F.aggregate("evidence", F.lit(1.0), lambda so_far, part: so_far + part)
+    return evidence.select("merchandise", whole.alias("whole"), F.posexplode("evidence").alias("topic", "part")).select(
+        "merchandise",
+        "topic",
+        F.lit(labels)[topic].alias("topic_words"),
+        ((F.col("part") + prior[topic]) / F.col("whole")).alias("share"),
     )
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = np.zeros((size, size))
-        for batch in filter(len, batches):
-            columns, counts = (part.to_numpy() for part in batch["counts"].flatten().flatten())
-            dense = np.zeros((len(batch), size))
-            dense[batch["counts"].value_parent_indices().to_numpy(), columns] = counts
-            totals = dense.sum(axis=1, keepdims=True)
-            dense *= np.sqrt(np.minimum(totals, _MAX_PRODUCT_WEIGHT)) / totals
-            partial += dense.T @ dense
-        yield pa.record_batch({"number": range(size), "sums": list(partial)})
-
-    partials = products.select("counts").mapInArrow(sum_partition, "number bigint, sums array<double>")
-    rows = partials.groupBy("number").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-    return np.stack(rows.toArrow().sort_by("number")["sums"].to_numpy())
 
-
-def _correlations(together: np.ndarray) -> np.ndarray:
-    """How strongly each two words are overused by the same products; negative values and the diagonal are zero."""
-    usage = together.sum(axis=0)
-    covariance = together - np.outer(usage, usage) / usage.sum()
-    # The added constant keeps rare words, which coincide by chance, from looking correlated.
-    deviation = np.sqrt(np.abs(covariance.diagonal()) + 0.1 * np.abs(covariance.diagonal()).mean() + 1e-9)
-    correlations = np.maximum(covariance / np.outer(deviation, deviation), 0)
-    np.fill_diagonal(correlations, 0)
-    return correlations
-
-
-def _factorize(matrix: np.ndarray, factors: int, starts: int = 4, steps: int = 150) -> np.ndarray:
-    """A non-negative H with H H' close to the matrix, strongest column first (Ding, He and Simon, 2005)."""
-    generator = np.random.default_rng(0)
-
-    def fit() -> np.ndarray:
-        h = generator.random((len(matrix), factors)) * 2 * np.sqrt(matrix.mean() / factors)
-        for _ in range(steps):
-            h *= 0.5 + 0.5 * (matrix @ h) / (h @ (h.T @ h) + 1e-12)
-        return h
-
-    best = min((fit() for _ in range(starts)), key=lambda h: np.linalg.norm(matrix - h @ h.T))
-    return best[:, np.argsort(-(best**2).sum(axis=0))]
-
-
-def _theme_words(loadings: np.ndarray, vocabulary: list[str], label_length: int = 8) -> pa.Table:
-    """Each word with the theme that it loads on most, if it does so at least half as much as that theme's best word."""
-    topic, weight = loadings.argmax(axis=1), loadings.max(axis=1)
-    members = [i for i in np.argsort(-weight) if weight[i] > 0.5 * loadings[:, topic[i]].max()]
-    labels = {t: ", ".join([vocabulary[i] for i in members if topic[i] == t][:label_length]) for t in set(topic)}
-    return pa.table(
-        {
-            "word": pa.array([vocabulary[i] for i in members], pa.string()),
-            "topic": pa.array(topic[members], pa.int32()),
-            "topic_words": pa.array([labels[topic[i]] for i in members], pa.string()),
-            "weight": weight[members],
-        }
-    )
+def _overuse(mentions: DataFrame, min_excess: float) -> DataFrame:
+    """Where a product mentions a word more than its size and the word's frequency explain, on Anscombe's scale."""
+    word, summed = F.col("word"), F.sum("mentions")
+    telling = mentions.where((F.length(word) > 1) & ~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
+    sized = join_per_key(telling, telling.groupBy("merchandise").agg(summed.alias("of_product")), ["merchandise"])
+    sized = join_per_key(sized, telling.groupBy("word").agg(summed.alias("of_word")), ["word"])
+    expected = F.col("of_word") / telling.agg(summed).scalar() * F.col("of_product")
+    excess = 2 * (F.sqrt(F.col("mentions") + 3 / 8) - F.sqrt(expected + 3 / 8))
+    return sized.select("merchandise", "word", excess.alias("excess")).where(F.col("excess") >= min_excess)
+
+
+def _factorize(overuse: DataFrame, topics: int, steps: int) -> DataFrame:
+    """Each overused word with the ``topic`` on which its ``loading`` is greatest."""
+
+    def numbered(name: str) -> DataFrame:
+        values = overuse.select(name).distinct().withColumn("count", F.lit(1))
+        counted = rows_before(values, [], F.pmod(F.xxhash64(name), F.lit(1 << 14)), [name])
+        return materialize(counted.select(name, F.col("rows_before").cast("int").alias(f"{name}_no")))
+
+    words = numbered("word")
+    cells = join_per_key(join_per_key(overuse, words, ["word"]), numbered("merchandise"), ["merchandise"])
+    blocks = overuse.count() // _ROWS_PER_BLOCK + 1
+    model = ALS(
+        rank=topics,
+        maxIter=steps,
+        implicitPrefs=True,
+        nonnegative=True,
+        regParam=0.01,
+        seed=0,
+        userCol="merchandise_no",
+        itemCol="word_no",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+    ).fit(cells.withColumn("rating", F.log1p("excess")))
+    loading = F.array_max("features")
+    factors = model.itemFactors.join(words, F.col("id") == F.col("word_no")).where(loading > 0)
+    return factors.select("word", F.array_position("features", loading).alias("topic"), loading.cast("double").alias("loading"))
