@@ -1,9 +1,12 @@
 """Segmenting products by the shape of their star histogram."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import add
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,34 +15,41 @@ from starledger.operators.snapshots import latest_snapshots, printed_counts
 from starledger.schemas import STAR_COLUMNS, STARS
 from starledger.sources.scratch import materialize
 
-_GRID_STEPS = 16
-_ENOUGH_CELLS = 32
+_FITS_AT_ONCE = 8
 
 
-def shape_segments(history: DataFrame, segments: int = 4, restarts: int = 24, max_steps: int = 100) -> DataFrame:
+def shape_segments(history: DataFrame, segments: int = 4, restarts: int = 16) -> DataFrame:
     """Group the products by k-means on the ``shares`` of their latest printed counts; segment 0 rates lowest.
 
-    k-means needs many starts to avoid a poor optimum, and each start takes many passes. So the starts
-    run on a fixed-size summary, the occupied cells of a grid over all products. The best one is then
-    refined on the products themselves until hardly any would change its segment.
+    k-means can end in a poor optimum, so it is fitted to all products from several starts. The cheapest
+    fit is continued until no more than one product in 200 would change its segment.
     """
     latest = latest_snapshots(printed_counts(history)).withColumn("total", ratings.total()).where(F.col("total") > 0)
     shapes = materialize(latest.select("merchandise", *((F.col(n) / F.col("total")).alias(n) for n in STAR_COLUMNS)))
     shares = F.array(*STAR_COLUMNS).alias("shares")
-    weights, cells = _grid_summary(shapes)
-    if not len(cells):
+    k = shapes.select(shares).distinct().limit(segments).count()
+    if k < 2:
         return shapes.select("merchandise", shares, F.lit(0).alias("segment"))
 
-    generator = np.random.default_rng(0)
-    starts = (_weighted_k_means(weights, cells, segments, generator) for _ in range(restarts))
-    centres = min(starts, key=lambda start: start[0])[1]
-    centres = centres[np.argsort(centres @ STARS)]
-    for _ in range(max_steps):
-        means = _group_means(shapes, _nearest(centres))[1]
-        if shapes.where(_nearest(centres) != _nearest(means)).count() <= weights.sum() / 200:
-            break
+    products, spread = shapes.agg(F.count("*"), F.sqrt(reduce(add, map(F.var_pop, STAR_COLUMNS)))).first()
+    points = shapes.select(array_to_vector(shares).alias("features")).persist()
+
+    def fit(seed: int) -> tuple[float, np.ndarray]:
+        # A seeding step may add only one new centre, and the fit fails with fewer than k.
+        model = KMeans(k=k, seed=seed, initSteps=k + 1, maxIter=100, tol=spread / 1000).fit(points)
+        return model.summary.trainingCost, np.array(model.clusterCenters())
+
+    try:
+        with ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
+            _, centres = min(pool.map(fit, range(restarts)), key=lambda start: start[0])
+    finally:
+        points.unpersist()
+
+    while True:
+        means = _group_means(shapes, _nearest(centres))
+        if len(means) == len(centres) and shapes.where(_nearest(centres) != _nearest(means)).count() <= products / 200:
+            return shapes.select("merchandise", shares, _nearest(centres[np.argsort(means @ STARS)]).alias("segment"))
         centres = means
-    return shapes.select("merchandise", shares, _nearest(centres).alias("segment"))
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -51,45 +61,7 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(F.array(*distances))["col2"]
 
 
-def _group_means(shapes: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The sizes and mean shares of the groups in ascending order, and whether any group holds different shapes."""
-    is_mixed = F.min(F.xxhash64(*STAR_COLUMNS)) != F.max(F.xxhash64(*STAR_COLUMNS))
-    rows = sorted(shapes.groupBy(group).agg(F.count("*"), F.array(*map(F.avg, STAR_COLUMNS)), is_mixed).collect())
-    return np.array([row[1] for row in rows]), np.array([row[2] for row in rows]), any(row[3] for row in rows)
-
-
-def _grid_summary(shapes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sizes and mean shares of the occupied grid cells.
-
-    The grid is refined fourfold only while fewer than 32 cells are occupied, so there are never more
-    than 32 * 4^5 of them, however many products there are.
-    """
-    steps = _GRID_STEPS
-    while True:
-        weights, cells, mixed = _group_means(shapes, F.array(*(F.floor(F.col(n) * steps) for n in STAR_COLUMNS)))
-        if len(cells) >= _ENOUGH_CELLS or not mixed or steps >= 2**60:
-            return weights, cells
-        steps *= 4
-
-
-def _weighted_k_means(
-    weights: np.ndarray, points: np.ndarray, k: int, generator: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ start. There are fewer than ``k`` if the points run out."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights.astype(float)
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, points[generator.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * squared_distances(centres).min(axis=1)
-
-    cost = np.inf
-    while True:
-        distances = squared_distances(centres)
-        previous, cost = cost, weights @ distances.min(axis=1)
-        if cost >= 0.9999 * previous:
-            return cost, centres
-        nearest = distances.argmin(axis=1)
-        centres = np.array([np.average(points[nearest == c], 0, weights[nearest == c]) for c in np.unique(nearest)])
+def _group_means(shapes: DataFrame, group: Column) -> np.ndarray:
+    """The mean shares of the groups, in ascending order."""
+    rows = sorted(shapes.groupBy(group).agg(F.array(*map(F.avg, STAR_COLUMNS))).collect())
+    return np.array([means for _, means in rows])

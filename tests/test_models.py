@@ -58,9 +58,27 @@ def test_neighbour_search_over_many_blocks_comes_close_to_the_exact_one(spark, d
     assert share_of_neighbours_found(similar_products(reviews, block_size=48), exact_cosines(reviews), 0.05) >= 0.9
 
 
-def test_similarities_stay_true_when_vectors_and_groups_are_cut(generated):
-    result = similar_products(generated.reviews(), block_size=8, vector_words=40)
-    assert share_of_neighbours_found(result, exact_cosines(generated.reviews()), 0.05) > 0.5
+def made_up_words(count: int, prefix: str = "w") -> list[str]:
+    return [prefix + "".join(letters) for letters in product("abcdefghijklmn", repeat=3)][:count]
+
+
+def test_families_find_each_other_among_sixty_thousand_products_with_one_vocabulary(make_inputs):
+    random, words, has = Random(0), made_up_words(150), np.zeros((60_000, 150))
+    for family in range(0, len(has), 6):
+        shared = random.sample(range(150), 20)
+        for member in range(family, family + 6):
+            has[member, [*random.sample(shared, 19), random.randrange(150)]] = 1
+    rows = [review(str(no), comment=" ".join(words[at] for at in np.flatnonzero(own))) for no, own in enumerate(has)]
+    result = similar_products(make_inputs(reviews=rows).reviews()).toPandas().astype({"merchandise": int, "neighbour": int})
+
+    unit = has * np.log(len(has) / has.sum(axis=0))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    asked = result[result.merchandise < 600]
+    assert asked.similarity.to_numpy() == pytest.approx((unit[asked.merchandise] * unit[asked.neighbour]).sum(axis=1))
+    found = np.zeros((600, 5))
+    found[asked.merchandise, asked.place - 1] = asked.similarity
+    exact = -np.sort(-unit[:600] @ unit.T, axis=1)[:, 1:6]
+    assert (found >= exact - 0.05).mean() >= 0.99
 
 
 def test_adjusted_ratings_solve_the_ridge_problem(tables):
@@ -141,6 +159,23 @@ def test_segments_are_the_best_possible_on_a_few_nearly_equal_shapes(make_inputs
     assert squared_error(shares, result.segment.to_numpy()) == pytest.approx(best)
 
 
+def test_tight_groups_are_told_apart_despite_outliers(make_inputs):
+    generator = np.random.default_rng(0)
+    planted = np.arange(30_000) % 4
+    tight = 1900 + 500 * np.eye(5, dtype=int)[planted] + generator.integers(0, 20, (len(planted), 5))
+    counts = np.vstack([tight, generator.integers(1, 1000, (60, 5))])
+    history = [row for no, own in enumerate(counts.tolist()) for row in snapshot(f"{no:05}", DAY, 1, own)]
+    result = shape_segments(make_inputs(rating_history=history).history()).orderBy("merchandise").toPandas()
+    shares, labels = np.stack(result.shares), result.segment.to_numpy()
+
+    def nearest(known: np.ndarray) -> np.ndarray:
+        centres = np.array([shares[: len(known)][known == k].mean(axis=0) for k in range(4)])
+        return ((shares[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+
+    assert squared_error(shares, labels) <= 1.25 * squared_error(shares, nearest(planted))
+    assert (nearest(labels) == labels).mean() >= 0.98
+
+
 def test_fewer_shapes_give_fewer_segments(make_inputs):
     counts = {"a": [1, 0, 0, 0, 0], "b": [7, 0, 0, 0, 0], "c": [0, 0, 0, 0, 2], "unrated": [0] * 5}
     history = [row for name, values in counts.items() for row in snapshot(name, DAY, 1, values)]
@@ -163,6 +198,25 @@ def test_planted_themes_are_found_and_turns_of_phrase_are_not(make_inputs):
         assert set(leading.topic_words.split(", ")) == set(themes[int(leading.merchandise) % 3])
 
 
+def test_a_rare_theme_is_found_behind_a_thousand_commoner_words(make_inputs):
+    random, filler = Random(1), made_up_words(1200)
+    themes = [made_up_words(6, prefix) for prefix in "xyz"]
+    theme_of = {str(no): themes[0] if no < 12 else themes[1 + no % 2] for no in range(150)}
+    rows = [review("vague", comment="the zzz")]
+    for (name, theme), position in product(theme_of.items(), range(20)):
+        rows.append(review(name, position, comment=" ".join(random.sample(theme, 3) + random.sample(filler, 25))))
+
+    mix = topic_mix(make_inputs(reviews=rows).reviews(), topics=3).toPandas()
+    assert list(mix.groupby("merchandise").share.sum()) == pytest.approx([1] * 151)
+    leading = mix.loc[mix.groupby("merchandise").share.idxmax()].set_index("merchandise").topic_words
+    assert all(set(leading[name].split(", ")) == set(theme) for name, theme in theme_of.items())
+
+
+@pytest.mark.parametrize(("comment", "expected"), [(None, []), ("It broke.", [("A", 0, "broke, it", 1.0)])])
+def test_too_few_reviews_make_one_theme_or_none(make_inputs, comment, expected):
+    assert rows_of(topic_mix(make_inputs(reviews=[review("A", comment=comment)]).reviews())) == expected
+
+
 def test_a_planted_campaign_scores_above_all_honest_reviews(make_inputs):
     # The campaign's text and the names are made up.
     pitch = "Do not buy this, the one from the other shop is far better and also much cheaper"
