@@ -1,12 +1,19 @@
 """An exact search for the pairs of owners that share several items, without pairing up whole crowds.
 
-It rests on prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
-Cleaning", 2006). Two owners that share ``k`` items still share one after each has set aside its
-``k - 1`` most crowded items. So candidates come only from the remaining items, the *prefix*, and the
-crowded ones are looked up for those candidates afterwards. An item that everybody has makes no pair
-by itself, and an item that is not crowded makes only a few per row.
+An item that is not crowded makes only a few pairs per row. Crowded items are handled in two ways.
+
+Two owners with few crowded items meet on *combinations* of ``k`` of them, so only true matches do.
+
+For an owner with many, combinations would be too numerous, and prefix filtering applies (Chaudhuri et
+al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006): two owners that share ``k``
+items still share one after each has set aside its ``k - 1`` most crowded. The rest is the *prefix*.
+
+Whichever items a pair did not meet on are looked up for it afterwards.
 """
 
+from itertools import count
+from math import comb
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,73 +21,124 @@ from starledger.operators.skew import join_per_key, top_per_group
 from starledger.sources.scratch import materialize
 
 
-def overlapping_pairs(holdings: DataFrame, min_shared: int, crowd_size: int = 32) -> DataFrame:
+def overlapping_pairs(
+    holdings: DataFrame, min_shared: int, crowd_size: int = 32, max_combinations: int = 600
+) -> DataFrame:
     """The pairs ``owner_a`` < ``owner_b`` with at least ``min_shared`` items in common, and how many are ``shared``.
 
     ``holdings`` has the columns ``owner`` and ``item``. Any further column, such as a day, must be equal
-    too for two owners to share an item. ``crowd_size`` affects the work done but never the result.
+    too for two owners to share an item. The last two parameters affect the work done but never the result.
     """
-    meeting = [name for name in holdings.columns if name != "owner"]
-    crowds = holdings.distinct().groupBy(*meeting).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    met = materialize(join_per_key(holdings.distinct(), crowds, meeting))
-
-    prefixes = _prefixes(met, min_shared - 1, crowd_size)
-    candidates = _prefix_matches(prefixes, meeting, crowd_size)
-    viable = materialize(candidates.where(F.col("shared") + F.size("set_aside") >= min_shared))
+    met = shared_holdings(holdings)
+    candidates = candidate_pairs(met, min_shared, crowd_size, max_combinations)
+    viable = materialize(candidates.where(F.col("shared") + F.size("unchecked") >= min_shared))
 
-    found = viable.drop("set_aside").unionByName(_set_aside_matches(viable, met.drop("crowd"), meeting))
+    found = viable.drop("unchecked").unionByName(_looked_up_matches(viable, met))
     totals = found.groupBy("owner", "partner").agg(F.sum("shared").alias("shared"))
     return totals.where(F.col("shared") >= min_shared).select(
         F.least("owner", "partner").alias("owner_a"), F.greatest("owner", "partner").alias("owner_b"), "shared"
     )
 
 
-def _prefixes(met: DataFrame, spare: int, crowd_size: int) -> DataFrame:
-    """The holdings without each owner's ``spare`` most crowded items, which are listed in ``set_aside``.
+def shared_holdings(holdings: DataFrame) -> DataFrame:
+    """The distinct holdings that another owner has too, with the size of their ``crowd``."""
+    return _with_crowds(holdings.distinct(), _meeting_of(holdings))
 
-    Items are ranked by their largest crowd, the same way for every owner. ``turn`` orders the owners
-    by where their prefix ends.
+
+def candidate_pairs(met: DataFrame, min_shared: int, crowd_size: int = 32, max_combinations: int = 600) -> DataFrame:
+    """Every pair of ``shared_holdings`` that may qualify, with the items ``shared`` so far and those ``unchecked``.
+
+    The ``owner`` of a pair is the one whose prefix ends first: its other items lie in both prefixes.
     """
+    meeting, is_crowded, has_few = _meeting_of(met), F.col("rank").isNotNull(), F.col("few").isNotNull()
+    most = next(size for size in count(min_shared) if comb(size, min_shared) > max_combinations) - 1
     crowded = met.where(F.col("crowd") > crowd_size)
     ranks = crowded.groupBy("item").agg(F.struct(F.max("crowd").alias("crowd"), "item").alias("rank"))
-    held = join_per_key(met, ranks, ["item"]).select("owner", "rank").distinct()
-    reserves = (
-        top_per_group(held, ["owner"], [F.desc("rank")], spare)
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_list("rank")).alias("reserve"))
-    )
+    ranked = join_per_key(met, ranks, ["item"], "left")
+    owners = materialize(_crowded_items_of_owners(ranked.where(is_crowded), meeting, min_shared - 1, most))
+
     prefix_end = F.get("reserve", 0)
-    marked = join_per_key(met, reserves, ["owner"], "left").select(
-        *met.columns,
-        F.coalesce("reserve.item", F.array()).alias("set_aside"),
-        F.struct(prefix_end.isNull().alias("is_whole"), prefix_end.alias("end"), "owner").alias("turn"),
+    turn = F.struct(prefix_end.isNull().alias("is_whole"), prefix_end.alias("end"), "owner", has_few.alias("has_few"))
+    prefixes = (
+        join_per_key(ranked, owners, ["owner"], "left")
+        .withColumn("set_aside", F.coalesce("reserve.item", F.array()))
+        .where(~F.array_contains("set_aside", F.col("item")))
+        .select(
+            *meeting,
+            "crowd",
+            "set_aside",
+            turn.alias("turn"),
+            (is_crowded & has_few).alias("passive"),
+            F.array_distinct("few.item").alias("crowded_items"),
+        )
     )
-    return materialize(marked.where(~F.array_contains("set_aside", F.col("item"))))
+    both_have_few = F.col("turn.has_few") & F.col("partner_turn.has_few")
+    pair = F.col("turn.owner").alias("owner"), F.col("partner_turn.owner").alias("partner")
+    unchecked = F.when(both_have_few, F.col("crowded_items")).otherwise(F.col("set_aside")).alias("unchecked")
+    on_items = _pair_up(materialize(prefixes), meeting).select(*pair, unchecked, "item")
+
+    with_few = owners.where(F.size("few") >= min_shared)
+    if not with_few.isEmpty():
+        items = F.array_distinct("few.item").alias("unchecked")
+        combinations = _combinations(with_few.select(turn.alias("turn"), items, "few"), min_shared)
+        groups = _with_crowds(combinations, ["combination"]).withColumn("passive", F.lit(False))
+        on_combinations = _pair_up(groups, ["combination"]).select(*pair, "unchecked")
+        on_items = on_items.unionByName(on_combinations, allowMissingColumns=True)
+    shared = F.count("item") if meeting == ["item"] else F.count_distinct("item")
+    return on_items.groupBy("owner", "partner", "unchecked").agg(shared.alias("shared"))
 
 
-def _prefix_matches(prefixes: DataFrame, meeting: list[str], crowd_size: int) -> DataFrame:
-    """Count the items that lie in both prefixes. The ``owner`` of a pair is the one whose prefix ends first.
+def _meeting_of(holdings: DataFrame) -> list[str]:
+    return [name for name in holdings.columns if name not in ("owner", "crowd")]
 
-    A crowd that remains is cut into shards, so that its pairs are made by many tasks.
+
+def _with_crowds(rows: DataFrame, keys: list[str]) -> DataFrame:
+    crowds = rows.groupBy(*keys).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    return materialize(join_per_key(rows, crowds, keys))
+
+
+def _crowded_items_of_owners(crowded: DataFrame, meeting: list[str], spare: int, most: int) -> DataFrame:
+    """Per owner, the ranks of its ``spare`` most crowded items as ``reserve``, and all its holdings if they are ``few``.
+
+    Items are ranked by their largest crowd, the same way for every owner.
     """
-    shards = F.ceil(F.sqrt(F.col("crowd") / crowd_size))
-    # The partition count is fixed, since adaptive execution would merge these few bytes into one task.
-    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    owners = prefixes.withColumn("shard", F.pmod(F.xxhash64("owner"), shards)).repartition(tasks, *meeting, "shard")
-    partners = prefixes.select(
-        *meeting, F.col("turn").alias("partner_turn"), F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-    )
-    pairs = owners.join(partners.hint("merge"), [*meeting, "shard"]).where(F.col("turn") < F.col("partner_turn"))
-    shared = F.count("item") if meeting == ["item"] else F.count_distinct("item")
-    return pairs.groupBy("owner", F.col("partner_turn.owner").alias("partner"), "set_aside").agg(shared.alias("shared"))
+    some = top_per_group(crowded, ["owner"], meeting, most + 1).groupBy("owner")
+    few = some.agg(F.when(F.count("*") <= most, F.collect_list(F.struct(*meeting))).alias("few"))
+    greatest = top_per_group(crowded.select("owner", "rank").distinct(), ["owner"], [F.desc("rank")], spare)
+    return few.join(greatest.groupBy("owner").agg(F.sort_array(F.collect_list("rank")).alias("reserve")), "owner", "left")
+
 
+def _combinations(owners: DataFrame, size: int) -> DataFrame:
+    """Replace ``few`` by each ``combination`` of that many of its holdings, of different items in ascending order."""
+    chosen = owners.withColumn("combination", F.explode(F.transform("few", lambda holding: F.array(holding))))
+    for _ in range(size - 1):
+        later = F.filter("few", lambda holding: holding["item"] > F.element_at("combination", -1)["item"])
+        longer = F.transform(later, lambda holding: F.array_append("combination", holding))
+        chosen = chosen.withColumn("combination", F.explode(longer))
+    return chosen.drop("few")
 
-def _set_aside_matches(candidates: DataFrame, holdings: DataFrame, meeting: list[str]) -> DataFrame:
-    """One row per item that a candidate's owner set aside and shares with the partner.
 
-    Nothing else is uncounted: the owner's other items rank low enough to lie in both prefixes.
+def _pair_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row with the ``partner_turn`` of every later row of its key, unless both are ``passive``.
+
+    A crowd is cut into shards, so that its pairs are made by many tasks. Passive rows wait in shards of
+    their own, with negative numbers, which only the others visit.
     """
-    lookups = candidates.select("owner", "partner", F.explode("set_aside").alias("item"))
+    shards, passive = F.ceil(F.sqrt(F.col("crowd") / 32)), F.col("passive")
+    first_shard = F.when(passive, -shards).otherwise(0)
+    # The partition count is fixed, since adaptive execution would merge these few bytes into one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = rows.withColumn("shard", first_shard + F.pmod(F.xxhash64("turn.owner"), shards))
+    visits = F.sequence(-shards - first_shard, shards - 1)
+    partners = rows.select(*keys, F.col("turn").alias("partner_turn"), F.explode(visits).alias("shard"))
+    pairs = owners.repartition(tasks, *keys, "shard").join(partners.hint("merge"), [*keys, "shard"])
+    return pairs.where(F.col("turn") < F.col("partner_turn"))
+
+
+def _looked_up_matches(candidates: DataFrame, met: DataFrame) -> DataFrame:
+    """One row per unchecked item that a candidate's owner shares with the partner."""
+    holdings, meeting = met.drop("crowd"), _meeting_of(met)
+    lookups = candidates.select("owner", "partner", F.explode("unchecked").alias("item"))
     own = join_per_key(lookups, holdings, ["owner", "item"])
     matched = join_per_key(own, holdings.withColumnRenamed("owner", "partner"), ["partner", *meeting], "left_semi")
     return matched.select("owner", "partner", "item").distinct().select("owner", "partner", F.lit(1).alias("shared"))

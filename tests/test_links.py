@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.operators.graph import connected_components
-from starledger.operators.overlap import overlapping_pairs
+from starledger.operators.overlap import candidate_pairs, overlapping_pairs, shared_holdings
 from starledger.queries.reviews import reviewer_rings
 from tests.support import assert_matches_sql, review, rows_of, write_tables
 
 
-@pytest.mark.parametrize(("min_shared", "crowd_size"), [(1, 4), (2, 1), (2, 20), (3, 4), (3, 18), (3, 100)])
-def test_overlap_search_finds_exactly_the_pairs_of_brute_force(spark, min_shared, crowd_size):
+@pytest.mark.parametrize(
+    ("min_shared", "crowd_size", "max_combinations"),
+    [(1, 4, 7), (2, 1, 28), (2, 20, 600), (2, 12, 6), (3, 4, 35), (3, 4, 0), (3, 18, 600), (3, 100, 600)],
+)
+def test_overlap_search_finds_exactly_the_pairs_of_brute_force(spark, min_shared, crowd_size, max_combinations):
     random = Random(min_shared)
     rows = [(random.randrange(40), int(random.expovariate(0.2)), random.randrange(2)) for _ in range(400)]
     held = defaultdict(set)
@@ -24,7 +27,7 @@ def test_overlap_search_finds_exactly_the_pairs_of_brute_force(spark, min_shared
     shared = {(a, b): len({item for item, _ in held[a] & held[b]}) for a, b in combinations(sorted(held), 2)}
 
     holdings = spark.createDataFrame(rows, "owner int, item int, slot int")
-    found = rows_of(overlapping_pairs(holdings, min_shared, crowd_size))
+    found = rows_of(overlapping_pairs(holdings, min_shared, crowd_size, max_combinations))
     assert found == [(*pair, count) for pair, count in shared.items() if count >= min_shared]
 
 
@@ -35,15 +38,25 @@ def test_an_item_that_everybody_has_makes_no_pairs(spark):
     assert rows_of(overlapping_pairs(holdings, 2).groupBy("shared").count()) == [(2, 50_000)]
 
 
-@pytest.mark.parametrize("links_per_batch", ["3", "10000"])
-def test_components_of_a_long_chain_a_cycle_and_a_star(spark, settings, links_per_batch):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
+def test_crossing_crowds_make_only_true_candidates(spark):
+    # Every cell of a 200 by 200 grid holds its row and its column, and ten cells have a twin.
+    cell = F.col("id") % 40_000
+    items = F.explode(F.array(cell % 200, 200 + F.floor(cell / 200))).alias("item")
+    holdings = spark.range(40_010).select(F.col("id").alias("owner"), items)
+    twins = [(owner, owner + 40_000) for owner in range(10)]
+    assert rows_of(candidate_pairs(shared_holdings(holdings), 2), "owner", "partner") == twins
+    assert rows_of(overlapping_pairs(holdings, 2)) == [(*pair, 2) for pair in twins]
+
+
+@pytest.mark.parametrize("links_per_task", [3, 10_000])
+def test_components_of_a_long_chain_a_cycle_and_a_star(spark, settings, links_per_task):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     chain = Random(0).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), (300, 301), (301, 302), (302, 300), (302, 300), (500, 500)]
     edges += [(450, leaf) for leaf in range(400, 410)]
     groups = chain, range(300, 303), [*range(400, 410), 450]
     expected = [(node, min(group), len(group)) for group in groups for node in group]
-    found = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    found = connected_components(spark.createDataFrame(edges, "a int, b int"), links_per_task)
     assert rows_of(found, "node", "component", "size") == sorted(expected)
 
 
