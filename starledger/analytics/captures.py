@@ -9,7 +9,7 @@ from starledger.functions.dates import on_dates
 from starledger.functions.parsing import is_blocked, parse_count
 from starledger.functions.urls import host, request_query, request_stem
 from starledger.layout import COUNT_FIELDS, DEFAULT_LAYOUT, SiteLayout
-from starledger.operators.extraction import extract_fields, unreadable_dates
+from starledger.operators.extraction import extract_fields, read_count, unreadable_dates
 from starledger.operators.pages import PAGE_KEY, RECENCY, answering, capture_sizes, of_page
 from starledger.operators.requests import Mode, requests_of, with_requests
 from starledger.operators.skew import join_per_key
@@ -78,14 +78,16 @@ def mode_agreement(captures: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) ->
     """Per storefront and date, whether ratings mode and combined mode would store the same counts.
 
     The two read different pages by different selectors, yet append to one history. Compared are the
-    stars of a product for which both pages exist and at least one prints a readable count.
+    stars of a product for which both pages exist and at least one mode would store a count. Where the
+    element is absent, ratings mode stores 0 and combined mode nothing.
     """
     requests = requests_of(Mode.RATINGS) + requests_of(Mode.COMBINED, 1)
     fields = extract_fields(answering(captures, requests, layout), COUNT_FIELDS, layout)
     is_rating_page = F.col("page").isNull()
     text = F.when(is_rating_page, F.col("count_hook")).otherwise(F.col("count_class"))
+    stored, _ = read_count(F.lit(True), text, absent_is_zero=is_rating_page)
     pairs = (
-        fields.withColumn("number", parse_count(text))
+        fields.withColumn("number", stored)
         .groupBy("stem", "snapshot_date", "star")
         .agg(
             of_page(F.col("number"), is_rating_page).alias("by_ratings"),

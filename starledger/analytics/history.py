@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from starledger.operators.snapshots import DAY_KEY, by_date, daily_snapshots, last_date
 from starledger.schemas import BAD_COUNT, DEFAULTED, HISTORY_KEY, NO_CAPTURE, OK, SNAPSHOT_KEY, STAR_COLUMNS, STARS
 
+REPAIR_DAYS = 7
+
 
 def unchanged_periods(history: DataFrame) -> DataFrame:
     """One row per sequence of a product's daily snapshots with the same five counts.
@@ -24,7 +26,7 @@ def unchanged_periods(history: DataFrame) -> DataFrame:
     return periods.select("merchandise", "valid_from", "last_seen", valid_to, "snapshots", *STAR_COLUMNS)
 
 
-def repair_counts(history: DataFrame, max_age_days: int = 7) -> DataFrame:
+def repair_counts(history: DataFrame, max_age_days: int = REPAIR_DAYS) -> DataFrame:
     """The history with each failed or defaulted count replaced by the last good one of its product and star.
 
     Good rows pass through as they are, and the others appear once. ``stored_count`` keeps the original
@@ -121,8 +123,12 @@ def polling_intervals(history: DataFrame, span_days: int = 28, max_interval_days
     Of the ``steps`` between its snapshots of the last ``span_days``, some show ``changes``. One step
     can hide several, so the rate is estimated from the share of unchanged steps, as by Cho and
     Garcia-Molina, "Estimating Frequency of Change" (2003). A product with few steps gets no long pause.
+    A zero that was not printed, within a week of a positive count, is a blocked page and no change.
     """
-    recent = history.where(F.col("snapshot_date") >= F.date_sub(last_date(history), span_days))
+    day, first_day = F.col("snapshot_date"), F.date_sub(last_date(history), span_days)
+    repaired = repair_counts(history.where(day >= F.date_sub(first_day, REPAIR_DAYS)))
+    false_zero = (F.col("stored_count") == 0) & (F.col("rating_count") > 0)
+    recent = repaired.where((day >= first_day) & ~false_zero).withColumn("rating_count", F.col("stored_count"))
     counts = F.struct(*STAR_COLUMNS)
     observed = (
         daily_snapshots(recent)

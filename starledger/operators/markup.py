@@ -109,8 +109,9 @@ class PageBatch:
         tokens = np.repeat(opens - offsets[:-1], closes - opens) + np.arange(offsets[-1])
         pieces = self._pieces.take(2 * tokens + 1)
         encoded = pc.match_substring_regex(pieces, "&")
-        # Python refuses to read a number of thousands of digits, which names no character anyway.
-        readable = pc.replace_substring_regex(pieces.filter(encoded), "&#[0-9]{100,};?", "&#xfffd;")
+        # Python refuses to read a number of thousands of digits. Without its padding, that names no character.
+        unpadded = pc.replace_substring_regex(pieces.filter(encoded), "&#0+", "&#0")
+        readable = pc.replace_substring_regex(unpadded, "&#[0-9]{100,};?", "&#xfffd;")
         decoded = pa.array(map(unescape, readable.to_pylist()), pieces.type)
         grouped = pa.LargeListArray.from_arrays(offsets, pc.replace_with_mask(pieces, encoded, decoded))
         return pc.utf8_trim_whitespace(pc.binary_join(grouped, pa.scalar("", pieces.type)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import dates, parsing, urls
 from starledger.functions.text import or_placeholder
-from starledger.layout import DEFAULT_LAYOUT
+from starledger.layout import COUNT_FIELDS, DEFAULT_LAYOUT
 from starledger.operators import catalog, pages, reviews, sheets, snapshots
 from starledger.operators.extraction import read_count
 from starledger.operators.readings import Run, history_rows, is_refreshed, review_rows, take_readings
@@ -76,10 +76,11 @@ def attach_pages(spark: SparkSession, data: Data, run_date: date = RUN_DATE, pag
 
 
 def parse_count(spark: SparkSession, data: Data) -> DataFrame:
-    """Every text found in a count element, the number read from it, and the captures that print it."""
-    fields = pages.captured_fields(InputTables.of(spark, data).captures(), ["count_hook"]).dropna(subset="count_hook")
-    texts = fields.groupBy("count_hook").agg(F.count("*").alias("capture_count"))
-    return texts.withColumn("rating_count", parsing.parse_count(F.col("count_hook")))
+    """Every text found in either count element, the captures that print it there, and the number read from it."""
+    fields = pages.captured_fields(InputTables.of(spark, data).captures(), COUNT_FIELDS)
+    printed = fields.unpivot([], list(COUNT_FIELDS), "element", "text").dropna(subset="text")
+    texts = printed.groupBy("element", "text").agg(F.count("*").alias("capture_count"))
+    return texts.withColumn("rating_count", parsing.parse_count(F.col("text")))
 
 
 def parse_review_date(spark: SparkSession, data: Data) -> DataFrame:
@@ -152,8 +153,8 @@ def append_rating_snapshot(spark: SparkSession, data: Data, run_date: date = RUN
     return workspace.history.read()
 
 
-def replace_reviews(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 1) -> DataFrame:
-    """The review table after a refresh from the newest page of each critical star."""
+def replace_reviews(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
+    """The review table after a refresh from all pages of the critical stars."""
     workspace = Workspace.trial(spark, data)
     readings = _readings(workspace.inputs, Run(Mode.REVIEWS, run_date, page_depth))
     refresh_reviews(workspace, materialize(readings.where(is_refreshed())))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from starledger.plans.workspace import Workspace
+from starledger.queries.registry import all_queries
 from starledger.session import build_session
 from starledger.sources.inputs import InputTables
 from tests.awkward import awkward_tables
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +56,21 @@ def make_workspace(make_inputs, tmp_path):
     return lambda **tables: Workspace(make_inputs(**tables), tmp_path / "output")
 
 
+@pytest.fixture
+def report(spark, make_inputs):
+    """Run a query by its name on the given rows."""
+    return lambda name, **tables: all_queries()[name](spark, make_inputs(**tables))
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame) -> str:
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -136,9 +136,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, name: str, data_dir: str, may_be_empty: bool = False) -> None:
     """Compare column names, types and rows with the checking statement; doubles to nine digits."""
     actual, expected = frame.toArrow(), run_sql(checking_sql(name), data_dir)
+    assert len(expected) or may_be_empty, f"{name} has no rows to compare on {data_dir}"
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     actual_rows, expected_rows = (
@@ -150,6 +151,13 @@ def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
+    """Compare with rows in any order; doubles to nine digits."""
+    actual, expected = rows_of(frame), sorted(expected, key=_sort_key)
+    alike = [len(got) == len(wanted) and all(map(_close, got, wanted)) for got, wanted in zip(actual, expected)]
+    assert len(actual) == len(expected) and all(alike), f"{actual} != {expected}"
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

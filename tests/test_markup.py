@@ -123,6 +123,7 @@ def test_a_cut_off_page_ends_its_elements_and_spares_the_next_page(ending):
 
 def test_an_endless_character_reference_does_not_stop_the_batch():
     assert read_pages([f"{COUNT}&#{'9' * 5000};!"])[0]["count_hook"] == "\N{REPLACEMENT CHARACTER}!"
+    assert read_pages([f"{COUNT}&#{'0' * 5000}65;!"])[0]["count_hook"] == "A!"
 
 
 def test_empty_pages():
