@@ -33,6 +33,10 @@ class Folder:
         """Create an empty file; fails if it exists."""
         self._system.create(self._hadoop.fs.Path(self._location, name), False).close()
 
+    def remove(self) -> None:
+        """Remove the folder with all in it. Only for folders that this process has made."""
+        self._system.delete(self._location, True)
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():

@@ -16,8 +16,15 @@ from starledger.sources.files import Folder
 from starledger.sources.inputs import empty_table
 
 VERSION = "version"
+# Successive writes under one label with this prefix are attempts of the same run.
+RUN_LABEL = "run-"
 _COMMIT_PREFIX = "_commit."
+_EXPIRED_PREFIX = "_expired."
 _APPEND, _REPLACE, _RESTORE = "append", "replace", "restore"
+_COMPACTION = "compaction"
+
+# The version folders that this process has written. No others are ever removed.
+_own_folders: set[str] = set()
 
 
 class Commit(NamedTuple):
@@ -65,7 +72,7 @@ class VersionedTable:
 
     def read_written(self, label: str) -> DataFrame:
         """Only the rows that the writes with this label brought, as far as their folders are still kept."""
-        kept = self._folder_versions()
+        kept = self._folder_versions() - self._expired_versions()
         return self._scan([c for c in self._in_effect() if c.label == label and c.version in kept]).drop(VERSION)
 
     def folders(self) -> list[str]:
@@ -86,14 +93,44 @@ class VersionedTable:
     def compact(self) -> None:
         """Rewrite the content, seed included, as one self-contained folder."""
         rows = self.read()
-        self.replace(rows.hint("rebalance", *self._partition_by) if self._partition_by else rows, "compaction")
+        self.replace(rows.hint("rebalance", *self._partition_by) if self._partition_by else rows, _COMPACTION)
 
     def restore(self, version: int) -> None:
         """Go back to the state right after ``version``. No data moves, and the step can itself be undone."""
         if version != 0 and version not in {commit.version for commit in self.commits()}:
             raise ValueError(f"{self._folder.path} has no version {version}")
+        self._parts(version)
         self._commit(_RESTORE, str(version), lambda path: None)
 
+    def backup_version(self) -> int:
+        """The state before the last job that wrote the table. A backup is this number, so making one costs nothing."""
+        commits, backup, label = self.commits(), 0, None
+        for previous, commit in zip([0, *(commit.version for commit in commits)], commits):
+            if commit.action == _RESTORE:
+                label = None
+            elif commit.label != _COMPACTION and not (commit.label == label and label.startswith(RUN_LABEL)):
+                backup, label = previous, commit.label
+        return backup
+
+    def expire(self, keep: Sequence[int] = ()) -> list[str]:
+        """Give up the folders that neither the current content, the backup nor a version to ``keep`` needs.
+
+        Each is marked first, so that nothing can go back to a half-removed state. Those that this
+        process wrote are then removed, and the paths of the others are returned.
+        """
+        needed = {commit.version for version in (None, self.backup_version(), *keep) for commit in self._parts(version)}
+        latest, marked = max((commit.version for commit in self.commits()), default=0), self._expired_versions()
+        left = []
+        for version in sorted(version for version in self._folder_versions() - needed if version < latest):
+            if version not in marked:
+                self._folder.touch(f"{_EXPIRED_PREFIX}{version}")
+            if (path := self._path_of(version)) in _own_folders:
+                Folder(self.spark, path).remove()
+                _own_folders.remove(path)
+            else:
+                left.append(path)
+        return left
+
     def _in_effect(self, version: int | None = None) -> list[Commit]:
         """The writes up to ``version`` that no restore has undone, oldest first."""
         kept = []
@@ -107,8 +144,12 @@ class VersionedTable:
         return kept[::-1]
 
     def _parts(self, version: int | None = None) -> list[Commit]:
+        """The writes that make up a state; an error if it has expired."""
         commits = self._in_effect(version)
-        return commits[max((i for i, commit in enumerate(commits) if commit.action == _REPLACE), default=0) :]
+        parts = commits[max((i for i, commit in enumerate(commits) if commit.action == _REPLACE), default=0) :]
+        if version is not None and self._expired_versions() & {commit.version for commit in parts}:
+            raise ValueError(f"version {version} of {self._folder.path} has expired")
+        return parts
 
     def _rows(self, parts: list[Commit]) -> DataFrame:
         if self._seed is None or (parts and parts[0].action == _REPLACE):
@@ -126,6 +167,10 @@ class VersionedTable:
     def _folder_versions(self) -> set[int]:
         return {int(name.partition("=")[2]) for name in self._folder.names() if name.startswith(f"{VERSION}=")}
 
+    def _expired_versions(self) -> set[int]:
+        names = self._folder.names()
+        return {int(name.removeprefix(_EXPIRED_PREFIX)) for name in names if name.startswith(_EXPIRED_PREFIX)}
+
     def _path_of(self, version: int) -> str:
         return f"{self._folder.path}/{VERSION}={version}"
 
@@ -135,6 +180,7 @@ class VersionedTable:
     def _commit(self, action: str, label: str, write: Callable[[str], None]) -> Commit:
         version = max([0, *self._folder_versions(), *(commit.version for commit in self.commits())]) + 1
         write(self._path_of(version))
+        _own_folders.add(self._path_of(version))
         self._folder.touch(f"{_COMMIT_PREFIX}{version}.{action}.{label}")
         return Commit(version, action, label)
 
@@ -157,7 +203,7 @@ class UpsertTable(VersionedTable):
     ):
         super().__init__(spark, path, schema, partition_by=partition_by)
         self._merge = merge
-        self._max_parts = max_parts
+        self.max_parts = max_parts
 
     def read(self, version: int | None = None) -> DataFrame:
         parts = self._parts(version)
@@ -173,7 +219,7 @@ class UpsertTable(VersionedTable):
         if once and self.has(once):
             return
         self.append(rows, once or "rows")
-        if len(self._parts()) >= self._max_parts:
+        if len(self._parts()) >= self.max_parts:
             self.compact()
 
 

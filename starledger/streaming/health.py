@@ -31,7 +31,7 @@ class CaptureHealth(StreamJob):
         schema = "host string, hour_start timestamp, capture_count bigint, no_html bigint, blocked bigint"
         self.table = self._table(self.name, schema, _sum_per_hour)
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+    def transform(self, arrivals: DataFrame) -> DataFrame:
         outcomes = arrivals.select(
             "capture_id",
             host(F.col("url")).alias("host"),
@@ -75,7 +75,7 @@ class BlockEpisodes(StreamJob):
             keep_greatest(_EPISODE_KEY),
         )
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+    def transform(self, arrivals: DataFrame) -> DataFrame:
         blocked = first_seen(arrivals.where(is_blocked(F.col("html"))), ["capture_id", "url", "fetched_at"])
         return blocked.withColumns({"host": host(F.col("url")), "utc_date": utc_date(F.col("fetched_at"))})
 

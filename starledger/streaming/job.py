@@ -22,7 +22,7 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A stateful aggregation over an input table, whose changed rows update an output table.
+    """A stream over an input table, whose new or changed rows update an output table.
 
     The checkpoint lies in the workspace beside the table, and the two belong together. A
     micro-batch's writes carry its number as their label, so a replayed batch skips those it has made.
@@ -35,8 +35,8 @@ class StreamJob(ABC):
         self.workspace = workspace
 
     @abstractmethod
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming aggregation. It runs in update mode."""
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        """The streaming part of the job, with or without state. It runs in update mode."""
 
     @abstractmethod
     def write(self, changes: DataFrame, label: str) -> None:
@@ -48,7 +48,7 @@ class StreamJob(ABC):
 
     def start(self, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Start the stream. Without an ``interval`` such as ``"1 minute"``, it ends once it has caught up."""
-        changes = self.aggregate(self.workspace.inputs.stream(self.source, files_per_batch))
+        changes = self.transform(self.workspace.inputs.stream(self.source, files_per_batch))
         writer = (
             changes.writeStream.outputMode("update")
             .foreachBatch(self._process)

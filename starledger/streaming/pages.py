@@ -1,17 +1,31 @@
-"""Ratings mode and reviews mode as streams over arriving captures."""
+"""Ratings mode and reviews mode as streams over arriving captures.
+
+These streams keep no state. Pages are parsed as they arrive, and each micro-batch is settled against
+narrow columns of the written tables, so no capture is ever too late and no text is stored twice over.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions.dates import on_dates
+from starledger.functions.text import fingerprint
 from starledger.layout import BLOCK_FIELDS
 from starledger.operators.extraction import explode_reviews, extract_fields, read_count
-from starledger.operators.pages import RECENCY, answering, listings
+from starledger.operators.pages import RECENCY, answering
 from starledger.operators.requests import Mode, requests_of
 from starledger.operators.skew import join_per_key, join_salted
 from starledger.plans.workspace import Workspace
 from starledger.schemas import MAX_PAGE_DEPTH, REVIEW_CONTENT, REVIEW_PLACE
-from starledger.sources.versioned import VersionedTable, keep_greatest
-from starledger.streaming.job import StreamJob, first_seen
+from starledger.sources.scratch import materialize
+from starledger.sources.versioned import keep_greatest
+from starledger.streaming.job import StreamJob
+
+_LISTING_KEY = ["stem", "snapshot_date"]
+
+
+def _most_recent(pages: DataFrame, keys: list[str]) -> DataFrame:
+    values = F.struct(*(name for name in pages.columns if name not in keys))
+    return pages.groupBy(*keys).agg(F.max_by(values, F.struct(*RECENCY)).alias("winner")).select(*keys, "winner.*")
 
 
 class StarCounts(StreamJob):
@@ -22,30 +36,31 @@ class StarCounts(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.table = self._table(
-            self.name,
-            "merchandise string, snapshot_date date, star int, capture_id bigint, rating_count bigint, status string",
-            keep_greatest(["merchandise", "snapshot_date", "star"]),
-            partition_by=["snapshot_date"],
-        )
+        schema = """merchandise string, snapshot_date date, star int, capture_id bigint, rating_count bigint,
+            status string, fetched_at timestamp"""
+        merge = keep_greatest(["merchandise", "snapshot_date", "star"], RECENCY)
+        self.table = self._table(self.name, schema, merge, partition_by=["snapshot_date"])
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        layout, keys = self.workspace.layout, ["stem", "snapshot_date", "star"]
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        layout = self.workspace.layout
         fields = extract_fields(answering(arrivals, requests_of(Mode.RATINGS), layout), ["count_hook"], layout)
         count = read_count(F.lit(True), F.col("count_hook"), absent_is_zero=F.lit(True))
-        return fields.groupBy(*keys).agg(F.max(F.struct(*RECENCY, *count)).alias("page")).select(*keys, "page.*")
+        return fields.select(*_LISTING_KEY, "star", *RECENCY, *count)
 
     def write(self, changes: DataFrame, label: str) -> None:
-        self.table.upsert(join_per_key(self.workspace.products(), changes, ["stem"]), once=label)
+        counts = _most_recent(changes, [*_LISTING_KEY, "star"])
+        self.table.upsert(join_salted(self.workspace.products(), counts, ["stem"]), once=label)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("fetched_at")
 
 
 class ReviewRefresh(StreamJob):
     """Replaces a product's critical reviews as soon as all its pages of a date have arrived.
 
-    The table holds a product's pages in one row, so they are replaced whole and two dates never mix.
+    Parsed pages wait in ``review_pages``, in folders by date. Those older than a stem's latest complete
+    date can never win, so they are not written, and compaction drops them. The output holds a
+    product's pages in one row, so they are replaced whole and two dates never mix.
     """
 
     name = "refreshed_reviews"
@@ -58,27 +73,51 @@ class ReviewRefresh(StreamJob):
         page = f"star int, page int, blocks array<struct<{block}>>"
         self.table = self._table(
             self.name,
-            f"merchandise string, snapshot_date date, pages array<struct<{page}>>",
+            f"merchandise string, stem string, snapshot_date date, pages array<struct<{page}>>",
             keep_greatest(["merchandise"], order=["snapshot_date"]),
         )
+        self.pages = self._table(
+            "review_pages",
+            f"stem string, snapshot_date date, fetched_at timestamp, capture_id bigint, {page}",
+            self._contenders,
+            partition_by=["snapshot_date"],
+        )
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        found = listings(arrivals, self.requests, ["blocks"], self.workspace.layout)
-        pages = F.transform("pages", lambda page: page.dropFields("capture_id", "count_hook", "count_class"))
-        return found.where(F.size("pages") == len(self.requests)).withColumn("pages", pages)
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        layout = self.workspace.layout
+        fields = extract_fields(answering(arrivals, self.requests, layout), ["blocks"], layout)
+        return fields.select(*self.pages.schema.fieldNames())
 
     def write(self, changes: DataFrame, label: str) -> None:
-        newest = F.max_by(F.struct("snapshot_date", "pages"), "snapshot_date").alias("newest")
-        by_stem = changes.groupBy("stem").agg(newest).select("stem", "newest.*")
+        self.pages.upsert(self._contenders(changes), once=label)
+        touched = changes.select(*_LISTING_KEY).distinct()
+        # The calendar bounds this list, and it keeps the lookups to the folders of the arriving dates.
+        arriving = on_dates(day for (day,) in touched.select("snapshot_date").distinct().collect())
+        waiting = self.pages.read_unmerged().where(arriving)
+
+        slots = waiting.join(touched, _LISTING_KEY).groupBy(*_LISTING_KEY).agg(F.count_distinct("star", "page").alias("n"))
+        complete = slots.where(F.col("n") == len(self.requests))
+        due = materialize(complete.groupBy("stem").agg(F.max("snapshot_date").alias("snapshot_date")))
+        winners = _most_recent(waiting.join(due, _LISTING_KEY).repartition("stem"), [*_LISTING_KEY, "star", "page"])
+        by_stem = winners.groupBy(*_LISTING_KEY).agg(F.collect_list(F.struct("star", "page", "blocks")).alias("pages"))
         self.table.upsert(join_salted(self.workspace.products(), by_stem, ["stem"]), once=label)
 
     def result(self) -> DataFrame:
         reviews = explode_reviews(self.table.read().select("merchandise", "snapshot_date", F.inline("pages")))
         return reviews.select(*REVIEW_PLACE, "snapshot_date", "review_date", "customer", "comment", "overall", "status")
 
+    def _contenders(self, pages: DataFrame) -> DataFrame:
+        """The most recent capture of each page, unless its stem has a later complete date."""
+        settled = self.table.read_unmerged().groupBy("stem").agg(F.max("snapshot_date").alias("settled"))
+        winners = join_per_key(_most_recent(pages, [*_LISTING_KEY, "star", "page"]), settled, ["stem"], "left")
+        return winners.where(F.col("settled").isNull() | (F.col("snapshot_date") >= F.col("settled"))).drop("settled")
+
 
 class NewReviews(StreamJob):
-    """Appends each critical review to a feed once, when a capture first shows it. An edit counts as a new review."""
+    """Appends each critical review to a feed once, when a capture first shows it. An edit counts as a new review.
+
+    The feed keeps a ``fingerprint`` beside each review, and that column is all that a batch reads of it.
+    """
 
     name = "review_feed"
     source = "captures"
@@ -86,18 +125,19 @@ class NewReviews(StreamJob):
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         schema = """merchandise string, review_date date, customer string, rating int, overall string,
-            comment string, capture_id bigint"""
-        self.table = VersionedTable(workspace.spark, workspace.path(self.name), schema)
+            comment string, capture_id bigint, fingerprint binary"""
+        self.table = self._table(self.name, schema, merge=lambda rows: rows)
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+    def transform(self, arrivals: DataFrame) -> DataFrame:
         layout, requests = self.workspace.layout, requests_of(Mode.REVIEWS, MAX_PAGE_DEPTH)
         pages = answering(arrivals.select("capture_id", "url", "html"), requests, layout)
+        content = ["stem", *REVIEW_CONTENT[1:]]
         reviews = explode_reviews(extract_fields(pages, ["blocks"], layout))
-        return first_seen(reviews, ["stem", *REVIEW_CONTENT[1:]], F.min("capture_id").alias("capture_id"))
+        return reviews.select(*content, "capture_id", fingerprint(*content).alias("fingerprint"))
 
     def write(self, changes: DataFrame, label: str) -> None:
-        if not self.table.has(label):
-            self.table.append(join_salted(self.workspace.products(), changes, ["stem"]), label)
+        unseen = changes.dropDuplicates(["fingerprint"]).join(self.table.read(), "fingerprint", "left_anti")
+        self.table.upsert(join_salted(self.workspace.products(), unseen, ["stem"]), once=label)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("fingerprint")

@@ -42,7 +42,7 @@ class CurrentRatings(StreamJob):
             keep_greatest(["merchandise"], order=["snapshot_date", "run_seq"]),
         )
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+    def transform(self, arrivals: DataFrame) -> DataFrame:
         return complete_runs(arrivals)
 
     def write(self, changes: DataFrame, label: str) -> None:
@@ -74,7 +74,7 @@ class RatingDrops(StreamJob):
         )
         self.table = self._table(self.name, _ALERT_SCHEMA, keep_greatest(DAY_KEY))
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+    def transform(self, arrivals: DataFrame) -> DataFrame:
         return complete_runs(printed_counts(arrivals))
 
     def write(self, changes: DataFrame, label: str) -> None:

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +19,8 @@ from tests.support import (
     capture,
     failing_write,
     listed,
+    page_html,
+    rating_captures,
     review_captures,
     rows_of,
     run_sql,
@@ -88,6 +90,39 @@ def test_a_later_date_without_reviews_empties_a_product_once_it_is_complete(make
     assert job.catch_up().isEmpty()
 
 
+@pytest.mark.parametrize("make_job", [StarCounts, NewReviews, lambda workspace: ReviewRefresh(workspace, 1)])
+def test_page_streams_keep_no_state(make_workspace, make_job):
+    captures = review_captures("A", block(body="long " * 2000)) + rating_captures("A", [1])
+    job = make_job(make_workspace(product_catalog=[listed("A")], captures=captures))
+    query = job.start()
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    assert job.result().count() == 1
+
+
+def test_the_feed_is_compacted_and_never_changes_a_row(make_workspace, tmp_path):
+    job = NewReviews(make_workspace(product_catalog=[listed("A")]))
+    job.table.max_parts, expected = 2, []
+    for count in (1, 2, 3):
+        page = capture("A", 1, 1, page_html(1, *(block(body=str(no)) for no in range(count))), DAY - timedelta(400 * count))
+        write_tables(tmp_path / "input", captures=[page])
+        expected.append((str(count - 1), page[0]))
+        assert rows_of(job.catch_up(), "comment", "capture_id") == expected
+        assert len(job.table.folders()) == 1
+
+
+def test_pages_that_can_no_longer_win_are_not_kept(make_workspace, tmp_path):
+    captures = review_captures("A", block(body="old"), day=DAY - timedelta(2)) + review_captures("A", block(body="new"))
+    job = ReviewRefresh(make_workspace(product_catalog=[listed("A")], captures=captures), 1)
+    job.catch_up()
+    retry = capture("A", 1, 1, page_html(1, block(body="edited")), second=5)
+    write_tables(tmp_path / "input", captures=[retry, *review_captures("A", block(body="late"), day=DAY - timedelta(1))])
+    assert rows_of(job.catch_up(), "comment") == [("edited",)]
+    assert set(rows_of(job.pages.read_unmerged(), "snapshot_date")) == {(DAY - timedelta(2),), (DAY,)}
+    job.pages.compact()
+    assert rows_of(job.pages.read_unmerged(), "snapshot_date") == [(DAY,)] * 3
+
+
 def test_a_late_rerun_withdraws_an_alert(make_workspace, tmp_path):
     week_before = date(2024, 2, 29)
     history = snapshot("A", week_before, 1, [0, 0, 0, 19, 1]) + snapshot("A", DAY, 5, [0, 0, 0, 20, 0])
