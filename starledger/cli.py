@@ -3,15 +3,17 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from starledger.layout import DEFAULT_LAYOUT, URL_MARKER
 from starledger.operators.requests import Mode
-from starledger.plans import archive, dispatch, exports, intake, recovery, runs
+from starledger.plans import archive, backups, dispatch, exports, intake, migration, page_archive, recovery, runs
 from starledger.plans.workspace import Workspace
 from starledger.queries.registry import all_queries
-from starledger.schemas import INPUT_SCHEMAS, MAX_PAGE_DEPTH
+from starledger.schemas import INPUT_SCHEMAS, MAX_PAGE_DEPTH, STARS
 from starledger.session import build_session
 from starledger.sources.inputs import InputTables
 from starledger.streaming.health import BlockEpisodes, CaptureHealth
@@ -35,6 +37,13 @@ def _table_path(text: str) -> tuple[str, str | None]:
     return name, path or None
 
 
+def _star_slugs(text: str) -> tuple[str, ...]:
+    slugs = tuple(text.split(","))
+    if not len(slugs) == len(set(slugs)) == len(STARS):
+        raise argparse.ArgumentTypeError("expected five different names, for one to five stars, separated by commas")
+    return slugs
+
+
 def _run_all_or_nothing(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth: int) -> None:
     """Carry out a run, but write nothing except the error list unless every page can be read."""
     errors = runs.run_strict(workspace, mode, snapshot_date, page_depth).count()
@@ -60,6 +69,12 @@ def _restore(workspace: Workspace, table: str, version: int) -> None:
     getattr(workspace, table).restore(version)
 
 
+def _expire(workspace: Workspace) -> None:
+    """Give up the versions that neither content nor backup needs, and print the folders that can be deleted."""
+    for folder in backups.expire_versions(workspace):
+        print(folder)
+
+
 def _compact(workspace: Workspace, table: str) -> None:
     """Rewrite the history or the reviews as one folder of plain Parquet, and print its path."""
     getattr(workspace, table).compact()
@@ -90,16 +105,21 @@ _JOBS: dict[str, tuple[Callable[..., DataFrame | None], list[str]]] = {
     "list-requests": (intake.list_requests, ["page_depth"]),
     "list-refetches": (exports.list_refetches, ["snapshot_date"]),
     "ingest": (intake.ingest_captures, []),
-    "import-workbook": (intake.import_workbook, []),
+    "compact-pages": (page_archive.compact_pages, []),
+    "import-workbook": (migration.adopt_workbook, []),
+    "migrate": (migration.migrate, ["snapshot_date"]),
     "merge-workbook": (intake.merge_workbook, []),
     "archive": (archive.archive_reviews, ["dates"]),
     "rating-report": (exports.export_rating_report, []),
+    "export-workbook": (exports.export_workbook, []),
     "review-report": (exports.export_review_report, []),
     "rating-periods": (exports.compact_history, []),
     "repair-history": (exports.repair_history, []),
     "stream": (_stream, ["stream", "interval", "files_per_batch"]),
     "versions": (_versions, ["table"]),
     "restore": (_restore, ["table", "version"]),
+    "rollback": (backups.restore_backups, []),
+    "expire": (_expire, []),
     "compact": (_compact, ["table"]),
 }
 
@@ -126,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, options) in _JOBS.items():
         command = add_command(name, job.__doc__.splitlines()[0].replace("``", ""))
         command.add_argument("--output", required=True, help="the folder that holds the tracker's written tables")
+        command.add_argument("--kept-pages", action="store_true", help="read pages from the output of compact-pages")
+        command.add_argument("--base-query", default=DEFAULT_LAYOUT.base_query, help=f"what follows {URL_MARKER} in a url")
+        command.add_argument("--star-slugs", type=_star_slugs, default=DEFAULT_LAYOUT.star_slugs, help="the star filters")
         for option in options:
             flag, details = _OPTIONS[option]
             command.add_argument(flag, dest=option, **details)
@@ -148,7 +171,12 @@ def _carry_out(arguments: argparse.Namespace) -> DataFrame | None:
             return spark.read.parquet(arguments.save)
         return result
     job, options = _JOBS[arguments.command]
-    return job(Workspace(inputs, arguments.output), **{option: getattr(arguments, option) for option in options})
+    base_query = arguments.base_query.removeprefix(URL_MARKER)
+    layout = replace(DEFAULT_LAYOUT, base_query=base_query, star_slugs=arguments.star_slugs)
+    if arguments.kept_pages:
+        inputs = inputs.with_tables(captures=page_archive.compacted_captures(Workspace(inputs, arguments.output)))
+    workspace = Workspace(inputs, arguments.output, layout)
+    return job(workspace, **{option: getattr(arguments, option) for option in options})
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -13,6 +13,7 @@ from starledger.functions.urls import request_query, request_stem
 from starledger.layout import DEFAULT_LAYOUT, Request, SiteLayout
 from starledger.operators.extraction import PAGE_FIELDS, explode_reviews, extract_fields, read_count
 from starledger.operators.requests import Mode, request_array, requests_of
+from starledger.operators.skew import broadcast_if_small
 from starledger.schemas import MAX_PAGE_DEPTH
 
 PAGE_KEY = ["url", "snapshot_date"]
@@ -39,6 +40,13 @@ def answering(captures: DataFrame, requests: Sequence[Request], layout: SiteLayo
     )
 
 
+def requested_days(captures: DataFrame, requests: Sequence[Request], layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Each ``stem`` and ``snapshot_date`` for which one of the requests was tried. No html is read."""
+    url = F.col("url")
+    tried = captures.where(request_query(url).isin([layout.query(request) for request in requests]))
+    return tried.select(request_stem(url).alias("stem"), "snapshot_date").distinct()
+
+
 def listings(
     captures: DataFrame,
     requests: Sequence[Request],
@@ -60,9 +68,15 @@ def listings(
     return candidates.groupBy("stem", "snapshot_date").agg(F.array_compact(F.array(*slots)).alias("pages"))
 
 
+def counted_captures(captures: DataFrame) -> DataFrame:
+    """The distinct captures, with ``html_bytes`` in place of the html, and how many ``copies`` of each were delivered."""
+    sized = captures.withColumn("html_bytes", F.octet_length("html").cast("bigint")).drop("html")
+    return sized.groupBy(*sized.columns).agg(F.count("*").alias("copies"))
+
+
 def capture_sizes(captures: DataFrame) -> DataFrame:
     """The distinct captures, with ``html_bytes`` in place of the html."""
-    return captures.withColumn("html_bytes", F.octet_length("html").cast("bigint")).drop("html").distinct()
+    return counted_captures(captures).drop("copies")
 
 
 def page_index(sizes: DataFrame) -> DataFrame:
@@ -72,11 +86,14 @@ def page_index(sizes: DataFrame) -> DataFrame:
     return index.select(*PAGE_KEY, "attempts", "kept.*")
 
 
-def winning_captures(captures: DataFrame) -> DataFrame:
-    """The page of every url and date, with its html. Only building the page store needs this shuffle."""
-    with_html = captures.where(F.col("html").isNotNull())
-    winners = with_html.groupBy(*PAGE_KEY).agg(F.max_by(F.struct(*RECENCY, "html"), F.struct(*RECENCY)).alias("kept"))
-    return winners.select(*PAGE_KEY, "kept.*")
+def pick_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row for each ``capture_id`` of a written table that tells its ``copies``, with the columns of both.
+
+    While the chosen ids can be broadcast, only the html of captures that were delivered twice is shuffled.
+    """
+    is_single = F.col("copies") == 1
+    single, repeated = (captures.join(broadcast_if_small(chosen.where(test)), "capture_id") for test in (is_single, ~is_single))
+    return single.union(repeated.dropDuplicates(["capture_id"])).drop("copies")
 
 
 def captured_fields(

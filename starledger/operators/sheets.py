@@ -18,6 +18,8 @@ METRICS = (*STAR_COLUMNS, "total", "average")
 _HEADER_ROW = 1
 _FIRST_COLUMN = 2
 _LAST_COLUMN = 405
+# In the history, a sheet's columns are numbered from here, so they come before every real run of their date.
+_IMPORTED_RUNS = -(1 << 62)
 
 
 def _run_cells() -> Column:
@@ -58,6 +60,16 @@ def import_sheets(sheets: DataFrame) -> DataFrame:
     return _cells_to_history(columns.select("*", "column.*", (F.col("offset") + _FIRST_COLUMN).alias("run_seq")))
 
 
+def as_imported_runs(sheet_rows: DataFrame) -> DataFrame:
+    """The rows of ``import_sheets`` under run numbers that no real run has."""
+    return sheet_rows.withColumn("run_seq", F.col("run_seq") + _IMPORTED_RUNS)
+
+
+def is_imported() -> Column:
+    """Whether a history row came from the workbook."""
+    return F.col("run_seq").between(_IMPORTED_RUNS + _FIRST_COLUMN, _IMPORTED_RUNS + _LAST_COLUMN)
+
+
 def import_wide_table(wide: DataFrame) -> DataFrame:
     """History rows from a table with ``merchandise``, ``line`` and one column per run, such as a saved report.
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one or a few rows per key, so that adaptive execution can split a hot key.
@@ -41,6 +43,17 @@ def join_salted(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Have a join broadcast this side if its rows, measured as JSON, take 64 MB at most; else it is shuffled.
+
+    That is worth a job where the other side holds html. The side is computed twice, so write it first.
+    """
+    size = side.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if size is None:
+        return side.limit(0)
+    return F.broadcast(side) if size <= MAX_BROADCAST_BYTES else side
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starledger.functions import ratings
+from starledger.operators.skew import rows_before
 from starledger.schemas import OK, SNAPSHOT_KEY, STAR_COLUMNS, STARS
+from starledger.sources.scratch import materialize
 
 DAY_KEY = ["merchandise", "snapshot_date"]
 
@@ -20,11 +22,22 @@ def printed_counts(history: DataFrame) -> DataFrame:
     return history.where(F.col("status") == OK)
 
 
-def run_histograms(history: DataFrame) -> DataFrame:
-    """One row per product and run, with ``star_1`` to ``star_5``; a missing count is null."""
+def star_counts() -> list[Column]:
+    """Aggregates: ``star_1`` to ``star_5`` of a run's rows; a missing count is null."""
     star, count = F.col("star"), F.col("rating_count")
-    counts = [F.max(F.when(star == value, count)).alias(name) for value, name in zip(STARS, STAR_COLUMNS)]
-    return history.where(star.between(STARS[0], STARS[-1])).groupBy(*SNAPSHOT_KEY).agg(*counts)
+    return [F.max(F.when(star == value, count)).alias(name) for value, name in zip(STARS, STAR_COLUMNS)]
+
+
+def run_histograms(history: DataFrame) -> DataFrame:
+    """One row per product and run, with its ``star_counts``."""
+    return history.where(F.col("star").between(STARS[0], STARS[-1])).groupBy(*SNAPSHOT_KEY).agg(*star_counts())
+
+
+def numbered_runs(histograms: DataFrame) -> DataFrame:
+    """Add ``run_no``, which counts a product's runs from 1. Each of its dates is numbered by a task of its own."""
+    counted = materialize(histograms).withColumn("count", F.lit(1))
+    ranked = rows_before(counted, ["merchandise"], F.col("snapshot_date"), ["run_seq"])
+    return ranked.select(*histograms.columns, (F.col("rows_before") + 1).alias("run_no"))
 
 
 def complete_runs(history: DataFrame) -> DataFrame:
@@ -43,10 +56,10 @@ def daily_snapshots(history: DataFrame) -> DataFrame:
     return last_run_per_day(complete_runs(history))
 
 
-def latest_of(histograms: DataFrame, keys: Sequence[str] = ("merchandise",)) -> DataFrame:
-    """Of each group's run histograms, the one with the greatest date and ``run_seq``."""
+def latest_of(histograms: DataFrame, keys: Sequence[str] = ("merchandise",), also: Sequence[Column] = ()) -> DataFrame:
+    """Of each group's run histograms, the one with the greatest date and ``run_seq``, and ``also`` other aggregates."""
     latest = F.max(F.struct("snapshot_date", "run_seq", *STAR_COLUMNS))
-    return histograms.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
+    return histograms.groupBy(*keys).agg(latest.alias("latest"), *also).select("*", "latest.*").drop("latest")
 
 
 def latest_snapshots(history: DataFrame) -> DataFrame:

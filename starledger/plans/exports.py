@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from starledger.analytics.captures import unusable_requests
 from starledger.analytics.history import repair_counts, unchanged_periods
 from starledger.operators.reviews import below_four_stars, in_request_order, stretch_of
-from starledger.operators.sheets import rating_sheets, sheet_lines, widen
+from starledger.operators.sheets import is_imported, rating_sheets, sheet_lines, widen
+from starledger.operators.workbook import continue_sheets, sheet_rows
 from starledger.plans.workspace import Workspace
-from starledger.sources.delimited import read_delimited, write_delimited
+from starledger.sources.delimited import delimited_line, in_written_order, read_delimited, write_delimited
 from starledger.sources.scratch import materialize
-from starledger.sources.versioned import VersionedTable
 
 # The headers of a review sheet, and the columns that they stand for.
 REVIEW_SHEET_HEADERS = {
@@ -26,21 +26,51 @@ REVIEW_SHEET_HEADERS = {
 _REVIEW_SHEET_SCHEMA = "merchandise string, DATE string, CUSTOMER string, RATING int, COMMENT string, OVERALL string"
 
 
-def export_rating_report(workspace: Workspace) -> DataFrame:
+def export_rating_report(workspace: Workspace, delimited: bool = True) -> DataFrame:
     """Write every product's rating sheet to ``rating_report``, with one column per date, oldest first.
 
-    Returns the same lines with each name's own labels and cells as arrays.
+    With ``delimited`` it also goes to ``rating_report_csv``, in order. Returns the same lines with each
+    name's own labels and cells as arrays.
     """
     sheets = materialize(rating_sheets(workspace.products(), workspace.history.read()))
-    workspace.publish("rating_report", widen(sheets))
+    wide = workspace.publish("rating_report", widen(sheets))
+    if delimited:
+        keys, labels = wide.columns[:3], wide.columns[3:]
+        numbers = (F.col(label).cast("decimal(38,3)").cast("string") for label in labels)
+        plain = (F.regexp_replace(number, r"\.?0{1,3}$", "").alias(label) for number, label in zip(numbers, labels))
+        ordered = wide.orderBy("merchandise", "line").select(*keys, *plain)
+        workspace.publish_files("rating_report_csv", lambda path: write_delimited(ordered, path))
     return sheet_lines(sheets)
 
 
+def export_workbook(workspace: Workspace) -> DataFrame:
+    """Replace ``rating_workbook`` with the old sheets and a column for every stored run, as one CSV file per sheet.
+
+    A file has no header, so each cell and formula stands at its own address. The files under ``index``
+    give the ``folder`` of every name and ``sheet_no``. Returns the sheets' rows.
+    """
+    history = workspace.history.read().where(~is_imported())
+    sheets = materialize(continue_sheets(workspace.inputs.sheets(), history, workspace.products()))
+    # Names can differ in case alone or be too long for a path, so folders are named by a digest.
+    digest = F.sha2("merchandise", 256)
+    filed = sheets.withColumns({"shelf": digest.substr(1, 2), "sheet": F.concat_ws("-", digest.substr(3, 30), "sheet_no")})
+    text = F.array_join(F.transform("rows", delimited_line), "\r\n")
+    folder = F.format_string("sheets/shelf=%s/sheet=%s", "shelf", "sheet").alias("folder")
+
+    def write(path: str) -> None:
+        filed.select("shelf", "sheet", text).write.partitionBy("shelf", "sheet").text(f"{path}/sheets", lineSep="\r\n")
+        write_delimited(filed.select("merchandise", "sheet_no", folder).orderBy("merchandise", "sheet_no"), f"{path}/index")
+
+    workspace.publish_files("rating_workbook", write)
+    return sheet_rows(sheets)
+
+
 def export_review_report(workspace: Workspace) -> DataFrame:
     """Replace the CSV files of ``review_report`` with every product's critical reviews in request order.
 
-    The files are in order by name. A product's rows stay in one file unless they are thousands, in
-    which case they may run on into the next. The numbered rows go to ``review_lines`` and are returned.
+    The files, in the order of their numbers, are one list, which ``read_review_report`` reads back in
+    order. A long product may run on from one file into the next, so that no task has to write it alone.
+    The numbered rows go to ``review_lines`` and are returned.
     """
     numbered = in_request_order(below_four_stars(workspace.reviews.read()))
     review_date = F.date_format("review_date", "yyyy-MM-dd").alias("review_date")
@@ -49,20 +79,13 @@ def export_review_report(workspace: Workspace) -> DataFrame:
     in_files = lines.repartitionByRange("merchandise", stretch_of("row_no"))
     ordered = in_files.sortWithinPartitions("merchandise", "row_no")
     sheet = ordered.select(*(F.col(column).alias(header) for header, column in REVIEW_SHEET_HEADERS.items()))
-    _review_export(workspace).replace_files(lambda path: write_delimited(sheet, path))
+    workspace.publish_files("review_report", lambda path: write_delimited(sheet, path))
     return lines
 
 
-def review_report_folder(workspace: Workspace) -> str:
-    """Where the files of the latest review export lie."""
-    folders = _review_export(workspace).folders()
-    if not folders:
-        raise FileNotFoundError(f"no review report has been exported to {workspace.output}")
-    return folders[0]
-
-
 def read_review_report(workspace: Workspace) -> DataFrame:
-    return read_delimited(workspace.spark, review_report_folder(workspace), _REVIEW_SHEET_SCHEMA)
+    """The latest review export, with each product's rows together and in order, however many files they span."""
+    return in_written_order(read_delimited(workspace.spark, workspace.files_of("review_report"), _REVIEW_SHEET_SCHEMA))
 
 
 def list_refetches(workspace: Workspace, snapshot_date: date) -> DataFrame:
@@ -91,7 +114,3 @@ def repair_history(workspace: Workspace) -> DataFrame:
         "source_date",
         F.coalesce((F.col("stored_count") == 0) & (repaired_count > 0), F.lit(False)).alias("false_zero"),
     )
-
-
-def _review_export(workspace: Workspace) -> VersionedTable:
-    return VersionedTable(workspace.spark, workspace.path("review_report"), _REVIEW_SHEET_SCHEMA)

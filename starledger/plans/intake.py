@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import on_dates
 from starledger.operators.catalog import ACCEPTED, catalog_verdicts, reconcile, star_frames
-from starledger.operators.pages import PAGE_KEY, RECENCY, capture_sizes, page_index, winning_captures
+from starledger.operators.pages import PAGE_KEY, RECENCY, counted_captures, of_page, page_index, pick_captures
 from starledger.operators.requests import Mode, request_grid
 from starledger.operators.sheets import import_sheets, merge_with_history
 from starledger.plans.workspace import Workspace
 from starledger.schemas import CAPTURES, RATING_HISTORY
+from starledger.sources.scratch import materialize
 from starledger.sources.versioned import UpsertTable, VersionedTable, keep_greatest
 
 
@@ -54,23 +55,29 @@ def ingest_captures(workspace: Workspace) -> DataFrame:
 
     ``capture_log`` lists every fetch and ``capture_quarantine`` those without html. Each of the
     three writes adds only what its own table lacks, so a repeated or interrupted load doubles nothing.
+    The new pages are chosen on narrow columns, and only their html is read again.
     """
     captures = workspace.inputs.captures()
+    fetches = materialize(counted_captures(captures))
     # The calendar bounds this list, and it keeps the lookups to the folders of the arriving dates.
-    arriving = on_dates(day for (day,) in captures.select("snapshot_date").distinct().collect())
+    arriving = on_dates(day for (day,) in fetches.select("snapshot_date").distinct().collect())
 
     def add_unseen(name: str, rows: DataFrame) -> DataFrame:
         table = VersionedTable(workspace.spark, workspace.path(name), rows.schema, partition_by=["snapshot_date"])
         table.append(rows.join(table.read().where(arriving), "capture_id", "left_anti"))
         return table.read()
 
-    log = add_unseen("capture_log", capture_sizes(captures))
+    log = add_unseen("capture_log", fetches.drop("copies"))
     add_unseen("capture_quarantine", log.where(arriving & F.col("html_bytes").isNull()).drop("html_bytes"))
 
     store = page_store(workspace)
     stored = store.read_unmerged().where(arriving).groupBy(*PAGE_KEY).agg(F.max(F.struct(*RECENCY)).alias("stored"))
-    challengers = winning_captures(captures).join(stored, PAGE_KEY, "left")
-    store.upsert(challengers.where(F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored"))))
+    best = of_page(F.struct(*RECENCY, "copies"), F.col("html_bytes").isNotNull()).alias("best")
+    challengers = fetches.groupBy(*PAGE_KEY).agg(best).dropna(subset="best").join(stored, PAGE_KEY, "left")
+    wins = F.col("stored").isNull() | (F.col("best").dropFields("copies") > F.col("stored"))
+    winners = materialize(challengers.where(wins).select("best.capture_id", "best.copies"))
+    if not winners.isEmpty():
+        store.upsert(pick_captures(captures, winners))
     return page_index(log)
 
 

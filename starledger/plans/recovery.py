@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_literal, on_dates
-from starledger.operators.pages import listings
+from starledger.functions.urls import request_stem
+from starledger.operators.pages import listings, requested_days
 from starledger.operators.readings import Run, history_rows, take_readings
 from starledger.operators.requests import Mode, requests_of
-from starledger.operators.skew import join_per_key
+from starledger.operators.sheets import is_imported
+from starledger.operators.skew import broadcast_if_small, join_salted
 from starledger.operators.snapshots import DAY_KEY, run_histograms
 from starledger.plans.runs import next_run_seq
 from starledger.plans.workspace import Workspace
@@ -23,9 +25,10 @@ def resume_ratings(workspace: Workspace) -> DataFrame:
     Returns all rows of that run, with ``added`` for the new ones.
     """
     history = workspace.history
-    last = history.read().select("snapshot_date", "run_seq").orderBy(F.desc("snapshot_date"), F.desc("run_seq")).first()
+    runs = history.read().where(~is_imported()).select("snapshot_date", "run_seq")
+    last = runs.orderBy(F.desc("snapshot_date"), F.desc("run_seq")).first()
     if last is None:
-        return history.read().withColumn("added", F.lit(False))
+        return history.read().limit(0).withColumn("added", F.lit(False))
 
     stopped = Run(Mode.RATINGS, last.snapshot_date, run_seq=last.run_seq)
     in_stopped_run = on_dates([stopped.snapshot_date]) & (F.col("run_seq") == stopped.run_seq)
@@ -39,22 +42,34 @@ def backfill_ratings(workspace: Workspace) -> DataFrame:
     """Append a snapshot for each product and captured date that has pages but no run with five counts.
 
     All dates are filled in one pass, each under a new ``run_seq``. Returns the appended rows. A
-    snapshot that stays incomplete is not appended again unless late pages have changed it.
+    snapshot that stays incomplete is not appended again unless late pages have changed it. The holes
+    are found from urls and dates, and only their pages are parsed.
     """
     history, captures = workspace.history, workspace.inputs.captures()
     first_date = date_literal(captures.select(F.min("snapshot_date")).first()[0])
     since_first = F.col("snapshot_date") >= first_date
 
     settled = run_histograms(history.read().where(since_first)).dropna(subset=STAR_COLUMNS).select(*DAY_KEY).distinct()
-    found = listings(captures, requests_of(Mode.RATINGS), ["count_hook"], workspace.layout)
-    holes = join_per_key(workspace.products(), found, ["stem"]).join(settled, DAY_KEY, "left_anti")
+    requests, layout = requests_of(Mode.RATINGS), workspace.layout
+    tried = join_salted(workspace.products(), requested_days(captures, requests, layout), ["stem"])
+    holes = materialize(tried.join(settled, DAY_KEY, "left_anti").select(*DAY_KEY, "stem"))
+    found = listings(_captures_of(holes, captures), requests, ["count_hook"], layout)
+    filled = join_salted(holes, found, ["stem", "snapshot_date"])
     run_seq = F.datediff("snapshot_date", first_date).cast("bigint") + next_run_seq(history.read())
-    rows = history_rows(holes.withColumns({"run_mode": F.lit(int(Mode.RATINGS)), "run_seq": run_seq}))
+    rows = history_rows(filled.withColumns({"run_mode": F.lit(int(Mode.RATINGS)), "run_seq": run_seq}))
     if history.has(_BACKFILL):
         rows = _changed_since(materialize(rows), history.read_written(_BACKFILL).where(since_first))
     return history.append(rows, _BACKFILL)
 
 
+def _captures_of(holes: DataFrame, captures: DataFrame) -> DataFrame:
+    """The captures of the holes' stems and dates, matched by a hash of both."""
+    # The calendar bounds this list, and it reaches the scan.
+    dated = captures.where(on_dates(day for (day,) in holes.select("snapshot_date").distinct().collect()))
+    wanted = broadcast_if_small(holes.select(F.xxhash64("stem", "snapshot_date").alias("hole")).distinct())
+    return dated.join(wanted, F.xxhash64(request_stem(F.col("url")), "snapshot_date") == F.col("hole"), "left_semi")
+
+
 def _changed_since(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     """The snapshots in ``rows`` that differ from the last earlier one of their product and date."""
     last_runs = earlier.groupBy(*DAY_KEY).agg(F.max("run_seq").alias("run_seq"))

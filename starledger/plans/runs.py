@@ -9,11 +9,13 @@ from starledger.operators.catalog import products
 from starledger.operators.readings import Run, history_rows, is_refreshed, reading_errors, review_rows, take_readings
 from starledger.operators.requests import Mode
 from starledger.operators.reviews import replace_reviews
+from starledger.operators.sheets import is_imported
 from starledger.operators.snapshots import run_snapshots
 from starledger.plans.intake import quarantine_catalog
 from starledger.plans.workspace import Workspace
 from starledger.schemas import STAR_COLUMNS
 from starledger.sources.scratch import materialize
+from starledger.sources.versioned import RUN_LABEL
 
 
 def run(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth: int | None = None) -> DataFrame:
@@ -60,8 +62,8 @@ def run_combined(workspace: Workspace, snapshot_date: date, page_depth: int) ->
     quarantine_catalog(workspace, catalog)
     readings = materialize(_read_pages(workspace, catalog, this_run))
     # Replacing reviews can be repeated and appending cannot, so the append comes last: a run that
-    # stops between the two starts again under the same run_seq.
-    refresh_reviews(workspace, readings.where(is_refreshed()))
+    # stops between the two starts again under the same run_seq, and so keeps the reviews' backup.
+    refresh_reviews(workspace, readings.where(is_refreshed()), _label(this_run))
     snapshots = _append_snapshots(workspace, readings, this_run)
 
     stored = workspace.reviews.read().groupBy("merchandise")
@@ -86,7 +88,8 @@ def run_strict(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth
     if errors.isEmpty():
         quarantine_catalog(workspace, catalog)
         if mode != Mode.RATINGS:
-            refresh_reviews(workspace, readings.where(is_refreshed()))
+            label = _label(this_run) if mode == Mode.COMBINED else "rows"
+            refresh_reviews(workspace, readings.where(is_refreshed()), label)
         if mode != Mode.REVIEWS:
             _append_snapshots(workspace, readings, this_run)
     return errors
@@ -94,12 +97,12 @@ def run_strict(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth
 
 def next_run_seq(history: DataFrame) -> int:
     """A run number greater than all stored ones."""
-    return history.select(F.coalesce(F.max("run_seq"), F.lit(0)) + 1).first()[0]
+    return history.where(~is_imported()).select(F.coalesce(F.max("run_seq"), F.lit(0)) + 1).first()[0]
 
 
-def refresh_reviews(workspace: Workspace, refreshed: DataFrame) -> None:
+def refresh_reviews(workspace: Workspace, refreshed: DataFrame, label: str = "rows") -> None:
     """Write the review table with the reviews of these readings, at most one per product, in place of the old."""
-    workspace.reviews.replace(replace_reviews(workspace.reviews.read(), refreshed, review_rows(refreshed)))
+    workspace.reviews.replace(replace_reviews(workspace.reviews.read(), refreshed, review_rows(refreshed)), label)
 
 
 def _read_pages(workspace: Workspace, catalog: DataFrame, this_run: Run) -> DataFrame:
@@ -107,4 +110,8 @@ def _read_pages(workspace: Workspace, catalog: DataFrame, this_run: Run) -> Data
 
 
 def _append_snapshots(workspace: Workspace, readings: DataFrame, this_run: Run) -> DataFrame:
-    return run_snapshots(workspace.history.append(history_rows(readings), f"run-{this_run.run_seq}"))
+    return run_snapshots(workspace.history.append(history_rows(readings), _label(this_run)))
+
+
+def _label(this_run: Run) -> str:
+    return f"{RUN_LABEL}{this_run.run_seq}"

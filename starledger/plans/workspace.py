@@ -1,5 +1,7 @@
 """The inputs and the output folder that jobs work on."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,3 +63,14 @@ class Workspace:
         table = VersionedTable(self.spark, self.path(name), rows.schema)
         table.replace(rows)
         return table.read()
+
+    def publish_files(self, name: str, write: Callable[[str], None]) -> None:
+        """Replace an export whole with whatever ``write`` puts at the path that it is given."""
+        VersionedTable(self.spark, self.path(name), StructType()).replace_files(write)
+
+    def files_of(self, name: str) -> str:
+        """The folder of the latest export of that name."""
+        folders = VersionedTable(self.spark, self.path(name), StructType()).folders()
+        if not folders:
+            raise FileNotFoundError(f"{name} has not been exported to {self.output}")
+        return folders[0]

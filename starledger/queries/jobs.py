@@ -1,11 +1,12 @@
 """The tracker's jobs: loading inputs, the three run modes, recovery and exports."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.operators.requests import Mode
-from starledger.plans import archive, dispatch, exports, intake, recovery, runs
+from starledger.plans import archive, backups, dispatch, exports, intake, migration, page_archive, recovery, runs
 from starledger.plans.workspace import Workspace
 from starledger.queries import RUN_DATE
 from starledger.schemas import REVIEW_PLACE
@@ -43,6 +44,16 @@ def sheet_history_merge(spark: SparkSession, data: Data) -> DataFrame:
     return intake.merge_workbook(Workspace.trial(spark, data))
 
 
+def workbook_migration(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
+    """Every snapshot of one continuous history: the old workbook, the stored runs and one new ratings run."""
+    return migration.migrate(Workspace.trial(spark, data), run_date)
+
+
+def page_store_compaction(spark: SparkSession, data: Data) -> DataFrame:
+    """The pages worth keeping, because their counts or reviews changed, and the dates that each stands for."""
+    return page_archive.compact_pages(Workspace.trial(spark, data))
+
+
 def ratings_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Ratings mode: append every product's star counts to the history, and report totals and averages."""
     return runs.run_ratings(Workspace.trial(spark, data), run_date)
@@ -75,6 +86,26 @@ def ratings_run_resume(spark: SparkSession, data: Data) -> DataFrame:
     return rows.select("merchandise", "star", "snapshot_date", "run_seq", "rating_count", "status", "added")
 
 
+def run_rollback(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
+    """Run the three modes on successive days, expire old versions and undo the last run.
+
+    Returns a summary of both tables per name, in the states ``latest`` and ``restored``.
+    """
+    workspace = Workspace.trial(spark, data)
+
+    def summary(state: str) -> DataFrame:
+        tables = backups.table_summary(workspace.history.read(), workspace.reviews.read())
+        return tables.select(F.lit(state).alias("state"), "*")
+
+    runs.run_reviews(workspace, run_date - timedelta(2), page_depth=2)
+    runs.run_ratings(workspace, run_date - timedelta(1))
+    runs.run_combined(workspace, run_date, page_depth=5)
+    backups.expire_versions(workspace)
+    latest = summary("latest")
+    backups.restore_backups(workspace)
+    return latest.union(summary("restored"))
+
+
 def ratings_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """The rows that fill the history's holes from the captured pages of all dates."""
     return recovery.backfill_ratings(Workspace.trial(spark, data)).drop("run_seq")
@@ -87,7 +118,12 @@ def review_archive_upsert(spark: SparkSession, data: Data) -> DataFrame:
 
 def rating_report(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's rating sheet: five counts, total and average for every run date."""
-    return exports.export_rating_report(Workspace.trial(spark, data))
+    return exports.export_rating_report(Workspace.trial(spark, data), delimited=False)
+
+
+def rating_workbook_export(spark: SparkSession, data: Data) -> DataFrame:
+    """The old workbook's sheets, continued with a column and formulas for every stored run; also written as CSV."""
+    return exports.export_workbook(Workspace.trial(spark, data))
 
 
 def review_report(spark: SparkSession, data: Data) -> DataFrame:

@@ -5,7 +5,8 @@ Null is an empty field and the empty string is ``""``. Blanks, quotes and line b
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -14,6 +15,23 @@ def write_delimited(frame: DataFrame, path: str) -> None:
     frame.write.csv(path, header=True, **_DIALECT)
 
 
+def delimited_line(cells: Column) -> Column:
+    """An array of texts as one line of this dialect, for files whose rows differ in length."""
+
+    def field(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(cell)
+
+    return F.array_join(F.transform(cells, field), ",", "")
+
+
+def in_written_order(rows: DataFrame) -> DataFrame:
+    """Sort what ``read_delimited`` read from Spark's part files by the number of the file and the place in it."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)-", 1).try_cast("bigint")
+    places = rows.select("*", F.struct(part, "_metadata.file_name", F.monotonically_increasing_id()).alias("_place"))
+    return places.orderBy("_place").drop("_place")
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
     """Read CSV files; without ``schema`` every column is text."""
     # Spark reads "" as null too, unless the null marker is a text that no field holds.

@@ -7,7 +7,7 @@ from starledger.plans import exports
 from starledger.plans.archive import archive_reviews
 from starledger.plans.workspace import Workspace
 from starledger.sources.inputs import InputTables
-from tests.support import DAY, assert_matches_sql, listed, published, rows_of, snapshot
+from tests.support import DAY, assert_matches_sql, listed, published, review, rows_of, snapshot
 
 
 def test_rating_report_has_a_column_per_date_and_imports_back(make_workspace):
@@ -34,7 +34,7 @@ def test_review_report_files_are_ordered_and_replaced_whole(spark, awkward_dir,
     assert rows_of(exports.read_review_report(workspace)) == rows_of(lines.drop("row_no"))
 
     files = []
-    for path in sorted(Path(exports.review_report_folder(workspace)).glob("*.csv")):
+    for path in sorted(Path(workspace.files_of("review_report")).glob("*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             header, *rows = csv.reader(file)
         assert header == ["merchandise", "DATE", "CUSTOMER", "RATING", "COMMENT", "OVERALL"]
@@ -49,6 +49,18 @@ def test_review_report_files_are_ordered_and_replaced_whole(spark, awkward_dir,
     assert set(rows_of(exports.read_review_report(workspace), "merchandise")) == {("Fan",)}
 
 
+def test_a_product_that_spans_files_reads_back_together_and_in_order(make_workspace, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {"A": 40, "B": 13_000, "C": 40}
+    rows = [review(name, no, comment="x" * (no // 100), title=str(no)) for name in sizes for no in range(sizes[name])]
+    workspace = make_workspace(reviews=rows[::-1])
+    exports.export_review_report(workspace)
+    files = Path(workspace.files_of("review_report")).glob("*.csv")
+    assert sum("\nB," in path.read_text() for path in files) > 1
+    read_back = exports.read_review_report(workspace).select("merchandise", "OVERALL").collect()
+    assert list(map(tuple, read_back)) == [(row[0], row[5]) for row in rows]
+
+
 def test_repaired_copy_holds_the_whole_history(make_workspace):
     outcomes = {0: (5, "ok"), 1: (0, "defaulted"), 7: (None, "no_capture"), 8: (0, "defaulted"), 9: (6, "ok")}
     history = [("A", DAY + timedelta(age), age, 1, *outcome) for age, outcome in outcomes.items()]

@@ -2,13 +2,27 @@ from datetime import date
 
 import pytest
 
+from starledger.operators.extraction import extract_fields
 from starledger.operators.sheets import import_wide_table
 from starledger.plans import intake
+from starledger.plans.recovery import backfill_ratings
 from starledger.plans.runs import run_ratings
 from starledger.plans.workspace import Workspace
 from starledger.schemas import RATING_HISTORY
 from starledger.sources.inputs import InputTables
-from tests.support import DAY, capture, failing_write, listed, page_html, published, rows_of, snapshot, write_tables
+from tests.support import (
+    DAY,
+    capture,
+    failing_write,
+    listed,
+    page_html,
+    published,
+    rating_captures,
+    rows_of,
+    snapshot,
+    stem_of,
+    write_tables,
+)
 
 
 def test_catalog_is_split_into_products_and_quarantine(make_workspace):
@@ -59,6 +73,31 @@ def test_page_store_keeps_the_winner_across_loads(spark, make_workspace, tmp_pat
     assert rows_of(run_ratings(from_store, DAY), "star_1", "star_2") == [(1, 4)]
 
 
+def test_a_repeated_load_moves_no_html(make_workspace, monkeypatch):
+    workspace = make_workspace(captures=rating_captures("A", [1, 2]) * 2)
+    intake.ingest_captures(workspace)
+    monkeypatch.setattr(intake, "pick_captures", lambda *_: pytest.fail("pages were read for the store again"))
+    assert rows_of(intake.ingest_captures(workspace), "attempts") == [(1,), (1,)]
+    assert intake.page_store(workspace).read_unmerged().count() == 2
+
+
+def test_a_backfill_parses_only_the_pages_of_its_holes(make_workspace, monkeypatch):
+    days, parsed = [date(2024, 3, 6), DAY], []
+    workspace = make_workspace(
+        product_catalog=[listed("A"), listed("B")],
+        captures=[page for name in "AB" for day in days for page in rating_captures(name, [7] * 5, day)],
+        rating_history=snapshot("A", days[0], 1, [1] * 5) + snapshot("B", days[0], 1, [1] * 5) + snapshot("A", DAY, 2, [1] * 5),
+    )
+
+    def watched(frame, *arguments):
+        parsed.extend(rows_of(frame, "stem", "snapshot_date"))
+        return extract_fields(frame, *arguments)
+
+    monkeypatch.setattr("starledger.operators.pages.extract_fields", watched)
+    assert rows_of(backfill_ratings(workspace), "merchandise", "snapshot_date", "rating_count") == [("B", DAY, 7)] * 5
+    assert parsed == [(stem_of("B"), DAY)] * 5
+
+
 def test_workbook_import_and_merge(make_workspace):
     headers = [None, "Stars", "2024/3/7", "2024-03-07 00:00:00", "2024/3/1"]
     sheets = [("A", 1, headers), ("A", 2, ["x", "1", "4", "5", "3"])]
