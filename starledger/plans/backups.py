@@ -30,7 +30,10 @@ def table_summary(history: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per name, its distinct rows in both tables, its last snapshot's date and total, and its latest review's date."""
     runs = history.distinct().groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("rows"), *star_counts())
     last = latest_of(runs, also=[F.sum("rows").alias("history_rows")]).select(
-        "merchandise", "history_rows", F.col("snapshot_date").alias("last_snapshot_date"), ratings.total().alias("last_total")
+        "merchandise",
+        "history_rows",
+        F.col("snapshot_date").alias("last_snapshot_date"),
+        ratings.total().alias("last_total"),
     )
     by_name = reviews.select(*REVIEW_PLACE, "review_date").distinct().groupBy("merchandise")
     stored = by_name.agg(F.count("*").alias("review_rows"), F.max("review_date").alias("latest_review_date"))

@@ -53,13 +53,15 @@ def export_workbook(workspace: Workspace) -> DataFrame:
     sheets = materialize(continue_sheets(workspace.inputs.sheets(), history, workspace.products()))
     # Names can differ in case alone or be too long for a path, so folders are named by a digest.
     digest = F.sha2("merchandise", 256)
-    filed = sheets.withColumns({"shelf": digest.substr(1, 2), "sheet": F.concat_ws("-", digest.substr(3, 30), "sheet_no")})
+    sheet = F.concat_ws("-", digest.substr(3, 30), "sheet_no")
+    filed = sheets.withColumns({"shelf": digest.substr(1, 2), "sheet": sheet})
     text = F.array_join(F.transform("rows", delimited_line), "\r\n")
     folder = F.format_string("sheets/shelf=%s/sheet=%s", "shelf", "sheet").alias("folder")
 
     def write(path: str) -> None:
         filed.select("shelf", "sheet", text).write.partitionBy("shelf", "sheet").text(f"{path}/sheets", lineSep="\r\n")
-        write_delimited(filed.select("merchandise", "sheet_no", folder).orderBy("merchandise", "sheet_no"), f"{path}/index")
+        index = filed.select("merchandise", "sheet_no", folder)
+        write_delimited(index.orderBy("merchandise", "sheet_no"), f"{path}/index")
 
     workspace.publish_files("rating_workbook", write)
     return sheet_rows(sheets)

@@ -31,7 +31,7 @@ def migrate(workspace: Workspace, snapshot_date: date) -> DataFrame:
     Returns every snapshot, numbered per name, with its ``source``: sheet, history or run.
     """
     adopt_workbook(workspace)
-    new_run = next_run_seq(workspace.history.read())
+    new_run = next_run_seq(workspace.history)
     run_ratings(workspace, snapshot_date)
     export_rating_report(workspace)
 

@@ -37,7 +37,7 @@ def compacted_captures(workspace: Workspace) -> DataFrame:
 
 def unchanged_stretches(captures: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per run of a url's successive pages with equal fields, which are compared by their digest."""
-    with_html = captures.where(F.col("html").isNotNull()).withColumn("html_bytes", F.octet_length("html").cast("bigint"))
+    with_html = captures.dropna(subset="html").withColumn("html_bytes", F.octet_length("html").cast("bigint"))
     content = fingerprint(*PAGE_FIELDS).alias("content")
     fetches = extract_fields(with_html, PAGE_FIELDS, layout).groupBy(*PAGE_KEY, *RECENCY, "html_bytes", content).count()
     page = F.max(F.struct(*RECENCY, "html_bytes", "content", "count")).alias("page")

@@ -34,7 +34,7 @@ def resume_ratings(workspace: Workspace) -> DataFrame:
     in_stopped_run = on_dates([stopped.snapshot_date]) & (F.col("run_seq") == stopped.run_seq)
     stored = history.read().where(in_stopped_run).distinct()
     readings = take_readings(workspace.products(), workspace.inputs.captures(), [stopped], workspace.layout)
-    added = history.append(history_rows(readings).join(stored, HISTORY_KEY, "left_anti"), f"run-{stopped.run_seq}")
+    added = history.append(history_rows(readings).join(stored, HISTORY_KEY, "left_anti"), f"resume-{stopped.run_seq}")
     return stored.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
 
 
@@ -55,7 +55,7 @@ def backfill_ratings(workspace: Workspace) -> DataFrame:
     holes = materialize(tried.join(settled, DAY_KEY, "left_anti").select(*DAY_KEY, "stem"))
     found = listings(_captures_of(holes, captures), requests, ["count_hook"], layout)
     filled = join_salted(holes, found, ["stem", "snapshot_date"])
-    run_seq = F.datediff("snapshot_date", first_date).cast("bigint") + next_run_seq(history.read())
+    run_seq = F.datediff("snapshot_date", first_date).cast("bigint") + next_run_seq(history)
     rows = history_rows(filled.withColumns({"run_mode": F.lit(int(Mode.RATINGS)), "run_seq": run_seq}))
     if history.has(_BACKFILL):
         rows = _changed_since(materialize(rows), history.read_written(_BACKFILL).where(since_first))

@@ -15,7 +15,7 @@ from starledger.plans.intake import quarantine_catalog
 from starledger.plans.workspace import Workspace
 from starledger.schemas import STAR_COLUMNS
 from starledger.sources.scratch import materialize
-from starledger.sources.versioned import RUN_LABEL
+from starledger.sources.versioned import RUN_LABEL, VersionedTable
 
 
 def run(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth: int | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def run_ratings(workspace: Workspace, snapshot_date: date) -> DataFrame:
     Returns the new snapshots, with ``is_new`` for the products that had no history before.
     """
     before = workspace.history.read()
-    this_run = Run(Mode.RATINGS, snapshot_date, run_seq=next_run_seq(before))
+    this_run = Run(Mode.RATINGS, snapshot_date, run_seq=next_run_seq(workspace.history))
     catalog = workspace.inputs.filled_catalog()
     quarantine_catalog(workspace, catalog)
     snapshots = _append_snapshots(workspace, _read_pages(workspace, catalog, this_run), this_run)
@@ -57,7 +57,7 @@ def run_combined(workspace: Workspace, snapshot_date: date, page_depth: int) ->
 
     Returns one line per product: its counts, whether it was refreshed, and its reviews afterwards.
     """
-    this_run = Run(Mode.COMBINED, snapshot_date, page_depth, next_run_seq(workspace.history.read()))
+    this_run = Run(Mode.COMBINED, snapshot_date, page_depth, next_run_seq(workspace.history))
     catalog = workspace.inputs.filled_catalog()
     quarantine_catalog(workspace, catalog)
     readings = materialize(_read_pages(workspace, catalog, this_run))
@@ -81,7 +81,7 @@ def run_strict(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth
 
     The errors go to ``run_errors``. If there are any, nothing else is written.
     """
-    this_run = Run(mode, snapshot_date, page_depth, next_run_seq(workspace.history.read()))
+    this_run = Run(mode, snapshot_date, page_depth, next_run_seq(workspace.history))
     catalog = workspace.inputs.filled_catalog()
     readings = materialize(_read_pages(workspace, catalog, this_run))
     errors = workspace.publish("run_errors", reading_errors(readings, this_run, workspace.layout))
@@ -95,9 +95,12 @@ def run_strict(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth
     return errors
 
 
-def next_run_seq(history: DataFrame) -> int:
-    """A run number greater than all stored ones."""
-    return history.where(~is_imported()).select(F.coalesce(F.max("run_seq"), F.lit(0)) + 1).first()[0]
+def next_run_seq(history: VersionedTable) -> int:
+    """A run number greater than all stored ones. After a run, its label spares reading the history."""
+    label = history.last_label()
+    if label.startswith(RUN_LABEL):
+        return int(label.removeprefix(RUN_LABEL)) + 1
+    return history.read().where(~is_imported()).select(F.coalesce(F.max("run_seq"), F.lit(0)) + 1).first()[0]
 
 
 def refresh_reviews(workspace: Workspace, refreshed: DataFrame, label: str = "rows") -> None:

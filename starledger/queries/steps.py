@@ -148,7 +148,7 @@ def order_reviews(spark: SparkSession, data: Data) -> DataFrame:
 def append_rating_snapshot(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The whole history after one more ratings run has been appended to it."""
     workspace = Workspace.trial(spark, data)
-    run = Run(Mode.RATINGS, run_date, run_seq=next_run_seq(workspace.history.read()))
+    run = Run(Mode.RATINGS, run_date, run_seq=next_run_seq(workspace.history))
     workspace.history.append(history_rows(_readings(workspace.inputs, run)))
     return workspace.history.read()
 

@@ -66,6 +66,10 @@ class VersionedTable:
         """Whether a write with this label is in effect."""
         return any(commit.label == label for commit in self._in_effect())
 
+    def last_label(self) -> str:
+        """The label of the latest write in effect that changed the content; empty if there is none."""
+        return next((commit.label for commit in reversed(self._in_effect()) if commit.label != _COMPACTION), "")
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was right after ``version``."""
         return self._rows(self._parts(version)).drop(VERSION)

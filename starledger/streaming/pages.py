@@ -95,8 +95,8 @@ class ReviewRefresh(StreamJob):
         arriving = on_dates(day for (day,) in touched.select("snapshot_date").distinct().collect())
         waiting = self.pages.read_unmerged().where(arriving)
 
-        slots = waiting.join(touched, _LISTING_KEY).groupBy(*_LISTING_KEY).agg(F.count_distinct("star", "page").alias("n"))
-        complete = slots.where(F.col("n") == len(self.requests))
+        slots = waiting.join(touched, _LISTING_KEY).select(*_LISTING_KEY, "star", "page").distinct()
+        complete = slots.groupBy(*_LISTING_KEY).count().where(F.col("count") == len(self.requests))
         due = materialize(complete.groupBy("stem").agg(F.max("snapshot_date").alias("snapshot_date")))
         winners = _most_recent(waiting.join(due, _LISTING_KEY).repartition("stem"), [*_LISTING_KEY, "star", "page"])
         by_stem = winners.groupBy(*_LISTING_KEY).agg(F.collect_list(F.struct("star", "page", "blocks")).alias("pages"))

@@ -72,27 +72,28 @@ class RatingDrops(StreamJob):
             keep_greatest([*DAY_KEY, "month"], order=["run_seq"]),
             partition_by=["month"],
         )
-        self.table = self._table(self.name, _ALERT_SCHEMA, keep_greatest(DAY_KEY))
+        self.table = self._table(
+            self.name, f"{_ALERT_SCHEMA}, month date", keep_greatest([*DAY_KEY, "month"]), partition_by=["month"]
+        )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return complete_runs(printed_counts(arrivals))
 
     def write(self, changes: DataFrame, label: str) -> None:
-        day = F.col("snapshot_date")
-        self.days.upsert(last_run_per_day(changes).withColumn("month", F.trunc(day, "month")), once=label)
+        day, month = F.col("snapshot_date"), F.trunc("snapshot_date", "month")
+        self.days.upsert(last_run_per_day(changes).withColumn("month", month), once=label)
 
         first, last = map(date_literal, changes.select(F.min(day), F.max(day)).first())
         since, until = F.date_sub(first, self.lookback_days), F.date_add(last, self.lookback_days)
-        context = (
-            self.days.read()
-            .where(F.col("month").between(F.trunc(since, "month"), until) & day.between(since, until))
-            .join(changes.select("merchandise").distinct(), "merchandise", "left_semi")
-        )
+        nearby = F.col("month").between(F.trunc(since, "month"), until) & day.between(since, until)
+        changed = changes.select("merchandise").distinct()
+        context = self.days.read().where(nearby).join(changed, "merchandise", "left_semi")
         judged = with_drop_alerts(context, self.lookback_days, self.min_drop_thousandths)
         affected = day.between(first, until)
-        standing = self.result().where(affected).select(*DAY_KEY, F.lit(True).alias("was_alert"))
+        alerts = self.table.read().where(nearby & affected & F.col("is_alert"))
+        standing = alerts.select(*DAY_KEY, F.lit(True).alias("was_alert"))
         updates = judged.where(affected).join(standing, DAY_KEY, "left").where(F.col("is_alert") | F.col("was_alert"))
-        self.table.upsert(updates, once=label)
+        self.table.upsert(updates.withColumn("month", month), once=label)
 
     def result(self) -> DataFrame:
-        return self.table.read().where("is_alert").drop("is_alert")
+        return self.table.read().where("is_alert").drop("is_alert", "month")
