@@ -147,8 +147,12 @@ def _parser() -> argparse.ArgumentParser:
         command = add_command(name, job.__doc__.splitlines()[0].replace("``", ""))
         command.add_argument("--output", required=True, help="the folder that holds the tracker's written tables")
         command.add_argument("--kept-pages", action="store_true", help="read pages from the output of compact-pages")
-        command.add_argument("--base-query", default=DEFAULT_LAYOUT.base_query, help=f"what follows {URL_MARKER} in a url")
-        command.add_argument("--star-slugs", type=_star_slugs, default=DEFAULT_LAYOUT.star_slugs, help="the star filters")
+        command.add_argument(
+            "--base-query", default=DEFAULT_LAYOUT.base_query, help=f"what follows {URL_MARKER} in a url"
+        )
+        command.add_argument(
+            "--star-slugs", type=_star_slugs, default=DEFAULT_LAYOUT.star_slugs, help="the star filters"
+        )
         for option in options:
             flag, details = _OPTIONS[option]
             command.add_argument(flag, dest=option, **details)

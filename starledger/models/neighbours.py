@@ -66,7 +66,8 @@ def _signature_blocks(vectors: DataFrame, tables: int, bits: int, block_size: in
     # Products with one signature are cut into 16 bands by name, so that a mass of equal vectors is no hot key.
     band = F.col("signature") * 16 + F.pmod(F.xxhash64("table", "merchandise"), F.lit(16))
     ranked = rows_before(signed.withColumn("count", F.lit(1)), ["table"], band, ["merchandise"])
-    return ranked.select("merchandise", (F.floor(F.col("rows_before") / block_size) * tables + F.col("table")).alias("block"))
+    block = F.floor(F.col("rows_before") / block_size) * tables + F.col("table")
+    return ranked.select("merchandise", block.alias("block"))
 
 
 def _circle_blocks(best: DataFrame, count: int, blocks: int) -> DataFrame:

@@ -88,4 +88,5 @@ def _factorize(overuse: DataFrame, topics: int, steps: int) -> DataFrame:
     ).fit(cells.withColumn("rating", F.log1p("excess")))
     loading = F.array_max("features")
     factors = model.itemFactors.join(words, F.col("id") == F.col("word_no")).where(loading > 0)
-    return factors.select("word", F.array_position("features", loading).alias("topic"), loading.cast("double").alias("loading"))
+    topic = F.array_position("features", loading)
+    return factors.select("word", topic.alias("topic"), loading.cast("double").alias("loading"))

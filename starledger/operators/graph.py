@@ -43,7 +43,7 @@ def component_stars(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     while True:
         tasks = links.count() // links_per_task + 1
         links = materialize(_merge_locally(pending.coalesce(tasks), links_per_task))
-        if _are_stars(links):
+        if tasks == 1 or _are_stars(links):
             return links
         pending = _small_star(_large_star(links))
 

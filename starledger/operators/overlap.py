@@ -98,14 +98,15 @@ def _with_crowds(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _crowded_items_of_owners(crowded: DataFrame, meeting: list[str], spare: int, most: int) -> DataFrame:
-    """Per owner, the ranks of its ``spare`` most crowded items as ``reserve``, and all its holdings if they are ``few``.
+    """Per owner, the ranks of its ``spare`` most crowded items as ``reserve``, and its holdings if they are ``few``.
 
     Items are ranked by their largest crowd, the same way for every owner.
     """
     some = top_per_group(crowded, ["owner"], meeting, most + 1).groupBy("owner")
     few = some.agg(F.when(F.count("*") <= most, F.collect_list(F.struct(*meeting))).alias("few"))
     greatest = top_per_group(crowded.select("owner", "rank").distinct(), ["owner"], [F.desc("rank")], spare)
-    return few.join(greatest.groupBy("owner").agg(F.sort_array(F.collect_list("rank")).alias("reserve")), "owner", "left")
+    reserves = greatest.groupBy("owner").agg(F.sort_array(F.collect_list("rank")).alias("reserve"))
+    return few.join(reserves, "owner", "left")
 
 
 def _combinations(owners: DataFrame, size: int) -> DataFrame:

@@ -69,7 +69,7 @@ def listings(
 
 
 def counted_captures(captures: DataFrame) -> DataFrame:
-    """The distinct captures, with ``html_bytes`` in place of the html, and how many ``copies`` of each were delivered."""
+    """The distinct captures, with ``html_bytes`` in place of the html, and the ``copies`` delivered of each."""
     sized = captures.withColumn("html_bytes", F.octet_length("html").cast("bigint")).drop("html")
     return sized.groupBy(*sized.columns).agg(F.count("*").alias("copies"))
 
@@ -92,7 +92,8 @@ def pick_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
     While the chosen ids can be broadcast, only the html of captures that were delivered twice is shuffled.
     """
     is_single = F.col("copies") == 1
-    single, repeated = (captures.join(broadcast_if_small(chosen.where(test)), "capture_id") for test in (is_single, ~is_single))
+    single = captures.join(broadcast_if_small(chosen.where(is_single)), "capture_id")
+    repeated = captures.join(broadcast_if_small(chosen.where(~is_single)), "capture_id")
     return single.union(repeated.dropDuplicates(["capture_id"])).drop("copies")
 
 

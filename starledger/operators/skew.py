@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,9 +44,9 @@ def join_salted(
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Have a join broadcast this side if its rows, measured as JSON, take 64 MB at most; else it is shuffled.
+    """Have a join broadcast this side if its rows, measured as JSON, take 32 MB at most; else it is shuffled.
 
-    That is worth a job where the other side holds html. The side is computed twice, so write it first.
+    That is worth a job where the other side holds long texts. The side is computed twice, so write it first.
     """
     size = side.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if size is None:

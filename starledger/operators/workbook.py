@@ -29,7 +29,8 @@ def continue_sheets(
     by_sheet = sheets.where(F.col("row_no").isin(*row_numbers)).groupBy("merchandise")
     old = by_sheet.agg(old_rows.alias("old_rows"), F.max(F.size("cells")).alias("width"))
 
-    runs = join_per_key(numbered_runs(run_histograms(history)), old.select("merchandise", "width"), ["merchandise"], "left")
+    widths = old.select("merchandise", "width")
+    runs = join_per_key(numbered_runs(run_histograms(history)), widths, ["merchandise"], "left")
     unbroken = F.least(F.coalesce("width", F.lit(_FRESH_WIDTH)), F.lit(max_columns)) + F.col("run_no")
     beyond, per_sheet = unbroken - max_columns - 1, max_columns - _FRESH_WIDTH
     sheet_no = F.when(beyond < 0, 1).otherwise(F.floor(beyond / per_sheet) + 2).cast("int")

@@ -86,7 +86,9 @@ def test_a_backfill_parses_only_the_pages_of_its_holes(make_workspace, monkeypat
     workspace = make_workspace(
         product_catalog=[listed("A"), listed("B")],
         captures=[page for name in "AB" for day in days for page in rating_captures(name, [7] * 5, day)],
-        rating_history=snapshot("A", days[0], 1, [1] * 5) + snapshot("B", days[0], 1, [1] * 5) + snapshot("A", DAY, 2, [1] * 5),
+        rating_history=snapshot(
+            "A", days[0], 1, [1] * 5
+        ) + snapshot("B", days[0], 1, [1] * 5) + snapshot("A", DAY, 2, [1] * 5),
     )
 
     def watched(frame, *arguments):

@@ -69,7 +69,9 @@ def test_families_find_each_other_among_sixty_thousand_products_with_one_vocabul
         for member in range(family, family + 6):
             has[member, [*random.sample(shared, 19), random.randrange(150)]] = 1
     rows = [review(str(no), comment=" ".join(words[at] for at in np.flatnonzero(own))) for no, own in enumerate(has)]
-    result = similar_products(make_inputs(reviews=rows).reviews()).toPandas().astype({"merchandise": int, "neighbour": int})
+    result = similar_products(make_inputs(reviews=rows).reviews()).toPandas().astype(
+        {"merchandise": int, "neighbour": int}
+    )
 
     unit = has * np.log(len(has) / has.sum(axis=0))
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)

@@ -48,7 +48,9 @@ def test_html_is_scanned_once_and_never_shuffled(inputs, plan_of, job):
 
 
 @pytest.mark.parametrize(("most_bytes", "shuffles_html"), [(1 << 20, False), (10, True)])
-def test_chosen_captures_are_broadcast_only_within_the_size_limit(inputs, plan_of, settings, monkeypatch, most_bytes, shuffles_html):
+def test_chosen_captures_are_broadcast_only_within_the_size_limit(
+    inputs, plan_of, settings, monkeypatch, most_bytes, shuffles_html
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("starledger.operators.skew.MAX_BROADCAST_BYTES", most_bytes)
     chosen = materialize(pages.counted_captures(inputs.captures()).where("copies = 1").select("capture_id", "copies"))

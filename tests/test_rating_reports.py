@@ -64,7 +64,9 @@ def test_averages_around_reviews_have_inclusive_bounds(report):
 
 
 def test_gaps_start_with_the_first_attempt_and_stay_open_at_the_end(report):
-    history = series("A", {0: ends(None, 1), 2: ends(1, 1), 4: ends(-1, 1), 6: ends(1, 1)}) + series("B", {8: ends(1, 1)})
+    history = series(
+        "A", {0: ends(None, 1), 2: ends(1, 1), 4: ends(-1, 1), 6: ends(1, 1)}
+    ) + series("B", {8: ends(1, 1)})
     assert_rows(
         report("history_gaps", rating_history=history),
         [("A", day(0), day(1), 2, 1, False), ("A", day(3), day(5), 3, 1, False), ("A", day(7), day(8), 2, 0, True)],

@@ -25,6 +25,11 @@ def may(number: int) -> date:
     return date(2023, 5, number)
 
 
+def two_counts(by_hook: str, by_class: str) -> str:
+    hooked = f'<div data-hook="cr-filter-info-review-rating-count">{by_hook}</div>'
+    return f'{hooked}<div class="a-row a-spacing-base a-size-base">{by_class}</div>'
+
+
 def at_url(url: str, html: str | None, day: date = DAY) -> tuple:
     capture_id, _, *rest = capture("", 1, None, html, day)
     return capture_id, url, *rest
@@ -42,7 +47,9 @@ def test_depth_reach_counts_only_critical_rows_of_five_pages(report):
 
 def test_the_paging_audit_sees_repeats_short_pages_and_disorder(report):
     rows = [review("A", no, f"C{no}", may(20)) for no in range(10)]
-    rows += [review("A", 0, "C9", may(20), page=2), review("A", 1, day=None, page=2), review("A", 0, day=may(21), page=4)]
+    rows += [
+        review("A", 0, "C9", may(20), page=2), review("A", 1, day=None, page=2), review("A", 0, day=may(21), page=4)
+    ]
     result = report("pagination_audit", reviews=rows + rows[:2] + [review("A", rating=2)])
     assert_rows(result, [("A", 1, 13, 4, 1, 1, 1), ("A", 2, 1, 1, 0, 0, 0)])
 
@@ -50,7 +57,9 @@ def test_the_paging_audit_sees_repeats_short_pages_and_disorder(report):
 def test_months_compare_with_the_calendar_month_before(report):
     december, january, march = date(2022, 12, 1), date(2023, 1, 1), date(2023, 3, 1)
     rows = [review("A", no, day=december + timedelta(30)) for no in (0, 1)]
-    rows += [review("A", 2, day=december, rating=3, comment="NoneValue"), review("A", 3, day=january, rating=2, comment="")]
+    rows += [
+        review("A", 2, day=december, rating=3, comment="NoneValue"), review("A", 3, day=january, rating=2, comment="")
+    ]
     rows += [review("A", 4, day=march), review("A", 5, day=None, comment=None), review("A", 6, day=march, rating=4)]
     assert_rows(
         report("critical_reviews_monthly", reviews=rows),
@@ -64,7 +73,9 @@ def test_months_compare_with_the_calendar_month_before(report):
 
 
 def test_the_latest_reviews_tie_by_rating_and_then_by_their_first_place(report):
-    rows = [review("A", 0, "third", may(9), rating=2), review("A", 5, "second", may(9)), review("A", 8, "undated", None)]
+    rows = [
+        review("A", 0, "third", may(9), rating=2), review("A", 5, "second", may(9)), review("A", 8, "undated", None)
+    ]
     rows += [review("A", 0, "first", may(9), page=2), review("A", 4, "first", may(9))]
     rows += [review("A", no, name, may(8 - no), rating=3) for no, name in enumerate(["fourth", "fifth", "sixth"])]
     result = report("latest_critical_reviews", reviews=rows).select("place", "customer")
@@ -94,7 +105,9 @@ def test_safety_words_match_whole_in_body_or_title(report):
 
 
 def test_profiles_need_a_name_and_two_products(report):
-    rows = [review("A", no, "Bo", may(1)) for no in (0, 1)] + [review("B", 0, "Bo", may(1), 2), review("B", 1, "Bo", may(4), 3)]
+    rows = [review("A", no, "Bo", may(1)) for no in (0, 1)] + [
+        review("B", 0, "Bo", may(1), 2), review("B", 1, "Bo", may(4), 3)
+    ]
     rows += [review(name, 2, "Undated", None) for name in "AB"] + [review(name, 3, "Shop Customer") for name in "AB"]
     rows += [review("A", no, "Loyal", may(no)) for no in (4, 5)]
     result = report("reviewer_profiles", reviews=rows)
@@ -111,9 +124,8 @@ def test_a_campaign_needs_sixty_characters_and_three_names(report):
 
 
 def test_selector_drift_counts_each_fault_and_skips_blocked_pages(report):
-    apart = '<div data-hook="cr-filter-info-review-rating-count">1</div><div class="a-row a-spacing-base a-size-base">2</div>'
     blocks = block(), block(when=None), block(when="on May 32, 2020"), block(body=None)
-    pages = [page_html("1.2K", *blocks), page_html(), apart, BLOCKED_PAGE, None]
+    pages = [page_html("1.2K", *blocks), page_html(), two_counts("1", "2"), BLOCKED_PAGE, None]
     captures = [capture("A", 1, 1, html) for html in pages] * 2 + [at_url("probe", page_html(3))]
     result = report("selector_drift", captures=captures)
     assert_rows(result, [(HOST, DAY, 3, 1, 1, 1, 1, 4, 2, 1), (None, DAY, 1, 0, 0, 0, 0, 0, 0, 0)])
@@ -121,26 +133,32 @@ def test_selector_drift_counts_each_fault_and_skips_blocked_pages(report):
 
 def test_orphans_are_compared_exactly_and_measured_in_bytes(report):
     sixth_page, shouted = url_of(stem_of("A"), 1, 6), url_of(stem_of("A"), 1).upper()
-    captures = [capture("A", 5, 5, "kept"), *[at_url(sixth_page, "né")] * 2, at_url(sixth_page, None, DAY + timedelta(1))]
+    captures = [
+        capture("A", 5, 5, "kept"), *[at_url(sixth_page, "né")] * 2, at_url(sixth_page, None, DAY + timedelta(1))
+    ]
     result = report("orphan_captures", product_catalog=[listed("A")], captures=captures + [at_url(shouted, None)])
     assert_rows(result, [(sixth_page, 2, 3, DAY + timedelta(1)), (shouted, 1, 0, DAY)])
 
 
 def test_retries_rescue_or_spoil_a_page(report):
     attempts = {1: [None, "page"], 2: ["page", BLOCKED_PAGE], 3: ["page", None], 4: ["", "page", ""], 5: ["page"]}
-    captures = [capture("A", star, None, html, second=no) for star in attempts for no, html in enumerate(attempts[star])]
+    captures = [
+        capture("A", star, None, html, second=no) for star in attempts for no, html in enumerate(attempts[star])
+    ]
     assert_rows(report("retry_yield", captures=captures * 2), [(HOST, DAY, 5, 5, 2, 1, 2)])
 
 
 def test_modes_are_compared_by_what_they_would_store(report):
     printed = {1: (None, 500), 2: (None, 0), 3: (None, None), 4: ("1.2K", 7), 5: ("1.2K", None)}
-    captures = [capture("A", star, page, page_html(text)) for star in printed for page, text in zip((None, 1), printed[star])]
+    captures = [
+        capture("A", star, page, page_html(text)) for star in printed for page, text in zip((None, 1), printed[star])
+    ]
     result = report("mode_count_agreement", captures=captures + rating_captures("alone", [1]))
     assert_rows(result, [(HOST, DAY, 1, 1, 1, 1, 500)])
 
 
 def test_both_count_elements_are_parsed(report):
-    html = '<div data-hook="cr-filter-info-review-rating-count">1,204 x</div><div class="a-row a-spacing-base a-size-base">2K</div>'
+    html = two_counts("1,204 x", "2K")
     result = report("parse_count", captures=[capture("A", star, None, html) for star in (1, 2)])
     assert_rows(result, [("count_hook", "1,204 x", 2, 1204), ("count_class", "2K", 2, None)])
 
@@ -167,7 +185,9 @@ def test_a_moved_review_is_no_change_and_an_incomplete_product_has_none(report):
 
 def test_each_reason_for_a_refetch(report):
     attempts = {2: [None, None], 3: ["page", ""], 4: [BLOCKED_PAGE, None], 5: [BLOCKED_PAGE, "page"]}
-    captures = [capture("A", star, None, html, second=no) for star in attempts for no, html in enumerate(attempts[star])]
+    captures = [
+        capture("A", star, None, html, second=no) for star in attempts for no, html in enumerate(attempts[star])
+    ]
     captures += review_captures("A", depth=5) + rating_captures("A", [1], DAY - timedelta(1))
     result = report("refetch_requests", product_catalog=[listed("A"), ("alias", stem_of("A"))], captures=captures * 2)
     reasons = {1: ("never_fetched", 0), 2: ("no_html", 2), 3: ("empty", 2), 4: ("blocked", 2)}

@@ -104,7 +104,9 @@ def test_the_feed_is_compacted_and_never_changes_a_row(make_workspace, tmp_path)
     job = NewReviews(make_workspace(product_catalog=[listed("A")]))
     job.table.max_parts, expected = 2, []
     for count in (1, 2, 3):
-        page = capture("A", 1, 1, page_html(1, *(block(body=str(no)) for no in range(count))), DAY - timedelta(400 * count))
+        page = capture(
+            "A", 1, 1, page_html(1, *(block(body=str(no)) for no in range(count))), DAY - timedelta(400 * count)
+        )
         write_tables(tmp_path / "input", captures=[page])
         expected.append((str(count - 1), page[0]))
         assert rows_of(job.catch_up(), "comment", "capture_id") == expected
@@ -116,7 +118,9 @@ def test_pages_that_can_no_longer_win_are_not_kept(make_workspace, tmp_path):
     job = ReviewRefresh(make_workspace(product_catalog=[listed("A")], captures=captures), 1)
     job.catch_up()
     retry = capture("A", 1, 1, page_html(1, block(body="edited")), second=5)
-    write_tables(tmp_path / "input", captures=[retry, *review_captures("A", block(body="late"), day=DAY - timedelta(1))])
+    write_tables(
+        tmp_path / "input", captures=[retry, *review_captures("A", block(body="late"), day=DAY - timedelta(1))]
+    )
     assert rows_of(job.catch_up(), "comment") == [("edited",)]
     assert set(rows_of(job.pages.read_unmerged(), "snapshot_date")) == {(DAY - timedelta(2),), (DAY,)}
     job.pages.compact()

@@ -30,11 +30,13 @@ from tests.support import (
 )
 
 JUNE = date(2023, 6, 5)
-SHEET = [("A", 1, ["A", "Stars", "2023/6/5", "2024/3/7"])] + [("A", star + 1, [None, str(star), "10", "2"]) for star in range(1, 6)]
+SHEET = [("A", 1, ["A", "Stars", "2023/6/5", "2024/3/7"])] + [
+    ("A", star + 1, [None, str(star), "10", "2"]) for star in range(1, 6)
+]
 
 
 def read_csv(folder: str | Path) -> list[list[str]]:
-    (path,) = Path(folder).glob("*.csv") if any(Path(folder).glob("*.csv")) else Path(folder).glob("part-*")
+    (path,) = Path(folder).glob("part-*")
     with path.open(encoding="utf-8", newline="") as file:
         return list(csv.reader(file))
 
@@ -61,7 +63,10 @@ def test_migration_reports_old_and_new_dates_together(make_workspace):
 
 def test_migration_from_the_command_line_with_other_urls(make_workspace, tmp_path):
     pages = [capture("A", star, None, page_html(star)) for star in range(1, 6)]
-    pages = [(page[0], f"https://shop.example/A?ie=UTF8&all=1&filterByStar={slug}", *page[2:]) for page, slug in zip(pages, "abcde")]
+    pages = [
+        (page[0], f"https://shop.example/A?ie=UTF8&all=1&filterByStar={slug}", *page[2:])
+        for page, slug in zip(pages, "abcde")
+    ]
     workspace = make_workspace(product_catalog=[listed("A")], rating_sheets=SHEET, captures=pages)
     command = "migrate --date 2024-03-07 --base-query ie=UTF8&all=1 --star-slugs a,b,c,d,e --show 0"
     assert main([*command.split(), "--data", str(tmp_path / "input"), "--output", workspace.output]) == 0
@@ -163,6 +168,8 @@ def test_a_page_is_kept_only_where_its_fields_change(make_workspace):
 def test_all_modes_read_the_same_from_the_compacted_store(spark, awkward_dir, tmp_path):
     whole = Workspace(InputTables(spark, awkward_dir), tmp_path / "whole")
     page_archive.compact_pages(whole)
-    compacted = Workspace(whole.inputs.with_tables(captures=page_archive.compacted_captures(whole)), tmp_path / "compacted")
+    compacted = Workspace(
+        whole.inputs.with_tables(captures=page_archive.compacted_captures(whole)), tmp_path / "compacted"
+    )
     for mode in Mode:
         assert rows_of(runs.run(compacted, mode, DAY, 2)) == rows_of(runs.run(whole, mode, DAY, 2))
