@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starledger.llm.columns import bind, matches
+from starledger.llm.columns import matches
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
@@ -35,7 +35,12 @@ _SECRET = (
     r"""(?<=(?i:token|secret|password|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?)[\w+/-]++"""
 )
 # What a replacement keeps at the start and at the end of an entity: it gives the type, not the person.
-_HEADS = {"phone": r"\+\d{1,3}(?=[ .(-])|\+\d", "card": r"\d", "iban": "[A-Z]{2}", "secret": rf"{_TOKEN_PREFIX}(?=.{{16}})"}
+_HEADS = {
+    "phone": r"\+\d{1,3}(?=[ .(-])|\+\d",
+    "card": r"\d",
+    "iban": "[A-Z]{2}",
+    "secret": rf"{_TOKEN_PREFIX}(?=.{{16}})",
+}
 _TAILS = {"email": r"\.\p{L}+", "surname": "(?<=...)(?:[oe]va?|sk[ia]|[ое]ва?|ина?|ский|ская|ος|ου|ης)"}
 
 _GIVEN = " ".join(GIVEN_NAMES.values()).split()
@@ -60,12 +65,11 @@ def mention_pattern(names: Column) -> Column:
 
 
 def kind_of(mention: Column, names: Column) -> Column:
-    capitals = F.upper(mention)
-    kind = F.when(capitals.isin([name.upper() for name in _GIVEN]), "given_name")
+    kind = F.when(F.upper(mention).isin([name.upper() for name in _GIVEN]), "given_name")
     for name, pattern in FORMATS.items():
         kind = kind.when(mention.rlike(rf"\A(?:{pattern})\z"), name)
-    named = F.array_contains(names, mention) | bind(capitals, lambda sought: F.exists(names, lambda n: F.upper(n) == sought))
-    return kind.when(named, "surname").otherwise("secret")
+    in_capitals = F.exists(names, lambda name: F.upper(name) == mention)
+    return kind.when(F.array_contains(names, mention) | in_capitals, "surname").otherwise("secret")
 
 
 def kept_ends(mention: Column, kind: Column) -> tuple[Column, Column]:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.columns import bind, doc_key, matches, total
+from starledger.llm.columns import bind, matches, total
 from starledger.llm.entities import GIVEN_NAMES, kept_ends, kind_of, mention_pattern, name_words
 from starledger.operators.skew import join_per_key
 from starledger.sources.scratch import materialize
@@ -43,31 +43,33 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     check digit holds. Only where a format has run out of free values do they grow longer. All other text,
     and a null text, stays as it is. Repeated rows each get their result, and no rows give no rows.
 
-    The same key and corpus give the same surrogates. A digest of the key is part of the query plan, and
-    the originals pass through the shared scratch folder, so protect both like the corpus itself.
+    Only texts with a mention are written aside and shuffled. The same key and corpus give the same
+    surrogates. A digest of the key is part of the query plan, and the originals pass through the shared
+    scratch folder, so protect both like the corpus itself.
     """
-    texts = docs.select(doc_key(), "text")
-    named = texts.withColumn("names", name_words(F.col("text")))
-    found = F.transform(
-        matches("text", mention_pattern(F.col("names"))),
-        lambda mention, place: F.struct(
-            place.alias("place"), mention.alias("mention"), kind_of(mention, F.col("names")).alias("kind")
-        ),
-    )
-    mentions = materialize(_with_entity(named.select("doc_key", F.inline(found))))
+    names = F.col("names")
+    pattern = mention_pattern(names)
+    # As a generator's output, the names are found once, however often the filters below use them.
+    named = docs.select("doc_id", "text", F.explode(F.array(name_words(F.col("text")))).alias("names"))
+    has_mention = F.coalesce(F.rlike("text", pattern), F.lit(False))
+    affected = materialize(named.where(has_mention).withColumn("serial", F.monotonically_increasing_id()))
+
+    def described(mention: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), mention.alias("mention"), kind_of(mention, names).alias("kind"))
+
+    found = affected.select("serial", F.inline(F.transform(matches("text", pattern), described)))
+    mentions = materialize(_with_entity(found))
     surrogates = assign_surrogates(mentions.select(*_ENTITY).distinct(), key)
-    entry = F.struct("place", "kind", _shown_like_mention().alias("shown"))
-    edits = join_per_key(mentions, surrogates, _ENTITY).select("doc_key", entry.alias("edit"))
-    edits = materialize(edits.groupBy("doc_key").agg(F.sort_array(F.collect_set("edit")).alias("edits")))
-
-    between = F.split("text", bind(name_words(F.col("text")), mention_pattern))
-    untouched = F.col("edits").isNull()
-    return join_per_key(texts, edits, ["doc_key"], "left").select(
-        "doc_key.doc_id",
-        F.when(untouched, F.col("text")).otherwise(_interleave(between, F.col("edits.shown"))).alias("text"),
-        F.when(untouched, 0).otherwise(F.size("edits")).cast("long").alias("n_replaced"),
-        F.coalesce(F.sort_array(F.array_distinct("edits.kind")), F.array()).alias("kinds"),
+    edit = F.struct("place", "kind", _shown_like_mention().alias("shown")).alias("edit")
+    by_text = join_per_key(mentions, surrogates, _ENTITY).select("serial", edit).groupBy("serial")
+
+    rewritten = affected.join(by_text.agg(F.sort_array(F.collect_list("edit")).alias("edits")), "serial").select(
+        "doc_id",
+        _interleave(F.split("text", pattern), F.col("edits.shown")).alias("text"),
+        F.size("edits").cast("long").alias("n_replaced"),
+        F.sort_array(F.array_distinct("edits.kind")).alias("kinds"),
     )
+    return rewritten.union(named.where(~has_mention).select("doc_id", "text", F.lit(0), F.array()))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
