@@ -140,24 +140,25 @@ def _profile(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
 
 def _repeated_words(words: Column) -> Column:
     """The words covered by windows that occur twice. Hashes settle the usual case, that none does."""
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    count = F.size(words) - REPEAT_WINDOW + 1
+    windows = F.arrays_zip(*(F.slice(words, 1 + step, count) for step in range(REPEAT_WINDOW)))
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(REPEAT_WINDOW)]
+    def placed(window: Column, start: Column) -> Column:
+        wording = F.concat_ws(" ", *(window[str(step)] for step in range(REPEAT_WINDOW)))
+        return F.struct(wording.alias("wording"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
+    def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            return entry["wording"].isin(F.get(windows, index - 1)["wording"], F.get(windows, index + 1)["wording"])
+            return entry["wording"].isin(F.get(ordered, index - 1)["wording"], F.get(ordered, index + 1)["wording"])
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(found: Column) -> Column:
         return total(F.transform(found, lambda at, index: F.least(F.get(found, index + 1) - at, F.lit(REPEAT_WINDOW))))
 
-    hashed = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("wording"), at.alias("start")))
-    all_differ = (F.size(words) <= REPEAT_WINDOW) | (F.size(F.array_distinct(hashed)) > F.size(words) - REPEAT_WINDOW)
-    return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(spelled), repeated_starts), covered))
+    hashes = F.transform(windows, lambda window: F.xxhash64(window))
+    repeated = bind(F.sort_array(F.transform(windows, placed)), repeated_starts)
+    return F.when((count < 2) | (F.size(F.array_distinct(hashes)) == count), 0).otherwise(bind(repeated, covered))
 
 
 def _run_lengths(ordered: Column) -> Column:
@@ -211,10 +212,10 @@ def _compare(reference: Column, rules: DivergenceRules) -> Column:
 
     def verdict(distances: Column) -> Column:
         chars, words = distances[0], distances[1]
-        odd_chars = (n_chars >= rules.min_chars) & beyond(chars, rules.max_char_distance, _CLASS_COUNT, n_chars)
-        odd_words = (n_words >= rules.min_words) & beyond(words, rules.max_word_distance, rules.common_words + 1, n_words)
+        odd_chars = beyond(chars, rules.max_char_distance, _CLASS_COUNT, n_chars)
+        odd_words = beyond(words, rules.max_word_distance, rules.common_words + 1, n_words)
         return F.struct(
-            (odd_chars | odd_words).alias("diverges"),
+            ((odd_chars & (n_chars >= rules.min_chars)) | (odd_words & (n_words >= rules.min_words))).alias("diverges"),
             (chars + words).alias("distance"),
             reference["lang"].alias("nearest_lang"),
             chars.alias("char_distance"),
