@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,7 +110,8 @@ def learn_lexicon(docs: DataFrame, model: ClassModel = ClassModel()) -> DataFram
         return (np.unique(words, return_counts=True) for (words,) in pooled(hashes))
 
     counts = map_batches(texts, count_words, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    seeds = _commonest(counts.where(F.col("uses") >= model.min_count), model.seed_words)
+    frequent = counts.where(F.col("uses") >= model.min_count)
+    seeds = frequent.orderBy(F.desc("uses"), "word").limit(model.seed_words).toArrow()
     seed_index, size = pd.Index(seeds["word"].to_numpy()), len(seeds) + FIXED_CLASSES
 
     def bigram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -126,9 +127,12 @@ def learn_lexicon(docs: DataFrame, model: ClassModel = ClassModel()) -> DataFram
     return materialize(others.unionByName(docs.sparkSession.createDataFrame(placed, others.schema)))
 
 
-def _commonest(words: DataFrame, limit: int) -> pa.Table:
-    """The ``limit`` most used words. Tasks send on only their own best, so nothing more is gathered."""
-    return words.orderBy(F.desc("uses"), "word").limit(limit).toArrow()
+def _commonest(lexicon: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` of the most used words. A histogram of the counts gives the cut, so no words are sorted."""
+    histogram = lexicon.groupBy("uses").count()
+    ranked = histogram.withColumn("rank", F.sum("count").over(Window.orderBy(F.desc("uses"))))
+    (too_few,) = ranked.where(F.col("rank") > limit).agg(F.max("uses")).first()
+    return lexicon.where(F.col("uses") > (too_few or 0)).toArrow()
 
 
 def _token_stream(texts: pa.Array, seed_index: pd.Index) -> tuple[np.ndarray, np.ndarray]:
