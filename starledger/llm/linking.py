@@ -1,10 +1,7 @@
-"""Connecting the members of groups that pass a pairwise test, without ever listing the pairs.
+"""Connecting the members of groups that pass a pairwise test, without listing the pairs.
 
-A group that fits into one block is settled by one task, which skips pairs that are already connected
-and returns one edge per member. A larger group is dealt into blocks, and a few scouts visit all of
-them, so a mass of mutual copies is tied together in linear work. The members left outside the largest
-component then meet every block, which loses no link. Only their number is multiplied by the size of
-the group, and that work is spread over tasks of bounded size.
+Members are rows (group, node, weight, payload). They meet in tiles of bounded weight, where a task
+skips the pairs that are already connected and gives each member a ``label``: a node of its component.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starledger.llm.batches import Columns, map_batches, offsets_of, owners_of, run_starts
 from starledger.operators.skew import join_per_key
-from starledger.sources.scratch import materialize
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Takes the payloads, offsets and known roots of some tiles, and returns the roots that ``connect`` finds.
@@ -26,58 +22,71 @@ TileSolver = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 _SCOUTS = 8
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, solve: TileSolver, block_weight: int) -> DataFrame:
-    """Edges (node, label) that connect the same nodes as all passing pairs within a group would.
-
-    ``members`` has the columns group, node and weight, and finds its ``payload`` by the other columns of
-    ``payloads``, unless it is alone in its group. A block weighs about ``block_weight``.
-    """
-    node, label, home, blocks = F.col("node"), F.col("label"), F.col("home"), F.col("blocks")
+def link_small_groups(members: DataFrame, payloads: DataFrame, solve: TileSolver, max_size: int) -> DataFrame:
+    """Edges (node, label) that connect the passing pairs of each group, and everyone in a group beyond ``max_size``."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("least"))
+    node, crowded = F.col("node"), F.col("size") > max_size
+    dealt = (
+        join_per_key(members, sizes.where(F.col("size") > 1), ["group"])
+        .join(payloads, "node")
+        .withColumn("tile", F.when(crowded, node).otherwise(0))
+        .withColumn("label", F.when(crowded, F.col("least")).otherwise(node))
+    )
+    return _solve_tiles(dealt, solve).select("node", "label")
 
-    def blocks_for(weight: Column) -> Column:
-        return F.ceil(weight / block_weight)
 
-    def dealt_to(count: Column) -> Column:
-        return F.pmod(F.hash(node), count)
+def link_in_blocks(members: DataFrame, payloads: DataFrame, solve: TileSolver, block_weight: int) -> DataFrame:
+    """The members with their labels, after each has met a block of its group.
 
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), blocks_for(F.sum("weight")).alias("blocks"))
-    visits = F.when(F.col("scout"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))
+    That settles a group of one block. In a larger one a few scouts visit every block, which ties a mass
+    of mutual copies together in linear work, and each member keeps its payload in one row, to go on.
+    Members find their ``payload`` by the other columns of ``payloads``.
+    """
+    node, scout, blocks = F.col("node"), F.col("scout"), F.col("blocks")
+    home = F.pmod(F.hash(node), blocks)
+    needed = F.ceil(F.sum("weight") / block_weight)
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), needed.alias("blocks"))
     dealt = (
-        join_per_key(members, sizes.where(F.col("size") > 1), ["group"])
+        join_per_key(members, sizes, ["group"])
         .join(payloads, [name for name in payloads.columns if name != "payload"])
-        .withColumns({"scout": (blocks > 1) & (F.pmod(F.xxhash64(node), "size") < _SCOUTS), "home": dealt_to(blocks)})
-        .withColumns({"tile": F.explode(visits), "label": node})
+        .withColumns({"scout": (blocks > 1) & (F.pmod(F.xxhash64(node), "size") < _SCOUTS), "label": node})
+        .withColumn("tile", F.explode(F.when(scout, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))))
     )
-    first = materialize(_solve_tiles(dealt, solve, goes_on=(blocks > 1) & (F.col("tile") == home)))
-    edges, split = first.select(node, label), first.where(F.col("payload").isNotNull())
-    if split.isEmpty():
-        return edges
+    return _solve_tiles(dealt, solve, leads=scout, goes_on=(blocks > 1) & (F.col("tile") == home))
+
+
+def link_strays(labelled: DataFrame, solve: TileSolver, block_weight: int) -> DataFrame:
+    """Edges (node, label) that connect all passing pairs of different labels within each group.
 
-    components = split.groupBy("group", label).agg(F.sum("weight").alias("weight"))
+    The members of a group's largest component, its core, need not meet again. Each block of the others
+    meets every other block, so only their number is multiplied by the size of the group.
+    """
+    node, label, home = F.col("node"), F.col("label"), F.col("home")
+    components = labelled.groupBy("group", label).agg(F.sum("weight").alias("weight"))
     layouts = components.groupBy("group").agg(
         F.max(F.struct("weight", label))["label"].alias("core"),
-        blocks_for(F.max("weight")).alias("core_blocks"),
-        blocks_for(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
+        F.ceil(F.max("weight") / block_weight).alias("core_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("stray_blocks"),
     )
     in_core, strays, cores = label == F.col("core"), F.col("stray_blocks"), F.col("core_blocks")
-    own_block = F.when(in_core, strays + dealt_to(cores)).otherwise(dealt_to(strays))
-    to_meet = F.array_remove(F.sequence(F.lit(0), F.when(in_core, strays).otherwise(blocks) - 1), home)
+    own_block = F.when(in_core, strays + F.pmod(F.hash(node), cores)).otherwise(F.pmod(F.hash(node), strays))
+    to_meet = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + cores) - 1)
     paired = (
-        join_per_key(split, layouts.where(strays > 0), ["group"])
-        .withColumns({"home": own_block, "blocks": strays + cores, "scout": in_core})
-        .withColumn("away", F.explode(to_meet))
-        .withColumn("tile", F.least(home, "away") * blocks + F.greatest(home, "away"))
+        join_per_key(labelled, layouts.where(strays > 0), ["group"])
+        .withColumn("home", own_block)
+        .withColumn("away", F.explode(F.array_remove(to_meet, home)))
+        .withColumn("tile", F.least(home, "away") * (strays + cores) + F.greatest(home, "away"))
     )
-    return edges.union(_solve_tiles(paired, solve, goes_on=F.lit(False)).select(node, label))
-
+    return _solve_tiles(paired, solve).select(node, label)
 
-def _solve_tiles(dealt: DataFrame, solve: TileSolver, goes_on: Column) -> DataFrame:
-    """Give the connected members of each tile one label, and keep the payloads of those that go on.
 
-    Scouts come first in a tile, so that theirs is the label that spreads.
-    """
-    member = F.struct((~F.col("scout")).alias("follows"), "label", "node", goes_on.alias("goes_on"), "weight", "payload")
-    tiles = dealt.repartition("group", "tile").groupBy("group", "tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
+def _solve_tiles(
+    dealt: DataFrame, solve: TileSolver, leads: Column | bool = False, goes_on: Column | bool = False
+) -> DataFrame:
+    """Give the connected members of each tile one label, if they can that of one who leads."""
+    follows, keeps_payload = (~F.lit(leads)).alias("follows"), F.lit(goes_on).alias("goes_on")
+    members = F.sort_array(F.collect_list(F.struct(follows, "label", "node", keeps_payload, "weight", "payload")))
+    tiles = dealt.repartition("group", "tile").groupBy("group", "tile").agg(members.alias("members"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

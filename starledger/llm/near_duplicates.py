@@ -4,7 +4,11 @@
    which each sample flips one bit (Mitzenmacher, Pagh and Pham, 2014). Equal shingle sets become one node.
 2. Nodes that share a band are candidates. Equal samples cancel in the XOR of two sketches, so its
    population count estimates their similarity, best where that is high. Candidates that pass form clusters.
-3. Only the texts of clustered nodes are read again, and every link is confirmed on the full shingle sets.
+3. Only the texts of clustered nodes are shuffled, and every link is confirmed on the full shingle sets.
+
+Nothing is capped, and no crowd is compared in all pairs. A band that more nodes share than a block holds
+joins a cluster whole. A cluster beyond one block is confirmed block by block, and an exact prefix filter
+then finds the few members that may still be linked across blocks.
 """
 
 import math
@@ -29,7 +33,8 @@ from starledger.llm.batches import (
 )
 from starledger.llm.columns import doc_key, whole_row
 from starledger.llm.hash_filter import HashFilter
-from starledger.llm.linking import connect, link_within_groups
+from starledger.llm.linking import connect, link_in_blocks, link_small_groups, link_strays
+from starledger.llm.prefix_filter import possible_links
 from starledger.llm.words import Words, chain, mix
 from starledger.operators.graph import component_stars
 from starledger.operators.skew import join_per_key, top_per_group
@@ -60,6 +65,10 @@ class Similarity:
         if not 0 < self.threshold <= 1 or self.sketch_bits % 64:
             raise ValueError("the threshold must lie in (0, 1] and sketch_bits must be a multiple of 64")
 
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @property
     def samples(self) -> int:
         return self.bands * self.band_samples
@@ -145,34 +154,51 @@ def sign(texts: pa.Array, similarity: Similarity) -> Columns:
 
 
 def _sketch_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``group`` of each node that shares a band with another whose sketch is close."""
+    """The ``group`` of each node that shares a band with a crowd, or with another whose sketch is close."""
     buckets = nodes.select("node", F.lit(1).alias("weight"), F.explode("bands").alias("group"))
     sketches = nodes.select("node", F.col("sketch").alias("payload"))
 
     def solve(payloads: pa.Array, offsets: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        bitmaps, most = from_binary(payloads, np.uint64)[1].reshape(len(payloads), -1), similarity.max_odd_bits
-        return connect(offsets, roots, lambda one, other: np.bitwise_count(bitmaps[one] ^ bitmaps[other]).sum(1) <= most)
+        bits, most = from_binary(payloads, np.uint64)[1].reshape(len(payloads), -1), similarity.max_odd_bits
+        return connect(offsets, roots, lambda one, other: np.bitwise_count(bits[one] ^ bits[other]).sum(1) <= most)
 
-    stars = component_stars(link_within_groups(buckets, sketches, solve, similarity.block_members))
+    stars = component_stars(link_small_groups(buckets, sketches, solve, similarity.block_members))
     return stars.select(F.explode(F.array("node", "lower")), "lower").toDF("node", "group").distinct()
 
 
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: Similarity) -> DataFrame:
-    wanted = HashFilter(clusters.select(F.xxhash64("doc_key")))
-    texts = docs.select(doc_key(), "text")
-
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield batch.filter(wanted.may_hold(batch["key_hash"].to_numpy())).drop_columns("key_hash").columns
+    """Edges that connect the truly similar nodes of each cluster."""
 
     def solve(payloads: pa.Array, offsets: np.ndarray, roots: np.ndarray) -> np.ndarray:
         tiles = zip(offsets[:-1], offsets[1:])
         return np.concatenate([at + _confirm(payloads[at:end], roots[at:end] - at, similarity) for at, end in tiles])
 
-    candidates = map_batches(texts.withColumn("key_hash", F.xxhash64("doc_key")), narrow, texts.schema)
+    def list_shingles(texts: pa.Array) -> Columns:
+        return [pa.array([shingles.view(np.int64) for shingles in shingle_sets(texts, similarity.shingle_words)])]
+
     members = clusters.withColumn("weight", F.greatest("n_shingles", F.lit(_SHINGLES_PER_MEMBER)))
-    payloads = candidates.dropDuplicates(["doc_key"]).withColumnRenamed("text", "payload")
-    return link_within_groups(members, payloads, solve, similarity.block_members * _SHINGLES_PER_MEMBER)
+    block_weight = similarity.block_members * _SHINGLES_PER_MEMBER
+    labelled = materialize(link_in_blocks(members, _texts_of(docs, clusters), solve, block_weight))
+    links, unsettled = labelled.select("node", "label"), labelled.where(F.col("payload").isNotNull())
+    if unsettled.isEmpty():
+        return links
+
+    sets = map_texts(unsettled.withColumnRenamed("payload", "text"), list_shingles, "shingles array<long>")
+    suspects = materialize(possible_links(sets, similarity.ratio)).join(unsettled.drop("group"), "node")
+    return links.union(link_strays(suspects, solve, block_weight))
+
+
+def _texts_of(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The clustered documents' texts as ``payload``. A filter keeps nearly all others out of the shuffle."""
+    wanted = HashFilter(clusters.select(F.xxhash64("doc_key")))
+    texts = docs.select(doc_key(), F.col("text").alias("payload"))
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield batch.filter(wanted.may_hold(batch["key_hash"].to_numpy())).drop_columns("key_hash").columns
+
+    hashed = texts.withColumn("key_hash", F.xxhash64("doc_key"))
+    return map_batches(hashed, narrow, texts.schema).dropDuplicates(["doc_key"])
 
 
 def _confirm(texts: pa.Array, roots: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -184,7 +210,7 @@ def _confirm(texts: pa.Array, roots: np.ndarray, similarity: Similarity) -> np.n
     column = np.cumsum(users > 1)[shingle[shared]]
     bit_sets = np.zeros((len(sets), column.max(initial=0) // 64 + 1), np.uint64)
     np.add.at(bit_sets, (owners_of(offsets_of(sizes))[shared], column // 64), 1 << (column % 64).astype(np.uint64))
-    least = Fraction(str(similarity.threshold)).limit_denominator(1_000_000)
+    least = similarity.ratio
 
     def similar(one: np.ndarray, other: np.ndarray) -> np.ndarray:
         common = np.bitwise_count(bit_sets[one] & bit_sets[other]).sum(1, dtype=np.int64)

@@ -1,12 +1,16 @@
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starledger.llm.batches import from_binary
 from starledger.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates, sign
+from starledger.llm.prefix_filter import possible_links
 from starledger.llm.queries import near_duplicate_groups
 from tests.llm.corpus import RARE_WORDS, documents, edited, numbered, odd_rows, prose, runs_of, words_of
 from tests.support import assert_rows, rows_of
@@ -46,6 +50,43 @@ def test_a_group_of_many_blocks_loses_no_link_between_its_strays(spark):
     assert_rows(groups.select("doc_key.doc_id", "n_shingles", "component_id", "kept"), expected)
 
 
+def test_texts_of_all_lengths_on_one_template_are_grouped_like_brute_force(spark):
+    random, template = Random(1), RARE_WORDS[:100]
+    texts = [
+        template[random.randrange(25) :] + random.choices(RARE_WORDS[100:130], k=random.randrange(12, 30))
+        for _ in range(300)
+    ]
+    rows = numbered(list(map(" ".join, texts)))
+    expected = brute_force(rows, 2)
+    assert 20 < sum(kept for *_, kept in expected) < 298
+    groups = group_near_duplicates(documents(spark, rows), Similarity(shingle_words=2, block_members=16))
+    assert_rows(groups.select("doc_key.doc_id", "n_shingles", "component_id", "kept"), expected)
+
+
+def test_a_crowd_just_below_the_threshold_leaves_only_its_true_links_to_compare(spark):
+    # All 3000 sets share 100 shingles and have 13 of their own, but the last equals the first.
+    own = 100 + F.col("id") % 2999 * 13
+    shingles = F.concat(F.sequence(F.lit(0), F.lit(99)), F.sequence(own, own + 12)).alias("shingles")
+    sets = spark.range(3000).select(
+        F.lit(0).alias("group"), F.col("id").alias("node"), F.col("id").alias("label"), shingles
+    )
+    assert rows_of(possible_links(sets, Fraction(4, 5)), "node") == [(0,), (2999,)]
+
+
+def test_the_prefix_filter_keeps_every_similar_pair_together(spark):
+    random = Random(2)
+    sets = [set(random.sample(range(12), random.randint(6, 11))) | {random.randrange(12, 60)} for _ in range(150)]
+    rows = [(0, node, node // 2, list(shingles)) for node, shingles in enumerate(sets)]
+    groups = defaultdict(set)
+    frame = spark.createDataFrame(rows, "group long, node long, label long, shingles array<long>")
+    for group, node in rows_of(possible_links(frame, Fraction(4, 5))):
+        groups[node].add(group)
+    similar = [
+        (a, b) for a, b in combinations(range(150), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+    assert similar and all(groups[a] & groups[b] or a // 2 == b // 2 for a, b in similar)
+
+
 @pytest.mark.parametrize("similarity", [0.5, 0.8, 0.95])
 def test_odd_sketches_estimate_the_similarity(similarity):
     settings, shorter = Similarity(shingle_words=1), round(200 * similarity)
@@ -54,12 +95,16 @@ def test_odd_sketches_estimate_the_similarity(similarity):
     odd_bits = np.bitwise_count(sketches[::2] ^ sketches[1::2]).sum(axis=1)
     estimates = 1 + settings.sketch_bits / (4 * settings.samples) * np.log(1 - 2 * odd_bits / settings.sketch_bits)
     assert estimates.mean() == pytest.approx(similarity, abs=0.01) and estimates.std() < (1.1 - similarity) / 8
-    assert (odd_bits <= settings.max_odd_bits).mean() == pytest.approx(float(similarity >= 0.8), abs=0.1 * (similarity < 0.8))
+    assert (odd_bits <= settings.max_odd_bits).mean() == pytest.approx(
+        float(similarity >= 0.8), abs=0.1 * (similarity < 0.8)
+    )
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 300)
-    rows = [(5, text, "en", "a")] * 2 + [(7, edited(text, 2, 0), "en", "b"), (None, text, "en", "c"), (5, prose(2), "en", "d")]
+    rows = [(5, text, "en", "a")] * 2 + [
+        (7, edited(text, 2, 0), "en", "b"), (None, text, "en", "c"), (5, prose(2), "en", "d")
+    ]
     docs = documents(spark, rows + [(8, edited(text, 12, 1), "en", "e"), (9, "", "en", "f"), (10, "", "en", "g")])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
