@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.columns import WORD, bind, doc_key, whole_row
-from starledger.operators.skew import join_per_key
+from starledger.operators.skew import broadcast_if_small, join_per_key
 from starledger.sources.scratch import materialize
 
 _STANDARD_ERRORS = 6
@@ -41,8 +41,8 @@ def strip_boilerplate(docs: DataFrame, min_sites: int = 10, sketch_bits: int = 1
 
     n_lines counts all lines and n_removed those taken out. Blank lines stay, and so does the order. A
     null text stays null and has no lines. Repeated rows and null ids are treated like any others, and
-    no rows give no rows. Only hashes are shuffled to count sites; texts move at most once, to meet the
-    positions of their removed lines.
+    no rows give no rows. Only hashes are shuffled to count sites. Texts move once if the positions of the
+    removed lines are too many to broadcast, and otherwise not at all.
     """
     line = F.btrim(F.col("line"), F.lit(" \t\v\f\r"))
     lines = materialize(
@@ -60,7 +60,7 @@ def strip_boilerplate(docs: DataFrame, min_sites: int = 10, sketch_bits: int = 1
         return F.array_join(F.transform(kept, lambda position: all_lines[position]), "\n")
 
     text, split = F.col("row.text"), F.split("row.text", "\n")
-    return join_per_key(docs.select(doc_key(), whole_row()), removals, ["doc_key"], "left").select(
+    return join_per_key(docs.select(doc_key(), whole_row()), broadcast_if_small(removals), ["doc_key"], "left").select(
         "row",
         F.when(F.col("removed").isNull(), text).otherwise(bind(split, without_removed)).alias("text"),
         F.coalesce(F.array_size(split), F.lit(0)).cast("long").alias("n_lines"),

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.batches import Columns, as_lists, map_batches, map_texts, offsets_of, pooled, ranges, slices
-from starledger.llm.columns import doc_key, matches, whole_row
+from starledger.llm.columns import doc_key, matches
 from starledger.llm.hash_filter import HashFilter
+from starledger.llm.tables import without_keys
 from starledger.llm.words import ALPHANUMERIC, Words
 from starledger.operators.skew import join_per_key
 from starledger.sources.scratch import materialize
@@ -64,8 +65,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
     _, _, occurrences = _search(docs, benchmark, overlap)
-    contaminated = materialize(occurrences.select("doc_key").distinct())
-    return docs.select(doc_key(), whole_row()).join(contaminated, "doc_key", "left_anti").select("row.*")
+    return without_keys(docs, doc_key(), materialize(occurrences.select("doc_key").distinct()))
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame, DataFrame]:

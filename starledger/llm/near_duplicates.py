@@ -35,6 +35,7 @@ from starledger.llm.columns import doc_key, whole_row
 from starledger.llm.hash_filter import HashFilter
 from starledger.llm.linking import connect, link_in_blocks, link_small_groups, link_strays
 from starledger.llm.prefix_filter import possible_links
+from starledger.llm.tables import without_keys
 from starledger.llm.words import Words, chain, mix
 from starledger.operators.graph import component_stars
 from starledger.operators.skew import join_per_key, top_per_group
@@ -114,9 +115,13 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each group that ``group_near_duplicates`` finds, even if rows are repeated."""
-    kept = group_near_duplicates(docs, similarity).where("kept").select("doc_key").distinct()
-    once = top_per_group(docs.select(doc_key(), whole_row()), ["doc_key"], [F.xxhash64(F.to_json("row"))], 1)
-    return once.join(kept, "doc_key", "left_semi").select("row.*")
+    verdicts = group_near_duplicates(docs, similarity).groupBy("doc_key", "kept").count()
+    surplus = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    kept = without_keys(docs, doc_key(), surplus.where(~F.col("kept")).select("doc_key"))
+    if surplus.where("kept").isEmpty():
+        return kept
+    once = top_per_group(kept.select(doc_key(), whole_row()), ["doc_key"], [F.xxhash64(F.to_json("row"))], 1)
+    return once.select("row.*")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

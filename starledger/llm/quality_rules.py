@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.columns import SPACE, WORD, bind, matches, text_or_empty, total, whole_row
+from starledger.llm.columns import SPACE, WORD, bind, doc_key, matches, text_or_empty, total, whole_row
+from starledger.llm.tables import without_keys
 from starledger.operators.skew import top_per_group
 from starledger.sources.scratch import materialize
 
@@ -82,7 +83,8 @@ def judge_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules(), r
 
 def keep_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    return judge_quality(docs, rules).where("kept").select("row.*")
+    key = F.struct(doc_key(), "lang")
+    return without_keys(docs, key, materialize(judge_quality(docs, rules, key).where(~F.col("kept")).select("row")))
 
 
 def jensen_shannon_distance(one: Column, other: Column) -> Column:

@@ -1,8 +1,17 @@
-"""The corpus tables of a data folder."""
+"""Reading the corpus tables of a data folder, and leaving documents out of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from starledger.llm.columns import whole_row
+from starledger.operators.skew import broadcast_if_small
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``conversations`` from any store that Spark can reach."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+
+
+def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose key is not in a written table of one column. Texts are shuffled only if that table is large."""
+    keyed = docs.select(key.alias("key"), whole_row())
+    return keyed.join(broadcast_if_small(unwanted.toDF("key")), "key", "left_anti").select("row.*")
