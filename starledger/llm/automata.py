@@ -48,8 +48,8 @@ class TokenAutomaton:
 
     def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of accepted stretches, each as long as it can be. The tokens must end in a boundary."""
-        may_start = tokens != BOUNDARY if ANY in self._first_labels else np.isin(tokens, self._first_labels, kind="sort")
-        starts = np.flatnonzero(may_start)
+        first = self._first_labels
+        starts = np.flatnonzero(tokens != BOUNDARY if ANY in first else np.isin(tokens, first, kind="sort"))
         found = [self._run(tokens, some) for some in np.array_split(starts, len(starts) // _STARTS_AT_ONCE + 1)]
         starts, ends = np.divmod(np.concatenate(found), len(tokens))
         longest = np.flatnonzero(np.diff(starts, append=-1))

@@ -30,8 +30,9 @@ class ChatTemplate:
 
     def escape(self, content: Column) -> Column:
         """Break each marker inside content with a zero-width space, so that no text can pose as a turn."""
-        inside = [f"(?<={re.escape(mark[:1])})(?={re.escape(mark[1:])})" for mark in (self.opening, self.closing) if mark]
-        return F.regexp_replace(content, "|".join(inside), "​") if inside else content
+        markers = filter(None, (self.opening, self.closing))
+        inside = [f"(?<={re.escape(marker[0])})(?={re.escape(marker[1:])})" for marker in markers]
+        return F.regexp_replace(content, "|".join(inside), "\N{ZERO WIDTH SPACE}") if inside else content
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024) -> DataFrame:

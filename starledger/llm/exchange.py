@@ -25,7 +25,8 @@ def exchange(bigrams: np.ndarray, n_classes: int, max_sweeps: int = 20) -> np.nd
     for _ in range(max_sweeps):
         earlier = classes.copy()
         for word in words[FIXED_CLASSES:]:
-            before, after = (np.bincount(classes, side, n_classes) for side in (with_others[:, word], with_others[word]))
+            before = np.bincount(classes, with_others[:, word], n_classes)
+            after = np.bincount(classes, with_others[word], n_classes)
             neighbours = before, after, bigrams[word, word]
             _shift(pairs, classes[word], *neighbours, sign=-1)
             gains = _gains(pairs, *neighbours)

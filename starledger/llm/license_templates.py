@@ -22,8 +22,8 @@ def _one_of(*wordings: str) -> str:
 
 
 def _version(number: str) -> str:
-    short = number.removesuffix(".0")
-    return _one_of(*(f"{prefix}{digits}" for prefix in ("version ", "v. ", "v", "") for digits in sorted({number, short})))
+    spellings = sorted({number, number.removesuffix(".0")})
+    return _one_of(*(f"{prefix}{digits}" for prefix in ("version ", "v. ", "v", "") for digits in spellings))
 
 
 _LICENSE = _one_of("license", "licence")

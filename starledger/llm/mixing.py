@@ -88,7 +88,8 @@ def _plan(sized: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
     words = F.col("words")
     scale = _water_level(words, words * _appeal(rules), F.col("rest"), Window.partitionBy("source"))
     candidates = join_per_key(by_size, targets, ["source"]).withColumn("scale", scale)
-    scales = materialize(candidates.groupBy(*targets.columns).agg(F.greatest(F.max("scale"), F.lit(0.0)).alias("scale")))
+    true_scale = F.greatest(F.max("scale"), F.lit(0.0)).alias("scale")
+    scales = materialize(candidates.groupBy(*targets.columns).agg(true_scale))
     return materialize(join_per_key(scales, _cutoffs(_ranked(sized, scales, rules)), ["source"], "left"))
 
 
@@ -126,7 +127,8 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
 
     missing, words = F.col("missing"), F.sum("size").alias("words")
     banded = ranked.select("source", "rest", "size", "rank", F.floor(F.col("rank") * _RANK_BANDS).alias("band"))
-    bands = banded.groupBy("source", "rest", "band").agg(words).withColumn("missing", F.col("rest") - words_before("band"))
+    bands = banded.groupBy("source", "rest", "band").agg(words)
+    bands = bands.withColumn("missing", F.col("rest") - words_before("band"))
     last_bands = bands.where((missing >= 0) & (missing < F.col("words"))).select("source", "band", "missing")
     ranks = join_per_key(banded, last_bands, ["source", "band"]).groupBy("source", "band", "missing", "rank").agg(words)
     overshoots = words_before("rank") + F.col("words") / 2 > missing

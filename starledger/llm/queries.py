@@ -1,5 +1,7 @@
 """Each corpus operator with its standard parameters over whole tables, as a function of a session and a data folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,9 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts of words, symbols and repeats, its distance from the nearest language, and the verdict."""
-    return judge_quality(read_table(spark, data_dir, "documents"), row=F.col("doc_id")).withColumnRenamed("row", "doc_id")
+    """Every document's counts of words, symbols and repeats, its distances from a language, and the verdict."""
+    verdicts = judge_quality(read_table(spark, data_dir, "documents"), row=F.col("doc_id"))
+    return verdicts.withColumnRenamed("row", "doc_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, where it names a license, all licenses that it matches, and the strength of the best match."""
+    """Where each document names a license, all licenses that it matches, and how strong the best match is."""
     names = F.filter("matches", lambda match: match["template"] < len(NAME_TEMPLATES))
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -105,5 +108,10 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def checking_sql(name: str) -> str:
+    """A DuckDB statement that computes a query's result independently, for documents with distinct ids."""
+    return (files(__package__) / f"sql/{name}.sql").read_text("utf-8")
+
+
 def _listing(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
-COMMON_WORDS = {"en": "the of and to a in is that it for".split(), "de": "der die und in den von zu das mit sich".split()}
-RARE_WORDS = ["".join(parts) for parts in product(["ka", "lor", "mi", "nu", "pes", "ri", "sol", "te", "vu", "zé"], repeat=3)]
+COMMON_WORDS = {
+    "en": "the of and to a in is that it for".split(), "de": "der die und in den von zu das mit sich".split()
+}
+RARE_WORDS = [
+    "".join(parts) for parts in product(["ka", "lor", "mi", "nu", "pes", "ri", "sol", "te", "vu", "zé"], repeat=3)
+]
 # Names that the operators use for working columns and results.
 CLASHING_NAMES = "row doc_key kept size words count node group line position weight rank target copies serial".split()
 
@@ -21,7 +25,9 @@ def prose(seed: int, length: int = 120, lang: str = "en") -> str:
     """Sentences of invented words between a language's common ones, on several lines."""
     random = Random(str(seed))
     words = (random.choice(COMMON_WORDS[lang] if random.random() < 0.35 else RARE_WORDS) for _ in range(length))
-    return "".join(word + (".\n" if no % 40 == 0 else ". " if no % 10 == 0 else " ") for no, word in enumerate(words, 1)).strip()
+    return "".join(
+        word + (".\n" if no % 40 == 0 else ". " if no % 10 == 0 else " ") for no, word in enumerate(words, 1)
+    ).strip()
 
 
 def edited(text: str, changes: int, seed: int) -> str:
@@ -33,10 +39,14 @@ def edited(text: str, changes: int, seed: int) -> str:
 
 def odd_rows() -> list[tuple]:
     """Nulls in every column, blank, tiny and very long texts, a repeated row and a repeated id."""
-    texts = [None, "", " \t\n\r\v\f", "one", "İ ß Σ 😀\xa0x\x85y z \x00 a\x00 \x1c", "x" * 300_000, prose(-1, 60_000)]
+    texts = [
+        None, "", " \t\n\r\v\f", "one", "İ ß Σ 😀\xa0x\x85y\u2028z \x00 a\x00 \x1c", "x" * 300_000, prose(-1, 60_000)
+    ]
     rows = [(-no, text, "en", "odd") for no, text in enumerate(texts, 1)]
     repeated = (-20, prose(-2), "en", "odd")
-    return [*rows, repeated, repeated, (-20, prose(-3), None, None), (None, prose(-4), "en", ""), (None, None, None, None)]
+    return [
+        *rows, repeated, repeated, (-20, prose(-3), None, None), (None, prose(-4), "en", ""), (None, None, None, None)
+    ]
 
 
 def numbered(texts: list[str | None]) -> list[tuple]:

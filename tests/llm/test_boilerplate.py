@@ -9,7 +9,10 @@ from tests.support import assert_rows, rows_of
 
 
 def test_removal_equals_brute_force(spark, corpus_dir, generated_rows):
-    planted = [(10**6 + no, f" Ten sites\t\n\nown {no}\n{'Nine sites' * (no > 0)}\nTen sites", "en", f"s{no}") for no in range(10)]
+    planted = [
+        (10**6 + no, f" Ten sites\t\n\nown {no}\n{'Nine sites' * (no > 0)}\nTen sites", "en", f"s{no}")
+        for no in range(10)
+    ]
     rows = [*generated_rows, *planted, *odd_rows(), (None, "Nine sites\r\nTen sites\r\n", None, None), planted[0]]
     sites = defaultdict(set)
     for _, text, _, source in rows:

@@ -19,11 +19,18 @@ def chatml(turns: tuple) -> str:
 @pytest.mark.parametrize("turns_per_part", [3, 1024])
 def test_exactly_the_maximal_conversations_are_rendered(spark, turns_per_part):
     random = Random(0)
-    logs = [tuple((("user", "assistant")[no % 2], random.choice("aab")) for no in range(random.randint(1, 9))) for _ in range(150)]
-    rows = [(conv, no * (1 + conv % 2) - conv % 3, *turn) for conv, log in enumerate(logs) for no, turn in enumerate(log)]
+    logs = [
+        tuple((("user", "assistant")[no % 2], random.choice("aab")) for no in range(random.randint(1, 9)))
+        for _ in range(150)
+    ]
+    rows = [
+        (conv, no * (1 + conv % 2) - conv % 3, *turn) for conv, log in enumerate(logs) for no, turn in enumerate(log)
+    ]
     maximal = {log for log in logs if not any(other != log and other[: len(log)] == log for other in logs)}
 
-    result = format_chats(spark.createDataFrame(random.sample(rows * 2, 2 * len(rows)), TURNS), turns_per_part=turns_per_part)
+    result = format_chats(
+        spark.createDataFrame(random.sample(rows * 2, 2 * len(rows)), TURNS), turns_per_part=turns_per_part
+    )
     texts, parts = {}, Counter()
     for conv, part, n_turns, n_copies, text in rows_of(result.drop("trained_spans")):
         assert (part, n_copies, n_turns) == (parts[conv], logs.count(logs[conv]), text.count("<|im_end|>"))
@@ -46,7 +53,9 @@ def test_spans_cover_what_the_assistant_says_and_markers_cannot_be_forged(spark)
 
 
 def test_nulls_ties_extra_columns_and_no_rows(spark):
-    rows = [(1, 4, None, None), (1, None, "user", "first"), (None, 0, "user", "lost"), (2, 0, "a", "x"), (2, 0, "b", "y")]
+    rows = [
+        (1, 4, None, None), (1, None, "user", "first"), (None, 0, "user", "lost"), (2, 0, "a", "x"), (2, 0, "b", "y")
+    ]
     rows += [(3, 7, "b", "y"), (3, 7, "a", "x")]
     turns = spark.createDataFrame(rows, TURNS).withColumns(dict.fromkeys(["content", "part", "count"], F.lit("extra")))
     first, tied = rows_of(format_chats(turns), "conv_id", "n_turns", "n_copies", "text")

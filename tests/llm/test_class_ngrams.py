@@ -22,7 +22,9 @@ SMALL = ClassModel(n_classes=5, seed_words=12, cached_words=20)
 def sentences() -> list[str]:
     """Texts in which words of the kinds a, b and c follow each other in turn."""
     random = Random(0)
-    return [" ".join(f"{kind}{int(random.expovariate(0.2))}" for kind in "abc" * random.randrange(12)) for _ in range(200)]
+    return [
+        " ".join(f"{kind}{int(random.expovariate(0.2))}" for kind in "abc" * random.randrange(12)) for _ in range(200)
+    ]
 
 
 def classes_of(spark, texts: list[str]) -> dict[str, int]:
@@ -33,7 +35,10 @@ def classes_of(spark, texts: list[str]) -> dict[str, int]:
 
 def test_counts_and_unigram_scores_equal_brute_force_and_classes_predict_better(spark, corpus_dir, generated_rows):
     rows = [*generated_rows, *odd_rows()]
-    texts = [(doc_id, doc_id is None or crc32(str(doc_id).encode()) % 10 == 0, [*words_of(text), None]) for doc_id, text, *_ in rows]
+    texts = [
+        (doc_id, doc_id is None or crc32(str(doc_id).encode()) % 10 == 0, [*words_of(text), None])
+        for doc_id, text, *_ in rows
+    ]
     uses = Counter(token for _, held_out, tokens in texts if not held_out for token in tokens)
     n_training = uses.total()
     mass = n_training + 0.1 * (len(uses) + 1)

@@ -17,8 +17,17 @@ def test_verbatim_windows_equal_brute_force(spark, corpus_dir, generated_dir, ge
     passage = "One two three four five six seven eight nine ten eleven"
     items = list(map(tuple, read_table(spark, generated_dir, "benchmark").collect()))
     items += [(900, passage), (1000, passage), (1000, passage), (None, "nameless item"), (901, None), (902, "?!")]
-    items += [(903, "ONE"), (904, "nine ten"), (905, "ß σ"), (906, "la la la la"), (907, prose(-1, 60_000)[-200:]), (908, prose(-2))]
-    texts = [passage.upper().replace(" ", "-\n"), passage[4:-7], f"x {passage[:-7]} y {passage[4:]}", "la " * 9, "la la la"]
+    items += [
+        (903, "ONE"),
+        (904, "nine ten"),
+        (905, "ß σ"),
+        (906, "la la la la"),
+        (907, prose(-1, 60_000)[-200:]),
+        (908, prose(-2)),
+    ]
+    texts = [
+        passage.upper().replace(" ", "-\n"), passage[4:-7], f"x {passage[:-7]} y {passage[4:]}", "la " * 9, "la la la"
+    ]
     rows = [*generated_rows, *odd_rows(), *numbered([*texts, "a nameless item", "nine", "ten"])]
     windows = defaultdict(set)
     for item_id, text in items:
@@ -28,7 +37,9 @@ def test_verbatim_windows_equal_brute_force(spark, corpus_dir, generated_dir, ge
 
     def searched(doc_id: int, text: str | None, *_) -> tuple:
         words = alphanumerics_of(text)
-        found = [(start, run) for length in lengths for start, run in enumerate(runs_of(words, length)) if run in windows]
+        found = [
+            (start, run) for length in lengths for start, run in enumerate(runs_of(words, length)) if run in windows
+        ]
         hit = {start + step for start, run in found for step in range(len(run))}
         ids = sorted({str(item_id) for _, run in found for item_id in windows[run] - {None}})
         return doc_id, len(words), len(hit), len(ids), sha256(",".join(ids).encode()).hexdigest(), bool(hit)
@@ -39,7 +50,10 @@ def test_verbatim_windows_equal_brute_force(spark, corpus_dir, generated_dir, ge
 @pytest.mark.parametrize("overlap", [Overlap(8, 2, 0.7), Overlap(7, 1, 0.85)], ids=str)
 def test_prefixes_lose_no_partial_match(spark, overlap):
     random = Random(0)
-    items, texts = ([random.choices("aabcd", k=random.randint(5, most)) for _ in range(count)] for most, count in ((12, 6), (40, 80)))
+    items, texts = (
+        [random.choices("aabcd", k=random.randint(5, most)) for _ in range(count)]
+        for most, count in ((12, 6), (40, 80))
+    )
 
     def covered(words: list[str]) -> set[int]:
         places = set()
@@ -51,7 +65,11 @@ def test_prefixes_lose_no_partial_match(spark, overlap):
         return places
 
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
-    found = rows_of(find_contamination(documents(spark, numbered(list(map(" ".join, texts)))), benchmark, overlap), "doc_id", "spans")
+    found = rows_of(
+        find_contamination(documents(spark, numbered(list(map(" ".join, texts)))), benchmark, overlap),
+        "doc_id",
+        "spans",
+    )
     assert [{place for span in spans for place in range(*span)} for _, spans in found] == list(map(covered, texts))
     assert 5 < sum(bool(spans) for _, spans in found) < len(texts)
 

@@ -28,13 +28,17 @@ def test_log_odds_equal_those_of_the_shrunken_gaussians(spark):
         return -(np.linalg.slogdet(covariance)[1] + (apart @ np.linalg.inv(covariance) * apart).sum(axis=1)) / 2
 
     found = rows_of(fit_discriminant(examples, pooling=0.3, shrinkage=0.2).score(examples), "no", "log_odds")
-    assert [odds for _, odds in found] == pytest.approx(np.log(91 / 7) + log_density(classes[1]) - log_density(classes[0]))
+    assert [odds for _, odds in found] == pytest.approx(
+        np.log(91 / 7) + log_density(classes[1]) - log_density(classes[0])
+    )
 
 
 def test_held_out_labels_are_predicted_from_the_text_alone(spark, corpus_dir, generated_dir, generated_rows):
     labels = dict(rows_of(read_table(spark, generated_dir, "labels"), "doc_id", "quality"))
     scores = {row.doc_id: row for row in quality_scores(spark, generated_dir).collect()}
-    assert all(row.held_out == held_out(doc_id) and row.predicted == (row.score >= 0.3) for doc_id, row in scores.items())
+    assert all(
+        row.held_out == held_out(doc_id) and row.predicted == (row.score >= 0.3) for doc_id, row in scores.items()
+    )
     for quality in (0, 1):
         tested = [doc_id for doc_id in labels if held_out(doc_id) and labels[doc_id] == quality]
         assert np.mean([scores[doc_id].predicted == quality for doc_id in tested]) >= 0.9
@@ -50,4 +54,6 @@ def test_held_out_labels_are_predicted_from_the_text_alone(spark, corpus_dir, ge
 @pytest.mark.parametrize(("qualities", "expected"), [([], [0.5, 0.5]), ([1, 1], [0.75, 0.75]), ([1, 0], [1, 0])])
 def test_very_few_labels_give_defined_scores(spark, corpus_dir, qualities, expected):
     data_dir = corpus_dir(numbered([prose(0), "$$$ " * 50]), labels=list(enumerate(qualities)))
-    assert [score for _, score in rows_of(quality_scores(spark, data_dir), "doc_id", "score")] == pytest.approx(expected)
+    assert [
+        score for _, score in rows_of(quality_scores(spark, data_dir), "doc_id", "score")
+    ] == pytest.approx(expected)

@@ -47,12 +47,16 @@ def test_faulty_markup_is_refused(markup):
 
 
 def test_named_licenses_equal_brute_force(spark, corpus_dir, generated_rows):
-    texts = ["MIT-License, mit\nlicense; Apache_license", "permit license mit licenses", "the MIT", "license", "émit license"]
+    texts = [
+        "MIT-License, mit\nlicense; Apache_license", "permit license mit licenses", "the MIT", "license", "émit license"
+    ]
     rows = [*generated_rows, *odd_rows(), *numbered([*texts, "x " * 100_000 + "General Public License"])]
 
     def named(doc_id: int, text: str | None, *_) -> tuple:
         words = alphanumerics_of(text)
-        found = {at: label for label, name in NAMES.items() for at in range(len(words)) if words[at : at + len(name)] == name}
+        found = {
+            at: label for label, name in NAMES.items() for at in range(len(words)) if words[at : at + len(name)] == name
+        }
         labels = ",".join(sorted(set(found.values())))
         return doc_id, len(words), len(found), min(found, default=None), max(found, default=None), labels
 
@@ -70,7 +74,9 @@ def test_notices_add_labels_of_their_own(spark, corpus_dir):
         "under the GNU Lesser General Public License, version 2.1": "gpl,lgpl-2.1",
         "Licensed under CC BY-XY 4.0.": "",
     }
-    assert rows_of(license_findings(spark, corpus_dir(numbered(list(notices)))), "doc_id", "labels") == list(enumerate(notices.values()))
+    assert rows_of(license_findings(spark, corpus_dir(numbered(list(notices)))), "doc_id", "labels") == list(
+        enumerate(notices.values())
+    )
 
 
 def test_a_full_text_matches_with_any_holder_but_not_with_a_changed_word(spark):
@@ -81,6 +87,8 @@ def test_a_full_text_matches_with_any_holder_but_not_with_a_changed_word(spark):
     full = [template for template in STANDARD_TEMPLATES if template.strength == FULL_TEXT]
     texts = [written_out(template.markup, options) for template in full for options in (True, False)]
     tampered = [text.replace('"AS IS"', '"AS IT IS"') for text in texts]
-    scanned = scan_licenses(documents(spark, numbered(texts + tampered))).selectExpr("doc_id", "n_words", "inline(matches)")
+    scanned = scan_licenses(documents(spark, numbered(texts + tampered))).selectExpr(
+        "doc_id", "n_words", "inline(matches)"
+    )
     whole = scanned.where(f"strength = {FULL_TEXT}").selectExpr("doc_id", "label", "start", "n_words - end")
     assert rows_of(whole) == [(no, full[no // 2].label, 0, 0) for no in range(len(texts))]

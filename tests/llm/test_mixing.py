@@ -17,14 +17,18 @@ def reshared_targets(sizes: Counter) -> dict:
     while True:
         open_weights = {source: weight for source, weight in weights.items() if source not in full}
         level = Fraction(sizes.total() - sum(full.values()), sum(open_weights.values()))
-        over = {source: 3 * sizes[source] for source, weight in open_weights.items() if level * weight > 3 * sizes[source]}
+        over = {
+            source: 3 * sizes[source] for source, weight in open_weights.items() if level * weight > 3 * sizes[source]
+        }
         if not over:
             return full | {source: float(level * weight) for source, weight in open_weights.items()}
         full |= over
 
 
 def test_targets_are_reshared_and_met_within_half_a_document(spark, corpus_dir, generated_rows):
-    small = [(10**6 + no, prose(no, 4000 * no), "en", source) for no, source in enumerate(["blank", "Z", "￿", "😀"])]
+    small = [
+        (10**6 + no, prose(no, 4000 * no), "en", source) for no, source in enumerate(["blank", "Z", "\uffff", "😀"])
+    ]
     rows, sizes = [*generated_rows, *odd_rows(), *small], Counter()
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))

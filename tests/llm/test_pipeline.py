@@ -1,5 +1,3 @@
-import inspect
-
 import pytest
 
 import corpus_pipeline
@@ -10,11 +8,19 @@ from tests.llm.corpus import CLASHING_NAMES, odd_rows, prose
 from tests.support import rows_of
 
 DOCUMENT_QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_") and function is not queries.chat_transcripts
+    queries.boilerplate_removal,
+    queries.personal_data_surrogates,
+    queries.quality_verdicts,
+    queries.source_mix,
+    queries.quality_scores,
+    queries.language_model_scores,
+    queries.benchmark_contamination,
+    queries.near_duplicate_groups,
+    queries.license_findings,
+]
+BUILT_IN_ONLY = [
+    queries.chat_transcripts, queries.boilerplate_removal, queries.personal_data_surrogates, queries.quality_verdicts
 ]
-BUILT_IN_ONLY = [queries.chat_transcripts, queries.boilerplate_removal, queries.personal_data_surrogates, queries.quality_verdicts]
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, corpus_dir):
@@ -23,7 +29,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, corpus_dir):
     texts += [prose(40).upper(), prose(3), prose(4) + " indeed", f"{prose(43)}\n{question}", ""]
     rows = [(no, text, "en", f"site{no % 12}") for no, text in enumerate(texts)]
     data_dir = corpus_dir(rows + odd_rows(), benchmark=[(1, question)])
-    lost = {"quality_rules": [None, -6, -5, -4, -3, -2, -1, 40, 44], "near_dedup": [-20, 41, 42], "decontamination": [43]}
+    lost = {
+        "quality_rules": [None, -6, -5, -4, -3, -2, -1, 40, 44], "near_dedup": [-20, 41, 42], "decontamination": [43]
+    }
 
     docs = read_table(spark, data_dir, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -40,7 +40,9 @@ def test_the_distance_is_the_root_of_the_divergence(spark):
 
     pairs = np.array([[[1, 0, 0], [0, 0.5, 0.5]], [[0.2, 0.8, 0], [0.2, 0.8, 0]], [[0.1, 0.6, 0.3], [0.5, 0, 0.5]]])
     found = spark.range(1).select(*(jensen_shannon_distance(*map(F.lit, pair)) for pair in pairs.tolist())).first()
-    assert list(found) == pytest.approx([np.sqrt(entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2) for p, q in pairs])
+    assert list(found) == pytest.approx(
+        [np.sqrt(entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2) for p, q in pairs]
+    )
 
 
 def test_each_histogram_rejects_its_junk_and_the_guards_spare_the_doubtful(spark):
@@ -57,7 +59,9 @@ def test_each_histogram_rejects_its_junk_and_the_guards_spare_the_doubtful(spark
     }
     clean = [(no, prose(no, 150, lang), lang, "clean") for no, lang in enumerate(["en", "de"] * 30)]
     judged = judge_quality(documents(spark, clean + [(0, text, lang, name) for name, (text, lang, _) in cases.items()]))
-    assert set(rows_of(judged, "row.source", "kept")) == {("clean", True), *((name, case[2]) for name, case in cases.items())}
+    assert set(rows_of(judged, "row.source", "kept")) == {
+        ("clean", True), *((name, case[2]) for name, case in cases.items())
+    }
     assert rows_of(judged.where("row.source LIKE '%labelled'"), "nearest_lang") == [("de",), ("de",)]
 
 

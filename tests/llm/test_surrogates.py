@@ -26,7 +26,9 @@ SAMPLES = [
 
 
 def rewrite(spark, texts: list[str], key: str = "test key") -> list[str]:
-    return [text for _, text in rows_of(replace_personal_data(documents(spark, numbered(texts)), key), "doc_id", "text")]
+    return [
+        text for _, text in rows_of(replace_personal_data(documents(spark, numbered(texts)), key), "doc_id", "text")
+    ]
 
 
 def shape(text: str) -> str:
@@ -36,7 +38,9 @@ def shape(text: str) -> str:
 def test_each_kind_is_replaced_by_a_valid_value_of_its_format(spark):
     docs = documents(spark, numbered([around.format(value) for _, around, value in SAMPLES]))
     new = {}
-    for (kind, around, value), (_, text, n_replaced, kinds) in zip(SAMPLES, rows_of(replace_personal_data(docs, "key"))):
+    for (kind, around, value), (_, text, n_replaced, kinds) in zip(
+        SAMPLES, rows_of(replace_personal_data(docs, "key"))
+    ):
         new[kind] = text[around.index("{") :][: len(value)]
         assert (n_replaced, kinds, text) == (1, [kind], around.format(new[kind]))
         assert new[kind] != value and shape(new[kind]) == shape(value)
@@ -44,15 +48,21 @@ def test_each_kind_is_replaced_by_a_valid_value_of_its_format(spark):
     assert ipaddress.ip_address(new["ipv4"]) and ipaddress.ip_address(new["ipv6"])
     assert new["email"].endswith(".com") and new["phone"].startswith("+44 ") and new["secret"].startswith("ghp_")
     digits = new["card"].replace(" ", "")
-    assert digits[0] == "4" and sum(sum(divmod(int(digit) * (2 - no % 2), 10)) for no, digit in enumerate(digits)) % 10 == 0
+    assert digits[0] == "4" and sum(
+        sum(divmod(int(digit) * (2 - no % 2), 10)) for no, digit in enumerate(digits)
+    ) % 10 == 0
     iban = new["iban"].replace(" ", "")
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
 
 
 def test_names_keep_gender_script_and_who_is_who(spark):
-    texts = ["Anna Quill met Peter Quill, Dr. Roe and QUILL. Anna left.", "Ольга Петрова и Иван Петров", "Νίκος Παππάκης"]
+    texts = [
+        "Anna Quill met Peter Quill, Dr. Roe and QUILL. Anna left.", "Ольга Петрова и Иван Петров", "Νίκος Παππάκης"
+    ]
     latin, cyrillic, greek = rewrite(spark, texts)
-    her, family, him, doctor, shouted = re.fullmatch(r"(\w+) (\w+) met (\w+) \2, Dr\. (\w+) and (\w+)\. \1 left\.", latin).groups()
+    her, family, him, doctor, shouted = re.fullmatch(
+        r"(\w+) (\w+) met (\w+) \2, Dr\. (\w+) and (\w+)\. \1 left\.", latin
+    ).groups()
     assert her in set(GIVEN_NAMES["Latin", "female"].split()) - {"Anna"}
     assert him in set(GIVEN_NAMES["Latin", "male"].split()) - {"Peter"}
     assert shouted == family.upper() and shape(family) == "Aaaaa" and {family, doctor}.isdisjoint({"Quill", "Roe"})

@@ -9,7 +9,9 @@ from starledger.llm.hash_filter import HashFilter
 from starledger.llm.words import ALPHANUMERIC, Words
 from tests.llm.corpus import alphanumerics_of, runs_of, words_of
 
-TEXTS = st.lists(st.none() | st.text("aAbZ09é😀 \t\n\r\x00\xa0_-", max_size=60) | st.text("ab", max_size=40), min_size=1, max_size=6)
+TEXTS = st.lists(
+    st.none() | st.text("aAbZ09é😀 \t\n\r\x00\xa0_-", max_size=60) | st.text("ab", max_size=40), min_size=1, max_size=6
+)
 
 
 @given(TEXTS)
