@@ -1,11 +1,13 @@
--- For workbooks whose sheets stay within column ZZ.
+-- For workbooks in which no name needs a second sheet.
 WITH old AS (SELECT * FROM rating_sheets WHERE row_no BETWEEN 1 AND 8),
 names AS (
     SELECT merchandise, (SELECT max(len(cells)) FROM old WHERE old.merchandise = n.merchandise) AS width
     FROM (SELECT merchandise FROM old UNION SELECT merchandise FROM runs UNION SELECT merchandise FROM products) n
 ), placed AS (
     SELECT *, (coalesce(width, 2) + row_number() OVER (PARTITION BY merchandise ORDER BY snapshot_date, run_seq) - 1)::INT AS n,
-        if(n < 26, '', chr(64 + n // 26)) || chr(65 + n % 26) AS letters, letters || '2:' || letters || '6' AS span
+        if(n < 702, '', chr(64 + (n // 26 - 1) // 26)) || if(n < 26, '', chr(65 + (n // 26 - 1) % 26)) || chr(65 + n % 26)
+            AS letters,
+        letters || '2:' || letters || '6' AS span
     FROM runs JOIN names USING (merchandise)
 ), added AS (
     SELECT merchandise, list([

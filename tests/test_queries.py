@@ -13,6 +13,8 @@ WITH_SQL = [name for name in QUERIES if (files("starledger.queries") / f"sql/{na
 SINGLE_STEPS = [name for name in QUERIES if QUERIES[name].__module__.endswith(".steps")]
 CASES = [(name, "awkward") for name in WITH_SQL]
 CASES += [(name, "generated") for name in WITH_SQL if name not in SINGLE_STEPS]
+# Any other comparison fails if it has no rows.
+EMPTY_CASES = {("reviewer_rings", "awkward")}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,7 @@ def comparisons(request, spark, awkward_dir, data_root):
     folders = {"awkward": awkward_dir, "generated": str(data_root / "sf0.01")}
 
     def compare(name: str, data: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[data]), name, folders[data])
+        assert_matches_sql(QUERIES[name](spark, folders[data]), name, folders[data], (name, data) in EMPTY_CASES)
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
