@@ -7,7 +7,7 @@ words. Everything is computed within a document's row, so texts are never shuffl
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,7 @@ SYMBOLS = "#*$%&|<>"
 
 # Classes of characters besides lower-case letters, white space and a last class for all others.
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{Lo}\p{Lm}\p{M}", r"\p{N}", ".,;:。、，", "!?¡¿", r"""'"()\p{Pd}\p{Pi}\p{Pf}""")
+_PLAIN_WORD = rf"(?<![^{SPACE}])[\p{{L}}\p{{M}}]{{1,32}}+(?![^{SPACE}])"
 _CLASS_COUNT = len(_RARER_CLASSES) + 3
 _REFERENCES_TYPE = "array<struct<lang:string,chars:array<double>,words:array<string>,shares:array<double>>>"
 _BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -98,10 +99,9 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
 
 def _common_words(texts: DataFrame, rules: DivergenceRules) -> dict[str, list[str]]:
     """Each language's words that most documents use. Counting documents keeps a repeated word from buying a place."""
-    used = texts.select("lang", F.explode(F.array_distinct(matches(F.lower("text"), WORD))).alias("word"))
-    counts = used.groupBy("lang", "word").count()
-    of_letters = F.when(F.col("count") > 1, F.col("word").rlike(r"\A[\p{L}\p{M}]{1,32}\z"))
-    best = top_per_group(counts.where(of_letters), ["lang"], [F.desc("count"), "word"], rules.common_words)
+    used = texts.select("lang", F.explode(F.array_distinct(matches(F.lower("text"), _PLAIN_WORD))).alias("word"))
+    counts = used.groupBy("lang", "word").count().where(F.col("count") > 1)
+    best = top_per_group(counts, ["lang"], [F.desc("count"), "word"], rules.common_words)
     lists = best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"), F.max("count").alias("docs"))
     return {row.lang: row.words for row in lists.orderBy(F.desc("docs"), "lang").take(rules.max_languages)}
 
@@ -119,7 +119,7 @@ def _profile(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
             "rarer": F.regexp_replace("text", rf"[\p{{Ll}}{SPACE}]+", ""),
         }
     )
-    common = F.filter(F.transform("words", lambda word: F.lower(word)), lambda word: word.isin(*vocabulary))
+    common = F.transform(F.filter("words", lambda word: F.lower(word).isin(*vocabulary)), lambda word: F.lower(word))
     counted = parts.select(
         "row",
         "lang",
@@ -141,26 +141,36 @@ def _profile(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words covered by windows that occur twice. Hashes settle the usual case, that none does."""
+    """The words covered by windows that occur twice. Only windows whose hash does are compared by their spelling."""
     count = F.size(words) - REPEAT_WINDOW + 1
     windows = F.arrays_zip(*(F.slice(words, 1 + step, count) for step in range(REPEAT_WINDOW)))
 
-    def placed(window: Column, start: Column) -> Column:
-        wording = F.concat_ws(" ", *(window[str(step)] for step in range(REPEAT_WINDOW)))
-        return F.struct(wording.alias("wording"), start.alias("start"))
+    def twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def beside_equal(ordered: Column) -> Column:
+            def has_twin(entry: Column, index: Column) -> Column:
+                return key(entry).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
+
+            return F.filter(ordered, has_twin)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry["wording"].isin(F.get(ordered, index - 1)["wording"], F.get(ordered, index + 1)["wording"])
+        return bind(F.sort_array(entries), beside_equal)
+
+    def spelled(hash_and_start: Column) -> Column:
+        start = hash_and_start.bitwiseAND(0xFFFFFFFF).cast("int")
+        wording = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(wording.alias("wording"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def covered(starts: Column) -> Column:
+        added = F.transform(starts, lambda at, index: F.least(F.get(starts, index + 1) - at, F.lit(REPEAT_WINDOW)))
+        return total(added)
 
-    def covered(found: Column) -> Column:
-        return total(F.transform(found, lambda at, index: F.least(F.get(found, index + 1) - at, F.lit(REPEAT_WINDOW))))
+    def from_hashes(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda window_hash, start: F.shiftleft(window_hash, 32).bitwiseOR(start))
+        suspects = twins(placed, lambda entry: F.shiftright(entry, 32))
+        repeated = twins(F.transform(suspects, spelled), lambda entry: entry["wording"])
+        all_differ = F.size(F.array_distinct(hashes)) == count
+        return F.when(all_differ, 0).otherwise(bind(F.sort_array(repeated["start"]), covered))
 
-    hashes = F.transform(windows, lambda window: F.xxhash64(window))
-    repeated = bind(F.sort_array(F.transform(windows, placed)), repeated_starts)
-    return F.when((count < 2) | (F.size(F.array_distinct(hashes)) == count), 0).otherwise(bind(repeated, covered))
+    return F.when(count < 2, 0).otherwise(bind(F.transform(windows, lambda window: F.xxhash64(window)), from_hashes))
 
 
 def _run_lengths(ordered: Column) -> Column:
