@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"\x20\x09-\x0D"
-WORD = rf"[^{SPACE}]+"
+# In Spark's patterns, white space is the blank and U+0009 to U+000D.
+WORD = r"\S+"
 
 
 def text_or_empty() -> Column:
@@ -36,6 +36,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def joined_words(words: Column, start: Column, count: int) -> Column:
+    """Up to ``count`` words from ``start``, with blanks between. Inside a lambda, ``slice`` would copy all words."""
+    return F.concat_ws(" ", *(F.get(words, start + step) for step in range(count)))
+
+
 def total(numbers: Column, data_type: str = "long") -> Column:
     """The sum of an array."""
     return F.aggregate(numbers, F.lit(0).cast(data_type), lambda so_far, number: so_far + number)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.batches import Columns, as_lists, map_batches, map_texts, offsets_of, pooled, ranges, slices
-from starledger.llm.columns import doc_key, matches
+from starledger.llm.columns import doc_key, joined_words, matches
 from starledger.llm.hash_filter import HashFilter
 from starledger.llm.tables import without_keys
 from starledger.llm.words import ALPHANUMERIC, Words
@@ -91,8 +91,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     words = matches(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), _WORD)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - overlap.window_words + 1, F.lit(1)))
-    spelled = F.transform(starts, lambda start: F.array_join(F.slice("words", start, overlap.window_words), " "))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - overlap.window_words, F.lit(0)))
+    spelled = F.transform(starts, lambda start: joined_words(F.col("words"), start, overlap.window_words))
     items = benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0)
     return items.select("item_id", F.explode(spelled).alias("window")).distinct()
 

@@ -7,13 +7,14 @@ words. Everything is computed within a document's row, so texts are never shuffl
 
 import json
 import math
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.columns import SPACE, WORD, bind, doc_key, matches, text_or_empty, total, whole_row
+from starledger.llm.columns import WORD, bind, doc_key, joined_words, matches, text_or_empty, total, whole_row
 from starledger.llm.tables import without_keys
 from starledger.operators.skew import top_per_group
 from starledger.sources.scratch import materialize
@@ -25,7 +26,8 @@ SYMBOLS = "#*$%&|<>"
 
 # Classes of characters besides lower-case letters, white space and a last class for all others.
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{Lo}\p{Lm}\p{M}", r"\p{N}", ".,;:。、，", "!?¡¿", r"""'"()\p{Pd}\p{Pi}\p{Pf}""")
-_PLAIN_WORD = rf"(?<![^{SPACE}])[\p{{L}}\p{{M}}]{{1,32}}+(?![^{SPACE}])"
+_PLAIN_WORD = r"(?<!\S)[\p{L}\p{M}]+(?!\S)"
+_MAX_COMMON_WORD_CHARS = 32
 _CLASS_COUNT = len(_RARER_CLASSES) + 3
 _REFERENCES_TYPE = "array<struct<lang:string,chars:array<double>,words:array<string>,shares:array<double>>>"
 _BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -92,7 +94,7 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     """The root of the Jensen-Shannon divergence, in bits, of two arrays of shares."""
 
     def term(p: Column, q: Column) -> Column:
-        return sum(F.when(share > 0, share * F.log2(2 * share / (p + q))).otherwise(0.0) for share in (p, q))
+        return F.when(p * q > 0, p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q))).otherwise(p + q)
 
     return F.sqrt(F.greatest(total(F.zip_with(one, other, term), "double") / 2, F.lit(0.0)))
 
@@ -100,8 +102,9 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
 def _common_words(texts: DataFrame, rules: DivergenceRules) -> dict[str, list[str]]:
     """Each language's words that most documents use. Counting documents keeps a repeated word from buying a place."""
     used = texts.select("lang", F.explode(F.array_distinct(matches(F.lower("text"), _PLAIN_WORD))).alias("word"))
-    counts = used.groupBy("lang", "word").count().where(F.col("count") > 1)
-    best = top_per_group(counts, ["lang"], [F.desc("count"), "word"], rules.common_words)
+    counts = used.groupBy("lang", "word").count()
+    eligible = counts.where((F.col("count") > 1) & (F.length("word") <= _MAX_COMMON_WORD_CHARS))
+    best = top_per_group(eligible, ["lang"], [F.desc("count"), "word"], rules.common_words)
     lists = best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"), F.max("count").alias("docs"))
     return {row.lang: row.words for row in lists.orderBy(F.desc("docs"), "lang").take(rules.max_languages)}
 
@@ -112,11 +115,13 @@ def _profile(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     def count_rarer(characters: str) -> Column:
         return F.length(F.regexp_replace("rarer", f"[^{characters}]+", ""))
 
+    # A plain list of characters is matched much faster than a Unicode class, and leaves that little to do.
+    thinned = F.regexp_replace("text", f"[{string.ascii_lowercase} ]+", "")
     parts = texts.withColumns(
         {
             "words": matches("text", WORD),
-            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]")),
-            "rarer": F.regexp_replace("text", rf"[\p{{Ll}}{SPACE}]+", ""),
+            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
+            "rarer": F.regexp_replace(thinned, r"[\p{Ll}\s]+", ""),
         }
     )
     common = F.transform(F.filter("words", lambda word: F.lower(word).isin(*vocabulary)), lambda word: F.lower(word))
@@ -156,7 +161,7 @@ def _repeated_words(words: Column) -> Column:
 
     def spelled(hash_and_start: Column) -> Column:
         start = hash_and_start.bitwiseAND(0xFFFFFFFF).cast("int")
-        wording = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        wording = joined_words(words, start, REPEAT_WINDOW)
         return F.struct(wording.alias("wording"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
