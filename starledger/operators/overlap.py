@@ -42,7 +42,7 @@ def overlapping_pairs(
 
 def shared_holdings(holdings: DataFrame) -> DataFrame:
     """The distinct holdings that another owner has too, with the size of their ``crowd``."""
-    return _with_crowds(holdings.distinct(), _meeting_of(holdings))
+    return materialize(_with_crowds(holdings.distinct(), _meeting_of(holdings)))
 
 
 def candidate_pairs(met: DataFrame, min_shared: int, crowd_size: int = 32, max_combinations: int = 600) -> DataFrame:
@@ -59,33 +59,26 @@ def candidate_pairs(met: DataFrame, min_shared: int, crowd_size: int = 32, max_c
 
     prefix_end = F.get("reserve", 0)
     turn = F.struct(prefix_end.isNull().alias("is_whole"), prefix_end.alias("end"), "owner", has_few.alias("has_few"))
+    set_aside, crowded_items = F.coalesce("reserve.item", F.array()), F.array_distinct("few.item")
+    of_owner = turn.alias("turn"), set_aside.alias("set_aside"), crowded_items.alias("crowded_items")
     prefixes = (
         join_per_key(ranked, owners, ["owner"], "left")
-        .withColumn("set_aside", F.coalesce("reserve.item", F.array()))
-        .where(~F.array_contains("set_aside", F.col("item")))
-        .select(
-            *meeting,
-            "crowd",
-            "set_aside",
-            turn.alias("turn"),
-            (is_crowded & has_few).alias("passive"),
-            F.array_distinct("few.item").alias("crowded_items"),
-        )
+        .where(~F.array_contains(set_aside, F.col("item")))
+        .select(*meeting, F.lit(0).alias("combination"), "crowd", *of_owner, (is_crowded & has_few).alias("passive"))
     )
+    # A combination meets under its first holding and an odd hash, which a single holding's 0 never equals.
+    keys, digest = [*meeting, "combination"], F.xxhash64("combination").bitwiseOR(1).alias("combination")
+    combinations = _combinations(owners, min_shared).select(
+        *(F.col("combination")[0][name].alias(name) for name in meeting), digest, *of_owner
+    )
+    meetings = prefixes.unionByName(_with_crowds(combinations, keys).withColumn("passive", F.lit(False)))
+
     both_have_few = F.col("turn.has_few") & F.col("partner_turn.has_few")
     pair = F.col("turn.owner").alias("owner"), F.col("partner_turn.owner").alias("partner")
     unchecked = F.when(both_have_few, F.col("crowded_items")).otherwise(F.col("set_aside")).alias("unchecked")
-    on_items = _pair_up(materialize(prefixes), meeting).select(*pair, unchecked, "item")
-
-    with_few = owners.where(F.size("few") >= min_shared)
-    if not with_few.isEmpty():
-        items = F.array_distinct("few.item").alias("unchecked")
-        combinations = _combinations(with_few.select(turn.alias("turn"), items, "few"), min_shared)
-        groups = _with_crowds(combinations, ["combination"]).withColumn("passive", F.lit(False))
-        on_combinations = _pair_up(groups, ["combination"]).select(*pair, "unchecked")
-        on_items = on_items.unionByName(on_combinations, allowMissingColumns=True)
-    shared = F.count("item") if meeting == ["item"] else F.count_distinct("item")
-    return on_items.groupBy("owner", "partner", "unchecked").agg(shared.alias("shared"))
+    item = F.when(F.col("combination") == 0, F.col("item"))
+    shared = F.count(item) if meeting == ["item"] else F.count_distinct(item)
+    return _pair_up(materialize(meetings), keys).groupBy(*pair, unchecked).agg(shared.alias("shared"))
 
 
 def _meeting_of(holdings: DataFrame) -> list[str]:
@@ -94,7 +87,7 @@ def _meeting_of(holdings: DataFrame) -> list[str]:
 
 def _with_crowds(rows: DataFrame, keys: list[str]) -> DataFrame:
     crowds = rows.groupBy(*keys).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return materialize(join_per_key(rows, crowds, keys))
+    return join_per_key(rows, crowds, keys)
 
 
 def _crowded_items_of_owners(crowded: DataFrame, meeting: list[str], spare: int, most: int) -> DataFrame:
@@ -110,13 +103,13 @@ def _crowded_items_of_owners(crowded: DataFrame, meeting: list[str], spare: int,
 
 
 def _combinations(owners: DataFrame, size: int) -> DataFrame:
-    """Replace ``few`` by each ``combination`` of that many of its holdings, of different items in ascending order."""
+    """One row per ``combination`` of that many of an owner's ``few`` holdings, of different items in order."""
     chosen = owners.withColumn("combination", F.explode(F.transform("few", lambda holding: F.array(holding))))
     for _ in range(size - 1):
         later = F.filter("few", lambda holding: holding["item"] > F.element_at("combination", -1)["item"])
         longer = F.transform(later, lambda holding: F.array_append("combination", holding))
         chosen = chosen.withColumn("combination", F.explode(longer))
-    return chosen.drop("few")
+    return chosen
 
 
 def _pair_up(rows: DataFrame, keys: list[str]) -> DataFrame:
