@@ -148,7 +148,19 @@ def _profile(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
 def _repeated_words(words: Column) -> Column:
     """The words covered by windows that occur twice. Only windows whose hash does are compared by their spelling."""
     count = F.size(words) - REPEAT_WINDOW + 1
-    windows = F.arrays_zip(*(F.slice(words, 1 + step, count) for step in range(REPEAT_WINDOW)))
+
+    def hashed_runs(checksums: Column, length: int) -> Column:
+        """A hash of that many words from each word on, by doubling. Runs beyond the end are null."""
+
+        def followed(runs: Column, later: Column, distance: int) -> Column:
+            shifted = F.slice(later, distance + 1, F.size(words))
+            return F.zip_with(runs, shifted, lambda run, rest: run.bitwiseXOR(F.shiftleft(rest, distance)))
+
+        if length == 1:
+            return checksums
+        if length % 2:
+            return followed(hashed_runs(checksums, length - 1), checksums, length - 1)
+        return bind(hashed_runs(checksums, length // 2), lambda halves: followed(halves, halves, length // 2))
 
     def twins(entries: Column, key: Callable[[Column], Column]) -> Column:
         def beside_equal(ordered: Column) -> Column:
@@ -175,7 +187,8 @@ def _repeated_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == count
         return F.when(all_differ, 0).otherwise(bind(F.sort_array(repeated["start"]), covered))
 
-    return F.when(count < 2, 0).otherwise(bind(F.transform(windows, lambda window: F.xxhash64(window)), from_hashes))
+    windows = bind(F.transform(words, lambda word: F.crc32(word)), lambda sums: hashed_runs(sums, REPEAT_WINDOW))
+    return F.when(count < 2, 0).otherwise(bind(F.slice(windows, 1, count), from_hashes))
 
 
 def _run_lengths(ordered: Column) -> Column:
@@ -220,6 +233,9 @@ def _compare(reference: Column, rules: DivergenceRules) -> Column:
     """How a profile fits one reference, as a struct that sorts better fits first."""
     n_chars, n_words = F.col("n_chars"), F.col("n_words")
 
+    def share_of(word: Column) -> Column:
+        return F.coalesce(F.try_element_at("word_counts", word) / n_words, F.lit(0.0))
+
     def with_other_words(shares: Column) -> Column:
         return F.array_append(shares, F.greatest(1 - total(shares, "double"), F.lit(0.0)))
 
@@ -240,8 +256,7 @@ def _compare(reference: Column, rules: DivergenceRules) -> Column:
         )
 
     char_shares = F.transform("char_counts", lambda count: count / n_chars)
-    uses = F.transform(reference["words"], lambda word: F.coalesce(F.try_element_at("word_counts", word), F.lit(0)))
-    word_shares = bind(F.transform(uses, lambda count: count / n_words), with_other_words)
+    word_shares = bind(F.transform(reference["words"], share_of), with_other_words)
     char_distance = jensen_shannon_distance(char_shares, reference["chars"])
     word_distance = jensen_shannon_distance(word_shares, with_other_words(reference["shares"]))
     return bind(F.array(char_distance, word_distance), verdict)
