@@ -6,9 +6,9 @@
    population count estimates their similarity, best where that is high. Candidates that pass form clusters.
 3. Only the texts of clustered nodes are shuffled, and every link is confirmed on the full shingle sets.
 
-Nothing is capped, and no crowd is compared in all pairs. A band that more nodes share than a block holds
-joins a cluster whole. A cluster beyond one block is confirmed block by block, and an exact prefix filter
-then finds the few members that may still be linked across blocks.
+Nothing is capped. A band that more nodes share than a block holds joins a cluster whole. A cluster beyond
+one block is confirmed block by block, and an exact prefix filter then finds the members that may still be
+linked across blocks. Those just below the threshold pass it, and each costs a comparison with its crowd.
 """
 
 import math
