@@ -16,9 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.columns import bind, text_or_empty
-from starledger.operators.skew import rows_before
+from starledger.operators.skew import broadcast_if_small, join_per_key, rows_before
 from starledger.sources.scratch import materialize
 
+_PART = ["conv_id", "part"]
+_TURN = ["conv_id", "turn", "content"]
+_HASH_TYPE = "decimal(38,0)"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -40,68 +44,93 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
 
     Returns conv_id, part, n_turns, n_copies (the conversations equal to this one), text and
     trained_spans: the ``start`` and ``end``, in characters from 0, of what the trained roles say, with
-    the closing marker. A row holds ``turns_per_part`` turn numbers, and a longer conversation goes on in
-    further rows, numbered from 0 in ``part``, so that no task has to hold an endless log.
+    the closing marker. A row holds ``turns_per_part`` turns, however they are numbered, and a longer
+    conversation goes on in further rows, counted from 0 in ``part``, so that no task holds an endless log.
     """
-    role, text = F.coalesce(F.col("role"), F.lit("unknown")), text_or_empty()
-    turns = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("stretch"),
-        "turn",
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("content"),
-        role.alias("role"),
-        text.alias("text"),
-    )
-    prefixes = _prefix_hashes(turns)
-    by_stretch = Window.partitionBy("conv_id").orderBy("stretch")
-    kept_parts = (
-        prefixes.select("conv_id", "stretch")
-        .distinct()
-        .join(_maximal_conversations(prefixes), "conv_id")
-        .withColumn("part", F.row_number().over(by_stretch) - 1)
-    )
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "content", "role", "text")))
-    parts = turns.groupBy("conv_id", "stretch").agg(in_order.alias("turns")).join(kept_parts, ["conv_id", "stretch"])
-    return _render(parts, template)
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
+    role = F.coalesce(F.col("role"), F.lit("unknown")).alias("role")
+    logged = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", role, text_or_empty().alias("text"))
+    parted = _with_parts(logged, turns_per_part)
+    prefixes = _prefix_hashes(parted, turns_per_part)
+    kept = materialize(join_per_key(prefixes.select(*_PART), _maximal_conversations(prefixes), ["conv_id"]))
+    gathered = F.collect_set(F.struct("turn", "role", "text")).alias("turns")
+    return _render(parted.join(kept, _PART).groupBy(*_PART, "n_copies").agg(gathered), template)
+
+
+def _wide_hash(*values: Column | str) -> Column:
+    """A 96-bit hash, as a number that can be summed without overflow."""
+    return (F.xxhash64(*values).cast("decimal(19,0)") * (1 << 32) + F.hash(*values)).cast(_HASH_TYPE)
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For every turn, its ``position`` and the rolling hash of its conversation ``before`` and ``through`` it.
+def _running_totals(numbers: Column, data_type: str) -> Column:
+    """The sums of the first 0, 1, 2 and so on up to all elements of an array."""
+    start = F.array(F.lit(0).cast(data_type))
+    return F.aggregate(numbers, start, lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number))
 
-    The hash is the sum of a 96-bit term for each turn and position, so it rolls on from one stretch of a
-    conversation to the next by a subtotal, and the stretches are summed in parallel.
+
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Only conversations with more rows than a part holds need to be numbered.
+
+    Their turns are dealt into ranges of about equal size, which splits a conversation even if all its
+    turns have one number. The ranges are written, so that a repeated task cannot move their borders.
+    """
+    sizes = turns.groupBy("conv_id").count()
+    lengthy = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    whole = turns.withColumn("part", F.lit(0))
+    if lengthy.isEmpty():
+        return whole
+
+    lengthy = broadcast_if_small(lengthy)
+    to_split = join_per_key(turns, lengthy, ["conv_id"], "left_semi").withColumn("content", _wide_hash("role", "text"))
+    in_ranges = to_split.select(*_TURN).distinct().repartitionByRange(*_TURN)
+    ranges = materialize(in_ranges.withColumns({"range": F.spark_partition_id(), "count": F.lit(1)}))
+    numbered = rows_before(ranges, ["conv_id"], F.col("range"), ["turn", "content"])
+    part = F.floor(F.col("rows_before") / turns_per_part).cast("int")
+    parts = materialize(numbered.select(*_TURN, part.alias("part")))
+    split = join_per_key(to_split.distinct(), parts, _TURN).drop("content")
+    return join_per_key(whole, lengthy, ["conv_id"], "left_anti").unionByName(split)
+
+
+def _prefix_hashes(parted: DataFrame, turns_per_part: int) -> DataFrame:
+    """For every part, the rolling ``hashes`` of its conversation before each of its turns, and after the last.
+
+    The hash is the sum of a term for each turn and position, so it rolls on from one part to the next
+    by a subtotal, and the parts are summed in parallel. No text is shuffled.
     """
 
-    def sum_before(rows: DataFrame, term: Column) -> DataFrame:
-        return rows_before(rows.withColumn("count", term), ["conv_id"], F.col("stretch"), ["turn", "content"])
+    def term(turn: Column, index: Column) -> Column:
+        return _wide_hash(F.col("part").cast("long") * turns_per_part + index, turn["content"])
 
-    distinct = materialize(turns.select("conv_id", "stretch", "turn", "content").distinct())
-    numbered = materialize(sum_before(distinct, F.lit(1)).withColumnRenamed("rows_before", "position"))
-    term = F.xxhash64("position", "content").cast("decimal(19,0)") * (1 << 32) + F.hash("position", "content")
-    before = F.col("rows_before")
-    hashes = before.alias("before"), (before + F.col("count")).alias("through")
-    return materialize(sum_before(numbered, term).select("conv_id", "stretch", "position", *hashes))
+    in_order = F.sort_array(F.collect_set(F.struct("turn", _wide_hash("role", "text").alias("content"))))
+    sums = _running_totals(F.transform("turns", term), _HASH_TYPE).alias("sums")
+    parts = materialize(parted.groupBy(*_PART).agg(in_order.alias("turns")).select(*_PART, sums))
+
+    so_far = F.sum(F.element_at("sums", -1)).over(Window.partitionBy("conv_id").orderBy("part"))
+    full = parts.where(F.size("sums") > turns_per_part)
+    carried = full.select("conv_id", (F.col("part") + 1).alias("next_part"), so_far).toDF(*_PART, "carried")
+    hashes = F.transform("sums", lambda within: within + F.coalesce("carried", F.lit(0)))
+    return parts.join(materialize(carried), _PART, "left").select(*_PART, hashes.alias("hashes"))
 
 
 def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     """Both sides of the anti-join are aggregated first, so a common opening or conversation is one row."""
-    whole = prefixes.groupBy("conv_id").agg(F.count("*").alias("length"), F.max_by("through", "position").alias("hash"))
-    different = whole.groupBy("length", "hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.select(F.col("position").alias("length"), F.col("before").alias("hash")).distinct()
-    return different.join(continued, ["length", "hash"], "left_anti").select("conv_id", "n_copies")
+    whole = prefixes.groupBy("conv_id").agg(F.max_by(F.element_at("hashes", -1), "part").alias("hash"))
+    different = whole.groupBy("hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = prefixes.select(F.explode(F.slice("hashes", 1, F.size("hashes") - 1)).alias("hash")).distinct()
+    return different.join(continued, "hash", "left_anti").select("conv_id", "n_copies")
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     def pieces(turn: Column) -> Column:
         return F.struct(
+            turn["turn"].alias("turn"),
+            _wide_hash(turn["role"], turn["text"]).alias("content"),
             F.concat(F.lit(template.opening), template.escape(turn["role"]), F.lit("\n")).alias("header"),
             F.concat(template.escape(turn["text"]), F.lit(template.closing + "\n")).alias("body"),
             turn["role"].isin(*template.trained_roles).alias("trained"),
         )
 
-    def add_end(starts: Column, turn: Column) -> Column:
-        return F.array_append(starts, F.element_at(starts, -1) + F.length(turn["header"]) + F.length(turn["body"]))
-
     def spans(starts: Column) -> Column:
         def span(turn: Column, index: Column) -> Column:
             start, end = starts[index] + F.length(turn["header"]), starts[index + 1] - 1
@@ -109,11 +138,11 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
 
         return F.array_compact(F.transform("turns", span))
 
-    return parts.withColumn("turns", F.transform("turns", pieces)).select(
-        "conv_id",
-        "part",
+    lengths = F.transform("turns", lambda turn: F.length(turn["header"]) + F.length(turn["body"]))
+    return parts.withColumn("turns", F.sort_array(F.transform("turns", pieces))).select(
+        *_PART,
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
         F.array_join(F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"])), "").alias("text"),
-        bind(F.aggregate("turns", F.array(F.lit(0)), add_end), spans).alias("trained_spans"),
+        bind(_running_totals(lengths, "int"), spans).alias("trained_spans"),
     )

@@ -1,5 +1,6 @@
 """All conversations here are made up."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -39,6 +40,24 @@ def test_exactly_the_maximal_conversations_are_rendered(spark, turns_per_part):
     assert (max(parts.values()) > 1) == (turns_per_part == 3)
 
 
+@pytest.mark.parametrize("step", [None, 0, 1, 10**9], ids=["unnumbered", "one number", "dense", "timestamps"])
+def test_parts_are_full_and_bounded_however_turns_are_numbered(spark, settings, step):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {1: 50, 2: 50, 3: 3}
+    rows = [(conv, step and no * step, "user", f"{size}:{no}") for conv, size in sizes.items() for no in range(size)]
+    result = format_chats(spark.createDataFrame(rows + rows[-1:] * 100, TURNS), turns_per_part=8)
+    parts = rows_of(result, "conv_id", "part", "n_turns", "n_copies", "text")
+    assert [part[:4] for part in parts] == [*((1, no, 8, 2) for no in range(6)), (1, 6, 2, 2), (3, 0, 3, 1)]
+    said = [int(no) for part in parts for no in re.findall(r"50:(\d+)", part[4])]
+    assert (said if step else sorted(said)) == list(range(50))
+
+
+def test_a_snapshot_goes_wherever_it_ends_among_the_parts(spark):
+    rows = [(conv, no, "user", str(no)) for conv in range(1, 13) for no in range(conv)]
+    result = format_chats(spark.createDataFrame(rows, TURNS), turns_per_part=4)
+    assert rows_of(result, "conv_id", "part", "n_turns") == [(12, 0, 4), (12, 1, 4), (12, 2, 4)]
+
+
 def test_order_role_and_borders_of_turns_tell_conversations_apart(spark):
     logs = [[("u", "a"), ("u", "b")], [("u", "b"), ("u", "a"), ("u", "c")], [("v", "a")], [("u", "ab")], [("ua", "")]]
     rows = [(conv, no, *turn) for conv, log in enumerate(logs) for no, turn in enumerate(log)]
