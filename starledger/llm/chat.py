@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.columns import bind, text_or_empty
-from starledger.operators.skew import broadcast_if_small, join_per_key, rows_before
+from starledger.llm.tables import with_places
+from starledger.operators.skew import broadcast_if_small, join_per_key
 from starledger.sources.scratch import materialize
 
 _PART = ["conv_id", "part"]
@@ -70,11 +71,7 @@ def _running_totals(numbers: Column, data_type: str) -> Column:
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each turn's ``part``. Only conversations with more rows than a part holds need to be numbered.
-
-    Their turns are dealt into ranges of about equal size, which splits a conversation even if all its
-    turns have one number. The ranges are written, so that a repeated task cannot move their borders.
-    """
+    """Add each turn's ``part``. Only conversations with more rows than a part holds need to be numbered."""
     sizes = turns.groupBy("conv_id").count()
     lengthy = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
     whole = turns.withColumn("part", F.lit(0))
@@ -83,11 +80,8 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
     lengthy = broadcast_if_small(lengthy)
     to_split = join_per_key(turns, lengthy, ["conv_id"], "left_semi").withColumn("content", _wide_hash("role", "text"))
-    in_ranges = to_split.select(*_TURN).distinct().repartitionByRange(*_TURN)
-    ranges = materialize(in_ranges.withColumns({"range": F.spark_partition_id(), "count": F.lit(1)}))
-    numbered = rows_before(ranges, ["conv_id"], F.col("range"), ["turn", "content"])
-    part = F.floor(F.col("rows_before") / turns_per_part).cast("int")
-    parts = materialize(numbered.select(*_TURN, part.alias("part")))
+    numbered = with_places(to_split.select(*_TURN).distinct(), ["conv_id"], ["turn", "content"])
+    parts = materialize(numbered.select(*_TURN, F.floor(F.col("place") / turns_per_part).cast("int").alias("part")))
     split = join_per_key(to_split.distinct(), parts, _TURN).drop("content")
     return join_per_key(whole, lengthy, ["conv_id"], "left_anti").unionByName(split)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starledger.llm.columns import WORD, text_or_empty, whole_row
+from starledger.llm.tables import with_places
 from starledger.operators.skew import join_per_key
 from starledger.sources.scratch import materialize
 
@@ -36,8 +37,8 @@ class MixRules:
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
     """A table (source, weight) that deals the weights of the cycle to the sources in order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(cycle))[place % len(cycle)])
+    sources = with_places(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    return sources.select("source", F.lit(list(cycle))[(F.col("place") % len(cycle)).cast("int")].alias("weight"))
 
 
 def allocate_copies(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
@@ -73,14 +74,9 @@ def _measures(rules: MixRules) -> list[Column]:
 def _plan(sized: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
     """One row per source: its target, its ``whole`` copies, and the ``scale`` and ``cutoff`` of its sample."""
     by_size = materialize(sized.groupBy("source", "size").agg(F.sum("size").alias("words")))
-    sources = by_size.groupBy("source").agg(F.sum("words").alias("source_size"))
-    source_size, target, everything = F.col("source_size"), F.col("target"), Window.partitionBy()
-    weight, ceiling = F.greatest(F.col("weight").cast("double"), F.lit(0.0)), source_size * rules.max_copies
-    level = _water_level(ceiling, weight, F.sum(source_size).over(everything) * rules.volume, everything)
+    source_size, target = F.col("source_size"), F.col("target")
     targets = (
-        join_per_key(sources, weights.select("source", "weight"), ["source"], "left")
-        .withColumn("level", level)
-        .withColumn("target", F.least(ceiling, F.coalesce(F.max("level").over(everything), F.lit(0.0)) * weight))
+        _with_targets(by_size.groupBy("source").agg(F.sum("words").alias("source_size")), weights, rules)
         .withColumn("whole", F.floor(target / F.greatest(source_size, F.lit(1))))
         .select("source", "source_size", "target", "whole", (target - F.col("whole") * source_size).alias("rest"))
     )
@@ -93,6 +89,26 @@ def _plan(sized: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
     return materialize(join_per_key(scales, _cutoffs(_ranked(sized, scales, rules)), ["source"], "left"))
 
 
+def _with_targets(sizes: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
+    """Add each source's ``target``: its weight times a common level, or its ceiling if that is less.
+
+    Each pass shares out what the full sources leave, until no further one fills up. A pass is one
+    aggregation that returns four numbers, so sources may be as many as the hosts of a crawl.
+    """
+    weight, ceiling = F.col("weight"), F.col("source_size") * rules.max_copies
+    weighted = join_per_key(sizes, weights.select("source", "weight"), ["source"], "left")
+    sources = materialize(weighted.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
+    level, full_before = 0.0, -1
+    while True:
+        is_full = ceiling <= level * weight
+        n_full, words, given, open_weight = sources.agg(
+            F.count_if(is_full), F.sum("source_size"), F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, weight))
+        ).first()
+        if n_full <= full_before or not open_weight:
+            return sources.withColumn("target", F.least(ceiling, level * weight))
+        level, full_before = (words * rules.volume - (given or 0)) / open_weight, n_full
+
+
 def _water_level(ceiling: Column, slope: Column, volume: Column, group: WindowSpec) -> Column:
     """The level at which the sum of ``min(ceiling, level * slope)`` is the volume, if this row is the first not full.
 

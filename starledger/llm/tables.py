@@ -1,9 +1,13 @@
-"""Reading the corpus tables of a data folder, and leaving documents out of them."""
+"""Reading the corpus tables of a data folder, leaving documents out of them, and numbering rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.llm.columns import whole_row
-from starledger.operators.skew import broadcast_if_small
+from starledger.operators.skew import broadcast_if_small, rows_before
+from starledger.sources.scratch import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +19,14 @@ def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
     """The rows whose key is not in a written table of one column. Texts are shuffled only if that table is large."""
     keyed = docs.select(key.alias("key"), whole_row())
     return keyed.join(broadcast_if_small(unwanted.toDF("key")), "key", "left_anti").select("row.*")
+
+
+def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each distinct row's ``place`` in its group, from 0, without sorting any group in one task.
+
+    Rows are dealt into ranges of about equal size, and numbered within each. The ranges are written, so
+    that their sizes and their rows are read with the same borders, even if a task is repeated.
+    """
+    dealt = rows.repartitionByRange(*keys, *order).withColumns({"range": F.spark_partition_id(), "count": F.lit(1)})
+    numbered = rows_before(materialize(dealt), keys, F.col("range"), order)
+    return numbered.select(*rows.columns, F.col("rows_before").alias("place"))

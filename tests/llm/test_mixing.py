@@ -60,3 +60,18 @@ def test_the_mix_holds_the_allocated_copies_however_rows_are_partitioned(spark):
     assert mix.columns == [*docs.columns, "copy"]
     assert rows_of(mix, "doc_id", "copy") == [(doc_id, copy) for doc_id, count in copies for copy in range(count)]
     assert [{count for doc_id, count in copies if doc_id % 3 == source} for source in range(3)] == [{0, 1}, {2, 3}, {0}]
+
+
+def test_thousands_of_unequal_sources_get_their_weights_and_targets_in_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = Counter({f"host{no}": 1 + 60_000 // no**2 for no in range(1, 3000)} | {None: 7})
+    docs = documents(spark, [(no, "word " * size, "en", source) for no, (source, size) in enumerate(sizes.items())])
+    targets = dict(allocate_copies(docs, cyclic_weights(docs)).select("source", "target").collect())
+    assert targets == pytest.approx(reshared_targets(sizes))
+
+
+def test_a_volume_beyond_all_ceilings_takes_every_copy_of_the_weighted_sources(spark):
+    docs = documents(spark, [(no, prose(no, 10 + no), "en", "abc"[no % 3]) for no in range(9)])
+    weights = spark.createDataFrame([("a", 0.1), ("b", 0.7), ("c", -1.0)], "source string, weight double")
+    allocated = allocate_copies(docs, weights, MixRules(volume=10))
+    assert set(rows_of(allocated, "source", "copies")) == {("a", 3), ("b", 3), ("c", 0)}
