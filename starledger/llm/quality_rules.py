@@ -10,6 +10,7 @@ import math
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ class DivergenceRules:
     """Limits on the Jensen-Shannon distances, which run from 0 to 1, and the least text that they apply to.
 
     A language gets a reference of ``common_words`` words if it has ``min_reference_docs`` documents that
-    pass the base rules. ``max_languages`` bounds the references, which are part of the query plan.
+    pass the base rules. References are part of the query plan, so a pass over the texts takes on
+    ``languages_per_pass`` of them, the largest first, and further passes judge the other languages.
     """
 
     max_char_distance: float = 0.2
@@ -47,7 +49,7 @@ class DivergenceRules:
     min_words: int = 50
     common_words: int = 24
     min_reference_docs: int = 10
-    max_languages: int = 500
+    languages_per_pass: int = 500
 
 
 def judge_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules(), row: Column | None = None) -> DataFrame:
@@ -56,8 +58,8 @@ def judge_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules(), r
     Words are runs without ASCII white space. n_words, word_chars, n_symbols, n_dup_lines (lines with a word
     that equal an earlier line) and n_repeat_words (words in a run of five that occurs twice) describe the
     text, and base_failed says that it has under 10 words or over 20% repeated ones. char_distance and
-    word_distance are those to ``nearest_lang``, the reference that fits best, so a wrong label does no
-    harm. ``kept`` needs the base rules and both distances to hold.
+    word_distance are those to ``nearest_lang``, the reference of the same pass that fits best, so a wrong
+    label does no harm. ``kept`` needs the base rules and both distances to hold.
 
     A histogram of too little text is not held against a document, nor is any if its language has no
     reference. A null text is empty and fails the base rules. A null lang is the language ``und``. Repeated
@@ -65,23 +67,12 @@ def judge_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules(), r
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     row = whole_row() if row is None else row.alias("row")
-    texts = docs.select(row, lang.alias("lang"), text_or_empty().alias("text"))
-    common = _common_words(texts, rules)
-    profiles = materialize(_profile(texts, sorted({word for words in common.values() for word in words})))
-    references = _references(profiles, common, rules)
-
-    all_references = F.from_json(F.lit(json.dumps(references)), _REFERENCES_TYPE)
-    fit = F.array_min(F.transform(all_references, lambda reference: _compare(reference, rules)))
-    judged = F.col("lang").isin([reference["lang"] for reference in references])
-    # As a generator's output, the fit is computed once even if a caller filters on the verdict.
-    return profiles.select("*", F.explode(F.array(F.when(F.col("n_words") > 0, fit))).alias("fit")).select(
-        "row",
-        *_BASE_COLUMNS,
-        (~F.col("base_failed") & ~(judged & F.col("fit.diverges"))).alias("kept"),
-        "fit.nearest_lang",
-        "fit.char_distance",
-        "fit.word_distance",
-    )
+    texts, verdicts = docs.select(row, lang.alias("lang"), text_or_empty().alias("text")), []
+    while len(common := _common_words(texts, rules)) == rules.languages_per_pass:
+        in_pass = F.col("lang").isin(*common)
+        verdicts.append(_judge(texts.where(in_pass), common, rules))
+        texts = texts.where(~in_pass)
+    return reduce(DataFrame.union, verdicts, _judge(texts, common, rules))
 
 
 def keep_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules()) -> DataFrame:
@@ -99,6 +90,25 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(total(F.zip_with(one, other, term), "double") / 2, F.lit(0.0)))
 
 
+def _judge(texts: DataFrame, common: dict[str, list[str]], rules: DivergenceRules) -> DataFrame:
+    """The verdicts on texts, by the references of the languages whose ``common`` words are given."""
+    profiles = materialize(_profile(texts, sorted({word for words in common.values() for word in words})))
+    references = _references(profiles, common, rules)
+
+    all_references = F.from_json(F.lit(json.dumps(references)), _REFERENCES_TYPE)
+    fit = F.array_min(F.transform(all_references, lambda reference: _compare(reference, rules)))
+    judged = F.col("lang").isin([reference["lang"] for reference in references])
+    # As a generator's output, the fit is computed once even if a caller filters on the verdict.
+    return profiles.select("*", F.explode(F.array(F.when(F.col("n_words") > 0, fit))).alias("fit")).select(
+        "row",
+        *_BASE_COLUMNS,
+        (~F.col("base_failed") & ~(judged & F.col("fit.diverges"))).alias("kept"),
+        "fit.nearest_lang",
+        "fit.char_distance",
+        "fit.word_distance",
+    )
+
+
 def _common_words(texts: DataFrame, rules: DivergenceRules) -> dict[str, list[str]]:
     """Each language's words that most documents use. Counting documents keeps a repeated word from buying a place."""
     used = texts.select("lang", F.explode(F.array_distinct(matches(F.lower("text"), _PLAIN_WORD))).alias("word"))
@@ -106,7 +116,7 @@ def _common_words(texts: DataFrame, rules: DivergenceRules) -> dict[str, list[st
     eligible = counts.where((F.col("count") > 1) & (F.length("word") <= _MAX_COMMON_WORD_CHARS))
     best = top_per_group(eligible, ["lang"], [F.desc("count"), "word"], rules.common_words)
     lists = best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"), F.max("count").alias("docs"))
-    return {row.lang: row.words for row in lists.orderBy(F.desc("docs"), "lang").take(rules.max_languages)}
+    return {row.lang: row.words for row in lists.orderBy(F.desc("docs"), "lang").take(rules.languages_per_pass)}
 
 
 def _profile(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:

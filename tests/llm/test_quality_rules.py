@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.llm.quality_rules import jensen_shannon_distance, judge_quality
+from starledger.llm.quality_rules import DivergenceRules, jensen_shannon_distance, judge_quality
 from starledger.llm.queries import quality_verdicts
 from starledger.llm.tables import read_table
 from tests.llm.corpus import RARE_WORDS, documents, numbered, odd_rows, prose, words_of
@@ -65,6 +65,14 @@ def test_each_histogram_rejects_its_junk_and_the_guards_spare_the_doubtful(spark
     assert rows_of(judged.where("row.source LIKE '%labelled'"), "nearest_lang") == [("de",), ("de",)]
 
 
+def test_languages_beyond_one_pass_are_judged_too(spark):
+    clean = [(no, prose(no, 150, lang), lang, "clean") for no, lang in enumerate(["en", "de", "en"] * 20)]
+    # The shouted texts are corrupted on purpose.
+    shouted = [(0, prose(99, 150, lang).upper(), lang, "shouted") for lang in ("en", "de")]
+    judged = judge_quality(documents(spark, clean + shouted), DivergenceRules(languages_per_pass=1))
+    assert Counter(rows_of(judged, "row.source", "kept")) == {("clean", True): 60, ("shouted", False): 2}
+
+
 def test_verdicts_agree_with_the_labels(spark, generated_dir):
     labelled = quality_verdicts(spark, generated_dir).join(read_table(spark, generated_dir, "labels"), "doc_id")
     kept = dict(labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
