@@ -1,12 +1,17 @@
 """Recognising personal data and credentials in a text, with built-in functions alone."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starledger.llm.columns import matches
 
+# For each script and gender, its given names with blanks between.
+NameLists = Mapping[tuple[str, str], str]
+
 # Common given names, by script and gender.
-GIVEN_NAMES = {
+GIVEN_NAMES: NameLists = {
     ("Latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Greta Hannah Isabel Jane "
     "Jennifer Jessica Julia Karen Laura Linda Lucia Maria Marie Mary Olivia Patricia Sarah Sofia Sophie Susan",
     ("Latin", "male"): "Andrew Antonio Bob Carlos Charles Daniel David Diego George Hans Jacques James Javier Jean "
@@ -43,18 +48,27 @@ _HEADS = {
 }
 _TAILS = {"email": r"\.\p{L}+", "surname": "(?<=...)(?:[oe]va?|sk[ia]|[ое]ва?|ина?|ский|ская|ος|ου|ης)"}
 
-_GIVEN = " ".join(GIVEN_NAMES.values()).split()
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}{0,40}+"
-_PERSON = (
-    rf"(?=\p{{Lu}}){_OPENS}(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(_GIVEN)})(?: \p{{Lu}}\.)?"
-    rf"(?:[ -]{_NAME_WORD}{_CLOSES}){{1,3}}"
-)
 
 
-def name_words(text: Column) -> Column:
+def listed_names(given_names: NameLists) -> list[str]:
+    """All names of the lists; an error unless each can stand in for exactly one other of its script and gender."""
+    names = " ".join(given_names.values()).split()
+    if not names or any(len(group.split()) < 2 for group in given_names.values()):
+        raise ValueError("each script and gender needs two given names or more")
+    if len({name.upper() for name in names}) < len(names):
+        raise ValueError("a given name may be listed only once")
+    if not all(len(name) > 1 and name.isalpha() and name.istitle() for name in names):
+        raise ValueError("a given name must be one word: a capital and lower-case letters")
+    return names
+
+
+def name_words(text: Column, given_names: NameLists) -> Column:
     """The words of the people that a text introduces, by a title or a known given name before capitalised words."""
-    return F.array_except(matches(F.array_join(matches(text, _PERSON), " "), _NAME_WORD), F.lit(TITLES))
+    opener = rf"(?:{'|'.join(TITLES)})\.?|{'|'.join(listed_names(given_names))}"
+    person = rf"(?=\p{{Lu}}){_OPENS}(?:{opener})(?: \p{{Lu}}\.)?(?:[ -]{_NAME_WORD}{_CLOSES}){{1,3}}"
+    return F.array_except(matches(F.array_join(matches(text, person), " "), _NAME_WORD), F.lit(TITLES))
 
 
 def mention_pattern(names: Column) -> Column:
@@ -64,8 +78,8 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.lit(f"{_OPENS}(?:"), choices, F.lit(f"){_CLOSES}"))
 
 
-def kind_of(mention: Column, names: Column) -> Column:
-    kind = F.when(F.upper(mention).isin([name.upper() for name in _GIVEN]), "given_name")
+def kind_of(mention: Column, names: Column, given_names: NameLists) -> Column:
+    kind = F.when(F.upper(mention).isin([name.upper() for name in listed_names(given_names)]), "given_name")
     for name, pattern in FORMATS.items():
         kind = kind.when(mention.rlike(rf"\A(?:{pattern})\z"), name)
     in_capitals = F.exists(names, lambda name: F.upper(name) == mention)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.columns import bind, matches, total
-from starledger.llm.entities import GIVEN_NAMES, kept_ends, kind_of, mention_pattern, name_words
+from starledger.llm.entities import GIVEN_NAMES, NameLists, kept_ends, kind_of, mention_pattern, name_words
 from starledger.operators.skew import join_per_key
 from starledger.sources.scratch import materialize
 
@@ -35,13 +35,15 @@ _ATTEMPTS_PER_LENGTH = 64
 _MAX_ATTEMPTS = 1024
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, given_names: NameLists = GIVEN_NAMES) -> DataFrame:
     """For each row of docs (doc_id, text): doc_id, the rewritten text, n_replaced and the sorted ``kinds`` found.
 
     The kinds are email, phone, ipv4, ipv6, card, iban, ssn, secret, given_name and surname. Surrogates
     keep length, separators, case, script and gender, a phone's country, a card's network and whether its
-    check digit holds. Only where a format has run out of free values do they grow longer. All other text,
-    and a null text, stays as it is. Repeated rows each get their result, and no rows give no rows.
+    check digit holds. They grow only where a format has run out of free values, or by a letter such as ß
+    that is two in capitals. All other text, and a null text, stays as it is. Repeated rows each get their
+    result, and no rows give no rows. People are found by a title or by one of the ``given_names``; pass
+    lists that suit the corpus's languages.
 
     Only texts with a mention are written aside and shuffled. The same key and corpus give the same
     surrogates. A digest of the key is part of the query plan, and the originals pass through the shared
@@ -50,16 +52,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     names = F.col("names")
     pattern = mention_pattern(names)
     # As a generator's output, the names are found once, however often the filters below use them.
-    named = docs.select("doc_id", "text", F.explode(F.array(name_words(F.col("text")))).alias("names"))
+    named = docs.select("doc_id", "text", F.explode(F.array(name_words(F.col("text"), given_names))).alias("names"))
     has_mention = F.coalesce(F.rlike("text", pattern), F.lit(False))
     affected = materialize(named.where(has_mention).withColumn("serial", F.monotonically_increasing_id()))
 
     def described(mention: Column, place: Column) -> Column:
-        return F.struct(place.alias("place"), mention.alias("mention"), kind_of(mention, names).alias("kind"))
+        kind = kind_of(mention, names, given_names)
+        return F.struct(place.alias("place"), mention.alias("mention"), kind.alias("kind"))
 
     found = affected.select("serial", F.inline(F.transform(matches("text", pattern), described)))
     mentions = materialize(_with_entity(found))
-    surrogates = assign_surrogates(mentions.select(*_ENTITY).distinct(), key)
+    surrogates = assign_surrogates(mentions.select(*_ENTITY).distinct(), key, given_names)
     edit = F.struct("place", "kind", _shown_like_mention().alias("shown")).alias("edit")
     by_text = join_per_key(mentions, surrogates, _ENTITY).select("serial", edit).groupBy("serial")
 
@@ -72,7 +75,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return rewritten.union(named.where(~has_mention).select("doc_id", "text", F.lit(0), F.array()))
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(entities: DataFrame, key: str, given_names: NameLists = GIVEN_NAMES) -> DataFrame:
     """Add to distinct entities (kind, head, body, tail) the ``surrogate`` that stands in for the body.
 
     Each proposes the first value of its keyed sequence that is neither real nor given away. If several
@@ -81,7 +84,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     secret = hashlib.sha256(key.encode()).hexdigest()
     entities = materialize(entities)
     given = F.col("kind") == "given_name"
-    settled = [entities.where(given).withColumn("surrogate", _traded_names(secret)[F.col("body")])]
+    settled = [entities.where(given).withColumn("surrogate", _traded_names(secret, given_names)[F.col("body")])]
     waiting = entities.where(~given)
     taken = waiting.select("kind", F.concat("head", "body", "tail").alias("value"))
 
@@ -111,7 +114,8 @@ def _with_entity(mentions: DataFrame) -> DataFrame:
     mention, kind = F.col("mention"), F.col("kind")
 
     def plain(name: str) -> Column:
-        return F.regexp_replace(F.lower(F.upper(name)), r"[^\p{L}\p{N}]+", "")
+        # Capitals unite spellings such as ß and SS. Spark would drop an upper() that stood directly inside lower().
+        return F.lower(F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]+", ""))
 
     inner_length = F.length(mention) - F.length("opening") - F.length("ending")
     cut = mentions.withColumns(dict(zip(("opening", "ending"), kept_ends(mention, kind))))
@@ -120,12 +124,12 @@ def _with_entity(mentions: DataFrame) -> DataFrame:
     return cut.withColumns({"head": plain("opening"), "body": body, "tail": plain("ending")})
 
 
-def _traded_names(secret: str) -> Column:
+def _traded_names(secret: str, given_names: NameLists) -> Column:
     """A map that sends each given name to the next of its script and gender, in a keyed order."""
     successors = {}
-    for names in GIVEN_NAMES.values():
+    for names in given_names.values():
         ring = sorted(names.split(), key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
-        successors |= {name.lower(): following.lower() for name, following in zip(ring, ring[1:] + ring[:1])}
+        successors |= {name.upper().lower(): following.lower() for name, following in zip(ring, ring[1:] + ring[:1])}
     return F.map_from_arrays(F.lit(list(successors)), F.lit(list(successors.values())))
 
 

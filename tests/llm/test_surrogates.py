@@ -3,9 +3,10 @@
 import ipaddress
 import re
 
+import pytest
 import regex
 
-from starledger.llm.entities import GIVEN_NAMES
+from starledger.llm.entities import GIVEN_NAMES, listed_names
 from starledger.llm.queries import personal_data_surrogates
 from starledger.llm.surrogates import replace_personal_data
 from tests.llm.corpus import documents, numbered, odd_rows
@@ -72,6 +73,20 @@ def test_names_keep_gender_script_and_who_is_who(spark):
     assert regex.fullmatch(r"(\w+) (?!Παππάκ)\p{Greek}+ης", greek)[1] in GIVEN_NAMES["Greek", "male"]
 
 
+def test_given_names_of_the_callers_own_are_found_and_traded(spark):
+    lists = {("Latin", "female"): "Aslı Zeynep", ("Latin", "male"): "Emre Çağan"}
+    docs = documents(spark, numbered(["Aslı Strauß met Emre Strauß. ASLI STRAUSS left."]))
+    ((text,),) = rows_of(replace_personal_data(docs, "key", lists), "text")
+    family, shouted = re.fullmatch(r"Zeynep (?!Strau)(\w+) met Çağan \1\. ZEYNEP (\w+) left\.", text).groups()
+    assert shouted == family.upper()
+
+
+@pytest.mark.parametrize("names", ["", "Kim", "Kim Kim", "Kim lee", "Kim Jo|Ann"])
+def test_names_that_cannot_trade_places_are_refused(names):
+    with pytest.raises(ValueError):
+        listed_names({("Latin", "female"): names})
+
+
 def test_one_entity_has_one_surrogate_in_all_formats_and_the_key_decides_it(spark):
     texts = ["(017) 555-0113", "017.555.0113", "+1 017 555 0113", "kim@example.org", "KIM@Example.org"]
     first = rewrite(spark, texts)
