@@ -7,6 +7,7 @@ from starledger.functions.dates import date_label
 from starledger.operators.skew import join_per_key
 from starledger.operators.snapshots import numbered_runs, run_histograms
 from starledger.schemas import STAR_COLUMNS
+from starledger.sources.spreadsheet import column_letters
 
 # The last column that spreadsheet programs have, XFD.
 MAX_COLUMNS = 16_384
@@ -14,6 +15,9 @@ MAX_COLUMNS = 16_384
 _ROW_LABELS = ("Stars", "1", "2", "3", "4", "5", "Total", "Average")
 _FRESH_WIDTH = 2
 _FORMULAS = ("=SUM(%1$s2:%1$s6)", "=ROUND(SUMPRODUCT(%1$s2:%1$s6,$B$2:$B$6)/SUM(%1$s2:%1$s6),3)")
+_RANGE = r"\$?[A-Z]{1,3}\$?[1-8]:\$?[A-Z]{1,3}\$?[1-8]"
+# The pattern of those two formulas, in old columns as in new ones.
+FORMULA = rf"=SUM\({_RANGE}\)|=ROUND\(SUMPRODUCT\({_RANGE}, ?{_RANGE}\)/SUM\({_RANGE}\), ?3\)"
 
 
 def continue_sheets(
@@ -63,15 +67,6 @@ def sheet_rows(sheets: DataFrame) -> DataFrame:
     return rows.withColumn("row_no", F.col("row_no") + 1)
 
 
-def column_letters(number: Column) -> Column:
-    """A spreadsheet's name for a column: 1 is A, 27 is AA and 703 is AAA."""
-
-    def letter(place: int, first_column: int) -> Column:
-        return F.when(number >= first_column, F.char(F.floor((number - first_column) / 26**place) % 26 + ord("A")))
-
-    return F.concat_ws("", letter(2, 703), letter(1, 27), letter(0, 1))
-
-
 def _cells_of_run(run: Column) -> list[Column]:
     counts = (run["counts"][index].cast("string") for index in range(len(STAR_COLUMNS)))
     formulas = (F.format_string(formula, column_letters(run["column_no"])) for formula in _FORMULAS)

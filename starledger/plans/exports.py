@@ -1,6 +1,7 @@
 """Jobs that write reports and derived copies. None of them changes the history or the reviews."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from starledger.analytics.captures import unusable_requests
 from starledger.analytics.history import repair_counts, unchanged_periods
 from starledger.operators.reviews import below_four_stars, in_request_order, stretch_of
 from starledger.operators.sheets import is_imported, rating_sheets, sheet_lines, widen
-from starledger.operators.workbook import continue_sheets, sheet_rows
+from starledger.operators.workbook import FORMULA, continue_sheets, sheet_rows
 from starledger.plans.workspace import Workspace
-from starledger.sources.delimited import delimited_line, in_written_order, read_delimited, write_delimited
+from starledger.sources.delimited import in_written_order, read_delimited, write_delimited
 from starledger.sources.scratch import materialize
+from starledger.sources.spreadsheet import write_workbooks
 
 # The headers of a review sheet, and the columns that they stand for.
 REVIEW_SHEET_HEADERS = {
@@ -44,26 +46,14 @@ def export_rating_report(workspace: Workspace, delimited: bool = True) -> DataFr
 
 
 def export_workbook(workspace: Workspace) -> DataFrame:
-    """Replace ``rating_workbook`` with the old sheets and a column for every stored run, as one CSV file per sheet.
+    """Replace ``rating_workbook`` with the old sheets and a column for every stored run, as .xlsx workbooks.
 
-    A file has no header, so each cell and formula stands at its own address. The files under ``index``
-    give the ``folder`` of every name and ``sheet_no``. Returns the sheets' rows.
+    Each cell and formula stands at its own address. The files under ``index`` give the workbook ``file``
+    and the ``tab`` of every name and ``sheet_no``. Returns the sheets' rows.
     """
     history = workspace.history.read().where(~is_imported())
     sheets = materialize(continue_sheets(workspace.inputs.sheets(), history, workspace.products()))
-    # Names can differ in case alone or be too long for a path, so folders are named by a digest.
-    digest = F.sha2("merchandise", 256)
-    sheet = F.concat_ws("-", digest.substr(3, 30), "sheet_no")
-    filed = sheets.withColumns({"shelf": digest.substr(1, 2), "sheet": sheet})
-    text = F.array_join(F.transform("rows", delimited_line), "\r\n")
-    folder = F.format_string("sheets/shelf=%s/sheet=%s", "shelf", "sheet").alias("folder")
-
-    def write(path: str) -> None:
-        filed.select("shelf", "sheet", text).write.partitionBy("shelf", "sheet").text(f"{path}/sheets", lineSep="\r\n")
-        index = filed.select("merchandise", "sheet_no", folder)
-        write_delimited(index.orderBy("merchandise", "sheet_no"), f"{path}/index")
-
-    workspace.publish_files("rating_workbook", write)
+    workspace.publish_files("rating_workbook", partial(write_workbooks, sheets, ["merchandise", "sheet_no"], FORMULA))
     return sheet_rows(sheets)
 
 

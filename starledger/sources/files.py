@@ -1,5 +1,7 @@
 """The few file-system calls that jobs need, on any storage that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,9 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._commons = spark._jvm.org.apache.commons
-        self._location = self._hadoop.fs.Path(self.path)
+        self._jvm = spark._jvm
+        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._as_path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -24,14 +26,32 @@ class Folder:
         if not self.exists():
             return []
         # A stream's table has thousands of entries, so they come over from the JVM as one text.
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
-        one_by_one = self._commons.collections4.iterators.ArrayIterator(paths)
-        listing = self._commons.lang3.StringUtils.join(one_by_one, "\n")
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
+        one_by_one = getattr(self._jvm, "org.apache.commons.collections4.iterators.ArrayIterator")(paths)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(one_by_one, "\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file; fails if it exists."""
-        self._system.create(self._hadoop.fs.Path(self._location, name), False).close()
+        self.write_text(name, "")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file; fails if it exists."""
+        with closing(self._system.create(self._as_path(self._location, name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._as_path(self._location, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry that this process has made a name that is still free."""
+        if not self._system.rename(self._as_path(self._location, name), self._as_path(self._location, new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def remove(self) -> None:
         """Remove the folder with all in it. Only for folders that this process has made."""
