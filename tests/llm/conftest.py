@@ -1,20 +1,26 @@
 import pytest
 
 from starledger.llm.tables import read_table
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, with_clashing_columns
 
-_SCHEMAS = {"benchmark": "item_id long, text string", "labels": "doc_id long, quality int"}
+_SCHEMAS = {
+    "benchmark": "item_id long, text string",
+    "labels": "doc_id long, quality int",
+    "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>",
+}
 
 
 @pytest.fixture
 def corpus_dir(spark, tmp_path_factory):
-    """Write documents, and any benchmark items and labels, to a new data folder."""
+    """Write documents, and any of the other tables, to a new data folder."""
 
     def write(rows: list[tuple], **tables: list[tuple]) -> str:
         folder = tmp_path_factory.mktemp("corpus")
         documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
         for name, content in tables.items():
-            spark.createDataFrame(content, _SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+            table = with_clashing_columns(spark.createDataFrame(content, _SCHEMAS[name]).coalesce(2))
+            table.write.parquet(f"{folder}/{name}.parquet")
         return str(folder)
 
     return write

@@ -16,7 +16,8 @@ RARE_WORDS = [
     "".join(parts) for parts in product(["ka", "lor", "mi", "nu", "pes", "ri", "sol", "te", "vu", "zé"], repeat=3)
 ]
 # Names that the operators use for working columns and results.
-CLASHING_NAMES = "row doc_key kept size words count node group line position weight rank target copies serial".split()
+CLASHING_NAMES = """row doc_key kept size words count node group line position weight rank target copies serial
+    place key word blocks whitened deviation""".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -53,9 +54,14 @@ def numbered(texts: list[str | None]) -> list[tuple]:
     return [(no, text, "en", f"site{no}") for no, text in enumerate(texts)]
 
 
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    """Add extra columns that the operators must not mistake for their own."""
+    return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
+
+
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """The rows in three partitions, with extra columns that the operators must not mistake for their own."""
-    return spark.createDataFrame(rows, DOCUMENTS).coalesce(3).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
+    """The rows in three partitions, with clashing columns."""
+    return with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS).coalesce(3))
 
 
 def words_of(text: str | None, lower: bool = True) -> list[str]:
