@@ -1,5 +1,6 @@
 """Running array code over texts inside Spark tasks, a few megabytes at a time."""
 
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -11,8 +12,8 @@ from pyspark.sql.types import StructType
 
 Columns = Sequence[np.ndarray | pa.Array]
 
-_SLICE_BYTES = 1 << 20
 _BYTES_PER_ROW = 64
+_PACKING = "<qq"
 
 
 def map_batches(
@@ -40,11 +41,11 @@ def map_texts(frame: DataFrame, function: Callable[[pa.Array], Columns], added:
     return map_batches(frame, run, StructType(carried + StructType.fromDDL(added).fields))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices that hold about a megabyte of one column. A longer value stays whole."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into slices with about ``size`` bytes of one column. A longer value stays whole."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _BYTES_PER_ROW
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -100,3 +101,25 @@ def from_binary(strings: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]
     offsets = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
     values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return (offsets - offsets[0]) // values.itemsize, values
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Many small integers as one compact value. Bytes of equal weight are compressed together."""
+    digits = np.ascontiguousarray(numbers, np.int64).view(np.uint64)
+    width = (int(digits.max(initial=1)).bit_length() + 7) // 8
+    planes = digits.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return struct.pack(_PACKING, width, len(numbers)) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    width, count = struct.unpack_from(_PACKING, packed)
+    planes = pa.decompress(packed[struct.calcsize(_PACKING) :], width * count, "zstd", asbytes=True)
+    digits = np.zeros((count, 8), np.uint8)
+    for weight, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, count)):
+        digits[:, weight] = plane
+    return digits.view(np.int64).ravel()
+
+
+def block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    """One row after another, for tables in which a row is a whole block of packed numbers."""
+    return (dict(zip(batch.column_names, row)) for batch in batches for row in zip(*batch.columns))
