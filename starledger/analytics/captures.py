@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import on_dates
 from starledger.functions.parsing import is_blocked, parse_count
-from starledger.functions.urls import host, request_query, request_stem
+from starledger.functions.urls import host
 from starledger.layout import COUNT_FIELDS, DEFAULT_LAYOUT, SiteLayout
 from starledger.operators.extraction import extract_fields, read_count, unreadable_dates
-from starledger.operators.pages import PAGE_KEY, RECENCY, answering, capture_sizes, of_page
+from starledger.operators.pages import PAGE_KEY, RECENCY, answering, capture_sizes, of_page, with_demand
 from starledger.operators.requests import Mode, requests_of, with_requests
 from starledger.operators.skew import join_per_key
 from starledger.schemas import MAX_PAGE_DEPTH
@@ -117,12 +117,7 @@ def orphan_urls(products: DataFrame, captures: DataFrame, layout: SiteLayout = D
             F.max("snapshot_date").alias("last_date"),
         )
     )
-    requests = requests_of(Mode.RATINGS) + requests_of(Mode.COMBINED, MAX_PAGE_DEPTH)
-    url = F.col("url")
-    is_request = request_query(url).isin([layout.query(request) for request in requests])
-    # Urls that are no request join by their own text, which spreads them instead of piling them on null.
-    is_wanted = (F.when(is_request, request_stem(url)).otherwise(url) == F.col("stem")) & is_request
-    return stored.join(products.select("stem").distinct(), is_wanted, "left_anti")
+    return with_demand(stored, products, layout).where(~F.col("wanted")).drop("wanted")
 
 
 def selector_failures(captures: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:

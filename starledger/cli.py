@@ -10,12 +10,25 @@ from pyspark.sql import DataFrame
 
 from starledger.layout import DEFAULT_LAYOUT, URL_MARKER
 from starledger.operators.requests import Mode
-from starledger.plans import archive, backups, dispatch, exports, intake, migration, page_archive, recovery, runs
+from starledger.plans import (
+    archive,
+    backups,
+    dispatch,
+    exports,
+    intake,
+    migration,
+    page_archive,
+    recovery,
+    retention,
+    runs,
+    targeting,
+)
 from starledger.plans.workspace import Workspace
 from starledger.queries.registry import all_queries
 from starledger.schemas import INPUT_SCHEMAS, MAX_PAGE_DEPTH, STARS
 from starledger.session import build_session
 from starledger.sources.inputs import InputTables
+from starledger.sources.versioned import VersionedTable
 from starledger.streaming.health import BlockEpisodes, CaptureHealth
 from starledger.streaming.pages import NewReviews, ReviewRefresh, StarCounts
 from starledger.streaming.ratings import CurrentRatings, RatingDrops
@@ -58,38 +71,55 @@ def _stream(workspace: Workspace, stream: str, interval: str | None, files_per_b
     return job.result()
 
 
+def _table(workspace: Workspace, name: str) -> VersionedTable:
+    return intake.page_store(workspace) if name == "pages" else getattr(workspace, name)
+
+
 def _versions(workspace: Workspace, table: str) -> None:
-    """List the writes to the history or the reviews."""
-    for commit in getattr(workspace, table).commits():
+    """List the writes to a table."""
+    for commit in _table(workspace, table).commits():
         print(*commit, sep="\t")
 
 
 def _restore(workspace: Workspace, table: str, version: int) -> None:
-    """Put the history or the reviews back to an earlier version; 0 is the input table."""
-    getattr(workspace, table).restore(version)
+    """Put a table back to an earlier version; 0 is the input table."""
+    _table(workspace, table).restore(version)
+
+
+def _superseded(workspace: Workspace) -> None:
+    """List what is older than the backup in every output: table, version, bytes and folder. Nothing is changed."""
+    for entry in backups.superseded_versions(workspace):
+        print(*entry, sep="\t")
 
 
 def _expire(workspace: Workspace) -> None:
-    """Give up the versions that neither content nor backup needs, and print the folders that can be deleted."""
+    """Give up the superseded versions of every output, and print the folders that can be deleted."""
     for folder in backups.expire_versions(workspace):
         print(folder)
 
 
-def _compact(workspace: Workspace, table: str) -> None:
-    """Rewrite the history or the reviews as one folder of plain Parquet, and print its path."""
-    getattr(workspace, table).compact()
-    print(*getattr(workspace, table).folders())
+def _compact(workspace: Workspace, table: str, whole: bool) -> None:
+    """Merge the partitions that several writes have filled, and print the folders of the table's content."""
+    chosen = _table(workspace, table)
+    if whole:
+        chosen.compact()
+    else:
+        chosen.compact_partitions()
+    print(*chosen.folders(), sep="\n")
 
 
 _OPTIONS = {
     "mode": ("--mode", {"type": _mode, "required": True, "help": "0 or ratings, 1 or reviews, 2 or combined"}),
     "snapshot_date": ("--date", {"type": date.fromisoformat, "required": True, "help": "the run date, YYYY-MM-DD"}),
     "page_depth": ("--depth", {"type": int, "default": MAX_PAGE_DEPTH, "help": "review pages per star, 1 to 5"}),
-    "dates": ("--date", {"type": date.fromisoformat, "action": "append", "help": "a date to merge (default: all)"}),
+    "dates": ("--date", {"type": date.fromisoformat, "action": "append", "help": "a date to load (default: all)"}),
+    "previous_refresh": ("--since", {"type": date.fromisoformat, "required": True, "help": "the last refresh's date"}),
+    "keep_dates": ("--keep-dates", {"type": int, "default": 2, "help": "how many dates keep all their pages"}),
+    "whole": ("--whole", {"action": "store_true", "help": "rewrite everything as one self-contained version"}),
     "stream": ("--job", {"choices": list(_STREAMS), "required": True}),
     "interval": ("--interval", {"help": "keep running, e.g. '1 minute' (default: stop once caught up)"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "the most files that a micro-batch reads"}),
-    "table": ("--table", {"choices": ["history", "reviews"], "required": True}),
+    "table": ("--table", {"choices": ["history", "reviews", "pages"], "required": True}),
     "version": ("--version", {"type": int, "required": True}),
 }
 
@@ -97,6 +127,7 @@ _OPTIONS = {
 _JOBS: dict[str, tuple[Callable[..., DataFrame | None], list[str]]] = {
     "run": (runs.run, ["mode", "snapshot_date", "page_depth"]),
     "run-strict": (_run_all_or_nothing, ["mode", "snapshot_date", "page_depth"]),
+    "refresh-due": (targeting.refresh_due_products, ["snapshot_date", "previous_refresh", "page_depth"]),
     "dispatch": (dispatch.dispatch, []),
     "resume": (recovery.resume_ratings, []),
     "backfill": (recovery.backfill_ratings, []),
@@ -105,6 +136,7 @@ _JOBS: dict[str, tuple[Callable[..., DataFrame | None], list[str]]] = {
     "list-requests": (intake.list_requests, ["page_depth"]),
     "list-refetches": (exports.list_refetches, ["snapshot_date"]),
     "ingest": (intake.ingest_captures, []),
+    "retain": (retention.retain_pages, ["keep_dates", "dates"]),
     "compact-pages": (page_archive.compact_pages, []),
     "import-workbook": (migration.adopt_workbook, []),
     "migrate": (migration.migrate, ["snapshot_date"]),
@@ -119,8 +151,9 @@ _JOBS: dict[str, tuple[Callable[..., DataFrame | None], list[str]]] = {
     "versions": (_versions, ["table"]),
     "restore": (_restore, ["table", "version"]),
     "rollback": (backups.restore_backups, []),
+    "superseded": (_superseded, []),
     "expire": (_expire, []),
-    "compact": (_compact, ["table"]),
+    "compact": (_compact, ["table", "whole"]),
 }
 
 
@@ -146,7 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, options) in _JOBS.items():
         command = add_command(name, job.__doc__.splitlines()[0].replace("``", ""))
         command.add_argument("--output", required=True, help="the folder that holds the tracker's written tables")
-        command.add_argument("--kept-pages", action="store_true", help="read pages from the output of compact-pages")
+        pages = command.add_mutually_exclusive_group()
+        pages.add_argument("--stored-pages", action="store_true", help="read pages from the store of ingest and retain")
+        pages.add_argument("--kept-pages", action="store_true", help="read pages from the output of compact-pages")
         command.add_argument(
             "--base-query", default=DEFAULT_LAYOUT.base_query, help=f"what follows {URL_MARKER} in a url"
         )
@@ -177,6 +212,8 @@ def _carry_out(arguments: argparse.Namespace) -> DataFrame | None:
     job, options = _JOBS[arguments.command]
     base_query = arguments.base_query.removeprefix(URL_MARKER)
     layout = replace(DEFAULT_LAYOUT, base_query=base_query, star_slugs=arguments.star_slugs)
+    if arguments.stored_pages:
+        inputs = inputs.with_tables(captures=intake.page_store(Workspace(inputs, arguments.output)).read_unmerged())
     if arguments.kept_pages:
         inputs = inputs.with_tables(captures=page_archive.compacted_captures(Workspace(inputs, arguments.output)))
     workspace = Workspace(inputs, arguments.output, layout)

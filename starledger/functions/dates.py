@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,11 @@ def on_dates(days: Iterable[date]) -> Column:
     return F.col("snapshot_date").isin([date_literal(day) for day in sorted(set(days))])
 
 
+def dates_in(rows: DataFrame) -> list[date]:
+    """The distinct values of ``snapshot_date``, oldest first. The calendar bounds this list."""
+    return sorted(day for (day,) in rows.select("snapshot_date").distinct().collect())
+
+
 def date_label(day: Column) -> Column:
     """A date as reports print it: year/month/day without leading zeros."""
     return F.date_format(day, "yyyy/M/d")

@@ -17,6 +17,11 @@ def parse_count(text: Column) -> Column:
     return F.replace(F.regexp_extract(text, _COUNT, 1), F.lit(",")).try_cast("bigint")
 
 
+def parse_review_count(text: Column) -> Column:
+    """The 1204 in ``2,050 total ratings, 1,204 with reviews``: the number before those two closing tokens."""
+    return parse_count(F.regexp_extract(collapse_space(text), r"(?<![^ ])([^ ]++) with reviews\z", 1))
+
+
 def parse_review_date(text: Column) -> Column:
     """The date that ends ``Reviewed in Gabon on March 3, 2022``. Day-first dates are not read."""
     return F.try_to_date(collapse_space(F.regexp_extract(text, _REVIEW_DATE, 1)), "MMMM d, yyyy")
@@ -30,3 +35,8 @@ def parse_header_date(header: Column) -> Column:
 def is_blocked(html: Column) -> Column:
     """Whether the shop served its robot check instead of the page. A failed fetch is not blocked."""
     return html.isNotNull() & html.contains(BLOCKED_MARKER)
+
+
+def is_usable(html: Column) -> Column:
+    """Whether a fetch brought a page that is neither empty nor the robot check."""
+    return html.isNotNull() & (html != "") & ~is_blocked(html)

@@ -88,22 +88,24 @@ def read_count(captured: Column, text: Column, absent_is_zero: Column) -> list[C
     return [F.when(defaulted, 0).otherwise(number).alias("rating_count"), status.alias("status")]
 
 
+def review_content(block: Column) -> list[Column]:
+    """The ``review_date``, ``customer``, ``comment`` and ``overall`` of a review block."""
+    return [
+        parse_review_date(block["date_text"]).alias("review_date"),
+        or_placeholder(block["customer"]).alias("customer"),
+        or_placeholder(block["comment"]).alias("comment"),
+        or_placeholder(block["title_a"], block["title_span"]).alias("overall"),
+    ]
+
+
 def explode_reviews(pages: DataFrame) -> DataFrame:
     """One review row for each of a page's ``blocks``; the page's other columns are repeated.
 
     The ``rating`` is the ``star`` that the page was requested for, never one read from the markup.
     """
     carried = [name for name in pages.columns if name not in ("blocks", "star")]
-    block = F.col("block")
-    rows = pages.select(*carried, "star", F.posexplode("blocks").alias("position", "block")).select(
-        *carried,
-        F.col("star").alias("rating"),
-        "position",
-        parse_review_date(block["date_text"]).alias("review_date"),
-        or_placeholder(block["customer"]).alias("customer"),
-        or_placeholder(block["comment"]).alias("comment"),
-        or_placeholder(block["title_a"], block["title_span"]).alias("overall"),
-    )
+    blocks = pages.select(*carried, "star", F.posexplode("blocks").alias("position", "block"))
+    rows = blocks.select(*carried, F.col("star").alias("rating"), "position", *review_content(F.col("block")))
     return rows.withColumn("status", F.when(F.col("review_date").isNull(), BAD_DATE).otherwise(OK))
 
 

@@ -1,7 +1,8 @@
 """From raw captures to the pages that answer each product's requests.
 
 Retries leave several captures per url and date. The one that counts, the *page*, is the capture
-with html and the greatest ``(fetched_at, capture_id)``, even if it is empty or blocked.
+with html and the greatest ``(fetched_at, capture_id)``, even if it is empty or blocked. Pages are chosen
+on narrow columns and fetched by their place in the files, so their html is never shuffled.
 """
 
 from collections.abc import Collection, Sequence
@@ -9,12 +10,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions.parsing import is_usable
 from starledger.functions.urls import request_query, request_stem
 from starledger.layout import DEFAULT_LAYOUT, Request, SiteLayout
 from starledger.operators.extraction import PAGE_FIELDS, explode_reviews, extract_fields, read_count
 from starledger.operators.requests import Mode, request_array, requests_of
-from starledger.operators.skew import broadcast_if_small
 from starledger.schemas import MAX_PAGE_DEPTH
+from starledger.sources.places import place_in, placed, rows_at
 
 PAGE_KEY = ["url", "snapshot_date"]
 RECENCY = ["fetched_at", "capture_id"]
@@ -25,6 +27,34 @@ def of_page(value: Column, eligible: Column) -> Column:
     return F.max_by(value, F.when(eligible, F.struct(*RECENCY)))
 
 
+def is_request(url: Column, requests: Sequence[Request], layout: SiteLayout = DEFAULT_LAYOUT) -> Column:
+    """Whether a url ends as one of the requests; null if it has no marker."""
+    return request_query(url).isin([layout.query(request) for request in requests])
+
+
+def with_demand(urls: DataFrame, products: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Add ``wanted``: whether some product would request the row's ``url`` in any mode."""
+    url = F.col("url")
+    regular = is_request(url, requests_of(Mode.RATINGS) + requests_of(Mode.COMBINED, MAX_PAGE_DEPTH), layout)
+    # Urls that are no request join by their own text, which spreads them instead of piling them on null.
+    of_product = (F.when(regular, request_stem(url)).otherwise(url) == F.col("stem")) & regular
+    matched = urls.join(products.select("stem").distinct(), of_product, "left")
+    return matched.select(*urls.columns, F.col("stem").isNotNull().alias("wanted"))
+
+
+def with_page_facts(captures: DataFrame) -> DataFrame:
+    """Add ``html_bytes`` and ``usable``, which let later jobs judge a stored page without reading it."""
+    html = F.col("html")
+    return captures.withColumns({"html_bytes": F.octet_length(html).cast("bigint"), "usable": is_usable(html)})
+
+
+def winning_captures(captures: DataFrame, keys: Sequence[str] = PAGE_KEY, only: DataFrame | None = None) -> DataFrame:
+    """The page of each key, once, with all its columns; given a table of some of the keys, ``only`` of those."""
+    candidates = placed(captures.where(F.col("html").isNotNull()))
+    winners = candidates.groupBy(*keys).agg(F.max(F.struct(*RECENCY, place_in(candidates)))["place"].alias("place"))
+    return rows_at(candidates, winners if only is None else winners.join(only.distinct(), only.columns, "left_semi"))
+
+
 def answering(captures: DataFrame, requests: Sequence[Request], layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The captures with html whose url ends as one of the requests.
 
@@ -43,40 +73,37 @@ def answering(captures: DataFrame, requests: Sequence[Request], layout: SiteLayo
 def requested_days(captures: DataFrame, requests: Sequence[Request], layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each ``stem`` and ``snapshot_date`` for which one of the requests was tried. No html is read."""
     url = F.col("url")
-    tried = captures.where(request_query(url).isin([layout.query(request) for request in requests]))
+    tried = captures.where(is_request(url, requests, layout))
     return tried.select(request_stem(url).alias("stem"), "snapshot_date").distinct()
 
 
+def requested_pages(
+    captures: DataFrame, requests: Sequence[Request], layout: SiteLayout = DEFAULT_LAYOUT, only: DataFrame | None = None
+) -> DataFrame:
+    """The ``answering`` captures that are pages; given a table of stems, or of stems and dates, ``only`` theirs."""
+    return winning_captures(answering(captures, requests, layout), ["stem", "snapshot_date", "request_no"], only)
+
+
 def listings(
     captures: DataFrame,
     requests: Sequence[Request],
     wanted: Collection[str] = PAGE_FIELDS,
     layout: SiteLayout = DEFAULT_LAYOUT,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per ``stem`` and ``snapshot_date``, with the ``pages`` that exist for the requests.
+    """One row per ``stem`` and ``snapshot_date``, with its ``requested_pages`` as ``pages``, in no fixed order.
 
-    Each page is a struct of ``star``, ``page``, ``capture_id`` and the extracted fields. A single
-    aggregation with one slot per request picks all winners: a url that was fetched a million times
-    leaves each task as one row, and the same plan runs on a stream.
+    Each page is a struct of ``star``, ``page``, ``capture_id`` and the extracted fields. Losing retries
+    and the pages of other stems are not parsed, and a row holds one page per request at most.
     """
-    fields = extract_fields(answering(captures, requests, layout), wanted, layout)
-    candidates = fields.withColumns(
-        {"content": F.struct("star", "page", "capture_id", *PAGE_FIELDS), "recency": F.struct(*RECENCY)}
-    )
-    content, recency, request_no = F.col("content"), F.col("recency"), F.col("request_no")
-    slots = [F.max_by(content, F.when(request_no == number, recency)) for number in range(1, len(requests) + 1)]
-    return candidates.groupBy("stem", "snapshot_date").agg(F.array_compact(F.array(*slots)).alias("pages"))
-
-
-def counted_captures(captures: DataFrame) -> DataFrame:
-    """The distinct captures, with ``html_bytes`` in place of the html, and the ``copies`` delivered of each."""
-    sized = captures.withColumn("html_bytes", F.octet_length("html").cast("bigint")).drop("html")
-    return sized.groupBy(*sized.columns).agg(F.count("*").alias("copies"))
+    fields = extract_fields(requested_pages(captures, requests, layout, only), wanted, layout)
+    page = F.struct("star", "page", "capture_id", *PAGE_FIELDS)
+    return fields.groupBy("stem", "snapshot_date").agg(F.collect_list(page).alias("pages"))
 
 
 def capture_sizes(captures: DataFrame) -> DataFrame:
     """The distinct captures, with ``html_bytes`` in place of the html."""
-    return counted_captures(captures).drop("copies")
+    return with_page_facts(captures).drop("html", "usable").distinct()
 
 
 def page_index(sizes: DataFrame) -> DataFrame:
@@ -86,17 +113,6 @@ def page_index(sizes: DataFrame) -> DataFrame:
     return index.select(*PAGE_KEY, "attempts", "kept.*")
 
 
-def pick_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row for each ``capture_id`` of a written table that tells its ``copies``, with the columns of both.
-
-    While the chosen ids can be broadcast, only the html of captures that were delivered twice is shuffled.
-    """
-    is_single = F.col("copies") == 1
-    single = captures.join(broadcast_if_small(chosen.where(is_single)), "capture_id")
-    repeated = captures.join(broadcast_if_small(chosen.where(~is_single)), "capture_id")
-    return single.union(repeated.dropDuplicates(["capture_id"])).drop("copies")
-
-
 def captured_fields(
     captures: DataFrame, wanted: Collection[str] = PAGE_FIELDS, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:

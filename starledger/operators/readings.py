@@ -1,6 +1,6 @@
 """What the captured pages say about every product in a run.
 
-``take_readings`` holds the only pass over the pages and the only join. History rows, review rows
+``take_readings`` holds the only parse of the pages and the only join. History rows, review rows
 and error lists are then derived row by row from its result.
 """
 
@@ -55,13 +55,14 @@ def take_readings(
     """One row per product and run: the run's parameters and the product's ``pages`` of that date.
 
     Pages are matched by stem instead of by url, which spares expanding the catalog into its request
-    grid. However many runs and aliases need a page, it is parsed once.
+    grid. However many runs and aliases need a page, it is parsed once, and no other stem's page is.
     """
     requests = list(dict.fromkeys(r for run in runs for r in requests_read_by(run.mode, run.page_depth)))
     wanted = set().union(*(_FIELDS_OF_MODE[run.mode] for run in runs))
     dated = captures.where(on_dates(run.snapshot_date for run in runs))
     due = products.select("merchandise", "stem", F.inline(F.array(*(run.as_struct() for run in runs))))
-    found = join_salted(due, listings(dated, requests, wanted, layout), ["stem", "snapshot_date"], "left")
+    listed = listings(dated, requests, wanted, layout, only=products.select("stem"))
+    found = join_salted(due, listed, ["stem", "snapshot_date"], "left")
     own_pages = F.filter("pages", lambda page: page["page"].isNull() == (F.col("run_mode") == int(Mode.RATINGS)))
     return found.withColumn("pages", F.coalesce(own_pages, F.array()))
 

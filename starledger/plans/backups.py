@@ -1,5 +1,7 @@
 """Undoing the last run, and giving up the states before it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,16 @@ from starledger.functions import ratings
 from starledger.operators.snapshots import latest_of, star_counts
 from starledger.plans.workspace import Workspace
 from starledger.schemas import REVIEW_PLACE, SNAPSHOT_KEY
+from starledger.sources.files import Folder
+
+
+class Superseded(NamedTuple):
+    """A version of an output, or one partition of it, that only states older than the backup need."""
+
+    table: str
+    version: int
+    size_bytes: int
+    folder: str
 
 
 def restore_backups(workspace: Workspace) -> None:
@@ -18,12 +30,21 @@ def restore_backups(workspace: Workspace) -> None:
         table.restore(table.backup_version())
 
 
+def superseded_versions(workspace: Workspace) -> list[Superseded]:
+    """The folders that neither content nor backup needs, of all outputs: tables, page stores, exports and streams."""
+    return [
+        Superseded(name, part.version, Folder(workspace.spark, log.path_of(part)).size(), log.path_of(part))
+        for name, log in workspace.outputs().items()
+        for part in log.superseded()
+    ]
+
+
 def expire_versions(workspace: Workspace) -> list[str]:
-    """Give up the versions of the history and the reviews that neither their content nor their backups need.
+    """Give up the ``superseded_versions``.
 
     Returns the expired folders that earlier processes wrote, which are left for their owner to remove.
     """
-    return [*workspace.history.expire(), *workspace.reviews.expire()]
+    return [folder for log in workspace.outputs().values() for folder in log.expire()]
 
 
 def table_summary(history: DataFrame, reviews: DataFrame) -> DataFrame:

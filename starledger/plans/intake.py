@@ -4,16 +4,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starledger.functions.dates import on_dates
+from starledger.functions.dates import dates_in
 from starledger.operators.catalog import ACCEPTED, catalog_verdicts, reconcile, star_frames
-from starledger.operators.pages import PAGE_KEY, RECENCY, counted_captures, of_page, page_index, pick_captures
+from starledger.operators.pages import PAGE_KEY, RECENCY, of_page, page_index, winning_captures, with_page_facts
 from starledger.operators.requests import Mode, request_grid
 from starledger.operators.sheets import import_sheets, merge_with_history
 from starledger.plans.workspace import Workspace
 from starledger.schemas import CAPTURES, RATING_HISTORY
+from starledger.sources.places import place_in, placed, rows_at
 from starledger.sources.scratch import materialize
-from starledger.sources.versioned import UpsertTable, VersionedTable, keep_greatest
+from starledger.sources.versioned import UpsertTable, VersionedTable
 
 
 def quarantine_catalog(workspace: Workspace, catalog: DataFrame) -> DataFrame:
@@ -44,10 +46,9 @@ def list_requests(workspace: Workspace, page_depth: int) -> DataFrame:
 
 
 def page_store(workspace: Workspace) -> UpsertTable:
-    """One page per url and date, in folders by date. Its path can stand in for the captures of a run."""
-    return UpsertTable(
-        workspace.spark, workspace.path("pages"), CAPTURES, keep_greatest(PAGE_KEY, RECENCY), ["snapshot_date"]
-    )
+    """One page per url and date, in folders by date. Its unmerged rows can stand in for the captures of a run."""
+    schema = StructType(list(CAPTURES)).add("html_bytes", "long").add("usable", "boolean")
+    return UpsertTable(workspace.spark, workspace.path("pages"), schema, winning_captures, "snapshot_date")
 
 
 def ingest_captures(workspace: Workspace) -> DataFrame:
@@ -55,30 +56,30 @@ def ingest_captures(workspace: Workspace) -> DataFrame:
 
     ``capture_log`` lists every fetch and ``capture_quarantine`` those without html. Each of the
     three writes adds only what its own table lacks, so a repeated or interrupted load doubles nothing.
-    The new pages are chosen on narrow columns, and only their html is read again.
+    Only the folders of the arriving dates are read or compacted, and no html is shuffled.
     """
-    captures = workspace.inputs.captures()
-    fetches = materialize(counted_captures(captures))
-    # The calendar bounds this list, and it keeps the lookups to the folders of the arriving dates.
-    arriving = on_dates(day for (day,) in fetches.select("snapshot_date").distinct().collect())
+    captures = placed(with_page_facts(workspace.inputs.captures()))
+    by_fetch = captures.groupBy("capture_id", *PAGE_KEY, "fetched_at", "html_bytes")
+    fetches = materialize(by_fetch.agg(F.min(place_in(captures)).alias("place")))
+    arriving = dates_in(fetches)
 
-    def add_unseen(name: str, rows: DataFrame) -> DataFrame:
-        table = VersionedTable(workspace.spark, workspace.path(name), rows.schema, partition_by=["snapshot_date"])
-        table.append(rows.join(table.read().where(arriving), "capture_id", "left_anti"))
-        return table.read()
+    def add_unseen(name: str, rows: DataFrame) -> VersionedTable:
+        table = VersionedTable(workspace.spark, workspace.path(name), rows.schema, partition_by="snapshot_date")
+        table.append(rows.join(table.read_partitions(arriving), "capture_id", "left_anti"))
+        return table
 
-    log = add_unseen("capture_log", fetches.drop("copies"))
-    add_unseen("capture_quarantine", log.where(arriving & F.col("html_bytes").isNull()).drop("html_bytes"))
+    log = add_unseen("capture_log", fetches.drop("place"))
+    add_unseen("capture_quarantine", fetches.where(F.col("html_bytes").isNull()).drop("place", "html_bytes"))
 
     store = page_store(workspace)
-    stored = store.read_unmerged().where(arriving).groupBy(*PAGE_KEY).agg(F.max(F.struct(*RECENCY)).alias("stored"))
-    best = of_page(F.struct(*RECENCY, "copies"), F.col("html_bytes").isNotNull()).alias("best")
+    stored = store.read_unmerged(arriving).groupBy(*PAGE_KEY).agg(F.max(F.struct(*RECENCY)).alias("stored"))
+    best = of_page(F.struct(*RECENCY, "place"), F.col("html_bytes").isNotNull()).alias("best")
     challengers = fetches.groupBy(*PAGE_KEY).agg(best).dropna(subset="best").join(stored, PAGE_KEY, "left")
-    wins = F.col("stored").isNull() | (F.col("best").dropFields("copies") > F.col("stored"))
-    winners = materialize(challengers.where(wins).select("best.capture_id", "best.copies"))
+    wins = F.col("stored").isNull() | (F.col("best").dropFields("place") > F.col("stored"))
+    winners = materialize(challengers.where(wins).select("best.place"))
     if not winners.isEmpty():
-        store.upsert(pick_captures(captures, winners))
-    return page_index(log)
+        store.upsert(rows_at(captures, winners))
+    return page_index(log.read())
 
 
 def import_workbook(workspace: Workspace) -> DataFrame:

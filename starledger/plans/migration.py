@@ -9,7 +9,7 @@ from starledger.operators.sheets import as_imported_runs, is_imported
 from starledger.operators.snapshots import numbered_runs, run_histograms, with_averages
 from starledger.plans.exports import export_rating_report
 from starledger.plans.intake import import_workbook
-from starledger.plans.runs import next_run_seq, run_ratings
+from starledger.plans.runs import run_ratings
 from starledger.plans.workspace import Workspace
 from starledger.schemas import HISTORY_KEY, STAR_COLUMNS
 
@@ -31,7 +31,7 @@ def migrate(workspace: Workspace, snapshot_date: date) -> DataFrame:
     Returns every snapshot, numbered per name, with its ``source``: sheet, history or run.
     """
     adopt_workbook(workspace)
-    new_run = next_run_seq(workspace.history)
+    new_run = workspace.history.next_run_seq()
     run_ratings(workspace, snapshot_date)
     export_rating_report(workspace)
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starledger.functions.text import fingerprint
 from starledger.layout import DEFAULT_LAYOUT, SiteLayout
 from starledger.operators.extraction import PAGE_FIELDS, extract_fields
-from starledger.operators.pages import PAGE_KEY, RECENCY, pick_captures
+from starledger.operators.pages import PAGE_KEY, winning_captures, with_page_facts
 from starledger.plans.workspace import Workspace
+from starledger.sources.places import joined_by_place, place_in, placed
 from starledger.sources.scratch import materialize
 from starledger.sources.versioned import VersionedTable
 
@@ -19,16 +20,16 @@ def compact_pages(workspace: Workspace) -> DataFrame:
 
     Returns the stretches, with the bytes that each frees. The captures are left as they are.
     """
-    captures = workspace.inputs.captures()
-    stretches = materialize(unchanged_stretches(captures, workspace.layout))
-    kept = pick_captures(captures, stretches.select("capture_id", "copies", "dates"))
+    captures = placed(workspace.inputs.captures())
+    stretches = materialize(unchanged_stretches(captures.select("*", place_in(captures)), workspace.layout))
+    kept = joined_by_place(captures, stretches.select("place", "dates"))
     _store(workspace).replace(kept.withColumnRenamed("snapshot_date", "first_date"))
-    return stretches.drop("copies")
+    return stretches.drop("place")
 
 
 def compacted_captures(workspace: Workspace) -> DataFrame:
     """The kept pages as captures, one for every date that a page stands for. Any run can read them instead."""
-    if not _store(workspace).folders():
+    if not _store(workspace).commits():
         raise ValueError(f"no pages have been compacted into {workspace.output}")
     dated = _store(workspace).read().withColumn("snapshot_date", F.explode("dates"))
     # This always holds, and lets a filter on the date skip the folders of later pages.
@@ -36,17 +37,18 @@ def compacted_captures(workspace: Workspace) -> DataFrame:
 
 
 def unchanged_stretches(captures: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per run of a url's successive pages with equal fields, which are compared by their digest."""
-    with_html = captures.dropna(subset="html").withColumn("html_bytes", F.octet_length("html").cast("bigint"))
-    content = fingerprint(*PAGE_FIELDS).alias("content")
-    fetches = extract_fields(with_html, PAGE_FIELDS, layout).groupBy(*PAGE_KEY, *RECENCY, "html_bytes", content).count()
-    page = F.max(F.struct(*RECENCY, "html_bytes", "content", "count")).alias("page")
-    pages = fetches.groupBy(*PAGE_KEY).agg(page)
+    """One row per run of a url's successive pages with equal fields, with the ``place`` of the first.
+
+    Only pages are parsed, not the retries that they beat, and their fields are compared by a digest.
+    """
+    fields = extract_fields(with_page_facts(winning_captures(captures)).drop("usable"), PAGE_FIELDS, layout)
+    page = F.struct("capture_id", "html_bytes", "place", fingerprint(*PAGE_FIELDS).alias("content")).alias("page")
 
     by_date = Window.partitionBy("url").orderBy("snapshot_date")
     changed = ~F.col("page.content").eqNullSafe(F.lag("page.content").over(by_date))
     stretches = (
-        pages.withColumn("changed_on", F.when(changed, F.col("snapshot_date")))
+        fields.select(*PAGE_KEY, page)
+        .withColumn("changed_on", F.when(changed, F.col("snapshot_date")))
         .withColumn("first_date", F.max("changed_on").over(by_date))
         .groupBy("url", "first_date")
         .agg(
@@ -56,9 +58,8 @@ def unchanged_stretches(captures: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
         )
     )
     freed = (F.col("all_bytes") - F.col("kept.html_bytes")).alias("freed_bytes")
-    copies = F.col("kept.count").alias("copies")
-    return stretches.select("url", "first_date", "kept.capture_id", "dates", "kept.html_bytes", freed, copies)
+    return stretches.select("url", "first_date", "kept.capture_id", "dates", "kept.html_bytes", freed, "kept.place")
 
 
 def _store(workspace: Workspace) -> VersionedTable:
-    return VersionedTable(workspace.spark, workspace.path("kept_pages"), _STORE_SCHEMA, partition_by=["first_date"])
+    return VersionedTable(workspace.spark, workspace.path("kept_pages"), _STORE_SCHEMA, partition_by="first_date")

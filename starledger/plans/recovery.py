@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import date_literal, on_dates
-from starledger.functions.urls import request_stem
+from starledger.functions.dates import date_literal, dates_in, on_dates
 from starledger.operators.pages import listings, requested_days
 from starledger.operators.readings import Run, history_rows, take_readings
 from starledger.operators.requests import Mode, requests_of
 from starledger.operators.sheets import is_imported
-from starledger.operators.skew import broadcast_if_small, join_salted
+from starledger.operators.skew import join_salted
 from starledger.operators.snapshots import DAY_KEY, run_histograms
-from starledger.plans.runs import next_run_seq
 from starledger.plans.workspace import Workspace
 from starledger.schemas import HISTORY_KEY, SNAPSHOT_KEY, STAR_COLUMNS
 from starledger.sources.scratch import materialize
@@ -53,23 +51,16 @@ def backfill_ratings(workspace: Workspace) -> DataFrame:
     requests, layout = requests_of(Mode.RATINGS), workspace.layout
     tried = join_salted(workspace.products(), requested_days(captures, requests, layout), ["stem"])
     holes = materialize(tried.join(settled, DAY_KEY, "left_anti").select(*DAY_KEY, "stem"))
-    found = listings(_captures_of(holes, captures), requests, ["count_hook"], layout)
+    dated = captures.where(on_dates(dates_in(holes)))
+    found = listings(dated, requests, ["count_hook"], layout, only=holes.select("stem", "snapshot_date"))
     filled = join_salted(holes, found, ["stem", "snapshot_date"])
-    run_seq = F.datediff("snapshot_date", first_date).cast("bigint") + next_run_seq(history)
+    run_seq = F.datediff("snapshot_date", first_date).cast("bigint") + history.next_run_seq()
     rows = history_rows(filled.withColumns({"run_mode": F.lit(int(Mode.RATINGS)), "run_seq": run_seq}))
     if history.has(_BACKFILL):
         rows = _changed_since(materialize(rows), history.read_written(_BACKFILL).where(since_first))
     return history.append(rows, _BACKFILL)
 
 
-def _captures_of(holes: DataFrame, captures: DataFrame) -> DataFrame:
-    """The captures of the holes' stems and dates, matched by a hash of both."""
-    # The calendar bounds this list, and it reaches the scan.
-    dated = captures.where(on_dates(day for (day,) in holes.select("snapshot_date").distinct().collect()))
-    wanted = broadcast_if_small(holes.select(F.xxhash64("stem", "snapshot_date").alias("hole")).distinct())
-    return dated.join(wanted, F.xxhash64(request_stem(F.col("url")), "snapshot_date") == F.col("hole"), "left_semi")
-
-
 def _changed_since(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     """The snapshots in ``rows`` that differ from the last earlier one of their product and date."""
     last_runs = earlier.groupBy(*DAY_KEY).agg(F.max("run_seq").alias("run_seq"))

@@ -1,5 +1,6 @@
 """The three run modes, end to end: ratings, reviews, and both from one set of pages."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,13 @@ from pyspark.sql import functions as F
 from starledger.operators.catalog import products
 from starledger.operators.readings import Run, history_rows, is_refreshed, reading_errors, review_rows, take_readings
 from starledger.operators.requests import Mode
-from starledger.operators.reviews import replace_reviews
-from starledger.operators.sheets import is_imported
 from starledger.operators.snapshots import run_snapshots
 from starledger.plans.intake import quarantine_catalog
 from starledger.plans.workspace import Workspace
 from starledger.schemas import STAR_COLUMNS
+from starledger.session import side_by_side
+from starledger.sources.commits import RUN_LABEL
 from starledger.sources.scratch import materialize
-from starledger.sources.versioned import RUN_LABEL, VersionedTable
 
 
 def run(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth: int | None = None) -> DataFrame:
@@ -34,21 +34,16 @@ def run_ratings(workspace: Workspace, snapshot_date: date) -> DataFrame:
 
     Returns the new snapshots, with ``is_new`` for the products that had no history before.
     """
-    before = workspace.history.read()
-    this_run = Run(Mode.RATINGS, snapshot_date, run_seq=next_run_seq(workspace.history))
-    catalog = workspace.inputs.filled_catalog()
-    quarantine_catalog(workspace, catalog)
-    snapshots = _append_snapshots(workspace, _read_pages(workspace, catalog, this_run), this_run)
-    known = before.select("merchandise", F.lit(False).alias("is_new")).distinct()
-    return snapshots.drop("average_float").join(known, "merchandise", "left").fillna({"is_new": True})
+    this_run, readings = _begin(workspace, Run(Mode.RATINGS, snapshot_date))
+    snapshots = _append_snapshots(workspace, readings, this_run)
+    is_new = (F.col("since") == workspace.history.last_change()).alias("is_new")
+    return snapshots.drop("average_float").join(workspace.history.names().select("merchandise", is_new), "merchandise")
 
 
 def run_reviews(workspace: Workspace, snapshot_date: date, page_depth: int) -> DataFrame:
     """Replace the critical reviews of every product that has all its pages, and return the review table."""
-    this_run = Run(Mode.REVIEWS, snapshot_date, page_depth)
-    catalog = workspace.inputs.filled_catalog()
-    quarantine_catalog(workspace, catalog)
-    refresh_reviews(workspace, materialize(_read_pages(workspace, catalog, this_run).where(is_refreshed())))
+    _, readings = _begin(workspace, Run(Mode.REVIEWS, snapshot_date, page_depth))
+    refresh_reviews(workspace, materialize(readings.where(is_refreshed())))
     return workspace.reviews.read()
 
 
@@ -57,10 +52,8 @@ def run_combined(workspace: Workspace, snapshot_date: date, page_depth: int) ->
 
     Returns one line per product: its counts, whether it was refreshed, and its reviews afterwards.
     """
-    this_run = Run(Mode.COMBINED, snapshot_date, page_depth, next_run_seq(workspace.history))
-    catalog = workspace.inputs.filled_catalog()
-    quarantine_catalog(workspace, catalog)
-    readings = materialize(_read_pages(workspace, catalog, this_run))
+    this_run, readings = _begin(workspace, Run(Mode.COMBINED, snapshot_date, page_depth))
+    readings = materialize(readings)
     # Replacing reviews can be repeated and appending cannot, so the append comes last: a run that
     # stops between the two starts again under the same run_seq, and so keeps the reviews' backup.
     refresh_reviews(workspace, readings.where(is_refreshed()), _label(this_run))
@@ -81,7 +74,7 @@ def run_strict(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth
 
     The errors go to ``run_errors``. If there are any, nothing else is written.
     """
-    this_run = Run(mode, snapshot_date, page_depth, next_run_seq(workspace.history))
+    this_run = Run(mode, snapshot_date, page_depth, workspace.history.next_run_seq())
     catalog = workspace.inputs.filled_catalog()
     readings = materialize(_read_pages(workspace, catalog, this_run))
     errors = workspace.publish("run_errors", reading_errors(readings, this_run, workspace.layout))
@@ -95,17 +88,21 @@ def run_strict(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth
     return errors
 
 
-def next_run_seq(history: VersionedTable) -> int:
-    """A run number greater than all stored ones. After a run, its label spares reading the history."""
-    label = history.last_label()
-    if label.startswith(RUN_LABEL):
-        return int(label.removeprefix(RUN_LABEL)) + 1
-    return history.read().where(~is_imported()).select(F.coalesce(F.max("run_seq"), F.lit(0)) + 1).first()[0]
+def refresh_reviews(workspace: Workspace, refreshed: DataFrame, label: str = "rows") -> None:
+    """Store the reviews of these readings, at most one per product, in place of those products' old ones."""
+    workspace.reviews.refresh(refreshed, review_rows(refreshed), label)
 
 
-def refresh_reviews(workspace: Workspace, refreshed: DataFrame, label: str = "rows") -> None:
-    """Write the review table with the reviews of these readings, at most one per product, in place of the old."""
-    workspace.reviews.replace(replace_reviews(workspace.reviews.read(), refreshed, review_rows(refreshed)), label)
+def _begin(workspace: Workspace, asked: Run) -> tuple[Run, DataFrame]:
+    """Check the catalog, quarantine its bad rows, number the run and choose its pages. Returns run and readings."""
+    catalog = workspace.inputs.filled_catalog()
+    readings, run_seq, _ = side_by_side(
+        workspace.spark,
+        lambda: _read_pages(workspace, catalog, asked),
+        lambda: None if asked.mode == Mode.REVIEWS else workspace.history.next_run_seq(),
+        lambda: quarantine_catalog(workspace, catalog),
+    )
+    return replace(asked, run_seq=run_seq), readings.withColumn("run_seq", F.lit(run_seq).cast("bigint"))
 
 
 def _read_pages(workspace: Workspace, catalog: DataFrame, this_run: Run) -> DataFrame:

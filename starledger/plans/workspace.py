@@ -3,12 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starledger.layout import DEFAULT_LAYOUT, SiteLayout
 from starledger.operators.catalog import products
-from starledger.schemas import RATING_HISTORY, REVIEWS
+from starledger.plans.tables import HistoryTable, ReviewTable
+from starledger.sources.commits import CommitLog
+from starledger.sources.files import Folder
 from starledger.sources.inputs import Data, InputTables
 from starledger.sources.scratch import fresh_path
 from starledger.sources.versioned import VersionedTable
@@ -33,20 +33,17 @@ class Workspace:
         return cls(InputTables.of(spark, data), fresh_path(spark, "output"))
 
     @property
-    def history(self) -> VersionedTable:
-        return VersionedTable(
-            self.spark, self.path("rating_history"), RATING_HISTORY, self.inputs.history, ["snapshot_date"]
-        )
+    def history(self) -> HistoryTable:
+        return HistoryTable(self.spark, self.path("rating_history"), self.inputs.history)
 
     @property
-    def reviews(self) -> VersionedTable:
-        """The review table. Its extra column ``refreshed`` marks the rows that the last refresh wrote."""
-        return VersionedTable(
-            self.spark,
-            self.path("reviews"),
-            StructType(list(REVIEWS)).add("refreshed", "boolean"),
-            seed=lambda: self.inputs.reviews().withColumn("refreshed", F.lit(False)),
-        )
+    def reviews(self) -> ReviewTable:
+        return ReviewTable(self.spark, self.path("reviews"), self.inputs.reviews)
+
+    def outputs(self) -> dict[str, CommitLog]:
+        """Every table and export that has been written here, by its name."""
+        names = sorted(Folder(self.spark, self.output).names())
+        return {name: log for name in names if (log := CommitLog(self.spark, self.path(name))).commits()}
 
     def current_tables(self) -> InputTables:
         """The inputs, with the history and the reviews as the jobs so far have left them."""
@@ -66,11 +63,11 @@ class Workspace:
 
     def publish_files(self, name: str, write: Callable[[str], None]) -> None:
         """Replace an export whole with whatever ``write`` puts at the path that it is given."""
-        VersionedTable(self.spark, self.path(name), StructType()).replace_files(write)
+        CommitLog(self.spark, self.path(name)).replace_files(write)
 
     def files_of(self, name: str) -> str:
         """The folder of the latest export of that name."""
-        folders = VersionedTable(self.spark, self.path(name), StructType()).folders()
-        if not folders:
+        log = CommitLog(self.spark, self.path(name))
+        if not (parts := log.state().parts):
             raise FileNotFoundError(f"{name} has not been exported to {self.output}")
-        return folders[0]
+        return log.path_of(parts[0])

@@ -11,6 +11,8 @@ from importlib.resources import files
 
 # The date of the captures that the single-run queries read unless they are given another.
 RUN_DATE = date(2024, 3, 7)
+# The date on which the stored reviews were last refreshed.
+PREVIOUS_REFRESH = date(2024, 2, 26)
 
 
 def checking_sql(name: str) -> str:

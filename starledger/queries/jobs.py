@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.requests import Mode
-from starledger.plans import archive, backups, dispatch, exports, intake, migration, page_archive, recovery, runs
+from starledger.plans import (
+    archive,
+    backups,
+    dispatch,
+    exports,
+    intake,
+    migration,
+    page_archive,
+    recovery,
+    retention,
+    runs,
+    targeting,
+)
 from starledger.plans.workspace import Workspace
-from starledger.queries import RUN_DATE
+from starledger.queries import PREVIOUS_REFRESH, RUN_DATE
 from starledger.schemas import REVIEW_PLACE
 from starledger.sources.inputs import Data
 
@@ -54,6 +66,11 @@ def page_store_compaction(spark: SparkSession, data: Data) -> DataFrame:
     return page_archive.compact_pages(Workspace.trial(spark, data))
 
 
+def storage_retention(spark: SparkSession, data: Data, keep_dates: int = 2) -> DataFrame:
+    """Every page ever loaded, and whether the store keeps it as recent or as its url's last good one, or expired it."""
+    return retention.retain_pages(Workspace.trial(spark, data), keep_dates)
+
+
 def ratings_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Ratings mode: append every product's star counts to the history, and report totals and averages."""
     return runs.run_ratings(Workspace.trial(spark, data), run_date)
@@ -65,6 +82,17 @@ def reviews_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page
     return table.select(*REVIEW_PLACE, "review_date", "customer", "comment", "overall", "status", "refreshed")
 
 
+def targeted_review_refresh(
+    spark: SparkSession,
+    data: Data,
+    run_date: date = RUN_DATE,
+    previous_refresh: date = PREVIOUS_REFRESH,
+    page_depth: int = 5,
+) -> DataFrame:
+    """Refresh only the products whose critical counts have moved or are unknown, and give every name's reason."""
+    return targeting.refresh_due_products(Workspace.trial(spark, data), run_date, previous_refresh, page_depth)
+
+
 def combined_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 2) -> DataFrame:
     """Combined mode: a new snapshot and fresh reviews from one set of pages, summed up per product."""
     return runs.run_combined(Workspace.trial(spark, data), run_date, page_depth)
@@ -122,7 +150,7 @@ def rating_report(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def rating_workbook_export(spark: SparkSession, data: Data) -> DataFrame:
-    """The old workbook's sheets, continued with a column and formulas for every stored run; also written as CSV."""
+    """The old workbook's sheets, continued with a column and formulas for every stored run; also written as .xlsx."""
     return exports.export_workbook(Workspace.trial(spark, data))
 
 

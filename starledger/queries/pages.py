@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.analytics import captures
+from starledger.analytics import captures, coverage
 from starledger.operators import pages, reviews
 from starledger.operators.catalog import products
 from starledger.operators.readings import Run, is_refreshed, review_rows, take_readings
@@ -50,6 +50,12 @@ def mode_count_agreement(spark: SparkSession, data: Data) -> DataFrame:
     return captures.mode_agreement(InputTables.of(spark, data).captures())
 
 
+def review_coverage(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
+    """The critical reviews that a run found beside those announced: how many lie too deep, and how many were lost."""
+    tables = InputTables.of(spark, data)
+    return coverage.review_coverage(products(tables.catalog()), tables.captures(), run_date)
+
+
 def review_changes(spark: SparkSession, data: Data, run_date: date = RUN_DATE, page_depth: int = 5) -> DataFrame:
     """A preview of a refresh: the critical reviews added, removed or edited since they were stored."""
     tables = InputTables.of(spark, data)

@@ -13,7 +13,7 @@ from starledger.operators.extraction import read_count
 from starledger.operators.readings import Run, history_rows, is_refreshed, review_rows, take_readings
 from starledger.operators.requests import Mode, check_depth, request_grid, requests_read_by
 from starledger.operators.skew import join_per_key
-from starledger.plans.runs import next_run_seq, refresh_reviews
+from starledger.plans.runs import refresh_reviews
 from starledger.plans.workspace import Workspace
 from starledger.queries import RUN_DATE
 from starledger.schemas import CRITICAL_STARS, REVIEW_PLACE, REVIEWS, SNAPSHOT_KEY
@@ -148,7 +148,7 @@ def order_reviews(spark: SparkSession, data: Data) -> DataFrame:
 def append_rating_snapshot(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The whole history after one more ratings run has been appended to it."""
     workspace = Workspace.trial(spark, data)
-    run = Run(Mode.RATINGS, run_date, run_seq=next_run_seq(workspace.history))
+    run = Run(Mode.RATINGS, run_date, run_seq=workspace.history.next_run_seq())
     workspace.history.append(history_rows(_readings(workspace.inputs, run)))
     return workspace.history.read()
 

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -17,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages, and a stream repeats its own, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -26,3 +31,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that their jobs share the cluster, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

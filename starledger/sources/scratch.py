@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from starledger.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -31,10 +34,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Write a result that several steps read, and return the written table.
 
     This cuts the lineage like ``checkpoint()``, and also gives the readers column pruning and the
-    planner the true size. The files are removed when the application ends.
+    planner the true size. The files are removed by ``release``, or else when the application ends.
     """
     spark = frame.sparkSession
     folder = Folder(spark, fresh_path(spark, "stage"))
     folder.create_temporary()
     frame.write.parquet(folder.path, mode="append")
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    written = spark.read.schema(frame.schema).parquet(folder.path)
+    _folders[written] = folder
+    return written
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned and nothing reads any more. Others are left alone."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            folder.remove()

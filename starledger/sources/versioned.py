@@ -1,45 +1,23 @@
-"""Output tables that survive a failed write and keep their earlier states.
+"""Parquet tables that survive a failed write, keep their earlier states, and change partition by partition."""
 
-Plain Parquet has no transactions, so nothing is changed in place. Every write goes to a new
-``version=N`` folder and counts once an empty ``_commit.N...`` file stands beside it. A job that
-dies midway leaves a folder that no reader looks at. Each table expects one writer at a time.
-"""
-
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starledger.sources.files import Folder
+from starledger.sources.commits import APPEND, COMPACTION, REPLACE, REWRITE, SIDE_TABLE, VERSION, CommitLog, Part, State
 from starledger.sources.inputs import empty_table
 
-VERSION = "version"
-# Successive writes under one label with this prefix are attempts of the same run.
-RUN_LABEL = "run-"
-_COMMIT_PREFIX = "_commit."
-_EXPIRED_PREFIX = "_expired."
-_APPEND, _REPLACE, _RESTORE = "append", "replace", "restore"
-_COMPACTION = "compaction"
-
-# The version folders that this process has written. No others are ever removed.
-_own_folders: set[str] = set()
-
-
-class Commit(NamedTuple):
-    """A finished write. Its label lets a restarted job recognise its own earlier work."""
+_FILE_BYTES = 128 << 20
 
-    version: int
-    action: str
-    label: str
 
+class VersionedTable(CommitLog):
+    """A table in folders by the values of ``partition_by``. A write costs only the partitions that it touches.
 
-class VersionedTable:
-    """A table made of the last replacing write and the appends after it.
-
-    ``seed`` supplies the content at version 0. It lets a table continue one that lies elsewhere,
-    without copying or touching it.
+    ``seed`` supplies the content at version 0. It lets a table continue one that lies elsewhere, without
+    copying or touching it. A partition in which ``max_parts`` writes have piled up is compacted.
     """
 
     def __init__(
@@ -48,152 +26,110 @@ class VersionedTable:
         path: str,
         schema: StructType | str,
         seed: Callable[[], DataFrame] | None = None,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
+        max_parts: int = 32,
     ):
-        self.spark = spark
+        super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._folder = Folder(spark, path)
+        self.max_parts = max_parts
         self._seed = seed
-        self._partition_by = list(partition_by)
+        self._partition_by = partition_by
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        names = [name for name in self._folder.names() if name.startswith(_COMMIT_PREFIX)]
-        fields = (name.removeprefix(_COMMIT_PREFIX).split(".", 2) for name in names)
-        return sorted(Commit(int(version), action, label) for version, action, label in fields)
+    def parts(self, version: int | None = None, only: Iterable[object] | None = None) -> list[Part]:
+        """The parts that hold the written rows, or ``only`` those of some partition values."""
+        parts = [part for part in self.state(version).parts if part.name != SIDE_TABLE]
+        names = None if only is None else self._folder_names(only)
+        return [part for part in parts if names is None or part.name in names]
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label is in effect."""
-        return any(commit.label == label for commit in self._in_effect())
+    def partitions(self) -> list[str]:
+        """The partition values that have written rows, as text."""
+        return sorted({part.name.partition("=")[2] for part in self.parts()})
 
-    def last_label(self) -> str:
-        """The label of the latest write in effect that changed the content; empty if there is none."""
-        return next((commit.label for commit in reversed(self._in_effect()) if commit.label != _COMPACTION), "")
+    def folders(self) -> list[str]:
+        """The folders that hold the current content. Older ones matter only for going back."""
+        return list(map(self.path_of, self.parts()))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was right after ``version``."""
-        return self._rows(self._parts(version)).drop(VERSION)
+        parts = self.parts(version)
+        if self._seed is None or any(commit.action == REPLACE for commit in self.in_effect(version)):
+            return self._rows(parts)
+        return self._seed().unionByName(self._rows(parts)) if parts else self._seed()
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The written rows of some partitions. The folders of the others are not even listed."""
+        return self._rows(self.parts(only=values))
+
+    def read_since(self, version: int) -> DataFrame:
+        """At least the rows written after ``version``; a compaction since then brings older ones along."""
+        return self._rows([part for part in self.parts() if part.version > version])
 
     def read_written(self, label: str) -> DataFrame:
         """Only the rows that the writes with this label brought, as far as their folders are still kept."""
-        kept = self._folder_versions() - self._expired_versions()
-        return self._scan([c for c in self._in_effect() if c.label == label and c.version in kept]).drop(VERSION)
-
-    def folders(self) -> list[str]:
-        """The folders that hold the current content. Older ones matter only for going back."""
-        return [self._path_of(commit.version) for commit in self._parts()]
+        versions = {commit.version for commit in self.in_effect() if commit.label == label}
+        kept = {part for state in (None, *(versions - self._expired_versions())) for part in self.parts(state)}
+        return self._scan(sorted(part for part in kept if part.version in versions)).drop(VERSION)
 
     def append(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Add the rows, and return them as written."""
-        return self._scan([self._commit(_APPEND, label, self._parquet_writer(rows))]).drop(VERSION)
+        written = self._save(APPEND, label, rows)
+        self.compact_partitions(self.max_parts)
+        return self._rows(written)
+
+    def rewrite(self, rows: DataFrame, values: Iterable[object], label: str = "rows") -> None:
+        """Empty the partitions of these values and add the rows, in one step. The seed is no part of any."""
+        self._save(REWRITE, label, rows, self._folder_names(values))
 
     def replace(self, rows: DataFrame, label: str = "rows") -> None:
-        self.replace_files(self._parquet_writer(rows), label)
+        self._save(REPLACE, label, rows)
 
-    def replace_files(self, write: Callable[[str], None], label: str = "files") -> None:
-        """Replace the content with whatever ``write`` puts at the path that it is given."""
-        self._commit(_REPLACE, label, write)
+    def compact_partitions(self, min_parts: int = 2) -> None:
+        """Merge the parts of each partition that has at least so many. No other file is read or written."""
+        parts = self.parts()
+        crowded = _names_with(parts, min_parts)
+        if crowded:
+            merged = [part for part in parts if part.name in crowded]
+            self._save(REWRITE, COMPACTION, self._rows(merged).coalesce(self._files_for(merged)), crowded)
 
     def compact(self) -> None:
-        """Rewrite the content, seed included, as one self-contained folder."""
+        """Rewrite the whole content, seed included, as one self-contained version."""
         rows = self.read()
-        self.replace(rows.hint("rebalance", *self._partition_by) if self._partition_by else rows, _COMPACTION)
-
-    def restore(self, version: int) -> None:
-        """Go back to the state right after ``version``. No data moves, and the step can itself be undone."""
-        if version != 0 and version not in {commit.version for commit in self.commits()}:
-            raise ValueError(f"{self._folder.path} has no version {version}")
-        self._parts(version)
-        self._commit(_RESTORE, str(version), lambda path: None)
-
-    def backup_version(self) -> int:
-        """The state before the last job that wrote the table. A backup is this number, so making one costs nothing."""
-        commits, backup, label = self.commits(), 0, None
-        for previous, commit in zip([0, *(commit.version for commit in commits)], commits):
-            if commit.action == _RESTORE:
-                label = None
-            elif commit.label != _COMPACTION and not (commit.label == label and label.startswith(RUN_LABEL)):
-                backup, label = previous, commit.label
-        return backup
-
-    def expire(self, keep: Sequence[int] = ()) -> list[str]:
-        """Give up the folders that neither the current content, the backup nor a version to ``keep`` needs.
-
-        Each is marked first, so that nothing can go back to a half-removed state. Those that this
-        process wrote are then removed, and the paths of the others are returned.
-        """
-        needed = {commit.version for version in (None, self.backup_version(), *keep) for commit in self._parts(version)}
-        latest, marked = max((commit.version for commit in self.commits()), default=0), self._expired_versions()
-        left = []
-        for version in sorted(version for version in self._folder_versions() - needed if version < latest):
-            if version not in marked:
-                self._folder.touch(f"{_EXPIRED_PREFIX}{version}")
-            if (path := self._path_of(version)) in _own_folders:
-                Folder(self.spark, path).remove()
-                _own_folders.remove(path)
-            else:
-                left.append(path)
-        return left
-
-    def _in_effect(self, version: int | None = None) -> list[Commit]:
-        """The writes up to ``version`` that no restore has undone, oldest first."""
-        kept = []
-        for commit in reversed(self.commits()):
-            if version is not None and commit.version > version:
-                continue
-            if commit.action == _RESTORE:
-                version = int(commit.label)
-            else:
-                kept.append(commit)
-        return kept[::-1]
-
-    def _parts(self, version: int | None = None) -> list[Commit]:
-        """The writes that make up a state; an error if it has expired."""
-        commits = self._in_effect(version)
-        parts = commits[max((i for i, commit in enumerate(commits) if commit.action == _REPLACE), default=0) :]
-        if version is not None and self._expired_versions() & {commit.version for commit in parts}:
-            raise ValueError(f"version {version} of {self._folder.path} has expired")
-        return parts
-
-    def _rows(self, parts: list[Commit]) -> DataFrame:
-        if self._seed is None or (parts and parts[0].action == _REPLACE):
-            return self._scan(parts)
-        seed = self._seed().withColumn(VERSION, F.lit(0))
-        return seed.unionByName(self._scan(parts)) if parts else seed
-
-    def _scan(self, parts: list[Commit]) -> DataFrame:
+        self.replace(rows.hint("rebalance", self._partition_by) if self._partition_by else rows, COMPACTION)
+
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(parts).drop(VERSION)
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         schema = StructType(list(self.schema)).add(VERSION, "integer")
         if not parts:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*(self._path_of(commit.version) for commit in parts)).select(*schema.fieldNames())
+        return reader.parquet(*map(self.path_of, parts)).select(*schema.fieldNames())
 
-    def _folder_versions(self) -> set[int]:
-        return {int(name.partition("=")[2]) for name in self._folder.names() if name.startswith(f"{VERSION}=")}
+    def _files_for(self, parts: Sequence[Part]) -> int:
+        return sum(self._subfolder(part).size() for part in parts) // _FILE_BYTES + 1
 
-    def _expired_versions(self) -> set[int]:
-        names = self._folder.names()
-        return {int(name.removeprefix(_EXPIRED_PREFIX)) for name in names if name.startswith(_EXPIRED_PREFIX)}
+    def _folder_names(self, values: Iterable[object]) -> set[str]:
+        return {f"{self._partition_by}={value}" for value in values}
 
-    def _path_of(self, version: int) -> str:
-        return f"{self._folder.path}/{VERSION}={version}"
+    def _save(self, action: str, label: str, rows: DataFrame, emptied: Collection[str] = ()) -> list[Part]:
+        written = self._commit(action, label, lambda version: self._write(version, action, rows, emptied))
+        return [part for part in written if part.name != SIDE_TABLE]
 
-    def _parquet_writer(self, rows: DataFrame) -> Callable[[str], None]:
-        return rows.select(*self.schema.fieldNames()).write.partitionBy(self._partition_by).parquet
-
-    def _commit(self, action: str, label: str, write: Callable[[str], None]) -> Commit:
-        version = max([0, *self._folder_versions(), *(commit.version for commit in self.commits())]) + 1
-        write(self._path_of(version))
-        _own_folders.add(self._path_of(version))
-        self._folder.touch(f"{_COMMIT_PREFIX}{version}.{action}.{label}")
-        return Commit(version, action, label)
+    def _write(self, version: int, action: str, rows: DataFrame, emptied: Collection[str]) -> State:
+        """Fill a version's folder with the rows, and return the state that committing it would give."""
+        # The folder is new, but a side table may already be on its way into it.
+        rows.select(*self.schema.fieldNames()).write.parquet(self.path_of(Part(version)), "append", self._partition_by)
+        parts, notes = self.state()
+        kept = [part for part in parts if (part.name == SIDE_TABLE if action == REPLACE else part.name not in emptied)]
+        return State(kept + (self._subparts(version) if self._partition_by else [Part(version)]), notes)
 
 
 class UpsertTable(VersionedTable):
     """A keyed table whose updates cost their own size rather than the table's.
 
-    Updates are appended, and ``merge`` folds the rows of a key into one when the table is read.
-    It sees each row's ``version`` too. Once ``max_parts`` writes have piled up they are compacted.
+    Updates are appended, and ``merge`` folds the rows of a key into one when a partition of several parts
+    is read or compacted. It sees each row's ``version`` too. A key must stay in one partition.
     """
 
     def __init__(
@@ -202,29 +138,34 @@ class UpsertTable(VersionedTable):
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         max_parts: int = 32,
     ):
-        super().__init__(spark, path, schema, partition_by=partition_by)
+        super().__init__(spark, path, schema, partition_by=partition_by, max_parts=max_parts)
         self._merge = merge
-        self.max_parts = max_parts
 
-    def read(self, version: int | None = None) -> DataFrame:
-        parts = self._parts(version)
-        rows = self._scan(parts)
-        return (self._merge(rows) if len(parts) > 1 else rows).select(*self.schema.fieldNames())
-
-    def read_unmerged(self) -> DataFrame:
+    def read_unmerged(self, only: Iterable[object] | None = None) -> DataFrame:
         """The current rows together with those they supersede. Cheaper where the reader aggregates anyway."""
-        return super().read()
+        return super()._rows(self.parts(only=only))
 
     def upsert(self, rows: DataFrame, once: str | None = None) -> None:
         """Merge in rows with distinct keys. A write labelled ``once`` is skipped when it is repeated."""
-        if once and self.has(once):
-            return
-        self.append(rows, once or "rows")
-        if len(self._parts()) >= self.max_parts:
-            self.compact()
+        if not (once and self.has(once)):
+            self._save(APPEND, once or "rows", rows)
+        self.compact_partitions(self.max_parts)
+
+    def compact(self) -> None:
+        """Pass all rows through ``merge``, which may also drop some, and write them as one version."""
+        parts = self.parts()
+        self.replace(self._merge(self._scan(parts)).coalesce(self._files_for(parts)), COMPACTION)
+
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        updated = _names_with(parts, min_parts=2)
+        settled = super()._rows([part for part in parts if part.name not in updated])
+        if not updated:
+            return settled
+        merged = self._merge(self._scan([part for part in parts if part.name in updated]))
+        return settled.union(merged.select(*settled.columns))
 
 
 def keep_greatest(keys: Sequence[str], order: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
@@ -236,3 +177,7 @@ def keep_greatest(keys: Sequence[str], order: Sequence[str] = ()) -> Callable[[D
         return winners.select(*keys, "winner.*")
 
     return merge
+
+
+def _names_with(parts: Iterable[Part], min_parts: int) -> set[str]:
+    return {name for name, count in Counter(part.name for part in parts).items() if count >= min_parts}

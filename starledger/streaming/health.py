@@ -67,7 +67,7 @@ class BlockEpisodes(StreamJob):
             "blocked_captures",
             "capture_id bigint, host string, url string, fetched_at timestamp, utc_date date",
             merge=lambda rows: rows,
-            partition_by=["utc_date"],
+            partition_by="utc_date",
         )
         self.table = self._table(
             self.name,

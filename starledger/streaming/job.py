@@ -64,7 +64,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
+        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame], partition_by: str | None = None
     ) -> UpsertTable:
         return UpsertTable(self.workspace.spark, self.workspace.path(name), schema, merge, partition_by)
 

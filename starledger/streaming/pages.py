@@ -7,13 +7,13 @@ narrow columns of the written tables, so no capture is ever too late and no text
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import on_dates
+from starledger.functions.dates import dates_in
 from starledger.functions.text import fingerprint
 from starledger.layout import BLOCK_FIELDS
 from starledger.operators.extraction import explode_reviews, extract_fields, read_count
 from starledger.operators.pages import RECENCY, answering
 from starledger.operators.requests import Mode, requests_of
-from starledger.operators.skew import join_per_key, join_salted
+from starledger.operators.skew import broadcast_if_small, join_per_key, join_salted
 from starledger.plans.workspace import Workspace
 from starledger.schemas import MAX_PAGE_DEPTH, REVIEW_CONTENT, REVIEW_PLACE
 from starledger.sources.scratch import materialize
@@ -39,7 +39,7 @@ class StarCounts(StreamJob):
         schema = """merchandise string, snapshot_date date, star int, capture_id bigint, rating_count bigint,
             status string, fetched_at timestamp"""
         merge = keep_greatest(["merchandise", "snapshot_date", "star"], RECENCY)
-        self.table = self._table(self.name, schema, merge, partition_by=["snapshot_date"])
+        self.table = self._table(self.name, schema, merge, partition_by="snapshot_date")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         layout = self.workspace.layout
@@ -80,7 +80,7 @@ class ReviewRefresh(StreamJob):
             "review_pages",
             f"stem string, snapshot_date date, fetched_at timestamp, capture_id bigint, {page}",
             self._contenders,
-            partition_by=["snapshot_date"],
+            partition_by="snapshot_date",
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -90,10 +90,11 @@ class ReviewRefresh(StreamJob):
 
     def write(self, changes: DataFrame, label: str) -> None:
         self.pages.upsert(self._contenders(changes), once=label)
+        if len({part.version for part in self.pages.parts()}) >= self.pages.max_parts:
+            # Few pages of past dates can still win, so this does not cost more as the dates go by.
+            self.pages.compact()
         touched = changes.select(*_LISTING_KEY).distinct()
-        # The calendar bounds this list, and it keeps the lookups to the folders of the arriving dates.
-        arriving = on_dates(day for (day,) in touched.select("snapshot_date").distinct().collect())
-        waiting = self.pages.read_unmerged().where(arriving)
+        waiting = self.pages.read_unmerged(dates_in(touched))
 
         slots = waiting.join(touched, _LISTING_KEY).select(*_LISTING_KEY, "star", "page").distinct()
         complete = slots.groupBy(*_LISTING_KEY).count().where(F.col("count") == len(self.requests))
@@ -116,7 +117,8 @@ class ReviewRefresh(StreamJob):
 class NewReviews(StreamJob):
     """Appends each critical review to a feed once, when a capture first shows it. An edit counts as a new review.
 
-    The feed keeps a ``fingerprint`` beside each review, and that column is all that a batch reads of it.
+    The feed lies in folders by the review's month and keeps a ``fingerprint`` beside each review. A batch
+    reads that column alone, in the months that it brings, and only a month that keeps growing is compacted.
     """
 
     name = "review_feed"
@@ -125,19 +127,27 @@ class NewReviews(StreamJob):
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         schema = """merchandise string, review_date date, customer string, rating int, overall string,
-            comment string, capture_id bigint, fingerprint binary"""
-        self.table = self._table(self.name, schema, merge=lambda rows: rows)
+            comment string, capture_id bigint, fingerprint binary, month string"""
+        self.table = self._table(self.name, schema, merge=lambda rows: rows, partition_by="month")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         layout, requests = self.workspace.layout, requests_of(Mode.REVIEWS, MAX_PAGE_DEPTH)
         pages = answering(arrivals.select("capture_id", "url", "html"), requests, layout)
         content = ["stem", *REVIEW_CONTENT[1:]]
         reviews = explode_reviews(extract_fields(pages, ["blocks"], layout))
-        return reviews.select(*content, "capture_id", fingerprint(*content).alias("fingerprint"))
+        month = F.coalesce(F.date_format("review_date", "yyyy-MM"), F.lit("undated")).alias("month")
+        return reviews.select(*content, "capture_id", fingerprint(*content).alias("fingerprint"), month)
 
     def write(self, changes: DataFrame, label: str) -> None:
-        unseen = changes.dropDuplicates(["fingerprint"]).join(self.table.read(), "fingerprint", "left_anti")
-        self.table.upsert(join_salted(self.workspace.products(), unseen, ["stem"]), once=label)
+        # The calendar bounds this list.
+        months = [month for (month,) in changes.select("month").distinct().collect()]
+        unseen = changes.dropDuplicates(["fingerprint"])
+        if self.table.parts(only=months):
+            arriving = broadcast_if_small(changes.select("fingerprint").distinct())
+            seen = self.table.read_unmerged(months).join(arriving, "fingerprint", "left_semi")
+            unseen = unseen.join(seen, "fingerprint", "left_anti")
+        added = join_salted(self.workspace.products(), unseen, ["stem"])
+        self.table.upsert(added.hint("rebalance", "month"), once=label)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("fingerprint")
+        return self.table.read().drop("fingerprint", "month")

@@ -70,10 +70,10 @@ class RatingDrops(StreamJob):
             "daily_snapshots",
             f"{_SNAPSHOT_SCHEMA}, month date",
             keep_greatest([*DAY_KEY, "month"], order=["run_seq"]),
-            partition_by=["month"],
+            partition_by="month",
         )
         self.table = self._table(
-            self.name, f"{_ALERT_SCHEMA}, month date", keep_greatest([*DAY_KEY, "month"]), partition_by=["month"]
+            self.name, f"{_ALERT_SCHEMA}, month date", keep_greatest([*DAY_KEY, "month"]), partition_by="month"
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:

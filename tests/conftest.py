@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from starledger.operators.extraction import extract_fields
 from starledger.plans.workspace import Workspace
 from starledger.queries.registry import all_queries
 from starledger.session import build_session
 from starledger.sources.inputs import InputTables
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,9 +19,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
-        # The tests run the same plans again and again on few rows, so their compiled code is worth keeping.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -71,6 +69,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def parsed_pages(monkeypatch) -> list[int]:
+    """The ids of the captures whose html reaches the page reader in a run."""
+    parsed = []
+
+    def watched(frame, *arguments):
+        parsed.extend(capture_id for (capture_id,) in rows_of(frame, "capture_id"))
+        return extract_fields(frame, *arguments)
+
+    monkeypatch.setattr("starledger.operators.pages.extract_fields", watched)
+    return parsed
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

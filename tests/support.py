@@ -1,7 +1,7 @@
 """Builders for small inputs and comparisons of results. All shops, products, people and reviews are made up."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from html import escape
@@ -123,6 +123,25 @@ def published(workspace: Workspace, name: str) -> DataFrame:
     return workspace.spark.read.parquet(*VersionedTable(workspace.spark, workspace.path(name), "unused int").folders())
 
 
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files below a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for a while, so that any job that reads one of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows as sorted tuples."""
     return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=_sort_key)

@@ -76,7 +76,7 @@ def test_page_store_keeps_the_winner_across_loads(spark, make_workspace, tmp_pat
 def test_a_repeated_load_moves_no_html(make_workspace, monkeypatch):
     workspace = make_workspace(captures=rating_captures("A", [1, 2]) * 2)
     intake.ingest_captures(workspace)
-    monkeypatch.setattr(intake, "pick_captures", lambda *_: pytest.fail("pages were read for the store again"))
+    monkeypatch.setattr(intake, "rows_at", lambda *_: pytest.fail("pages were read for the store again"))
     assert rows_of(intake.ingest_captures(workspace), "attempts") == [(1,), (1,)]
     assert intake.page_store(workspace).read_unmerged().count() == 2
 

@@ -5,14 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.analytics import captures, reviews
+from starledger.analytics import captures, coverage, reviews
 from starledger.operators import pages
 from starledger.operators.catalog import products
 from starledger.operators.readings import Run, take_readings
 from starledger.operators.requests import Mode
 from starledger.operators.skew import join_per_key, join_salted
 from starledger.sources.inputs import InputTables
-from starledger.sources.scratch import materialize
 from tests.support import DAY, rows_of
 
 ALL_MODES = [Run(mode, DAY, 5, mode) for mode in Mode]
@@ -22,6 +21,7 @@ PAGE_JOBS = {
     "reviews": (lambda tables: pages.captured_reviews(tables.captures()), 1),
     "selectors": (lambda tables: captures.selector_failures(tables.captures()), 1),
     "readings": (lambda tables: take_readings(products(tables.catalog()), tables.captures(), ALL_MODES), 1),
+    "coverage": (lambda tables: coverage.review_coverage(products(tables.catalog()), tables.captures(), DAY), 1),
     "refetches": (lambda tables: captures.unusable_requests(products(tables.catalog()), tables.captures(), DAY), 0),
     "orphans": (lambda tables: captures.orphan_urls(products(tables.catalog()), tables.captures()), 0),
 }
@@ -47,18 +47,6 @@ def test_html_is_scanned_once_and_never_shuffled(inputs, plan_of, job):
     assert not steps(plan, "(?:CartesianProduct|BroadcastNestedLoopJoin)")
 
 
-@pytest.mark.parametrize(("most_bytes", "shuffles_html"), [(1 << 20, False), (10, True)])
-def test_chosen_captures_are_broadcast_only_within_the_size_limit(
-    inputs, plan_of, settings, monkeypatch, most_bytes, shuffles_html
-):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("starledger.operators.skew.MAX_BROADCAST_BYTES", most_bytes)
-    chosen = materialize(pages.counted_captures(inputs.captures()).where("copies = 1").select("capture_id", "copies"))
-    picked = pages.pick_captures(inputs.captures(), chosen)
-    assert any("html#" in exchange for exchange in steps(plan_of(picked), "Exchange")) == shuffles_html
-    assert rows_of(picked, "capture_id") == rows_of(chosen, "capture_id")
-
-
 def test_the_run_date_reaches_the_scan(inputs, plan_of):
     plan = plan_of(take_readings(products(inputs.catalog()), inputs.captures(), ALL_MODES[:1]))
     assert "EqualTo(snapshot_date,2024-03-07)" in plan

@@ -1,20 +1,24 @@
 """Migration, the continued workbook, backups and the compacted page store."""
 
 import csv
+import re
 import shutil
+import zipfile
 from datetime import date, timedelta
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
 from starledger.cli import main
 from starledger.operators.requests import Mode
-from starledger.operators.workbook import column_letters, continue_sheets, sheet_rows
+from starledger.operators.workbook import continue_sheets, sheet_rows
 from starledger.plans import backups, exports, migration, page_archive, runs
 from starledger.plans.workspace import Workspace
 from starledger.sources.files import Folder
 from starledger.sources.inputs import InputTables
+from starledger.sources.spreadsheet import column_letters
 from tests.support import (
     DAY,
     block,
@@ -73,21 +77,56 @@ def test_migration_from_the_command_line_with_other_urls(make_workspace, tmp_pat
     assert rows_of(workspace.history.read().where("run_seq = 1"), "rating_count") == [(star,) for star in range(1, 6)]
 
 
-def test_every_sheet_is_a_file_with_each_cell_at_its_address(make_workspace):
-    sheets = [("A", 1, ['say "x",\ny', "Stars", "2023/6/5"]), ("A", 3, ["", "2"]), ("A", 9, ["ignored"] * 9)]
-    history = snapshot("A", DAY, 1, [7, None]) + snapshot("a/..", DAY, 1, [1] * 5)
-    workspace = make_workspace(product_catalog=[listed("new")], rating_sheets=sheets, rating_history=history)
+def read_tab(path: Path, tab: str) -> dict[str, object]:
+    """The cells of a workbook's tab by address: numbers, texts, and formulas in a list of one."""
+    with zipfile.ZipFile(path) as archive:
+        members = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
+    (entry,) = (sheet for sheet in members["xl/workbook.xml"].findall(".//{*}sheet") if sheet.get("name") == tab)
+    (link,) = (value for name, value in entry.items() if name.endswith("}id"))
+    part = "xl/" + members["xl/_rels/workbook.xml.rels"].find(f"*[@Id='{link}']").get("Target")
+    assert members["[Content_Types].xml"].find(f"*[@PartName='/{part}']") is not None
+
+    def value(cell: ElementTree.Element) -> object:
+        if cell.get("t") == "inlineStr":
+            return re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), cell.findtext("{*}is/{*}t"))
+        return [f"={formula}"] if (formula := cell.findtext("{*}f")) else float(cell.findtext("{*}v"))
+
+    return {cell.get("r"): value(cell) for cell in members[part].findall(".//{*}c")}
+
+
+def test_every_sheet_is_a_tab_with_each_cell_at_its_address(make_workspace, monkeypatch):
+    monkeypatch.setattr("starledger.sources.spreadsheet.SHEETS_PER_WORKBOOK", 3)
+    note, long_name = 'say "x",\r\n<y> & _x0041_\0', "🔌 [Drill]: 12\" & 'more' " * 9
+    sheets = [("A", 1, [note, "Stars", "2023/6/5"]), ("A", 3, ["", "2"]), ("A", 9, ["ignored"] * 9)]
+    sheets.append(("A", 7, ["=HYPERLINK(", "007", "=SUM(C2:C6)"]))
+    history = snapshot("A", DAY, 1, [7, None]) + snapshot("a/..", DAY, 1, [1] * 5) + snapshot("a", DAY, 1, [2])
+    workspace = make_workspace(product_catalog=[listed(long_name)], rating_sheets=sheets, rating_history=history)
     rows = rows_of(exports.export_workbook(workspace))
+    average = "=ROUND(SUMPRODUCT(D2:D6,$B$2:$B$6)/SUM(D2:D6),3)"
     assert [cells for name, _, row_no, cells in rows if name == "A" and row_no in (2, 3, 8)] == [
         [None, None, None, "7"],
         ["", "2", None, None],
-        [None, None, None, "=ROUND(SUMPRODUCT(D2:D6,$B$2:$B$6)/SUM(D2:D6),3)"],
+        [None, None, None, average],
     ]
+
     folder = Path(workspace.files_of("rating_workbook"))
     _, *index = read_csv(folder / "index")
-    assert [entry[:2] for entry in index] == [["A", "1"], ["a/..", "1"], ["new", "1"]]
-    for name, _, place in index:
-        assert read_csv(folder / place) == [[cell or "" for cell in row[3]] for row in rows if row[0] == name]
+    assert [entry[:2] for entry in index] == [["A", "1"], ["a", "1"], ["a/..", "1"], [long_name, "1"]]
+    assert len(list(folder.glob("workbooks/*/*.xlsx"))) == 2
+    assert all(len(tab) <= 31 and not set(tab) & set("[]:*?/\\'") for *_, tab in index)
+    tabs = {name: read_tab(folder / file, tab) for name, _, file, tab in index}
+    assert tabs["A"] == {
+        **{"A1": note, "B1": "Stars", "C1": "2023/6/5", "D1": "2024/3/7", "D2": 7, "A3": "", "B3": 2},
+        **{"A7": "=HYPERLINK(", "B7": "007", "C7": ["=SUM(C2:C6)"], "D7": ["=SUM(D2:D6)"], "D8": [average]},
+    }
+    for name, _, row_no, cells in rows:
+        assert [f"{column}{row_no}" in tabs[name] for column in "ABCD"[: len(cells)]] == [c is not None for c in cells]
+
+
+def test_an_export_without_sheets_has_no_workbook(make_workspace):
+    workspace = make_workspace()
+    assert exports.export_workbook(workspace).isEmpty()
+    assert list(Path(workspace.files_of("rating_workbook")).rglob("*.xlsx")) == []
 
 
 def test_a_full_sheet_is_continued_on_a_fresh_one(make_workspace):
@@ -124,7 +163,9 @@ def refreshed_thrice(make_workspace):
 
 
 def versions_on_disk(workspace: Workspace) -> list[int]:
-    return sorted(int(path.name.partition("=")[2]) for path in Path(workspace.path("reviews")).glob("version=*"))
+    """The versions that still have review rows."""
+    buckets = Path(workspace.path("reviews")).glob("version=*/bucket=*")
+    return sorted(int(path.parent.name.partition("=")[2]) for path in buckets)
 
 
 def test_expiry_and_rollback_survive_stops_and_keep_one_backup(refreshed_thrice, monkeypatch):
@@ -148,7 +189,8 @@ def test_expiry_and_rollback_survive_stops_and_keep_one_backup(refreshed_thrice,
 
 def test_expiry_only_names_the_folders_of_other_processes(refreshed_thrice, tmp_path):
     copy = Workspace(refreshed_thrice.inputs, shutil.copytree(refreshed_thrice.output, tmp_path / "copy"))
-    assert copy.reviews.expire() == [f"{copy.path('reviews')}/version={version}" for version in (1, 3)]
+    (bucket,) = copy.reviews.partitions()
+    assert copy.reviews.expire() == [f"{copy.path('reviews')}/version={part}" for part in (f"1/bucket={bucket}", 3)]
     assert versions_on_disk(copy) == [1, 2, 3, 4]
 
 
