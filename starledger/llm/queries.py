@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from starledger.llm.boilerplate import strip_boilerplate
 from starledger.llm.chat import format_chats
 from starledger.llm.class_ngrams import score_texts
+from starledger.llm.collocations import mine_collocations
 from starledger.llm.columns import is_held_out, total
 from starledger.llm.decontamination import find_contamination
 from starledger.llm.discriminant import classify_quality
 from starledger.llm.license_templates import NAME_TEMPLATES
 from starledger.llm.licenses import scan_licenses
+from starledger.llm.main_text import train_extractor
 from starledger.llm.mixing import allocate_copies, cyclic_weights
 from starledger.llm.near_duplicates import Similarity, group_near_duplicates
 from starledger.llm.quality_rules import judge_quality
 from starledger.llm.surrogates import replace_personal_data
 from starledger.llm.tables import read_table
+from starledger.llm.whitening import finite_vectors, fit_whitening, scaled_deviation
+from starledger.sources.scratch import materialize
 
 SURROGATE_KEY_SETTING = "spark.starledger.surrogates.secret"
 GOOD_SCORE = 0.3
+GRID_STEPS = 256
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +113,40 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article as one line of text, without menus, notices, adverts, comments and markup."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = train_extractor(pages).extract(pages).select("page_id", "url", F.array_join("blocks", " ").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding, on a grid of 1/256, along the four main components of the distinct ones.
+
+    A row gives one ``whitened`` coordinate, the share of the variance that its component has ``explained``,
+    the vector's exact ``scaled_deviation``, and how far the whitened covariance is from the identity.
+    """
+    on_grid = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * GRID_STEPS)).alias("embedding")
+    points = finite_vectors(read_table(spark, data_dir, "embeddings")).select("vec_id", on_grid)
+    distinct = materialize(points.select("embedding").distinct())
+    whitening = fit_whitening(distinct, n_components=4)
+    rows = whitening.apply(points.withColumn("deviation", scaled_deviation(distinct, whitening.count)))
+    return rows.select("*", F.posexplode("embedding").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(whitening.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words, among those seen 30 times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents")).where(F.col("rank") <= 2000)
+
+
 def checking_sql(name: str) -> str:
     """A DuckDB statement that computes a query's result independently, for documents with distinct ids."""
     return (files(__package__) / f"sql/{name}.sql").read_text("utf-8")

@@ -17,6 +17,7 @@ DOCUMENT_QUERIES = [
     queries.benchmark_contamination,
     queries.near_duplicate_groups,
     queries.license_findings,
+    queries.phrase_collocations,
 ]
 BUILT_IN_ONLY = [
     queries.chat_transcripts, queries.boilerplate_removal, queries.personal_data_surrogates, queries.quality_verdicts

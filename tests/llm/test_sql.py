@@ -5,7 +5,12 @@ import pytest
 from starledger.llm import queries
 from tests.support import assert_rows
 
-WITH_SQL = [queries.boilerplate_removal, queries.benchmark_contamination, queries.near_duplicate_groups]
+WITH_SQL = [
+    queries.boilerplate_removal,
+    queries.benchmark_contamination,
+    queries.near_duplicate_groups,
+    queries.phrase_collocations,
+]
 
 
 @pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: query.__name__)
