@@ -1,9 +1,8 @@
 """Scoring texts with a class-based n-gram model (Brown et al., 1992) that is learnt from the corpus.
 
 A token's probability is that of its class after the preceding classes, times that of the word within
-its class. The lexicon holds every training word, with its count and class, and stays a table. The
-commonest words are exchanged until their classes settle, which seeds the classes. All other words then
-make their exchange in parallel, each on the classes that it has seen on both sides in the whole corpus.
+its class. The lexicon holds every training word, with its count and class, and stays a table. All its
+words, however rare or common, find their classes by the same exchange, in ``word_classes``.
 """
 
 import math
@@ -26,10 +25,11 @@ from starledger.llm.batches import (
     map_texts,
     owners_of,
     pooled,
-    run_starts,
     slices,
 )
-from starledger.llm.exchange import END, FIXED_CLASSES, RARE, class_bigrams, exchange, neighbour_gains
+from starledger.llm.exchange import END, FIXED_CLASSES, RARE
+from starledger.llm.ranks import rank_by_frequency
+from starledger.llm.word_classes import cluster_words
 from starledger.llm.words import Words
 from starledger.operators.skew import join_per_key
 from starledger.sources.scratch import materialize
@@ -42,16 +42,18 @@ class ClassModel:
     """The shape of the model: n-grams of ``order`` classes, of which there are ``n_classes``.
 
     Words seen fewer than ``min_count`` times share a class with the unknown word. ``smoothing`` is added to
-    every word's count. The ``seed_words`` commonest words seed the classes. The ``cached_words`` commonest
-    are broadcast for scoring and all others are joined, which changes no result.
+    every word's count. The classes have settled when a sweep gains less than ``tolerance`` nats per token.
+    The ``cached_words`` commonest words are broadcast for scoring, and the classes of the ``cached_classes``
+    commonest for clustering. All others are joined, which changes no result.
     """
 
     order: int = 3
     n_classes: int = 64
     min_count: int = 2
     smoothing: float = 0.1
-    seed_words: int = 1024
+    tolerance: float = 0.01
     cached_words: int = 1 << 18
+    cached_classes: int = 1 << 24
 
     def __post_init__(self) -> None:
         if not (FIXED_CLASSES < self.n_classes <= _PENDING and 1 < self.n_classes**self.order <= 1 << 24):
@@ -65,8 +67,9 @@ def score_texts(docs: DataFrame, training: Column, model: ClassModel = ClassMode
     and then one end token. Returns doc_id, trained_on, n_tokens, n_known (seen in training), train_tokens,
     score (the log10 probability), perplexity, and base_score, the same under a smoothed unigram model.
     Both models spread all probability over the training tokens and one unknown word. A null text is just
-    its end. Repeated rows are each learnt from and scored. Without training rows every token is unknown,
-    and no rows give no rows.
+    its end, and a very long one is scored whole. Repeated rows are each learnt from and scored, and other
+    columns are ignored. Equally common words go by their hash, and equally good classes by their number, so
+    reruns agree. Without training rows every token is unknown, and no rows give no rows.
     """
     texts = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("trained_on"), "text")
     lexicon = learn_lexicon(texts.where("trained_on"), model)
@@ -109,22 +112,12 @@ def learn_lexicon(docs: DataFrame, model: ClassModel = ClassModel()) -> DataFram
         hashes = ([Words(part["text"]).hashes().view(np.int64)] for part in slices(batches))
         return (np.unique(words, return_counts=True) for (words,) in pooled(hashes))
 
-    counts = map_batches(texts, count_words, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    frequent = counts.where(F.col("uses") >= model.min_count)
-    seeds = frequent.orderBy(F.desc("uses"), "word").limit(model.seed_words).toArrow()
-    seed_index, size = pd.Index(seeds["word"].to_numpy()), len(seeds) + FIXED_CLASSES
-
-    def bigram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for part in slices(batches):
-            _, stream = _token_stream(part["text"], seed_index)
-            yield stream[:-1] * size + stream[1:]
-
-    bigrams = _count_cells(texts, bigram_cells, size * size).reshape(size, size)
-    classes = exchange(bigrams, model.n_classes)
-    gains = neighbour_gains(class_bigrams(bigrams, classes, model.n_classes))
-    others = _exchange_in_parallel(_contexts(texts, seed_index, classes), gains, model)
-    placed = seeds.append_column("word_class", pa.array(classes[FIXED_CLASSES:], pa.int32()))
-    return materialize(others.unionByName(docs.sparkSession.createDataFrame(placed, others.schema)))
+    counted = map_batches(texts, count_words, "key long, uses long").groupBy("key")
+    counts, is_rare = materialize(counted.agg(F.sum("uses").alias("uses"))), F.col("uses") < model.min_count
+    ranked = rank_by_frequency(counts.where(~is_rare))
+    classes = cluster_words(texts, ranked, model.n_classes, model.tolerance, model.cached_classes)
+    placed = ranked.join(classes, "rank").select("key", "uses", "word_class")
+    return materialize(placed.union(counts.where(is_rare).select("*", F.lit(RARE))).withColumnRenamed("key", "word"))
 
 
 def _commonest(lexicon: DataFrame, limit: int) -> pa.Table:
@@ -135,14 +128,6 @@ def _commonest(lexicon: DataFrame, limit: int) -> pa.Table:
     return lexicon.where(F.col("uses") > (too_few or 0)).toArrow()
 
 
-def _token_stream(texts: pa.Array, seed_index: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The words' hashes, and all texts as one stream of seed numbers, with an end before and after each text."""
-    words = Words(texts)
-    hashes = words.hashes().view(np.int64)
-    found = seed_index.get_indexer(hashes)
-    return hashes, np.insert(np.where(found < 0, RARE, found + FIXED_CLASSES), words.offsets, END)
-
-
 def _count_cells(
     frame: DataFrame, cells_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int
 ) -> np.ndarray:
@@ -158,52 +143,6 @@ def _count_cells(
     return np.bincount(table["cell"].to_numpy(), table["hits"].to_numpy(), size).astype(float)
 
 
-def _contexts(texts: DataFrame, seed_index: pd.Index, classes: np.ndarray) -> DataFrame:
-    """Rows of a ``word`` that is no seed and its ``neighbours``: for each use, the classes before and after it."""
-
-    def sightings(part: pa.RecordBatch) -> Columns:
-        hashes, stream = _token_stream(part["text"], seed_index)
-        places = np.flatnonzero(stream == RARE)
-        around = classes.astype(np.uint8)[np.stack([stream[places - 1], stream[places + 1]], axis=1)]
-        return hashes[stream[stream != END] == RARE], around.view(np.uint16).ravel()
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for words, around in pooled(map(sightings, slices(batches))):
-            order = np.argsort(words)
-            starts = run_starts(words[order])
-            yield words[order[starts]], as_binary(np.append(starts, len(words)), around[order])
-
-    return map_batches(texts, gather, "word long, neighbours binary")
-
-
-def _exchange_in_parallel(contexts: DataFrame, gains: np.ndarray, model: ClassModel) -> DataFrame:
-    """Move each word out of the rare class into the one where it gains most.
-
-    The hot words are seeds and take no part, and a word's rows are summed as they stream past.
-    """
-
-    def decide(words: np.ndarray, neighbours: np.ndarray) -> Columns:
-        uses = neighbours.sum(axis=1) // 2
-        best = FIXED_CLASSES + np.argmax(neighbours.astype(float) @ gains[:, FIXED_CLASSES:], axis=1)
-        return words, uses, np.where(uses >= model.min_count, best, RARE)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        last_word, last_neighbours = np.zeros(0, np.int64), np.zeros((0, len(gains)), np.int64)
-        for part in slices(batches, "neighbours"):
-            words, row_word = np.unique(np.append(last_word, part["word"].to_numpy()), return_inverse=True)
-            offsets, sides = from_binary(part["neighbours"], np.uint8)
-            cells = np.repeat(row_word[len(last_word) :] * len(gains), np.diff(offsets)) + sides
-            cells[1::2] += model.n_classes
-            neighbours = np.bincount(cells, minlength=len(words) * len(gains)).reshape(len(words), -1)
-            neighbours[: len(last_word)] += last_neighbours
-            yield decide(words[:-1], neighbours[:-1])
-            last_word, last_neighbours = words[-1:], neighbours[-1:]
-        yield decide(last_word, last_neighbours)
-
-    by_word = contexts.repartition("word").sortWithinPartitions("word")
-    return map_batches(by_word, run, "word long, uses long, word_class int")
-
-
 def _encode(texts: DataFrame, lexicon: DataFrame, model: ClassModel) -> DataFrame:
     """Replace each text by n_words, n_known, log_counts (of its words, smoothed) and its ``classes``, a byte each."""
     cached = _commonest(lexicon, model.cached_words)

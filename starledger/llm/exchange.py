@@ -2,73 +2,75 @@
 
 The model's log likelihood is, up to a constant, the sum of n log n over the counts of class pairs,
 less twice that sum over the counts of classes. A word is exchanged into the class where it adds most.
+
+A word's *context* is a row of counts: the classes before it, the classes after it, and last how often it
+follows itself, which the other two leave out.
 """
 
 import numpy as np
 
-# Two classes that no word is exchanged into: the end of a text, and the words not placed elsewhere.
+# Two classes that no word is exchanged into: the end of a text, and the words too rare to be placed.
 END, RARE = 0, 1
 FIXED_CLASSES = 2
 
-_GAIN_UNITS = 1 << 10
+# A word with fewer uses than this share of an average class hardly changes the class that it joins.
+_LIGHT_SHARE = 4e-3
+_TRIALS_AT_ONCE = 1 << 11
 
 
-def exchange(bigrams: np.ndarray, n_classes: int, max_sweeps: int = 20) -> np.ndarray:
-    """The class of each word of a square table of bigram counts, whose first rows stand for the fixed classes.
+def log_likelihood(pairs: np.ndarray) -> float:
+    return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=1)).sum()
 
-    Words move one at a time, so the likelihood never falls, until a sweep moves none.
-    """
-    words = np.arange(len(bigrams))
-    classes = np.where(words < FIXED_CLASSES, words, FIXED_CLASSES + words % (n_classes - FIXED_CLASSES))
-    pairs = class_bigrams(bigrams, classes, n_classes)
-    with_others = bigrams * (1 - np.eye(len(bigrams)))
-    for _ in range(max_sweeps):
-        earlier = classes.copy()
-        for word in words[FIXED_CLASSES:]:
-            before = np.bincount(classes, with_others[:, word], n_classes)
-            after = np.bincount(classes, with_others[word], n_classes)
-            neighbours = before, after, bigrams[word, word]
-            _shift(pairs, classes[word], *neighbours, sign=-1)
-            gains = _gains(pairs, *neighbours)
-            best = FIXED_CLASSES + np.argmax(gains[FIXED_CLASSES:])
-            if not np.isclose(gains[best], gains[classes[word]], rtol=1e-12):
-                classes[word] = best
-            _shift(pairs, classes[word], *neighbours, sign=1)
-        if (classes == earlier).all():
-            break
-    return classes
-
-
-def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    membership = np.eye(n_classes)[classes]
-    return membership.T @ bigrams @ membership
-
-
-def neighbour_gains(pairs: np.ndarray) -> np.ndarray:
-    """What one neighbour adds to the likelihood if a word that is small beside the classes joins each class.
-
-    Rows are the class before the word, then the class after it. The gains are whole numbers, so that
-    their sums do not depend on the order of adding.
-    """
-    sizes = pairs.sum(axis=1) + 1
-    expected = np.outer(sizes, sizes) / sizes.sum()
-    association = np.log((pairs + 1) / (expected + 1))
-    return np.rint(np.concatenate([association, association.T]) * _GAIN_UNITS)
 
+def best_classes(pairs: np.ndarray, classes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """For each word, the class that raises the likelihood most if it alone moves there from its own.
 
-def _shift(pairs: np.ndarray, target: int, before: np.ndarray, after: np.ndarray, doubled: float, sign: int) -> None:
-    pairs[:, target] += sign * before
-    pairs[target] += sign * after
-    pairs[target, target] += sign * doubled
+    A heavy word tries every class. A light word tries the one that is best to first order. Each trial is
+    exact. A word stays unless it gains, and among equal gains the lowest class wins. An empty class is not
+    tried: every word would like to have it to itself, and they would all end up in it together.
+    """
+    n_classes, sizes = len(pairs), pairs.sum(axis=1) + 1
+    association = np.log((pairs + 1) / (np.outer(sizes, sizes) / sizes.sum() + 1))
+    # These are whole numbers, so that their sums do not depend on the order of adding.
+    first_order = contexts @ np.rint(np.concatenate([association, association.T, [np.diag(association)]]) * 1024)
+    is_open = (np.arange(n_classes) >= FIXED_CLASSES) & (sizes > 1)
+    tried = np.outer(contexts[:, n_classes:].sum(axis=1) >= _LIGHT_SHARE * sizes.mean(), is_open)
+    tried[np.arange(len(classes)), np.where(is_open, first_order, -np.inf).argmax(axis=1)] = True
+    tried[np.arange(len(classes)), classes] = False
+    restless = np.flatnonzero(tried.any(axis=1))
+    tried[restless, classes[restless]] = True
+
+    gains, (words, targets) = np.full(tried.shape, -np.inf), np.nonzero(tried)
+    for start in range(0, len(words), _TRIALS_AT_ONCE):
+        word, target = words[start : start + _TRIALS_AT_ONCE], targets[start : start + _TRIALS_AT_ONCE]
+        gains[word, target] = _gains(pairs, classes[word], target, contexts[word])
+    gains, chosen = gains[restless], classes.copy()
+    better = ~np.isclose(gains.max(axis=1), gains[np.arange(len(restless)), classes[restless]], rtol=1e-10)
+    chosen[restless[better]] = gains[better].argmax(axis=1)
+    return chosen
+
+
+def _gains(pairs: np.ndarray, own: np.ndarray, target: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The change in likelihood if each word, once taken out of its own class, joins its target."""
+    trial, n_classes = np.arange(len(own)), len(pairs)
+    before, after, doubled = contexts[:, :n_classes], contexts[:, n_classes:-1], contexts[:, -1]
+    uses, returns = after.sum(axis=1) + doubled, own == target
+    row, column = pairs[target] - returns[:, None] * after, pairs.T[target] - returns[:, None] * before
+    row[trial, own] -= before[trial, target] + returns * doubled
+    column[trial, own] -= after[trial, target] + returns * doubled
 
+    def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+        return _n_log_n(counts + added) - _n_log_n(counts)
 
-def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, doubled: float) -> np.ndarray:
-    """The exact change in likelihood for each class, if a word with these neighbours joins it."""
+    def total_growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+        cells = np.nonzero(added)
+        return np.bincount(cells[0], growth(counts[cells], added[cells]), len(own))
+
+    inner, into, out_of = row[trial, target], before[trial, target], after[trial, target]
+    crossing = growth(inner, into + out_of + doubled) - growth(inner, into) - growth(inner, out_of)
+    size = pairs.sum(axis=1)[target] - returns * uses
+    return total_growth(row, after) + total_growth(column, before) + crossing - 2 * growth(size, uses)
 
-    def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return (counts + added) * np.log(np.maximum(counts + added, 1)) - counts * np.log(np.maximum(counts, 1))
 
-    own, uses = np.diag(pairs), after.sum() + doubled
-    crossing = growth(own, before + after + doubled) - growth(own, before) - growth(own, after)
-    in_pairs = growth(pairs, after).sum(axis=1) + growth(pairs.T, before).sum(axis=1) + crossing
-    return in_pairs - 2 * growth(pairs.sum(axis=1) + before, uses)
+def _n_log_n(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from dataclasses import replace
 from math import fsum, log10
 from random import Random
 from zlib import crc32
@@ -9,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.llm.class_ngrams import ClassModel, learn_lexicon, score_texts
-from starledger.llm.exchange import END, FIXED_CLASSES, RARE, class_bigrams, exchange
+from starledger.llm.exchange import END, FIXED_CLASSES, RARE, best_classes
 from starledger.llm.queries import language_model_scores
 from starledger.llm.words import Words
 from tests.llm.corpus import documents, numbered, odd_rows, words_of
 from tests.support import assert_rows, rows_of
 
-SMALL = ClassModel(n_classes=5, seed_words=12, cached_words=20)
+SMALL = ClassModel(n_classes=5, cached_words=20)
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +28,8 @@ def sentences() -> list[str]:
     ]
 
 
-def classes_of(spark, texts: list[str]) -> dict[str, int]:
-    lexicon = dict(rows_of(learn_lexicon(documents(spark, numbered(texts)), SMALL), "word", "word_class"))
+def classes_of(spark, texts: list[str], model: ClassModel = SMALL) -> dict[str, int]:
+    lexicon = dict(rows_of(learn_lexicon(documents(spark, numbered(texts)), model), "word", "word_class"))
     words = Words(pa.array(texts))
     return dict(zip(words.strings().to_pylist(), map(lexicon.get, words.hashes().view(np.int64).tolist())))
 
@@ -53,29 +54,51 @@ def test_counts_and_unigram_scores_equal_brute_force_and_classes_predict_better(
     assert result.where("held_out AND doc_id >= 0").agg(gain).first()[0] > 0.1
 
 
-def test_no_single_exchange_improves_the_settled_classes():
+def test_each_word_is_offered_the_exchange_that_raises_the_likelihood_most():
     bigrams = np.random.default_rng(0).geometric(0.2, (16, 16)) - 1.0
     bigrams += bigrams.T + np.roll(np.eye(16), 1, axis=1) * 9
+    words, with_others = range(FIXED_CLASSES, 16), bigrams * (1 - np.eye(16))
+    classes = np.array([END, RARE, *(FIXED_CLASSES + word % 4 for word in words)])
 
-    def likelihood(classes: np.ndarray) -> float:
-        pairs = class_bigrams(bigrams, classes, 6)
-        sizes = pairs.sum(axis=1)
+    def likelihood(word: int, target: int) -> float:
+        members = np.eye(6)[np.where(np.arange(16) == word, target, classes)]
+        pairs, sizes = members.T @ bigrams @ members, members.T @ bigrams.sum(axis=1)
         return (pairs * np.log(np.maximum(pairs, 1))).sum() - 2 * (sizes * np.log(np.maximum(sizes, 1))).sum()
 
-    settled = exchange(bigrams, 6)
-    moves = [(word, target) for word in range(FIXED_CLASSES, 16) for target in range(FIXED_CLASSES, 6)]
-    best_move = max(likelihood(np.where(np.arange(16) == word, target, settled)) for word, target in moves)
-    assert best_move == pytest.approx(likelihood(settled), abs=1e-6)
+    for _ in range(100):
+        members = np.eye(6)[classes]
+        contexts = np.hstack([with_others.T @ members, with_others @ members, np.diag(bigrams)[:, None]])
+        offered = best_classes(members.T @ bigrams @ members, classes[words], contexts[words])
+        assert offered.tolist() == [max(range(FIXED_CLASSES, 6), key=lambda to: likelihood(no, to)) for no in words]
+        if not len(moving := np.flatnonzero(offered != classes[words])):
+            return
+        classes[words[moving[0]]] = offered[moving[0]]
+    pytest.fail("the classes did not settle")
 
 
-def test_words_beyond_the_seeds_join_the_class_of_their_kind(spark, sentences, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+def test_words_join_the_class_of_their_kind_however_they_are_sharded(spark, sentences, settings, monkeypatch):
     classes, uses = classes_of(spark, sentences), Counter(" ".join(sentences).split())
     placed = {word: word_class for word, word_class in classes.items() if uses[word] >= 5}
-    assert len(placed) > 3 * SMALL.seed_words
+    assert len(placed) > 36
     assert len({(word[0], word_class) for word, word_class in placed.items()}) == len(set(placed.values())) == 3
     assert all((word_class == RARE) == (uses[word] == 1) for word, word_class in classes.items())
 
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    for name, size in {"_TOKENS_PER_SHARD": 500, "_EDGES_AT_ONCE": 50, "_WORDS_AT_ONCE": 4}.items():
+        monkeypatch.setattr(f"starledger.llm.word_classes.{name}", size)
+    assert classes_of(spark, sentences, replace(SMALL, cached_classes=24)) == classes
+
+
+def test_the_kinds_of_a_small_language_get_classes_of_their_own(spark):
+    random, languages = Random(0), [("abc", 400, 1500), ("xyz", 100, 150)]
+    texts = [
+        " ".join(f"{kind}{random.randrange(n_words)}" for kind in kinds * 40)
+        for kinds, n_words, n_texts in languages
+        for _ in range(n_texts)
+    ]
+    small = {(word_class, word[0]) for word, word_class in classes_of(spark, texts).items() if word[0] in "xyz"}
+    assert len(small) == len(dict(small))
+
 
 def test_scores_equal_a_plain_class_trigram_model(spark, sentences):
     training, texts = sentences[:150], [*sentences, "c1 b1 a1 unseen"]
