@@ -1,24 +1,23 @@
 """Rejecting texts that do not look like any language of the corpus.
 
-Two base rules catch texts that are too short or too repetitive. The others are compared with a
-reference for each language, in two histograms: classes of characters, and the language's commonest
-words. Everything is computed within a document's row, so texts are never shuffled.
+Two base rules catch texts that are too short or too repetitive. The others are compared with the
+reference of their language, in two histograms: classes of characters, and the language's commonest words.
+Only those that diverge are read again, and find the language that suits them best by a join on their words.
+So neither the work nor a verdict depends on how many languages there are.
 """
 
-import json
 import math
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.columns import WORD, bind, doc_key, joined_words, matches, text_or_empty, total, whole_row
-from starledger.llm.tables import without_keys
-from starledger.operators.skew import top_per_group
-from starledger.sources.scratch import materialize
+from starledger.llm.columns import WORD, bind, joined_words, matches, text_or_empty, total, whole_row
+from starledger.operators.skew import broadcast_if_small, join_per_key, top_per_group
+from starledger.sources.places import place_in, placed, rows_at
+from starledger.sources.scratch import materialize, release
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -30,7 +29,8 @@ _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{Lo}\p{Lm}\p{M}", r"\p{N}", ".,;:。、
 _PLAIN_WORD = r"(?<!\S)[\p{L}\p{M}]+(?!\S)"
 _MAX_COMMON_WORD_CHARS = 32
 _CLASS_COUNT = len(_RARER_CLASSES) + 3
-_REFERENCES_TYPE = "array<struct<lang:string,chars:array<double>,words:array<string>,shares:array<double>>>"
+# Where the histogram counts lower-case letters, and letters that have no case.
+_LOWER_CASE, _CASELESS = 0, 4
 _BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
@@ -39,8 +39,7 @@ class DivergenceRules:
     """Limits on the Jensen-Shannon distances, which run from 0 to 1, and the least text that they apply to.
 
     A language gets a reference of ``common_words`` words if it has ``min_reference_docs`` documents that
-    pass the base rules. References are part of the query plan, so a pass over the texts takes on
-    ``languages_per_pass`` of them, the largest first, and further passes judge the other languages.
+    pass the base rules.
     """
 
     max_char_distance: float = 0.2
@@ -49,7 +48,6 @@ class DivergenceRules:
     min_words: int = 50
     common_words: int = 24
     min_reference_docs: int = 10
-    languages_per_pass: int = 500
 
 
 def judge_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules(), row: Column | None = None) -> DataFrame:
@@ -57,70 +55,114 @@ def judge_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules(), r
 
     Words are runs without ASCII white space. n_words, word_chars, n_symbols, n_dup_lines (lines with a word
     that equal an earlier line) and n_repeat_words (words in a run of five that occurs twice) describe the
-    text, and base_failed says that it has under 10 words or over 20% repeated ones. char_distance and
-    word_distance are those to ``nearest_lang``, the reference of the same pass that fits best, so a wrong
-    label does no harm. ``kept`` needs the base rules and both distances to hold.
-
-    A histogram of too little text is not held against a document, nor is any if its language has no
-    reference. A null text is empty and fails the base rules. A null lang is the language ``und``. Repeated
-    rows each get their verdict, and no rows give no rows.
+    text, and base_failed says that it has under 10 words or over 20% repeated ones. ``kept`` needs the base
+    rules to hold, and char_distance and word_distance to stay within their limits for one of these, in turn:
+
+    1. The reference of the text's own lang.
+    2. Of the references that share a word with it, that of the least word distance, and among equal ones the
+       least lang. So a wrong label does no harm.
+    3. Only if its own lang has no reference: the shape of the largest language. How often the text repeats its
+       own commonest words stands in for the words, and all letters but capitals count as one class.
+
+    The distances are to the first that fits, or else the first tried, and ``nearest_lang`` names it; it is null
+    for a shape. A histogram of too little text is not held against a document, and without any reference only
+    the base rules apply. A null text is empty and fails them, and a very long one is measured whole. A null
+    lang is the language ``und``. Repeated rows each get their verdict, and no rows give no rows.
     """
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    docs, lang = placed(docs), F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     row = whole_row() if row is None else row.alias("row")
-    texts, verdicts = docs.select(row, lang.alias("lang"), text_or_empty().alias("text")), []
-    while len(common := _common_words(texts, rules)) == rules.languages_per_pass:
-        in_pass = F.col("lang").isin(*common)
-        verdicts.append(_judge(texts.where(in_pass), common, rules))
-        texts = texts.where(~in_pass)
-    return reduce(DataFrame.union, verdicts, _judge(texts, common, rules))
+    texts = docs.select(row, place_in(docs), lang.alias("lang"), text_or_empty().alias("text"))
+    common = materialize(_common_words(texts, rules))
+    profiles = materialize(_profile(join_per_key(texts, broadcast_if_small(common), ["lang"], "left")))
+    references = materialize(_references(profiles, common, rules))
+
+    own_counts = F.transform("shares", lambda _, index: F.try_element_at("word_counts", index + 1))
+    own = _fit(rules, F.col("lang"), F.col("char_counts"), F.col("chars"), own_counts, F.col("shares"))
+    compared = join_per_key(profiles, references, ["lang"], "left").select(
+        *profiles.drop("lang", "word_counts").columns,
+        F.when(F.col("chars").isNotNull() & (F.col("n_words") > 0), own).alias("fit"),
+    )
+    first = materialize(compared)
+    release(profiles)
+    in_doubt = ~F.col("base_failed") & F.coalesce("fit.diverges", F.lit(True))
+    judged = first.where(~in_doubt).unionByName(_second_hearing(texts, first.where(in_doubt), references, rules))
+    kept = ~F.col("base_failed") & ~F.coalesce("fit.diverges", F.lit(False))
+    distances = ["fit.nearest_lang", "fit.char_distance", "fit.word_distance"]
+    return judged.select("row", *_BASE_COLUMNS, kept.alias("kept"), *distances)
 
 
 def keep_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    key = F.struct(doc_key(), "lang")
-    return without_keys(docs, key, materialize(judge_quality(docs, rules, key).where(~F.col("kept")).select("row")))
+    """The rows that ``judge_quality`` keeps, with all their columns. They are fetched without a shuffle."""
+    docs = placed(docs)
+    return rows_at(docs, judge_quality(docs, rules, place_in(docs)).where("kept").select(F.col("row").alias("place")))
 
 
 def jensen_shannon_distance(one: Column, other: Column) -> Column:
     """The root of the Jensen-Shannon divergence, in bits, of two arrays of shares."""
-
-    def term(p: Column, q: Column) -> Column:
-        return F.when(p * q > 0, p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q))).otherwise(p + q)
-
-    return F.sqrt(F.greatest(total(F.zip_with(one, other, term), "double") / 2, F.lit(0.0)))
-
-
-def _judge(texts: DataFrame, common: dict[str, list[str]], rules: DivergenceRules) -> DataFrame:
-    """The verdicts on texts, by the references of the languages whose ``common`` words are given."""
-    profiles = materialize(_profile(texts, sorted({word for words in common.values() for word in words})))
-    references = _references(profiles, common, rules)
-
-    all_references = F.from_json(F.lit(json.dumps(references)), _REFERENCES_TYPE)
-    fit = F.array_min(F.transform(all_references, lambda reference: _compare(reference, rules)))
-    judged = F.col("lang").isin([reference["lang"] for reference in references])
-    # As a generator's output, the fit is computed once even if a caller filters on the verdict.
-    return profiles.select("*", F.explode(F.array(F.when(F.col("n_words") > 0, fit))).alias("fit")).select(
-        "row",
-        *_BASE_COLUMNS,
-        (~F.col("base_failed") & ~(judged & F.col("fit.diverges"))).alias("kept"),
-        "fit.nearest_lang",
-        "fit.char_distance",
-        "fit.word_distance",
+    return F.sqrt(F.greatest(total(F.zip_with(one, other, _divergence_term), "double") / 2, F.lit(0.0)))
+
+
+def _divergence_term(p: Column, q: Column) -> Column:
+    return F.when(p * q > 0, p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q))).otherwise(p + q)
+
+
+def _second_hearing(texts: DataFrame, doubtful: DataFrame, references: DataFrame, rules: DivergenceRules) -> DataFrame:
+    """The doubtful profiles, with the ``fit`` of another language or of the largest one's shape where that helps."""
+    largest = references.orderBy(F.desc("docs"), "lang").first()
+    if largest is None:
+        return doubtful
+    all_counts = bind(F.sort_array(matches(F.lower("text"), WORD)), _run_lengths).alias("uses")
+    reread = rows_at(texts.select("place", "text"), doubtful).select("place", all_counts)
+    counted = materialize(reread.withColumn("length", total(F.map_values("uses"))))
+    nearest = join_per_key(_nearest_languages(counted, references), references, ["lang"])
+
+    def without_script(classes: Column) -> Column:
+        letters = {_LOWER_CASE: classes[_LOWER_CASE] + classes[_CASELESS], _CASELESS: F.lit(0)}
+        return F.array(*(letters.get(index, classes[index]) for index in range(_CLASS_COUNT)))
+
+    def repeats(falling: Column) -> Column:
+        return F.array(*(F.get(falling, index) - 1 for index in range(len(largest.shares))))
+
+    own, char_counts = F.col("fit"), F.col("char_counts")
+    other_counts = F.transform(F.split("common", ","), lambda word: F.try_element_at("uses", word))
+    other = _fit(rules, F.col("lang"), char_counts, F.col("chars"), other_counts, F.col("shares"))
+    shape = _fit(
+        rules,
+        F.lit(None).cast("string"),
+        without_script(char_counts),
+        without_script(F.lit(largest.chars)),
+        bind(F.sort_array(F.map_values("uses"), asc=False), repeats),
+        F.lit(sorted(largest.shares, reverse=True)),
     )
-
-
-def _common_words(texts: DataFrame, rules: DivergenceRules) -> dict[str, list[str]]:
-    """Each language's words that most documents use. Counting documents keeps a repeated word from buying a place."""
+    tried = F.array_compact(F.array(own, F.when(F.col("lang").isNotNull(), other), F.when(own.isNull(), shape)))
+    chosen = bind(tried, lambda fits: F.concat(F.filter(fits, lambda fit: ~fit["diverges"]), fits)[0])
+    heard = doubtful.join(nearest, "place", "left").join(counted, "place")
+    return materialize(heard.withColumn("fit", chosen).select(*doubtful.columns))
+
+
+def _nearest_languages(counted: DataFrame, references: DataFrame) -> DataFrame:
+    """The lang of least word distance for each place. Words that a text lacks add a sum that is known beforehand."""
+    listed = F.explode(F.map_from_arrays(F.split("common", ","), "shares")).alias("word", "share")
+    vocabulary = references.select("lang", total(F.col("shares"), "double").alias("covered"), listed)
+    used = counted.select("place", "length", F.explode("uses").alias("word", "count"))
+    own, share, covered = F.col("count") / F.col("length"), F.col("share"), F.col("covered")
+    rest = _divergence_term(F.greatest(1 - F.sum(own), F.lit(0.0)), F.greatest(1 - covered, F.lit(0.0)))
+    divergence = F.round(F.sum(_divergence_term(own, share) - share) + covered + rest, 9).alias("divergence")
+    pairs = join_per_key(used, broadcast_if_small(vocabulary), ["word"]).groupBy("place", "lang", "covered")
+    return pairs.agg(divergence).groupBy("place").agg(F.min(F.struct("divergence", "lang"))["lang"].alias("lang"))
+
+
+def _common_words(texts: DataFrame, rules: DivergenceRules) -> DataFrame:
+    """Each language's ``common`` words, with commas between. They go by documents, so repeating one buys no place."""
     used = texts.select("lang", F.explode(F.array_distinct(matches(F.lower("text"), _PLAIN_WORD))).alias("word"))
     counts = used.groupBy("lang", "word").count()
     eligible = counts.where((F.col("count") > 1) & (F.length("word") <= _MAX_COMMON_WORD_CHARS))
     best = top_per_group(eligible, ["lang"], [F.desc("count"), "word"], rules.common_words)
-    lists = best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"), F.max("count").alias("docs"))
-    return {row.lang: row.words for row in lists.orderBy(F.desc("docs"), "lang").take(rules.languages_per_pass)}
+    return best.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("word")), ",").alias("common"))
 
 
-def _profile(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Replace each text by its base counts and its two histograms."""
+def _profile(texts: DataFrame) -> DataFrame:
+    """Replace each text by its base counts and its two histograms. Words go by their number in ``common``."""
 
     def count_rarer(characters: str) -> Column:
         return F.length(F.regexp_replace("rarer", f"[^{characters}]+", ""))
@@ -134,9 +176,10 @@ def _profile(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
             "rarer": F.regexp_replace(thinned, r"[\p{Ll}\s]+", ""),
         }
     )
-    common = F.transform(F.filter("words", lambda word: F.lower(word).isin(*vocabulary)), lambda word: F.lower(word))
-    counted = parts.select(
+    common = F.array_remove(F.transform("words", lambda word: F.find_in_set(F.lower(word), F.col("common"))), 0)
+    counted = parts.fillna("", "common").select(
         "row",
+        "place",
         "lang",
         F.length("text").alias("n_chars"),
         F.length("rarer").alias("n_rarer"),
@@ -212,61 +255,56 @@ def _run_lengths(ordered: Column) -> Column:
     return bind(F.array_compact(last_places), from_ends)
 
 
-def _references(profiles: DataFrame, common: dict[str, list[str]], rules: DivergenceRules) -> list[dict]:
-    """Each language's histograms over all its documents that pass the base rules.
+def _references(profiles: DataFrame, common: DataFrame, rules: DivergenceRules) -> DataFrame:
+    """Each language's histograms, ``chars`` and ``shares``, over all its documents that pass the base rules.
 
     Character shares are medians, which junk in the corpus cannot drag towards itself. They are taken
     to three decimals, so an exact median needs a bounded count table.
     """
-    sound = profiles.where(~F.col("base_failed") & F.col("lang").isin(*common))
     medians = [F.median(F.round(F.col("char_counts")[index] / F.col("n_chars"), 3)) for index in range(_CLASS_COUNT)]
-    own_words = F.from_json(F.lit(json.dumps(common)), "map<string,array<string>>")[F.col("lang")]
-    uses = [F.sum(F.try_element_at("word_counts", F.get(own_words, index))) for index in range(rules.common_words)]
-    languages = sound.groupBy("lang").agg(
+    uses = [F.sum(F.try_element_at("word_counts", F.lit(index + 1))) for index in range(rules.common_words)]
+    languages = profiles.where(~F.col("base_failed")).groupBy("lang").agg(
         F.count("*").alias("docs"),
         F.sum("n_words").alias("n_words"),
-        F.array(*medians).alias("chars"),
+        F.array(*medians).alias("medians"),
         F.array(*uses).alias("uses"),
     )
-    return [
-        {
-            "lang": row.lang,
-            "chars": [share / (sum(row.chars) or 1) for share in row.chars],
-            "words": common[row.lang],
-            "shares": [(count or 0) / row.n_words for count in row.uses[: len(common[row.lang])]],
-        }
-        for row in languages.where(F.col("docs") >= rules.min_reference_docs).collect()
-    ]
+    return languages.where(F.col("docs") >= rules.min_reference_docs).join(common, "lang").select(
+        "lang",
+        "docs",
+        "common",
+        _shares(F.col("medians"), total(F.col("medians"), "double")).alias("chars"),
+        _shares(F.slice("uses", 1, F.size(F.split("common", ","))), F.col("n_words")).alias("shares"),
+    )
 
 
-def _compare(reference: Column, rules: DivergenceRules) -> Column:
-    """How a profile fits one reference, as a struct that sorts better fits first."""
-    n_chars, n_words = F.col("n_chars"), F.col("n_words")
+def _shares(counts: Column, whole: Column) -> Column:
+    return F.transform(counts, lambda count: F.coalesce(F.try_divide(count, whole), F.lit(0.0)))
 
-    def share_of(word: Column) -> Column:
-        return F.coalesce(F.try_element_at("word_counts", word) / n_words, F.lit(0.0))
 
-    def with_other_words(shares: Column) -> Column:
-        return F.array_append(shares, F.greatest(1 - total(shares, "double"), F.lit(0.0)))
+def _fit(
+    rules: DivergenceRules, lang: Column, char_counts: Column, chars: Column, word_counts: Column, shares: Column
+) -> Column:
+    """How a profile's two arrays of counts fit a reference's two arrays of shares."""
+    n_chars, n_words = F.col("n_chars"), F.col("n_words")
+
+    def with_other_words(listed: Column) -> Column:
+        return F.array_append(listed, F.greatest(1 - total(listed, "double"), F.lit(0.0)))
 
     def beyond(distance: Column, limit: float, bins: int, size: Column) -> Column:
         # A sample of the reference itself diverges from it by about (bins - 1) / (8 ln 2 size); twice that is allowed.
         return distance * distance > limit**2 + (bins - 1) / (4 * math.log(2) * size)
 
     def verdict(distances: Column) -> Column:
-        chars, words = distances[0], distances[1]
-        odd_chars = beyond(chars, rules.max_char_distance, _CLASS_COUNT, n_chars)
-        odd_words = beyond(words, rules.max_word_distance, rules.common_words + 1, n_words)
+        odd_chars = beyond(distances[0], rules.max_char_distance, _CLASS_COUNT, n_chars)
+        odd_words = beyond(distances[1], rules.max_word_distance, rules.common_words + 1, n_words)
         return F.struct(
             ((odd_chars & (n_chars >= rules.min_chars)) | (odd_words & (n_words >= rules.min_words))).alias("diverges"),
-            (chars + words).alias("distance"),
-            reference["lang"].alias("nearest_lang"),
-            chars.alias("char_distance"),
-            words.alias("word_distance"),
+            lang.alias("nearest_lang"),
+            distances[0].alias("char_distance"),
+            distances[1].alias("word_distance"),
         )
 
-    char_shares = F.transform("char_counts", lambda count: count / n_chars)
-    word_shares = bind(F.transform(reference["words"], share_of), with_other_words)
-    char_distance = jensen_shannon_distance(char_shares, reference["chars"])
-    word_distance = jensen_shannon_distance(word_shares, with_other_words(reference["shares"]))
-    return bind(F.array(char_distance, word_distance), verdict)
+    word_shares = bind(_shares(word_counts, n_words), with_other_words)
+    char_distance = jensen_shannon_distance(_shares(char_counts, n_chars), chars)
+    return bind(F.array(char_distance, jensen_shannon_distance(word_shares, with_other_words(shares))), verdict)

@@ -1,14 +1,17 @@
+import math
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from starledger.llm.quality_rules import DivergenceRules, jensen_shannon_distance, judge_quality
+from starledger.llm.quality_rules import jensen_shannon_distance, judge_quality
 from starledger.llm.queries import quality_verdicts
 from starledger.llm.tables import read_table
-from tests.llm.corpus import RARE_WORDS, documents, numbered, odd_rows, prose, words_of
+from tests.llm.corpus import COMMON_WORDS, RARE_WORDS, documents, numbered, odd_rows, prose, words_of
 from tests.support import assert_rows, rows_of
 
 
@@ -23,16 +26,81 @@ def base_counts(doc_id: int, text: str | None, *_) -> tuple:
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def test_base_counts_equal_brute_force(spark, corpus_dir, generated_rows):
+def translated(text: str, prefix: str) -> str:
+    """An English text with the common words of another, invented language."""
+    return regex.sub(rf"\b(?:{'|'.join(COMMON_WORDS['en'])})\b", rf"{prefix}\g<0>", text)
+
+
+def distance(one: list[float], other: list[float]) -> float:
+    terms = (p * math.log2(2 * p / (p + q)) for pair in zip(one, other) for p, q in (pair, pair[::-1]) if p > 0)
+    return math.sqrt(max(sum(terms) / 2, 0))
+
+
+def character_shares(text: str) -> list[float]:
+    classes = [r"\p{Ll}", r"\p{Lo}\p{Lm}\p{M}", r" \t-\r", r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:。、，", "!?¡¿"]
+    counts = [len(regex.findall(f"[{members}]", text)) for members in (*classes, r"""'"()\p{Pd}\p{Pi}\p{Pf}""")]
+    return [count / len(text) for count in (*counts, len(text) - sum(counts))]
+
+
+def plain_references(rows: list[tuple]) -> dict[str, tuple]:
+    """Each language's character shares and word shares, largest language first."""
+    references = []
+    for lang in {row[2] or "und" for row in rows}:
+        texts = [text or "" for _, text, own, _ in rows if (own or "und") == lang]
+        users = Counter(word for text in texts for word in set(words_of(text.lower())))
+        plain = (word for word, count in users.items() if count > 1 and regex.fullmatch(r"[\p{L}\p{M}]{1,32}", word))
+        common = sorted(plain, key=lambda word: (-users[word], word))[:24]
+        sound = [text for text in texts if not base_counts(0, text)[-1]]
+        if len(sound) >= 10 and common:
+            rounded = np.vectorize(lambda share: float(Decimal(str(share)).quantize(Decimal("0.001"), ROUND_HALF_UP)))
+            medians = np.median(rounded(list(map(character_shares, sound))), axis=0)
+            uses = Counter(words_of(" ".join(sound).lower()))
+            shares = {word: uses[word] / uses.total() for word in common}
+            references.append((-len(sound), lang, (list(medians / medians.sum()), shares)))
+    return {lang: reference for _, lang, reference in sorted(references)}
+
+
+def plain_verdict(text: str, lang: str, references: dict[str, tuple]) -> tuple:
+    uses, own_chars = Counter(words_of(text.lower())), character_shares(text)
+
+    def fit(name: str | None, chars: list[float], expected: list[float], counts: list[int], shares: list[float]):
+        seen = [count / uses.total() for count in counts]
+        by_chars, by_words = distance(chars, expected), distance([*seen, 1 - sum(seen)], [*shares, 1 - sum(shares)])
+        odd_chars = len(text) >= 200 and by_chars**2 > 0.04 + 2 / math.log(2) / len(text)
+        odd_words = uses.total() >= 50 and by_words**2 > 0.09 + 6 / math.log(2) / uses.total()
+        return not (odd_chars or odd_words), name, by_chars, by_words
+
+    fits = {
+        name: fit(name, own_chars, chars, [uses[word] for word in shares], list(shares.values()))
+        for name, (chars, shares) in references.items()
+    }
+    sharing = [fits[name] for name, (_, shares) in references.items() if shares.keys() & uses.keys()]
+    tried = sorted(sharing, key=lambda found: (round(found[3], 9), found[1]))[:1]
+    if lang in references:
+        tried.insert(0, fits[lang])
+    else:
+        chars, shares = next(iter(references.values()))
+        repeats = [*sorted((count - 1 for count in uses.values()), reverse=True), *[0] * 24][: len(shares)]
+        scriptless = ([sum(classes[:2]), *classes[2:]] for classes in (own_chars, chars))
+        tried.append(fit(None, *scriptless, repeats, sorted(shares.values(), reverse=True)))
+    return next((found for found in tried if found[0]), tried[0])
+
+
+def test_counts_distances_and_verdicts_equal_brute_force(spark, corpus_dir, generated_rows):
     random = Random(0)
     noise = ["".join(random.choices(["a ", "a ", "A ", "b\n", "\n", " \n", "#|\r", "😀"], k=no)) for no in range(120)]
     at_the_limit = ["a b c d e " * 2 + " ".join(RARE_WORDS[:count]) for count in (39, 40)]
-    rows = [*generated_rows, *odd_rows(), *numbered(noise + at_the_limit)]
+    relabelled = [(*row[:2], ["en", "fr", f"rare{no}"][no % 3], "") for no, row in enumerate(generated_rows[:90])]
+    rows = [*generated_rows, *relabelled, *odd_rows(), *numbered(noise + at_the_limit)]
     result = quality_verdicts(spark, corpus_dir(rows))
     assert [base_counts(*row)[-1] for row in rows[-2:]] == [True, False]
     assert_rows(result.select(result.columns[:7]), [base_counts(*row) for row in rows])
     assert result.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
 
+    references, sound = plain_references(rows), [row for row in rows if not base_counts(*row)[-1]]
+    expected = [(doc_id, *plain_verdict(text, lang or "und", references)) for doc_id, text, lang, _ in sound]
+    assert_rows(result.where("NOT base_failed").select("doc_id", *result.columns[7:]), expected)
+
 
 def test_the_distance_is_the_root_of_the_divergence(spark):
     def entropy(shares: np.ndarray) -> float:
@@ -55,7 +123,10 @@ def test_each_histogram_rejects_its_junk_and_the_guards_spare_the_doubtful(spark
         "short shout": (prose(3, 15).upper(), "en", True),
         "mislabelled": (prose(4, 400, "de"), "en", True),
         "unlabelled": (prose(5, 400, "de"), None, True),
-        "without reference": (" ".join(RARE_WORDS[:400]), "eo", True),
+        "rare language": (translated(prose(6, 400), "q"), "eo", True),
+        "rare script": (prose(7, 400).translate({code: code + 0x56F for code in range(97, 123)}), "he", True),
+        "keywords in a rare language": (" ".join(RARE_WORDS[:400]), "eo", False),
+        "shouted in a rare language": (translated(prose(8, 400), "q").upper(), "eo", False),
     }
     clean = [(no, prose(no, 150, lang), lang, "clean") for no, lang in enumerate(["en", "de"] * 30)]
     judged = judge_quality(documents(spark, clean + [(0, text, lang, name) for name, (text, lang, _) in cases.items()]))
@@ -65,12 +136,25 @@ def test_each_histogram_rejects_its_junk_and_the_guards_spare_the_doubtful(spark
     assert rows_of(judged.where("row.source LIKE '%labelled'"), "nearest_lang") == [("de",), ("de",)]
 
 
-def test_languages_beyond_one_pass_are_judged_too(spark):
-    clean = [(no, prose(no, 150, lang), lang, "clean") for no, lang in enumerate(["en", "de", "en"] * 20)]
-    # The shouted texts are corrupted on purpose.
-    shouted = [(0, prose(99, 150, lang).upper(), lang, "shouted") for lang in ("en", "de")]
-    judged = judge_quality(documents(spark, clean + shouted), DivergenceRules(languages_per_pass=1))
-    assert Counter(rows_of(judged, "row.source", "kept")) == {("clean", True): 60, ("shouted", False): 2}
+def test_verdicts_are_the_same_among_two_and_among_501_languages(spark):
+    rows = [(no, prose(no, 150, lang), lang, "judged") for no, lang in enumerate(["en", "de"] * 30)]
+    # The shouted text is corrupted on purpose.
+    rows += [(60, prose(60, 400, "de"), "en", "judged"), (61, prose(61).upper(), "de", "judged")]
+    prefixes = RARE_WORDS[:499]
+    crowd = [(0, translated(prose(no, 30), prefix), prefix, "crowd") for prefix in prefixes for no in range(10)]
+
+    def verdicts(corpus: list[tuple]) -> list[tuple]:
+        judged = judge_quality(documents(spark, corpus)).where("row.source = 'judged'")
+        return rows_of(judged, "row.doc_id", "kept", "nearest_lang", "word_distance")
+
+    among_two = verdicts(rows)
+    assert [row[1] for row in among_two] == [True] * 61 + [False]
+    assert verdicts(rows + crowd) == among_two
+
+
+def test_without_any_reference_only_the_base_rules_apply(spark):
+    judged = judge_quality(documents(spark, numbered([prose(0).upper(), "too short"])))
+    assert rows_of(judged, "row.doc_id", "kept", "word_distance") == [(0, True, None), (1, False, None)]
 
 
 def test_verdicts_agree_with_the_labels(spark, generated_dir):
