@@ -23,7 +23,7 @@ _SCOUTS = 8
 
 
 def link_small_groups(members: DataFrame, payloads: DataFrame, solve: TileSolver, max_size: int) -> DataFrame:
-    """Edges (node, label) that connect the passing pairs of each group, and everyone in a group beyond ``max_size``."""
+    """Edges (node, label) that connect the passing pairs of each group. Groups beyond ``max_size`` go on whole."""
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("least"))
     node, crowded = F.col("node"), F.col("size") > max_size
     dealt = (
@@ -35,20 +35,20 @@ def link_small_groups(members: DataFrame, payloads: DataFrame, solve: TileSolver
     return _solve_tiles(dealt, solve).select("node", "label")
 
 
-def link_in_blocks(members: DataFrame, payloads: DataFrame, solve: TileSolver, block_weight: int) -> DataFrame:
+def link_in_blocks(
+    members: DataFrame, with_payload: Callable[[DataFrame], DataFrame], solve: TileSolver, block_weight: int
+) -> DataFrame:
     """The members with their labels, after each has met a block of its group.
 
     That settles a group of one block. In a larger one a few scouts visit every block, which ties a mass
     of mutual copies together in linear work, and each member keeps its payload in one row, to go on.
-    Members find their ``payload`` by the other columns of ``payloads``.
     """
     node, scout, blocks = F.col("node"), F.col("scout"), F.col("blocks")
     home = F.pmod(F.hash(node), blocks)
     needed = F.ceil(F.sum("weight") / block_weight)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), needed.alias("blocks"))
     dealt = (
-        join_per_key(members, sizes, ["group"])
-        .join(payloads, [name for name in payloads.columns if name != "payload"])
+        with_payload(join_per_key(members, sizes, ["group"]))
         .withColumns({"scout": (blocks > 1) & (F.pmod(F.xxhash64(node), "size") < _SCOUTS), "label": node})
         .withColumn("tile", F.explode(F.when(scout, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))))
     )
@@ -56,7 +56,18 @@ def link_in_blocks(members: DataFrame, payloads: DataFrame, solve: TileSolver, b
 
 
 def link_strays(labelled: DataFrame, solve: TileSolver, block_weight: int) -> DataFrame:
-    """Edges (node, label) that connect all passing pairs of different labels within each group.
+    """Edges (node, label) that connect all passing pairs of different labels within each group."""
+    return _solve_tiles(_block_pairs(labelled, block_weight), solve).select("node", "label")
+
+
+def screen_strays(labelled: DataFrame, solve: TileSolver, block_weight: int) -> DataFrame:
+    """Like ``link_strays``, but equal labels connect nobody, so a member that passes with no other stays alone."""
+    unlabelled = _block_pairs(labelled, block_weight).withColumn("label", F.col("node"))
+    return _solve_tiles(unlabelled, solve).select("node", "label")
+
+
+def _block_pairs(labelled: DataFrame, block_weight: int) -> DataFrame:
+    """Deal the members into tiles, so that any two of one group and different labels meet.
 
     The members of a group's largest component, its core, need not meet again. Each block of the others
     meets every other block, so only their number is multiplied by the size of the group.
@@ -71,13 +82,12 @@ def link_strays(labelled: DataFrame, solve: TileSolver, block_weight: int) -> Da
     in_core, strays, cores = label == F.col("core"), F.col("stray_blocks"), F.col("core_blocks")
     own_block = F.when(in_core, strays + F.pmod(F.hash(node), cores)).otherwise(F.pmod(F.hash(node), strays))
     to_meet = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + cores) - 1)
-    paired = (
+    return (
         join_per_key(labelled, layouts.where(strays > 0), ["group"])
         .withColumn("home", own_block)
         .withColumn("away", F.explode(F.array_remove(to_meet, home)))
         .withColumn("tile", F.least(home, "away") * (strays + cores) + F.greatest(home, "away"))
     )
-    return _solve_tiles(paired, solve).select(node, label)
 
 
 def _solve_tiles(
@@ -101,6 +111,17 @@ def _solve_tiles(
     return map_batches(tiles, run, f"group long, node long, label long, weight long, payload {payload_type}")
 
 
+def both(cheap: PairTest, dear: PairTest) -> PairTest:
+    """The test that a pair passes both. The second sees only the pairs that have passed the first."""
+
+    def test(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        passed = cheap(one, other)
+        passed[passed] = dear(one[passed], other[passed])
+        return passed
+
+    return test
+
+
 def connect(offsets: np.ndarray, roots: np.ndarray, linked: PairTest) -> np.ndarray:
     """For each row, the first row of its tile that passing pairs connect it to, given the ``roots`` known so far.
 

@@ -4,11 +4,12 @@
    which each sample flips one bit (Mitzenmacher, Pagh and Pham, 2014). Equal shingle sets become one node.
 2. Nodes that share a band are candidates. Equal samples cancel in the XOR of two sketches, so its
    population count estimates their similarity, best where that is high. Candidates that pass form clusters.
-3. Only the texts of clustered nodes are shuffled, and every link is confirmed on the full shingle sets.
+3. Only the texts of clustered nodes are shuffled. Every pair that meets there is screened by its odd sketches,
+   and those that pass are confirmed on the full shingle sets.
 
-Nothing is capped. A band that more nodes share than a block holds joins a cluster whole. A cluster beyond
-one block is confirmed block by block, and an exact prefix filter then finds the members that may still be
-linked across blocks. Those just below the threshold pass it, and each costs a comparison with its crowd.
+Nothing is capped. The nodes of a band that is too crowded for one block are screened in step 3, block by block.
+An exact prefix filter then regroups those that may still be linked across blocks, by the shingles that could
+link them. These groups meet as sketches alone, and texts travel again only for the members that pass.
 """
 
 import math
@@ -33,16 +34,25 @@ from starledger.llm.batches import (
 )
 from starledger.llm.columns import doc_key, whole_row
 from starledger.llm.hash_filter import HashFilter
-from starledger.llm.linking import connect, link_in_blocks, link_small_groups, link_strays
+from starledger.llm.linking import (
+    PairTest,
+    both,
+    connect,
+    link_in_blocks,
+    link_small_groups,
+    link_strays,
+    screen_strays,
+)
 from starledger.llm.prefix_filter import possible_links
 from starledger.llm.tables import without_keys
 from starledger.llm.words import Words, chain, mix
 from starledger.operators.graph import component_stars
-from starledger.operators.skew import join_per_key, top_per_group
+from starledger.operators.skew import broadcast_if_small, join_per_key, top_per_group
 from starledger.sources.scratch import materialize
 
 _STANDARD_ERRORS = 5.5
 _SHINGLES_PER_MEMBER = 256
+_PARITY_BITS = 2048
 
 
 @dataclass(frozen=True)
@@ -90,7 +100,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     Words are runs without ASCII white space, with A to Z in lower case. A text shorter than a shingle
     is one shingle; a null or blank text has none and is linked with nothing. component_id is the least id
     that links lead to, and ``kept`` marks the document that has it. Null ids count as greatest, and
-    different texts of one id go by their hash. Repeated rows get equal results; no rows give no rows.
+    different texts of one id go by their hash. A very long text is compared whole, and takes more of a block.
+    Repeated rows get equal results, other columns are ignored, and no rows give no rows.
     """
     added = "n_shingles long, set_hash binary, bands array<long>, sketch binary"
     signed = map_texts(docs.select(doc_key(), "text"), lambda texts: sign(texts, similarity), added)
@@ -100,7 +111,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     precedence = F.struct(F.col("doc_key.doc_id").isNull().alias("unnamed"), "doc_key")
     sets = materialize(worded.groupBy("set_hash").agg(F.min("serial").alias("node"), F.min(precedence).alias("first")))
     nodes = worded.withColumnRenamed("serial", "node").join(sets, "node", "left_semi")
-    described = worded.select(F.col("serial").alias("node"), "doc_key", "n_shingles")
+    described = worded.select(F.col("serial").alias("node"), "doc_key", "n_shingles", "sketch")
     clusters = materialize(_sketch_clusters(nodes, similarity).join(described, "node"))
     stars = component_stars(_confirmed_links(docs, clusters, similarity))
 
@@ -117,11 +128,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row, with all its columns, of each group that ``group_near_duplicates`` finds, even if rows are repeated."""
     verdicts = group_near_duplicates(docs, similarity).groupBy("doc_key", "kept").count()
     surplus = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
-    kept = without_keys(docs, doc_key(), surplus.where(~F.col("kept")).select("doc_key"))
-    if surplus.where("kept").isEmpty():
-        return kept
-    once = top_per_group(kept.select(doc_key(), whole_row()), ["doc_key"], [F.xxhash64(F.to_json("row"))], 1)
-    return once.select("row.*")
+    single = without_keys(docs, doc_key(), surplus.select("doc_key"))
+    repeated_keys = broadcast_if_small(surplus.where("kept").select("doc_key"))
+    repeated = docs.select(doc_key(), whole_row()).join(repeated_keys, "doc_key", "left_semi")
+    return single.union(top_per_group(repeated, ["doc_key"], [F.xxhash64(F.to_json("row"))], 1).select("row.*"))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -148,55 +158,108 @@ def sign(texts: pa.Array, similarity: Similarity) -> Columns:
     bands = np.zeros((len(sets), similarity.bands), np.uint64)
     for column in np.split(samples, similarity.band_samples, axis=1):
         bands = chain(bands, column)
-    flipped = (samples % similarity.sketch_bits).astype(np.int64) + rows[:-1, None] * similarity.sketch_bits
-    parities = np.bincount(flipped.ravel(), minlength=len(sets) * similarity.sketch_bits) & 1
     return (
         sizes,
         as_binary(rows * 2, set_hashes.ravel()),
         as_lists(rows * similarity.bands, bands.ravel().view(np.int64)),
-        as_binary(rows * (similarity.sketch_bits // 8), np.packbits(parities)),
+        _odd_sketches(rows * similarity.samples, samples.ravel(), similarity.sketch_bits),
     )
 
 
+def _odd_sketches(offsets: np.ndarray, hashes: np.ndarray, bits: int) -> pa.Array:
+    """For each run of hashes, a bitmap in which each has flipped one bit."""
+    flipped = (hashes % bits).astype(np.int64) + owners_of(offsets) * bits
+    parities = np.bincount(flipped, minlength=(len(offsets) - 1) * bits) & 1
+    return as_binary(np.arange(len(offsets)) * (bits // 8), np.packbits(parities))
+
+
+def _odd_bits(sketches: pa.Array) -> PairTest:
+    """A function that counts the bits in which the sketches of pairs differ."""
+    bits = from_binary(sketches, np.uint64)[1].reshape(len(sketches), -1)
+    return lambda one, other: np.bitwise_count(bits[one] ^ bits[other]).sum(1, dtype=np.int64)
+
+
+def _sketch_screen(sketches: pa.Array, similarity: Similarity) -> PairTest:
+    odd_bits, most = _odd_bits(sketches), similarity.max_odd_bits
+    return lambda one, other: odd_bits(one, other) <= most
+
+
 def _sketch_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``group`` of each node that shares a band with a crowd, or with another whose sketch is close."""
     buckets = nodes.select("node", F.lit(1).alias("weight"), F.explode("bands").alias("group"))
     sketches = nodes.select("node", F.col("sketch").alias("payload"))
 
     def solve(payloads: pa.Array, offsets: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        bits, most = from_binary(payloads, np.uint64)[1].reshape(len(payloads), -1), similarity.max_odd_bits
-        return connect(offsets, roots, lambda one, other: np.bitwise_count(bits[one] ^ bits[other]).sum(1) <= most)
+        return connect(offsets, roots, _sketch_screen(payloads, similarity))
 
-    stars = component_stars(link_small_groups(buckets, sketches, solve, similarity.block_members))
-    return stars.select(F.explode(F.array("node", "lower")), "lower").toDF("node", "group").distinct()
+    return _clusters(link_small_groups(buckets, sketches, solve, similarity.block_members))
+
+
+def _clusters(links: DataFrame) -> DataFrame:
+    """The ``group`` of each node that has a link."""
+    return component_stars(links).select(F.explode(F.array("node", "lower")), "lower").toDF("node", "group").distinct()
 
 
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect the truly similar nodes of each cluster."""
 
+    def with_payload(members: DataFrame) -> DataFrame:
+        return members.join(_texts_of(docs, clusters), "doc_key").withColumn("payload", F.struct("sketch", "text"))
+
     def solve(payloads: pa.Array, offsets: np.ndarray, roots: np.ndarray) -> np.ndarray:
         tiles = zip(offsets[:-1], offsets[1:])
         return np.concatenate([at + _confirm(payloads[at:end], roots[at:end] - at, similarity) for at, end in tiles])
 
-    def list_shingles(texts: pa.Array) -> Columns:
-        return [pa.array([shingles.view(np.int64) for shingles in shingle_sets(texts, similarity.shingle_words)])]
-
     members = clusters.withColumn("weight", F.greatest("n_shingles", F.lit(_SHINGLES_PER_MEMBER)))
     block_weight = similarity.block_members * _SHINGLES_PER_MEMBER
-    labelled = materialize(link_in_blocks(members, _texts_of(docs, clusters), solve, block_weight))
+    labelled = materialize(link_in_blocks(members, with_payload, solve, block_weight))
     links, unsettled = labelled.select("node", "label"), labelled.where(F.col("payload").isNotNull())
     if unsettled.isEmpty():
         return links
-
-    sets = map_texts(unsettled.withColumnRenamed("payload", "text"), list_shingles, "shingles array<long>")
-    suspects = materialize(possible_links(sets, similarity.ratio)).join(unsettled.drop("group"), "node")
+    suspects = materialize(_close_strays(unsettled, similarity)).join(unsettled.drop("group"), "node")
     return links.union(link_strays(suspects, solve, block_weight))
 
 
+def _close_strays(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Clusters of the crowds' members that may be linked across labels, found without moving a text.
+
+    A second odd sketch is flipped by all shingles rather than by samples. Two of these never differ in more bits
+    than their sets do in shingles, so they rule out near misses, which the first cannot, and never a link.
+    """
+    least = similarity.ratio
+
+    def list_shingles(texts: pa.Array) -> Columns:
+        return [pa.array([shingles.view(np.int64) for shingles in shingle_sets(texts, similarity.shingle_words)])]
+
+    def fold_shingles(texts: pa.Array) -> Columns:
+        sets = shingle_sets(texts, similarity.shingle_words)
+        sizes = np.array(list(map(len, sets)))
+        return sizes, _odd_sketches(offsets_of(sizes), np.concatenate(sets), _PARITY_BITS)
+
+    def solve(payloads: pa.Array, offsets: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        labels, sizes, sketches, parities = payloads.flatten()
+        labels, sizes, differing = labels.to_numpy(), sizes.to_numpy(), _odd_bits(parities)
+
+        def within_reach(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            allowed = (sizes[one] + sizes[other]) * (least.denominator - least.numerator)
+            return differing(one, other) * (least.denominator + least.numerator) <= allowed
+
+        close = both(_sketch_screen(sketches, similarity), within_reach)
+        return connect(offsets, roots, both(lambda one, other: labels[one] != labels[other], close))
+
+    members = unsettled.select("group", "node", "label", "payload.*")
+    sets = map_texts(members.drop("sketch"), list_shingles, "shingles array<long>")
+    folded = map_texts(members.drop("group"), fold_shingles, "size long, parities binary")
+    payload = F.struct("label", "size", "sketch", "parities").alias("payload")
+    summaries = materialize(folded.select("node", "label", F.lit(1).alias("weight"), payload))
+    suspects = materialize(possible_links(sets, least)).join(summaries, "node")
+    return _clusters(screen_strays(suspects, solve, similarity.block_members))
+
+
 def _texts_of(docs: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The clustered documents' texts as ``payload``. A filter keeps nearly all others out of the shuffle."""
+    """The clustered documents' texts. A filter keeps nearly all others out of the shuffle."""
     wanted = HashFilter(clusters.select(F.xxhash64("doc_key")))
-    texts = docs.select(doc_key(), F.col("text").alias("payload"))
+    texts = docs.select(doc_key(), "text")
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -206,8 +269,9 @@ def _texts_of(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     return map_batches(hashed, narrow, texts.schema).dropDuplicates(["doc_key"])
 
 
-def _confirm(texts: pa.Array, roots: np.ndarray, similarity: Similarity) -> np.ndarray:
+def _confirm(payloads: pa.Array, roots: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Connect one tile's texts by their true similarity. Each is a bit set over the shingles that two of them have."""
+    sketches, texts = payloads.flatten()
     sets = shingle_sets(texts, similarity.shingle_words)
     sizes = np.array(list(map(len, sets)))
     _, shingle, users = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -221,4 +285,4 @@ def _confirm(texts: pa.Array, roots: np.ndarray, similarity: Similarity) -> np.n
         common = np.bitwise_count(bit_sets[one] & bit_sets[other]).sum(1, dtype=np.int64)
         return common * least.denominator >= (sizes[one] + sizes[other] - common) * least.numerator
 
-    return connect(np.array([0, len(sets)]), roots, similar)
+    return connect(np.array([0, len(sets)]), roots, both(_sketch_screen(sketches, similarity), similar))

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from starledger.operators.skew import join_per_key
 from starledger.sources.scratch import materialize
 
-_MAX_PAIRED_HOLDERS = 16
+# A shingle is common if one in so many of its crowd may be linked through it.
+_COMMON_ONE_IN = 16
 
 
 def possible_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """New groups (group, node), such that any two similar sets of different labels share one.
 
-    ``sets`` has the columns group, node, label and shingles. The few holders of a rare shingle become
-    groups of two. Those who may be linked through a commoner one stay together in their old group.
+    ``sets`` has the columns group, node, label and shingles. Those who may be linked through a shingle
+    become a group, once for all shingles that have the same holders. The holders of common shingles largely
+    coincide, so they stay together in their old group.
     """
     size, left = F.col("size"), F.col("left")
 
@@ -36,20 +38,15 @@ def possible_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ranked = shared.withColumn("left", from_commonest.cast("long")).drop("count")
     prefixes = materialize(ranked.where(surplus(left, size + left) >= 0))
 
-    keys = ["group", "shingle"]
-    bounds = prefixes.groupBy(*keys).agg(
-        (F.count("*") <= _MAX_PAIRED_HOLDERS).alias("is_rare"),
-        (F.min("label") != F.max("label")).alias("is_contested"),
-        F.min(size).alias("least_size"),
-        F.max(surplus(left, 2 * size)).alias("most_surplus"),
-    )
-    contested = join_per_key(prefixes, bounds.where("is_contested"), keys)
-
-    rare = contested.where("is_rare").select(*keys, "node", "label", size, left)
-    others = rare.toDF(*keys, "other", "other_label", "other_size", "other_left")
-    may_link = surplus(F.least(left, "other_left"), size + F.col("other_size")) >= 0
-    pairs = rare.join(others, keys).where((F.col("label") < F.col("other_label")) & may_link)
-    couples = pairs.select(F.xxhash64("node", "other"), F.explode(F.array("node", "other")))
-
-    hopeful = (surplus(left, size + F.col("least_size")) >= 0) & (surplus(left, 2 * size) + F.col("most_surplus") >= 0)
-    return contested.where(~F.col("is_rare") & hopeful).select("group", "node").union(couples).distinct()
+    keys, is_contested = ["group", "shingle"], (F.min("label") != F.max("label")).alias("is_contested")
+    extremes = F.min(size).alias("least_size"), F.max(surplus(left, 2 * size)).alias("most_surplus")
+    bounds = prefixes.groupBy(*keys).agg(is_contested, *extremes).where("is_contested")
+    may_link = (surplus(left, size + F.col("least_size")) >= 0) & (surplus(left, 2 * size) + F.col("most_surplus") >= 0)
+    hopeful = materialize(join_per_key(prefixes, bounds, keys).where(may_link).select(*keys, "node", "label"))
+
+    who = F.bit_xor(F.xxhash64("node")).alias("who")
+    holders = hopeful.groupBy(*keys).agg(is_contested, F.count("*").alias("holders"), who).where("is_contested")
+    crowds = prefixes.groupBy("group").agg(F.count_distinct("node").alias("crowd"))
+    target = F.when(F.col("holders") * _COMMON_ONE_IN >= F.col("crowd"), F.col("group")).otherwise(F.col("who"))
+    targets = join_per_key(holders, crowds, ["group"]).select(*keys, target.alias("target"))
+    return join_per_key(hopeful, targets, keys).select(F.col("target").alias("group"), "node").distinct()

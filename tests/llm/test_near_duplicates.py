@@ -63,6 +63,20 @@ def test_texts_of_all_lengths_on_one_template_are_grouped_like_brute_force(spark
     assert_rows(groups.select("doc_key.doc_id", "n_shingles", "component_id", "kept"), expected)
 
 
+def test_no_pair_of_a_crowd_is_linked_without_passing_its_odd_sketches(spark, monkeypatch):
+    monkeypatch.setattr(Similarity, "max_odd_bits", -1)
+    docs = documents(spark, numbered([edited(prose(0, 200), 1, seed) for seed in range(60)]))
+    assert group_near_duplicates(docs, Similarity(shingle_words=2, block_members=16)).where("kept").count() == 60
+
+
+def test_holders_of_a_rare_passage_meet_each_other_and_not_their_whole_crowd(spark):
+    # All sets share 100 shingles. Each 30 of them share 13 more, and so are equal.
+    passage = 100 + F.col("id") % 100 * 13
+    shingles = F.concat(F.sequence(F.lit(0), F.lit(99)), F.sequence(passage, passage + 12))
+    sets = spark.range(3000).select(F.lit(0), "id", "id", shingles).toDF("group", "node", "label", "shingles")
+    assert rows_of(possible_links(sets, Fraction(4, 5)).groupBy("group").count(), "count") == [(30,)] * 100
+
+
 def test_a_crowd_just_below_the_threshold_leaves_only_its_true_links_to_compare(spark):
     # All 3000 sets share 100 shingles and have 13 of their own, but the last equals the first.
     own = 100 + F.col("id") % 2999 * 13
