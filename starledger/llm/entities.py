@@ -1,89 +1,54 @@
 """Recognising personal data and credentials in a text, with built-in functions alone."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starledger.llm.columns import matches
-
-# For each script and gender, its given names with blanks between.
-NameLists = Mapping[tuple[str, str], str]
-
-# Common given names, by script and gender.
-GIVEN_NAMES: NameLists = {
-    ("Latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Greta Hannah Isabel Jane "
-    "Jennifer Jessica Julia Karen Laura Linda Lucia Maria Marie Mary Olivia Patricia Sarah Sofia Sophie Susan",
-    ("Latin", "male"): "Andrew Antonio Bob Carlos Charles Daniel David Diego George Hans Jacques James Javier Jean "
-    "John Jose Joseph Juan Klaus Louis Lukas Michael Miguel Paul Peter Pierre Richard Robert Thomas William",
-    ("Cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
-    ("Greek", "female"): "Αικατερίνη Άννα Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
-
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_TOKEN_PREFIX = r"(?:AKIA|gh[opsu]_|sk-|[ps]k_(?:live|test)_|xox[abp]-)"
+_TOKEN_PREFIX = r"(?:AKIA|gh[opsu]_|sk-|[ps]k_(?:live|test)_|xox[abp]-|eyJ|Bearer )"
+_HEXTET = r"\p{XDigit}{1,4}"
 # What each kind of entity looks like. Where several fit, the first applies.
 FORMATS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{4}){2,6}(?: ?[A-Z]?\d{1,3})?",
-    "ipv6": r"(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}",
+    "ipv6": rf"(?=[\p{{XDigit}}:]{{7}})(?=[a-fA-F:]{{0,38}}\d)(?:(?:{_HEXTET}:){{7}}{_HEXTET}"
+    rf"|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    "card": r"\d{16}|[3-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}"
+    r"|(?:0\d{1,4}|\(0\d{1,4}\))[ -]\d{3,4}[ -]\d{3,4}|0\d(?:[ .]\d{2}){4}",
 }
-_SECRET = (
-    rf"{_TOKEN_PREFIX}[\w-]{{16,}}+|(?=\w[\w+/-]{{7}})(?<=[=:\"'] ?)"
-    r"""(?<=(?i:token|secret|password|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?)[\w+/-]++"""
+_SECRET_KEYS = "token|secret|pass(?:word|wd|phrase)|pwd|(?:api|access|private|secret)[_-]?key"
+_TOKEN = rf"{_TOKEN_PREFIX}[\w-]{{16,}}+(?:[./+~][\w-]++)*+"
+# Matched from its equals sign or colon on: up to the closing quote, or else up to white space.
+_ASSIGNED_SECRET = (
+    rf"""[=:](?<=(?i:{_SECRET_KEYS})["']? ?.) ?(?=[^\p{{L}}\p{{N}}\s]{{0,16}}[\p{{L}}\p{{N}}])"""
+    r"""(?:"[^"\n]{4,512}+(?=")|'[^'\n]{4,512}+(?=')|\S{8,}+)"""
 )
 # What a replacement keeps at the start and at the end of an entity: it gives the type, not the person.
 _HEADS = {
     "phone": r"\+\d{1,3}(?=[ .(-])|\+\d",
     "card": r"\d",
     "iban": "[A-Z]{2}",
-    "secret": rf"{_TOKEN_PREFIX}(?=.{{16}})",
+    "secret": rf"""(?:[=:] ?["']?)?(?:{_TOKEN_PREFIX}(?=.{{16}}))?""",
 }
-_TAILS = {"email": r"\.\p{L}+", "surname": "(?<=...)(?:[oe]va?|sk[ia]|[ое]ва?|ина?|ский|ская|ος|ου|ης)"}
-
-_OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}{0,40}+"
-
-
-def listed_names(given_names: NameLists) -> list[str]:
-    """All names of the lists; an error unless each can stand in for exactly one other of its script and gender."""
-    names = " ".join(given_names.values()).split()
-    if not names or any(len(group.split()) < 2 for group in given_names.values()):
-        raise ValueError("each script and gender needs two given names or more")
-    if len({name.upper() for name in names}) < len(names):
-        raise ValueError("a given name may be listed only once")
-    if not all(len(name) > 1 and name.isalpha() and name.istitle() for name in names):
-        raise ValueError("a given name must be one word: a capital and lower-case letters")
-    return names
-
+_TAILS = {"email": r"\.\p{L}+", "surname": "(?<=...)(?:[oe]va?|sk[ia]|[ое]ва?|ина?|ский|ская|ος|ου|ης|յան)"}
 
-def name_words(text: Column, given_names: NameLists) -> Column:
-    """The words of the people that a text introduces, by a title or a known given name before capitalised words."""
-    opener = rf"(?:{'|'.join(TITLES)})\.?|{'|'.join(listed_names(given_names))}"
-    person = rf"(?=\p{{Lu}}){_OPENS}(?:{opener})(?: \p{{Lu}}\.)?(?:[ -]{_NAME_WORD}{_CLOSES}){{1,3}}"
-    return F.array_except(matches(F.array_join(matches(text, person), " "), _NAME_WORD), F.lit(TITLES))
+OPENS, CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]{1,40}+"
+# Everything that may have to be replaced: the formats, the secrets, and each capitalised word.
+CANDIDATE = f"{_ASSIGNED_SECRET}|{OPENS}(?:{'|'.join(FORMATS.values())}|{_TOKEN}|{NAME_WORD}){CLOSES}"
 
 
-def mention_pattern(names: Column) -> Column:
-    """The pattern of all entities of a text. Once a person is introduced, each of their ``names`` counts alone too."""
-    spellings = F.concat(names, F.transform(names, lambda name: F.upper(name)))
-    choices = F.concat_ws("|", F.lit("|".join([*FORMATS.values(), _SECRET])), spellings)
-    return F.concat(F.lit(f"{_OPENS}(?:"), choices, F.lit(f"){_CLOSES}"))
+def is_word(candidate: Column) -> Column:
+    """Whether a candidate is just a capitalised word. Only the corpus can tell if that is a name."""
+    return candidate.rlike(rf"\A(?!{_TOKEN}){NAME_WORD}\z")
 
 
-def kind_of(mention: Column, names: Column, given_names: NameLists) -> Column:
-    kind = F.when(F.upper(mention).isin([name.upper() for name in listed_names(given_names)]), "given_name")
-    for name, pattern in FORMATS.items():
-        kind = kind.when(mention.rlike(rf"\A(?:{pattern})\z"), name)
-    in_capitals = F.exists(names, lambda name: F.upper(name) == mention)
-    return kind.when(F.array_contains(names, mention) | in_capitals, "surname").otherwise("secret")
+def kind_of(candidate: Column) -> Column:
+    """The kind of a candidate that is no word."""
+    formats = (F.when(candidate.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in FORMATS.items())
+    return F.coalesce(*formats, F.lit("secret"))
 
 
 def kept_ends(mention: Column, kind: Column) -> tuple[Column, Column]:

@@ -1,5 +1,6 @@
 """Each corpus operator with its standard parameters over whole tables, as a function of a session and a data folder."""
 
+import warnings
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,8 +46,10 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     The key is the setting ``spark.starledger.surrogates.secret``. Without it a public key is used, which
     suits trials only: anyone could then test a guess of an original against its surrogate.
     """
-    key = spark.conf.get(SURROGATE_KEY_SETTING, "public trial key")
-    replaced = replace_personal_data(read_table(spark, data_dir, "documents"), key)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so the surrogates come from a public key", stacklevel=2)
+    replaced = replace_personal_data(read_table(spark, data_dir, "documents"), key or "public trial key")
     return replaced.withColumn("kinds", F.array_join("kinds", ","))
 
 

@@ -3,12 +3,11 @@
 An entity is what its mentions have in common: their letters and digits, whatever the case and the
 separators. It gets one surrogate for the whole corpus, drawn from a keyed hash, and each mention shows
 that surrogate in its own format. Collision checks make sure that no two entities share a surrogate,
-and that none is a real value of the corpus. Given names are the exception to the last rule: they trade
-places within their script and gender.
+and that none is a real value of the corpus.
 """
 
 import hashlib
-import hmac
+import json
 import string
 from functools import reduce
 
@@ -16,21 +15,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.columns import bind, matches, total
-from starledger.llm.entities import GIVEN_NAMES, NameLists, kept_ends, kind_of, mention_pattern, name_words
+from starledger.llm.entities import CANDIDATE, is_word, kept_ends, kind_of
+from starledger.llm.people import FEMALE, GIVEN_NAMES, MALE, NameLists, find_names, name_phrases
 from starledger.operators.skew import join_per_key
-from starledger.sources.scratch import materialize
+from starledger.sources.places import place_in, placed, rows_at
+from starledger.sources.scratch import materialize, release
 
 # The consonants and the vowels of alphabets, and ranges of plain letters of other scripts.
 _ALPHABETS = {
     "Latin": ("bcdfghjklmnprstvwz", "aeiou"),
     "Cyrillic": ("бвгдзклмнпрстфх", "аеиоу"),
     "Greek": ("βγδζθκλμνπρτφχ", "αεηιοω"),
+    "Armenian": ("բգդզթլկհմնպսվտր", "աեիո"),
 }
 _LETTER_RANGES = {"Arabic": "بغ", "Devanagari": "कन", "Han": "一龥", "Hangul": "가힣", "Hebrew": "את", "Hiragana": "あん"}
+# How invented given names end, by script and gender.
+_NAME_ENDINGS = {
+    "Latin": {FEMALE: "a", MALE: "o"},
+    "Cyrillic": {FEMALE: "а", MALE: "н"},
+    "Greek": {FEMALE: "α", MALE: "ς"},
+    "Armenian": {FEMALE: "ե", MALE: "մ"},
+}
 
 _ENTITY = ["kind", "head", "body", "tail"]
 _SIGNIFICANT = r"[\p{L}\p{N}]"
 _ATTEMPTS_AT_ONCE = 16
+_ATTEMPTS_ON_LISTS = 48
 _ATTEMPTS_PER_LENGTH = 64
 _MAX_ATTEMPTS = 1024
 
@@ -39,54 +49,62 @@ def replace_personal_data(docs: DataFrame, key: str, given_names: NameLists = GI
     """For each row of docs (doc_id, text): doc_id, the rewritten text, n_replaced and the sorted ``kinds`` found.
 
     The kinds are email, phone, ipv4, ipv6, card, iban, ssn, secret, given_name and surname. Surrogates
-    keep length, separators, case, script and gender, a phone's country, a card's network and whether its
-    check digit holds. They grow only where a format has run out of free values, or by a letter such as ß
-    that is two in capitals. All other text, and a null text, stays as it is. Repeated rows each get their
-    result, and no rows give no rows. People are found by a title or by one of the ``given_names``; pass
-    lists that suit the corpus's languages.
-
-    Only texts with a mention are written aside and shuffled. The same key and corpus give the same
-    surrogates. A digest of the key is part of the query plan, and the originals pass through the shared
-    scratch folder, so protect both like the corpus itself.
+    keep separators, case, script and gender, a phone's country, a card's network and whether its check digit
+    holds. A given name becomes one of the ``given_names`` that the corpus does not use, or else an invented one
+    with an ending of its gender. All other surrogates keep the length too. They grow only where a format has
+    run out of free values, or by a letter such as ß that is two in capitals. ``people`` says how names are
+    found; a name whose cues give both genders equally often has neither.
+
+    All other text, and a null text, stays as it is. A very long text is rewritten whole, in time about
+    proportional to its length, however many names it holds. Repeated rows each get their result, other
+    columns are ignored, and no rows give no rows. Only texts with a mention are shuffled. The same key and
+    corpus give the same surrogates. A digest of the key is part of the query plan, and the originals pass
+    through the shared scratch folder, so protect both like the corpus itself.
     """
-    names = F.col("names")
-    pattern = mention_pattern(names)
-    # As a generator's output, the names are found once, however often the filters below use them.
-    named = docs.select("doc_id", "text", F.explode(F.array(name_words(F.col("text"), given_names))).alias("names"))
-    has_mention = F.coalesce(F.rlike("text", pattern), F.lit(False))
-    affected = materialize(named.where(has_mention).withColumn("serial", F.monotonically_increasing_id()))
-
-    def described(mention: Column, place: Column) -> Column:
-        kind = kind_of(mention, names, given_names)
-        return F.struct(place.alias("place"), mention.alias("mention"), kind.alias("kind"))
-
-    found = affected.select("serial", F.inline(F.transform(matches("text", pattern), described)))
-    mentions = materialize(_with_entity(found))
-    surrogates = assign_surrogates(mentions.select(*_ENTITY).distinct(), key, given_names)
-    edit = F.struct("place", "kind", _shown_like_mention().alias("shown")).alias("edit")
-    by_text = join_per_key(mentions, surrogates, _ENTITY).select("serial", edit).groupBy("serial")
-
-    rewritten = affected.join(by_text.agg(F.sort_array(F.collect_list("edit")).alias("edits")), "serial").select(
+    texts = placed(docs.select("doc_id", "text"))
+    texts = texts.select("*", place_in(texts))
+    scanned = materialize(
+        texts.select("place", matches("text", CANDIDATE).alias("found"), name_phrases(F.col("text")).alias("phrases"))
+    )
+    candidates = scanned.select("place", F.posexplode("found").alias("spot", "mention"))
+    mention = F.col("mention")
+    names = find_names(scanned.where(F.col("phrases") != ""), candidates.where(is_word(mention)), given_names)
+    name_kind = F.when(F.col("gender").isNull(), "surname").otherwise("given_name")
+    values = candidates.where(~is_word(mention)).withColumn("kind", kind_of(mention))
+    seen = materialize(_with_entity(values.unionByName(names.withColumn("kind", name_kind), allowMissingColumns=True)))
+    mentions = seen.where(F.coalesce("is_name", F.lit(True)))
+
+    entities = mentions.groupBy(*_ENTITY).agg(F.min("gender").alias("gender"))
+    real = seen.select(F.concat("head", "body", "tail")).distinct()
+    replaced = join_per_key(mentions, assign_surrogates(entities, real, key, given_names), _ENTITY)
+    edit = F.struct("spot", F.lit(False).alias("original"), _shown_like_mention().alias("shown"))
+    by_text = replaced.select("place", "kind", edit.alias("edit")).groupBy("place")
+    edits = materialize(by_text.agg(F.collect_list("edit").alias("edits"), F.collect_set("kind").alias("kinds")))
+    untouched = rows_at(texts, scanned.join(edits, "place", "left_anti"))
+    release(scanned, seen)
+
+    rewritten = rows_at(texts, edits).join(edits, "place").select(
         "doc_id",
-        _interleave(F.split("text", pattern), F.col("edits.shown")).alias("text"),
+        _with_edits(F.col("text"), F.col("edits")).alias("text"),
         F.size("edits").cast("long").alias("n_replaced"),
-        F.sort_array(F.array_distinct("edits.kind")).alias("kinds"),
+        F.sort_array("kinds").alias("kinds"),
     )
-    return rewritten.union(named.where(~has_mention).select("doc_id", "text", F.lit(0), F.array()))
+    return rewritten.union(untouched.select("doc_id", "text", F.lit(0), F.array()))
 
 
-def assign_surrogates(entities: DataFrame, key: str, given_names: NameLists = GIVEN_NAMES) -> DataFrame:
-    """Add to distinct entities (kind, head, body, tail) the ``surrogate`` that stands in for the body.
+def assign_surrogates(
+    entities: DataFrame, real: DataFrame, key: str, given_names: NameLists = GIVEN_NAMES
+) -> DataFrame:
+    """For distinct entities (kind, head, body, tail, gender), the ``surrogate`` that stands in for the body.
 
-    Each proposes the first value of its keyed sequence that is neither real nor given away. If several
-    propose the same, the least gets it and the others go on, so the outcome does not depend on the order of rows.
+    Each proposes the first value of its keyed sequence that is neither among the ``real`` ones nor given away.
+    If several propose the same, the least gets it and the others go on, so the order of rows does not matter.
     """
-    secret = hashlib.sha256(key.encode()).hexdigest()
-    entities = materialize(entities)
-    given = F.col("kind") == "given_name"
-    settled = [entities.where(given).withColumn("surrogate", _traded_names(secret, given_names)[F.col("body")])]
-    waiting = entities.where(~given)
-    taken = waiting.select("kind", F.concat("head", "body", "tail").alias("value"))
+    proposal = _proposal(hashlib.sha256(key.encode()).hexdigest(), given_names)
+    whole = F.concat("head", "surrogate", "tail")
+    value = F.when(F.col("kind") == "given_name", _plain(whole)).otherwise(whole).alias("value")
+    waiting, taken = materialize(entities), materialize(real.toDF("value"))
+    settled = [waiting.select(*_ENTITY, F.col("body").alias("surrogate")).limit(0)]
 
     attempts = range(1)
     while not waiting.isEmpty():
@@ -94,59 +112,75 @@ def assign_surrogates(entities: DataFrame, key: str, given_names: NameLists = GI
             raise RuntimeError("the corpus uses up nearly all values of one kind, so no distinct surrogates are left")
         proposals = (
             waiting.withColumn("attempt", F.explode(F.lit(list(attempts))))
-            .withColumn("surrogate", F.explode(F.array(_proposal(secret))))
-            .withColumn("value", F.concat("head", "surrogate", "tail"))
-            .join(taken, ["kind", "value"], "left_anti")
+            .withColumn("surrogate", F.explode(F.array(proposal)))
+            .select("*", value)
+            .join(taken, "value", "left_anti")
         )
         firsts = proposals.groupBy(*_ENTITY).agg(F.min_by("surrogate", "attempt").alias("surrogate"))
-        claims = firsts.groupBy("kind", F.concat("head", "surrogate", "tail").alias("value"))
-        winners = claims.agg(F.min(F.struct("head", "body", "tail", "surrogate")).alias("winner"))
-        granted = materialize(winners.select("kind", "value", "winner.*"))
+        winners = firsts.groupBy(value).agg(F.min(F.struct(*_ENTITY, "surrogate")).alias("winner"))
+        granted = materialize(winners.select("value", "winner.*"))
         settled.append(granted.drop("value"))
-        taken = taken.union(granted.select("kind", "value"))
+        taken = taken.union(granted.select("value"))
         waiting = materialize(waiting.join(granted, _ENTITY, "left_anti"))
         attempts = range(attempts.stop, attempts.stop + _ATTEMPTS_AT_ONCE)
     return reduce(DataFrame.unionByName, settled)
 
 
+def _with_edits(text: Column, edits: Column) -> Column:
+    """The text with each edit in the spot of its candidate. Sorted together, an edit comes before the original."""
+
+    def as_entry(candidate: Column, spot: Column) -> Column:
+        return F.struct(spot.alias("spot"), F.lit(True).alias("original"), candidate.alias("shown"))
+
+    def first_per_spot(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, index: ~entry["spot"].eqNullSafe(F.get(entries, index - 1)["spot"]))
+
+    entries = F.sort_array(F.concat(edits, F.transform(matches(text, CANDIDATE), as_entry)))
+    return _interleave(F.split(text, CANDIDATE), bind(entries, first_per_spot)["shown"])
+
+
+def _plain(text: Column | str) -> Column:
+    # Capitals unite spellings such as ß and SS. Spark would drop an upper() that stood directly inside lower().
+    return F.lower(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]+", ""))
+
+
 def _with_entity(mentions: DataFrame) -> DataFrame:
     """Cut each mention into ``opening``, ``middle`` and ``ending``, and add their plain forms head, body and tail."""
     mention, kind = F.col("mention"), F.col("kind")
-
-    def plain(name: str) -> Column:
-        # Capitals unite spellings such as ß and SS. Spark would drop an upper() that stood directly inside lower().
-        return F.lower(F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]+", ""))
-
     inner_length = F.length(mention) - F.length("opening") - F.length("ending")
     cut = mentions.withColumns(dict(zip(("opening", "ending"), kept_ends(mention, kind))))
     cut = cut.withColumn("middle", F.substring(mention, F.length("opening") + 1, inner_length)).drop("mention")
-    body = F.when(kind == "ipv4", F.col("middle")).otherwise(plain("middle"))
-    return cut.withColumns({"head": plain("opening"), "body": body, "tail": plain("ending")})
-
-
-def _traded_names(secret: str, given_names: NameLists) -> Column:
-    """A map that sends each given name to the next of its script and gender, in a keyed order."""
-    successors = {}
-    for names in given_names.values():
-        ring = sorted(names.split(), key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
-        successors |= {name.upper().lower(): following.lower() for name, following in zip(ring, ring[1:] + ring[:1])}
-    return F.map_from_arrays(F.lit(list(successors)), F.lit(list(successors.values())))
+    body = F.when(kind == "ipv4", F.col("middle")).otherwise(_plain("middle"))
+    return cut.withColumns({"head": _plain("opening"), "body": body, "tail": _plain("ending")})
 
 
-def _proposal(secret: str) -> Column:
+def _proposal(secret: str, given_names: NameLists) -> Column:
     """The value that an entity tries at an ``attempt``. Every 64 attempts make it one character longer."""
-    kind, body = F.col("kind"), F.col("body")
-    extra = F.floor(F.col("attempt") / _ATTEMPTS_PER_LENGTH).cast("int")
+    kind, body, attempt = F.col("kind"), F.col("body"), F.col("attempt")
+    extra = F.floor(attempt / _ATTEMPTS_PER_LENGTH).cast("int")
     stretched = F.concat(body, F.repeat(F.right(F.concat(F.lit("0"), body), F.lit(1)), extra))
 
-    def from_seed(seed: Column) -> Column:
-        def finish(drawn: Column) -> Column:
-            checked = F.when(kind == "card", _with_luhn_digit(drawn)).when(kind == "iban", _with_iban_digits(drawn))
-            return checked.otherwise(drawn)
+    def for_given_name(choices: dict[tuple[str, str], Column]) -> Column:
+        fitting = (body.rlike(rf"\p{{Is{script}}}") & (F.col("gender") == gender) for script, gender in choices)
+        return F.when(kind == "given_name", F.coalesce(*map(F.when, fitting, choices.values())))
+
+    def next_listed(names: list[str]) -> Column:
+        start = _draw(F.sha2(F.concat(F.lit(secret), body), 384), F.lit(0), len(names))
+        name = F.from_json(F.lit(json.dumps(names)), "array<string>")[(start + attempt) % len(names)]
+        return F.when(attempt < min(len(names), _ATTEMPTS_ON_LISTS), name)
 
+    def finish(drawn: Column) -> Column:
+        endings = {(script, gender): F.lit(end) for script, own in _NAME_ENDINGS.items() for gender, end in own.items()}
+        gendered = F.overlay(drawn, for_given_name(endings), F.length(drawn))
+        checked = F.when(kind == "card", _with_luhn_digit(drawn)).when(kind == "iban", _with_iban_digits(drawn))
+        dialled = F.when((kind == "phone") & body.startswith("0"), F.overlay(drawn, F.lit("0"), 1))
+        return F.coalesce(gendered, checked, dialled, drawn)
+
+    def from_seed(seed: Column) -> Column:
         return F.when(kind == "ipv4", _address(seed, extra > 0)).otherwise(bind(_redraw(stretched, seed), finish))
 
-    return bind(F.sha2(F.concat_ws(":", F.lit(secret), kind, "attempt", body), 384), from_seed)
+    listed = for_given_name({group: next_listed(names.lower().split()) for group, names in given_names.items()})
+    return F.coalesce(listed, bind(F.sha2(F.concat_ws(":", F.lit(secret), kind, attempt, body), 384), from_seed))
 
 
 def _draw(seed: Column, place: Column, choices: Column | int) -> Column:
@@ -167,7 +201,7 @@ def _redraw(characters: Column, seed: Column) -> Column:
         for script, (first, last) in _LETTER_RANGES.items():
             letters = "".join(map(chr, range(ord(first), ord(last) + 1)[:64]))
             options = options.when(character.rlike(rf"\p{{Is{script}}}"), letters)
-        options = options.otherwise(in_turn("Latin"))
+        options = options.otherwise(_letters_around(character))
         return bind(options, lambda letters: F.substring(letters, _draw(seed, place, F.length(letters)) + 1, 1))
 
     def redraw_all(is_hex: Column) -> Column:
@@ -176,6 +210,13 @@ def _redraw(characters: Column, seed: Column) -> Column:
     return F.array_join(bind(hexadecimal, redraw_all), "")
 
 
+def _letters_around(letter: Column) -> Column:
+    """The letters in the same stretch of 32 code points, which Unicode nearly always gives to one script."""
+    first = F.ascii(letter).bitwiseAND(~31)
+    codes = F.transform(F.sequence(first, first + 31), lambda code: F.lpad(F.hex(code), 8, "0"))
+    return F.regexp_replace(F.lower(F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")), r"\P{L}", "")
+
+
 def _address(seed: Column, any_width: Column) -> Column:
     def octet(old: Column, place: Column) -> Column:
         width = F.when(any_width, 0).otherwise(F.length(old))

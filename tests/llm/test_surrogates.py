@@ -2,19 +2,28 @@
 
 import ipaddress
 import re
+from hashlib import sha256, sha384
+from itertools import product
 
 import pytest
 import regex
+from xxhash import xxh64_intdigest
 
-from starledger.llm.entities import GIVEN_NAMES, listed_names
+from starledger.llm.people import GIVEN_NAMES, listed_names
 from starledger.llm.queries import personal_data_surrogates
-from starledger.llm.surrogates import replace_personal_data
-from tests.llm.corpus import documents, numbered, odd_rows
+from starledger.llm.surrogates import assign_surrogates, replace_personal_data
+from tests.llm.corpus import RARE_WORDS, documents, numbered, odd_rows
 from tests.support import assert_rows, rows_of
 
 SAMPLES = [
     ("email", "Write to <{}>.", "Jo.Doe+7@mail.example.com"),
     ("phone", "Call {}!", "+1 (017) 555-0113"),
+    ("phone", "Ring {}", "020 7946 0958"),
+    ("ipv6", "To [{}]", "2001:db8::8a2e:370:7334"),
+    ("secret", "password: {} then", "Tr0ub4dor&3xyzzy"),
+    ("secret", "password = {}", "p@ssw0rd-long-made-up"),
+    ("secret", "dbPassword='{}';", "made up horse"),
+    ("secret", "Send {}.", "eyJMadeUpHeader012345.MadeUpClaims.MadeUpSignature"),
     ("phone", "Tel. {}", "+44 20 7946 0958"),
     ("ipv4", "From {}.", "203.0.113.25"),
     ("ipv6", "From {} on", "2001:0db8:85a3:0:0:8a2e:0370:7334"),
@@ -45,6 +54,7 @@ def test_each_kind_is_replaced_by_a_valid_value_of_its_format(spark):
         new[kind] = text[around.index("{") :][: len(value)]
         assert (n_replaced, kinds, text) == (1, [kind], around.format(new[kind]))
         assert new[kind] != value and shape(new[kind]) == shape(value)
+        assert not any(piece in new[kind] for piece in re.findall(r"[^\W_]{4,}", value))
 
     assert ipaddress.ip_address(new["ipv4"]) and ipaddress.ip_address(new["ipv6"])
     assert new["email"].endswith(".com") and new["phone"].startswith("+44 ") and new["secret"].startswith("ghp_")
@@ -73,7 +83,65 @@ def test_names_keep_gender_script_and_who_is_who(spark):
     assert regex.fullmatch(r"(\w+) (?!Παππάκ)\p{Greek}+ης", greek)[1] in GIVEN_NAMES["Greek", "male"]
 
 
-def test_given_names_of_the_callers_own_are_found_and_traded(spark):
+def test_a_person_is_the_same_in_every_text_order_and_case(spark):
+    texts = ["Anna Quill signed.", "Quill, Anna signed. Anna left. ANNA QUILL paid.", "Ask Quill.", "Dr. Then came."]
+    texts += ["Then QUILL, Anna"] * 50
+    first, second, third, doctor, *others = rewrite(spark, texts)
+    given, family, _ = first.split()
+    assert given != "Anna" and family != "Quill" and "Then" not in doctor
+    assert second == f"{family}, {given} signed. {given} left. {given.upper()} {family.upper()} paid."
+    assert (third, set(others)) == (f"Ask {family}.", {f"Then {family.upper()}, {given}"})
+
+
+def test_names_and_genders_are_learnt_from_cues_in_any_script(spark):
+    unintroduced = ["Kevin Brandt", "Wei Zhang", "José García", "Maria van der Berg", "Priya K. O'Neill-Okafor Rao Das"]
+    cued = ["Mrs. Priya Raman and Mr. Tunde Okoro met my sister Ngozi", "Dr. Արամ Պետրոսյան", "Prof. ⲠⲀⲪⲚⲞⲨⲦⲈ"]
+    pair, armenian, coptic, *others = rewrite(spark, cued + unintroduced)
+    her, him, sister = re.fullmatch(r"Mrs\. (\w+) \w{5} and Mr\. (\w+) \w{5} met my sister (\w+)", pair).groups()
+    assert {her, sister} < set(GIVEN_NAMES["Latin", "female"].split()) and him in GIVEN_NAMES["Latin", "male"].split()
+    assert regex.fullmatch(r"Dr\. (?!Արամ)\p{Armenian}+ (?!Պետրոս)\p{Armenian}+յան", armenian)
+    assert regex.fullmatch(r"Prof\. (?!ⲠⲀⲪⲚ)\p{Coptic}{8}", coptic)
+    assert set(re.findall(r"[A-Z]\w+", " ".join(unintroduced))).isdisjoint(re.findall(r"\w+", " ".join(others)))
+    assert " van der " in others[3] and others[4].startswith(f"{her} K. ")
+
+
+def test_no_surrogate_is_a_name_that_the_corpus_uses(spark):
+    lists = {("Latin", "female"): "Anna Emma", ("Latin", "male"): "Paul Peter"}
+    docs = documents(spark, numbered(["Anna Quill and Paul Roe", "Emma is a novel, and Peter a book."]))
+    (_, replaced), (_, untouched) = rows_of(replace_personal_data(docs, "key", lists), "doc_id", "text")
+    assert re.fullmatch(r"(?!Anna|Emma)\w{3}a \w{5} and \w{3}o \w{3}", replaced) and untouched.startswith("Emma")
+
+
+def test_24000_names_in_one_text_are_all_replaced_and_stay_distinct(spark):
+    families = [f"{start}{end}".title() for start, end in product(RARE_WORDS, RARE_WORDS[:24])]
+    (text,) = rewrite(spark, [", ".join(f"Dr. {family}" for family in families) + f"\nAnna {' '.join(families)}"])
+    titled, in_a_row = (re.findall(r"\w{6,}", line)[-24_000:] for line in text.split("\n"))
+    assert titled == in_a_row and len(set(titled) - set(families)) == 24_000
+
+
+def test_the_assignment_equals_a_plain_one(spark):
+    def proposal(body: str, attempt: int) -> str:
+        seed = xxh64_intdigest(sha384(f"{sha256(b'key').hexdigest()}:ssn:{attempt}:{body}".encode()).hexdigest(), 42)
+        draws = (xxh64_intdigest(place.to_bytes(4, "little"), seed) for place in range(len(body) + attempt // 64))
+        return "".join(str((draw - (draw >> 63 << 64)) % 10) for draw in draws)
+
+    bodies = [f"{number:02}" for number in range(55)]
+    assigned, attempts = {}, range(1)
+    while len(assigned) < len(bodies):
+        taken, claims = {*bodies, *assigned.values()}, {}
+        for body in sorted(bodies - assigned.keys()):
+            free = [value for attempt in attempts if (value := proposal(body, attempt)) not in taken]
+            claims.setdefault(free[0] if free else None, body)
+        assigned |= {body: value for value, body in claims.items() if value}
+        attempts = range(attempts.stop, attempts.stop + 16)
+
+    columns = "kind string, head string, body string, tail string, gender string"
+    entities = spark.createDataFrame([("ssn", "", body, "", None) for body in bodies], columns).coalesce(2)
+    assert dict(rows_of(assign_surrogates(entities, entities.select("body"), "key"), "body", "surrogate")) == assigned
+    assert set(map(len, assigned.values())) == {2, 3}
+
+
+def test_given_names_of_the_callers_own_are_found_and_used(spark):
     lists = {("Latin", "female"): "Aslı Zeynep", ("Latin", "male"): "Emre Çağan"}
     docs = documents(spark, numbered(["Aslı Strauß met Emre Strauß. ASLI STRAUSS left."]))
     ((text,),) = rows_of(replace_personal_data(docs, "key", lists), "text")
@@ -82,7 +150,7 @@ def test_given_names_of_the_callers_own_are_found_and_traded(spark):
 
 
 @pytest.mark.parametrize("names", ["", "Kim", "Kim Kim", "Kim lee", "Kim Jo|Ann"])
-def test_names_that_cannot_trade_places_are_refused(names):
+def test_unusable_name_lists_are_refused(names):
     with pytest.raises(ValueError):
         listed_names({("Latin", "female"): names})
 
@@ -106,6 +174,7 @@ def test_a_crowded_format_still_gives_distinct_values_that_nobody_has(spark):
 
 def test_other_text_and_odd_rows_are_left_alone(spark):
     plain = "On 2024-03-07 version 1.2.3.4.5 cost 1,234.50; Anna said so @home, by The Book. 999.1.1.1 token: no"
+    plain += " ISBN 9780306406157 at 1700000000000 ms, face::add(x[1::2]), password: ********"
     rows = [*odd_rows(), (1, plain, "en", "a")]
     assert_rows(replace_personal_data(documents(spark, rows), "key"), [(*row[:2], 0, []) for row in rows])
 
@@ -114,7 +183,8 @@ def test_no_planted_value_survives_in_repeated_or_unnamed_rows(spark, corpus_dir
     private = re.compile(r"\S+@\S+\.com|555-\d{4}|\d{16}|(?:\d+\.){3}\d+|[0-9a-f]{40}")
     affected = [row for row in generated_rows if private.search(row[1])]
     rows = [*generated_rows, affected[0], (None, *affected[1][1:])]
-    result = rows_of(personal_data_surrogates(spark, corpus_dir(rows)), "doc_id", "text")
+    with pytest.warns(UserWarning, match="public key"):
+        result = rows_of(personal_data_surrogates(spark, corpus_dir(rows)), "doc_id", "text")
     before = {row[0]: row[1] for row in rows}
     assert len(result) == len(rows) and len(affected) > 10
     for doc_id, text in result:
