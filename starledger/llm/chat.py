@@ -22,6 +22,7 @@ from starledger.sources.scratch import materialize
 
 _PART = ["conv_id", "part"]
 _TURN = ["conv_id", "turn", "content"]
+_WHOLE = ["n_parts", "conversation_turns"]
 _HASH_TYPE = "decimal(38,0)"
 
 
@@ -47,6 +48,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     trained_spans: the ``start`` and ``end``, in characters from 0, of what the trained roles say, with
     the closing marker. A row holds ``turns_per_part`` turns, however they are numbered, and a longer
     conversation goes on in further rows, counted from 0 in ``part``, so that no task holds an endless log.
+    ``n_parts`` and ``conversation_turns`` describe the whole, and tell a part from a complete conversation.
+    A turn is never cut, so a row is as long as its turns together.
     """
     if turns_per_part < 1:
         raise ValueError("a part must hold at least one turn")
@@ -56,7 +59,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     prefixes = _prefix_hashes(parted, turns_per_part)
     kept = materialize(join_per_key(prefixes.select(*_PART), _maximal_conversations(prefixes), ["conv_id"]))
     gathered = F.collect_set(F.struct("turn", "role", "text")).alias("turns")
-    return _render(parted.join(kept, _PART).groupBy(*_PART, "n_copies").agg(gathered), template)
+    return _render(parted.join(kept, _PART).groupBy(*kept.columns).agg(gathered), template)
 
 
 def _wide_hash(*values: Column | str) -> Column:
@@ -109,10 +112,15 @@ def _prefix_hashes(parted: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     """Both sides of the anti-join are aggregated first, so a common opening or conversation is one row."""
-    whole = prefixes.groupBy("conv_id").agg(F.max_by(F.element_at("hashes", -1), "part").alias("hash"))
-    different = whole.groupBy("hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    whole = prefixes.groupBy("conv_id").agg(
+        F.max_by(F.element_at("hashes", -1), "part").alias("hash"),
+        F.count("*").alias("n_parts"),
+        F.sum(F.size("hashes") - 1).alias("conversation_turns"),
+    )
+    least = (F.min(name).alias(name) for name in ("conv_id", *_WHOLE))
+    different = whole.groupBy("hash").agg(*least, F.count("*").alias("n_copies"))
     continued = prefixes.select(F.explode(F.slice("hashes", 1, F.size("hashes") - 1)).alias("hash")).distinct()
-    return different.join(continued, "hash", "left_anti").select("conv_id", "n_copies")
+    return different.join(continued, "hash", "left_anti").drop("hash")
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -139,4 +147,5 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         "n_copies",
         F.array_join(F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"])), "").alias("text"),
         bind(_running_totals(lengths, "int"), spans).alias("trained_spans"),
+        *_WHOLE,
     )

@@ -1,5 +1,6 @@
 """All conversations here are made up."""
 
+import math
 import re
 from collections import Counter
 from random import Random
@@ -33,7 +34,8 @@ def test_exactly_the_maximal_conversations_are_rendered(spark, turns_per_part):
         spark.createDataFrame(random.sample(rows * 2, 2 * len(rows)), TURNS), turns_per_part=turns_per_part
     )
     texts, parts = {}, Counter()
-    for conv, part, n_turns, n_copies, text in rows_of(result.drop("trained_spans")):
+    for conv, part, n_turns, n_copies, text, *whole in rows_of(result.drop("trained_spans")):
+        assert whole == [math.ceil(len(logs[conv]) / turns_per_part), len(logs[conv])]
         assert (part, n_copies, n_turns) == (parts[conv], logs.count(logs[conv]), text.count("<|im_end|>"))
         texts[conv], parts[conv] = texts.get(conv, "") + text, part + 1
     assert texts == {logs.index(log): chatml(log) for log in maximal}
