@@ -36,23 +36,31 @@ def cross_site_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     return confirmed.unionByName(widespread.where(beyond_doubt).withColumn("exact", F.lit(False)))
 
 
-def strip_boilerplate(docs: DataFrame, min_sites: int = 10, sketch_bits: int = 12) -> DataFrame:
+def strip_boilerplate(
+    docs: DataFrame, min_sites: int = 10, sketch_bits: int = 12, mirror_chars: int | None = None
+) -> DataFrame:
     """For each row of docs (doc_id, text, source): that ``row``, its ``text`` without cross-site lines, and counts.
 
     n_lines counts all lines and n_removed those taken out. Blank lines stay, and so does the order. A
-    null text stays null and has no lines. Repeated rows and null ids are treated like any others, and
-    no rows give no rows. Only hashes are shuffled to count sites. Texts move once if the positions of the
-    removed lines are too many to broadcast, and otherwise not at all.
+    null text stays null and has no lines, and a very long one is cleaned whole. Repeated rows and null ids
+    are treated like any others, and no rows give no rows. Only hashes are shuffled to count sites. Texts move
+    once if the positions of the removed lines are too many to broadcast, and otherwise not at all.
+
+    Given ``mirror_chars``, a text that would lose most of its characters, and at least so many, is a *mirror*.
+    A line that is cross-site only through mirrors is their content, and stays in the one of least id.
     """
     line = F.btrim(F.col("line"), F.lit(" \t\v\f\r"))
+    sizes = [] if mirror_chars is None else ["text_chars", F.length("line").alias("line_chars")]
     lines = materialize(
-        docs.select(doc_key(), "source", "text")
-        .select("doc_key", "source", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        docs.select(doc_key(), "source", "text", F.length("text").alias("text_chars"))
+        .select("doc_key", "source", "text_chars", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .where(line != "")
-        .select("doc_key", "source", "position", F.xxhash64(line).alias("line_hash"))
+        .select("doc_key", "source", "position", F.xxhash64(line).alias("line_hash"), *sizes)
     )
     boilerplate = cross_site_lines(lines, min_sites, sketch_bits).select("line_hash")
     found = join_per_key(lines, boilerplate, ["line_hash"], "left_semi")
+    if mirror_chars is not None:
+        found = _sparing_one_mirror(materialize(found), min_sites, sketch_bits, mirror_chars)
     removals = materialize(found.groupBy("doc_key").agg(F.collect_set("position").alias("removed")))
 
     def without_removed(all_lines: Column) -> Column:
@@ -68,9 +76,10 @@ def strip_boilerplate(docs: DataFrame, min_sites: int = 10, sketch_bits: int = 1
     )
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, mirror_chars: int | None = 200) -> DataFrame:
     """The documents, with all their columns, without cross-site lines. Those that had nothing else go.
 
+    So a text that many sites mirror survives once, without the footers that other texts have too.
     A column ``n_chars`` is brought up to date where the text changed.
     """
     changed = F.col("n_removed") > 0
@@ -78,5 +87,16 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    stripped = strip_boilerplate(docs, min_sites).where(~changed | F.col("text").rlike(WORD))
-    return stripped.select(row.alias("row")).select("row.*")
+    stripped = strip_boilerplate(docs, min_sites, mirror_chars=mirror_chars)
+    return stripped.where(~changed | F.col("text").rlike(WORD)).select(row.alias("row")).select("row.*")
+
+
+def _sparing_one_mirror(found: DataFrame, min_sites: int, sketch_bits: int, mirror_chars: int) -> DataFrame:
+    """The sightings of cross-site lines, less those of mirrored content in the first mirror that has it."""
+    lost = F.col("lost")
+    once = found.select("doc_key", "text_chars", "position", "line_chars").distinct()
+    losses = once.groupBy("doc_key", "text_chars").agg(F.sum("line_chars").alias("lost"))
+    mirrors = materialize(losses.where((lost >= mirror_chars) & (2 * lost > F.col("text_chars"))).select("doc_key"))
+    elsewhere = cross_site_lines(found.join(mirrors, "doc_key", "left_anti"), min_sites, sketch_bits)
+    keepers = found.join(mirrors, "doc_key", "left_semi").groupBy("line_hash").agg(F.min("doc_key").alias("doc_key"))
+    return found.join(keepers.join(elsewhere, "line_hash", "left_anti"), ["line_hash", "doc_key"], "left_anti")

@@ -4,7 +4,7 @@ import corpus_pipeline
 from starledger.llm import queries
 from starledger.llm.tables import read_table
 from starledger.sources.scratch import materialize
-from tests.llm.corpus import CLASHING_NAMES, odd_rows, prose
+from tests.llm.corpus import CLASHING_NAMES, documents, odd_rows, prose
 from tests.support import rows_of
 
 DOCUMENT_QUERIES = [
@@ -47,6 +47,22 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, corpus_dir):
     assert rows_of(mix.select(*CLASHING_NAMES).distinct()) == [("extra",) * len(CLASHING_NAMES)]
 
 
+def test_a_mirrored_text_survives_exactly_once_and_shared_footers_still_go(spark):
+    footer = "\nAccept all cookies to go on."
+    own = [(no, prose(no) + footer, "en", f"site{no}") for no in range(25)]
+    mirrors = [(100 + no, prose(100, 400) + footer, "en", f"site{no}") for no in range(25)]
+    signed = [(200 + no, f"{prose(200, 400)}\nfrom site {no}", "en", f"site{no}") for no in range(25)]
+    docs = documents(spark, [*own, *mirrors, mirrors[0], *signed, (-1, footer, "en", "site0")])
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_dedup):
+        docs = materialize(stage(spark, docs, ""))
+    assert rows_of(docs, "doc_id", "text") == [
+        *((no, prose(no)) for no in range(25)),
+        (100, prose(100, 400)),
+        signed[0][:2],
+        *((200 + no, f"from site {no}") for no in range(1, 25)),
+    ]
+
+
 @pytest.mark.parametrize("query", [*DOCUMENT_QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_no_documents_give_no_rows(spark, corpus_dir, query):
     assert query(spark, corpus_dir([], benchmark=[(1, "a b c")], labels=[(1, 1)])).collect() == []
