@@ -51,7 +51,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     disjoint stretches that occurring windows cover, from word ``start`` up to ``end``, counted from 0.
     Both arrays are sorted, and empty for a clean document. Null texts have no words, on either side.
     An item without id marks words but is not listed. Repeated items count once, repeated documents each
-    get their row, and no documents give no rows.
+    get their row, and no documents give no rows. Very long texts are searched whole, and other columns ignored.
     """
     scanned, windows, occurrences = _search(docs, benchmark, overlap)
     found = occurrences.select("doc_key", "window").distinct().join(windows, "window")

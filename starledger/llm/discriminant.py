@@ -82,8 +82,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.05,
 
     Only the text decides a score; a null text scores as an empty one. Labels without id, other than 0 and
     1, or contradicted by another are ignored, and repeated ones count once. Without examples of both
-    classes every text gets the smoothed share of good labels. Repeated documents each get their row, and
-    no documents give no rows.
+    classes every text gets the smoothed share of good labels. A very long text is measured whole. Repeated
+    documents each get their row, other columns are ignored, and no documents give no rows.
     """
     statistics = materialize(document_statistics(docs.select("doc_id", "text")))
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))

@@ -21,7 +21,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[LicenseTemplate] = STANDA
     Words are runs of ASCII letters, in lower case, digits and characters beyond ASCII. A match has the
     place of its ``template`` in the list, that template's label and strength, and runs from word ``start``
     up to ``end``, counted from 0. Matches of different templates may overlap. A null or empty text has
-    none. Repeated rows each get their result, and no rows give no rows.
+    none, and a very long one is scanned whole. Repeated rows each get their result, other columns are
+    ignored, and no rows give no rows.
     """
     if not templates:
         raise ValueError("at least one template is needed")

@@ -3,7 +3,8 @@
 A source whose target is 2.4 times its size gives two certain copies of every document, and a sample
 that holds 0.4 of its words. For that sample each document gets an inclusion probability, and a rank:
 the odds of a uniform draw divided by the odds of inclusion. The lowest ranks are taken. Targets are in
-words, so the sample's size is fixed in words too, and is missed by half a document at most.
+words, so the sample's size is fixed in words too, and is missed by half a document at most. The rows of
+a repeated document have one rank, so here they count as one document of their summed size.
 """
 
 from dataclasses import dataclass
@@ -48,6 +49,7 @@ def allocate_copies(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRu
     what a source cannot give within ``max_copies`` is shared among the others in the same way. Null is a
     source like any other, and one without a weight gives nothing. A null or blank text has size 0 and
     gets no copy. The draw is a hash of id and text, so reruns agree and repeated rows share their fate.
+    A very long text is taken whole or not at all. Other columns are ignored, and no rows give no rows.
     """
     sized = materialize(docs.select("doc_id", *_measures(rules)))
     allocated = _with_copies(sized, _plan(sized, weights, rules), rules)
@@ -57,12 +59,16 @@ def allocate_copies(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRu
 def mix_sources(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
     """Each document, with all its columns, as often as ``allocate_copies`` says; ``copy`` numbers them from 0.
 
-    A column of that name is replaced. Texts only meet one row per source, so they need not be shuffled.
+    If the documents have a column of that name, it stays and the new one gets underscores at its end. Texts
+    only meet one row per source, so they need not be shuffled.
     """
+    name = "copy"
+    while name in map(str.lower, docs.columns):
+        name += "_"
     plan = _plan(materialize(docs.select(*_measures(rules))), weights, rules)
     allocated = _with_copies(docs.select(whole_row(), *_measures(rules)), plan, rules)
     copies = allocated.select("row", F.posexplode(F.array_repeat(F.lit(True), "copies")).alias("copy", "taken"))
-    return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    return copies.select(F.col("row").withField(name, F.col("copy")).alias("row")).select("row.*")
 
 
 def _measures(rules: MixRules) -> list[Column]:

@@ -17,7 +17,7 @@ RARE_WORDS = [
 ]
 # Names that the operators use for working columns and results.
 CLASHING_NAMES = """row doc_key kept size words count node group line position weight rank target copies serial
-    place key word blocks whitened deviation""".split()
+    copy place key word blocks whitened deviation common fit""".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

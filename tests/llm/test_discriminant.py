@@ -1,12 +1,13 @@
+import re
 from zlib import crc32
 
 import numpy as np
 import pytest
 
-from starledger.llm.discriminant import STATISTICS, fit_discriminant
+from starledger.llm.discriminant import STATISTICS, document_statistics, fit_discriminant
 from starledger.llm.queries import quality_scores
 from starledger.llm.tables import read_table
-from tests.llm.corpus import numbered, odd_rows, prose
+from tests.llm.corpus import documents, numbered, odd_rows, prose, words_of
 from tests.support import rows_of
 
 
@@ -14,6 +15,23 @@ def held_out(doc_id: int | None) -> bool:
     return doc_id is None or crc32(str(doc_id).encode()) % 5 == 0
 
 
+def plain_statistics(text: str | None) -> list[float]:
+    data, words = (text or "").encode(), words_of(text)
+    lines, triples = re.findall(b"[^\n]+", data.lower()), [tuple(words[at : at + 3]) for at in range(len(words))]
+    classes = [b"[A-Z]", b"[0-9]", b"[.,;:]", b"[!?]", rb"[#$%&*<>\[\\\]^_`{|}~]"]
+    shares = [(len(re.findall(members, data)), data) for members in classes]
+    shares += [(sum(len(word.encode()) <= 3 for word in words), words), (sum(map(str.__eq__, words, words[1:])), words)]
+    shares += [(len(items) - len(set(items)), items) for items in (words, triples, lines)]
+    sizes = [len(words) + 1, (len(data) + 1) / (len(words) + 1), (len(words) + 1) / (len(lines) + 1)]
+    return [*np.log(sizes), *(np.arcsin(np.sqrt(count / (len(whole) + 1))) for count, whole in shares)]
+
+
+def test_statistics_equal_plain_ones(spark, generated_rows):
+    texts = [text for _, text, *_ in (*generated_rows, *odd_rows())]
+    found = rows_of(document_statistics(documents(spark, numbered(texts))), "doc_id", "statistics")
+    assert np.allclose([statistics for _, statistics in found], list(map(plain_statistics, texts)))
+
+
 def test_log_odds_equal_those_of_the_shrunken_gaussians(spark):
     generator, size = np.random.default_rng(0), len(STATISTICS)
     classes = [generator.normal(size=(count, size)) @ generator.normal(size=(size, size)) + 1 for count in (6, 90)]

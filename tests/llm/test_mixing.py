@@ -52,13 +52,29 @@ def test_documents_are_sampled_as_often_as_their_unequal_probabilities_say(spark
     assert copies == pytest.approx(1 + inclusion, abs=0.015)
 
 
+def test_the_sample_is_the_start_of_a_plain_sort_by_pareto_rank(spark):
+    docs = documents(spark, [(no, prose(no, 5 + no * no % 190), "en", "abc"[no % 3]) for no in range(600)])
+    hashes = dict(rows_of(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text"))))
+
+    def rank(row) -> float:
+        draw = (hashes[row.doc_id] % 2**52 + 0.5) / 2**52
+        return draw / (1 - draw) * (1 - row.inclusion) / row.inclusion
+
+    allocated = sorted(allocate_copies(docs, cyclic_weights(docs)).collect(), key=rank)
+    for own in ([row for row in allocated if row.source == source] for source in "abc"):
+        whole, missing = divmod(own[0].target, own[0].source_size)
+        for row in own:
+            assert row.copies == whole + (row.size / 2 <= missing)
+            missing -= row.size
+
+
 def test_the_mix_holds_the_allocated_copies_however_rows_are_partitioned(spark):
     docs = documents(spark, [(no, prose(no, 10 + no), "en", "abc"[no % 3]) for no in range(60)])
     weights = spark.createDataFrame([("a", 1), ("b", 4), ("absent", 9)], "source string, weight int")
     copies = rows_of(allocate_copies(docs, weights), "doc_id", "copies")
     mix = mix_sources(docs.repartition(7), weights)
-    assert mix.columns == [*docs.columns, "copy"]
-    assert rows_of(mix, "doc_id", "copy") == [(doc_id, copy) for doc_id, count in copies for copy in range(count)]
+    assert mix.columns == [*docs.columns, "copy_"]
+    assert rows_of(mix, "doc_id", "copy_") == [(doc_id, copy) for doc_id, count in copies for copy in range(count)]
     assert [{count for doc_id, count in copies if doc_id % 3 == source} for source in range(3)] == [{0, 1}, {2, 3}, {0}]
 
 
