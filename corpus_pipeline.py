@@ -1,8 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-return the columns that they were given, extra ones included; the last adds ``copy``. The operators'
-docstrings say what becomes of nulls, empty texts and repeated rows. No documents give no documents.
+return the columns that they were given, extra ones included; the last adds ``copy``, or ``copy_`` if
+that is taken. Texts of any length are judged whole. The operators' docstrings say what becomes of nulls, empty
+texts, ties and repeated rows. No documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from starledger.llm.mixing import cyclic_weights, mix_sources
 from starledger.llm.near_duplicates import drop_near_duplicates
 from starledger.llm.quality_rules import keep_quality
 from starledger.llm.tables import read_table
-from starledger.sources.scratch import materialize
+from starledger.sources.scratch import materialize, release
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources share, and the documents that have no others."""
+    """Remove the lines that ten or more sources share, and emptied documents. A mirrored text survives once."""
     return remove_boilerplate(docs)
 
 
@@ -54,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of a folder's documents. Each stage is written as Parquet under ``spark.checkpoint.dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
