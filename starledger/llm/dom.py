@@ -26,14 +26,18 @@ _TAGS_OF_KIND = {
     BOX: "article aside button center details dialog div fieldset footer form header hgroup main nav search section "
     "select svg audio video canvas object",
 }
+# Void elements, and those that the root stands for.
+_NO_NODES = ("br", "hr", "img", "input", "meta", "link", "source", "embed", "html", "body")
 _KIND_OF_TAG = {tag: kind for kind, tags in _TAGS_OF_KIND.items() for tag in tags.split()}
 
 # What an element says about itself, as bits. They are evidence for the model, not verdicts.
-ARTICLE, MAIN, BODY_NAME, LANDMARK, CLUTTER_NAME, FORM, HEADER, BYLINE, NAMED, HAS_INPUT = (1 << n for n in range(10))
+ARTICLE, MAIN, LANDMARK, CONTROL, FORM, HEADER, BYLINE, HAS_INPUT = (1 << bit for bit in range(8))
+NAMED, BODY_NAME, CLUTTER_NAME, WRAPPER_NAME = (1 << bit for bit in range(8, 12))
 _TAGS_OF_CUE = {
     ARTICLE: "article",
     MAIN: "main",
-    LANDMARK: "nav menu aside footer dialog search button select svg audio video canvas object",
+    LANDMARK: "nav menu aside footer dialog search",
+    CONTROL: "button select svg audio video canvas object",
     FORM: "form",
     HEADER: "header",
 }
@@ -45,6 +49,7 @@ _WORDS_OF_CUE = {
         pagination footer foot contentinfo copyright legal sidebar side aside rail widget complementary related
         recommended popular trending tags share sharing social cookie cookies consent gdpr notice alert popup modal
         dialog comment comments reply replies respond responses discussion newsletter subscribe signup login search""",
+    WRAPPER_NAME: "container layout page wrap wrapper",
     HEADER: "header head masthead topbar logo",
     BYLINE: "author byline dateline meta",
 }
@@ -141,8 +146,9 @@ class _Tree:
         cues, names, label, set_apart = _describe(attributes) if attributes else (0, "", UNLABELLED, False)
         if tag == "body":
             self.nodes[0][self._LABEL] = label
-        if tag in ("br", "hr", "img", "input", "meta", "link", "source", "embed", "html", "body"):
-            self._run.append(" " * (tag in ("br", "hr")))
+        if tag in ("br", "hr"):
+            self._end_run()
+        if tag in _NO_NODES:
             self.nodes[self._open[-1][1]][self._CUES] |= HAS_INPUT * (tag == "input")
             return
         if kind is not None or set_apart or "-" in tag or self._open_tags[tag]:

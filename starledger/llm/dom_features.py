@@ -11,12 +11,14 @@ from starledger.llm.dom import Forest
 
 # A run of text up to this length is a label or a name, and from this length on it is a paragraph.
 _SHORT_CHARS, _LONG_CHARS = 40, 80
+# The size of the most reliable features. Being larger, they need less weight, so training prefers them.
+_TELLING = 8
 
 
 def node_features(forest: Forest) -> np.ndarray:
-    """One row for each node, with entries from 0 to about 1."""
+    """One row for each node, with entries mostly from 0 to 1."""
     kind, below, within = forest.kind, forest.below, forest.within
-    clutter = declared_clutter(forest)
+    clutter, named = declared_clutter(forest), forest.has(dom.NAMED)
     in_clutter, in_heading = within(clutter), within((kind == dom.TITLE) | (kind == dom.HEADING))
     prose = (forest.chars - forest.linked) * ~(in_clutter | in_heading)
     chars, runs, all_prose = below(forest.chars), below(kind == dom.TEXT), below(prose)
@@ -28,12 +30,20 @@ def node_features(forest: Forest) -> np.ndarray:
     heaviest = forest.best(mass)
     most_mass = np.maximum.reduceat(mass, forest.offsets[:-1])[forest.page]
 
-    rank = (1 + 2 * within(kind == dom.TITLE) + forest.echoes / 10) * (in_heading | (forest.echoes > 50))
-    headline = forest.best(rank * (kind == dom.TEXT) * ~in_clutter)
-    story = forest.best((forest.depth + 1) * (below(headline) > 0) * (all_prose >= np.minimum(most_mass / 2, 120)))
-    lead = np.zeros(len(forest), bool)
-    lead[box[forest.best(np.minimum(prose, _LONG_CHARS) * _after(forest, headline))]] = True
-    article = forest.has(dom.ARTICLE) & ~in_clutter
+    # A site's name may be the title or the first heading too, but is short and stands outside the main part.
+    in_body = within(forest.has(dom.ARTICLE | dom.MAIN | dom.BODY_NAME) & ~forest.has(dom.WRAPPER_NAME))
+    claim = 3 * within(kind == dom.TITLE) + forest.echoes / 20 * (forest.echoes > 30) + (in_heading & in_body)
+    standing = (1 + 2 * in_body + 2 * _share(mass[box], most_mass)) * _size(forest.chars)
+    headline = forest.best(claim * standing * ~in_clutter)
+    has_prose = all_prose >= np.minimum(most_mass / 2, _SHORT_CHARS)
+    story = forest.best((forest.depth + 1) * (below(headline) > 0) * has_prose)
+    unheaded = below(headline)[forest.root] == 0
+    may_open = _after(forest, headline) | (unheaded & within(heaviest))
+    so_far = np.cumsum(prose * may_open)
+    first_paragraph = forest.best(np.minimum(so_far - so_far[forest.root], _SHORT_CHARS))
+    lead = np.isin(np.arange(len(forest)), box[first_paragraph])
+    # Teasers and comments call themselves articles too, but have neither the page's start nor its bulk.
+    article = forest.has(dom.ARTICLE) & ~in_clutter & (below(headline | first_paragraph | heaviest) > 0)
     chief_article = forest.best(article * (all_prose + 1) * (1 + 9 * below(headline)))
     main = forest.has(dom.MAIN) & ~in_clutter
 
@@ -44,13 +54,13 @@ def node_features(forest: Forest) -> np.ndarray:
     link_share = _share(below(forest.linked), chars)
 
     columns = [np.ones(len(forest)), *(kind == each for each in range(dom.BOX + 1))]
-    columns += [clutter, in_clutter, _share(below(forest.chars * in_clutter), chars), forest.has(dom.NAMED)]
+    columns += [clutter, in_clutter, _share(below(forest.chars * in_clutter), chars), named]
     for cue in (dom.BODY_NAME, dom.HEADER, dom.BYLINE):
         columns += [forest.has(cue), within(forest.has(cue))]
     for anchor in (heaviest, story, lead, chief_article, main):
         inside, holds = within(anchor), below(anchor) > 0
         columns += [anchor, inside, holds, holds[forest.root] & ~inside & ~holds]
-    columns += [below(headline) > 0, _after(forest, headline), _after(forest, lead), below(headline)[forest.root] == 0]
+    columns += [below(headline) > 0, _after(forest, headline), _after(forest, lead), unheaded]
     columns += [link_share, link_share > 0.7, link_share[forest.parent], below(forest.has(dom.HAS_INPUT)) > 0]
     columns += [_size(chars), _size(_share(chars, runs)), _share(all_prose, all_prose[forest.root])]
     columns += [is_box, _share(mass[box], most_mass), _share(np.bincount(style, chars)[style], chars[forest.parent])]
@@ -58,7 +68,17 @@ def node_features(forest: Forest) -> np.ndarray:
     columns += [signed, posting, within(posting), _share(below(forest.chars * within(posting)), chars)]
     columns += [link_share[box], link_share[box] > 0.15, signed[box], in_heading[first_text][box], lead[box]]
     columns += [within(forest.has(dom.HAS_INPUT) & (below(headline | lead) == 0)), (n_alike[style] > 1)[box]]
-    return np.array(columns, np.float32).T
+    like_lead = np.isin(style, style[below(first_paragraph) > 0])
+    lone_box = (kind == dom.BOX) & ~is_box & ~within(like_lead & (runs == 1))
+    columns += [like_lead, like_lead & named, within(lone_box), within(lone_box & named)]
+
+    # Where a page declares its clutter, the rest is likely to be content.
+    candid = below(clutter & ~forest.has(dom.CONTROL))[forest.root] > 0
+    in_masthead = within(forest.has(dom.HEADER) & (below(headline) == 0))
+    undeclared = candid & (below(forest.chars * ~(in_clutter | in_masthead | within(forest.has(dom.BYLINE)))) > 0)
+    thorough = below(clutter & ~forest.has(dom.CONTROL))[forest.root] > 2
+    telling = [in_clutter, undeclared, undeclared & thorough, undeclared & within(chief_article)]
+    return np.array(columns + [_TELLING * column for column in telling], np.float32).T
 
 
 def declared_clutter(forest: Forest) -> np.ndarray:
@@ -67,8 +87,9 @@ def declared_clutter(forest: Forest) -> np.ndarray:
     held, before = forest.below(unlinked), offsets_of(unlinked)[:-1]
     holds_start = forest.below((forest.kind == dom.TITLE) | forest.has(dom.MAIN)) > 0
     comes_first = ~holds_start[forest.root] & (before - before[forest.root] < _LONG_CHARS)
-    wraps = (2 * held >= held[forest.root]) & (holds_start | (comes_first & forest.has(dom.FORM | dom.BODY_NAME)))
-    return forest.has(dom.LANDMARK) | (forest.has(dom.CLUTTER_NAME | dom.FORM) & ~wraps)
+    may_wrap = forest.has(dom.FORM) | (forest.has(dom.BODY_NAME) & forest.has(dom.WRAPPER_NAME))
+    wraps = (2 * held >= held[forest.root]) & (holds_start | (comes_first & may_wrap))
+    return forest.has(dom.LANDMARK | dom.CONTROL) | (forest.has(dom.CLUTTER_NAME | dom.FORM) & ~wraps)
 
 
 def _nearest(forest: Forest, marked: np.ndarray) -> np.ndarray:

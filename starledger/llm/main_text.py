@@ -1,8 +1,8 @@
 """Extracting the article from web pages, with a random field over each page's tree that is learnt from labelled pages.
 
 A page is labelled by hand, with ``data-main-text="yes"`` or ``"no"`` on its elements, or else by its author, if
-it declares exactly one ``<article>``. A sample of the corpus's labelled pages and a set of composed layouts
-train the model. All pages are then judged by it alone, in the tasks that scan them, without a shuffle.
+most of its text lies in its one ``<article>``. A sample of the corpus's labelled pages and a set of composed
+layouts train the model. All pages are then judged by it alone, in the tasks that scan them, without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -27,14 +27,14 @@ class Training:
     """The model learns from up to ``sampled_pages`` of the corpus and from ``composed_pages`` layouts.
 
     Pages of more than ``max_nodes`` nodes are not learnt from, which bounds what is gathered for the fit: about
-    300 bytes a node. ``penalty`` pulls the weights towards zero, and ``tolerance`` says when they have settled.
+    400 bytes a node. ``penalty`` pulls the weights towards zero, and ``tolerance`` says when they have settled.
     """
 
     sampled_pages: int = 200
-    composed_pages: int = 800
-    max_nodes: int = 2000
-    penalty: float = 0.5
-    tolerance: float = 1e-3
+    composed_pages: int = 1200
+    max_nodes: int = 1000
+    penalty: float = 1.0
+    tolerance: float = 5e-4
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,9 @@ class Extractor:
     def extract(self, pages: DataFrame, threshold: float = 0.5) -> DataFrame:
         """For each row of pages (page_id, url, html): page_id, url, its main text's ``blocks`` and their ``marginals``.
 
-        A block is a run of text between block-level tags, with character references decoded and white space
-        reduced to single blanks. It is kept if its probability of being content reaches the threshold, ties
-        included. Null, empty and textless html give no blocks. A page is parsed whole, by one task, in time
+        A block is a run of text between block-level tags or line breaks, with character references decoded and
+        white space reduced to single blanks. It is kept if its probability of being content is at least the
+        threshold. Null, empty and textless html give no blocks. A page is parsed whole, by one task, in time
         and memory proportional to its length. Repeated rows and null ids each get their result, other
         columns are ignored, and no rows give no rows.
         """
@@ -106,7 +106,10 @@ def true_states(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     holds_all = (held > 0) & (held == held[forest.root])
     innermost = forest.best((forest.depth + 1) * (holds_all & ~is_text))
     states = np.where(held == 0, CLUTTER, np.where(forest.within(innermost), CONTENT, FRAME))
-    return (by_hand | (forest.below(articles) == 1))[forest.offsets[:-1]], states
+    # A lone article with little of the page's text may be a mere teaser.
+    unlinked = (forest.chars - forest.linked) * ~in_clutter
+    by_author = (forest.below(articles) == 1) & (2 * forest.below(unlinked * declared) > forest.below(unlinked))
+    return (by_hand | by_author)[forest.offsets[:-1]], states
 
 
 def _examples(pages: DataFrame, training: Training) -> DataFrame:

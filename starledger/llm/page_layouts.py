@@ -20,7 +20,7 @@ _PARTS = {
     "share": ("", "share-bar tags"),
     "form": ("form", "newsletter search"),
     "comments": ("", "comments discussion post-comments"),
-    "comment": ("", "comment reply item"),
+    "entry": ("", "comment card item"),
     "byline": ("", "byline post-meta author"),
     "footer": ("footer", "footer site-footer legal"),
     "article": ("article", "post story entry-content"),
@@ -28,6 +28,8 @@ _PARTS = {
     "section": ("section", "section article-body text"),
     "wrapper": ("", "container row page content-sidebar-wrap"),
 }
+_OTHER_PARAGRAPHS = ("<div>{}</div>", '<div class="c1">{}</div>', '<p class="c1">{}</p>')
+_OTHER_PARAGRAPHS += ('<div class="c1"><p>{}</p></div>', '<div class="c1"><div><p>{}</p></div></div>')
 
 
 def compose_page(seed: int, naming: str | None = None) -> str:
@@ -44,72 +46,94 @@ class _Composer:
 
     def page(self) -> str:
         headline, site = "head " * self._count(1, 14), "site " * self._count(1, 3)
-        title = self.random.choice([headline, headline, f"{headline}- {site}", site, ""])
-        logo = self.random.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>"]).format(site)
+        title = self._one(headline, headline, headline, f"{headline}- {site}", site, "")
+        body = self._article(headline, "") if self._chance(0.06) else self._layout(headline, site)
+        return f'<title>{title}</title><body {LABEL_ATTRIBUTE}="no">{body}</body>'
+
+    def _layout(self, headline: str, site: str) -> str:
+        logo = self._one("<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>").format(site)
         header = self._part("header", logo + self._some(0.3, self._paragraph(3, 15)) + self._some(0.5, self._menu()))
         top = self._some(0.7, header, self._menu()) + self._some(0.3, self._notice(), self._advert(), self._form())
+        closing = self._one(self._text(3, 40), self._paragraph(3, 50), self._paragraph(3, 50) + self._links())
+        bottom = self._some(0.15, self._form(), self._notice()) + self._some(0.85, self._part("footer", closing))
 
         comments = self._some(0.55, self._comments())
-        inside = comments if self.random.random() < 0.15 else ""
+        inside = self._some(0.15, comments)
         column = self._some(0.95, self._article(headline, inside)) + self._some(0.2, self._advert(), self._sidebar())
         columns = [self._maybe("main", 0.5, column + ("" if inside else comments)), self._some(0.6, self._sidebar())]
         self.random.shuffle(columns)
-        in_cells = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
-        middle = in_cells if self.random.random() < 0.1 else self._maybe("wrapper", 0.5, "".join(columns))
-
-        closing = self._text(3, 40) if self.random.random() < 0.3 else self._paragraph(3, 50) + self._links()
-        bottom = self._some(0.15, self._form(), self._notice()) + self._some(0.85, self._part("footer", closing))
-        body = self._maybe("wrapper", 0.4, top + middle + bottom)
-        return f'<title>{title}</title><body {LABEL_ATTRIBUTE}="no">{body}</body>'
+        if self._chance(0.1):
+            cells = "<td>".join([*columns, self._some(0.4, self._text(3, 30))])
+            return f"<table><tr><td>{self._one(top, site)}<tr><td>{cells}<tr><td>{self._one(bottom, closing)}</table>"
+        return self._maybe("wrapper", 0.4, top + self._maybe("wrapper", 0.5, "".join(columns)) + bottom)
 
     def _article(self, headline: str, comments: str) -> str:
-        level = self.random.choice("1111122")
-        heading = self._some(0.9, f"<h{level}>{headline}</h{level}>")
-        byline = self._some(0.25, self._part("byline", self._text(2, 7), "no"))
-        template = self.random.choice(["<p>{}</p>"] * 7 + ["<div>{}</div>", '<p class="c1">{}</p>', "{}<br><br>"])
-        longest, has_extras = self._count(12, 300), self.random.random() < 0.6
+        tag = self._one(*["h1"] * 6, "h2", "h2", "div", "b")
+        heading = self._some(0.9, f'<{tag} {LABEL_ATTRIBUTE}="yes">{headline}</{tag}><br>')
+        template = "<p>{}</p>" if self._chance(0.6) else self._one(*_OTHER_PARAGRAPHS, "{}<br>", "{}<br><br>")
+        longest, has_insets = self._count(12, 300), self._chance(0.6)
+
+        def texts() -> list[str]:
+            return [self._text(self._one(1, longest // 12), longest) for _ in range(self._count(1, 9))]
 
         def passage() -> str:
-            paragraphs = (template.format(self._text(max(longest // 12, 1), longest)) for _ in range(self._count(1, 9)))
-            return "".join(paragraph + self._some(0.3 * has_extras, self._inset()) for paragraph in paragraphs)
+            return "".join(template.format(text) + self._some(0.3 * has_insets, self._inset()) for text in texts())
 
         sections = (self._part("section", self._heading() + passage()) for _ in range(self._count(1, 4)))
-        body = self._maybe("section", 0.3, passage() + self._some(0.2, "".join(sections)))
         endings = self._part("share", self._links(), "no"), self._part("footer", self._text(3, 20), "no")
+        body = self._maybe("section", 0.3, passage() + self._some(0.2, "".join(sections)))
         body += self._some(0.15, *endings) + comments
-        if self.random.random() < 0.1:
-            return f'<h1 {LABEL_ATTRIBUTE}="yes">{headline}</h1>' + self._part("article", body, "yes")
+        match self.random.choices(["whole", "headed outside", "interrupted", "loose"], [15, 2, 1, 2])[0]:
+            case "headed outside":
+                return heading + self._part("article", body, "yes")
+            case "interrupted":
+                halves = (self._part("section", half, "yes") for half in (heading + passage(), body))
+                return self._some(0.8, self._advert()).join(halves)
+            case "loose":
+                return heading + "".join(f'<p {LABEL_ATTRIBUTE}="yes">{text}</p>' for text in texts()) + comments
+        byline = self._some(0.25, self._part("byline", self._text(2, 7), "no"))
         return self._part("article", self._maybe("header", 0.2, heading + byline) + body, "yes")
 
     def _inset(self) -> str:
-        items = "".join(f"<li>{self._text(1, 20)}</li>" for _ in range(self._count(2, 5)))
+        if self._chance(0.25):
+            return self._one(self._advert(), self._advert(), self._sidebar(), self._form())
+        items = "".join(f"<li>{self._text(1, 60)}</li>" for _ in range(self._count(1, 5)))
         cells = "".join(f"<tr><td>{self._text(1, 4)}<td>{self._text(1, 8)}" for _ in range(self._count(1, 3)))
-        own = [self._heading(), f"<ul>{items}</ul>", f"<table>{cells}</table>", f"<pre>{self._text(2, 40)}</pre>"]
-        own += [f"<blockquote>{self._paragraph(5, 60)}</blockquote>", f"<p>{self._text(1, 3)}{self._link()}</p>"]
-        own += [self._heading(), f"<figure><figcaption>{self._text(3, 20)}</figcaption></figure>"]
-        return self.random.choice([*own, self._advert(), self._advert(), self._sidebar(), self._form()])
+        return self._one(
+            *(self._heading(), self._heading(), f"<ul>{items}</ul>", f"<table>{cells}</table>"),
+            *(f"<pre>{self._text(2, 40)}</pre>", f"<blockquote>{self._paragraph(5, 60)}</blockquote>"),
+            *(f"<div>{self._text(5, 150)}</div>", f"<section>{self._paragraph(5, 150)}</section>"),
+            f"<figure><figcaption>{self._text(3, 20)}</figcaption></figure>",
+            f"<p>{self._some(0.7, self._text(1, 9))}{self._link()}</p>",
+        )
 
     def _comments(self) -> str:
-        signature = self.random.choice(["<b>{}</b>", "<p>{}</p>", '<a href="/">{}</a>', self._part("byline", "{}"), ""])
-        answer, in_list = self._some(0.3, self._link()), self.random.random() < 0.25
+        signatures = "<b>{}</b>", "<p>{}</p>", "<h4>{}</h4>", '<a href="/">{}</a>', self._part("byline", "{}"), ""
+        signature, answer = self._one(*signatures), self._some(0.3, self._link())
         names = [signature.format(self._text(1, 5)) for _ in range(self._count(1, 9))]
-        posts = [name + self._paragraph(5, 120) + answer for name in names]
-        wrapped = "".join(f"<li>{post}</li>" if in_list else self._part("comment", post) for post in posts)
-        listed = f"<ol>{wrapped}</ol>" if in_list else wrapped
-        return self._part("comments", self._some(0.6, self._heading()) + listed + self._some(0.3, self._form()), "no")
+        posts = self._series([name + self._paragraph(5, 120) + answer for name in names])
+        if self._chance(0.15):
+            posts = "".join(self._paragraph(5, 80) for _ in names)
+        return self._part("comments", self._some(0.6, self._heading()) + posts + self._some(0.3, self._form()), "no")
 
     def _sidebar(self) -> str:
-        teasers = "".join(self._some(0.5, self._link()) + self._paragraph(8, 70) for _ in range(self._count(1, 3)))
-        content = self.random.choice([self._links(), teasers, teasers + self._links()])
+        lead_in = self._one("", self._link(), f"<h3>{self._link()}</h3>")
+        teasers = self._series([lead_in + self._paragraph(8, 70) for _ in range(self._count(1, 3))])
+        content = self._one(self._links(), teasers, teasers + self._links())
         return self._part("sidebar", self._some(0.6, self._heading()) + content, "no")
 
+    def _series(self, entries: list[str]) -> str:
+        template = self._one(*[self._part("entry", "{}")] * 3, "<article>{}</article>", "<li>{}</li>", "{}")
+        series = "".join(map(template.format, entries))
+        return f"<ol>{series}</ol>" if template.startswith("<li>") else series
+
     def _notice(self) -> str:
         consent = self._some(0.4, "<button>text</button>", self._link())
-        return self._part("notice", self.random.choice([self._text, self._paragraph])(8, 60) + consent, "no")
+        return self._part("notice", self._one(self._text, self._paragraph)(8, 60) + consent, "no")
 
     def _advert(self) -> str:
-        pitch = self.random.choice([self._text, self._text, self._paragraph])(2, 35)
-        return self._part("advert", self.random.choice([pitch, pitch + self._link(), self._link()]), "no")
+        pitch = self._one(self._text, self._text, self._paragraph)(2, 35)
+        return self._part("advert", self._one(pitch, pitch + self._link(), self._link()), "no")
 
     def _form(self) -> str:
         return self._part("form", f"{self._paragraph(1, 25)}<input><button>text</button>", "no")
@@ -119,7 +143,7 @@ class _Composer:
 
     def _links(self) -> str:
         links = [self._link() for _ in range(self._count(2, 6))]
-        return " | ".join(links) if self.random.random() < 0.4 else f"<ul><li>{'<li>'.join(links)}</ul>"
+        return " | ".join(links) if self._chance(0.4) else f"<ul><li>{'<li>'.join(links)}</ul>"
 
     def _link(self) -> str:
         return f'<a href="/">{"text " * self._count(1, 7)}</a>'
@@ -139,10 +163,16 @@ class _Composer:
         return f"<{opening}>{content}</{opening.split()[0]}>"
 
     def _maybe(self, part: str, chance: float, content: str) -> str:
-        return self._part(part, content) if self.random.random() < chance else content
+        return self._part(part, content) if self._chance(chance) else content
 
     def _some(self, chance: float, *pieces: str) -> str:
-        return "".join(piece for piece in pieces if self.random.random() < chance)
+        return "".join(piece for piece in pieces if self._chance(chance))
+
+    def _chance(self, chance: float) -> bool:
+        return self.random.random() < chance
+
+    def _one(self, *options):
+        return self.random.choice(options)
 
     def _count(self, fewest: int, most: int) -> int:
         return round(fewest * (most / fewest) ** self.random.random())
