@@ -133,6 +133,8 @@ _JOBS: dict[str, tuple[Callable[..., DataFrame | None], list[str]]] = {
     "backfill": (recovery.backfill_ratings, []),
     "load-catalog": (intake.load_catalog, []),
     "reconcile": (intake.reconcile_products, []),
+    "new-products": (intake.list_new_products, []),
+    "list-due-requests": (targeting.list_due_requests, ["snapshot_date", "previous_refresh", "page_depth"]),
     "list-requests": (intake.list_requests, ["page_depth"]),
     "list-refetches": (exports.list_refetches, ["snapshot_date"]),
     "ingest": (intake.ingest_captures, []),

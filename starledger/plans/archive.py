@@ -35,8 +35,9 @@ def archive_reviews(workspace: Workspace, dates: Sequence[date] | None = None) -
     captures = workspace.inputs.captures()
     if dates is not None:
         captures = captures.where(on_dates(dates))
-    found = listings(captures, requests_of(Mode.REVIEWS, MAX_PAGE_DEPTH), ["blocks"], workspace.layout)
-    readings = join_salted(workspace.products(), found, ["stem"]).withColumn("page_depth", F.lit(MAX_PAGE_DEPTH))
+    products, requests = workspace.products(), requests_of(Mode.REVIEWS, MAX_PAGE_DEPTH)
+    found = listings(captures, requests, ["blocks"], workspace.layout, only=products.select("stem"))
+    readings = join_salted(products, found, ["stem"]).withColumn("page_depth", F.lit(MAX_PAGE_DEPTH))
     sightings = review_rows(readings, keep=["snapshot_date"])
     if not archive.folders():
         sightings = sightings.unionByName(as_on_pages(workspace.reviews.read()), allowMissingColumns=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starledger.functions.dates import dates_in
-from starledger.operators.catalog import ACCEPTED, catalog_verdicts, reconcile, star_frames
+from starledger.operators.catalog import ACCEPTED, catalog_verdicts, new_products, reconcile, star_frames
 from starledger.operators.pages import PAGE_KEY, RECENCY, of_page, page_index, winning_captures, with_page_facts
 from starledger.operators.requests import Mode, request_grid
 from starledger.operators.sheets import import_sheets, merge_with_history
@@ -38,6 +38,11 @@ def reconcile_products(workspace: Workspace) -> DataFrame:
     return states
 
 
+def list_new_products(workspace: Workspace) -> DataFrame:
+    """The catalog rows whose name has no rating history yet, by the history's list of names."""
+    return new_products(workspace.inputs.catalog(), workspace.history.names())
+
+
 def list_requests(workspace: Workspace, page_depth: int) -> DataFrame:
     """Write the urls to capture, for every product in all three modes, to ``requests``."""
     products = workspace.products()
@@ -51,8 +56,14 @@ def page_store(workspace: Workspace) -> UpsertTable:
     return UpsertTable(workspace.spark, workspace.path("pages"), schema, winning_captures, "snapshot_date")
 
 
+def expired_pages(workspace: Workspace) -> VersionedTable:
+    """The pages that have left the store, with the date after whose load they did. They are not loaded again."""
+    schema = "url string, snapshot_date date, fetched_at timestamp, capture_id long, html_bytes long, expired_on date"
+    return VersionedTable(workspace.spark, workspace.path("expired_pages"), schema, partition_by="snapshot_date")
+
+
 def ingest_captures(workspace: Workspace) -> DataFrame:
-    """Load the captures into the page store, and return the index of all pages loaded so far.
+    """Load the captures into the page store, and return the index of all pages of their dates.
 
     ``capture_log`` lists every fetch and ``capture_quarantine`` those without html. Each of the
     three writes adds only what its own table lacks, so a repeated or interrupted load doubles nothing.
@@ -72,14 +83,17 @@ def ingest_captures(workspace: Workspace) -> DataFrame:
     add_unseen("capture_quarantine", fetches.where(F.col("html_bytes").isNull()).drop("place", "html_bytes"))
 
     store = page_store(workspace)
-    stored = store.read_unmerged(arriving).groupBy(*PAGE_KEY).agg(F.max(F.struct(*RECENCY)).alias("stored"))
+    known = store.read_unmerged(arriving).unionByName(
+        expired_pages(workspace).read_partitions(arriving), allowMissingColumns=True
+    )
+    stored = known.groupBy(*PAGE_KEY).agg(F.max(F.struct(*RECENCY)).alias("stored"))
     best = of_page(F.struct(*RECENCY, "place"), F.col("html_bytes").isNotNull()).alias("best")
     challengers = fetches.groupBy(*PAGE_KEY).agg(best).dropna(subset="best").join(stored, PAGE_KEY, "left")
     wins = F.col("stored").isNull() | (F.col("best").dropFields("place") > F.col("stored"))
     winners = materialize(challengers.where(wins).select("best.place"))
     if not winners.isEmpty():
         store.upsert(rows_at(captures, winners))
-    return page_index(log.read())
+    return page_index(log.read_partitions(arriving))
 
 
 def import_workbook(workspace: Workspace) -> DataFrame:

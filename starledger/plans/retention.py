@@ -16,19 +16,13 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import date_literal, dates_in, on_dates
 from starledger.operators.pages import PAGE_KEY, RECENCY, with_demand, with_page_facts
 from starledger.plans.backups import expire_versions
-from starledger.plans.intake import page_store
+from starledger.plans.intake import expired_pages, page_store
 from starledger.plans.workspace import Workspace
 from starledger.sources.places import place_in, placed, rows_at
 from starledger.sources.scratch import materialize
 from starledger.sources.versioned import VersionedTable
 
 _PAGE = [*PAGE_KEY, *RECENCY, "html_bytes"]
-_LIST_SCHEMA = "url string, snapshot_date date, fetched_at timestamp, capture_id long, html_bytes long, expired_on date"
-
-
-def expired_pages(workspace: Workspace) -> VersionedTable:
-    """The pages that have left the store, with the date after whose load they did. They are not loaded again."""
-    return VersionedTable(workspace.spark, workspace.path("expired_pages"), _LIST_SCHEMA, partition_by="snapshot_date")
 
 
 def retain_pages(workspace: Workspace, keep_dates: int = 2, dates: Sequence[date] | None = None) -> DataFrame:

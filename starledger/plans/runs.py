@@ -34,15 +34,16 @@ def run_ratings(workspace: Workspace, snapshot_date: date) -> DataFrame:
 
     Returns the new snapshots, with ``is_new`` for the products that had no history before.
     """
-    this_run, readings = _begin(workspace, Run(Mode.RATINGS, snapshot_date))
-    snapshots = _append_snapshots(workspace, readings, this_run)
+    catalog = workspace.inputs.filled_catalog()
+    this_run, readings = _begin(workspace, catalog, Run(Mode.RATINGS, snapshot_date))
+    snapshots = _append_snapshots(workspace, catalog, readings, this_run)
     is_new = (F.col("since") == workspace.history.last_change()).alias("is_new")
     return snapshots.drop("average_float").join(workspace.history.names().select("merchandise", is_new), "merchandise")
 
 
 def run_reviews(workspace: Workspace, snapshot_date: date, page_depth: int) -> DataFrame:
     """Replace the critical reviews of every product that has all its pages, and return the review table."""
-    _, readings = _begin(workspace, Run(Mode.REVIEWS, snapshot_date, page_depth))
+    _, readings = _begin(workspace, workspace.inputs.filled_catalog(), Run(Mode.REVIEWS, snapshot_date, page_depth))
     refresh_reviews(workspace, materialize(readings.where(is_refreshed())))
     return workspace.reviews.read()
 
@@ -52,12 +53,13 @@ def run_combined(workspace: Workspace, snapshot_date: date, page_depth: int) ->
 
     Returns one line per product: its counts, whether it was refreshed, and its reviews afterwards.
     """
-    this_run, readings = _begin(workspace, Run(Mode.COMBINED, snapshot_date, page_depth))
+    catalog = workspace.inputs.filled_catalog()
+    this_run, readings = _begin(workspace, catalog, Run(Mode.COMBINED, snapshot_date, page_depth))
     readings = materialize(readings)
     # Replacing reviews can be repeated and appending cannot, so the append comes last: a run that
     # stops between the two starts again under the same run_seq, and so keeps the reviews' backup.
     refresh_reviews(workspace, readings.where(is_refreshed()), _label(this_run))
-    snapshots = _append_snapshots(workspace, readings, this_run)
+    snapshots = _append_snapshots(workspace, catalog, readings, this_run)
 
     stored = workspace.reviews.read().groupBy("merchandise")
     review_counts = stored.agg(F.count("*").alias("review_count"), F.max("review_date").alias("latest_review_date"))
@@ -84,7 +86,7 @@ def run_strict(workspace: Workspace, mode: Mode, snapshot_date: date, page_depth
             label = _label(this_run) if mode == Mode.COMBINED else "rows"
             refresh_reviews(workspace, readings.where(is_refreshed()), label)
         if mode != Mode.REVIEWS:
-            _append_snapshots(workspace, readings, this_run)
+            _append_snapshots(workspace, catalog, readings, this_run)
     return errors
 
 
@@ -93,9 +95,8 @@ def refresh_reviews(workspace: Workspace, refreshed: DataFrame, label: str = "ro
     workspace.reviews.refresh(refreshed, review_rows(refreshed), label)
 
 
-def _begin(workspace: Workspace, asked: Run) -> tuple[Run, DataFrame]:
-    """Check the catalog, quarantine its bad rows, number the run and choose its pages. Returns run and readings."""
-    catalog = workspace.inputs.filled_catalog()
+def _begin(workspace: Workspace, catalog: DataFrame, asked: Run) -> tuple[Run, DataFrame]:
+    """Quarantine the catalog's bad rows, number the run and choose its pages. Returns the run and its readings."""
     readings, run_seq, _ = side_by_side(
         workspace.spark,
         lambda: _read_pages(workspace, catalog, asked),
@@ -109,8 +110,8 @@ def _read_pages(workspace: Workspace, catalog: DataFrame, this_run: Run) -> Data
     return take_readings(products(catalog), workspace.inputs.captures(), [this_run], workspace.layout)
 
 
-def _append_snapshots(workspace: Workspace, readings: DataFrame, this_run: Run) -> DataFrame:
-    return run_snapshots(workspace.history.append(history_rows(readings), _label(this_run)))
+def _append_snapshots(workspace: Workspace, catalog: DataFrame, readings: DataFrame, this_run: Run) -> DataFrame:
+    return run_snapshots(workspace.history.append_run(history_rows(readings), products(catalog), this_run.run_seq))
 
 
 def _label(this_run: Run) -> str:

@@ -10,7 +10,7 @@ from starledger.operators.reviews import replace_reviews
 from starledger.operators.sheets import is_imported
 from starledger.schemas import RATING_HISTORY, REVIEWS
 from starledger.session import side_by_side
-from starledger.sources.commits import COMPACTION, REPLACE, REWRITE, RUN_LABEL, SIDE_TABLE, VERSION, Part, State
+from starledger.sources.commits import APPEND, COMPACTION, REPLACE, REWRITE, RUN_LABEL, SIDE_TABLE, VERSION, Part, State
 from starledger.sources.versioned import VersionedTable
 
 ROWS_PER_BUCKET = 1 << 18
@@ -30,6 +30,21 @@ class NamedTable(VersionedTable):
             return self._seed().select("merchandise", F.lit(0).alias("since")).distinct()
         return self.spark.read.schema("merchandise string, since int").parquet(f"{self.path_of(listed)}/names")
 
+    def _save_named(
+        self, action: str, label: str, rows: DataFrame, named: DataFrame, emptied: Collection[str] = (), **notes: int
+    ) -> list[Part]:
+        """Write the rows and the list with the ``named`` side by side, and commit both at once."""
+
+        def write(version: int) -> State:
+            state, names = side_by_side(
+                self.spark,
+                lambda: VersionedTable._write(self, version, action, rows, emptied),
+                lambda: self._write_names(version, named),
+            )
+            return _with_name_list(state._replace(notes=notes), names)
+
+        return [part for part in self._commit(action, label, write) if part.name != SIDE_TABLE]
+
     def _write_names(self, version: int, named: DataFrame) -> Part:
         """The list with the named. It is written anew, into the version's folder, only if one of them is new."""
         listed, known = _name_list(self.state()), self.names()
@@ -58,7 +73,14 @@ class HistoryTable(NamedTable):
         greatest = F.greatest(F.max("run_seq"), F.lit(last_run).cast("bigint"))
         return rows.where(~is_imported()).select(F.coalesce(greatest, F.lit(0)) + 1).first()[0]
 
+    def append_run(self, rows: DataFrame, products: DataFrame, run_seq: int) -> DataFrame:
+        """Add the rows of a run over these products, and return them as written."""
+        written = self._save_named(APPEND, f"{RUN_LABEL}{run_seq}", rows, products)
+        self.compact_partitions(self.max_parts)
+        return self._rows(written)
+
     def _write(self, version: int, action: str, rows: DataFrame, emptied: Collection[str]) -> State:
+        """Any other write takes its names from the rows, once they are written."""
         state = super()._write(version, action, rows, emptied)
         written = self._rows([part for part in state.parts if part.version == version])
         return _with_name_list(state, self._write_names(version, written))
@@ -109,16 +131,7 @@ class ReviewTable(NamedTable):
         action = REPLACE if touched is None else REWRITE
         # Rebalancing gives a bucket one file, and splits the bucket of a product with very many reviews.
         dealt = rows.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
-
-        def write(version: int) -> State:
-            state, names = side_by_side(
-                self.spark,
-                lambda: self._write(version, action, dealt, self._folder_names(touched or [])),
-                lambda: self._write_names(version, named),
-            )
-            return _with_name_list(state._replace(notes={"buckets": buckets}), names)
-
-        self._commit(action, label, write)
+        self._save_named(action, label, dealt, named, self._folder_names(touched or []), buckets=buckets)
 
 
 def _name_list(state: State) -> Part | None:

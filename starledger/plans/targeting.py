@@ -12,7 +12,7 @@ from starledger.functions.dates import date_literal
 from starledger.layout import DEFAULT_LAYOUT, Request, SiteLayout
 from starledger.operators.pages import is_request
 from starledger.operators.readings import Run, history_rows, is_refreshed, take_readings
-from starledger.operators.requests import Mode
+from starledger.operators.requests import Mode, check_depth, request_grid
 from starledger.operators.snapshots import latest_of, run_histograms
 from starledger.plans.runs import refresh_reviews
 from starledger.plans.workspace import Workspace
@@ -34,17 +34,20 @@ def refresh_due_products(
     after, and the date of its latest review.
     """
     this_run = Run(Mode.REVIEWS, snapshot_date, page_depth)
-    if previous_refresh > snapshot_date:
-        raise ValueError(f"the previous refresh, {previous_refresh}, lies after the run date {snapshot_date}")
-    captures, layout, before = workspace.inputs.captures(), workspace.layout, workspace.reviews.read()
-    history = workspace.history.read().where(F.col("snapshot_date") <= date_literal(previous_refresh))
-    reasons = materialize(refresh_reasons(workspace.products(), captures, history, snapshot_date, layout))
-    due = reasons.where(F.col("reason") != STEADY)
-    refreshed = materialize(take_readings(due, captures, [this_run], layout).where(is_refreshed()))
+    reasons, before = _reasons(workspace, snapshot_date, previous_refresh), workspace.reviews.read()
+    readings = take_readings(_due(reasons), workspace.inputs.captures(), [this_run], workspace.layout)
+    refreshed = materialize(readings.where(is_refreshed()))
     refresh_reviews(workspace, refreshed)
     return _report(reasons, refreshed, before, workspace.reviews.read())
 
 
+def list_due_requests(workspace: Workspace, snapshot_date: date, previous_refresh: date, page_depth: int) -> DataFrame:
+    """Write the review urls of just the due products to ``due_requests``, once the rating pages are in."""
+    check_depth(page_depth)
+    due = _due(_reasons(workspace, snapshot_date, previous_refresh))
+    return workspace.publish("due_requests", request_grid(due, Mode.REVIEWS, page_depth, workspace.layout))
+
+
 def refresh_reasons(
     products: DataFrame,
     captures: DataFrame,
@@ -78,6 +81,18 @@ def refresh_reasons(
     )
 
 
+def _reasons(workspace: Workspace, snapshot_date: date, previous_refresh: date) -> DataFrame:
+    if previous_refresh > snapshot_date:
+        raise ValueError(f"the previous refresh, {previous_refresh}, lies after the run date {snapshot_date}")
+    history = workspace.history.read().where(F.col("snapshot_date") <= date_literal(previous_refresh))
+    captures = workspace.inputs.captures()
+    return materialize(refresh_reasons(workspace.products(), captures, history, snapshot_date, workspace.layout))
+
+
+def _due(reasons: DataFrame) -> DataFrame:
+    return reasons.where(F.col("reason") != STEADY)
+
+
 def _report(reasons: DataFrame, refreshed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     facts = reasons.select("merchandise", "reason")
     for more in (

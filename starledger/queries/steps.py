@@ -13,6 +13,7 @@ from starledger.operators.extraction import read_count
 from starledger.operators.readings import Run, history_rows, is_refreshed, review_rows, take_readings
 from starledger.operators.requests import Mode, check_depth, request_grid, requests_read_by
 from starledger.operators.skew import join_per_key
+from starledger.plans.intake import list_new_products
 from starledger.plans.runs import refresh_reviews
 from starledger.plans.workspace import Workspace
 from starledger.queries import RUN_DATE
@@ -33,8 +34,7 @@ def validate_catalog(spark: SparkSession, data: Data) -> DataFrame:
 
 def new_products(spark: SparkSession, data: Data) -> DataFrame:
     """The catalog rows whose name has no rating history yet."""
-    tables = InputTables.of(spark, data)
-    return catalog.new_products(tables.catalog(), tables.history())
+    return list_new_products(Workspace.trial(spark, data))
 
 
 def seed_star_rows(spark: SparkSession, data: Data) -> DataFrame:

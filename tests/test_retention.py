@@ -5,7 +5,8 @@ import pytest
 
 from starledger.cli import main
 from starledger.plans import backups, intake
-from starledger.plans.retention import expired_pages, retain_pages
+from starledger.plans.intake import expired_pages
+from starledger.plans.retention import retain_pages
 from starledger.plans.workspace import Workspace
 from starledger.sources.files import Folder
 from starledger.streaming.pages import StarCounts
@@ -60,6 +61,8 @@ def test_many_dates_can_be_loaded_at_once_and_again(tracker):
     files = data_files(workspace.output)
     assert rows_of(retain_pages(workspace)) == verdicts
     assert data_files(workspace.output) == files
+    intake.ingest_captures(workspace)
+    assert_holds_only_unexpired_pages(workspace, verdicts)
 
 
 def test_day_after_day_gives_the_same_despite_stops_and_rewrites_only_shrinking_dates(tracker, monkeypatch):

@@ -5,11 +5,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from starledger.functions.dates import on_dates
+from starledger.operators.pages import with_page_facts
 from starledger.plans import intake
 from starledger.plans.runs import run_ratings
 from starledger.plans.workspace import Workspace
 from starledger.schemas import RATING_HISTORY, REVIEWS
-from starledger.sources.versioned import UpsertTable, VersionedTable, keep_greatest
+from starledger.sources.versioned import VersionedTable
 from starledger.streaming.pages import NewReviews
 from tests.support import (
     DAY,
@@ -34,16 +36,18 @@ def one_row(spark, day: int, value: int):
     return spark.sql(f"SELECT date_add(DATE '{DAY}', {day}) AS day, {value} AS value")
 
 
-def test_forty_loads_of_new_dates_neither_read_nor_rewrite_the_first(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path / "t"), "day date, value int", keep_greatest(["day"]), "day")
-    table.upsert(one_row(spark, 0, 0))
-    first_parts = table.parts()
-    with unreadable(data_files(tmp_path)):
-        for day in range(1, 41):
-            table.upsert(one_row(spark, day, day))
-    assert table.parts(only=[DAY]) == first_parts
-    assert len(data_files(tmp_path)) == len(table.commits()) == 41
-    assert rows_of(table.read(), "value") == [(day,) for day in range(41)]
+def test_forty_loads_of_new_dates_neither_read_nor_rewrite_the_first(make_workspace):
+    pages = [capture("A", 1, None, page_html(age), DAY + timedelta(age)) for age in range(41)]
+    workspace = make_workspace(captures=pages)
+    store, captures = intake.page_store(workspace), with_page_facts(workspace.inputs.captures())
+    store.upsert(captures.where(on_dates([DAY])))
+    first_parts = store.parts()
+    with unreadable(data_files(workspace.output)):
+        for _, _, day, *_ in pages[1:]:
+            store.upsert(captures.where(on_dates([day])))
+    assert store.parts(only=[DAY]) == first_parts
+    assert len(data_files(workspace.output)) == len(store.commits()) == 41
+    assert rows_of(store.read(), "capture_id", "html") == [(page[0], page[-1]) for page in pages]
 
 
 def test_only_a_crowded_partition_is_compacted_and_only_its_old_parts_expire(spark, tmp_path):
@@ -114,6 +118,7 @@ def test_later_runs_read_no_old_history_and_a_restore_restores_the_names(spark,
     write_tables(tmp_path / "input", product_catalog=[listed("C"), listed("D")])
     with unreadable(data_files(tmp_path / "input/rating_history.parquet") | data_files(history.folders()[0])):
         history.append(spark.createDataFrame(snapshot("D", DAY, 50, [1]), RATING_HISTORY))
+        assert rows_of(intake.list_new_products(workspace)) == [listed("C")]
         assert new_names() == [("C", 51)]
         assert rows_of(history.names()) == [("A", 0), ("B", 1), ("C", 3), ("D", 2), ("retired", 0)]
     history.restore(1)

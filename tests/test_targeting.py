@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from starledger.cli import main
-from starledger.plans.targeting import refresh_due_products
+from starledger.plans.targeting import list_due_requests, refresh_due_products
 from tests.support import (
     BLOCKED_PAGE,
     DAY,
@@ -61,6 +61,16 @@ def test_only_due_products_are_parsed_and_refreshed(make_workspace, parsed_pages
     assert workspace.reviews.names().count() == 6
 
 
+def test_the_fetcher_is_sent_only_to_due_products(make_workspace):
+    workspace = make_workspace(
+        product_catalog=[listed("moved"), listed("steady")],
+        rating_history=[row for name in ("moved", "steady") for row in snapshot(name, LAST_REFRESH, 1, [1, 2, 3])],
+        captures=rating_captures("moved", [1, 2, 4]) + rating_captures("steady", [1, 2, 3]),
+    )
+    requests = list_due_requests(workspace, DAY, LAST_REFRESH, page_depth=1)
+    assert rows_of(requests, "url") == sorted((page[1],) for page in review_captures("moved")[:3])
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"), [("--since 2024-03-08", "lies after"), ("--since 2024-02-26 --depth 0", "page depth")]
 )
