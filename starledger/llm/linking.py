@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.batches import Columns, map_batches, offsets_of, owners_of, run_starts
 from starledger.operators.skew import join_per_key
+from starledger.sources.scratch import materialize
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Takes the payloads, offsets and known roots of some tiles, and returns the roots that ``connect`` finds.
@@ -61,9 +62,16 @@ def link_strays(labelled: DataFrame, solve: TileSolver, block_weight: int) -> Da
 
 
 def screen_strays(labelled: DataFrame, solve: TileSolver, block_weight: int) -> DataFrame:
-    """Like ``link_strays``, but equal labels connect nobody, so a member that passes with no other stays alone."""
+    """Smaller groups (group, node): the members of a group that its passing pairs connect.
+
+    Equal labels connect nobody here, so a member that passes with no other drops out. Members that are
+    connected in several groups alike become one group.
+    """
     unlabelled = _block_pairs(labelled, block_weight).withColumn("label", F.col("node"))
-    return _solve_tiles(unlabelled, solve).select("node", "label")
+    links = _solve_tiles(unlabelled, solve).where(F.col("node") != F.col("label"))
+    members = materialize(links.select("group", "label", F.explode(F.array("node", "label")).alias("node")).distinct())
+    named = members.groupBy("group", "label").agg(F.bit_xor(F.xxhash64("node")).alias("who"))
+    return join_per_key(members, named, ["group", "label"]).select(F.col("who").alias("group"), "node").distinct()
 
 
 def _block_pairs(labelled: DataFrame, block_weight: int) -> DataFrame:

@@ -192,12 +192,8 @@ def _sketch_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     def solve(payloads: pa.Array, offsets: np.ndarray, roots: np.ndarray) -> np.ndarray:
         return connect(offsets, roots, _sketch_screen(payloads, similarity))
 
-    return _clusters(link_small_groups(buckets, sketches, solve, similarity.block_members))
-
-
-def _clusters(links: DataFrame) -> DataFrame:
-    """The ``group`` of each node that has a link."""
-    return component_stars(links).select(F.explode(F.array("node", "lower")), "lower").toDF("node", "group").distinct()
+    stars = component_stars(link_small_groups(buckets, sketches, solve, similarity.block_members))
+    return stars.select(F.explode(F.array("node", "lower")), "lower").toDF("node", "group").distinct()
 
 
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,7 +217,7 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: Similarit
 
 
 def _close_strays(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Clusters of the crowds' members that may be linked across labels, found without moving a text.
+    """Small groups of the crowds' members that may be linked across labels, found without moving a text.
 
     A second odd sketch is flipped by all shingles rather than by samples. Two of these never differ in more bits
     than their sets do in shingles, so they rule out near misses, which the first cannot, and never a link.
@@ -253,7 +249,7 @@ def _close_strays(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     payload = F.struct("label", "size", "sketch", "parities").alias("payload")
     summaries = materialize(folded.select("node", "label", F.lit(1).alias("weight"), payload))
     suspects = materialize(possible_links(sets, least)).join(summaries, "node")
-    return _clusters(screen_strays(suspects, solve, similarity.block_members))
+    return screen_strays(suspects, solve, similarity.block_members)
 
 
 def _texts_of(docs: DataFrame, clusters: DataFrame) -> DataFrame:
