@@ -3,6 +3,8 @@
 No feature depends on a text's words, so one model serves all languages.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from starledger.llm import dom
@@ -17,68 +19,119 @@ _TELLING = 8
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row for each node, with entries mostly from 0 to 1."""
-    kind, below, within = forest.kind, forest.below, forest.within
-    clutter, named = declared_clutter(forest), forest.has(dom.NAMED)
-    in_clutter, in_heading = within(clutter), within((kind == dom.TITLE) | (kind == dom.HEADING))
-    prose = (forest.chars - forest.linked) * ~(in_clutter | in_heading)
-    chars, runs, all_prose = below(forest.chars), below(kind == dom.TEXT), below(prose)
-
-    is_box = (forest.depth == 0) | (((kind == dom.BOX) | (kind == dom.CELL)) & (runs > 1))
-    box = _nearest(forest, is_box)
-    mass = np.bincount(box, prose, len(forest))
-    mass += np.bincount(box[forest.parent], mass * (forest.depth > 0), len(forest)) / 3
-    heaviest = forest.best(mass)
-    most_mass = np.maximum.reduceat(mass, forest.offsets[:-1])[forest.page]
-
-    # A site's name may be the title or the first heading too, but is short and stands outside the main part.
-    in_body = within(forest.has(dom.ARTICLE | dom.MAIN | dom.BODY_NAME) & ~forest.has(dom.WRAPPER_NAME))
-    claim = 3 * within(kind == dom.TITLE) + forest.echoes / 20 * (forest.echoes > 30) + (in_heading & in_body)
-    standing = (1 + 2 * in_body + 2 * _share(mass[box], most_mass)) * _size(forest.chars)
-    headline = forest.best(claim * standing * ~in_clutter)
-    has_prose = all_prose >= np.minimum(most_mass / 2, _SHORT_CHARS)
-    story = forest.best((forest.depth + 1) * (below(headline) > 0) * has_prose)
-    unheaded = below(headline)[forest.root] == 0
-    may_open = _after(forest, headline) | (unheaded & within(heaviest))
-    so_far = np.cumsum(prose * may_open)
-    first_paragraph = forest.best(np.minimum(so_far - so_far[forest.root], _SHORT_CHARS))
-    lead = np.isin(np.arange(len(forest)), box[first_paragraph])
-    # Teasers and comments call themselves articles too, but have neither the page's start nor its bulk.
-    article = forest.has(dom.ARTICLE) & ~in_clutter & (below(headline | first_paragraph | heaviest) > 0)
-    chief_article = forest.best(article * (all_prose + 1) * (1 + 9 * below(headline)))
-    main = forest.has(dom.MAIN) & ~in_clutter
-
-    _, style, n_alike = np.unique(forest.parent * len(forest) + forest.style, return_inverse=True, return_counts=True)
-    first_text = np.minimum.accumulate(np.where(kind == dom.TEXT, np.arange(len(forest)), len(forest) - 1)[::-1])[::-1]
-    signed = is_box & (forest.chars[first_text] <= _SHORT_CHARS) & ~in_heading[first_text] & (below(headline) == 0)
-    posting = signed & (n_alike[style] > 1)
-    link_share = _share(below(forest.linked), chars)
-
-    columns = [np.ones(len(forest)), *(kind == each for each in range(dom.BOX + 1))]
-    columns += [clutter, in_clutter, _share(below(forest.chars * in_clutter), chars), named]
-    for cue in (dom.BODY_NAME, dom.HEADER, dom.BYLINE):
-        columns += [forest.has(cue), within(forest.has(cue))]
-    for anchor in (heaviest, story, lead, chief_article, main):
-        inside, holds = within(anchor), below(anchor) > 0
-        columns += [anchor, inside, holds, holds[forest.root] & ~inside & ~holds]
-    columns += [below(headline) > 0, _after(forest, headline), _after(forest, lead), unheaded]
-    columns += [link_share, link_share > 0.7, link_share[forest.parent], below(forest.has(dom.HAS_INPUT)) > 0]
-    columns += [_size(chars), _size(_share(chars, runs)), _share(all_prose, all_prose[forest.root])]
-    columns += [is_box, _share(mass[box], most_mass), _share(np.bincount(style, chars)[style], chars[forest.parent])]
-    columns += [in_heading, is_box & in_heading[first_text], within((kind == dom.BOX) & ~is_box)]
-    columns += [signed, posting, within(posting), _share(below(forest.chars * within(posting)), chars)]
-    columns += [link_share[box], link_share[box] > 0.15, signed[box], in_heading[first_text][box], lead[box]]
-    columns += [within(forest.has(dom.HAS_INPUT) & (below(headline | lead) == 0)), (n_alike[style] > 1)[box]]
-    like_lead = np.isin(style, style[below(first_paragraph) > 0])
-    lone_box = (kind == dom.BOX) & ~is_box & ~within(like_lead & (runs == 1))
-    columns += [like_lead, like_lead & named, within(lone_box), within(lone_box & named)]
-
-    # Where a page declares its clutter, the rest is likely to be content.
-    candid = below(clutter & ~forest.has(dom.CONTROL))[forest.root] > 0
-    in_masthead = within(forest.has(dom.HEADER) & (below(headline) == 0))
-    undeclared = candid & (below(forest.chars * ~(in_clutter | in_masthead | within(forest.has(dom.BYLINE)))) > 0)
-    thorough = below(clutter & ~forest.has(dom.CONTROL))[forest.root] > 2
-    telling = [in_clutter, undeclared, undeclared & thorough, undeclared & within(chief_article)]
-    return np.array(columns + [_TELLING * column for column in telling], np.float32).T
+    outline = _Outline(forest)
+    return np.array([*outline.markup(), *outline.text(), *outline.position(), *outline.form()], np.float32).T
+
+
+class _Outline:
+    """Measures of all nodes, and the landmarks that a reader would go by, each marked on one node of a page at most.
+
+    *Prose* is text outside links, headings and declared clutter. A *box* is an element that groups several runs
+    of text, and its *mass* is its own prose and a third of that of the boxes directly within it.
+    """
+
+    def __init__(self, forest: Forest):
+        self.forest, kind = forest, forest.kind
+        self.clutter = declared_clutter(forest)
+        self.in_clutter = forest.within(self.clutter)
+        self.in_heading = forest.within((kind == dom.TITLE) | (kind == dom.HEADING))
+        self.own_prose = (forest.chars - forest.linked) * ~(self.in_clutter | self.in_heading)
+        self.chars, self.runs, self.prose = map(forest.below, (forest.chars, kind == dom.TEXT, self.own_prose))
+
+        self.is_box = (forest.depth == 0) | (((kind == dom.BOX) | (kind == dom.CELL)) & (self.runs > 1))
+        self.box = _nearest(forest, self.is_box)
+        mass = np.bincount(self.box, self.own_prose, len(forest))
+        mass += np.bincount(self.box[forest.parent], mass * (forest.depth > 0), len(forest)) / 3
+        self.most_mass = np.maximum.reduceat(mass, forest.offsets[:-1])[forest.page]
+        self.mass_share = _share(mass[self.box], self.most_mass)
+
+        self.heaviest = forest.best(mass)
+        self.headline = self._headline()
+        self.holds_headline = forest.below(self.headline) > 0
+        self.first_paragraph = self._first_paragraph()
+        self.lead = np.isin(np.arange(len(forest)), self.box[self.first_paragraph])
+        self.article = self._article()
+
+    def markup(self) -> Iterator[np.ndarray]:
+        """What a node and the elements around it say about themselves."""
+        forest = self.forest
+        yield np.ones(len(forest))
+        yield from (forest.kind == kind for kind in range(dom.BOX + 1))
+        for cue in (dom.BODY_NAME, dom.HEADER, dom.BYLINE):
+            yield from (forest.has(cue), forest.within(forest.has(cue)))
+        yield from (forest.has(dom.NAMED), self.clutter, self.in_clutter, self._share_in(self.in_clutter))
+        yield forest.below(forest.has(dom.HAS_INPUT)) > 0
+        yield forest.within(forest.has(dom.HAS_INPUT) & (forest.below(self.headline | self.lead) == 0))
+
+        # Where a page declares its clutter, the rest is likely to be content.
+        declarations = forest.below(self.clutter & ~forest.has(dom.CONTROL))[forest.root]
+        trimmings = forest.within(forest.has(dom.BYLINE) | (forest.has(dom.HEADER) & ~self.holds_headline))
+        rest = (declarations > 0) & (forest.below(forest.chars * ~(self.in_clutter | trimmings)) > 0)
+        for sign in (self.in_clutter, rest, rest & (declarations > 2), rest & forest.within(self.article)):
+            yield _TELLING * sign
+
+    def text(self) -> Iterator[np.ndarray]:
+        """How much text a node holds, and how much of that is links."""
+        forest = self.forest
+        yield from (_size(self.chars), _size(_share(self.chars, self.runs)))
+        yield from (_share(self.prose, self.prose[forest.root]), self.mass_share)
+        linked = _share(forest.below(forest.linked), self.chars)
+        yield from (linked, linked > 0.7, linked[forest.parent], linked[self.box], linked[self.box] > 0.15)
+
+    def position(self) -> Iterator[np.ndarray]:
+        """Whether a node is a landmark, or lies within, around, apart from or after it."""
+        forest = self.forest
+        has_prose = self.prose >= np.minimum(self.most_mass / 2, _SHORT_CHARS)
+        story = forest.best((forest.depth + 1) * (self.holds_headline & has_prose))
+        for landmark in (self.heaviest, story, self.lead, self.article, forest.has(dom.MAIN) & ~self.in_clutter):
+            within, around = forest.within(landmark), forest.below(landmark) > 0
+            yield from (landmark, within, around, around[forest.root] & ~within & ~around)
+        yield from (_after(forest, self.headline), _after(forest, self.lead), self.lead[self.box])
+        yield from (self.holds_headline, ~self.holds_headline[forest.root])
+
+    def form(self) -> Iterator[np.ndarray]:
+        """How a node compares with its siblings. Comments come in series and are signed, and adverts stand alone."""
+        forest, named = self.forest, self.forest.has(dom.NAMED)
+        _, style = np.unique(forest.parent * len(forest) + forest.style, return_inverse=True)
+        in_series = np.bincount(style)[style] > 1
+        yield from (in_series[self.box], _share(np.bincount(style, self.chars)[style], self.chars[forest.parent]))
+
+        texts = np.where(forest.kind == dom.TEXT, np.arange(len(forest)), len(forest) - 1)
+        first_text = np.minimum.accumulate(texts[::-1])[::-1]
+        headed = self.in_heading[first_text]
+        yield from (self.is_box, self.in_heading, self.is_box & headed, headed[self.box])
+        signed = self.is_box & (forest.chars[first_text] <= _SHORT_CHARS) & ~headed & ~self.holds_headline
+        in_posting = forest.within(signed & in_series)
+        yield from (signed, signed[self.box], signed & in_series, in_posting, self._share_in(in_posting))
+
+        like_first = np.isin(style, style[forest.below(self.first_paragraph) > 0])
+        single = (forest.kind == dom.BOX) & ~self.is_box
+        odd = single & ~forest.within(like_first & (self.runs == 1))
+        yield from (like_first, like_first & named, *map(forest.within, (single, odd, odd & named)))
+
+    def _headline(self) -> np.ndarray:
+        """A site's name may be the title or the first heading too, but is short and stands outside the main part."""
+        forest = self.forest
+        in_body = forest.within(forest.has(dom.ARTICLE | dom.MAIN | dom.BODY_NAME) & ~forest.has(dom.WRAPPER_NAME))
+        echo = forest.echoes / 20 * (forest.echoes > 30)
+        claim = 3 * forest.within(forest.kind == dom.TITLE) + echo + (self.in_heading & in_body)
+        return forest.best(claim * (1 + 2 * in_body + 2 * self.mass_share) * _size(forest.chars) * ~self.in_clutter)
+
+    def _first_paragraph(self) -> np.ndarray:
+        """Where the prose after the headline, or else that of the heaviest box, has grown longer than a label."""
+        forest = self.forest
+        may_open = _after(forest, self.headline) | (~self.holds_headline[forest.root] & forest.within(self.heaviest))
+        so_far = np.cumsum(self.own_prose * may_open)
+        return forest.best(np.minimum(so_far - so_far[forest.root], _SHORT_CHARS))
+
+    def _article(self) -> np.ndarray:
+        """Teasers and comments call themselves articles too, but have neither the page's start nor its bulk."""
+        central = self.forest.below(self.headline | self.first_paragraph | self.heaviest) > 0
+        candidates = self.forest.has(dom.ARTICLE) & ~self.in_clutter & central
+        return self.forest.best(candidates * (self.prose + 1) * (1 + 9 * self.holds_headline))
+
+    def _share_in(self, marked: np.ndarray) -> np.ndarray:
+        return _share(self.forest.below(self.forest.chars * marked), self.chars)
 
 
 def declared_clutter(forest: Forest) -> np.ndarray:
