@@ -30,6 +30,16 @@ class NamedTable(VersionedTable):
             return self._seed().select("merchandise", F.lit(0).alias("since")).distinct()
         return self.spark.read.schema("merchandise string, since int").parquet(f"{self.path_of(listed)}/names")
 
+    def _save(self, action: str, label: str, rows: DataFrame, emptied: Collection[str] = ()) -> list[Part]:
+        """A write that is not told its names takes them from the rows, once those are written."""
+
+        def write(version: int) -> State:
+            state = self._write(version, action, rows, emptied)
+            written = self._rows([part for part in state.parts if part.version == version])
+            return _with_name_list(state, self._write_names(version, written))
+
+        return self._commit(action, label, write)
+
     def _save_named(
         self, action: str, label: str, rows: DataFrame, named: DataFrame, emptied: Collection[str] = (), **notes: int
     ) -> list[Part]:
@@ -38,12 +48,12 @@ class NamedTable(VersionedTable):
         def write(version: int) -> State:
             state, names = side_by_side(
                 self.spark,
-                lambda: VersionedTable._write(self, version, action, rows, emptied),
+                lambda: self._write(version, action, rows, emptied),
                 lambda: self._write_names(version, named),
             )
             return _with_name_list(state._replace(notes=notes), names)
 
-        return [part for part in self._commit(action, label, write) if part.name != SIDE_TABLE]
+        return self._commit(action, label, write)
 
     def _write_names(self, version: int, named: DataFrame) -> Part:
         """The list with the named. It is written anew, into the version's folder, only if one of them is new."""
@@ -79,12 +89,6 @@ class HistoryTable(NamedTable):
         self.compact_partitions(self.max_parts)
         return self._rows(written)
 
-    def _write(self, version: int, action: str, rows: DataFrame, emptied: Collection[str]) -> State:
-        """Any other write takes its names from the rows, once they are written."""
-        state = super()._write(version, action, rows, emptied)
-        written = self._rows([part for part in state.parts if part.version == version])
-        return _with_name_list(state, self._write_names(version, written))
-
 
 class ReviewTable(NamedTable):
     """The critical reviews, in buckets by a hash of the name, so that a refresh rewrites only its products' buckets.

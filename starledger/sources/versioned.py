@@ -113,8 +113,7 @@ class VersionedTable(CommitLog):
         return {f"{self._partition_by}={value}" for value in values}
 
     def _save(self, action: str, label: str, rows: DataFrame, emptied: Collection[str] = ()) -> list[Part]:
-        written = self._commit(action, label, lambda version: self._write(version, action, rows, emptied))
-        return [part for part in written if part.name != SIDE_TABLE]
+        return self._commit(action, label, lambda version: self._write(version, action, rows, emptied))
 
     def _write(self, version: int, action: str, rows: DataFrame, emptied: Collection[str]) -> State:
         """Fill a version's folder with the rows, and return the state that committing it would give."""
