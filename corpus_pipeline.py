@@ -6,6 +6,8 @@ that is taken. Texts of any length are judged whole. The operators' docstrings s
 texts, ties and repeated rows. No documents give no documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.llm.boilerplate import remove_boilerplate
@@ -14,7 +16,7 @@ from starledger.llm.mixing import cyclic_weights, mix_sources
 from starledger.llm.near_duplicates import drop_near_duplicates
 from starledger.llm.quality_rules import keep_quality
 from starledger.llm.tables import read_table
-from starledger.sources.scratch import materialize, release
+from starledger.sources.scratch import materialize_only, release
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of a folder's documents. Each stage is written as Parquet under ``spark.checkpoint.dir``."""
+    """The training mix of a folder's documents.
+
+    Each stage is written as Parquet under ``spark.checkpoint.dir``. Its input and its working tables are then freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_only(partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from starledger.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_on_the_way: ContextVar[list[DataFrame]] = ContextVar("tables written within materialize_only")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,9 +45,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(folder.path, mode="append")
     written = spark.read.schema(frame.schema).parquet(folder.path)
     _folders[written] = folder
+    _on_the_way.get([]).append(written)
     return written
 
 
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Write the result of ``build``, and free all the tables that it wrote on the way there."""
+    token = _on_the_way.set(steps := [])
+    try:
+        frame = build()
+    finally:
+        _on_the_way.reset(token)
+    result = materialize(frame)
+    release(*steps)
+    return result
+
+
 def release(*frames: DataFrame) -> None:
     """Free the files of tables that ``materialize`` returned and nothing reads any more. Others are left alone."""
     for frame in frames:

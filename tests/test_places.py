@@ -1,6 +1,7 @@
 """Pages are chosen on narrow columns and fetched by their place, so html is neither shuffled nor parsed in vain."""
 
 import re
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from starledger.operators.requests import Mode
 from starledger.plans import intake, page_archive, retention, runs
 from starledger.sources.places import joined_by_place, place_in, placed, rows_at
-from starledger.sources.scratch import materialize, release
+from starledger.sources.scratch import materialize, materialize_only, release
 from tests.support import (
     DAY,
     block,
@@ -59,11 +60,19 @@ def test_rows_without_a_place_of_their_own_are_written_first(spark, numbers):
         assert written.select(place_in(written)).distinct().count() == rows.count()
 
 
-def test_only_written_intermediate_tables_are_released(numbers, tmp_path):
-    written = materialize(numbers)
-    release(numbers, written, written)
-    assert numbers.count() == 1000
-    assert not any((tmp_path / file.removeprefix("file://")).exists() for file in written.inputFiles())
+def test_only_written_intermediate_tables_are_released(numbers):
+    def on_disk(frame) -> bool:
+        return any(Path(file.removeprefix("file://")).exists() for file in frame.inputFiles())
+
+    def build():
+        steps.append(materialize(earlier.where("number < 5")))
+        return steps[0]
+
+    earlier, steps = materialize(numbers), []
+    result = materialize_only(build)
+    assert list(map(on_disk, (earlier, *steps, result))) == [True, False, True]
+    release(numbers, earlier, earlier)
+    assert (numbers.count(), result.count(), on_disk(earlier)) == (1000, 10, False)
 
 
 @pytest.mark.parametrize("mode", Mode)
