@@ -63,20 +63,21 @@ def total_pairs(
     shard_of: Callable[[np.ndarray], np.ndarray],
     finish: Callable[[np.ndarray, np.ndarray], Columns],
     schema: str,
+    pool: int = 1 << 21,
 ) -> DataFrame:
     """Count the pairs of all rows, and return what ``finish`` makes of the exact totals of each shard.
 
-    Every task counts about two million pairs at a time before the shuffle, so the commonest pair costs no
+    Every task counts about ``pool`` pairs at a time before the shuffle, so the commonest pair costs no
     more than a rare one. Shards cut across tiles, because the first tile alone would swamp a task.
     """
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for (pairs,) in pooled([pairs] for pairs in pairs_of(batches)):
+        for (pairs,) in pooled(([pairs] for pairs in pairs_of(batches)), pool):
             pairs, counts = count_pairs(pairs, shift)
             yield as_shards(shard_of(pairs), pairs, counts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = shard_totals(batches, lambda pairs, counts: count_pairs(pairs, shift, counts))
+        totals = shard_totals(batches, pool, lambda pairs, counts: count_pairs(pairs, shift, counts))
         return (finish(*total) for total in totals)
 
     return map_batches(by_shard(map_batches(frame, count_locally, SHARDS_SCHEMA)), add_up, schema)
@@ -99,10 +100,12 @@ def by_shard(rows: DataFrame) -> DataFrame:
     return rows.repartition("shard").sortWithinPartitions("shard")
 
 
-def shard_totals(batches: Iterator[pa.RecordBatch], add_up: Callable[..., Counts] = count_sorted) -> Iterator[Counts]:
-    """The summed counts of each shard of ``by_shard``. Rows are folded in as they stream past."""
+def shard_totals(
+    batches: Iterator[pa.RecordBatch], pool: int, add_up: Callable[..., Counts] = count_sorted
+) -> Iterator[Counts]:
+    """The summed counts of each shard of ``by_shard``. They are folded in as they stream past, ``pool`` at a time."""
     for _, rows in groupby(block_rows(batches), lambda row: row["shard"].as_py()):
         total = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for more in pooled(map(counts_of, rows)):
+        for more in pooled(map(counts_of, rows), pool):
             total = add_up(*map(np.append, total, more))
         yield total

@@ -25,7 +25,8 @@ from starledger.sources.scratch import materialize, release
 
 _COARSE_CLASSES = FIXED_CLASSES + 15
 _MOVING_SHARE = 0.8
-_TOKENS_PER_SHARD = 1 << 20
+_TOKENS_PER_SHARD = 1 << 19
+_POOL = 1 << 20
 _EDGES_AT_ONCE, _WORDS_AT_ONCE = 1 << 16, 1 << 12
 
 
@@ -76,7 +77,7 @@ class _WordGraph:
 
         blocks = to_ranks(texts, sequences, ranked, cached // 8)
         schema = f"{SHARDS_SCHEMA}, asked array<long>"
-        self.edges = numbered_blocks(total_pairs(blocks, edges_of, shift, shard_of, store, schema))
+        self.edges = numbered_blocks(total_pairs(blocks, edges_of, shift, shard_of, store, schema, _POOL))
         release(blocks)
 
     def settle(self, classes: DataFrame, n_classes: int, tolerance: float) -> DataFrame:
@@ -153,7 +154,7 @@ class _WordGraph:
             return node[is_word], classes[is_word]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for cells, counts in shard_totals(batches):
+            for cells, counts in shard_totals(batches, _POOL):
                 cuts = run_starts(cells // width)[_WORDS_AT_ONCE::_WORDS_AT_ONCE]
                 yield from map(decide, np.split(cells, cuts), np.split(counts, cuts))
 
