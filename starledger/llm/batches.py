@@ -103,6 +103,31 @@ def from_binary(strings: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]
     return (offsets - offsets[0]) // values.itemsize, values
 
 
+def as_varints(offsets: np.ndarray, numbers: np.ndarray) -> pa.Array:
+    """Runs of non-negative integers as byte strings of seven bits a byte. Many short runs cost no more than few."""
+    sizes = np.ones(len(numbers), np.int8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        sizes += numbers >= 1 << bits
+    starts = offsets_of(sizes)
+    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(numbers):
+        goes_on = numbers > 127
+        data[at] = numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        at, numbers = at[goes_on] + 1, numbers[goes_on] >> 7
+    return as_binary(starts[offsets], data)
+
+
+def from_varints(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the numbers; the inverse of ``as_varints``."""
+    byte_offsets, data = from_binary(strings, np.uint8)
+    at = ends = np.flatnonzero(data < 128)
+    numbers, unfinished = data[ends].astype(np.int64), np.arange(len(ends))
+    while len(longer := np.flatnonzero(data[at - 1] > 127)):
+        at, unfinished = at[longer] - 1, unfinished[longer]
+        numbers[unfinished] = numbers[unfinished] << 7 | data[at] & 127
+    return np.searchsorted(ends, byte_offsets), numbers
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Many small integers as one compact value. Bytes of equal weight are compressed together."""
     digits = np.ascontiguousarray(numbers, np.int64).view(np.uint64)

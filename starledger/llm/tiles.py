@@ -6,13 +6,22 @@ tiles are counted as a sorted list of coordinates. A pair is the one number ``le
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starledger.llm.batches import Columns, block_rows, map_batches, pack, pooled, run_starts, unpack
+from starledger.llm.batches import (
+    Columns,
+    as_varints,
+    from_varints,
+    map_batches,
+    offsets_of,
+    pooled,
+    run_starts,
+    slices,
+)
 
 TILE_BITS = 8
 # How many tiles along each axis may be dense, and the pairs that make one so: a quarter of its cells.
@@ -84,16 +93,11 @@ def total_pairs(
 
 
 def as_shards(shards: np.ndarray, coordinates: np.ndarray, counts: np.ndarray) -> Columns:
-    """Counts as one row of ``SHARDS_SCHEMA`` per shard, with each coordinate stored as the step from the last."""
+    """``Counts`` as one row of ``SHARDS_SCHEMA`` per shard, with each coordinate stored as the step from the last."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    starts = run_starts(shards[order])
-    members = np.split(order, starts[1:])
-    steps = [pack(np.diff(coordinates[own], prepend=0)) for own in members]
-    return shards[order[starts]], steps, [pack(counts[own]) for own in members]
-
-
-def counts_of(row: dict[str, pa.Scalar]) -> Counts:
-    return np.cumsum(unpack(row["steps"].as_py())), unpack(row["counts"].as_py())
+    starts, steps = run_starts(shards[order]), np.diff(coordinates[order], prepend=0)
+    steps[starts], offsets = coordinates[order[starts]], np.append(starts, len(order))
+    return shards[order[starts]], as_varints(offsets, steps), as_varints(offsets, counts[order])
 
 
 def by_shard(rows: DataFrame) -> DataFrame:
@@ -104,8 +108,20 @@ def shard_totals(
     batches: Iterator[pa.RecordBatch], pool: int, add_up: Callable[..., Counts] = count_sorted
 ) -> Iterator[Counts]:
     """The summed counts of each shard of ``by_shard``. They are folded in as they stream past, ``pool`` at a time."""
-    for _, rows in groupby(block_rows(batches), lambda row: row["shard"].as_py()):
+
+    def runs_of_rows() -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "steps"):
+            borders = np.append(run_starts(part["shard"].to_numpy()), len(part))
+            yield from (part[start:end] for start, end in pairwise(borders))
+
+    for _, runs in groupby(runs_of_rows(), lambda rows: rows["shard"][0].as_py()):
         total = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for more in pooled(map(counts_of, rows), pool):
+        for more in pooled(map(_entries_of, runs), pool):
             total = add_up(*map(np.append, total, more))
         yield total
+
+
+def _entries_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    offsets, steps = from_varints(rows["steps"])
+    walked = offsets_of(steps)
+    return walked[1:] - np.repeat(walked[offsets[:-1]], np.diff(offsets)), from_varints(rows["counts"])[1]

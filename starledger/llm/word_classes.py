@@ -16,10 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.batches import Columns, block_rows, map_batches, offsets_of, owners_of, run_starts, slices, unpack
+from starledger.llm.batches import (
+    Columns,
+    block_rows,
+    map_batches,
+    offsets_of,
+    owners_of,
+    pack,
+    run_starts,
+    slices,
+    unpack,
+)
 from starledger.llm.exchange import END, FIXED_CLASSES, RARE, best_classes, log_likelihood
 from starledger.llm.ranks import answers_of, numbered_blocks, to_ranks, with_answers
-from starledger.llm.tiles import SHARDS_SCHEMA, as_shards, by_shard, counts_of, shard_totals, total_pairs
+from starledger.llm.tiles import SHARDS_SCHEMA, as_shards, by_shard, count_sorted, shard_totals, total_pairs
 from starledger.llm.words import Words, chain, mix
 from starledger.sources.scratch import materialize, release
 
@@ -73,10 +83,10 @@ class _WordGraph:
 
         def store(edges: np.ndarray, counts: np.ndarray) -> Columns:
             nodes = np.append(edges >> shift + 1, edges & (1 << shift) - 1)
-            return *as_shards(np.zeros_like(edges), edges, counts), [np.unique(nodes[nodes >= cached])]
+            return [pack(np.diff(edges, prepend=0))], [pack(counts)], [np.unique(nodes[nodes >= cached])]
 
         blocks = to_ranks(texts, sequences, ranked, cached // 8)
-        schema = f"{SHARDS_SCHEMA}, asked array<long>"
+        schema = "steps binary, counts binary, asked array<long>"
         self.edges = numbered_blocks(total_pairs(blocks, edges_of, shift, shard_of, store, schema, _POOL))
         release(blocks)
 
@@ -115,11 +125,11 @@ class _WordGraph:
             starts = run_starts(node)
             table = np.bincount(owners_of(np.append(starts, len(node))) * width + entry, counts)
             filled = np.flatnonzero(table)
-            return node[starts][filled // width] * width + filled % width, table[filled]
+            return node[starts][filled // width] * width + filled % width, table[filled].astype(np.int64)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block in block_rows(batches):
-                edges, counts = counts_of(block)
+                edges, counts = np.cumsum(unpack(block["steps"].as_py())), unpack(block["counts"].as_py())
                 node, follows, neighbour = edges >> shift + 1, edges >> shift & 1, edges & (1 << shift) - 1
                 own, other = classes_of(node, block).astype(np.int32), classes_of(neighbour, block)
                 pairs = np.bincount(own * n_classes + other, counts * follows, n_classes**2)
@@ -127,7 +137,7 @@ class _WordGraph:
                 entry[doubled], counts[doubled] = width - 1, counts[doubled] * follows[doubled]
                 cuts = range(_EDGES_AT_ONCE, len(edges), _EDGES_AT_ONCE)
                 parts = map(summed, *(np.split(values, cuts) for values in (node * n_classes + own, entry, counts)))
-                cells, totals = map(np.concatenate, zip(*parts))
+                cells, totals = count_sorted(*map(np.concatenate, zip(*parts)))
                 if len(cells):
                     rows = as_shards(cells // (width * n_classes) % shards, cells, totals)
                     yield *rows, [pairs, *[None] * (len(rows[0]) - 1)]

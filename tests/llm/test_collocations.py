@@ -3,11 +3,12 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starledger.llm.batches import pack, unpack
 from starledger.llm.collocations import PhraseRules, mine_collocations
-from starledger.llm.tiles import count_pairs
+from starledger.llm.tiles import as_shards, count_pairs, shard_totals
 from tests.llm.corpus import documents, numbered, odd_rows, words_of
 from tests.support import assert_rows
 
@@ -50,6 +51,17 @@ def test_packed_numbers_come_back(numbers):
     assert unpack(pack(np.array(numbers, np.int64))).tolist() == numbers
 
 
+@pytest.mark.parametrize("n_shards", [1, 700])
+def test_counts_survive_the_trip_through_shards(n_shards):
+    generator = np.random.default_rng(0)
+    coordinates = np.unique(generator.integers(0, 2**63, 2000) >> generator.integers(0, 63, 2000))
+    counts = generator.zipf(1.5, len(coordinates))
+    rows = pa.record_batch(list(as_shards(coordinates % n_shards, coordinates, counts)), ["shard", "steps", "counts"])
+    from_two_tasks = pa.Table.from_batches([rows, rows]).sort_by("shard").to_batches(max_chunksize=7)
+    totals = [entry for total in shard_totals(from_two_tasks, pool=5) for entry in zip(*total)]
+    assert sorted(totals) == list(zip(coordinates, 2 * counts))
+
+
 @pytest.mark.parametrize("cached_ranks", [1 << 20, 7])
 def test_collocations_equal_brute_force_whatever_is_broadcast(spark, monkeypatch, cached_ranks):
     monkeypatch.setattr("starledger.llm.collocations._PAIRS_PER_SHARD", 5000)
