@@ -3,11 +3,15 @@
 Each window of an item is a set of shingles with their places. A stretch of a document that holds
 enough of them must hold one of the window's rarest few, its prefix; for a verbatim copy, the very
 rarest. So only prefixes are joined with the corpus, and a common phrase makes no candidates.
+
+A prefix shingle in a document, with the words around it, is an *excerpt*. Each different excerpt is
+verified once, however many documents hold it.
 """
 
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.functions.text import fingerprint
 from starledger.llm.batches import Columns, as_lists, map_batches, map_texts, offsets_of, pooled, ranges, slices
 from starledger.llm.columns import doc_key, joined_words, matches
 from starledger.llm.hash_filter import HashFilter
 from starledger.llm.tables import without_keys
 from starledger.llm.words import ALPHANUMERIC, Words
-from starledger.operators.skew import join_per_key
+from starledger.operators.skew import join_per_key, join_salted
 from starledger.sources.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_PROBES_TYPE = "array<struct<shingle: long, position: long, context_start: long, context: string>>"
+_EXCERPT = ["shingle", "lead", "context"]
+_PROBES_TYPE = "array<struct<shingle: long, lead: int, context_start: long, context: string>>"
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,18 @@ class Overlap:
             raise ValueError("a shingle must fit into a window, and the containment must lie in (0, 1]")
 
 
+class _Search(NamedTuple):
+    """The documents' ``sizes``, the items' ``windows``, which of them are ``matched`` in which excerpt, and ``hits``.
+
+    A hit is a matched excerpt in a document, with the ``stretches`` of the document that its windows cover.
+    """
+
+    sizes: DataFrame
+    windows: DataFrame
+    matched: DataFrame
+    hits: DataFrame
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """For each row of docs (doc_id, text): doc_id, n_words, and the spans and item_ids of benchmark (item_id, text).
 
@@ -53,23 +71,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     An item without id marks words but is not listed. Repeated items count once, repeated documents each
     get their row, and no documents give no rows. Very long texts are searched whole, and other columns ignored.
     """
-    scanned, windows, occurrences = _search(docs, benchmark, overlap)
-    found = occurrences.select("doc_key", "window").distinct().join(windows, "window")
-    items = found.groupBy("doc_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    findings = _covered_spans(occurrences).join(items, "doc_key")
-    return join_per_key(scanned, findings, ["doc_key"], "left").select(
+    search = _search(docs, benchmark, overlap)
+    spans = _covered_spans(search.hits.select("doc_key", F.inline("stretches")))
+    findings = spans.join(_items_found(search), "doc_key", "left")
+    return join_per_key(search.sizes, findings, ["doc_key"], "left").select(
         "doc_key.doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    _, _, occurrences = _search(docs, benchmark, overlap)
-    return without_keys(docs, doc_key(), materialize(occurrences.select("doc_key").distinct()))
+    hits = _search(docs, benchmark, overlap).hits
+    return without_keys(docs, doc_key(), materialize(hits.select("doc_key").distinct()))
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The documents' sizes, the items' windows, and each ``start`` and ``end`` of a window in a document."""
+def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> _Search:
     windows = materialize(_windows(benchmark, overlap))
     shingles = materialize(_window_shingles(windows, overlap))
     widths = [row.width for row in shingles.select("width").distinct().collect()] or [overlap.shingle_words]
@@ -79,14 +95,49 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
     added = f"n_words long, probes {_PROBES_TYPE}"
     probed = map_texts(docs.select(doc_key(), "text"), lambda texts: _probe(texts, wanted, widths, overlap), added)
     scanned = materialize(probed)
-    candidates = scanned.select("doc_key", "n_words", F.inline("probes")).join(prefixes, "shingle")
+    probes = scanned.select("doc_key", F.inline("probes")).withColumn("excerpt", fingerprint(*_EXCERPT))
+    matched = materialize(_verified(materialize(probes.select("excerpt", *_EXCERPT).distinct()), prefixes))
+
+    # An excerpt has few words, and so few different stretches, however many windows match it.
+    covered = matched.groupBy("excerpt").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+
+    def in_document(stretch: Column) -> Column:
+        return F.struct(*((F.col("context_start") + stretch[edge]).alias(edge) for edge in ("start", "end")))
+
+    hits = join_per_key(probes, covered, ["excerpt"]).withColumn("stretches", F.transform("stretches", in_document))
+    hits = materialize(hits.select("doc_key", "excerpt", "stretches"))
+    return _Search(scanned.drop("probes"), windows, matched, hits)
 
-    start, length = F.col("position") - F.col("offset"), F.col("length")
-    fits = (length <= F.col("n_words")) & start.between(F.col("context_start"), F.col("n_words") - length)
-    stretch = F.slice(F.split("context", " "), (start - F.col("context_start") + 1).cast("int"), length)
-    verified = F.when(fits, _shared_shingles(stretch, F.split("window", " "), F.col("width")) >= F.col("needed"))
-    places = candidates.where(verified).select("doc_key", "window", start.alias("start"), (start + length).alias("end"))
-    return scanned.drop("probes"), windows, materialize(places)
+
+def _verified(excerpts: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each ``window`` that occurs in an ``excerpt``, from its word ``start`` up to ``end``.
+
+    Words are compared only where the window is short enough for the excerpt and its place lies within it.
+    """
+    words, start, length = F.col("words"), F.col("lead") - F.col("offset"), F.col("length")
+    fits = (length <= F.size(words)) & start.between(0, F.size(words) - length)
+    shared = _shared_shingles(F.slice(words, start + 1, length), F.split("window", " "), F.col("width"))
+    candidates = join_salted(excerpts, prefixes, ["shingle"]).withColumn("words", F.split("context", " "))
+    occurring = candidates.where(F.when(fits, shared >= F.col("needed")))
+    return occurring.select("excerpt", "window", start.alias("start"), (start + length).alias("end"))
+
+
+def _items_found(search: _Search) -> DataFrame:
+    """The ``item_ids`` of each ``doc_key`` that has some.
+
+    Windows go by a 128-bit digest of the items that hold them, their ``owners``. A long passage that many
+    items share therefore brings a document each of them once, and not once for each of its windows.
+    """
+    named = search.windows.dropna(subset="item_id")
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2)))
+    owned = named.join(search.matched, "window", "left_semi").groupBy("window").agg(digest.alias("owners"))
+    owned = materialize(owned)
+    examples = owned.groupBy("owners").agg(F.min("window").alias("window"))
+    members = join_per_key(named, examples, ["window"]).select("owners", "item_id")
+    of_excerpt = join_per_key(search.matched, owned, ["window"]).select("excerpt", "owners").distinct()
+    of_document = join_salted(search.hits.select("doc_key", "excerpt"), of_excerpt, ["excerpt"])
+    found = join_salted(materialize(of_document.select("doc_key", "owners").distinct()), members, ["owners"])
+    return found.groupBy("doc_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
@@ -141,7 +192,10 @@ def _prefixes(shingles: DataFrame, counts: DataFrame, overlap: Overlap) -> DataF
 
 
 def _probe(texts: pa.Array, wanted: HashFilter, widths: Sequence[int], overlap: Overlap) -> Columns:
-    """Each text's number of words, and its prefix shingles with all the words that a window around them can reach."""
+    """Each text's number of words, and its prefix shingles with all the words that a window around them can reach.
+
+    That ``context`` begins at word ``context_start`` of the text, ``lead`` words before the shingle.
+    """
     words = Words(texts, ALPHANUMERIC)
     sightings = _sightings(words, wanted, widths)
     order = np.argsort(sightings[0])
@@ -153,7 +207,7 @@ def _probe(texts: pa.Array, wanted: HashFilter, widths: Sequence[int], overlap:
     around = words.strings().take(ranges(first, sizes)).cast(pa.string())
     fields = {
         "shingle": shingles,
-        "position": places - words.offsets[text],
+        "lead": places - first,
         "context_start": first - words.offsets[text],
         "context": pc.binary_join(as_lists(offsets_of(sizes), around), " "),
     }

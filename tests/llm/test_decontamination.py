@@ -4,9 +4,11 @@ from random import Random
 
 import pytest
 
+from starledger.llm import decontamination
 from starledger.llm.decontamination import Overlap, find_contamination
 from starledger.llm.queries import benchmark_contamination
 from starledger.llm.tables import read_table
+from starledger.operators.skew import join_salted
 from tests.llm.corpus import alphanumerics_of, documents, numbered, odd_rows, prose, runs_of
 from tests.support import assert_rows, rows_of
 
@@ -74,6 +76,33 @@ def test_prefixes_lose_no_partial_match(spark, overlap):
     assert 5 < sum(bool(spans) for _, spans in found) < len(texts)
 
 
+def test_a_passage_of_many_items_and_documents_is_verified_once(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined_rows = {}
+
+    def counted_join(rows, per_key, keys):
+        joined = join_salted(rows, per_key, keys)
+        joined_rows[keys[0]] = joined.count()
+        return joined
+
+    monkeypatch.setattr(decontamination, "join_salted", counted_join)
+    n_items, n_docs, passage = 40, 600, " ".join(f"w{no}" for no in range(50))
+    benchmark = spark.createDataFrame([(no, f"{passage} question{no}") for no in range(n_items)], ITEMS)
+    docs = documents(spark, numbered([f"text{no} {'x ' * 9}{passage}" for no in range(n_docs)]))
+    found = rows_of(find_contamination(docs, benchmark))
+    assert found == [(no, 60, [(10, 60)], list(range(n_items))) for no in range(n_docs)]
+    assert joined_rows["shingle"] == len(runs_of(passage.split(), 10))
+    assert joined_rows["owners"] == n_items * n_docs
+
+
+def test_a_shingle_in_many_different_excerpts_loses_no_match(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    benchmark = spark.createDataFrame([(1, "a b c d"), (2, "a b c d e")], ITEMS)
+    docs = documents(spark, numbered([f"text{no} a b c d {'ef'[no % 2]}" for no in range(900)]))
+    with_e, with_f = (6, [(1, 6)], [1, 2]), (6, [(1, 5)], [1])
+    assert rows_of(find_contamination(docs, benchmark)) == [(no, *(with_e, with_f)[no % 2]) for no in range(900)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_contamination(documents(spark, numbered(["a b c"])), spark.createDataFrame([], ITEMS))
     assert rows_of(found) == [(0, 3, [], [])]
