@@ -30,25 +30,25 @@ class NamedTable(VersionedTable):
             return self._seed().select("merchandise", F.lit(0).alias("since")).distinct()
         return self.spark.read.schema("merchandise string, since int").parquet(f"{self.path_of(listed)}/names")
 
-    def _save(self, action: str, label: str, rows: DataFrame, emptied: Collection[str] = ()) -> list[Part]:
+    def _save(self, action: str, label: str, rows: DataFrame, replaced: Collection[Part] = ()) -> list[Part]:
         """A write that is not told its names takes them from the rows, once those are written."""
 
         def write(version: int) -> State:
-            state = self._write(version, action, rows, emptied)
+            state = self._write(version, action, rows, replaced)
             written = self._rows([part for part in state.parts if part.version == version])
             return _with_name_list(state, self._write_names(version, written))
 
         return self._commit(action, label, write)
 
     def _save_named(
-        self, action: str, label: str, rows: DataFrame, named: DataFrame, emptied: Collection[str] = (), **notes: int
+        self, action: str, label: str, rows: DataFrame, named: DataFrame, replaced: Collection[Part] = (), **notes: int
     ) -> list[Part]:
         """Write the rows and the list with the ``named`` side by side, and commit both at once."""
 
         def write(version: int) -> State:
             state, names = side_by_side(
                 self.spark,
-                lambda: self._write(version, action, rows, emptied),
+                lambda: self._write(version, action, rows, replaced),
                 lambda: self._write_names(version, named),
             )
             return _with_name_list(state._replace(notes=notes), names)
@@ -86,7 +86,7 @@ class HistoryTable(NamedTable):
     def append_run(self, rows: DataFrame, products: DataFrame, run_seq: int) -> DataFrame:
         """Add the rows of a run over these products, and return them as written."""
         written = self._save_named(APPEND, f"{RUN_LABEL}{run_seq}", rows, products)
-        self.compact_partitions(self.max_parts)
+        self._compact_crowded()
         return self._rows(written)
 
 
@@ -135,7 +135,7 @@ class ReviewTable(NamedTable):
         action = REPLACE if touched is None else REWRITE
         # Rebalancing gives a bucket one file, and splits the bucket of a product with very many reviews.
         dealt = rows.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
-        self._save_named(action, label, dealt, named, self._folder_names(touched or []), buckets=buckets)
+        self._save_named(action, label, dealt, named, self.parts(only=touched or []), buckets=buckets)
 
 
 def _name_list(state: State) -> Part | None:

@@ -1,6 +1,6 @@
 """Parquet tables that survive a failed write, keep their earlier states, and change partition by partition."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ class VersionedTable(CommitLog):
     """A table in folders by the values of ``partition_by``. A write costs only the partitions that it touches.
 
     ``seed`` supplies the content at version 0. It lets a table continue one that lies elsewhere, without
-    copying or touching it. A partition in which ``max_parts`` writes have piled up is compacted.
+    copying or touching it. Once ``max_parts`` parts have piled up in a partition, its recent ones are merged.
     """
 
     def __init__(
@@ -38,7 +38,7 @@ class VersionedTable(CommitLog):
     def parts(self, version: int | None = None, only: Iterable[object] | None = None) -> list[Part]:
         """The parts that hold the written rows, or ``only`` those of some partition values."""
         parts = [part for part in self.state(version).parts if part.name != SIDE_TABLE]
-        names = None if only is None else self._folder_names(only)
+        names = None if only is None else {f"{self._partition_by}={value}" for value in only}
         return [part for part in parts if names is None or part.name in names]
 
     def partitions(self) -> list[str]:
@@ -73,29 +73,37 @@ class VersionedTable(CommitLog):
     def append(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Add the rows, and return them as written."""
         written = self._save(APPEND, label, rows)
-        self.compact_partitions(self.max_parts)
+        self._compact_crowded()
         return self._rows(written)
 
     def rewrite(self, rows: DataFrame, values: Iterable[object], label: str = "rows") -> None:
         """Empty the partitions of these values and add the rows, in one step. The seed is no part of any."""
-        self._save(REWRITE, label, rows, self._folder_names(values))
+        self._save(REWRITE, label, rows, self.parts(only=values))
 
     def replace(self, rows: DataFrame, label: str = "rows") -> None:
         self._save(REPLACE, label, rows)
 
-    def compact_partitions(self, min_parts: int = 2) -> None:
-        """Merge the parts of each partition that has at least so many. No other file is read or written."""
-        parts = self.parts()
-        crowded = _names_with(parts, min_parts)
-        if crowded:
-            merged = [part for part in parts if part.name in crowded]
-            self._save(REWRITE, COMPACTION, self._rows(merged).coalesce(self._files_for(merged)), crowded)
+    def compact_partitions(self) -> None:
+        """Merge all parts of each partition that has several. No other file is read or written."""
+        self._merge_parts([part for pile in _piles(self.parts()).values() for part in pile])
 
     def compact(self) -> None:
         """Rewrite the whole content, seed included, as one self-contained version."""
         rows = self.read()
         self.replace(rows.hint("rebalance", self._partition_by) if self._partition_by else rows, COMPACTION)
 
+    def _compact_crowded(self) -> None:
+        """Merge the recent parts of each partition that has ``max_parts``, and leave its ``settled_parts`` unread."""
+        recent = []
+        for pile in _piles(self.parts(), self.max_parts).values():
+            recent += pile[settled_parts([self._subfolder(part).size() for part in pile]) :]
+        self._merge_parts(recent)
+
+    def _merge_parts(self, parts: Sequence[Part]) -> None:
+        """Write these parts' rows anew. They must be their partitions' latest, so that the order of writes holds."""
+        if parts:
+            self._save(REWRITE, COMPACTION, self._rows(parts).coalesce(self._files_for(parts)), parts)
+
     def _rows(self, parts: Sequence[Part]) -> DataFrame:
         return self._scan(parts).drop(VERSION)
 
@@ -109,18 +117,15 @@ class VersionedTable(CommitLog):
     def _files_for(self, parts: Sequence[Part]) -> int:
         return sum(self._subfolder(part).size() for part in parts) // _FILE_BYTES + 1
 
-    def _folder_names(self, values: Iterable[object]) -> set[str]:
-        return {f"{self._partition_by}={value}" for value in values}
+    def _save(self, action: str, label: str, rows: DataFrame, replaced: Collection[Part] = ()) -> list[Part]:
+        return self._commit(action, label, lambda version: self._write(version, action, rows, replaced))
 
-    def _save(self, action: str, label: str, rows: DataFrame, emptied: Collection[str] = ()) -> list[Part]:
-        return self._commit(action, label, lambda version: self._write(version, action, rows, emptied))
-
-    def _write(self, version: int, action: str, rows: DataFrame, emptied: Collection[str]) -> State:
+    def _write(self, version: int, action: str, rows: DataFrame, replaced: Collection[Part]) -> State:
         """Fill a version's folder with the rows, and return the state that committing it would give."""
         # The folder is new, but a side table may already be on its way into it.
         rows.select(*self.schema.fieldNames()).write.parquet(self.path_of(Part(version)), "append", self._partition_by)
-        parts, notes = self.state()
-        kept = [part for part in parts if (part.name == SIDE_TABLE if action == REPLACE else part.name not in emptied)]
+        (parts, notes), replaced = self.state(), set(replaced)
+        kept = [part for part in parts if (part.name == SIDE_TABLE if action == REPLACE else part not in replaced)]
         return State(kept + (self._subparts(version) if self._partition_by else [Part(version)]), notes)
 
 
@@ -151,7 +156,7 @@ class UpsertTable(VersionedTable):
         """Merge in rows with distinct keys. A write labelled ``once`` is skipped when it is repeated."""
         if not (once and self.has(once)):
             self._save(APPEND, once or "rows", rows)
-        self.compact_partitions(self.max_parts)
+        self._compact_crowded()
 
     def compact(self) -> None:
         """Pass all rows through ``merge``, which may also drop some, and write them as one version."""
@@ -159,7 +164,7 @@ class UpsertTable(VersionedTable):
         self.replace(self._merge(self._scan(parts)).coalesce(self._files_for(parts)), COMPACTION)
 
     def _rows(self, parts: Sequence[Part]) -> DataFrame:
-        updated = _names_with(parts, min_parts=2)
+        updated = _piles(parts)
         settled = super()._rows([part for part in parts if part.name not in updated])
         if not updated:
             return settled
@@ -178,5 +183,21 @@ def keep_greatest(keys: Sequence[str], order: Sequence[str] = ()) -> Callable[[D
     return merge
 
 
-def _names_with(parts: Iterable[Part], min_parts: int) -> set[str]:
-    return {name for name, count in Counter(part.name for part in parts).items() if count >= min_parts}
+def settled_parts(sizes: Sequence[int]) -> int:
+    """How many of a partition's oldest parts stay out of a merge, given the sizes of all from old to new.
+
+    A part stays while it outweighs all later ones together, and the last two are always merged. A merge thus
+    doubles the oldest part that it takes in, so n equal writes cost about n log n rather than n squared.
+    """
+    settled = 0
+    while settled < len(sizes) - 2 and sizes[settled] > sum(sizes[settled + 1 :]):
+        settled += 1
+    return settled
+
+
+def _piles(parts: Iterable[Part], min_parts: int = 2) -> dict[str, list[Part]]:
+    """The parts, from old to new, of each partition that has at least so many."""
+    piles = defaultdict(list)
+    for part in sorted(parts):
+        piles[part.name].append(part)
+    return {name: pile for name, pile in piles.items() if len(pile) >= min_parts}

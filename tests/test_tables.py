@@ -1,5 +1,6 @@
 """A write costs only the partitions that it touches, and each table's names follow its rows."""
 
+import math
 from datetime import timedelta
 
 import pytest
@@ -11,7 +12,7 @@ from starledger.plans import intake
 from starledger.plans.runs import run_ratings
 from starledger.plans.workspace import Workspace
 from starledger.schemas import RATING_HISTORY, REVIEWS
-from starledger.sources.versioned import VersionedTable
+from starledger.sources.versioned import UpsertTable, VersionedTable, keep_greatest, settled_parts
 from starledger.streaming.pages import NewReviews
 from tests.support import (
     DAY,
@@ -70,6 +71,41 @@ def test_only_a_crowded_partition_is_compacted_and_only_its_old_parts_expire(spa
     assert table.read().count() == 5
 
 
+def test_small_updates_are_merged_without_reading_the_bulk_of_their_partition(spark, tmp_path):
+    schema, merge = "day date, key long, value int", keep_greatest(["day", "key"])
+    table = UpsertTable(spark, str(tmp_path / "t"), schema, merge, "day", max_parts=3)
+    table.upsert(one_row(spark, 0, 0).withColumn("key", F.expr("explode(sequence(0L, 9999L))")))
+    (bulk,) = table.parts()
+    with unreadable(data_files(table.path_of(bulk))):
+        for value, key in enumerate([7, 7, 8], start=1):
+            table.upsert(one_row(spark, 0, value).withColumn("key", F.lit(key).cast("long")))
+    assert table.parts()[0] == bulk and len(table.parts()) == 2
+
+    assert table.expire() == [] and table.read().count() == 10_000
+    assert rows_of(table.read().where("value > 0"), "key", "value") == [(7, 2), (8, 3)]
+    table.restore(table.backup_version())
+    table.compact_partitions()
+    assert len(table.parts()) == 1
+    assert rows_of(table.read_unmerged().where("key IN (7, 8)"), "key", "value") == [(7, 2), (8, 0)]
+
+
+@pytest.mark.parametrize("n_writes", [100, 1000, 100_000])
+def test_a_growing_partition_is_rewritten_a_logarithmic_number_of_times(n_writes):
+    sizes, rewritten = [], 0
+    for _ in range(n_writes):
+        sizes.append(1)
+        if len(sizes) == 32:
+            settled = settled_parts(sizes)
+            sizes[settled:] = [sum(sizes[settled:])]
+            rewritten += sizes[-1]
+    assert len(sizes) < 32 and rewritten < n_writes * math.log2(n_writes)
+
+
+@pytest.mark.parametrize(("sizes", "settled"), [([9, 1], 0), ([2, 1, 1], 0), ([99, 9, 3, 1], 2), ([1, 99, 1, 1], 0)])
+def test_a_merge_takes_the_latest_parts_and_at_least_two(sizes, settled):
+    assert settled_parts(sizes) == settled
+
+
 def test_a_rewrite_empties_its_partitions_and_adds_to_the_others(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"), "day date, value int", partition_by="day")
     table.append(one_row(spark, 0, 0).union(one_row(spark, 1, 1)))
