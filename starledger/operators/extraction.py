@@ -4,6 +4,7 @@ Pages are reduced to their fields in the task that scans them, so html never ent
 """
 
 from collections.abc import Collection, Iterator
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from starledger.functions.parsing import parse_count, parse_review_date
 from starledger.functions.text import or_placeholder
 from starledger.layout import BLOCK_FIELDS, COUNT_FIELDS, DEFAULT_LAYOUT, SiteLayout
 from starledger.operators import markup
-from starledger.operators.markup import PageBatch
+from starledger.operators.markup import PageBatch, page_slices
 from starledger.schemas import BAD_COUNT, BAD_DATE, DEFAULTED, NO_CAPTURE, OK
 
 # The page reader travels with the tasks, so executors need not have this package installed.
@@ -24,8 +25,10 @@ cloudpickle.register_pickle_by_value(markup)
 
 PAGE_FIELDS = (*COUNT_FIELDS, "blocks")
 _BLOCKS_TYPE = ArrayType(StructType([StructField(name, StringType()) for name in BLOCK_FIELDS]))
+# Reading takes many times the size of the html, so a worker reads this much at once, however large Spark's batches are.
+_SLICE_BYTES = 2 << 20
 # Results go back in bursts of this size. Pages and results share one socket, which can stall when
-# both of its directions are full at once.
+# both of its directions are full at once. A burst that outgrows a slice waits in a temporary file.
 _BURST_BYTES = 64 << 20
 
 
@@ -64,14 +67,15 @@ def extract_fields(
         return result.append_column("blocks", blocks)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready, size = [], 0
-        for result in map(read_batch, filter(len, batches)):
-            ready.append(result)
-            size += result.nbytes
-            if size >= _BURST_BYTES:
-                yield from ready
-                ready, size = [], 0
-        yield from ready
+        results = map(read_batch, page_slices(batches, _SLICE_BYTES))
+        for result in results:
+            with SpooledTemporaryFile(_SLICE_BYTES) as burst:
+                with pa.ipc.new_stream(burst, result.schema) as writer:
+                    writer.write_batch(result)
+                    while burst.tell() < _BURST_BYTES and (result := next(results, None)) is not None:
+                        writer.write_batch(result)
+                burst.seek(0)
+                yield from pa.ipc.open_stream(burst)
 
     return pages.mapInArrow(read_batches, StructType(carried + added))
 
