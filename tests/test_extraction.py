@@ -15,6 +15,7 @@ from tests.support import DAY, assert_matches_sql, block, listed, page_html, rev
 MEGABYTE = 1 << 20
 READING_QUERIES = [
     "run_rollback",
+    "run_dispatch",
 ]
 
 
