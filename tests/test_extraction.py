@@ -16,6 +16,7 @@ MEGABYTE = 1 << 20
 READING_QUERIES = [
     "run_rollback",
     "run_dispatch",
+    "selector_drift",
 ]
 
 
