@@ -17,6 +17,7 @@ READING_QUERIES = [
     "run_rollback",
     "run_dispatch",
     "selector_drift",
+    "text_or_sentinel",
 ]
 
 
