@@ -18,6 +18,7 @@ READING_QUERIES = [
     "run_dispatch",
     "selector_drift",
     "text_or_sentinel",
+    "critical_reviews",
 ]
 
 
