@@ -19,6 +19,7 @@ READING_QUERIES = [
     "selector_drift",
     "text_or_sentinel",
     "critical_reviews",
+    "review_title",
 ]
 
 
