@@ -20,6 +20,7 @@ READING_QUERIES = [
     "text_or_sentinel",
     "critical_reviews",
     "review_title",
+    "extract_counts_and_reviews",
 ]
 
 
