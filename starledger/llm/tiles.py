@@ -100,8 +100,10 @@ def as_shards(shards: np.ndarray, coordinates: np.ndarray, counts: np.ndarray) -
     return shards[order[starts]], as_varints(offsets, steps), as_varints(offsets, counts[order])
 
 
-def by_shard(rows: DataFrame) -> DataFrame:
-    return rows.repartition("shard").sortWithinPartitions("shard")
+def by_shard(rows: DataFrame, shards: int | None = None) -> DataFrame:
+    """Bring each shard's rows together. Given the number of ``shards``, no more tasks than that read them."""
+    dealt = rows.repartition("shard")
+    return (dealt.coalesce(shards) if shards else dealt).sortWithinPartitions("shard")
 
 
 def shard_totals(

@@ -3,6 +3,7 @@
 The pairs are counted once, and kept in shards by word. A sweep sums each word's context under the current
 classes of all its neighbours, and then lets words move, each as if it were the only one. Since moves can
 spoil each other, a sweep counts only if the exact likelihood rises; otherwise fewer words move next time.
+Sweeps are many and even an empty task takes time, so their steps start no more tasks than there are shards.
 
 The commonest words start in classes of their own and the rest together, as in Martin, Liermann and Ney (1998),
 but in few classes. Once those have settled, each is split at random and the sweeps go on. So a small
@@ -145,8 +146,8 @@ class _WordGraph:
         edges = self.edges
         if self.n_nodes > self.cached:
             edges = with_answers(edges, classes.where(F.col("node") >= self.cached))
-        contexts = materialize(map_batches(edges, run, f"{SHARDS_SCHEMA}, pairs array<double>"))
-        cells = contexts.select(F.posexplode("pairs")).groupBy("pos").sum("col").toArrow()
+        contexts = materialize(map_batches(edges.coalesce(shards), run, f"{SHARDS_SCHEMA}, pairs array<double>"))
+        cells = contexts.select(F.posexplode("pairs")).groupBy("pos").sum("col").coalesce(shards).toArrow()
         return contexts, np.bincount(*(column.to_numpy() for column in cells.columns)).reshape(n_classes, n_classes)
 
     def _moves(self, contexts: DataFrame, pairs: np.ndarray, share: float, sweep: int) -> DataFrame:
@@ -168,7 +169,8 @@ class _WordGraph:
                 cuts = run_starts(cells // width)[_WORDS_AT_ONCE::_WORDS_AT_ONCE]
                 yield from map(decide, np.split(cells, cuts), np.split(counts, cuts))
 
-        return materialize(map_batches(by_shard(contexts.drop("pairs")), run, "node long, word_class int"))
+        sharded = by_shard(contexts.drop("pairs"), self.shards)
+        return materialize(map_batches(sharded, run, "node long, word_class int"))
 
 
 def _split(classes: DataFrame, n_classes: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starledger.llm.class_ngrams import ClassModel, learn_lexicon, score_texts
 from starledger.llm.exchange import END, FIXED_CLASSES, RARE, best_classes
 from starledger.llm.queries import language_model_scores
+from starledger.llm.word_classes import _WordGraph
 from starledger.llm.words import Words
 from tests.llm.corpus import documents, numbered, odd_rows, words_of
 from tests.support import assert_rows, rows_of
@@ -89,6 +90,30 @@ def test_words_join_the_class_of_their_kind_however_they_are_sharded(spark, sent
     assert classes_of(spark, sentences, replace(SMALL, cached_classes=24)) == classes
 
 
+def test_sweeps_start_no_more_tasks_than_there_are_shards(spark, sentences, settings, monkeypatch):
+    expected, settle, context = classes_of(spark, sentences), _WordGraph.settle, spark.sparkContext
+
+    def watched(*arguments):
+        context.setLocalProperty("spark.jobGroup.id", "sweeps")
+        try:
+            return settle(*arguments)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.minPartitionNum": "1",
+        }
+    )
+    monkeypatch.setattr(_WordGraph, "settle", watched)
+    assert classes_of(spark, sentences) == expected
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("sweeps") for stage in tracker.getJobInfo(job).stageIds]
+    assert {stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage} == {1}
+
+
 def test_the_kinds_of_a_small_language_get_classes_of_their_own(spark):
     random, languages = Random(0), [("abc", 400, 1500), ("xyz", 100, 150)]
     texts = [
