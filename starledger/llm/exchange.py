@@ -7,6 +7,8 @@ A word's *context* is a row of counts: the classes before it, the classes after
 follows itself, which the other two leave out.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
 # Two classes that no word is exchanged into: the end of a text, and the words too rare to be placed.
@@ -15,6 +17,7 @@ FIXED_CLASSES = 2
 
 # A word with fewer uses than this share of an average class hardly changes the class that it joins.
 _LIGHT_SHARE = 4e-3
+_FLOOD_GROWTH = 8
 _TRIALS_AT_ONCE = 1 << 11
 
 
@@ -22,20 +25,24 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=1)).sum()
 
 
-def best_classes(pairs: np.ndarray, classes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+def best_classes(
+    pairs: np.ndarray, classes: np.ndarray, contexts: np.ndarray, closed: Sequence[int] = ()
+) -> np.ndarray:
     """For each word, the class that raises the likelihood most if it alone moves there from its own.
 
     A heavy word tries every class. A light word tries the one that is best to first order. Each trial is
     exact. A word stays unless it gains, and among equal gains the lowest class wins. An empty class is not
     tried: every word would like to have it to itself, and they would all end up in it together.
+    Nor is a ``closed`` one, though its own words may stay or leave.
     """
     n_classes, sizes = len(pairs), pairs.sum(axis=1) + 1
     association = np.log((pairs + 1) / (np.outer(sizes, sizes) / sizes.sum() + 1))
     # These are whole numbers, so that their sums do not depend on the order of adding.
     first_order = contexts @ np.rint(np.concatenate([association, association.T, [np.diag(association)]]) * 1024)
     is_open = (np.arange(n_classes) >= FIXED_CLASSES) & (sizes > 1)
+    is_open[list(closed)] = False
     tried = np.outer(contexts[:, n_classes:].sum(axis=1) >= _LIGHT_SHARE * sizes.mean(), is_open)
-    tried[np.arange(len(classes)), np.where(is_open, first_order, -np.inf).argmax(axis=1)] = True
+    tried[np.arange(len(classes)), np.where(is_open, first_order, -np.inf).argmax(axis=1)] = is_open.any()
     tried[np.arange(len(classes)), classes] = False
     restless = np.flatnonzero(tried.any(axis=1))
     tried[restless, classes[restless]] = True
@@ -50,6 +57,11 @@ def best_classes(pairs: np.ndarray, classes: np.ndarray, contexts: np.ndarray) -
     return chosen
 
 
+def flooded_classes(before: np.ndarray, after: np.ndarray) -> list[int]:
+    """The classes whose uses grew manyfold from one count of class pairs to the next."""
+    return np.flatnonzero(after.sum(axis=1) > _FLOOD_GROWTH * before.sum(axis=1)).tolist()
+
+
 def _gains(pairs: np.ndarray, own: np.ndarray, target: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """The change in likelihood if each word, once taken out of its own class, joins its target."""
     trial, n_classes = np.arange(len(own)), len(pairs)

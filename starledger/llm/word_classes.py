@@ -5,12 +5,16 @@ classes of all its neighbours, and then lets words move, each as if it were the
 spoil each other, a sweep counts only if the exact likelihood rises; otherwise fewer words move next time.
 Sweeps are many and even an empty task takes time, so their steps start no more tasks than there are shards.
 
+Moving fewer words is no remedy if a class is nearly empty: every word would like to have it to itself, so any
+share of them floods it. Such a class is closed to newcomers, and the sweeps go on at full pace.
+
 The commonest words start in classes of their own and the rest together, as in Martin, Liermann and Ney (1998),
 but in few classes. Once those have settled, each is split at random and the sweeps go on. So a small
 language that has won one class gets several, however many the larger languages would like to have.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,7 @@ from starledger.llm.batches import (
     slices,
     unpack,
 )
-from starledger.llm.exchange import END, FIXED_CLASSES, RARE, best_classes, log_likelihood
+from starledger.llm.exchange import END, FIXED_CLASSES, RARE, best_classes, flooded_classes, log_likelihood
 from starledger.llm.ranks import answers_of, numbered_blocks, to_ranks, with_answers
 from starledger.llm.tiles import SHARDS_SCHEMA, as_shards, by_shard, count_sorted, shard_totals, total_pairs
 from starledger.llm.words import Words, chain, mix
@@ -36,6 +40,8 @@ from starledger.sources.scratch import materialize, release
 
 _COARSE_CLASSES = FIXED_CLASSES + 15
 _MOVING_SHARE = 0.8
+# Half the share needs twice the sweeps, so a share below this one rises again as soon as a sweep succeeds.
+_LOW_SHARE = _MOVING_SHARE / 4
 _TOKENS_PER_SHARD = 1 << 19
 _POOL = 1 << 20
 _EDGES_AT_ONCE, _WORDS_AT_ONCE = 1 << 16, 1 << 12
@@ -93,9 +99,9 @@ class _WordGraph:
 
     def settle(self, classes: DataFrame, n_classes: int, tolerance: float) -> DataFrame:
         contexts, pairs = self._contexts(classes, n_classes)
-        share, last_gain, sweep = _MOVING_SHARE, 0.0, 0
-        while True:
-            moved = self._moves(contexts, pairs, share, sweep)
+        share, last_gain, closed = _MOVING_SHARE, 0.0, []
+        for sweep in count():
+            moved = self._moves(contexts, pairs, share, sweep, closed)
             new_contexts, new_pairs = self._contexts(moved, n_classes)
             gain = (log_likelihood(new_pairs) - log_likelihood(pairs)) / pairs.sum()
             if gain > 0:
@@ -103,10 +109,13 @@ class _WordGraph:
                 classes, contexts, pairs = moved, new_contexts, new_pairs
             else:
                 release(moved, new_contexts)
+                if (closed or share <= _LOW_SHARE) and (flooded := flooded_classes(pairs, new_pairs)):
+                    share, last_gain, closed = _MOVING_SHARE, 0.0, closed + flooded
+                    continue
             if abs(gain) <= min(tolerance * share, last_gain):
                 release(contexts)
                 return classes
-            share, last_gain, sweep = share / 2 if gain < 0 else share, abs(gain), sweep + 1
+            share, last_gain = share / 2 if gain < 0 else max(share, min(2 * share, _LOW_SHARE)), abs(gain)
 
     def _contexts(self, classes: DataFrame, n_classes: int) -> tuple[DataFrame, np.ndarray]:
         """Shards that count the cells of (node, own class, entry of its context), and the counts of class pairs."""
@@ -150,7 +159,7 @@ class _WordGraph:
         cells = contexts.select(F.posexplode("pairs")).groupBy("pos").sum("col").coalesce(shards).toArrow()
         return contexts, np.bincount(*(column.to_numpy() for column in cells.columns)).reshape(n_classes, n_classes)
 
-    def _moves(self, contexts: DataFrame, pairs: np.ndarray, share: float, sweep: int) -> DataFrame:
+    def _moves(self, contexts: DataFrame, pairs: np.ndarray, share: float, sweep: int, closed: list[int]) -> DataFrame:
         """All words' classes after a share of them, drawn by a hash, have made their best exchange."""
         width = 2 * len(pairs) + 1
 
@@ -161,7 +170,7 @@ class _WordGraph:
             table[owners_of(np.append(starts, len(cells))), cells % width] = counts
             is_word = node >= FIXED_CLASSES
             moving = is_word & (mix(chain(node.view(np.uint64), np.uint64(sweep))) < share * 2.0**64)
-            classes[moving] = best_classes(pairs, classes[moving], table[moving])
+            classes[moving] = best_classes(pairs, classes[moving], table[moving], closed)
             return node[is_word], classes[is_word]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

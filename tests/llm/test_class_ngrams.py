@@ -114,6 +114,42 @@ def test_sweeps_start_no_more_tasks_than_there_are_shards(spark, sentences, sett
     assert {stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage} == {1}
 
 
+def test_a_nearly_empty_class_does_not_stall_the_sweeps(spark, monkeypatch):
+    random, moves, sweeps = Random(0), _WordGraph._moves, Counter()
+    texts = [" ".join(f"{kind}{random.randrange(300)}" for kind in "abc" * 20) for _ in range(600)]
+
+    def lopsided_split(classes, n_classes):
+        rarest, draw = classes.agg(F.max("node")).first()[0], F.pmod(F.xxhash64("node"), F.lit(6))
+        shuffled = F.when(draw < 3, FIXED_CLASSES + draw).otherwise(F.col("word_class")).cast("int")
+        return classes.withColumn("word_class", F.when(F.col("node") == rarest, n_classes - 1).otherwise(shuffled))
+
+    def counted(graph, contexts, pairs, *arguments):
+        sweeps[len(pairs)] += 1
+        assert sweeps[6] <= 12
+        return moves(graph, contexts, pairs, *arguments)
+
+    monkeypatch.setattr("starledger.llm.word_classes._COARSE_CLASSES", 5)
+    monkeypatch.setattr("starledger.llm.word_classes._split", lopsided_split)
+    monkeypatch.setattr(_WordGraph, "_moves", counted)
+    classes = classes_of(spark, [*texts, "x", "x"], replace(SMALL, n_classes=6))
+    largest = dict(Counter((word[0], word_class) for word, word_class in classes.items()).most_common(3))
+    assert len({kind for kind, _ in largest}) == len({word_class for _, word_class in largest}) == 3
+    assert sum(largest.values()) == 900
+
+
+def test_a_low_share_of_moving_words_rises_again_after_a_success(spark, sentences, monkeypatch):
+    moves, shares = _WordGraph._moves, []
+
+    def spoilt_for_a_while(graph, contexts, pairs, share, sweep, *arguments):
+        shares.append(share)
+        moved = moves(graph, contexts, pairs, 0.8, sweep, *arguments)
+        return moved.withColumn("word_class", F.lit(int(pairs.sum(axis=1).argmax()))) if sweep < 4 else moved
+
+    monkeypatch.setattr(_WordGraph, "_moves", spoilt_for_a_while)
+    classes_of(spark, sentences)
+    assert shares[:7] == [0.8, 0.4, 0.2, 0.1, 0.05, 0.1, 0.2]
+
+
 def test_the_kinds_of_a_small_language_get_classes_of_their_own(spark):
     random, languages = Random(0), [("abc", 400, 1500), ("xyz", 100, 150)]
     texts = [
