@@ -4,6 +4,7 @@ Pages are reduced to their fields in the task that scans them, so html never ent
 """
 
 from collections.abc import Collection, Iterator
+from itertools import chain
 from tempfile import SpooledTemporaryFile
 
 import numpy as np
@@ -27,9 +28,6 @@ PAGE_FIELDS = (*COUNT_FIELDS, "blocks")
 _BLOCKS_TYPE = ArrayType(StructType([StructField(name, StringType()) for name in BLOCK_FIELDS]))
 # Reading takes many times the size of the html, so a worker reads this much at once, however large Spark's batches are.
 _SLICE_BYTES = 2 << 20
-# Results go back in bursts of this size. Pages and results share one socket, which can stall when
-# both of its directions are full at once. A burst that outgrows a slice waits in a temporary file.
-_BURST_BYTES = 64 << 20
 
 
 def extract_fields(
@@ -68,14 +66,17 @@ def extract_fields(
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = map(read_batch, page_slices(batches, _SLICE_BYTES))
-        for result in results:
-            with SpooledTemporaryFile(_SLICE_BYTES) as burst:
-                with pa.ipc.new_stream(burst, result.schema) as writer:
+        if (first := next(results, None)) is None:
+            return
+        # Pages and results share one socket, which can stall for good when both of its directions are full
+        # at once. So results wait until the task's last page is read, in a temporary file once they outgrow a slice.
+        compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with SpooledTemporaryFile(_SLICE_BYTES) as waiting:
+            with pa.ipc.new_stream(waiting, first.schema, options=compressed) as writer:
+                for result in chain([first], results):
                     writer.write_batch(result)
-                    while burst.tell() < _BURST_BYTES and (result := next(results, None)) is not None:
-                        writer.write_batch(result)
-                burst.seek(0)
-                yield from pa.ipc.open_stream(burst)
+            waiting.seek(0)
+            yield from pa.ipc.open_stream(waiting, options=pa.ipc.IpcReadOptions(use_threads=False))
 
     return pages.mapInArrow(read_batches, StructType(carried + added))
 

@@ -1,5 +1,6 @@
 """What the page reader holds in memory at once. The pages and their padding are made up."""
 
+from random import Random
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -47,6 +48,24 @@ def test_results_do_not_pile_up_in_a_worker():
     assert max(held) < 8 * MEGABYTE
 
 
+@pytest.mark.parametrize("page_count", [0, 1, 160])
+def test_no_result_leaves_a_worker_while_pages_still_arrive(page_count):
+    pages = Mock(schema=StructType().add("number", LongType()).add("html", StringType()))
+    extract_fields(pages)
+    read_batches, _ = pages.mapInArrow.call_args.args
+    hard_to_compress = Random(0).randbytes(MEGABYTE // 2).hex()
+    html, events = page_html(5, block(body=hard_to_compress)), []
+
+    def batches():
+        for number in range(page_count):
+            yield pa.record_batch({"number": [number], "html": [html]})
+        events.append("all pages read")
+
+    for batch in read_batches(batches()):
+        events.extend(batch["number"].to_pylist())
+    assert events == ["all pages read", *range(page_count)]
+
+
 @pytest.mark.parametrize("name", READING_QUERIES)
 def test_long_pages_are_read_a_few_at_a_time(spark, tmp_path, monkeypatch, name):
     def read_if_small(html, selectors):
