@@ -97,8 +97,11 @@ def fit_weights(trees: Trees, states: np.ndarray, penalty: float, tolerance: flo
 
 
 def _minimise(objective: Callable[[np.ndarray], tuple], point: np.ndarray, tolerance: float) -> np.ndarray:
-    """L-BFGS with backtracking, until a step gains less than the share ``tolerance`` of the loss."""
-    (loss, gradient), memory = objective(point), deque(maxlen=30)
+    """L-BFGS with backtracking, until three steps in a row each gain less than the share ``tolerance`` of the loss.
+
+    One such step can occur far from the minimum, at a place that depends on the machine's rounding.
+    """
+    (loss, gradient), memory, small_gains = objective(point), deque(maxlen=30), 0
     while True:
         direction, amounts = -gradient, []
         for step, change in reversed(memory):
@@ -111,7 +114,9 @@ def _minimise(objective: Callable[[np.ndarray], tuple], point: np.ndarray, toler
 
         while (reached := objective(point + direction))[0] > loss + 1e-4 * np.vdot(gradient, direction):
             direction = direction / 2
-        if loss - reached[0] <= tolerance * loss:
+        small_gains = small_gains + 1 if loss - reached[0] <= tolerance * loss else 0
+        # A step that shows no curvature is lost in rounding, and no further one can be worked out from it.
+        if small_gains == 3 or np.vdot(direction, reached[1] - gradient) <= 0:
             return point + direction
         memory.append((direction, reached[1] - gradient))
         point, (loss, gradient) = point + direction, reached
